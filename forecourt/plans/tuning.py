@@ -1,0 +1,260 @@
+"""Experiments and parameter searches.
+
+Each boosting search has a full grid, which is a job for a cluster, and a small pilot grid of the same shape for
+a first look. The full grids are the default of ``tune_boosting``; the three named searches run the pilots.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.adverts import rules
+from forecourt.adverts.recipes import MODEL_FEATURES
+from forecourt.models.kernel import KernelRegressor
+from forecourt.models.linear import LeastSquares
+from forecourt.models.metrics import regression_errors
+from forecourt.models.nearest import NearestNeighbours
+from forecourt.models.trees import BoostedTrees, RandomForest, RegressionTree
+from forecourt.models.tuning import Grid, all_settings, cross_validate, draw_settings, search
+from forecourt.operators.impute import Imputer
+from forecourt.operators.iterative import IterativeImputer
+from forecourt.operators.neighbours import NeighbourImputer
+from forecourt.operators.reshape import small_table
+from forecourt.operators.scale import SCALINGS, Scaler
+from forecourt.operators.splits import Folds, holdout_label, part
+from forecourt.plans.common import ADVERT, output_folder, priced_listings, save_tables
+from forecourt.plans.preparation import saved_features
+from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_listings
+from forecourt.steps import Step, fit_chain
+from forecourt.validation import require_choice, require_columns, require_distinct
+from forecourt.workspace import in_parallel, materialize
+
+ERROR_METRICS = ("n", "rmse", "mae", "max_error", "r2", "mape")
+
+EXPERIMENT_FEATURES = (
+    "curb_weight",
+    "power",
+    "cylinder_cnt",
+    "omv",
+    "dereg_value",
+    "car_age",
+    "depreciation",
+    "arf",
+    "coe",
+    "road_tax",
+    "engine_cap",
+    "mileage",
+    "no_of_owners",
+)
+IMPUTERS = ("simple", "neighbours", "iterative")
+MODELS = {
+    "tree": (RegressionTree, {}),
+    "forest": (RandomForest, {}),
+    "linear": (LeastSquares, {}),
+    "neighbours": (NearestNeighbours, {}),
+    "boosting": (BoostedTrees, {"n_trees": 100, "max_depth": 6, "learning_rate": 0.3}),
+    "kernel": (KernelRegressor, {}),
+}
+
+TREE_GRID = {
+    "max_depth": (3, 5, 7, 10),
+    "min_split_rows": (2, 5, 10),
+    "min_leaf_rows": (1, 2, 5),
+    "split_features": ("all", "sqrt", "log2"),
+}
+
+# The parameters that a boosting report can list. The leaf penalties stay null: MLlib's trees have none.
+BOOSTING_PARAMETERS = {
+    "learning_rate": "double",
+    "max_depth": "int",
+    "n_trees": "int",
+    "row_fraction": "double",
+    "column_fraction": "double",
+    "l1": "double",
+    "l2": "double",
+    "min_leaf_rows": "int",
+}
+
+
+@dataclass(frozen=True)
+class SearchSpace:
+    full: Grid
+    pilot: Grid
+    folds: int
+    unreported: Sequence[str] = ()
+
+
+_SAMPLING = {"row_fraction": (0.6, 0.8, 1.0), "column_fraction": (0.6, 0.8, 1.0)}
+_SLOW = {"learning_rate": (0.02, 0.05, 0.1), "max_depth": (3, 5, 7, 10), "n_trees": (500, 1000, 1500), **_SAMPLING}
+_PILOT = {"learning_rate": (0.2,), "max_depth": (3, 5), "n_trees": (5, 10), "row_fraction": (0.8,), "column_fraction": (0.8,)}
+SEARCH_SPACES = {
+    "standard": SearchSpace(
+        full={"learning_rate": (0.05, 0.1, 0.2), "max_depth": (3, 5, 7), "n_trees": (250, 500, 750), **_SAMPLING},
+        pilot=_PILOT,
+        folds=5,
+        unreported=["min_leaf_rows"],
+    ),
+    "leaf_limited": SearchSpace(
+        full={**_SLOW, "min_leaf_rows": (5, 10, 15, 20)},
+        pilot={**_PILOT, "min_leaf_rows": (5, 20)},
+        folds=3,
+    ),
+    "plain": SearchSpace(full=_SLOW, pilot={**_PILOT, **_SAMPLING}, folds=3, unreported=["l1", "l2", "min_leaf_rows"]),
+}
+PILOT_DRAWS = 3
+
+
+def _errors_by_split(model: Step, rows: DataFrame) -> DataFrame:
+    return regression_errors(model.transform(rows), LABEL, ["split"], ERROR_METRICS)
+
+
+def _collect_errors(errors: DataFrame) -> tuple[dict, dict]:
+    """The errors of ``train`` and of ``val``; a split without rows has none."""
+    found = {row["split"]: row.asDict() for row in errors.collect()}
+    return tuple(found.get(split, {**dict.fromkeys(ERROR_METRICS), "n": 0}) for split in ("train", "val"))
+
+
+def tune_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    space: str = "standard",
+    strategy: str = "full",
+    grid: dict | None = None,
+    draws: int = 500,
+) -> DataFrame:
+    """Cross-validate boosting settings on the final recipe's train split, and refit the best.
+
+    ``strategy`` is ``full`` for every setting of the grid or ``random`` for ``draws`` of them. ``grid`` replaces
+    that of the ``space``. Saves the model as ``models/<space>`` and its errors on both splits as
+    ``errors/<space>``, and returns every setting with its score.
+    """
+    require_choice("search space", space, SEARCH_SPACES)
+    require_choice("search strategy", strategy, ("full", "random"))
+    chosen, folder = SEARCH_SPACES[space], output_folder(spark, output_dir)
+    grid, learner = grid or chosen.full, BoostedTrees(MODEL_FEATURES, LABEL, KEY)
+    settings = all_settings(grid) if strategy == "full" else draw_settings(grid, draws)
+    learner.with_setting(settings[0])
+
+    rows = saved_features(spark, data_dir, folder, "final", MODEL_FEATURES).dropna(subset=[LABEL])
+    result = search(learner, part(rows, "train"), settings, [Folds(chosen.folds)])
+    _, (errors,) = in_parallel(
+        spark,
+        [
+            lambda: result.model.save(f"{folder}/models/{space}"),
+            lambda: save_tables(spark, folder, {f"errors/{space}": _errors_by_split(result.model, rows)}),
+        ],
+    )
+    _, holdout = _collect_errors(errors)
+
+    reported = {name: kind for name, kind in BOOSTING_PARAMETERS.items() if name in grid or name not in chosen.unreported}
+
+    def line(number: int) -> tuple:
+        best = number == result.best
+        measured = (holdout["rmse"], holdout["r2"]) if best else (None, None)
+        return number + 1, *map(settings[number].get, reported), result.scores[number], best, *measured
+
+    parameters = ", ".join(f"{name} {kind}" for name, kind in reported.items())
+    schema = f"setting_no int, {parameters}, cv_rmse double, is_best boolean, holdout_rmse double, holdout_r2 double"
+    return small_table(spark, map(line, range(len(settings))), schema)
+
+
+def _pilot(spark: SparkSession, data_dir: str, output_dir: str | None, space: str, strategy: str) -> DataFrame:
+    grid = SEARCH_SPACES[space].pilot
+    return tune_boosting(spark, data_dir, output_dir=output_dir, space=space, strategy=strategy, grid=grid, draws=PILOT_DRAWS)
+
+
+def grid_search_boosting(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Try every setting of the standard pilot grid over five folds."""
+    return _pilot(spark, data_dir, output_dir, "standard", "full")
+
+
+def random_search_leaf_limited_boosting(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Try settings drawn from the pilot grid with minimum leaf sizes, over three folds."""
+    return _pilot(spark, data_dir, output_dir, "leaf_limited", "random")
+
+
+def random_search_plain_boosting(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Try settings drawn from the pilot grid with row and per-split feature sampling, over three folds."""
+    return _pilot(spark, data_dir, output_dir, "plain", "random")
+
+
+def tuned_tree_price_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, grid: dict | None = None
+) -> DataFrame:
+    """Tune a single regression tree over five folds, refit it and predict the hold-out prices.
+
+    Saves every setting with its mean squared error, and which was chosen, as ``tree_settings``.
+    """
+    rows, learner = priced_listings(spark, data_dir), RegressionTree(NUMERIC_FEATURES, LABEL, KEY)
+    result = search(learner, part(rows, "train"), all_settings(grid or TREE_GRID), metric="mse")
+    variants = [learner.with_setting(setting) for setting in result.settings]
+    lines = (
+        (*(getattr(variant, name) for name in TREE_GRID), score, number == result.best)
+        for number, (variant, score) in enumerate(zip(variants, result.scores))
+    )
+    schema = "max_depth int, min_split_rows int, min_leaf_rows int, split_features string, cv_mse double, is_best boolean"
+    save_tables(spark, output_dir, {"tree_settings": small_table(spark, lines, schema)})
+    predicted = result.model.transform(part(rows, "val"))
+    return predicted.selectExpr(KEY, LABEL, "predicted", f"{variants[result.best].max_depth} AS max_depth")
+
+
+def _raw_features(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """The labelled adverts split for training, with only what can be read off each row by itself."""
+    listings = rules.with_cylinders_from_text(rules.with_age_features(read_listings(spark, data_dir)))
+    require_columns(listings, features, "listings")
+    return listings.withColumn("split", holdout_label(KEY)).select(*ADVERT, *features, LABEL)
+
+
+def run_training_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    raw: bool = False,
+    features: Sequence[str] = EXPERIMENT_FEATURES,
+    imputer: str = "neighbours",
+    strategy: str = "median",
+    neighbours: int = 5,
+    max_sweeps: int = 10,
+    scaler: str = "none",
+    model: str = "boosting",
+    setting: dict | None = None,
+    folds: int = 5,
+) -> DataFrame:
+    """Impute, optionally scale, fit a named model, cross-validate it and report its errors on both splits.
+
+    The input is the untransformed recipe's saved splits or, if ``raw``, the listings as they are. ``strategy``,
+    ``neighbours`` and ``max_sweeps`` belong to the three imputers, and ``setting`` overrides parameters of the model.
+    """
+    require_distinct("features", features)
+    require_choice("imputer", imputer, IMPUTERS)
+    require_choice("scaler", scaler, ("none", *SCALINGS))
+    require_choice("model", model, MODELS)
+    imputers = (
+        Imputer(features, strategy),
+        NeighbourImputer(features, KEY, neighbours=neighbours),
+        IterativeImputer(features, max_sweeps),
+    )
+    stages = [dict(zip(IMPUTERS, imputers))[imputer], *([] if scaler == "none" else [Scaler(features, scaler)])]
+    kind, defaults = MODELS[model]
+    learner = kind(features, LABEL, KEY).with_setting({**defaults, **(setting or {})})
+
+    folder = output_folder(spark, output_dir)
+    rows = _raw_features(spark, data_dir, features) if raw else saved_features(spark, data_dir, folder, "untransformed", features)
+    rows = rows.dropna(subset=[LABEL])
+    rows = materialize(fit_chain(stages, part(rows, "train")).transform(rows), "experiment")
+    train = part(rows, "train")
+    fitted, (cv_rmse,) = in_parallel(spark, [lambda: learner.fit(train), lambda: cross_validate(learner, train, [Folds(folds)])])
+    seen, holdout = _collect_errors(_errors_by_split(fitted, rows))
+
+    measures = {
+        "cv_rmse": cv_rmse,
+        **{f"train_{name}": seen[name] for name in ("rmse", "mae", "max_error")},
+        **{f"holdout_{name}": holdout[name] for name in ("rmse", "mae", "max_error", "r2", "mape")},
+    }
+    schema = "imputer string, scaler string, model string, n_train bigint, n_val bigint, "
+    schema += ", ".join(f"{name} double" for name in measures)
+    return small_table(spark, [(imputer, scaler, model, seen["n"], holdout["n"], *measures.values())], schema)
