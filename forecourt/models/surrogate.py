@@ -98,7 +98,7 @@ class Surrogates(Step):
                 f"array({bounds})[number][bin + 1] AS bin_high",
                 f"fit[{1 + keep} + place] AS weight",
                 "fit[0] AS intercept",
-                f"{' + '.join(f'fit[{slot}]' for slot in [0, *range(2, 2 + keep)])} AS local_prediction",
+                f"{' + '.join(f'fit[{slot}]' for slot in [0, *range(2 + keep, 2 + 2 * keep)])} AS local_prediction",
                 f"{PREDICTED} AS prediction",
                 "fit[1] AS local_r2",
             )

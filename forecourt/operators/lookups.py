@@ -49,12 +49,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
     values = F.struct(*(quoted(name) for name in lookup.columns if name not in (*keys, DEMAND)))
     hot = _hot_entries(rows, lookup, keys).select(*keys, values.alias("_hot"))
-    cold = lookup.select(*keys, F.lit(-1).alias("_salt"), values.alias("_cold"))
+    # The salt goes inside a struct with the keys; on its own, the optimizer would fold it out of the join.
+    cold = lookup.select(F.struct(*keys, F.expr("-1 AS _salt")).alias("_slot"), values.alias("_cold"))
     settled = " OR ".join(["_hot IS NOT NULL", *(f"{quoted(key)} IS NULL" for key in keys)])
     return (
         rows.join(F.broadcast(hot), keys, "left")
-        .withColumn("_salt", F.expr(f"IF({settled}, spark_partition_id(), -1)"))
-        .join(cold, [*keys, "_salt"], "left")
+        .withColumn("_slot", F.struct(*keys, F.expr(f"IF({settled}, spark_partition_id(), -1) AS _salt")))
+        .join(cold, "_slot", "left")
         .withColumn("_entry", F.coalesce("_hot", "_cold"))
         .select(*map(quoted, rows.columns), "_entry.*")
     )

@@ -63,17 +63,18 @@ class UpsertTable:
         rows = self.spark.read.parquet(*commits.values())
         return (rows if len(commits) == 1 else self._current(rows)).drop(COMMIT_NO)
 
-    def upsert(self, rows: DataFrame, commit_no: int | None = None) -> None:
-        """Merge ``rows`` in. A ``commit_no`` that is already there is skipped, so a replay does no harm."""
+    def upsert(self, rows: DataFrame, commit_no: int | None = None) -> bool:
+        """Merge ``rows`` in, unless ``commit_no`` is there already. Returns whether anything was written."""
         commits = self._live_commits()
         last = max(commits, default=-1)
         commit_no = last + 1 if commit_no is None else commit_no
         if commit_no <= last:
-            return
+            return False
         rows, kind = rows.withColumn(COMMIT_NO, F.lit(commit_no).cast("bigint")), "changes"
         if len(commits) >= self.snapshot_every:
             rows, kind = rows.unionByName(rows.sparkSession.read.parquet(*commits.values())), "snapshot"
         _commit(self._current(rows), self.path, f"{commit_no:010d}-{kind}")
+        return True
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, COMMIT_NO])

@@ -37,7 +37,13 @@ def for_each_batch(
 
 def upsert_stream(stream: DataFrame, folder: str, table: UpsertTable, every: str | None = None) -> DataFrame:
     """Upsert ``stream`` into ``table`` and return the table's current rows."""
-    for_each_batch(stream, folder, table.upsert, every)
+
+    def upsert(rows: DataFrame, batch_no: int) -> None:
+        if not table.upsert(rows, batch_no):
+            # A replayed batch must still be computed, or the stream's state would miss it.
+            rows.write.format("noop").mode("append").save()
+
+    for_each_batch(stream, folder, upsert, every)
     return current_rows(table, stream)
 
 

@@ -1,5 +1,8 @@
 """Helpers for building small inputs and comparing tables."""
 
+from contextlib import redirect_stdout
+from hashlib import md5
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,6 +34,10 @@ def load(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(listing_id: int) -> bool:
+    return md5(f"42:{listing_id}".encode()).hexdigest() < "33333333"
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
@@ -43,6 +50,20 @@ def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
     return table.sort_values(list(order), ignore_index=True) if order else table
 
 
+def in_advert_order(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.sort_values([name for name in ("split", "listing_id") if name in rows], ignore_index=True)
+
+
+def rmse(errors: np.ndarray) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
