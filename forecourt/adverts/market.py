@@ -10,7 +10,7 @@ from forecourt.operators.impute import fill
 from forecourt.operators.lookups import DEMAND, join_lookup
 from forecourt.operators.matching import containing
 from forecourt.steps import Step
-from forecourt.workspace import in_parallel, materialize
+from forecourt.workspace import in_parallel, materialize, task_count
 
 # Makes that price lists write with a space and adverts with a hyphen.
 HYPHENATED_MAKES = ("rolls royce", "mercedes benz", "maredo holt", "orlane veyce")
@@ -69,11 +69,24 @@ class MarketValueFill(Step):
 
 
 def _tier_means(wanted: DataFrame, sums: DataFrame) -> DataFrame:
-    wanted = wanted.select("*", "_vehicle.*")
-    # One list item per year of a name, so that each name is cut into substrings only once.
-    names = sums.groupBy("make", "model_split").agg(F.expr("collect_list(struct(reg_year, total, entries)) AS years"))
-    matched = containing(wanted, "model", names, "model_split", "make").selectExpr("make", "model", "inline(years)")
-    tiers = ((matched, ["make", "model", "reg_year"]), (matched, ["make", "model"]), (sums, ["make"]))
-    for tier, (entries, keys) in zip(TIERS, tiers):
-        wanted = wanted.join(entries.groupBy(*keys).agg(F.expr(f"sum(total) / sum(entries) AS _by_{tier}")), keys, "left")
-    return wanted.drop("make", "model", "reg_year")
+    """The lists below hold one item per year, so that each name is cut into substrings only once."""
+    wanted, mean = wanted.select("*", "_vehicle.*"), "sum(total) / sum(entries)"
+    names = (
+        sums.repartition(task_count(sums.sparkSession), "make", "model_split")
+        .groupBy("make", "model_split")
+        .agg(F.expr("collect_list(struct(reg_year, total, entries)) AS years"))
+    )
+    per_year = "map_from_entries(collect_list(IF(reg_year IS NULL, NULL, struct(reg_year, total / entries))))"
+    per_model = (
+        containing(wanted, "model", names, "model_split", "make")
+        .selectExpr("make", "model", "inline(years)")
+        .groupBy("make", "model", "reg_year")
+        .agg(F.expr("sum(total) AS total"), F.expr("sum(entries) AS entries"))
+        .groupBy("make", "model")
+        .agg(F.expr(f"{per_year} AS per_year"), F.expr(f"{mean} AS _by_model"))
+    )
+    return (
+        wanted.join(per_model, ["make", "model"], "left")
+        .join(sums.groupBy("make").agg(F.expr(f"{mean} AS _by_make")), "make", "left")
+        .selectExpr("_vehicle", DEMAND, "per_year[reg_year] AS _by_model_year", "_by_model", "_by_make")
+    )

@@ -37,7 +37,7 @@ def with_closest_variant(coded: DataFrame, models: DataFrame, scorer: str = "mat
     titles = coded.where("car_code IS NOT NULL").groupBy("car_code", "title").agg(F.expr(f"count(*) AS {DEMAND}"))
     offered = join_lookup(titles, models, ["car_code"]).where("variants IS NOT NULL")
     matches = (
-        offered.repartition(task_count(coded.sparkSession), "car_code", "title")
+        offered.repartition(task_count(coded.sparkSession), F.xxhash64("car_code", "title"))
         .withColumn("best", closest("title", F.map_keys("variants"), scorer))
         .selectExpr(
             "struct(car_code, title) AS _question",

@@ -122,7 +122,7 @@ def prepare_features(adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of
     if recipe.median_fallbacks:
         rows = Imputer(MEDIAN_FILLED).fit(part(rows, "train")).transform(rows)
     if recipe.fee_from_similar_vehicles:
-        rows = materialize(fill_fee_from_similar_vehicles(rows), "fee-filled")
+        rows = fill_fee_from_similar_vehicles(rows)
     rows = materialize(_fill_from_neighbours(rows, encoders, recipe), "complete")
 
     stages = [Scaler(recipe.scaled, "minmax")] if recipe.scaled else []

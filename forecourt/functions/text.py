@@ -1,5 +1,6 @@
 """Cleaning free text and pulling facts out of it."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -59,7 +60,11 @@ def first_word(text: ColumnOrName) -> Column:
 
 def leftmost_term(text: ColumnOrName, terms: Sequence[str]) -> Column:
     """The leftmost term that stands between word boundaries; at one position the earlier term wins."""
-    alternatives = "|".join(_literal_pattern(term) for term in terms if term)
+    # Terms are grouped by their first character, so that most of them are never tried at a position.
+    endings = defaultdict(list)
+    for term in filter(None, terms):
+        endings[_literal_pattern(term[0])].append(_literal_pattern(term[1:]))
+    alternatives = "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in endings.items())
     return F.regexp_substr(text, F.lit(f"{WORD_BOUNDARY}(?:{alternatives}){WORD_BOUNDARY}"))
 
 
@@ -80,6 +85,15 @@ def number_in_phrase(text: ColumnOrName, phrase: str) -> Column:
     return F.get(F.regexp_extract_all(match, F.lit("[0-9]+"), 0), 0).cast("double")
 
 
+def only_tags(html: ColumnOrName, names: Sequence[str]) -> Column:
+    """``html`` reduced to the start and end tags of the elements ``names``, outside comments and scripts."""
+    comment, script = r"<!--.*?(?:-->|\z)", r"<(?<raw>script|style)(?=[\s/>]).*?(?:</\k<raw>|\z)"
+    rest_of_tag = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
+    wanted = rf"</?(?:{'|'.join(names)})(?=[\s/>]){rest_of_tag}"
+    pattern = f"(?is)(?=<)(?:({wanted})|{comment}|{script}|<[a-z]{rest_of_tag})"
+    return F.array_join(F.regexp_extract_all(html, F.lit(pattern), 1), "")
+
+
 def first_entry(entries: ColumnOrName, names: Sequence[str]) -> Column:
     """From a map, the first non-empty value among ``names``; the last name's value is taken as it is."""
     *preferred, last = (F.try_element_at(entries, F.lit(name)) for name in names)

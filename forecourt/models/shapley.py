@@ -19,8 +19,9 @@ from forecourt.models.learner import PREDICTED
 from forecourt.models.trees import Tree, TreeModel
 from forecourt.operators.batches import map_matrix
 from forecourt.operators.correlate import straight_lines
-from forecourt.operators.ranks import equal_count_bin, equal_count_edges, positions, top
+from forecourt.operators.ranks import positions, top
 from forecourt.operators.reshape import melt, stack
+from forecourt.operators.statistics import equal_count_bin, equal_count_edges
 from forecourt.workspace import materialize, spread
 
 # Interactions are sought within runs of so many rows that are adjacent in the feature's order.

@@ -8,12 +8,13 @@ A point's first ``width`` entries are its coordinates; any further ones can be a
 towards distance. A *query* is a point and the entry, its *target*, that a donor must have.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 LEAF_ROWS = 256
-QUERIES_AT_ONCE = 8_192
+QUERIES_AT_ONCE = 512
 # Bounds are loosened by this share, so that rounding never hides a donor at exactly the same distance.
 ROUNDING = 1e-12
 
@@ -113,9 +114,10 @@ class Boxes:
     def reachable(self, points: np.ndarray, targets: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
         """(query, leaf, least distance) for all leaves that may hold a donor within the query's radius."""
         present, offered = ~np.isnan(points), self.known[:, : points.shape[1]] > 0
-        queries, nodes = np.arange(len(points)), np.zeros(len(points), dtype=int)
-        found = [(queries[:0], nodes[:0], radii[:0])]
-        while len(queries):
+        slabs = np.array_split(np.arange(len(points)), 1 + len(points) // QUERIES_AT_ONCE)
+        pending, found = [(queries, np.zeros_like(queries)) for queries in slabs], []
+        while pending:
+            queries, nodes = pending.pop()
             at = points[queries]
             gaps = np.fmax(np.maximum(self.low[nodes] - at, at - self.high[nodes]), 0.0)
             shared = np.count_nonzero(present[queries] & offered[nodes], axis=1)
@@ -124,15 +126,18 @@ class Boxes:
             child = self.cuts.child[nodes]
             arrived, deeper = near & (child == 0), near & (child > 0)
             found.append((queries[arrived], nodes[arrived], least[arrived]))
-            queries, nodes = np.tile(queries[deeper], 2), np.concatenate([child[deeper], child[deeper] + 1])
+            if deeper.any():
+                pending.append((np.tile(queries[deeper], 2), np.concatenate([child[deeper], child[deeper] + 1])))
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def _by_leaf(leaves: np.ndarray):
-    """(leaf, positions that name it) for each distinct leaf."""
+def _by_leaf(leaves: np.ndarray, at_once: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct leaf with the positions that name it, at most ``at_once`` at a time."""
     order = np.argsort(leaves, kind="stable")
     distinct, starts = np.unique(leaves[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+    for leaf, own in zip(distinct.tolist(), np.split(order, starts[1:])):
+        for start in range(0, len(own), at_once):
+            yield leaf, own[start : start + at_once]
 
 
 class DonorBlock:
@@ -141,7 +146,7 @@ class DonorBlock:
     def __init__(self, points: np.ndarray, ids: np.ndarray, width: int) -> None:
         self.points, self.ids, self.width = points, ids, width
         cuts = cut(points[:, :width], LEAF_ROWS)
-        self.members = dict(_by_leaf(cuts.leaf_of(points)))
+        self.members = dict(_by_leaf(cuts.leaf_of(points), len(points)))
         summaries = [
             (own.min(axis=0), own.max(axis=0), np.nansum(own, axis=0), (~np.isnan(own)).sum(axis=0))
             for own in (points[rows] for rows in self.members.values())
@@ -172,14 +177,13 @@ class DonorBlock:
             radii[queries] = np.minimum(radii[queries], distances[queries, -1])
 
         homes = self.boxes.home(points, targets, count)
-        for leaf, queries in _by_leaf(homes):
+        for leaf, queries in _by_leaf(homes, QUERIES_AT_ONCE):
             visit(leaf, queries)
-        for some in np.array_split(np.argsort(homes), 1 + len(points) // QUERIES_AT_ONCE):
-            queries, leaves, least = self.boxes.reachable(points[some], targets[some], radii[some] * reach)
-            for leaf, pairs in _by_leaf(leaves):
-                own = some[queries[pairs]]
-                if len(own := own[(homes[own] != leaf) & (least[pairs] <= radii[own] * reach)]):
-                    visit(leaf, own)
+        queries, leaves, least = self.boxes.reachable(points, targets, radii * reach)
+        for leaf, pairs in _by_leaf(leaves, QUERIES_AT_ONCE):
+            own = queries[pairs]
+            if len(own := own[(homes[own] != leaf) & (least[pairs] <= radii[own] * reach)]):
+                visit(leaf, own)
         return distances, rows
 
     def _candidates(

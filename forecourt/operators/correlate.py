@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import quoted
-from forecourt.operators.lookups import DEMAND, join_lookup
-from forecourt.operators.ranks import equal_count_bin, equal_count_edges, running_sums
+from forecourt.operators.lookups import DEMAND, fits_broadcast, join_lookup
+from forecourt.operators.ranks import running_sums
 from forecourt.operators.reshape import melt, small_table, stack
-from forecourt.workspace import in_parallel, materialize
+from forecourt.operators.statistics import equal_count_bin, equal_count_edges
+from forecourt.workspace import in_parallel, materialize_parts
 
 
 def column_pairs(columns: Iterable[str]) -> list[tuple[str, str]]:
@@ -46,38 +47,30 @@ def pearson(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return lines.join(F.broadcast(named), "pair").select("feature_a", "feature_b", "n", "r")
 
 
-def spearman(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+def spearman(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(``feature_a``, ``feature_b``, ``n``, ``rho``) for each two columns, ranked afresh within their rows.
 
     A value's rank depends on the partner, whose gaps decide which rows take part. Rather than sort once per
     pair, each column's distinct values are sorted once with a count per partner, which yields all their ranks.
     """
     columns, spark = sorted(columns), rows.sparkSession
-    partners, pairs = range(len(columns)), list(combinations(range(len(columns)), 2))
+    numbers, pairs = range(len(columns)), list(combinations(range(len(columns)), 2))
     schema = "feature_a string, feature_b string, n bigint, rho double"
     if not pairs:
         return small_table(spark, [], schema)
-    values = f"array({', '.join(f'double({quoted(name)})' for name in columns)})"
-    cells = rows.selectExpr("*", f"posexplode({values}) AS (_column, _value)").where("_value IS NOT NULL")
-
-    weights = [f"with_{partner}" for partner in partners]
-    counts = (F.expr(f"count({quoted(name)}) AS {weight}") for name, weight in zip(columns, weights))
-    counted = cells.groupBy("_column", "_value").agg(F.expr(f"count(*) AS {DEMAND}"), *counts)
-    centred = ", ".join(f"{weight}_before + ({weight} - {weight}_total) / 2" for weight in weights)
-    ranked = running_sums(counted, ["_value"], weights, ["_column"])
-    ranked = materialize(ranked.selectExpr(*counted.columns, f"array({centred}) AS ranks"), "ranks")
-
-    sizes = ", ".join(f"sum({weight})" for weight in weights)
-    squares = ", ".join(f"sum({weight} * ranks[{partner}] * ranks[{partner}])" for partner, weight in enumerate(weights))
-    spreads = ranked.groupBy("_column").agg(F.expr(f"struct(array({sizes}) AS n, array({squares}) AS squares)"))
-    # A row of the table has one cell per column, so the collected list is as short as the table is wide.
-    by_row = (
-        join_lookup(cells.select(key, "_column", "_value"), ranked.drop(*weights), ["_column", "_value"])
-        .groupBy(key)
-        .agg(F.expr("map_from_entries(collect_list(struct(_column, ranks))) AS ranks"))
-        .selectExpr(*(f"ranks[{number}] AS of_{number}" for number in partners))
-    )
-    products = by_row.selectExpr(*(f"sum(of_{a}[{b}] * of_{b}[{a}])" for a, b in pairs))
+    rows = rows.selectExpr(*(f"double({quoted(name)}) AS x_{number}" for number, name in enumerate(columns)))
+    ranked = _centred_ranks(rows)
+
+    tables = materialize_parts(ranked.select("column", "value", DEMAND, "ranks"), "column", numbers, "ranks")
+    # Joins that shuffle come first, while the rows are still narrow.
+    for number in sorted(numbers, key=lambda number: fits_broadcast(tables[number])):
+        own = tables[number].withColumnsRenamed({"value": f"x_{number}", "ranks": f"ranks_{number}"})
+        rows = join_lookup(rows, own, [f"x_{number}"])
+    products = rows.selectExpr(*(f"sum(ranks_{a}[{b}] * ranks_{b}[{a}])" for a, b in pairs))
+
+    sizes = ", ".join(f"sum(with_{partner})" for partner in numbers)
+    squares = ", ".join(f"sum(with_{partner} * ranks[{partner}] * ranks[{partner}])" for partner in numbers)
+    spreads = ranked.groupBy("column").agg(F.expr(f"struct(array({sizes}) AS n, array({squares}) AS squares)"))
     spreads, products = in_parallel(spark, [lambda: dict(spreads.collect()), products.first])
 
     def entry(a: int, b: int, product: float | None) -> tuple:
@@ -89,6 +82,20 @@ def spearman(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     return small_table(spark, (entry(*pair, product) for pair, product in zip(pairs, products)), schema)
 
 
+def _centred_ranks(rows: DataFrame) -> DataFrame:
+    """Per ``column`` and ``value``, for each partner: the rows it shares, and its rank less their mean rank."""
+    weights = [f"with_{partner}" for partner in range(len(rows.columns))]
+    counts = (F.expr(f"count({name}) AS {weight}") for name, weight in zip(rows.columns, weights))
+    counted = (
+        rows.selectExpr("*", f"posexplode(array({', '.join(rows.columns)})) AS (column, value)")
+        .where("value IS NOT NULL")
+        .groupBy("column", "value")
+        .agg(F.expr(f"count(*) AS {DEMAND}"), *counts)
+    )
+    centred = ", ".join(f"{weight}_before + ({weight} - {weight}_total) / 2" for weight in weights)
+    return running_sums(counted, ["value"], weights, ["column"]).selectExpr(*counted.columns, f"array({centred}) AS ranks")
+
+
 def mutual_information(rows: DataFrame, columns: Sequence[str], label: str, bins: int = 20) -> DataFrame:
     """(``feature``, ``n``, ``information``) in nats between each column and ``label``, over equal-count bins."""
     labelled = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns), f"double({quoted(label)}) AS y")

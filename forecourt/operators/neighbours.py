@@ -11,34 +11,38 @@ A task never holds more than one shard of a cell's donors and one chunk of the q
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import double_literal, quoted
 from forecourt.operators.batches import to_matrix
 from forecourt.operators.boxes import Boxes, Cuts, DonorBlock, cut
 from forecourt.operators.impute import fill
-from forecourt.operators.lookups import DEMAND, join_lookup
+from forecourt.operators.lookups import DEMAND, fits_broadcast, join_lookup
 from forecourt.operators.reshape import small_table
 from forecourt.operators.statistics import overall_statistics
 from forecourt.steps import Fitter, Step
 from forecourt.workspace import in_parallel, materialize, materialize_counted, task_count
 
-CELL_ROWS = 65_536
-# The cuts are placed by a sample of so many donors per cell. These two bound it and the broadcast boxes.
+CELL_ROWS = 100_000
+# The cuts are placed by a sample of so many donors per cell. These two bound it and the boxes sent to tasks.
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 # A cell may grow to so many times its intended size before it is sharded.
 SHARD_FACTOR = 8
-CHUNK_ROWS = range(500, 200_000)
+MIN_CHUNK_ROWS = 2_000
+MAX_CHUNK_ROWS = 200_000
 
-_FINDS = "array<struct<distance: double, donor_id: bigint, value: double>>"
-_QUERY_COLUMNS = ("point", DEMAND, "target")
+# Equal points are recognised by a 128-bit fingerprint, which is far cheaper to sort and join than the point.
+_FINGERPRINT = ["_print_0", "_print_1"]
+_ASKER = [*_FINGERPRINT, DEMAND]
+_FINDS = "array<struct<target: int, distance: double, donor_id: bigint, value: double>>"
+_QUERY = f"_print_0 long, _print_1 long, {DEMAND} long, point array<double>, target int, radius double, cell int"
 
 
 def _point(entries: Sequence[str]) -> str:
@@ -47,9 +51,66 @@ def _point(entries: Sequence[str]) -> str:
     return f"array({', '.join(values)})"
 
 
+def _fingerprint(*parts: str) -> list[str]:
+    return [f"xxhash64({half}, {', '.join(parts)}) AS {name}" for half, name in enumerate(_FINGERPRINT)]
+
+
+def _with_cell(rows: pa.RecordBatch | pa.Table, cells: np.ndarray) -> pa.RecordBatch | pa.Table:
+    return rows.append_column("cell", pa.array(cells, pa.int32()))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The part of the search that runs in tasks. With ``cells``, queries are also routed between them."""
+
+    entries: int
+    width: int
+    count: int
+    reach: float
+    cells: Boxes | None = None
+
+    def place(self, cuts: Cuts, donors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in donors:
+            yield _with_cell(batch, cuts.leaf_of(to_matrix(batch["point"], self.entries)))
+
+    def send_home(self, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in queries:
+            yield _with_cell(batch, self.cells.home(*self._asked(batch), self.count))
+
+    def in_block(self, queries: pa.Table, donors: pa.Table) -> pa.Table:
+        """A row of ``finds`` for each query that has any, and a new query for each cell left to search."""
+        lent, ids = to_matrix(donors["point"], self.entries), donors["donor_id"].to_numpy()
+        (points, targets), radii = self._asked(queries), queries["radius"].to_numpy()
+        distances, rows = np.full((len(points), 1), np.inf), np.zeros((len(points), 1), dtype=int)
+        if len(points) and len(lent):
+            distances, rows = DonorBlock(lent, ids, self.width).nearest(points, targets, radii, self.count, self.reach)
+
+        who, place = np.nonzero(np.isfinite(distances))
+        chosen = rows[who, place]
+        fields = {"target": targets[who], "distance": distances[who, place], "donor_id": ids[chosen], "value": lent[chosen, targets[who]]}
+        answered, starts = np.unique(who, return_index=True)
+        finds = pa.ListArray.from_arrays(np.append(starts, len(who)).astype(np.int32), pa.record_batch(fields).to_struct_array())
+        found = queries.select(_ASKER).take(answered).append_column("finds", finds)
+        return pa.concat_tables([self._send_on(queries, distances[:, -1]), found], promote_options="default")
+
+    def _send_on(self, queries: pa.Table, radii: np.ndarray) -> pa.Table:
+        who = cells = np.empty(0, dtype=int)
+        if self.cells:
+            # A query that is searching several shards of its home is sent on by the first alone.
+            radii = np.where(queries["copy"].to_numpy() == 0, radii, -1.0)
+            who, cells, _ = self.cells.reachable(*self._asked(queries), radii * self.reach)
+            away = cells != queries["cell"].to_numpy()[who]
+            who, cells = who[away], cells[away]
+        onward = queries.select([*_ASKER, "point", "target"]).take(who)
+        return _with_cell(onward.append_column("radius", pa.array(radii[who])), cells)
+
+    def _asked(self, queries: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return to_matrix(queries["point"], self.entries)[:, : self.width].copy(), queries["target"].to_numpy()
+
+
 @dataclass
 class DonorPool:
-    """The rows that may lend their ``targets`` to rows that are near them in ``coordinates``."""
+    """The rows that may lend their ``targets`` to the rows that are near them in ``coordinates``."""
 
     table: DataFrame
     size: int
@@ -68,195 +129,157 @@ class DonorPool:
         count: int,
         cell_rows: int = CELL_ROWS,
     ) -> "DonorPool":
-        """Keep what a search for ``count`` neighbours can need of ``train``, whose ``key`` is a whole number."""
+        """Keep what a search for ``count`` neighbours can need of ``train``, whose ``key`` is an integer."""
         entries = list(dict.fromkeys([*coordinates, *targets]))
-        offers = [f"NOT isnan(point[{entries.index(name)}])" for name in targets]
-        outside = [offer for name, offer in zip(targets, offers) if name not in coordinates]
-        equals = ", ".join([f"slice(point, 1, {len(coordinates)})", *outside])
-        # Spark turns this filter into a limit per group on the map side, before the shuffle.
+        offers = [f"NOT isnan(point[{entry}])" for entry in range(len(coordinates), len(entries))]
+        # Spark turns the last filter into a limit per group on the map side, before the shuffle.
         donors = (
-            train.selectExpr(f"bigint({quoted(key)}) AS donor_id", f"{_point(entries)} AS point")
-            .where(" OR ".join(offers))
-            .withColumn("copy", F.expr(f"row_number() OVER (PARTITION BY {equals} ORDER BY donor_id)"))
+            train.dropna("all", subset=list(targets))
+            .selectExpr(f"bigint({quoted(key)}) AS donor_id", f"{_point(entries)} AS point")
+            .selectExpr("*", *_fingerprint(f"slice(point, 1, {len(coordinates)})", *offers))
+            .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(_FINGERPRINT)} ORDER BY donor_id) AS copy")
             .where(f"copy <= {count}")
         )
-        table, size = materialize_counted(donors.drop("copy"), "donors")
+        table, size = materialize_counted(donors.select("donor_id", "point"), "donors")
         return cls(table, size, coordinates, targets, count, cell_rows)
 
     @property
     def entries(self) -> list[str]:
         return list(dict.fromkeys([*self.coordinates, *self.targets]))
 
-    def finds_for(self, target: str) -> str:
-        """SQL for the array of (``distance``, ``donor_id``, ``value``) that ``attach`` found for ``target``."""
-        return f"neighbours[{self.entries.index(target)}].finds"
-
     def mean_for(self, target: str) -> str:
-        return f"neighbours[{self.entries.index(target)}].mean"
+        """SQL for the mean value of the donors that ``attach`` found for ``target``."""
+        return f"neighbours.means[{self.entries.index(target)}]"
+
+    def finds_for(self, target: str) -> str:
+        """SQL for those donors as an array of (``distance``, ``donor_id``, ``value``), nearest first."""
+        return f"neighbours.finds[{self.entries.index(target)}]"
 
-    def attach(self, rows: DataFrame, slack: float = 1.0) -> DataFrame:
-        """Add ``neighbours``: the nearest donors, nearest first, for each target that is null in the row.
+    def attach(self, rows: DataFrame, slack: float = 1.0, with_finds: bool = True) -> DataFrame:
+        """Add ``neighbours``, which describes the nearest donors of each target that is null in the row.
 
-        ``distance`` is the mean squared difference over shared coordinates; ties go to the lower id. With a
+        A distance is the mean squared difference over shared coordinates; ties go to the lower id. With a
         ``slack`` above 1 fewer donors are looked at, and the root of the farthest distance found is at most
         ``slack`` times the least possible.
         """
         has_gap = " OR ".join(f"{quoted(name)} IS NULL" for name in self.targets)
-        asking = rows.where(has_gap).selectExpr("*", f"{_point(self.entries)} AS point")
-        numbers = ", ".join(str(self.entries.index(name)) for name in self.targets)
+        marked = rows.selectExpr("*", f"IF({has_gap}, {_point(self.entries)}, NULL) AS point")
+        marked = marked.selectExpr("*", *_fingerprint("point"))
+        targets = ", ".join(str(self.entries.index(name)) for name in self.targets)
         queries = (
-            asking.groupBy("point")
-            .agg(F.expr(f"count(*) AS {DEMAND}"))
-            .selectExpr("*", f"explode(filter(array({numbers}), entry -> isnan(point[entry]))) AS target")
+            marked.where(has_gap)
+            .groupBy(*_FINGERPRINT)
+            .agg(F.expr(f"count(*) AS {DEMAND}"), F.expr("first(point) AS point"))
+            .selectExpr("*", f"explode(array({targets})) AS target", "double('inf') AS radius")
+            .where("isnan(point[target])")
         )
         queries, asked = materialize_counted(queries, "neighbour-queries")
         if not asked or not self.size:
-            return rows.selectExpr("*", f"CAST(NULL AS map<int, struct<finds: {_FINDS}, mean: double>>) AS neighbours")
-
-        mean = "try_divide(aggregate(finds, 0D, (total, find) -> total + find.value), size(finds))"
-        answer = f"struct(target, named_struct('finds', finds, 'mean', {mean}))"
-        answers = (
-            self._merge(self._search(queries, asked, 1 / slack**2))
-            .groupBy("point", DEMAND)
-            .agg(F.expr(f"map_from_entries(collect_list({answer})) AS neighbours"))
-        )
-        answered = join_lookup(asking, materialize(answers, "neighbours"), ["point"]).drop("point")
-        return rows.where(f"NOT ({has_gap})").unionByName(answered, allowMissingColumns=True)
-
-    def _search(self, queries: DataFrame, asked: int, reach: float) -> DataFrame:
-        queries = queries.selectExpr("*", "double('inf') AS radius", "0 AS cell")
+            nothing = f"CAST(NULL AS struct<means: map<int, double>, finds: map<int, {_FINDS}>>)"
+            return rows.withColumn("neighbours", F.expr(nothing))
+
+        search = _Search(len(self.entries), len(self.coordinates), self.count, 1 / slack**2)
+        answers = materialize(self._merge(self._search(queries, asked, search), with_finds), "neighbours")
+        if fits_broadcast(answers):
+            answered = join_lookup(marked, answers, _FINGERPRINT)
+        else:
+            answered = join_lookup(marked.where(has_gap), answers, _FINGERPRINT)
+            answered = answered.unionByName(rows.where(f"NOT ({has_gap})"), allowMissingColumns=True)
+        return answered.selectExpr(*map(quoted, rows.columns), "neighbours")
+
+    def _search(self, queries: DataFrame, asked: int, search: _Search) -> DataFrame:
         if self.size <= self.cell_rows:
-            return self._ask(queries, {0: asked}, self.table.selectExpr("*", "0 AS cell"), {0: self.size}, reach)
+            queries, donors = (side.selectExpr("*", "0 AS cell") for side in (queries, self.table))
+            return self._ask(queries, {0: asked}, donors, {0: self.size}, search)
 
-        donors, boxes, supply = self._cut_into_cells()
-        shape = (len(self.entries), len(self.coordinates))
-        homed = queries.mapInArrow(partial(_send_home, boxes, shape, self.count), queries.schema)
-        homed = materialize(homed, "home-queries")
-        at_home = self._ask(homed, _rows_per_cell(homed), donors, supply, reach)
-        at_home = materialize(self._merge(at_home, "cell"), "home-finds")
+        donors, cells, supply = self._cut_into_cells(search)
+        routing = replace(search, cells=cells)
+        homed = materialize(queries.mapInArrow(routing.send_home, _QUERY), "home-queries")
+        at_home = materialize(self._ask(homed, _rows_per_cell(homed), donors, supply, routing), "home-finds")
+        onward = at_home.where("cell IS NOT NULL").drop("finds")
+        return at_home.where("cell IS NULL").union(self._ask(onward, _rows_per_cell(onward), donors, supply, search))
 
-        radius = f"coalesce(get(finds, {self.count - 1}).distance, double('inf')) AS radius"
-        bounded = at_home.selectExpr(*_QUERY_COLUMNS, radius, "cell")
-        onward = materialize(bounded.mapInArrow(partial(_send_on, boxes, shape, reach), bounded.schema), "far-queries")
-        return at_home.unionByName(self._ask(onward, _rows_per_cell(onward), donors, supply, reach))
-
-    def _cut_into_cells(self) -> tuple[DataFrame, Boxes, dict[int, int]]:
+    def _cut_into_cells(self, search: _Search) -> tuple[DataFrame, Boxes, dict[int, int]]:
         """The donors with their ``cell``, the cells' exact boxes, and the number of donors in each."""
-        entries, width = len(self.entries), len(self.coordinates)
         wanted = min(math.ceil(self.size / self.cell_rows), MAX_CELLS) * SAMPLE_PER_CELL
-        sample = self.table.sample(fraction=min(wanted / self.size, 1.0), seed=0).select("point").limit(2 * wanted)
-        cuts = cut(to_matrix(sample.toArrow().column(0), entries)[:, :width], SAMPLE_PER_CELL, sampled=True)
-        placed = self.table.mapInArrow(partial(_place, cuts, entries), "donor_id long, point array<double>, cell int")
+        sample = self.table.select("point").sample(fraction=min(wanted / self.size, 1.0), seed=0).limit(2 * wanted)
+        sample = to_matrix(sample.toArrow().column(0), search.entries)[:, : search.width]
+        cuts = cut(sample, SAMPLE_PER_CELL, sampled=True)
+        placed = self.table.mapInArrow(partial(search.place, cuts), "donor_id long, point array<double>, cell int")
         placed = materialize(placed, "donor-cells")
 
         # NaN is the greatest double to Spark, so the maximum of an entry with gaps is NaN.
-        summaries = ("min(value)", "max(value)", "sum(nanvl(value, 0))", "count_if(NOT isnan(value))", "count(*)")
-        measured = placed.selectExpr("cell", "posexplode(point) AS (entry, value)").groupBy("cell", "entry")
-        measured = measured.agg(*map(F.expr, summaries)).toArrow().sort_by([("cell", "ascending"), ("entry", "ascending")])
-        cells, _, *summaries, sizes = (column.to_numpy().reshape(-1, entries) for column in measured.columns)
-        boxes = Boxes.from_leaves(cuts, width, cells[:, 0], *summaries)
+        aggregates = ("min(value)", "max(value)", "sum(nanvl(value, 0))", "count_if(NOT isnan(value))", "count(*)")
+        measured = (
+            placed.selectExpr("cell", "posexplode(point) AS (entry, value)")
+            .groupBy("cell", "entry")
+            .agg(*map(F.expr, aggregates))
+            .toArrow()
+            .sort_by([("cell", "ascending"), ("entry", "ascending")])
+        )
+        cells, _, *summaries, sizes = (column.to_numpy().reshape(-1, search.entries) for column in measured.columns)
+        boxes = Boxes.from_leaves(cuts, search.width, cells[:, 0], *summaries)
         return placed, boxes, dict(zip(cells[:, 0].tolist(), sizes[:, 0].tolist()))
 
     def _ask(
-        self, queries: DataFrame, demand: dict[int, int], donors: DataFrame, supply: dict[int, int], reach: float
+        self, queries: DataFrame, demand: dict[int, int], donors: DataFrame, supply: dict[int, int], search: _Search
     ) -> DataFrame:
-        """Search each query's ``cell``, in one block of work per shard of its donors and chunk of its queries."""
+        """Search each query's ``cell``, in one block of work per shard of donors and chunk of queries."""
         spark = queries.sparkSession
         even_share = math.ceil(sum(demand.values()) / spark.sparkContext.defaultParallelism)
-        chunk_rows = min(max(even_share, CHUNK_ROWS.start), CHUNK_ROWS.stop)
+        chunk_rows = min(max(even_share, MIN_CHUNK_ROWS), MAX_CHUNK_ROWS)
         layout, blocks = [], 0
-        for cell, asked in sorted(demand.items(), key=lambda entry: -entry[1]):
-            shards, chunks = math.ceil(supply.get(cell, 1) / (SHARD_FACTOR * self.cell_rows)), math.ceil(asked / chunk_rows)
+        for cell in sorted(demand, key=demand.get, reverse=True):
+            shards = math.ceil(supply[cell] / (SHARD_FACTOR * self.cell_rows))
+            chunks = math.ceil(demand[cell] / chunk_rows)
             layout.append((cell, blocks, shards, chunks))
             blocks += shards * chunks
         layout = F.broadcast(small_table(spark, layout, "cell int, first_block int, shards int, chunks int"))
         tasks = max(min(blocks, 4 * task_count(spark)), 1)
 
-        def in_blocks(rows: DataFrame, copies: str, shard: str, chunk: str):
+        def in_blocks(rows: DataFrame, copies: str, shard: str, chunk: str) -> GroupedData:
             copied = rows.join(layout, "cell").selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
-            numbered = copied.selectExpr(*rows.columns, f"int(first_block + {shard} * chunks + {chunk}) AS block")
-            return numbered.repartitionById(tasks, "block").groupBy("block")
+            block = f"int(first_block + {shard} * chunks + {chunk}) AS block"
+            return copied.selectExpr(*rows.columns, "copy", block).repartitionById(tasks, "block").groupBy("block")
 
-        asking = in_blocks(queries, "shards", "copy", "pmod(xxhash64(point), chunks)")
+        asking = in_blocks(queries, "shards", "copy", f"pmod({_FINGERPRINT[0]}, chunks)")
         lending = in_blocks(donors, "chunks", "pmod(xxhash64(donor_id), shards)", "copy")
-        shape, count = (len(self.entries), len(self.coordinates)), self.count
-
-        def search_block(own_queries: pa.Table, own_donors: pa.Table) -> pa.Table:
-            return _search_block(own_queries, own_donors, shape, count, reach)
-
-        schema = f"point array<double>, {DEMAND} long, target int, cell int, finds {_FINDS}"
-        return asking.cogroup(lending).applyInArrow(search_block, schema)
-
-    def _merge(self, finds: DataFrame, *keep: str) -> DataFrame:
-        """Keep each query's nearest finds. It has at most ``count`` per block that it was sent to."""
-        nearest = F.expr(f"slice(sort_array(flatten(collect_list(finds))), 1, {self.count}) AS finds")
-        return finds.repartition("point").groupBy(*_QUERY_COLUMNS, *keep).agg(nearest)
+        return asking.cogroup(lending).applyInArrow(lambda asks, lends: search.in_block(asks, lends), f"{_QUERY}, finds {_FINDS}")
+
+    def _merge(self, found: DataFrame, with_finds: bool) -> DataFrame:
+        """Keep each point's nearest finds per target. It has at most ``count`` per block that it searched."""
+        nearest = f"target -> struct(target, slice(filter(pooled, find -> find.target = target), 1, {self.count}))"
+        mean = "(target, own) -> aggregate(own.value, 0D, (total, value) -> total + value) / size(own)"
+        parts = [f"transform_values(finds, {mean}) AS means", *(["finds"] if with_finds else [])]
+        return (
+            found.groupBy(*_ASKER)
+            .agg(F.expr("sort_array(flatten(collect_list(finds))) AS pooled"))
+            .selectExpr(*_ASKER, f"map_from_entries(transform(array_distinct(pooled.target), {nearest})) AS finds")
+            .selectExpr(*_ASKER, f"struct({', '.join(parts)}) AS neighbours")
+        )
 
 
 def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("cell").count().collect())
 
 
-def _queries_of(table: pa.RecordBatch | pa.Table, shape: tuple[int, int]) -> tuple[np.ndarray, ...]:
-    entries, width = shape
-    points = np.ascontiguousarray(to_matrix(table["point"], entries)[:, :width])
-    return points, table["target"].to_numpy(), table["radius"].to_numpy()
-
-
-def _with_cell(batch: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
-    others = [name for name in batch.column_names if name != "cell"]
-    return batch.select(others).append_column("cell", pa.array(cells, pa.int32()))
-
-
-def _place(cuts: Cuts, entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _with_cell(batch, cuts.leaf_of(to_matrix(batch["point"], entries)))
-
-
-def _send_home(boxes: Boxes, shape: tuple, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points, targets, _ = _queries_of(batch, shape)
-        yield _with_cell(batch, boxes.home(points, targets, count))
-
-
-def _send_on(boxes: Boxes, shape: tuple, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points, targets, radii = _queries_of(batch, shape)
-        queries, cells, _ = boxes.reachable(points, targets, radii * reach)
-        away = cells != batch["cell"].to_numpy()[queries]
-        yield _with_cell(batch.take(queries[away]), cells[away])
-
-
-def _search_block(queries: pa.Table, donors: pa.Table, shape: tuple[int, int], count: int, reach: float) -> pa.Table:
-    entries, width = shape
-    lent, ids = to_matrix(donors["point"], entries), donors["donor_id"].to_numpy()
-    points, targets, radii = _queries_of(queries, shape)
-    distances, rows = np.empty((len(points), 0)), np.empty((len(points), 0), dtype=int)
-    if len(points) and len(lent):
-        distances, rows = DonorBlock(lent, ids, width).nearest(points, targets, radii, count, reach)
-    found = np.isfinite(distances)
-    fields = [distances[found], ids[rows[found]], lent[rows, targets[:, None]][found]]
-    finds = pa.StructArray.from_arrays(list(map(pa.array, fields)), ["distance", "donor_id", "value"])
-    offsets = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
-    return queries.select([*_QUERY_COLUMNS, "cell"]).append_column("finds", pa.ListArray.from_arrays(offsets, finds))
-
-
 @dataclass
 class NeighbourFill(Step):
-    """Fills each gap with the mean of its nearest donors or, without any, with the training mean."""
+    """Fills each gap with the mean of its nearest donors or, without any, with the training mean.
+
+    With ``keep_finds``, rows keep the column that ``pool.finds_for`` reads.
+    """
 
     pool: DonorPool
     means: dict[str, float | None]
     slack: float = 1.0
     source: str = "neighbours"
+    keep_finds: bool = False
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return self.with_neighbours(rows).drop("neighbours")
-
-    def with_neighbours(self, rows: DataFrame) -> DataFrame:
-        """The filled rows, still with the column that ``pool.finds_for`` reads."""
         values = {name: f"coalesce({self.pool.mean_for(name)}, {double_literal(mean)})" for name, mean in self.means.items()}
-        return fill(self.pool.attach(rows, self.slack), values, self.source)
+        filled = fill(self.pool.attach(rows, self.slack, self.keep_finds), values, self.source)
+        return filled if self.keep_finds else filled.drop("neighbours")
 
 
 @dataclass
@@ -276,6 +299,11 @@ class NeighbourImputer(Fitter):
 
     def _fit(self, train: DataFrame) -> NeighbourFill:
         coordinates = self.coordinates or self.columns
-        gather = partial(DonorPool.gather, train, self.key, coordinates, self.columns, self.neighbours, self.cell_rows)
-        pool, means = in_parallel(train.sparkSession, [gather, partial(overall_statistics, train, self.columns, "mean")])
+        pool, means = in_parallel(
+            train.sparkSession,
+            [
+                lambda: DonorPool.gather(train, self.key, coordinates, self.columns, self.neighbours, self.cell_rows),
+                lambda: overall_statistics(train, self.columns, "mean"),
+            ],
+        )
         return NeighbourFill(pool, means, self.slack, self.source)

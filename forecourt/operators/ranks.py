@@ -1,91 +1,74 @@
-"""Positions and running sums over whole tables, without sorting a table or a group in one task."""
+"""Positions and running sums over whole tables, without sorting a table or a group in one task.
 
-from collections.abc import Sequence
+Rows are cut into ranges of about equal size, so a large group spans many. Each range is numbered or summed on
+its own, and then shifted by what the group's earlier ranges hold. Range bounds are sampled, so the ranges are
+written out before anything counts on them.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import ColumnOrName, quoted
+from forecourt.operators.lookups import DEMAND, join_lookup
 from forecourt.workspace import materialize
 
 
-def running_sums(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    weights: Sequence[str],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """For each weight ``w`` add ``w_before``, its sum over the group's earlier rows, and ``w_total``.
-
-    ``order`` must be unique within a group. Rows are cut into ranges of about equal size, so a large group
-    spans many; each range is summed alone and then shifted by the ranges before it. Only the first and last
-    group of a range can reach beyond it, so the broadcast shifts number at most two per range.
-    """
-    group = F.struct(F.lit(0).alias("_all"), *by)
-    ranged = rows.repartitionByRange(*by, *order).withColumns({"_range": F.spark_partition_id(), "_group": group})
-    # Range bounds are sampled, so they are fixed by writing the rows before anything counts on them.
-    ranged = materialize(ranged, "ranges")
-
-    piece = Window.partitionBy("_range", "_group").orderBy(*order)
-    earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local, shifted = {}, []
-    for weight in weights:
-        total = F.sum(weight)
-        local.update({f"_before_{weight}": total.over(earlier), f"_total_{weight}": total.over(whole)})
-        shifted += [
-            f"coalesce(_before_{weight}, 0) + coalesce(_shift_{weight}, 0) AS {weight}_before",
-            f"coalesce(_whole_{weight}, _total_{weight}) AS {weight}_total",
-        ]
-    shifts = F.broadcast(_range_shifts(ranged, weights))
-    summed = ranged.withColumns(local).join(shifts, ["_range", "_group"], "left")
-    return summed.selectExpr(*map(quoted, rows.columns), *shifted)
-
-
-def _range_shifts(ranged: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """For the groups that span several ranges: per range, the sums of the earlier and of all their ranges."""
-    pieces = ranged.groupBy("_range", "_group").agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
-    window = "PARTITION BY _group ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return pieces.selectExpr(
-        "_range",
-        "_group",
-        f"count(*) OVER ({window} UNBOUNDED FOLLOWING) AS _ranges",
-        *(f"sum({name}) OVER ({window} 1 PRECEDING) AS _shift_{name}" for name in weights),
-        *(f"sum({name}) OVER ({window} UNBOUNDED FOLLOWING) AS _whole_{name}" for name in weights),
-    ).where("_ranges > 1")
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _range")
+
+
+def _with_shifts(ranged: DataFrame, by: Sequence[str], sums: Mapping[str, str], *extra: str) -> DataFrame:
+    """For each of ``sums`` add ``<name>_shift``, over the group's earlier ranges, and ``<name>_total``."""
+    # The piece of a group that lies in one range. As a struct it also joins when a key is null.
+    group = f"struct({', '.join(['true AS _all', *map(quoted, by)])})"
+    ranged = materialize(ranged.selectExpr("*", f"struct(_range, {group} AS _group) AS _piece"), "ranges")
+    aggregates = [f"count(*) AS {DEMAND}", *extra, *(f"{sql} AS {name}_sum" for name, sql in sums.items())]
+    window = "PARTITION BY _piece._group ORDER BY _piece._range ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    pieces = (
+        ranged.groupBy("_piece")
+        .agg(*map(F.expr, aggregates))
+        .selectExpr(
+            "*",
+            *(f"sum({name}_sum) OVER ({window} CURRENT ROW) - {name}_sum AS {name}_shift" for name in sums),
+            *(f"sum({name}_sum) OVER ({window} UNBOUNDED FOLLOWING) AS {name}_total" for name in sums),
+        )
+    )
+    return join_lookup(ranged, materialize(pieces, "range-shifts"), ["_piece"])
 
 
 def positions(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, counting from 0 within each group by the unique ``order``, and ``group_rows``."""
-    summed = running_sums(rows.withColumn("_one", F.lit(1)), order, ["_one"], by)
-    return summed.withColumnsRenamed({"_one_before": "position", "_one_total": "group_rows"}).drop("_one")
+    ranged = _in_ranges(rows, order, by).sortWithinPartitions(*by, *order)
+    numbered = ranged.selectExpr("*", "monotonically_increasing_id() AS _number")
+    return _with_shifts(numbered, by, {"_rows": "count(*)"}, "min(_number) AS _first").selectExpr(
+        *map(quoted, rows.columns), "_number - _first + _rows_shift AS position", "_rows_total AS group_rows"
+    )
 
 
-def value_ranks(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and distinct non-null ``value``: its count ``n``, ``n_before``, ``n_total`` and ``rank``.
+def running_sums(
+    rows: DataFrame, order: Sequence[ColumnOrName], weights: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """For each weight ``w`` add ``w_before``, its sum over the group's earlier rows, and ``w_total``.
 
-    Ranks count from 1, and equal values share the mean of theirs.
+    ``order`` must be unique within a group, and weights must not be null.
     """
-    counts = values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.expr("count(*) AS n"))
-    return running_sums(counts, ["value"], ["n"], by).withColumn("rank", F.expr("n_before + (n + 1) / 2"))
-
-
-def equal_count_edges(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    """Per group, the ``bins - 1`` ascending ``edges`` that cut its values into bins of equal count."""
-    reaches = f"{bins} * n_before < cut * n_total AND cut * n_total <= {bins} * (n_before + n)"
-    return (
-        value_ranks(values, by)
-        .where(f"({bins} * n_before) DIV n_total < ({bins} * (n_before + n)) DIV n_total")
-        .withColumn("cut", F.expr(f"explode(sequence(1, {bins - 1}))"))
-        .where(reaches)
-        .groupBy(*by)
-        .agg(F.expr("sort_array(collect_list(value)) AS edges"))
+    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = _in_ranges(rows, order, by).withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in weights})
+    return _with_shifts(summed, by, {name: f"sum({name})" for name in weights}).selectExpr(
+        *map(quoted, rows.columns),
+        *(f"{name}_shift + {name}_so_far - {name} AS {name}_before" for name in weights),
+        *(f"{name}_total" for name in weights),
     )
 
 
-def equal_count_bin(value: str, edges: str, bins: int) -> Column:
-    """``floor(bins * smaller / n)``, where ``smaller`` of the ``n`` values behind ``edges`` lie below ``value``."""
-    return F.expr(" + ".join(f"int({value} > {edges}[{edge}])" for edge in range(bins - 1)))
+def with_mean_rank(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``rank`` of ``value`` within its group, from 1, equal values sharing the mean of their ranks."""
+    counts = values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.expr("count(*) AS n"))
+    ranks = running_sums(counts, ["value"], ["n"], by)
+    ranks = ranks.selectExpr(*by, "value", f"n AS {DEMAND}", "n_before + (n + 1) / 2 AS rank")
+    return join_lookup(values, materialize(ranks, "ranks"), [*by, "value"]).select(*values.columns, "rank")
 
 
 def top(rows: DataFrame, count: int, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:

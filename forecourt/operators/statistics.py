@@ -6,7 +6,7 @@ These count values on the map side instead and keep no such state.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import double_literal, quoted, text_literal
@@ -34,15 +34,32 @@ def exact_quantiles(
     probabilities: Sequence[float],
     accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Per group, the array ``quantiles`` of the non-null ``value``, interpolated at position p * (n - 1).
+    """Per group, the array ``quantiles`` of the non-null ``value``, interpolated at position p * (n - 1)."""
+    quantiles = F.expr(f"array({', '.join(map(_interpolated, probabilities))}) AS quantiles")
+    return _counted_up(values, keys, probabilities, accuracy).agg(quantiles, F.expr(f"sum(_rows) AS {DEMAND}"))
+
+
+def equal_count_edges(values: DataFrame, keys: Sequence[str], bins: int, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Per group, the ``bins - 1`` ascending values, ``edges``, that cut ``value`` into bins of equal count."""
+    cuts = range(1, bins)
+    edges = ", ".join(f"min(IF({bins} * _up_to >= {cut} * _n, value, NULL))" for cut in cuts)
+    return _counted_up(values, keys, [cut / bins for cut in cuts], accuracy).agg(F.expr(f"array({edges}) AS edges"))
+
+
+def equal_count_bin(value: str, edges: str, bins: int) -> Column:
+    """``floor(bins * s / n)``, where ``s`` of the ``n`` values behind ``edges`` are smaller than ``value``."""
+    return F.expr(" + ".join(f"int({value} > {edges}[{edge}])" for edge in range(bins - 1)))
+
+
+def _counted_up(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int) -> GroupedData:
+    """Each group's distinct values, with how many of its ``_n`` are ``_up_to`` them; exact near the quantiles.
 
     A sketch first brackets each wanted quantile of the large groups. Values outside the brackets are moved
     to a bracket's edge, which changes no order statistic inside it, so what is left to sort of a large
     group is about 6 / ``accuracy`` of its rows per quantile.
     """
-    group = ", ".join(map(quoted, keys))
-    window = f"PARTITION BY {group} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    counted = (
+    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
         _narrow(values, keys, sorted(probabilities), accuracy)
         .groupBy(*keys, "value")
         .agg(F.expr("count(*) AS _rows"), F.expr("count(value) AS _known"))
@@ -51,9 +68,8 @@ def exact_quantiles(
             f"sum(_known) OVER ({window} CURRENT ROW) AS _up_to",
             f"sum(_known) OVER ({window} UNBOUNDED FOLLOWING) AS _n",
         )
+        .groupBy(*keys)
     )
-    quantiles = ", ".join(map(_interpolated, probabilities))
-    return counted.groupBy(*keys).agg(F.expr(f"array({quantiles}) AS quantiles"), F.expr(f"sum(_rows) AS {DEMAND}"))
 
 
 def _narrow(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.adverts.rules import MODEL_KEYS, SPEC_COLUMNS, passenger_vehicles, with_model_make, with_registration
 from forecourt.functions.text import split_tags
 from forecourt.operators import correlate, distributions, profile
-from forecourt.operators.ranks import top
+from forecourt.operators.ranks import top, with_mean_rank
 from forecourt.operators.reshape import melt, tagged_union
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_adverts, read_listings, read_table
 from forecourt.workspace import spread
@@ -98,9 +98,15 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate.pearson(listings, correlate.column_pairs(NUMERIC_COLUMNS))
 
 
+def advert_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every labelled advert in each numeric column; equal values share their mean rank."""
+    listings = read_listings(spark, data_dir, KEY, *NUMERIC_COLUMNS)
+    return with_mean_rank(melt(listings, NUMERIC_COLUMNS, [KEY]), ["feature"])
+
+
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of every two numeric columns."""
-    return correlate.spearman(spread(read_listings(spark, data_dir, KEY, *NUMERIC_COLUMNS)), NUMERIC_COLUMNS, KEY)
+    return correlate.spearman(spread(read_listings(spark, data_dir, *NUMERIC_COLUMNS)), NUMERIC_COLUMNS)
 
 
 def price_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Filling the gaps of labelled (``train``) and unpriced (``test``) adverts. Only labelled ones are learned from."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -224,8 +225,8 @@ def approx_group_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill mileage with a sketched median per model, which needs one pass where the exact one needs two."""
     adverts = track_sources(read_adverts(spark, data_dir, *MODEL_KEYS, "mileage"), ["mileage"])
     by_model = Imputer(["mileage"], "approx_median", MODEL_KEYS).fit(part(adverts, "train").dropna(subset=["mileage"]))
-    by_model.size_column = "group_size"
-    return _with_source(by_model.transform(adverts), "mileage", after=["group_size"])
+    filled = replace(by_model, size_column="group_size").transform(adverts)
+    return _with_source(filled, "mileage", after=["group_size"])
 
 
 def approx_neighbour_fill(spark: SparkSession, data_dir: str, *, slack: float = 1.25) -> DataFrame:
@@ -233,7 +234,7 @@ def approx_neighbour_fill(spark: SparkSession, data_dir: str, *, slack: float =
     adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
     step = NeighbourImputer(["dereg_value"], KEY, NUMERIC_FEATURES, slack=slack).fit(part(adverts, "train"))
     finds = step.pool.finds_for("dereg_value")
-    return step.with_neighbours(adverts.where("dereg_value IS NULL")).selectExpr(
+    return replace(step, keep_finds=True).transform(adverts.where("dereg_value IS NULL")).selectExpr(
         *ADVERT,
         "dereg_value",
         f"coalesce(array_size({finds}), 0) AS donor_count",

@@ -38,15 +38,15 @@ def mutual_information_ranking(spark: SparkSession, data_dir: str, *, bins: int
 
 def top_correlated_pairs(spark: SparkSession, data_dir: str, *, percent: int = 30) -> DataFrame:
     """List the ``percent`` of feature pairs with the highest rank correlation, as candidates for removal."""
-    listings = read_listings(spark, data_dir, KEY, *NUMERIC_FEATURES)
+    listings = read_listings(spark, data_dir, *NUMERIC_FEATURES)
     found = summarise(listings, NUMERIC_FEATURES, varies=f"var_pop({{0}}) > {selection.RAW_VARIANCE_FLOOR}")
-    pairs = spearman(spread(listings), [name for name, own in found.items() if own.varies], KEY).drop("n").dropna()
+    pairs = spearman(spread(listings), [name for name, own in found.items() if own.varies]).drop("n").dropna()
     return top(pairs, pairs.count() * percent // 100, [F.desc("rho"), "feature_a", "feature_b"])
 
 
 def _feature_merges(spark: SparkSession, data_dir: str) -> list[selection.Merge]:
-    complete = read_listings(spark, data_dir, KEY, *NUMERIC_FEATURES).dropna()
-    pairs = spearman(spread(complete), NUMERIC_FEATURES, KEY).dropna().collect()
+    complete = read_listings(spark, data_dir, *NUMERIC_FEATURES).dropna()
+    pairs = spearman(spread(complete), NUMERIC_FEATURES).dropna().collect()
     return selection.ward_merges({(pair.feature_a, pair.feature_b): 1 - abs(pair.rho) for pair in pairs})
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import only_tags
 from forecourt.operators.batches import map_values
 from forecourt.operators.lookups import latest_per_key
 from forecourt.sources.markup import car_code, price_entries, spec_entries, variant_links
@@ -33,7 +34,8 @@ def _optional_car_code(html: str | None) -> str | None:
 
 def fetched_car_codes(advert_pages: DataFrame) -> DataFrame:
     """For every fetch of an advert page: whether it ``succeeded``, and the ``car_code`` it links to."""
-    code = map_values(_optional_car_code, "string", "html").alias("car_code")
+    # This is by far the largest page table, so the JVM first strips all markup that has no bearing on the code.
+    code = map_values(_optional_car_code, "string", only_tags("html", ("table", "tr", "a"))).alias("car_code")
     return advert_pages.select("listing_id", *FETCH_ORDER, F.isnotnull("html").alias("succeeded"), code)
 
 

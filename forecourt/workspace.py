@@ -17,6 +17,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.sources.files import exists
+
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 10
@@ -70,6 +72,17 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return table, written.get["n"]
 
 
+def materialize_parts(rows: DataFrame, column: str, values: Iterable[int], label: str) -> dict[int, DataFrame]:
+    """One table per value of ``column``, from a single write. The planner knows the size of each."""
+    spark, path, schema = rows.sparkSession, fresh_path(rows.sparkSession, label), rows.drop(column).schema
+    rows.write.partitionBy(column).parquet(path)
+    folders = {value: f"{path}/{column}={value}" for value in values}
+    return {
+        value: spark.read.schema(schema).parquet(folder) if exists(spark, folder) else rows.drop(column).limit(0)
+        for value, folder in folders.items()
+    }
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint, for when the partitions and their row order must stay as they are."""
     shared_folder(rows.sparkSession)

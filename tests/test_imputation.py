@@ -9,7 +9,7 @@ from forecourt.adverts.market import MarketValueFill
 from forecourt.operators.impute import HierarchyImputer, Imputer, InverseRateImputer, RateImputer, track_sources
 from forecourt.operators.iterative import IterativeImputer
 from forecourt.operators.lookups import DEMAND, join_lookup
-from forecourt.operators.statistics import exact_quantiles
+from forecourt.operators.statistics import equal_count_edges, exact_quantiles
 from forecourt.plans import imputation
 from tests import brute_force
 from tests.brute_force import FEATURES
@@ -31,6 +31,8 @@ def test_quantiles_are_exact_even_when_the_sketch_is_coarse(spark):
     assert len(found) == len(groups)
     for row in found:
         np.testing.assert_allclose(row.quantiles, np.nanquantile(groups[row.key], levels), rtol=1e-12)
+    for row in equal_count_edges(spark.createDataFrame(rows), ["key"], 4, accuracy=30).collect():
+        assert row.edges == np.nanquantile(groups[row.key], [0.25, 0.5, 0.75], method="inverted_cdf").tolist()
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")

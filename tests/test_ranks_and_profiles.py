@@ -6,7 +6,7 @@ import pytest
 
 from forecourt.operators.correlate import column_pairs, mutual_information, pearson, spearman
 from forecourt.operators.distributions import densities, histograms
-from forecourt.operators.ranks import positions, value_ranks
+from forecourt.operators.ranks import positions, with_mean_rank
 from forecourt.operators.splits import Folds, sized_holdout_label, with_fold
 from forecourt.plans import exploration, intake
 from tests.support import frame, in_advert_order, load, plan_of, tuples
@@ -33,8 +33,8 @@ def test_positions_when_groups_span_ranges(many_ranges):
 
 def test_equal_values_share_their_mean_rank(many_ranges):
     values = many_ranges.range(500).selectExpr("nullif(floor(sqrt(id)), 3) AS value")
-    expected = frame(values).dropna().assign(rank=lambda rows: rows.value.rank())
-    assert dict(value_ranks(values).select("value", "rank").collect()) == dict(zip(expected.value, expected["rank"]))
+    actual = frame(with_mean_rank(values))
+    np.testing.assert_array_equal(actual["rank"], actual.value.rank())
 
 
 @pytest.mark.parametrize("rows", [3, 12])
@@ -91,7 +91,7 @@ def test_correlations_of_constant_and_empty_columns_are_null(table):
     columns = rows.columns[1:]
     expected = [(a, b, 0 if b == "gone" else 3, pytest.approx(-1) if b == "b" else None) for a, b in column_pairs(columns)]
     assert tuples(pearson(rows, column_pairs(columns))) == expected
-    assert tuples(spearman(rows, columns, "id")) == expected
+    assert tuples(spearman(rows, columns)) == expected
     information = tuples(mutual_information(rows, ["b", "flat", "gone"], "a"))
     assert information == [("b", 3, pytest.approx(np.log(3))), ("flat", 3, 0), ("gone", 0, 0)]
 
