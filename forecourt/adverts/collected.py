@@ -31,11 +31,15 @@ def open_spec_gaps(adverts: DataFrame) -> DataFrame:
 
 def fit_spec_fallbacks(looked_up: DataFrame, statistic: Statistic = "median") -> Chain:
     """The model's statistic, then the overall one. Each is learned from the output of the step before."""
-    return fit_chain([Imputer(SPEC_COLUMNS, statistic, MODEL_KEYS), Imputer(SPEC_COLUMNS, statistic)], looked_up)
+    return fit_chain(
+        [Imputer(SPEC_COLUMNS, statistic, MODEL_KEYS), Imputer(SPEC_COLUMNS, statistic)], looked_up
+    )
 
 
 def with_emissions(adverts: DataFrame, listing_emissions: DataFrame) -> DataFrame:
     """Add ``emission_data``, the figure in each advert's first collected text."""
-    figures = listing_emissions.select(KEY, "row_no", quantity("emission_text", EMISSION_UNIT).alias("emission_data"))
+    figures = listing_emissions.select(
+        KEY, "row_no", quantity("emission_text", EMISSION_UNIT).alias("emission_data")
+    )
     first = figures.groupBy(KEY).agg(F.expr("min_by(emission_data, row_no) AS emission_data"))
     return track_sources(adverts.join(first, KEY, "left"), ["emission_data"], "lookup")

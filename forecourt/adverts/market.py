@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.sql import named
 from forecourt.functions.text import remove, whole_number
 from forecourt.operators.impute import fill
-from forecourt.operators.lookups import DEMAND, join_lookup
+from forecourt.operators.lookups import DEMAND, demand, join_lookup
 from forecourt.operators.matching import containing
 from forecourt.steps import Step
 from forecourt.workspace import in_parallel, materialize, task_count
@@ -22,7 +23,7 @@ TIERS = ("model_year", "model", "make")
 
 
 def with_clean_entry(entries: DataFrame) -> DataFrame:
-    """From the raw ``make``, ``model`` and ``omv``, add names as adverts spell them and the value as a number."""
+    """From the raw ``make``, ``model`` and ``omv``, add names as adverts spell them and a number."""
     make = remove(F.lower("make"), ".")
     for name in HYPHENATED_MAKES:
         make = F.replace(make, F.lit(name), F.lit(name.replace(" ", "-")))
@@ -39,26 +40,29 @@ def with_clean_entry(entries: DataFrame) -> DataFrame:
 
 def clean_market_values(market_values: DataFrame) -> DataFrame:
     period = (whole_number(name, max_digits=9).alias(name) for name in ("reg_year", "reg_month"))
-    return with_clean_entry(market_values).select(*period, "make_clean", "model_split", "engine_cap", "omv_clean")
+    return with_clean_entry(market_values).select(
+        *period, "make_clean", "model_split", "engine_cap", "omv_clean"
+    )
 
 
 @dataclass
 class MarketValueFill(Step):
     """Fills ``omv`` with the mean of the cleaned ``entries`` in the first of ``TIERS`` that has any.
 
-    An entry matches a model if its name contains it. Only the distinct (make, model, year) of adverts with a gap
-    are looked up, and against entries that are already summed up.
+    An entry matches a model if its name contains it. Only the distinct (make, model, year) of adverts with a
+    gap are looked up, and against entries that are already summed up.
     """
 
     entries: DataFrame
 
     def _transform(self, adverts: DataFrame) -> DataFrame:
-        asking = adverts.withColumn("_vehicle", F.expr("IF(omv IS NULL, struct(make, model, reg_year), NULL)"))
-        wanted = asking.where("omv IS NULL").groupBy("_vehicle").agg(F.expr(f"count(*) AS {DEMAND}"))
+        # As a struct, the key also joins when the model or the year is null.
+        asking = adverts.selectExpr("*", "IF(omv IS NULL, struct(make, model, reg_year), NULL) AS _vehicle")
+        wanted = asking.where("omv IS NULL").groupBy("_vehicle").agg(demand())
         sums = (
             self.entries.where("omv_clean IS NOT NULL AND make_clean IS NOT NULL")
             .groupBy(F.expr("make_clean AS make"), "model_split", "reg_year")
-            .agg(F.expr("sum(double(omv_clean)) AS total"), F.expr("count(*) AS entries"))
+            .agg(*named(total="sum(double(omv_clean))", entries="count(*)"))
         )
         tables = [lambda: materialize(wanted, "wanted-values"), lambda: materialize(sums, "market-sums")]
         means = _tier_means(*in_parallel(adverts.sparkSession, tables))
@@ -74,19 +78,18 @@ def _tier_means(wanted: DataFrame, sums: DataFrame) -> DataFrame:
     names = (
         sums.repartition(task_count(sums.sparkSession), "make", "model_split")
         .groupBy("make", "model_split")
-        .agg(F.expr("collect_list(struct(reg_year, total, entries)) AS years"))
+        .agg(*named(years="collect_list(struct(reg_year, total, entries))"))
     )
     per_year = "map_from_entries(collect_list(IF(reg_year IS NULL, NULL, struct(reg_year, total / entries))))"
     per_model = (
         containing(wanted, "model", names, "model_split", "make")
         .selectExpr("make", "model", "inline(years)")
         .groupBy("make", "model", "reg_year")
-        .agg(F.expr("sum(total) AS total"), F.expr("sum(entries) AS entries"))
+        .agg(*named(total="sum(total)", entries="sum(entries)"))
         .groupBy("make", "model")
-        .agg(F.expr(f"{per_year} AS per_year"), F.expr(f"{mean} AS _by_model"))
-    )
-    return (
-        wanted.join(per_model, ["make", "model"], "left")
-        .join(sums.groupBy("make").agg(F.expr(f"{mean} AS _by_make")), "make", "left")
-        .selectExpr("_vehicle", DEMAND, "per_year[reg_year] AS _by_model_year", "_by_model", "_by_make")
+        .agg(*named(per_year=per_year, _by_model=mean))
     )
+    per_make = sums.groupBy("make").agg(*named(_by_make=mean))
+    means = join_lookup(wanted, per_make, ["make"]).join(per_model, ["make", "model"], "left")
+    by_year = "per_year[reg_year] AS _by_model_year"
+    return means.selectExpr("_vehicle", DEMAND, by_year, "_by_model", "_by_make")

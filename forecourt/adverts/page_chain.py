@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import first_entry
-from forecourt.operators.lookups import DEMAND, join_lookup
+from forecourt.operators.lookups import DEMAND, demand, join_lookup
 from forecourt.operators.matching import closest
 from forecourt.sources.pages import car_codes, catalogue, spec_sheets
 from forecourt.sources.stored import UpsertTable
 from forecourt.sources.tables import KEY
-from forecourt.workspace import in_parallel, materialize, materialize_counted, task_count
+from forecourt.workspace import in_parallel, materialize, task_count
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +28,13 @@ def with_car_code(adverts: DataFrame, advert_pages: DataFrame) -> DataFrame:
 
 
 def with_closest_variant(coded: DataFrame, models: DataFrame, scorer: str = "matching_blocks") -> DataFrame:
-    """Add the ``variant`` closest to the title, its ``spec_link`` and ``score``, and the number of ``candidates``.
+    """Add the closest ``variant`` to the title, its ``spec_link`` and ``score``, and count ``candidates``.
 
-    ``candidates`` is null if the model has no page. Each distinct title of a model is matched once, against the
-    variants on that model's one page.
+    ``candidates`` is null if the model has no page. Each distinct title of a model is matched once, against
+    the variants on that model's one page.
     """
     coded = coded.withColumn("_question", F.expr("IF(car_code IS NULL, NULL, struct(car_code, title))"))
-    titles = coded.where("car_code IS NOT NULL").groupBy("car_code", "title").agg(F.expr(f"count(*) AS {DEMAND}"))
+    titles = coded.where("car_code IS NOT NULL").groupBy("car_code", "title").agg(demand())
     offered = join_lookup(titles, models, ["car_code"]).where("variants IS NOT NULL")
     matches = (
         offered.repartition(task_count(coded.sparkSession), F.xxhash64("car_code", "title"))
@@ -52,7 +52,7 @@ def with_closest_variant(coded: DataFrame, models: DataFrame, scorer: str = "mat
 
 
 def with_spec_sheet(matched: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Add the sheet's ``entries`` and the ``outcome``: found, unknown (no match) or failed (a page is missing)."""
+    """Add the sheet's ``entries`` and the ``outcome``: found, unknown (no match) or failed (no page)."""
     outcome = """
         CASE WHEN NOT has_page THEN 'failed'
              WHEN car_code IS NULL THEN 'unknown'
@@ -83,7 +83,8 @@ def start_emission_table(results: UpsertTable, adverts: DataFrame, listing_emiss
     if not results.exists():
         texts = listing_emissions.where("emission_text IS NOT NULL").groupBy(KEY)
         texts = texts.agg(F.expr("min_by(emission_text, row_no) AS emission_text"))
-        results.upsert(adverts.join(texts, KEY).selectExpr(*results.keys, "'kept' AS outcome", "emission_text"))
+        saved = adverts.join(texts, KEY)
+        results.upsert(saved.selectExpr(*results.keys, "'kept' AS outcome", "emission_text"))
 
 
 def collect_emissions(
@@ -96,13 +97,14 @@ def collect_emissions(
 ) -> DataFrame:
     """Work out the adverts that have no text in ``results`` yet, and return those adverts.
 
-    They are taken in batches of about ``batch_rows``, each committed before the next starts, so an interrupted
-    run loses one batch at most. Only their own advert pages are parsed. A failure is stored with a null text,
-    which leaves the advert to be tried again by the next run.
+    They are taken in batches of about ``batch_rows``, each committed before the next starts, so an
+    interrupted run loses one batch at most. Only their own advert pages are parsed. A failure is stored with
+    a null text, which leaves the advert to be tried again by the next run.
     """
     finished = results.read().where("emission_text IS NOT NULL")
-    pending, count = materialize_counted(adverts.join(finished, list(results.keys), "left_anti"), "pending")
-    if not count:
+    pending = materialize(adverts.join(finished, list(results.keys), "left_anti"), "pending")
+    batches = math.ceil(pending.count() / batch_rows)
+    if not batches:
         return pending
     models, sheets = in_parallel(
         adverts.sparkSession,
@@ -112,11 +114,11 @@ def collect_emissions(
         ],
     )
     text = F.when(F.col("outcome") == "unknown", NO_MATCH).otherwise(first_entry("entries", EMISSION_ENTRIES))
-    batches = math.ceil(count / batch_rows)
     for number in range(batches):
         in_batch = f"pmod(xxhash64({KEY}), {batches}) = {number}"
         batch = pending.where(in_batch)
-        coded = with_car_code(batch, advert_pages.where(in_batch).join(batch, KEY, "left_semi"))
+        wanted = batch.selectExpr(KEY, "true AS wanted").distinct()
+        coded = with_car_code(batch, join_lookup(advert_pages.where(in_batch), wanted, [KEY]).where("wanted"))
         followed = with_spec_sheet(with_closest_variant(coded, models), sheets)
         results.upsert(followed.select(*results.keys, "outcome", text.alias("emission_text")))
         log.info("saved emission batch %d of %d", number + 1, batches)

@@ -23,7 +23,13 @@ from forecourt.adverts.market import TIERS, MarketValueFill, clean_market_values
 from forecourt.adverts.rules import AS_OF, MODEL_KEYS, SPEC_COLUMNS, VEHICLE_TYPES
 from forecourt.functions.sql import quoted
 from forecourt.operators.encode import Indicators, OneHotEncoder, OrdinalEncoder, TagEncoder
-from forecourt.operators.impute import HierarchyImputer, Imputer, InverseRateImputer, RateImputer, track_sources
+from forecourt.operators.impute import (
+    HierarchyImputer,
+    Imputer,
+    InverseRateImputer,
+    RateImputer,
+    track_sources,
+)
 from forecourt.operators.neighbours import NeighbourImputer
 from forecourt.operators.power import Deskewer
 from forecourt.operators.profile import gaps_by_stage
@@ -51,7 +57,8 @@ MODEL_INDICATORS = (*TYPE_INDICATORS.values(), *TAG_INDICATORS.values())
 
 MEASURES = ("car_age", "cylinder_cnt", "emission_data", *NUMERIC_FEATURES)
 # The year of manufacture says nothing that the age does not.
-MODEL_FEATURES = (*(name for name in MEASURES if name != "manufactured"), *MODEL_INDICATORS)
+MODEL_MEASURES = tuple(name for name in MEASURES if name != "manufactured")
+MODEL_FEATURES = (*MODEL_MEASURES, *MODEL_INDICATORS)
 
 NEIGHBOUR_FILLED = (*MEASURES, "reg_year", "reg_month", "coe_age_left", "transmission_code")
 MEDIAN_FILLED = (*SPEC_COLUMNS, "omv", "cylinder_cnt", "emission_data")
@@ -108,14 +115,14 @@ class Lookups:
 
 def fill_fee_from_similar_vehicles(registered: DataFrame) -> DataFrame:
     """Fill ``arf`` from the ``train`` vehicles nearest in build year, registration year, value and type."""
-    kinds = Indicators("type_of_vehicle", VEHICLE_TYPES, [f"_kind_{number}" for number in range(len(VEHICLE_TYPES))])
-    rows = kinds.transform(registered)
-    imputer = NeighbourImputer(["arf"], KEY, ["manufactured", "reg_year", "omv", *kinds.names], source="similar")
-    return imputer.fit(part(rows, "train")).transform(rows).drop(*kinds.names)
+    kinds = [f"_kind_{number}" for number in range(len(VEHICLE_TYPES))]
+    rows = Indicators("type_of_vehicle", VEHICLE_TYPES, kinds).transform(registered)
+    imputer = NeighbourImputer(["arf"], KEY, ["manufactured", "reg_year", "omv", *kinds], source="similar")
+    return imputer.fit(part(rows, "train")).transform(rows).drop(*kinds)
 
 
 def prepare_features(adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of: date = AS_OF) -> DataFrame:
-    """The prepared features of ``adverts``, which carry their ``split``, with the source of every filled value."""
+    """The features of ``adverts``, which carry their ``split``, with the source of every filled value."""
     rows = materialize(_derive(adverts, lookups, as_of), "derived")
     rows, encoders = _fill_from_groups(rows, lookups, recipe)
     rows = materialize(rows, "group-filled")
@@ -141,7 +148,9 @@ def _derive(adverts: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
     return with_emissions(rows, lookups.listing_emissions)
 
 
-def _fill_from_groups(rows: DataFrame, lookups: Lookups, recipe: Recipe) -> tuple[DataFrame, list[Indicators]]:
+def _fill_from_groups(
+    rows: DataFrame, lookups: Lookups, recipe: Recipe
+) -> tuple[DataFrame, list[Indicators]]:
     imputers = [
         Imputer(SPEC_COLUMNS, "median", MODEL_KEYS),
         Imputer(["cylinder_cnt"], "mode", MODEL_KEYS),
@@ -165,9 +174,10 @@ def _fill_from_groups(rows: DataFrame, lookups: Lookups, recipe: Recipe) -> tupl
 
 def _fill_from_neighbours(rows: DataFrame, encoders: Sequence[Indicators], recipe: Recipe) -> DataFrame:
     indicators = [name for encoder in encoders for name in encoder.names]
-    coordinates = [*NEIGHBOUR_FILLED, "age_range", *["type_group"] * recipe.condensed_types, *indicators]
+    classes = ["age_range", "type_group"] if recipe.condensed_types else ["age_range"]
+    imputer = NeighbourImputer(NEIGHBOUR_FILLED, KEY, coordinates=[*NEIGHBOUR_FILLED, *classes, *indicators])
     rows = Chain(encoders).transform(track_sources(rows, NEIGHBOUR_FILLED))
-    return NeighbourImputer(NEIGHBOUR_FILLED, KEY, coordinates).fit(part(rows, "train")).transform(rows).drop(*indicators)
+    return imputer.fit(part(rows, "train")).transform(rows).drop(*indicators)
 
 
 def with_raw_columns(prepared: DataFrame, adverts: DataFrame) -> DataFrame:

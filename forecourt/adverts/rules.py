@@ -76,7 +76,9 @@ def blank_impossible_specs(adverts: DataFrame) -> DataFrame:
 def cap_permit_prices(adverts: DataFrame) -> DataFrame:
     """Lower ``coe`` to the record for the engine class. An unknown engine counts as large."""
     small = F.col("engine_cap") <= SMALL_ENGINE_CC
-    return adverts.withColumn("coe", at_most("coe", F.when(small, SMALL_ENGINE_PERMIT_RECORD).otherwise(PERMIT_RECORD)))
+    return adverts.withColumn(
+        "coe", at_most("coe", F.when(small, SMALL_ENGINE_PERMIT_RECORD).otherwise(PERMIT_RECORD))
+    )
 
 
 def clean_with_flags(adverts: DataFrame) -> DataFrame:
@@ -131,12 +133,14 @@ def with_registration(adverts: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def with_car_age(registered: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Fill ``manufactured`` from the registration and add ``car_age`` in years."""
-    dated = fill(registered.withColumn("_built", year_built("registered")), {"manufactured": "_built"}, "registration")
+    dated = fill(
+        registered.withColumn("_built", year_built("registered")), {"manufactured": "_built"}, "registration"
+    )
     return dated.withColumn("car_age", F.expr(f"{as_of.year} - manufactured")).drop("_built")
 
 
 def with_age_features(adverts: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Add the registration parts, ``car_age``, ``coe_age_left`` (months used, despite its name) and ``age_range``."""
+    """Add the registration parts, ``car_age``, ``age_range`` and ``coe_age_left`` (really months used)."""
     features = {
         "coe_age_left": permit_months_used("reg_year", as_of),
         "age_range": F.coalesce(keyword_value(F.lower("category"), AGE_RANGES), F.lit(-1)),
@@ -167,6 +171,6 @@ def with_cylinders_from_text(adverts: DataFrame) -> DataFrame:
 
 
 def fill_by_rules_of_thumb(registered: DataFrame) -> DataFrame:
-    """Fill mileage and owners from the vehicle's age, and ``lifespan``, now a date, from the permit's length."""
+    """Fill mileage and owners from the age, and ``lifespan``, now a date, from the permit's length."""
     lifespan = F.coalesce(parse_date("lifespan"), add_years("registered", PERMIT_MONTHS // 12))
     return fill(registered, RULES_OF_THUMB, "rule").withColumn("lifespan", lifespan)

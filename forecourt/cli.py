@@ -17,19 +17,34 @@ from forecourt.plans import (
     cleaning,
     collection,
     encoding,
+    experiments,
     exploration,
     imputation,
     intake,
     preparation,
     pricing,
+    searches,
     selection,
-    tuning,
 )
 from forecourt.session import build_session
 from forecourt.streaming import jobs as streams
 from forecourt.workspace import store
 
-_MODULES = (intake, cleaning, collection, imputation, encoding, exploration, preparation, selection, baselines, tuning, pricing, streams)
+_MODULES = (
+    intake,
+    cleaning,
+    collection,
+    imputation,
+    encoding,
+    exploration,
+    preparation,
+    selection,
+    baselines,
+    experiments,
+    searches,
+    pricing,
+    streams,
+)
 
 _OPTION_TYPES = {
     bool: {"action": argparse.BooleanOptionalAction},
@@ -58,7 +73,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("forecourt", description="Prepare and price used-vehicle adverts on Spark.")
+    parser = argparse.ArgumentParser(
+        "forecourt", description="Prepare and price used-vehicle adverts on Spark."
+    )
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)

@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM and give null for null input unless they say otherwise."""
+"""Column expressions. All run inside the JVM and give null for null input unless they say otherwise."""

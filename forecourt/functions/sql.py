@@ -1,9 +1,13 @@
-"""Pieces of SQL text, for projections over many columns: one parsed string is far cheaper to build than
-the same tree of Column objects."""
+"""Pieces of SQL text, for projections and aggregates over many columns.
+
+Every operation on a Column object is a call into the JVM, so for the dozens of columns that these jobs treat
+alike, one parsed string each is much cheaper to build. The resulting plan is the same.
+"""
 
 import math
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -26,6 +30,33 @@ def text_literal(text: str) -> str:
 def double_literal(number: float | None) -> str:
     """An SQL literal that parses back to exactly ``number``."""
     if number is None:
-        return "CAST(NULL AS DOUBLE)"
+        return "double(NULL)"
     number = float(number)
-    return f"({number!r}D)" if math.isfinite(number) else f"CAST('{number}' AS DOUBLE)"
+    return f"({number!r}D)" if math.isfinite(number) else f"double('{number}')"
+
+
+def as_double(name: str) -> str:
+    return f"double({quoted(name)})"
+
+
+def finite_or(name: str, otherwise: float | None) -> str:
+    """The column as a double if it is finite, else ``otherwise``."""
+    return f"IF(abs({as_double(name)}) < double('inf'), {as_double(name)}, {double_literal(otherwise)})"
+
+
+def array_of(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def any_null(columns: Iterable[str]) -> str:
+    return "(" + " OR ".join(f"{quoted(name)} IS NULL" for name in columns) + ")"
+
+
+def named(**expressions: str) -> list[Column]:
+    """A column for each SQL expression, under its name."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns with SQL expressions, which all see the columns as they were."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()}) if expressions else rows

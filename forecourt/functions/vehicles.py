@@ -66,7 +66,9 @@ def fee_rebate(fee: ColumnOrName, months_left: ColumnOrName, registered: ColumnO
     return F.when(capped, at_most(rebate, REBATE_CAP)).when(~capped, rebate)
 
 
-def deregistration_value(rebate: ColumnOrName, permit_price: ColumnOrName, months_left: ColumnOrName) -> Column:
+def deregistration_value(
+    rebate: ColumnOrName, permit_price: ColumnOrName, months_left: ColumnOrName
+) -> Column:
     """The fee rebate plus the unused share of the permit."""
     return as_column(rebate) + as_column(permit_price) * as_column(months_left) / PERMIT_MONTHS
 

@@ -1,7 +1,7 @@
 """Gaussian-kernel support-vector regression and classification for tables too large for a kernel matrix.
 
-The model is restricted to kernels centred on a fixed number of training rows (Williams and Seeger 2001) but is
-fitted to all of them. Both losses are sums of absolute values, so each pass over the rows bounds them by
+The model is restricted to kernels centred on a fixed number of training rows (Williams and Seeger 2001) but
+is fitted to all of them. Both losses are sums of absolute values, so each pass over the rows bounds them by
 weighted squares and solves that smaller problem exactly, which never increases the objective.
 """
 
@@ -26,7 +26,7 @@ SMOOTHING = 1e-3
 # Combinations of landmarks with less than this share of the largest eigenvalue are dropped.
 KERNEL_RANK_TOLERANCE = 1e-8
 
-# From targets and current outputs: each row's loss, and the weight and weighted target of its bounding square.
+# From targets and outputs: each row's loss, and the weight and weighted target of its bounding square.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -47,15 +47,17 @@ def _kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray
 
 
 def _outputs(landmarks: np.ndarray, gamma: float, weights: np.ndarray, batch: np.ndarray) -> np.ndarray:
-    """Kernel by kernel rather than by a matrix product, whose rounding depends on a row's place in the batch."""
+    """Kernel by kernel, because a matrix product's last digits depend on a row's place in the batch."""
     total = np.full(len(batch), weights[0])
     for landmark, weight in zip(landmarks, weights[1:]):
         total += weight * np.exp(-gamma * ((batch - landmark) ** 2).sum(axis=1))
     return total[:, None]
 
 
-def _bounding_problem(loss: Loss, landmarks: np.ndarray, gamma: float, weights: np.ndarray, batch: np.ndarray):
-    """The upper triangle of the weighted Gram matrix, with the right-hand side and the loss as a last column."""
+def _bounding_problem(
+    loss: Loss, landmarks: np.ndarray, gamma: float, weights: np.ndarray, batch: np.ndarray
+):
+    """The weighted Gram matrix's upper triangle, with the right-hand side and the loss as a last column."""
     basis = with_ones(_kernel(batch[:, :-1], landmarks, gamma))
     losses, row_weights, pulls = loss(batch[:, -1], basis @ weights)
     scaled = basis * np.sqrt(row_weights)[:, None]
@@ -100,7 +102,9 @@ class _KernelLearner(Learner):
 
     def _solve(self, train: DataFrame, target: str, loss: Loss) -> tuple[list, float, np.ndarray]:
         gamma = self.gamma or 1 / len(self.features)
-        drawn = train.orderBy(F.xxhash64(self.key, F.lit(self.seed))).select(*self.features).limit(self.landmarks)
+        drawn = (
+            train.orderBy(F.xxhash64(self.key, F.lit(self.seed))).select(*self.features).limit(self.landmarks)
+        )
         landmarks = np.unique(np.array(drawn.collect(), dtype=float), axis=0)
         if not len(landmarks):
             raise ValueError("there are no training rows")

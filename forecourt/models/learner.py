@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
-from typing import ClassVar, Self
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -26,9 +26,6 @@ class Learner(Fitter):
     label: str
     key: str
 
-    # Parameters whose smaller models can be cut out of the largest one, so that one fit serves them all.
-    nested: ClassVar[tuple[str, ...]] = ()
-
     def __post_init__(self) -> None:
         super().__post_init__()
         require_distinct("features", self.features)
@@ -39,8 +36,12 @@ class Learner(Fitter):
             require_choice(f"{type(self).__name__} parameter", name, [field.name for field in fields(self)])
         return replace(self, **setting)
 
+    def family(self) -> Self:
+        """Learners of equal family differ only in how far they grow, so one fit of the largest serves all."""
+        return self
+
     def predict_each(self, settings: Sequence[Setting], train: DataFrame, rows: DataFrame) -> DataFrame:
-        """The label of ``rows`` and ``predictions``, one per setting. Settings differ only in ``nested``."""
+        """The label of ``rows`` and ``predictions``, one per setting. All must be of one ``family``."""
         (setting,) = settings
         scored = self.with_setting(setting).fit(train).transform(rows)
         return scored.selectExpr(quoted(self.label), f"array({PREDICTED}) AS predictions")

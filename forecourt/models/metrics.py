@@ -46,9 +46,11 @@ def regression_errors(
 
 
 def adjusted_errors(predictions: DataFrame, label: str, by: Sequence[str], feature_count: int) -> DataFrame:
-    """Absolute and relative errors, with R-squared adjusted for the features and for each row's ``leverage``."""
+    """Absolute and relative errors, with R-squared adjusted for the features and for ``leverage``."""
     unexplained = f"(1 - {REGRESSION_METRICS['r2']})"
-    left_out = f"try_divide(residual, IF(abs(1 - leverage) > {double_literal(FULL_LEVERAGE)}, 1 - leverage, 0))"
+    left_out = (
+        f"try_divide(residual, IF(abs(1 - leverage) > {double_literal(FULL_LEVERAGE)}, 1 - leverage, 0))"
+    )
     defined = f"count({left_out}) = count(residual) AND min(_label) < max(_label)"
     return regression_errors(
         predictions,
@@ -81,7 +83,9 @@ def classification_scores(predictions: DataFrame, label: str, by: Sequence[str])
     }
     names = ["precision_score", "recall_score", "f1_score"]
     confusion = predictions.groupBy(*by).agg(*counts)
-    return stack(confusion, [*by, *cells], averagings, ["averaging", *names]).select(*by, "averaging", *cells, *names)
+    return stack(confusion, [*by, *cells], averagings, ["averaging", *names]).select(
+        *by, "averaging", *cells, *names
+    )
 
 
 def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
@@ -98,4 +102,6 @@ def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
         "try_divide(zeros, zeros_total) * try_divide(ones_before + ones / 2, ones_total) AS strip",
     )
     points = materialize(points, "roc-points")
-    return points.drop("strip").withColumn("auc", F.expr(double_literal(points.agg(F.sum("strip")).first()[0])))
+    return points.drop("strip").withColumn(
+        "auc", F.expr(double_literal(points.agg(F.sum("strip")).first()[0]))
+    )

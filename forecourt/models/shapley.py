@@ -6,7 +6,7 @@ whether the row meets the path's conditions on it if present, the share of rows
 value of such a product is an integral of a polynomial (Owen 1972), which Gaussian quadrature gives exactly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal, quoted
+from forecourt.functions.sql import as_double, named, quoted, text_literal
 from forecourt.models.learner import PREDICTED
 from forecourt.models.trees import Tree, TreeModel
 from forecourt.operators.batches import map_matrix
@@ -22,6 +22,7 @@ from forecourt.operators.correlate import straight_lines
 from forecourt.operators.ranks import positions, top
 from forecourt.operators.reshape import melt, stack
 from forecourt.operators.statistics import equal_count_bin, equal_count_edges
+from forecourt.validation import require_choice
 from forecourt.workspace import materialize, spread
 
 # Interactions are sought within runs of so many rows that are adjacent in the feature's order.
@@ -29,7 +30,7 @@ INTERACTION_RUN = 50
 
 
 class _Leaf(NamedTuple):
-    """Rows reach the leaf if each of ``features`` is in (low, high], as ``share`` of the training rows are."""
+    """A row reaches the leaf if each of ``features`` is in (low, high], like ``share`` of training."""
 
     value: float
     features: np.ndarray
@@ -38,16 +39,18 @@ class _Leaf(NamedTuple):
     share: np.ndarray
 
 
-def _leaves(tree: Tree, node: int = 0, path: dict | None = None) -> Iterator[_Leaf]:
-    path = path or {}
+def _leaves(tree: Tree, node: int, path: Mapping[int, tuple[float, float, float]]) -> Iterator[_Leaf]:
+    """The leaves below ``node``. ``path`` holds the (low, high, share) of the features split on above it."""
     if tree.left[node] < 0:
-        yield _Leaf(tree.value[node], np.array(list(path), dtype=int), *np.reshape(list(path.values()), (-1, 3)).T)
+        conditions = np.reshape(list(path.values()), (-1, 3))
+        yield _Leaf(tree.value[node], np.array(list(path), dtype=int), *conditions.T)
         return
     feature, threshold = tree.feature[node], tree.threshold[node]
     low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
     branches = {tree.left[node]: (low, min(high, threshold)), tree.right[node]: (max(low, threshold), high)}
     for child, bounds in branches.items():
-        yield from _leaves(tree, child, {**path, feature: (*bounds, share * tree.rows[child] / tree.rows[node])})
+        child_share = share * tree.rows[child] / tree.rows[node]
+        yield from _leaves(tree, child, {**path, feature: (*bounds, child_share)})
 
 
 def _attributions(leaves: Sequence[_Leaf], batch: np.ndarray) -> np.ndarray:
@@ -68,10 +71,10 @@ def _attributions(leaves: Sequence[_Leaf], batch: np.ndarray) -> np.ndarray:
 
 
 def with_attributions(model: TreeModel, rows: DataFrame) -> DataFrame:
-    """Add ``predicted``, ``base_value`` and the array ``attributions``, in the order of the model's features."""
-    leaves = [leaf for tree in model.trees(rows.sparkSession) for leaf in _leaves(tree)]
+    """Add ``predicted``, ``base_value`` and the array ``attributions``, in the model's feature order."""
+    leaves = [leaf for tree in model.trees(rows.sparkSession) for leaf in _leaves(tree, 0, {})]
     outputs = {
-        "base_value": F.expr(double_literal(sum(leaf.value * leaf.share.prod() for leaf in leaves))),
+        "base_value": F.lit(float(sum(leaf.value * leaf.share.prod() for leaf in leaves))),
         "attributions": map_matrix(partial(_attributions, leaves), model.features),
     }
     return model.transform(spread(rows)).withColumns(outputs)
@@ -79,7 +82,7 @@ def with_attributions(model: TreeModel, rows: DataFrame) -> DataFrame:
 
 def attributions(model: TreeModel, rows: DataFrame, key: str) -> DataFrame:
     """One row per input row and feature. A row's attributions and ``base_value`` add up to its prediction."""
-    entries = {name: [f"double({quoted(name)})", f"attributions[{index}]"] for index, name in enumerate(model.features)}
+    entries = {name: [as_double(name), f"attributions[{index}]"] for index, name in enumerate(model.features)}
     names = ["feature", "feature_value", "attribution"]
     stacked = stack(with_attributions(model, rows), [key, "base_value", PREDICTED], entries, names)
     return stacked.selectExpr(quoted(key), *names, "base_value", f"{PREDICTED} AS prediction")
@@ -87,33 +90,33 @@ def attributions(model: TreeModel, rows: DataFrame, key: str) -> DataFrame:
 
 def summarise_attributions(attributed: DataFrame, features: int) -> DataFrame:
     """Per feature, the size and spread of its attributions, ranked by their mean size."""
-    summaries = (
-        "count(*) AS n",
-        "avg(abs(attribution)) AS mean_abs",
-        "avg(attribution) AS mean_signed",
-        "stddev_pop(attribution) AS sd",
-        "min(attribution) AS lowest",
-        "max(attribution) AS highest",
-        "avg(prediction - base_value) AS mean_shift",
+    summaries = named(
+        n="count(*)",
+        mean_abs="avg(abs(attribution))",
+        mean_signed="avg(attribution)",
+        sd="stddev_pop(attribution)",
+        lowest="min(attribution)",
+        highest="max(attribution)",
+        mean_shift="avg(prediction - base_value)",
     )
-    return top(attributed.groupBy("feature").agg(*map(F.expr, summaries)), features, [F.desc("mean_abs"), "feature"])
+    return top(attributed.groupBy("feature").agg(*summaries), features, [F.desc("mean_abs"), "feature"])
 
 
 def dependence(attributed: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
     """Mean and deviation of the attributions within equal-count bins of each feature's value."""
-    chosen = attributed.where(F.col("feature").isin(*features))
-    chosen = materialize(chosen.selectExpr("feature", "feature_value AS value", "attribution"), "attributions")
-    summaries = (
-        "count(*) AS n",
-        "min(value) AS lowest",
-        "max(value) AS highest",
-        "avg(attribution) AS mean_attribution",
-        "stddev_pop(attribution) AS sd_attribution",
+    values = attributed.selectExpr("feature", "feature_value AS value", "attribution")
+    values = materialize(values.where(F.col("feature").isin(*features)), "attributions")
+    summaries = named(
+        n="count(*)",
+        lowest="min(value)",
+        highest="max(value)",
+        mean_attribution="avg(attribution)",
+        sd_attribution="stddev_pop(attribution)",
     )
     return (
-        chosen.join(F.broadcast(equal_count_edges(chosen, ["feature"], bins)), "feature")
-        .groupBy("feature", equal_count_bin("value", "edges", bins).alias("bin"))
-        .agg(*map(F.expr, summaries))
+        values.join(F.broadcast(equal_count_edges(values, ["feature"], bins)), "feature")
+        .groupBy("feature", equal_count_bin("value", "edges").alias("bin"))
+        .agg(*summaries)
     )
 
 
@@ -123,14 +126,20 @@ def interaction_partners(model: TreeModel, rows: DataFrame, key: str, feature: s
     Among rows with nearly the same value of ``feature``, its attribution can differ only through other
     features. ``strength`` is the mean absolute correlation of the attribution with the partner in such runs.
     """
+    require_choice("feature", feature, model.features)
     partners = [name for name in model.features if name != feature]
-    own = f"attributions[{list(model.features).index(feature)}] AS y"
-    attributed = materialize(with_attributions(model, rows).selectExpr(*map(quoted, [key, *model.features]), own), "attributions")
-    runs = positions(attributed, [feature, key]).selectExpr(
-        "*", f"position DIV greatest(least(group_rows DIV 10, {INTERACTION_RUN}), 1) AS run"
+    attribution = f"attributions[{model.features.index(feature)}] AS y"
+    attributed = with_attributions(model, rows).selectExpr(*map(quoted, [key, *model.features]), attribution)
+    ordered = positions(materialize(attributed, "attributions"), [feature, key])
+
+    run_rows = f"greatest(least(group_rows DIV 10, {INTERACTION_RUN}), 1)"
+    cells = melt(ordered.selectExpr("*", f"position DIV {run_rows} AS run"), partners, ["run", "y"])
+    points = cells.selectExpr("feature AS partner", "run", "double(value) AS x", "y")
+    strengths = (
+        straight_lines(points, ["partner", "run"])
+        .groupBy("partner")
+        .agg(*named(n="sum(n)", strength="sum(n * abs(coalesce(r, 0))) / sum(n)"))
+    )
+    return top(strengths, len(partners), [F.desc("strength"), "partner"]).selectExpr(
+        f"{text_literal(feature)} AS feature", "*", "place = 1 AND strength > 0 AS is_strongest"
     )
-    points = melt(runs, partners, ["run", "y"]).selectExpr("feature AS partner", "run", "double(value) AS x", "y")
-    strengths = straight_lines(points, ["partner", "run"]).groupBy("partner")
-    strengths = strengths.agg(F.expr("sum(n) AS n"), F.expr("sum(n * abs(coalesce(r, 0))) / sum(n) AS strength"))
-    ranked = top(strengths, len(partners), [F.desc("strength"), "partner"])
-    return ranked.select(F.lit(feature).alias("feature"), "*", F.expr("place = 1 AND strength > 0 AS is_strongest"))

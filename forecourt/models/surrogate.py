@@ -6,6 +6,7 @@ perturbations counting more. The draws do not depend on the row. So they are dra
 explaining a row costs two small regressions instead of thousands of predictions.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,92 +14,105 @@ from statistics import NormalDist
 
 import numpy as np
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from forecourt.functions.sql import double_literal, quoted, text_literal
+from forecourt.functions.sql import array_of, as_double, double_literal, named, quoted, text_literal
 from forecourt.models.learner import PREDICTED
 from forecourt.operators.batches import double_array, map_matrix
 from forecourt.operators.reshape import melt, small_table, stack
 from forecourt.operators.splits import SEED
-from forecourt.operators.statistics import exact_quantiles
+from forecourt.operators.statistics import equal_count_bin, exact_quantiles
 from forecourt.steps import Fitter, Step
 from forecourt.workspace import spread
 
-# Width of the weighting kernel per square root of a feature, and the ridge penalties for choosing the features
-# and for the final fit.
+# Width of the weighting kernel, per root of the number of features.
 KERNEL_WIDTH = 0.75
+# Ridge penalties of the fit that chooses the features, and of the final fit on them.
 CHOOSING_PENALTY = 0.01
 FINAL_PENALTY = 1.0
 
+Edges = Sequence[Sequence[float]]
 
-def _bins(edges: Sequence[Sequence[float]], values: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, values.T)]).astype(np.int8)
 
+def _bins(edges: Edges, values: np.ndarray) -> np.ndarray:
+    """The bin of every value, with one row per feature."""
+    return np.array([np.searchsorted(own, column) for own, column in zip(edges, values.T)], dtype=np.int8)
 
-def _explain(edges: list, drawn_bins: np.ndarray, outputs: np.ndarray, keep: int, batch: np.ndarray) -> np.ndarray:
-    """Per row: intercept, R-squared, the kept features' numbers, their weights and their bins."""
+
+def _sparse_ridge(gram: np.ndarray, keep: int) -> tuple[float, float, np.ndarray, np.ndarray]:
+    """Intercept, R-squared, and the ``keep`` strongest features and slopes, from (1, flags, output)."""
+    means = gram[0, 1:] / gram[0, 0]
+    scatter = gram[1:, 1:] - gram[0, 0] * np.outer(means, means)
+    among_flags, pull, variation = scatter[:-1, :-1], scatter[:-1, -1], scatter[-1, -1]
+    rough = np.linalg.solve(among_flags + CHOOSING_PENALTY * np.eye(len(pull)), pull)
+    kept = np.argsort(-np.abs(rough), kind="stable")[:keep]
+
+    among_kept = among_flags[np.ix_(kept, kept)]
+    slopes = np.linalg.solve(among_kept + FINAL_PENALTY * np.eye(keep), pull[kept])
+    r2 = slopes @ (2 * pull[kept] - among_kept @ slopes) / variation if variation > 0 else np.nan
+    order = np.argsort(-np.abs(slopes), kind="stable")
+    return means[-1] - slopes @ means[kept], r2, kept[order], slopes[order]
+
+
+def _explain(
+    edges: Edges, drawn: np.ndarray, outputs: np.ndarray, keep: int, batch: np.ndarray
+) -> np.ndarray:
+    """Per row of features and prediction: intercept, R-squared, kept features, their weights and bins."""
     width = len(edges)
+    # The root of a perturbation's weight, by the number of bins that it shares with the row.
     closeness = np.exp(-np.arange(width, -1, -1) / (4 * KERNEL_WIDTH**2 * width))
-    # Rows of the design: a constant, one flag per feature, the model's output. Column 0 is the row itself.
+    # One column (1, flags, output) per perturbation; the first is the row itself.
     design = np.ones((width + 2, len(outputs) + 1))
+    flags = design[1:-1]
     design[-1, 1:] = outputs
-    result = np.empty((len(batch), 2 + 3 * keep))
-    for row, (bins, prediction) in enumerate(zip(_bins(edges, batch[:, :-1]), batch[:, -1])):
-        design[1:-1, 1:], design[-1, 0] = drawn_bins == bins[:, None], prediction
-        weighted = design * closeness[design[1:-1].sum(axis=0).astype(int)]
-        gram = weighted @ weighted.T
-        means = gram[0, 1:] / gram[0, 0]
-        scatter = gram[1:, 1:] - gram[0, 0] * np.outer(means, means)
-        rough = np.linalg.solve(scatter[:-1, :-1] + CHOOSING_PENALTY * np.eye(width), scatter[:-1, -1])
-        kept = np.argsort(-np.abs(rough), kind="stable")[:keep]
-        own, pull = scatter[np.ix_(kept, kept)], scatter[kept, -1]
-        slopes = np.linalg.solve(own + FINAL_PENALTY * np.eye(keep), pull)
-        explained = slopes @ (2 * pull - own @ slopes) / scatter[-1, -1] if scatter[-1, -1] > 0 else np.nan
-        order = np.argsort(-np.abs(slopes), kind="stable")
-        result[row] = [means[-1] - slopes @ means[kept], explained, *kept[order], *slopes[order], *bins[kept[order]]]
-    return result
+    result = []
+    for bins, prediction in zip(_bins(edges, batch[:, :-1]).T, batch[:, -1]):
+        flags[:, 1:] = drawn == bins[:, None]
+        design[-1, 0] = prediction
+        weighted = design * closeness[flags.sum(axis=0).astype(int)]
+        intercept, r2, kept, weights = _sparse_ridge(weighted @ weighted.T, keep)
+        result.append([intercept, r2, *kept, *weights, *bins[kept]])
+    return np.array(result, dtype=float)
 
 
 @dataclass
 class Surrogates(Step):
     """Turns each row into ``keep`` rows, one per kept feature, from the largest weight down.
 
-    ``weight`` is what lying in the bin (``bin_low``, ``bin_high``] adds to the local model; an open end is null.
+    ``weight`` is what lying in the bin (``bin_low``, ``bin_high``] adds to the local model. An open end of a
+    bin is null.
     """
 
     model: Transformer
     features: Sequence[str]
     key: str
     keep: int
-    edges: Sequence[Sequence[float]]
+    edges: Edges
     drawn_bins: Sequence[Sequence[int]]
     outputs: Sequence[float]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         keep = min(self.keep, len(self.features))
-        explain = partial(_explain, self.edges, np.array(self.drawn_bins, dtype=np.int8), np.array(self.outputs), keep)
-        fitted = self.model.transform(spread(rows)).select(
-            self.key,
-            PREDICTED,
-            double_array(self.features).alias("own"),
-            map_matrix(explain, [*self.features, PREDICTED]).alias("fit"),
-        )
-        names = f"array({', '.join(map(text_literal, self.features))})"
-        bounds = ", ".join(f"array({', '.join(map(double_literal, [None, *own, None]))})" for own in self.edges)
+        drawn, outputs = np.array(self.drawn_bins, dtype=np.int8), np.array(self.outputs)
+        fit = map_matrix(partial(_explain, self.edges, drawn, outputs, keep), [*self.features, PREDICTED])
+        names = array_of(map(text_literal, self.features))
+        bounds = array_of(array_of(map(double_literal, [None, *own, None])) for own in self.edges)
+        all_weights = " + ".join(f"fit[{1 + keep + place}]" for place in range(1, keep + 1))
         return (
-            fitted.selectExpr("*", f"explode(sequence(1, {keep})) AS place")
+            self.model.transform(spread(rows))
+            .select(self.key, PREDICTED, double_array(self.features).alias("own"), fit.alias("fit"))
+            .selectExpr("*", f"explode(sequence(1, {keep})) AS place")
             .selectExpr("*", "int(fit[1 + place]) AS number", f"int(fit[{1 + 2 * keep} + place]) AS bin")
             .selectExpr(
                 quoted(self.key),
                 "place",
                 f"{names}[number] AS feature",
                 "own[number] AS feature_value",
-                f"array({bounds})[number][bin] AS bin_low",
-                f"array({bounds})[number][bin + 1] AS bin_high",
+                f"{bounds}[number][bin] AS bin_low",
+                f"{bounds}[number][bin + 1] AS bin_high",
                 f"fit[{1 + keep} + place] AS weight",
                 "fit[0] AS intercept",
-                f"{' + '.join(f'fit[{slot}]' for slot in [0, *range(2 + keep, 2 + 2 * keep)])} AS local_prediction",
+                f"fit[0] + {all_weights} AS local_prediction",
                 f"{PREDICTED} AS prediction",
                 "fit[1] AS local_r2",
             )
@@ -107,7 +121,7 @@ class Surrogates(Step):
 
 @dataclass
 class SurrogateExplainer(Fitter):
-    """Learns the quartile bins of the training rows and scores ``samples`` perturbations, the row included."""
+    """Learns the training quartile bins and scores ``samples`` perturbations, the row itself included."""
 
     model: Transformer
     features: Sequence[str]
@@ -120,37 +134,56 @@ class SurrogateExplainer(Fitter):
         quartiles = exact_quantiles(melt(train, self.features), ["feature"], [0.25, 0.5, 0.75])
         quartiles = dict(quartiles.select("feature", "quantiles").collect())
         edges = [sorted(set(quartiles[name])) for name in self.features]
-        profiles, random = self._bin_profiles(train, edges), np.random.default_rng(self.seed)
-        drawn = np.column_stack([_draw(profiles[name], self.samples - 1, random) for name in self.features])
+        profiles = self._bin_profiles(train, edges)
 
-        schema = ", ".join([f"{quoted(self.key)} bigint", *(f"{quoted(name)} double" for name in self.features)])
-        table = small_table(train.sparkSession, ((number, *row) for number, row in enumerate(drawn.tolist())), schema)
-        outputs = [output for _, output in sorted(self.model.transform(table).select(self.key, PREDICTED).collect())]
-        return Surrogates(self.model, self.features, self.key, self.keep, edges, _bins(edges, drawn).T.tolist(), outputs)
+        random = np.random.default_rng(self.seed)
+        drawn = np.column_stack([_draw(profiles[name], self.samples - 1, random) for name in self.features])
+        drawn_bins, outputs = _bins(edges, drawn).tolist(), self._score(train.sparkSession, drawn)
+        return Surrogates(self.model, self.features, self.key, self.keep, edges, drawn_bins, outputs)
 
-    def _bin_profiles(self, train: DataFrame, edges: list[list[float]]) -> dict[str, list]:
-        """Per feature, the (bin, count, mean, deviation, least, greatest) of its occupied bins."""
+    def _bin_profiles(self, train: DataFrame, edges: Edges) -> dict[str, list[Row]]:
+        """Per feature, the size, mean, deviation and extremes of each bin that has training rows."""
         entries = {
-            name: [" + ".join(f"int({quoted(name)} > {double_literal(edge)})" for edge in own), f"double({quoted(name)})"]
+            name: [as_double(name), array_of(map(double_literal, own))]
             for name, own in zip(self.features, edges)
         }
-        profile = "struct(bin, count(*), avg(value), stddev_pop(value), min(value), max(value)) AS profile"
-        profiles = stack(train, [], entries, ["feature", "bin", "value"]).groupBy("feature", "bin").agg(F.expr(profile))
-        found = sorted(profiles.collect())
-        return {name: [row.profile for row in found if row.feature == name] for name in self.features}
+        summaries = named(
+            n="count(*)",
+            mean="avg(value)",
+            deviation="stddev_pop(value)",
+            low="min(value)",
+            high="max(value)",
+        )
+        bins = (
+            stack(train, [], entries, ["feature", "value", "edges"])
+            .groupBy("feature", equal_count_bin("value", "edges"))
+            .agg(*summaries)
+        )
+        profiles = defaultdict(list)
+        for profile in sorted(bins.collect()):
+            profiles[profile.feature].append(profile)
+        return profiles
+
+    def _score(self, spark: SparkSession, drawn: np.ndarray) -> list[float]:
+        schema = f"{quoted(self.key)} bigint, " + ", ".join(
+            f"{quoted(name)} double" for name in self.features
+        )
+        table = small_table(spark, [(number, *row) for number, row in enumerate(drawn.tolist())], schema)
+        scored = self.model.transform(table).select(self.key, PREDICTED)
+        return [output for _, output in sorted(scored.collect())]
 
 
-def _draw(profiles: Sequence[tuple], count: int, random: np.random.Generator) -> np.ndarray:
-    """Pick bins by their training frequency, then values from each bin's normal curve, cut off at its extremes."""
-    frequencies = np.array([profile[1] for profile in profiles], dtype=float)
-    chosen = random.choice(len(profiles), count, p=frequencies / frequencies.sum())
+def _draw(bins: Sequence[Row], count: int, random: np.random.Generator) -> np.ndarray:
+    """Pick bins by training frequency, then values from each bin's normal curve, cut off at its extremes."""
+    sizes = np.array([own.n for own in bins])
+    chosen = random.choice(len(bins), count, p=sizes / sizes.sum())
     values = np.empty(count)
-    for number, (_, _, mean, deviation, low, high) in enumerate(profiles):
+    for number, own in enumerate(bins):
         here = chosen == number
-        if low == high:
-            values[here] = low
+        if own.low == own.high:
+            values[here] = own.low
             continue
-        curve = NormalDist(mean, deviation)
-        shares = random.uniform(curve.cdf(low), curve.cdf(high), here.sum()).clip(1e-12, 1 - 1e-12)
-        values[here] = np.clip([curve.inv_cdf(share) for share in shares], low, high)
+        curve = NormalDist(own.mean, own.deviation)
+        shares = random.uniform(curve.cdf(own.low), curve.cdf(own.high), here.sum()).clip(1e-12, 1 - 1e-12)
+        values[here] = np.clip([curve.inv_cdf(share) for share in shares], own.low, own.high)
     return values

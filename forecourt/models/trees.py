@@ -2,12 +2,18 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +29,16 @@ from forecourt.workspace import checkpoint, fresh_path
 # and it should hold no more rows than this.
 VISITS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
+TREES_PER_CHECKPOINT = 20
 
 SPLIT_FEATURES = {"all": lambda count: count, "sqrt": math.sqrt, "log2": math.log2}
 
 
 def _vector(features: Sequence[str]) -> Column:
-    checked = (f"coalesce(double({quoted(name)}), raise_error({text_literal(f'{name} has gaps')}))" for name in features)
+    checked = (
+        f"coalesce(double({quoted(name)}), raise_error({text_literal(f'{name} has gaps')}))"
+        for name in features
+    )
     return array_to_vector(F.expr(f"array({', '.join(checked)})"))
 
 
@@ -49,7 +59,9 @@ class Tree:
 
     def predict(self, batch: np.ndarray, max_depth: int | None = None, min_split_rows: int = 0) -> np.ndarray:
         """The output of the tree as if it had been grown under these two limits."""
-        feature, threshold, left, right = map(np.asarray, (self.feature, self.threshold, self.left, self.right))
+        feature, threshold, left, right = map(
+            np.asarray, (self.feature, self.threshold, self.left, self.right)
+        )
         splits = (left >= 0) & (np.asarray(self.rows) >= min_split_rows)
         nodes, depth = np.zeros(len(batch), dtype=int), 0
         while depth != max_depth and len(moving := np.flatnonzero(splits[nodes])):
@@ -114,7 +126,9 @@ class PrunedTreeModel(Step):
     min_split_rows: int
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        outputs = map_matrix(partial(_pruned_outputs, self.tree, [(None, self.min_split_rows)]), self.features)
+        outputs = map_matrix(
+            partial(_pruned_outputs, self.tree, [(None, self.min_split_rows)]), self.features
+        )
         return rows.withColumn(PREDICTED, outputs[0])
 
 
@@ -145,7 +159,9 @@ class _TreeLearner(Learner):
             raise ValueError("there are no training rows")
         busy = min(math.ceil(rows * math.sqrt(trees_at_once) / VISITS_PER_TASK), cores)
         placed = train.repartition(max(busy, math.ceil(rows / MAX_ROWS_PER_TASK), 2), self.key)
-        return checkpoint(placed.sortWithinPartitions(self.key).select(_vector(self.features).alias("_vector"), self.label))
+        return checkpoint(
+            placed.sortWithinPartitions(self.key).select(_vector(self.features).alias("_vector"), self.label)
+        )
 
 
 @dataclass
@@ -156,13 +172,22 @@ class RegressionTree(_TreeLearner):
     min_split_rows: int = 2
     split_features: str = "all"
 
-    nested = ("max_depth", "min_split_rows")
+    def family(self) -> Self:
+        same = next(
+            rule for rule in SPLIT_FEATURES if self._offered(rule) == self._offered(self.split_features)
+        )
+        return replace(self, max_depth=0, min_split_rows=0, split_features=same)
+
+    def _offered(self, rule: str) -> int:
+        require_choice("split_features", rule, SPLIT_FEATURES)
+        return max(int(SPLIT_FEATURES[rule](len(self.features))), 1)
 
     def _grow_one(self, train: DataFrame) -> TreeModel:
-        require_choice("split_features", self.split_features, SPLIT_FEATURES)
-        offered = max(int(SPLIT_FEATURES[self.split_features](len(self.features))), 1)
+        offered = self._offered(self.split_features)
         # Only MLlib's forest can sample features per split.
-        return self._grow(RandomForestRegressor, train, 1, numTrees=1, bootstrap=False, featureSubsetStrategy=str(offered))
+        return self._grow(
+            RandomForestRegressor, train, 1, numTrees=1, bootstrap=False, featureSubsetStrategy=str(offered)
+        )
 
     def _fit(self, train: DataFrame) -> TreeModel | PrunedTreeModel:
         grown = self._grow_one(train)
@@ -172,9 +197,13 @@ class RegressionTree(_TreeLearner):
 
     def predict_each(self, settings: Sequence[Setting], train: DataFrame, rows: DataFrame) -> DataFrame:
         variants = [self.with_setting(setting) for setting in settings]
-        (tree,) = max(variants, key=lambda variant: variant.max_depth)._grow_one(train).trees(train.sparkSession)
+        (tree,) = (
+            max(variants, key=lambda variant: variant.max_depth)._grow_one(train).trees(train.sparkSession)
+        )
         limits = [(variant.max_depth, variant.min_split_rows) for variant in variants]
-        return rows.select(self.label, map_matrix(partial(_pruned_outputs, tree, limits), self.features).alias("predictions"))
+        return rows.select(
+            self.label, map_matrix(partial(_pruned_outputs, tree, limits), self.features).alias("predictions")
+        )
 
 
 @dataclass
@@ -186,7 +215,9 @@ class RandomForest(_TreeLearner):
     max_bins: int = 32
 
     def _fit(self, train: DataFrame) -> TreeModel:
-        return self._grow(RandomForestRegressor, train, self.n_trees, numTrees=self.n_trees, featureSubsetStrategy="all")
+        return self._grow(
+            RandomForestRegressor, train, self.n_trees, numTrees=self.n_trees, featureSubsetStrategy="all"
+        )
 
 
 @dataclass
@@ -203,7 +234,8 @@ class BoostedTrees(_TreeLearner):
     column_fraction: float = 1.0
     max_bins: int = 128
 
-    nested = ("n_trees",)
+    def family(self) -> Self:
+        return replace(self, n_trees=0)
 
     def _fit(self, train: DataFrame) -> TreeModel:
         return self._grow(
@@ -214,6 +246,7 @@ class BoostedTrees(_TreeLearner):
             # MLlib fits each tree to the gradient, which is twice the residual.
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_fraction,
+            checkpointInterval=TREES_PER_CHECKPOINT,
             featureSubsetStrategy=str(float(self.column_fraction)),
         )
 
@@ -221,4 +254,6 @@ class BoostedTrees(_TreeLearner):
         variants = [self.with_setting(setting) for setting in settings]
         trees = max(variants, key=lambda variant: variant.n_trees).fit(train).trees(train.sparkSession)
         sizes = [variant.n_trees for variant in variants]
-        return rows.select(self.label, map_matrix(partial(_staged_outputs, trees, sizes), self.features).alias("predictions"))
+        return rows.select(
+            self.label, map_matrix(partial(_staged_outputs, trees, sizes), self.features).alias("predictions")
+        )

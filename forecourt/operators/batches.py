@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-from forecourt.functions.sql import ColumnOrName, quoted
+from forecourt.functions.sql import ColumnOrName, array_of, as_double
+from forecourt.workspace import task_count
+
+# Values are evaluated against a grid this many at a time, so that the intermediate matrices stay in cache.
+VALUES_AT_ONCE = 512
 
 
 def double_array(columns: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
+    return F.expr(array_of(map(as_double, columns)))
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -69,8 +73,24 @@ def sum_batches(
         slots = np.flatnonzero(partial)
         yield pa.record_batch({"slot": slots, "part": partial.ravel()[slots]})
 
-    partials = rows.select(double_array(columns).alias("row")).mapInArrow(on_partition, "slot long, part double")
-    sums = partials.groupBy("slot").sum("part").toArrow()
+    matrix_rows = rows.select(double_array(columns).alias("row"))
+    partials = matrix_rows.mapInArrow(on_partition, "slot long, part double")
+    slots, sums = partials.groupBy("slot").sum("part").toArrow().columns
     total = np.zeros(shape)
-    total.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
+    total.flat[slots.to_numpy()] = sums.to_numpy()
     return total
+
+
+def counted_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(``column`` number, ``value``, ``count``), so that costly work is done once per distinct value."""
+    cells = rows.select(F.posexplode(double_array(columns)).alias("column", "value")).dropna()
+    return cells.groupBy("column", "value").count().repartition(task_count(rows.sparkSession), "value")
+
+
+def each_column(batch: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A batch of ``counted_values`` as pieces of (column number, values, counts)."""
+    for column in np.unique(batch[:, 0]):
+        own = batch[batch[:, 0] == column]
+        for start in range(0, len(own), VALUES_AT_ONCE):
+            _, values, counts = own[start : start + VALUES_AT_ONCE].T.copy()
+            yield int(column), values, counts

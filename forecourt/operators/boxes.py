@@ -6,22 +6,25 @@ its points lack. So before a set of points is cut along a coordinate, those that
 
 A point's first ``width`` entries are its coordinates; any further ones can be asked for but do not count
 towards distance. A *query* is a point and the entry, its *target*, that a donor must have.
+
+``forecourt.operators.neighbours`` uses the same boxes twice: to partition donors and route queries across
+the cluster, and to search the donors that one task holds.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-LEAF_ROWS = 256
+LEAF_ROWS = 384
 QUERIES_AT_ONCE = 512
-# Bounds are loosened by this share, so that rounding never hides a donor at exactly the same distance.
-ROUNDING = 1e-12
+# Bounds are loosened by this share, so that lost digits never hide a donor at exactly the same distance.
+LOOSENESS = 1e-12
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """A binary tree: a point goes to node ``child`` if its ``axis`` is at most ``limit``, else to ``child + 1``.
+class Cuts(NamedTuple):
+    """A binary tree. A point goes to ``child`` if its ``axis`` is at most ``limit``, else to ``child + 1``.
 
     An infinite limit sets apart the points that lack the axis. Leaves have the child 0.
     """
@@ -45,22 +48,21 @@ def cut(points: np.ndarray, leaf_rows: int, sampled: bool = False) -> Cuts:
     """
     pending = [(np.arange(len(points)), frozenset())]
     nodes = []
-    for rows, complete in pending:
+    for rows, gapless_axes in pending:
         axis = _widest_axis(points, rows) if len(rows) > leaf_rows else None
         if axis is None:
             nodes.append((0, 0.0, 0))
             continue
         values = points[rows, axis]
-        if (sampled and axis not in complete) or np.isnan(values).any():
-            limit = np.inf
-        else:
-            limit = min(np.partition(values, len(values) // 2)[len(values) // 2], values[values < values.max()].max())
+        may_have_gaps = axis not in gapless_axes if sampled else np.isnan(values).any()
+        limit = np.inf if may_have_gaps else min(np.median(values), values[values < values.max()].max())
         nodes.append((axis, limit, len(pending)))
-        pending += [(rows[side], complete | {axis}) for side in (values <= limit, ~(values <= limit))]
+        pending += [(rows[side], gapless_axes | {axis}) for side in (values <= limit, ~(values <= limit))]
     return Cuts(*map(np.array, zip(*nodes)))
 
 
 def _widest_axis(points: np.ndarray, rows: np.ndarray) -> int | None:
+    """Judged on a few of the rows, unless those are all alike."""
     for judged in (rows[:: 1 + len(rows) // 128], rows):
         some = points[judged]
         known = ~np.isnan(some)
@@ -71,9 +73,18 @@ def _widest_axis(points: np.ndarray, rows: np.ndarray) -> int | None:
     return None
 
 
+class Extents(NamedTuple):
+    """Per set of points and entry: minimum, maximum (NaN if it has gaps), and sum and count of the values."""
+
+    low: np.ndarray
+    high: np.ndarray
+    total: np.ndarray
+    known: np.ndarray
+
+
 @dataclass(frozen=True)
 class Boxes:
-    """For every node of ``cuts``: its points' extent and centre, and how many have each entry."""
+    """For every node of ``cuts``: the extent and centre of its points, and how many have each entry."""
 
     cuts: Cuts
     low: np.ndarray
@@ -82,64 +93,59 @@ class Boxes:
     known: np.ndarray
 
     @classmethod
-    def from_leaves(cls, cuts: Cuts, width: int, leaves: np.ndarray, *summaries: np.ndarray) -> "Boxes":
-        """``summaries`` are the minima, maxima (NaN if an entry has gaps), sums and counts of ``leaves``."""
-        merged = []
-        for summary, empty, merge in zip(summaries, (np.inf, -np.inf, 0.0, 0.0), (np.minimum, np.maximum, np.add, np.add)):
-            nodes = np.full((len(cuts.child), summary.shape[1]), empty)
-            nodes[leaves] = summary
-            for node in np.flatnonzero(cuts.child)[::-1]:
-                nodes[node] = merge(nodes[cuts.child[node]], nodes[cuts.child[node] + 1])
-            merged.append(nodes)
-        low, high, sums, known = merged
-        low[np.isnan(high)] = np.nan
-        centre = sums / np.where(known > 0, known, np.nan)
-        return cls(cuts, low[:, :width].copy(), high[:, :width].copy(), centre[:, :width].copy(), known)
+    def from_leaves(cls, cuts: Cuts, width: int, leaves: np.ndarray, extents: Extents) -> "Boxes":
+        def for_all_nodes(of_leaves: np.ndarray, merge: np.ufunc, empty: float) -> np.ndarray:
+            nodes = np.full((len(cuts.child), of_leaves.shape[1]), empty)
+            nodes[leaves] = of_leaves
+            for parent in np.flatnonzero(cuts.child)[::-1]:
+                nodes[parent] = merge(nodes[cuts.child[parent]], nodes[cuts.child[parent] + 1])
+            return nodes
+
+        high = for_all_nodes(extents.high[:, :width], np.maximum, -np.inf)
+        low = np.where(np.isnan(high), np.nan, for_all_nodes(extents.low[:, :width], np.minimum, np.inf))
+        known = for_all_nodes(extents.known, np.add, 0.0)
+        total = for_all_nodes(extents.total[:, :width], np.add, 0.0)
+        return cls(cuts, low, high, total / np.where(known > 0, known, np.nan)[:, :width], known)
 
     def home(self, points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
         """For each query a leaf that is likely to hold ``count`` near donors."""
         nodes = np.zeros(len(points), dtype=int)
         while len(moving := np.flatnonzero(self.cuts.child[nodes])):
-            at = nodes[moving]
-            first, limit, value = self.cuts.child[at], self.cuts.limit[at], points[moving, self.cuts.axis[at]]
-            second = value > limit
-            blind = np.isnan(value)
-            offsets = [points[moving[blind]] - self.centre[first[blind] + side] for side in (0, 1)]
-            second[blind] = np.nansum(offsets[1] ** 2 - offsets[0] ** 2, axis=1) < 0
-            supply = [self.known[first + side, targets[moving]] for side in (0, 1)]
-            scarce = np.isinf(limit) | (np.where(second, supply[1], supply[0]) < count)
-            nodes[moving] = first + np.where(scarce, supply[1] > supply[0], second)
+            axis, limit, first = (column[nodes[moving]] for column in self.cuts)
+            goes_second = points[moving, axis] > limit
+            # A query that lacks the axis heads for the nearer centre.
+            blind = np.isnan(points[moving, axis])
+            to_first, to_second = (
+                points[moving[blind]] - self.centre[first[blind] + side] for side in (0, 1)
+            )
+            goes_second[blind] = np.nansum(to_second**2 - to_first**2, axis=1) < 0
+            # Where gaps are set apart, or the chosen side has too few donors, it takes the richer side.
+            in_first, in_second = (self.known[first + side, targets[moving]] for side in (0, 1))
+            by_supply = np.isinf(limit) | (np.where(goes_second, in_second, in_first) < count)
+            nodes[moving] = first + np.where(by_supply, in_second > in_first, goes_second)
         return nodes
 
     def reachable(self, points: np.ndarray, targets: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
         """(query, leaf, least distance) for all leaves that may hold a donor within the query's radius."""
         present, offered = ~np.isnan(points), self.known[:, : points.shape[1]] > 0
         slabs = np.array_split(np.arange(len(points)), 1 + len(points) // QUERIES_AT_ONCE)
-        pending, found = [(queries, np.zeros_like(queries)) for queries in slabs], []
+        pending = [(queries, np.zeros_like(queries)) for queries in slabs]
+        found = []
         while pending:
             queries, nodes = pending.pop()
             at = points[queries]
-            gaps = np.fmax(np.maximum(self.low[nodes] - at, at - self.high[nodes]), 0.0)
+            outside = np.fmax(np.maximum(self.low[nodes] - at, at - self.high[nodes]), 0.0)
             shared = np.count_nonzero(present[queries] & offered[nodes], axis=1)
-            least = np.einsum("ij,ij->i", gaps, gaps) / shared.clip(1) * (1 - ROUNDING)
+            least = np.einsum("ij,ij->i", outside, outside) / shared.clip(1) * (1 - LOOSENESS)
             near = (shared > 0) & (self.known[nodes, targets[queries]] > 0) & (least <= radii[queries])
             child = self.cuts.child[nodes]
             arrived, deeper = near & (child == 0), near & (child > 0)
             found.append((queries[arrived], nodes[arrived], least[arrived]))
             if deeper.any():
-                pending.append((np.tile(queries[deeper], 2), np.concatenate([child[deeper], child[deeper] + 1])))
+                pending.append((np.tile(queries[deeper], 2), np.append(child[deeper], child[deeper] + 1)))
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def _by_leaf(leaves: np.ndarray, at_once: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct leaf with the positions that name it, at most ``at_once`` at a time."""
-    order = np.argsort(leaves, kind="stable")
-    distinct, starts = np.unique(leaves[order], return_index=True)
-    for leaf, own in zip(distinct.tolist(), np.split(order, starts[1:])):
-        for start in range(0, len(own), at_once):
-            yield leaf, own[start : start + at_once]
-
-
 class DonorBlock:
     """The donors that one task holds, ready to be searched."""
 
@@ -147,71 +153,82 @@ class DonorBlock:
         self.points, self.ids, self.width = points, ids, width
         cuts = cut(points[:, :width], LEAF_ROWS)
         self.members = dict(_by_leaf(cuts.leaf_of(points), len(points)))
-        summaries = [
-            (own.min(axis=0), own.max(axis=0), np.nansum(own, axis=0), (~np.isnan(own)).sum(axis=0))
+        per_leaf = [
+            (own.min(axis=0), own.max(axis=0), np.nansum(own, axis=0), np.sum(~np.isnan(own), axis=0))
             for own in (points[rows] for rows in self.members.values())
         ]
-        self.boxes = Boxes.from_leaves(cuts, width, np.array(list(self.members)), *map(np.array, zip(*summaries)))
+        extents = Extents(*map(np.array, zip(*per_leaf)))
+        self.boxes = Boxes.from_leaves(cuts, width, np.array(list(self.members)), extents)
 
     def nearest(
         self, points: np.ndarray, targets: np.ndarray, radii: np.ndarray, count: int, reach: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Distances and row numbers of each query's ``count`` nearest donors within its radius.
 
-        Ties go to the lower id and unused places are infinitely far. Boxes beyond ``reach`` times the distance
-        to beat are skipped, so a reach of 1 is exact.
+        Ties go to the lower id and unused places are infinitely far. Boxes beyond ``reach`` times the
+        distance to beat are skipped, so a reach of 1 is exact.
         """
         distances = np.full((len(points), count), np.inf)
         rows = np.zeros((len(points), count), dtype=int)
         radii = radii.copy()
 
-        def visit(leaf: int, queries: np.ndarray) -> None:
-            who, donors, apart = self._candidates(leaf, points[queries], targets[queries], radii[queries], count)
-            queries = queries[(hit := np.unique(who))]
-            who = np.concatenate([who, hit.repeat(count)])
-            donors = np.concatenate([donors, rows[queries].ravel()])
-            apart = np.concatenate([apart, distances[queries].ravel()])
+        def visit(leaf: int, asking: np.ndarray) -> None:
+            who, donors, apart = self._candidates(leaf, points[asking], targets[asking], radii[asking], count)
+            served = np.unique(asking[who])
+            who = np.append(asking[who], served.repeat(count))
+            donors, apart = np.append(donors, rows[served]), np.append(apart, distances[served])
             order = np.lexsort((self.ids[donors], apart, who))
-            best = order[np.searchsorted(who[order], hit)[:, None] + np.arange(count)]
-            distances[queries], rows[queries] = apart[best], donors[best]
-            radii[queries] = np.minimum(radii[queries], distances[queries, -1])
+            best = order[np.searchsorted(who[order], served)[:, None] + np.arange(count)]
+            distances[served], rows[served] = apart[best], donors[best]
+            radii[served] = np.minimum(radii[served], distances[served, -1])
 
         homes = self.boxes.home(points, targets, count)
-        for leaf, queries in _by_leaf(homes, QUERIES_AT_ONCE):
-            visit(leaf, queries)
+        for leaf, asking in _by_leaf(homes, QUERIES_AT_ONCE):
+            visit(leaf, asking)
         queries, leaves, least = self.boxes.reachable(points, targets, radii * reach)
-        for leaf, pairs in _by_leaf(leaves, QUERIES_AT_ONCE):
-            own = queries[pairs]
-            if len(own := own[(homes[own] != leaf) & (least[pairs] <= radii[own] * reach)]):
-                visit(leaf, own)
+        for leaf, visits in _by_leaf(leaves, QUERIES_AT_ONCE):
+            asking = queries[visits]
+            asking = asking[(homes[asking] != leaf) & (least[visits] <= radii[asking] * reach)]
+            if len(asking):
+                visit(leaf, asking)
         return distances, rows
 
     def _candidates(
         self, leaf: int, points: np.ndarray, targets: np.ndarray, radii: np.ndarray, count: int
     ) -> tuple[np.ndarray, ...]:
-        """(query, donor row, exact distance) for the leaf's donors that may be among a query's nearest.
-
-        Matrix products screen all pairs quickly but lose digits, so they are given a margin for that loss and
-        the few pairs that pass are measured again directly.
-        """
-        members = self.members[leaf]
-        donors, centre = self.points[members], self.boxes.centre[leaf]
-        (ours, our_mask), (theirs, their_mask) = _masked(points - centre), _masked(donors[:, : self.width] - centre)
-        sums = np.hstack([ours**2, ours, our_mask]) @ np.hstack([their_mask, -2 * theirs, theirs**2]).T
-        margin = ROUNDING * ((ours**2).sum(axis=1) + (theirs**2).sum(axis=1).max())
-        with np.errstate(invalid="ignore"):
-            rough = np.divide(sums, our_mask @ their_mask.T, out=sums)
-        passed = (rough <= (radii + margin)[:, None]) & ~np.isnan(donors.T)[targets]
+        """(query, donor row, exact distance) for the leaf's donors that may be among a query's nearest."""
+        members, centre = self.members[leaf], self.boxes.centre[leaf]
+        donors = self.points[members, : self.width]
+        rough, margin = _rough_distances(points - centre, donors - centre)
+        passed = (rough <= (radii + margin)[:, None]) & ~np.isnan(self.points[members].T)[targets]
         if len(crowded := np.flatnonzero(np.count_nonzero(passed, axis=1) > 2 * count)):
             eligible = np.where(passed[crowded], rough[crowded], np.inf)
             enough = np.partition(eligible, count - 1, axis=1)[:, count - 1] + 2 * margin[crowded]
             passed[crowded] = eligible <= enough[:, None]
         who, which = np.divmod(np.flatnonzero(passed), len(members))
-        differences, shared = _masked(points[who] - donors[which, : self.width])
+        differences, shared = _masked(points[who] - donors[which])
         return who, members[which], (differences**2).sum(axis=1) / shared.sum(axis=1)
 
 
+def _rough_distances(points: np.ndarray, donors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All distances by matrix products, which are fast but lose digits, and a bound on the loss."""
+    (ours, our_mask), (theirs, their_mask) = _masked(points), _masked(donors)
+    sums = np.hstack([ours**2, ours, our_mask]) @ np.hstack([their_mask, -2 * theirs, theirs**2]).T
+    margin = LOOSENESS * ((ours**2).sum(axis=1) + (theirs**2).sum(axis=1).max())
+    with np.errstate(invalid="ignore"):
+        return np.divide(sums, our_mask @ their_mask.T, out=sums), margin
+
+
 def _masked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``values`` with 0 in the gaps, and a matrix of 1 for a value and 0 for a gap."""
     known = ~np.isnan(values)
     return np.where(known, values, 0.0), known.astype(float)
+
+
+def _by_leaf(leaves: np.ndarray, at_once: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct leaf with the positions that name it, at most ``at_once`` at a time."""
+    order = np.argsort(leaves, kind="stable")
+    distinct, starts = np.unique(leaves[order], return_index=True)
+    for leaf, own in zip(distinct.tolist(), np.split(order, starts[1:])):
+        for start in range(0, len(own), at_once):
+            yield leaf, own[start : start + at_once]

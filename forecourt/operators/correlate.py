@@ -4,13 +4,13 @@ import math
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import quoted
-from forecourt.operators.lookups import DEMAND, fits_broadcast, join_lookup
+from forecourt.functions.sql import array_of, as_double, named, quoted
+from forecourt.operators.lookups import DEMAND, demand, fits_broadcast, join_lookup
 from forecourt.operators.ranks import running_sums
-from forecourt.operators.reshape import melt, small_table, stack
+from forecourt.operators.reshape import melt, small_table, stack, with_every_group
 from forecourt.operators.statistics import equal_count_bin, equal_count_edges
 from forecourt.workspace import in_parallel, materialize_parts
 
@@ -27,93 +27,109 @@ def straight_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     paired = points.selectExpr(*keys, "IF(y IS NULL, NULL, x) AS x", "IF(x IS NULL, NULL, y) AS y")
     slope = "IF(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"
     ratio = "try_divide(covar_pop(x, y), sqrt(var_pop(x)) * sqrt(var_pop(y)))"
-    summaries = (
-        "count(x) AS n",
-        "IF(min(x) = max(x), 0, var_pop(x)) AS x_variance",
-        f"{slope} AS slope",
-        f"avg(y) - {slope} * avg(x) AS intercept",
-        f"IF(min(x) < max(x) AND min(y) < max(y), least(greatest({ratio}, -1), 1), NULL) AS r",
+    summaries = named(
+        n="count(x)",
+        x_variance="IF(min(x) = max(x), 0, var_pop(x))",
+        slope=slope,
+        intercept=f"avg(y) - {slope} * avg(x)",
+        r=f"IF(min(x) < max(x) AND min(y) < max(y), least(greatest({ratio}, -1), 1), NULL)",
     )
-    return paired.groupBy(*keys).agg(*map(F.expr, summaries))
+    return paired.groupBy(*keys).agg(*summaries)
 
 
 def pearson(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(``feature_a``, ``feature_b``, ``n``, ``r``) for each pair of columns, from one scan."""
-    cells = ", ".join(f"{number}, double({quoted(a)}), double({quoted(b)})" for number, (a, b) in enumerate(pairs))
-    named = [(number, *pair) for number, pair in enumerate(pairs)]
-    named = small_table(rows.sparkSession, named, "pair int, feature_a string, feature_b string")
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    cells = ", ".join(f"{number}, {as_double(a)}, {as_double(b)}" for number, a, b in numbered)
     points = rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, x, y)")
-    lines = straight_lines(points.unionByName(named.select("pair"), allowMissingColumns=True), ["pair"])
-    return lines.join(F.broadcast(named), "pair").select("feature_a", "feature_b", "n", "r")
+    lines = straight_lines(with_every_group(points, pair=range(len(pairs))), ["pair"])
+    names = small_table(rows.sparkSession, numbered, "pair int, feature_a string, feature_b string")
+    return lines.join(F.broadcast(names), "pair").select("feature_a", "feature_b", "n", "r")
 
 
 def spearman(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(``feature_a``, ``feature_b``, ``n``, ``rho``) for each two columns, ranked afresh within their rows.
 
     A value's rank depends on the partner, whose gaps decide which rows take part. Rather than sort once per
-    pair, each column's distinct values are sorted once with a count per partner, which yields all their ranks.
+    pair, each column's distinct values are sorted once with a count per partner, which gives all their ranks.
     """
-    columns, spark = sorted(columns), rows.sparkSession
-    numbers, pairs = range(len(columns)), list(combinations(range(len(columns)), 2))
+    spark, columns = rows.sparkSession, sorted(columns)
     schema = "feature_a string, feature_b string, n bigint, rho double"
-    if not pairs:
+    if len(columns) < 2:
         return small_table(spark, [], schema)
-    rows = rows.selectExpr(*(f"double({quoted(name)}) AS x_{number}" for number, name in enumerate(columns)))
+    rows = rows.selectExpr(*(f"{as_double(name)} AS x_{number}" for number, name in enumerate(columns)))
     ranked = _centred_ranks(rows)
+    spreads, products = in_parallel(
+        spark, [lambda: _rank_spreads(ranked, len(columns)), lambda: _rank_products(rows, ranked)]
+    )
 
-    tables = materialize_parts(ranked.select("column", "value", DEMAND, "ranks"), "column", numbers, "ranks")
-    # Joins that shuffle come first, while the rows are still narrow.
-    for number in sorted(numbers, key=lambda number: fits_broadcast(tables[number])):
-        own = tables[number].withColumnsRenamed({"value": f"x_{number}", "ranks": f"ranks_{number}"})
-        rows = join_lookup(rows, own, [f"x_{number}"])
-    products = rows.selectExpr(*(f"sum(ranks_{a}[{b}] * ranks_{b}[{a}])" for a, b in pairs))
-
-    sizes = ", ".join(f"sum(with_{partner})" for partner in numbers)
-    squares = ", ".join(f"sum(with_{partner} * ranks[{partner}] * ranks[{partner}])" for partner in numbers)
-    spreads = ranked.groupBy("column").agg(F.expr(f"struct(array({sizes}) AS n, array({squares}) AS squares)"))
-    spreads, products = in_parallel(spark, [lambda: dict(spreads.collect()), products.first])
-
-    def entry(a: int, b: int, product: float | None) -> tuple:
-        if product is None:
-            return columns[a], columns[b], 0, None
+    def correlation(a: int, b: int) -> tuple[int, float | None]:
+        if products[a, b] is None:
+            return 0, None
         scale = math.sqrt(spreads[a].squares[b] * spreads[b].squares[a])
-        return columns[a], columns[b], spreads[a].n[b], min(max(product / scale, -1.0), 1.0) if scale else None
+        return spreads[a].n[b], min(max(products[a, b] / scale, -1.0), 1.0) if scale else None
 
-    return small_table(spark, (entry(*pair, product) for pair, product in zip(pairs, products)), schema)
+    return small_table(spark, [(columns[a], columns[b], *correlation(a, b)) for a, b in products], schema)
 
 
 def _centred_ranks(rows: DataFrame) -> DataFrame:
-    """Per ``column`` and ``value``, for each partner: the rows it shares, and its rank less their mean rank."""
-    weights = [f"with_{partner}" for partner in range(len(rows.columns))]
-    counts = (F.expr(f"count({name}) AS {weight}") for name, weight in zip(rows.columns, weights))
-    counted = (
-        rows.selectExpr("*", f"posexplode(array({', '.join(rows.columns)})) AS (column, value)")
+    """Per ``column``, ``value`` and partner: the rows shared, and its rank less their mean rank."""
+    shared = {f"with_{partner}": f"count({name})" for partner, name in enumerate(rows.columns)}
+    counts = (
+        rows.selectExpr("*", f"posexplode({array_of(rows.columns)}) AS (column, value)")
         .where("value IS NOT NULL")
         .groupBy("column", "value")
-        .agg(F.expr(f"count(*) AS {DEMAND}"), *counts)
+        .agg(demand(), *named(**shared))
+    )
+    summed = running_sums(counts, ["value"], list(shared), ["column"])
+    ranks = array_of(f"{count}_before + ({count} - {count}_total) / 2" for count in shared)
+    return summed.selectExpr(*counts.columns, f"{ranks} AS ranks")
+
+
+def _rank_spreads(ranked: DataFrame, width: int) -> dict[int, Row]:
+    """Per column, for each partner: the ``n`` shared rows and the sum of their ranks' ``squares``."""
+    sums = named(
+        n=array_of(f"sum(with_{partner})" for partner in range(width)),
+        squares=array_of(f"sum(with_{partner} * pow(ranks[{partner}], 2))" for partner in range(width)),
     )
-    centred = ", ".join(f"{weight}_before + ({weight} - {weight}_total) / 2" for weight in weights)
-    return running_sums(counted, ["value"], weights, ["column"]).selectExpr(*counted.columns, f"array({centred}) AS ranks")
+    return {row.column: row for row in ranked.groupBy("column").agg(*sums).collect()}
+
+
+def _rank_products(rows: DataFrame, ranked: DataFrame) -> dict[tuple[int, int], float | None]:
+    """For each two columns, the sum over the rows of the product of their centred ranks."""
+    numbers = range(len(rows.columns))
+    tables = materialize_parts(ranked.select("column", "value", DEMAND, "ranks"), "column", numbers, "ranks")
+    # Joins that shuffle come first, while the rows are still narrow.
+    for number in sorted(numbers, key=lambda number: fits_broadcast(tables[number])):
+        table = tables[number].withColumnsRenamed({"value": f"x_{number}", "ranks": f"ranks_{number}"})
+        rows = join_lookup(rows, table, [f"x_{number}"])
+    pairs = list(combinations(numbers, 2))
+    sums = rows.selectExpr(*(f"sum(ranks_{a}[{b}] * ranks_{b}[{a}])" for a, b in pairs)).first()
+    return dict(zip(pairs, sums))
 
 
 def mutual_information(rows: DataFrame, columns: Sequence[str], label: str, bins: int = 20) -> DataFrame:
-    """(``feature``, ``n``, ``information``) in nats between each column and ``label``, over equal-count bins."""
-    labelled = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns), f"double({quoted(label)}) AS y")
-    points = melt(labelled, columns, ["y"]).withColumnRenamed("value", "x").dropna()
+    """(``feature``, ``n``, ``information``) of each column with ``label``, in nats over equal-count bins."""
+    points = melt(rows, columns, [label]).dropna()
+    points = points.selectExpr("feature", "double(value) AS x", f"double({quoted(label)}) AS y")
     sides = stack(points, ["feature"], {"x": ["x"], "y": ["y"]}, ["side", "value"])
-    edges = equal_count_edges(sides, ["feature", "side"], bins).groupBy("feature")
-    edges = edges.agg(*(F.expr(f"max(IF(side = '{side}', edges, NULL)) AS {side}_edges") for side in "xy"))
+    edges = (
+        equal_count_edges(sides, ["feature", "side"], bins)
+        .groupBy("feature")
+        .agg(*named(x_edges="min_by(edges, side)", y_edges="max_by(edges, side)"))
+    )
     joint = (
         points.join(F.broadcast(edges), "feature")
-        .groupBy("feature", *(equal_count_bin(side, f"{side}_edges", bins).alias(side) for side in "xy"))
+        .withColumns({"x": equal_count_bin("x", "x_edges"), "y": equal_count_bin("y", "y_edges")})
+        .groupBy("feature", "x", "y")
         .count()
     )
-    total, in_row, in_column = (
-        f"sum(count) OVER (PARTITION BY {keys})" for keys in ("feature", "feature, x", "feature, y")
-    )
-    terms = joint.repartition("feature").selectExpr(
-        "feature", "count", f"count / {total} * ln(count / {in_row} * {total} / {in_column}) AS term"
+    margins = joint.repartition("feature").selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY feature) AS total",
+        "sum(count) OVER (PARTITION BY feature, x) AS with_x",
+        "sum(count) OVER (PARTITION BY feature, y) AS with_y",
     )
-    listed = small_table(rows.sparkSession, [(name, 0, 0.0) for name in columns], "feature string, count long, term double")
-    summaries = ("sum(count) AS n", "greatest(sum(term), 0) AS information")
-    return terms.unionByName(listed).groupBy("feature").agg(*map(F.expr, summaries))
+    information = "greatest(sum(count / total * ln(count / with_x * total / with_y)), 0)"
+    per_feature = with_every_group(margins, feature=columns).groupBy("feature")
+    return per_feature.agg(*named(n="coalesce(sum(count), 0)", information=information))

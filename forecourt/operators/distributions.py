@@ -8,21 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import quoted
-from forecourt.operators.batches import sum_batches
-from forecourt.operators.reshape import melt, small_table, stack
+from forecourt.functions.sql import finite_or, with_sql
+from forecourt.operators.batches import counted_values, each_column, sum_batches
+from forecourt.operators.reshape import melt, small_table, union_all
 from forecourt.operators.statistics import summarise
-from forecourt.workspace import task_count
 
 # Densities below this, in units of one over the bandwidth, are reported as 0.
 NEGLIGIBLE_DENSITY = 1e-12
 
 
-def _finite(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    finite = {name: f"IF(abs({quoted(name)}) < double('inf'), double({quoted(name)}), NULL)" for name in columns}
-    return rows.withColumns({name: F.expr(value) for name, value in finite.items()})
-
-
 def histograms(
     rows: DataFrame, columns: Sequence[str], bins: int = 30, counts: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -32,26 +26,21 @@ def histograms(
     populations can be compared on shared bins. By default ``n`` counts all rows.
     """
     counts = counts or {"n": "true"}
-    rows = _finite(rows, columns).selectExpr("*", *(f"{test} AS _in_{name}" for name, test in counts.items()))
-    extremes = summarise(rows, columns, low="min({0})", high="max({0})")
-    bounds = [
-        (name, low - 0.5, high + 0.5) if low == high else (name, low, high)
-        for name, (low, high) in extremes.items()
-        if low is not None
+    flags = {f"_in_{name}": condition for name, condition in counts.items()}
+    values = melt(with_sql(rows, flags), columns, list(flags)).where("abs(value) < double('inf')")
+    extremes = values.groupBy("feature").agg(F.min("value"), F.max("value")).collect()
+    widened = [
+        (name, low, high) if low < high else (name, low - 0.5, high + 0.5) for name, low, high in extremes
     ]
-    bounds = small_table(rows.sparkSession, bounds, "feature string, low double, high double")
-    flags = [f"_in_{name}" for name in counts]
-    placed = (
-        melt(rows, columns, flags)
-        .where("value IS NOT NULL")
-        .join(F.broadcast(bounds), "feature")
-        .withColumn("bin", F.expr(f"int(least(floor({bins} * (value - low) / (high - low)), {bins - 1}))"))
-    )
+    bounds = small_table(rows.sparkSession, widened, "feature string, low double, high double")
+
+    own_bin = f"int(least(floor({bins} * (value - low) / (high - low)), {bins - 1}))"
+    placed = values.join(F.broadcast(bounds), "feature").selectExpr("*", f"{own_bin} AS bin")
     every_bin = bounds.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
     return (
-        placed.unionByName(every_bin, allowMissingColumns=True)
+        union_all([placed, every_bin])
         .groupBy("feature", "bin", "low", "high")
-        .agg(*(F.expr(f"count_if(_in_{name}) AS {name}") for name in counts))
+        .agg(*(F.count_if(flag).alias(name) for name, flag in zip(counts, flags)))
         .selectExpr(
             "feature",
             "bin",
@@ -64,38 +53,32 @@ def histograms(
 
 def _kernel_sums(grids: np.ndarray, bandwidths: np.ndarray, batch: np.ndarray) -> np.ndarray:
     sums = np.zeros(grids.shape)
-    for number in np.unique(batch[:, 0]).astype(int):
-        _, values, counts = batch[batch[:, 0] == number].T
-        offsets = (grids[number][:, None] - values) / bandwidths[number]
+    for column, values, counts in each_column(batch):
+        offsets = (grids[column][:, None] - values) / bandwidths[column]
         # Far tails are held above the range in which exp is slow; they vanish in the sum all the same.
-        sums[number] = np.exp(np.maximum(-0.5 * offsets * offsets, -700.0)) @ counts
+        sums[column] += np.exp(np.maximum(-0.5 * offsets * offsets, -700.0)) @ counts
     return sums
 
 
 def densities(rows: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
-    """A Gaussian kernel density with Scott's bandwidth, at evenly spaced points of each varying column.
-
-    Equal values are counted first, so the kernel is evaluated once per distinct value and point.
-    """
+    """A Gaussian kernel density with Scott's bandwidth, at evenly spaced points of each varying column."""
     spark, schema = rows.sparkSession, "feature string, point int, x double, bandwidth double, density double"
-    rows = _finite(rows, columns)
+    rows = with_sql(rows, {name: finite_or(name, None) for name in columns})
     found = summarise(rows, columns, low="min({0})", high="max({0})", n="count({0})", deviation="stddev({0})")
-    found = {name: own for name, own in found.items() if own.low != own.high}
-    if not found:
+    varying = {name: summary for name, summary in found.items() if summary.low != summary.high}
+    if not varying:
         return small_table(spark, [], schema)
-    low, high, n, deviation = np.array(list(found.values()), dtype=float).T
+    low, high, n, deviation = np.array(list(varying.values()), dtype=float).T
     grids = low[:, None] + np.arange(points) * (high - low)[:, None] / (points - 1)
     bandwidths = deviation * n**-0.2
 
-    numbered = {name: [str(number), quoted(name)] for number, name in enumerate(found)}
-    values = stack(rows, [], numbered, ["feature", "number", "value"]).dropna().groupBy("number", "value").count()
-    values = values.repartition(task_count(spark), "value")
+    values = counted_values(rows, list(varying))
     sums = sum_batches(values, values.columns, partial(_kernel_sums, grids, bandwidths), grids.shape)
     heights = sums / (n[:, None] * math.sqrt(2 * math.pi))
     heights = np.where(heights < NEGLIGIBLE_DENSITY, 0.0, heights) / bandwidths[:, None]
-    curves = (
-        (name, point, grids[number, point], bandwidths[number], heights[number, point])
-        for number, name in enumerate(found)
+    curves = [
+        (name, point, grids[column, point], bandwidths[column], heights[column, point])
+        for column, name in enumerate(varying)
         for point in range(points)
-    )
+    ]
     return small_table(spark, curves, schema)

@@ -78,7 +78,9 @@ class Indicators(Step):
         return self._with_indicators(rows, tests)
 
     def _with_indicators(self, rows: DataFrame, tests: Iterable[str]) -> DataFrame:
-        return rows.selectExpr("*", *(f"int({test}) AS {quoted(name)}" for test, name in zip(tests, self.names)))
+        return rows.selectExpr(
+            "*", *(f"int({test}) AS {quoted(name)}" for test, name in zip(tests, self.names))
+        )
 
     def bits(self) -> Column:
         """The indicators of a transformed row as one text of zeros and ones."""
@@ -97,7 +99,7 @@ class TagIndicators(Indicators):
 
 @dataclass
 class OneHotEncoder(Fitter):
-    """Learns a column's values. Indicators are called ``<prefix>_<value>`` unless ``named`` says otherwise."""
+    """Learns a column's values. Indicators are called ``<prefix>_<value>`` unless they are ``named``."""
 
     column: str
     prefix: str
@@ -116,12 +118,14 @@ class TagEncoder(OneHotEncoder):
     def _fit(self, train: DataFrame) -> TagIndicators:
         require_columns(train, [self.column])
         values = vocabulary(train, F.explode(split_tags(self.column)))
-        return TagIndicators(self.column, values, _column_names(values, self.prefix, self.named, train.columns))
+        return TagIndicators(
+            self.column, values, _column_names(values, self.prefix, self.named, train.columns)
+        )
 
 
 @dataclass
 class Codes(Step):
-    """Adds ``output``, the value's position among ``values``. Others give null or, if ``strict``, an error."""
+    """Adds ``output``, the position among ``values``. Others give null or, if ``strict``, an error."""
 
     column: str
     output: str
@@ -140,7 +144,9 @@ class Codes(Step):
         """Each non-null ``value`` in ``rows`` that has no code, with its count ``n``."""
         value = F.col(self.column)
         known = value.isin([category for category in self.values if category is not None])
-        return rows.where(value.isNotNull() & ~known).groupBy(value.alias("value")).agg(F.expr("count(*) AS n"))
+        return (
+            rows.where(value.isNotNull() & ~known).groupBy(value.alias("value")).agg(F.expr("count(*) AS n"))
+        )
 
 
 @dataclass

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal, quoted, text_literal
-from forecourt.operators.lookups import DEMAND, join_lookup
+from forecourt.functions.sql import any_null, double_literal, named, quoted, text_literal, with_sql
+from forecourt.operators.lookups import DEMAND, demand, fits_broadcast, join_lookup
 from forecourt.operators.statistics import STATISTICS, Statistic, group_statistics, overall_statistics
 from forecourt.steps import Chain, Fitter, Step
 from forecourt.validation import require_choice, require_columns
@@ -40,11 +40,11 @@ def fill(rows: DataFrame, values: Mapping[str, str], source: str) -> DataFrame:
     """Fill the gaps of each column with its SQL expression in ``values``."""
     present, updates = set(rows.columns), {}
     for name, value in values.items():
-        updates[name] = F.expr(f"coalesce({quoted(name)}, {value})")
+        updates[name] = f"coalesce({quoted(name)}, {value})"
         if (tracker := source_column(name)) in present:
             filled = f"{quoted(name)} IS NULL AND ({value}) IS NOT NULL"
-            updates[tracker] = F.expr(f"IF({filled}, {text_literal(source)}, {quoted(tracker)})")
-    return rows.withColumns(updates) if updates else rows
+            updates[tracker] = f"IF({filled}, {text_literal(source)}, {quoted(tracker)})"
+    return with_sql(rows, updates)
 
 
 def _spare_names(columns: Sequence[str]) -> dict[str, str]:
@@ -69,7 +69,7 @@ class ConstantFill(Step):
 
 @dataclass
 class LookupFill(Step):
-    """Fills ``columns`` from their namesakes in ``table``, joined on a ``key`` that is unique on both sides."""
+    """Fills ``columns`` from their namesakes in ``table``, joined on a ``key`` unique to each row."""
 
     table: DataFrame
     key: str
@@ -100,9 +100,25 @@ class GroupFill(Step):
         spare = _spare_names(self.columns)
         table = self.table.withColumnsRenamed(spare)
         if self.size_column:
-            table = table.withColumn(self.size_column, F.col(DEMAND))
-        filled = fill(join_lookup(rows, table, self.keys), spare, self.source).drop(*spare.values())
-        return filled.fillna({self.size_column: 0}) if self.size_column else filled
+            sized = table.withColumn(self.size_column, F.col(DEMAND))
+            joined = join_lookup(rows, sized, self.keys).fillna({self.size_column: 0})
+        else:
+            if not fits_broadcast(table) and not rows.isStreaming:
+                table = self._useful_groups(table, rows, spare)
+            joined = join_lookup(rows, table, self.keys, needed=any_null(self.columns))
+        return fill(joined, spare, self.source).drop(*spare.values())
+
+    def _useful_groups(self, table: DataFrame, rows: DataFrame, spare: Mapping[str, str]) -> DataFrame:
+        """Leave out groups with no gap in ``rows``, or with just one incomplete row that they cannot help.
+
+        A large table is mostly such rare groups. The rest is usually small enough to broadcast, and then
+        ``rows`` are not shuffled at all.
+        """
+        gaps = {f"_gap{value}": f"bool_or({quoted(name)} IS NULL)" for name, value in spare.items()}
+        asked = rows.where(any_null(self.columns)).groupBy(*self.keys).agg(demand(), *named(**gaps))
+        fills_one = " OR ".join(f"_gap{value} AND {value} IS NOT NULL" for value in spare.values())
+        useful = asked.join(table.drop(DEMAND), list(self.keys), "left").where(f"{DEMAND} > 1 OR {fills_one}")
+        return materialize(useful.drop(*gaps), "useful-groups")
 
 
 @dataclass
@@ -129,7 +145,9 @@ class Imputer(Fitter):
             return ConstantFill(dict.fromkeys(self.columns, self.default or 0.0), "constant")
         if not self.keys:
             found = overall_statistics(train, self.columns, self.strategy)
-            return ConstantFill({name: self.default if value is None else value for name, value in found.items()})
+            return ConstantFill(
+                {name: self.default if value is None else value for name, value in found.items()}
+            )
         table = group_statistics(train.dropna(subset=self.keys), self.keys, self.columns, self.strategy)
         if self.default is not None:
             table = table.fillna(self.default, list(self.columns))
@@ -149,14 +167,13 @@ class HierarchyImputer(Fitter):
 
     def _fit(self, train: DataFrame) -> Chain:
         column, finest = quoted(self.column), next(iter(self.levels.values()))
-        parts = (f"sum({column}) AS total", f"count({column}) AS known", "count(*) AS size")
-        sums = materialize(train.groupBy(*finest).agg(*map(F.expr, parts)), "group-sums")
+        parts = named(total=f"sum({column})", known=f"count({column})", size="count(*)")
+        sums = materialize(train.groupBy(*finest).agg(*parts), "group-sums")
         mean = F.expr(f"try_divide(sum(total), sum(known)) AS {column}")
-        demand = F.expr(f"sum(size) AS {DEMAND}")
-        fills = [
-            GroupFill(sums.dropna(subset=keys).groupBy(*keys).agg(mean, demand), keys, [self.column], source)
-            for source, keys in self.levels.items()
-        ]
+        fills = []
+        for source, keys in self.levels.items():
+            means = sums.dropna(subset=keys).groupBy(*keys).agg(mean, demand("sum(size)"))
+            fills.append(GroupFill(means, keys, [self.column], source))
         return Chain([*fills, ConstantFill(sums.agg(mean).first().asDict())])
 
 
@@ -205,4 +222,5 @@ class InverseRateImputer(Fitter):
 
     def _fit(self, train: DataFrame) -> RateFill:
         rated = train.selectExpr(f"try_divide({quoted(self.exposure)}, {quoted(self.column)}) AS _rate")
-        return RateFill(self.column, self.exposure, Imputer(["_rate"], self.strategy).fit(rated), inverse=True)
+        rates = Imputer(["_rate"], self.strategy)
+        return RateFill(self.column, self.exposure, rates.fit(rated), inverse=True)

@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import quoted
+from forecourt.functions.sql import any_null, quoted
 from forecourt.workspace import materialize
 
 # Optional column of a lookup table: about how many rows will ask for the key.
@@ -14,6 +14,10 @@ DEMAND = "_demand"
 HOT_KEYS = 2_000
 
 
+def demand(aggregate: str = "count(*)") -> Column:
+    return F.expr(f"{aggregate} AS {DEMAND}")
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = F.struct(*(quoted(name) for name in rows.columns if name not in keys))
     return rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
@@ -35,26 +39,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a materialized ``lookup`` that has one row per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], needed: str = "true") -> DataFrame:
+    """Left-join ``lookup``, which has one row per key. Rows that fail the SQL test ``needed`` may go without.
 
     A lookup within the session's broadcast limit is broadcast. Of a larger one only the entries of the
-    ``HOT_KEYS`` busiest keys are; the rows that they serve, and those with a null key, then cross the
-    shuffle under a salt instead of piling up in one partition. The busiest keys come from the lookup's
-    ``DEMAND`` column or, without one, from counting ``rows``.
+    ``HOT_KEYS`` busiest keys are. The rows that they serve, and those that need or can have no match, then
+    cross the shuffle under a salt instead of piling up in one partition. The busiest keys come from the
+    lookup's ``DEMAND`` column or, without one, from counting ``rows``.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.drop(DEMAND)), keys, "left")
 
-    values = F.struct(*(quoted(name) for name in lookup.columns if name not in (*keys, DEMAND)))
-    hot = _hot_entries(rows, lookup, keys).select(*keys, values.alias("_hot"))
+    entry = F.struct(*(quoted(name) for name in lookup.columns if name not in (*keys, DEMAND)))
+    hot = _hot_entries(rows.where(needed), lookup, keys).select(*keys, entry.alias("_hot"))
     # The salt goes inside a struct with the keys; on its own, the optimizer would fold it out of the join.
-    cold = lookup.select(F.struct(*keys, F.expr("-1 AS _salt")).alias("_slot"), values.alias("_cold"))
-    settled = " OR ".join(["_hot IS NOT NULL", *(f"{quoted(key)} IS NULL" for key in keys)])
+    cold = lookup.select(F.struct(*keys, F.expr("-1 AS _salt")).alias("_slot"), entry.alias("_cold"))
+    waiting = f"_hot IS NULL AND ({needed}) AND NOT {any_null(keys)}"
     return (
         rows.join(F.broadcast(hot), keys, "left")
-        .withColumn("_slot", F.struct(*keys, F.expr(f"IF({settled}, spark_partition_id(), -1) AS _salt")))
+        .withColumn("_slot", F.struct(*keys, F.expr(f"IF({waiting}, -1, spark_partition_id()) AS _salt")))
         .join(cold, "_slot", "left")
         .withColumn("_entry", F.coalesce("_hot", "_cold"))
         .select(*map(quoted, rows.columns), "_entry.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import ColumnOrName, quoted
 from forecourt.functions.text import WORD_BOUNDARY, leftmost_term
 from forecourt.operators.batches import map_values
-from forecourt.operators.lookups import DEMAND, join_lookup
+from forecourt.operators.lookups import DEMAND, demand, join_lookup
 from forecourt.validation import require_choice
 from forecourt.workspace import materialize
 
@@ -21,7 +21,7 @@ SCORERS = ("matching_blocks", "levenshtein")
 def find_terms(
     rows: DataFrame, text: str, dictionary: DataFrame, output: str, max_pattern_terms: int = MAX_PATTERN_TERMS
 ) -> DataFrame:
-    """Add ``output``: the leftmost ``term`` of ``dictionary`` that stands between word boundaries in ``text``.
+    """Add ``output``: the leftmost ``term`` of ``dictionary`` that ``text`` has between word boundaries.
 
     At one position the term of the lowest ``priority`` wins.
     """
@@ -34,7 +34,7 @@ def find_terms(
     pieces = F.regexp_extract_all(text, F.lit(f"(?s){WORD_BOUNDARY}.+?{WORD_BOUNDARY}"), 0)
     phrases = (
         rows.groupBy(text)
-        .agg(F.expr(f"count(*) AS {DEMAND}"))
+        .agg(demand())
         .withColumn("pieces", pieces)
         .selectExpr("*", "posexplode(pieces) AS (start, piece)")
         .selectExpr("*", f"explode(sequence(1, least({longest}, size(pieces) - start))) AS taken")
@@ -54,9 +54,11 @@ def containing(needles: DataFrame, needle: str, names: DataFrame, name: str, key
     needles = needles.select(key, needle).dropna().distinct()
     lengths = needles.groupBy(key).agg(F.collect_set(F.length(needle)).alias("_lengths"))
     text = quoted(name)
-    pieces = f"transform(sequence(1, length({text}) - _length + 1), start -> substring({text}, start, _length))"
+    pieces = (
+        f"transform(sequence(1, length({text}) - _length + 1), start -> substring({text}, start, _length))"
+    )
     return (
-        names.join(lengths, key)
+        join_lookup(names, lengths, [key])
         .selectExpr(*map(quoted, names.columns), "explode(_lengths) AS _length")
         .where(f"_length <= length({text})")
         .selectExpr(*map(quoted, names.columns), f"explode(array_distinct({pieces})) AS {quoted(needle)}")
@@ -93,6 +95,7 @@ def closest(text: ColumnOrName, candidates: ColumnOrName, scorer: str = "matchin
 
     def scored(candidate: Column) -> Column:
         longer = F.greatest(F.length(text), F.length(candidate), F.lit(1))
-        return F.struct((1 - F.levenshtein(text, candidate) / longer).alias("score"), candidate.alias("candidate"))
+        score = 1 - F.levenshtein(text, candidate) / longer
+        return F.struct(score.alias("score"), candidate.alias("candidate"))
 
     return F.when(F.isnotnull(text), F.array_max(F.transform(candidates, scored)))

@@ -10,24 +10,25 @@ A task never holds more than one shard of a cell's donors and one chunk of the q
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal, quoted
+from forecourt.functions.sql import any_null, array_of, double_literal, finite_or, named, quoted
 from forecourt.operators.batches import to_matrix
-from forecourt.operators.boxes import Boxes, Cuts, DonorBlock, cut
+from forecourt.operators.boxes import Boxes, Cuts, DonorBlock, Extents, cut
 from forecourt.operators.impute import fill
-from forecourt.operators.lookups import DEMAND, fits_broadcast, join_lookup
-from forecourt.operators.reshape import small_table
+from forecourt.operators.lookups import DEMAND, demand, fits_broadcast, join_lookup
+from forecourt.operators.reshape import small_table, union_all
 from forecourt.operators.statistics import overall_statistics
 from forecourt.steps import Fitter, Step
-from forecourt.workspace import in_parallel, materialize, materialize_counted, task_count
+from forecourt.workspace import in_parallel, materialize, task_count
 
 CELL_ROWS = 100_000
 # The cuts are placed by a sample of so many donors per cell. These two bound it and the boxes sent to tasks.
@@ -35,32 +36,48 @@ MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 # A cell may grow to so many times its intended size before it is sharded.
 SHARD_FACTOR = 8
-MIN_CHUNK_ROWS = 2_000
+MIN_CHUNK_ROWS = 1_000
 MAX_CHUNK_ROWS = 200_000
 
 # Equal points are recognised by a 128-bit fingerprint, which is far cheaper to sort and join than the point.
-_FINGERPRINT = ["_print_0", "_print_1"]
+_FINGERPRINT = ["_hash_0", "_hash_1"]
 _ASKER = [*_FINGERPRINT, DEMAND]
+_QUERY = f"_hash_0 long, _hash_1 long, {DEMAND} long, point array<double>, target int, radius double"
 _FINDS = "array<struct<target: int, distance: double, donor_id: bigint, value: double>>"
-_QUERY = f"_print_0 long, _print_1 long, {DEMAND} long, point array<double>, target int, radius double, cell int"
+
+Rows = pa.RecordBatch | pa.Table
 
 
 def _point(entries: Sequence[str]) -> str:
     """SQL for the array of ``entries``, with NaN for gaps and for infinite values, which have no distance."""
-    values = (f"IF(abs({name}) < double('inf'), double({name}), double('nan'))" for name in map(quoted, entries))
-    return f"array({', '.join(values)})"
+    return array_of(finite_or(name, math.nan) for name in entries)
 
 
 def _fingerprint(*parts: str) -> list[str]:
     return [f"xxhash64({half}, {', '.join(parts)}) AS {name}" for half, name in enumerate(_FINGERPRINT)]
 
 
-def _with_cell(rows: pa.RecordBatch | pa.Table, cells: np.ndarray) -> pa.RecordBatch | pa.Table:
+def _with_cell(rows: Rows, cells: np.ndarray) -> Rows:
     return rows.append_column("cell", pa.array(cells, pa.int32()))
 
 
+class _Placed(NamedTuple):
+    """A table with the column ``cell``, and its number of rows in each."""
+
+    rows: DataFrame
+    sizes: Mapping[int, int]
+
+    @classmethod
+    def counted(cls, rows: DataFrame) -> "_Placed":
+        return cls(rows, dict(rows.groupBy("cell").count().collect()))
+
+    @classmethod
+    def in_one_cell(cls, rows: DataFrame, size: int) -> "_Placed":
+        return cls(rows.selectExpr("*", "0 AS cell"), {0: size})
+
+
 @dataclass(frozen=True)
-class _Search:
+class _TaskSearch:
     """The part of the search that runs in tasks. With ``cells``, queries are also routed between them."""
 
     entries: int
@@ -75,22 +92,29 @@ class _Search:
 
     def send_home(self, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in queries:
-            yield _with_cell(batch, self.cells.home(*self._asked(batch), self.count))
+            yield _with_cell(batch, self.cells.home(*self._points_and_targets(batch), self.count))
 
-    def in_block(self, queries: pa.Table, donors: pa.Table) -> pa.Table:
+    def search_block(self, queries: pa.Table, donors: pa.Table) -> pa.Table:
         """A row of ``finds`` for each query that has any, and a new query for each cell left to search."""
         lent, ids = to_matrix(donors["point"], self.entries), donors["donor_id"].to_numpy()
-        (points, targets), radii = self._asked(queries), queries["radius"].to_numpy()
+        points, targets = self._points_and_targets(queries)
         distances, rows = np.full((len(points), 1), np.inf), np.zeros((len(points), 1), dtype=int)
         if len(points) and len(lent):
-            distances, rows = DonorBlock(lent, ids, self.width).nearest(points, targets, radii, self.count, self.reach)
+            block, radii = DonorBlock(lent, ids, self.width), queries["radius"].to_numpy()
+            distances, rows = block.nearest(points, targets, radii, self.count, self.reach)
 
         who, place = np.nonzero(np.isfinite(distances))
-        chosen = rows[who, place]
-        fields = {"target": targets[who], "distance": distances[who, place], "donor_id": ids[chosen], "value": lent[chosen, targets[who]]}
+        finds = pa.record_batch(
+            {
+                "target": targets[who],
+                "distance": distances[who, place],
+                "donor_id": ids[rows[who, place]],
+                "value": lent[rows[who, place], targets[who]],
+            }
+        )
         answered, starts = np.unique(who, return_index=True)
-        finds = pa.ListArray.from_arrays(np.append(starts, len(who)).astype(np.int32), pa.record_batch(fields).to_struct_array())
-        found = queries.select(_ASKER).take(answered).append_column("finds", finds)
+        lists = pa.ListArray.from_arrays(np.append(starts, len(who)), finds.to_struct_array())
+        found = queries.select(_ASKER).take(answered).append_column("finds", lists)
         return pa.concat_tables([self._send_on(queries, distances[:, -1]), found], promote_options="default")
 
     def _send_on(self, queries: pa.Table, radii: np.ndarray) -> pa.Table:
@@ -98,14 +122,15 @@ class _Search:
         if self.cells:
             # A query that is searching several shards of its home is sent on by the first alone.
             radii = np.where(queries["copy"].to_numpy() == 0, radii, -1.0)
-            who, cells, _ = self.cells.reachable(*self._asked(queries), radii * self.reach)
+            who, cells, _ = self.cells.reachable(*self._points_and_targets(queries), radii * self.reach)
             away = cells != queries["cell"].to_numpy()[who]
             who, cells = who[away], cells[away]
         onward = queries.select([*_ASKER, "point", "target"]).take(who)
         return _with_cell(onward.append_column("radius", pa.array(radii[who])), cells)
 
-    def _asked(self, queries: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return to_matrix(queries["point"], self.entries)[:, : self.width].copy(), queries["target"].to_numpy()
+    def _points_and_targets(self, queries: Rows) -> tuple[np.ndarray, np.ndarray]:
+        points = to_matrix(queries["point"], self.entries)[:, : self.width]
+        return np.ascontiguousarray(points), queries["target"].to_numpy()
 
 
 @dataclass
@@ -113,7 +138,6 @@ class DonorPool:
     """The rows that may lend their ``targets`` to the rows that are near them in ``coordinates``."""
 
     table: DataFrame
-    size: int
     coordinates: Sequence[str]
     targets: Sequence[str]
     count: int
@@ -132,16 +156,16 @@ class DonorPool:
         """Keep what a search for ``count`` neighbours can need of ``train``, whose ``key`` is an integer."""
         entries = list(dict.fromkeys([*coordinates, *targets]))
         offers = [f"NOT isnan(point[{entry}])" for entry in range(len(coordinates), len(entries))]
+        copy = f"row_number() OVER (PARTITION BY {', '.join(_FINGERPRINT)} ORDER BY donor_id)"
         # Spark turns the last filter into a limit per group on the map side, before the shuffle.
         donors = (
             train.dropna("all", subset=list(targets))
             .selectExpr(f"bigint({quoted(key)}) AS donor_id", f"{_point(entries)} AS point")
             .selectExpr("*", *_fingerprint(f"slice(point, 1, {len(coordinates)})", *offers))
-            .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(_FINGERPRINT)} ORDER BY donor_id) AS copy")
+            .selectExpr("donor_id", "point", f"{copy} AS copy")
             .where(f"copy <= {count}")
         )
-        table, size = materialize_counted(donors.select("donor_id", "point"), "donors")
-        return cls(table, size, coordinates, targets, count, cell_rows)
+        return cls(materialize(donors.drop("copy"), "donors"), coordinates, targets, count, cell_rows)
 
     @property
     def entries(self) -> list[str]:
@@ -162,107 +186,125 @@ class DonorPool:
         ``slack`` above 1 fewer donors are looked at, and the root of the farthest distance found is at most
         ``slack`` times the least possible.
         """
-        has_gap = " OR ".join(f"{quoted(name)} IS NULL" for name in self.targets)
+        has_gap = any_null(self.targets)
         marked = rows.selectExpr("*", f"IF({has_gap}, {_point(self.entries)}, NULL) AS point")
         marked = marked.selectExpr("*", *_fingerprint("point"))
-        targets = ", ".join(str(self.entries.index(name)) for name in self.targets)
-        queries = (
-            marked.where(has_gap)
-            .groupBy(*_FINGERPRINT)
-            .agg(F.expr(f"count(*) AS {DEMAND}"), F.expr("first(point) AS point"))
-            .selectExpr("*", f"explode(array({targets})) AS target", "double('inf') AS radius")
-            .where("isnan(point[target])")
+        queries, donors = in_parallel(
+            rows.sparkSession,
+            [
+                lambda: self._distinct_queries(marked.where(has_gap)),
+                lambda: _Placed.in_one_cell(self.table, self.table.count()),
+            ],
         )
-        queries, asked = materialize_counted(queries, "neighbour-queries")
-        if not asked or not self.size:
+        if not queries.sizes[0] or not donors.sizes[0]:
             nothing = f"CAST(NULL AS struct<means: map<int, double>, finds: map<int, {_FINDS}>>)"
-            return rows.withColumn("neighbours", F.expr(nothing))
+            return rows.selectExpr("*", f"{nothing} AS neighbours")
 
-        search = _Search(len(self.entries), len(self.coordinates), self.count, 1 / slack**2)
-        answers = materialize(self._merge(self._search(queries, asked, search), with_finds), "neighbours")
+        search = _TaskSearch(len(self.entries), len(self.coordinates), self.count, reach=1 / slack**2)
+        if donors.sizes[0] <= self.cell_rows:
+            found = self._ask(queries, donors, search)
+        else:
+            found = self._ask_across_cells(queries.rows.drop("cell"), donors.sizes[0], search)
+        answers = materialize(self._nearest_finds(found, with_finds), "neighbours")
         if fits_broadcast(answers):
             answered = join_lookup(marked, answers, _FINGERPRINT)
         else:
-            answered = join_lookup(marked.where(has_gap), answers, _FINGERPRINT)
-            answered = answered.unionByName(rows.where(f"NOT ({has_gap})"), allowMissingColumns=True)
+            incomplete = join_lookup(marked.where(has_gap), answers, _FINGERPRINT)
+            answered = union_all([incomplete, rows.where(f"NOT {has_gap}")])
         return answered.selectExpr(*map(quoted, rows.columns), "neighbours")
 
-    def _search(self, queries: DataFrame, asked: int, search: _Search) -> DataFrame:
-        if self.size <= self.cell_rows:
-            queries, donors = (side.selectExpr("*", "0 AS cell") for side in (queries, self.table))
-            return self._ask(queries, {0: asked}, donors, {0: self.size}, search)
-
-        donors, cells, supply = self._cut_into_cells(search)
-        routing = replace(search, cells=cells)
-        homed = materialize(queries.mapInArrow(routing.send_home, _QUERY), "home-queries")
-        at_home = materialize(self._ask(homed, _rows_per_cell(homed), donors, supply, routing), "home-finds")
-        onward = at_home.where("cell IS NOT NULL").drop("finds")
-        return at_home.where("cell IS NULL").union(self._ask(onward, _rows_per_cell(onward), donors, supply, search))
-
-    def _cut_into_cells(self, search: _Search) -> tuple[DataFrame, Boxes, dict[int, int]]:
-        """The donors with their ``cell``, the cells' exact boxes, and the number of donors in each."""
-        wanted = min(math.ceil(self.size / self.cell_rows), MAX_CELLS) * SAMPLE_PER_CELL
-        sample = self.table.select("point").sample(fraction=min(wanted / self.size, 1.0), seed=0).limit(2 * wanted)
-        sample = to_matrix(sample.toArrow().column(0), search.entries)[:, : search.width]
-        cuts = cut(sample, SAMPLE_PER_CELL, sampled=True)
-        placed = self.table.mapInArrow(partial(search.place, cuts), "donor_id long, point array<double>, cell int")
-        placed = materialize(placed, "donor-cells")
+    def _distinct_queries(self, incomplete: DataFrame) -> _Placed:
+        targets = array_of(str(self.entries.index(name)) for name in self.targets)
+        queries = (
+            incomplete.groupBy(*_FINGERPRINT)
+            .agg(demand(), *named(point="first(point)"))
+            .selectExpr("*", f"explode({targets}) AS target", "double('inf') AS radius")
+            .where("isnan(point[target])")
+        )
+        queries = materialize(queries, "neighbour-queries")
+        return _Placed.in_one_cell(queries, queries.count())
+
+    def _ask_across_cells(self, queries: DataFrame, donor_count: int, search: _TaskSearch) -> DataFrame:
+        donors, boxes = self._cut_into_cells(donor_count, search)
+        routing = replace(search, cells=boxes)
+        homed = materialize(queries.mapInArrow(routing.send_home, f"{_QUERY}, cell int"), "home-queries")
+        at_home = materialize(self._ask(_Placed.counted(homed), donors, routing), "home-finds")
+        sent_on = _Placed.counted(at_home.where("cell IS NOT NULL").drop("finds"))
+        return at_home.where("cell IS NULL").union(self._ask(sent_on, donors, search))
+
+    def _cut_into_cells(self, donor_count: int, search: _TaskSearch) -> tuple[_Placed, Boxes]:
+        """The donors in cells, and the cells' exact boxes. The sample decides only where the cuts fall."""
+        wanted = min(math.ceil(donor_count / self.cell_rows), MAX_CELLS) * SAMPLE_PER_CELL
+        sample = self.table.sample(fraction=min(wanted / donor_count, 1.0), seed=0).limit(2 * wanted)
+        points = to_matrix(sample.toArrow()["point"], search.entries)[:, : search.width]
+        cuts = cut(points, SAMPLE_PER_CELL, sampled=True)
+        schema = "donor_id long, point array<double>, cell int"
+        placed = materialize(self.table.mapInArrow(partial(search.place, cuts), schema), "donor-cells")
 
         # NaN is the greatest double to Spark, so the maximum of an entry with gaps is NaN.
-        aggregates = ("min(value)", "max(value)", "sum(nanvl(value, 0))", "count_if(NOT isnan(value))", "count(*)")
+        aggregates = named(
+            low="min(value)",
+            high="max(value)",
+            total="sum(nanvl(value, 0))",
+            known="count_if(NOT isnan(value))",
+            size="count(*)",
+        )
         measured = (
             placed.selectExpr("cell", "posexplode(point) AS (entry, value)")
             .groupBy("cell", "entry")
-            .agg(*map(F.expr, aggregates))
+            .agg(*aggregates)
             .toArrow()
-            .sort_by([("cell", "ascending"), ("entry", "ascending")])
+            .to_pandas()
+            .pivot(index="cell", columns="entry")
         )
-        cells, _, *summaries, sizes = (column.to_numpy().reshape(-1, search.entries) for column in measured.columns)
-        boxes = Boxes.from_leaves(cuts, search.width, cells[:, 0], *summaries)
-        return placed, boxes, dict(zip(cells[:, 0].tolist(), sizes[:, 0].tolist()))
-
-    def _ask(
-        self, queries: DataFrame, demand: dict[int, int], donors: DataFrame, supply: dict[int, int], search: _Search
-    ) -> DataFrame:
-        """Search each query's ``cell``, in one block of work per shard of donors and chunk of queries."""
-        spark = queries.sparkSession
-        even_share = math.ceil(sum(demand.values()) / spark.sparkContext.defaultParallelism)
+        extents = Extents(*(measured[name].to_numpy() for name in Extents._fields))
+        boxes = Boxes.from_leaves(cuts, search.width, measured.index.to_numpy(), extents)
+        return _Placed(placed, measured["size", 0].to_dict()), boxes
+
+    def _ask(self, queries: _Placed, donors: _Placed, search: _TaskSearch) -> DataFrame:
+        """Search each query's cell, in one block of work per shard of donors and chunk of queries."""
+        spark = queries.rows.sparkSession
+        even_share = math.ceil(sum(queries.sizes.values()) / spark.sparkContext.defaultParallelism)
         chunk_rows = min(max(even_share, MIN_CHUNK_ROWS), MAX_CHUNK_ROWS)
-        layout, blocks = [], 0
-        for cell in sorted(demand, key=demand.get, reverse=True):
-            shards = math.ceil(supply[cell] / (SHARD_FACTOR * self.cell_rows))
-            chunks = math.ceil(demand[cell] / chunk_rows)
-            layout.append((cell, blocks, shards, chunks))
+        cells, blocks = [], 0
+        for cell in sorted(queries.sizes, key=queries.sizes.get, reverse=True):
+            shards = math.ceil(donors.sizes[cell] / (SHARD_FACTOR * self.cell_rows))
+            chunks = math.ceil(queries.sizes[cell] / chunk_rows)
+            cells.append((cell, blocks, shards, chunks))
             blocks += shards * chunks
-        layout = F.broadcast(small_table(spark, layout, "cell int, first_block int, shards int, chunks int"))
+        layout = F.broadcast(small_table(spark, cells, "cell int, first_block int, shards int, chunks int"))
         tasks = max(min(blocks, 4 * task_count(spark)), 1)
 
         def in_blocks(rows: DataFrame, copies: str, shard: str, chunk: str) -> GroupedData:
-            copied = rows.join(layout, "cell").selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
-            block = f"int(first_block + {shard} * chunks + {chunk}) AS block"
-            return copied.selectExpr(*rows.columns, "copy", block).repartitionById(tasks, "block").groupBy("block")
-
-        asking = in_blocks(queries, "shards", "copy", f"pmod({_FINGERPRINT[0]}, chunks)")
-        lending = in_blocks(donors, "chunks", "pmod(xxhash64(donor_id), shards)", "copy")
-        return asking.cogroup(lending).applyInArrow(lambda asks, lends: search.in_block(asks, lends), f"{_QUERY}, finds {_FINDS}")
-
-    def _merge(self, found: DataFrame, with_finds: bool) -> DataFrame:
+            return (
+                rows.join(layout, "cell")
+                .selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
+                .selectExpr(*rows.columns, "copy", f"int(first_block + {shard} * chunks + {chunk}) AS block")
+                .repartitionById(tasks, "block")
+                .groupBy("block")
+            )
+
+        def search_block(own_queries: pa.Table, own_donors: pa.Table) -> pa.Table:
+            return search.search_block(own_queries, own_donors)
+
+        asking = in_blocks(queries.rows, "shards", shard="copy", chunk=f"pmod({_FINGERPRINT[0]}, chunks)")
+        lending = in_blocks(donors.rows, "chunks", shard="pmod(xxhash64(donor_id), shards)", chunk="copy")
+        return asking.cogroup(lending).applyInArrow(search_block, f"{_QUERY}, cell int, finds {_FINDS}")
+
+    def _nearest_finds(self, found: DataFrame, with_finds: bool) -> DataFrame:
         """Keep each point's nearest finds per target. It has at most ``count`` per block that it searched."""
-        nearest = f"target -> struct(target, slice(filter(pooled, find -> find.target = target), 1, {self.count}))"
-        mean = "(target, own) -> aggregate(own.value, 0D, (total, value) -> total + value) / size(own)"
-        parts = [f"transform_values(finds, {mean}) AS means", *(["finds"] if with_finds else [])]
+        nearest = f"slice(filter(pooled, find -> find.target = target), 1, {self.count})"
+        finds = f"map_from_entries(transform(array_distinct(pooled.target), target -> (target, {nearest})))"
+        mean = "aggregate(own.value, 0D, (total, value) -> total + value) / size(own)"
+        means = f"transform_values(finds, (target, own) -> {mean}) AS means"
         return (
             found.groupBy(*_ASKER)
-            .agg(F.expr("sort_array(flatten(collect_list(finds))) AS pooled"))
-            .selectExpr(*_ASKER, f"map_from_entries(transform(array_distinct(pooled.target), {nearest})) AS finds")
-            .selectExpr(*_ASKER, f"struct({', '.join(parts)}) AS neighbours")
+            .agg(*named(pooled="sort_array(flatten(collect_list(finds)))"))
+            .selectExpr(*_ASKER, f"{finds} AS finds")
+            .selectExpr(*_ASKER, f"struct({means}{', finds' if with_finds else ''}) AS neighbours")
         )
 
 
-def _rows_per_cell(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("cell").count().collect())
-
-
 @dataclass
 class NeighbourFill(Step):
     """Fills each gap with the mean of its nearest donors or, without any, with the training mean.
@@ -277,7 +319,10 @@ class NeighbourFill(Step):
     keep_finds: bool = False
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        values = {name: f"coalesce({self.pool.mean_for(name)}, {double_literal(mean)})" for name, mean in self.means.items()}
+        values = {
+            name: f"coalesce({self.pool.mean_for(name)}, {double_literal(mean)})"
+            for name, mean in self.means.items()
+        }
         filled = fill(self.pool.attach(rows, self.slack, self.keep_finds), values, self.source)
         return filled if self.keep_finds else filled.drop("neighbours")
 
@@ -298,12 +343,12 @@ class NeighbourImputer(Fitter):
     cell_rows: int = CELL_ROWS
 
     def _fit(self, train: DataFrame) -> NeighbourFill:
-        coordinates = self.coordinates or self.columns
-        pool, means = in_parallel(
-            train.sparkSession,
-            [
-                lambda: DonorPool.gather(train, self.key, coordinates, self.columns, self.neighbours, self.cell_rows),
-                lambda: overall_statistics(train, self.columns, "mean"),
-            ],
-        )
+        def gather() -> DonorPool:
+            coordinates = self.coordinates or self.columns
+            return DonorPool.gather(
+                train, self.key, coordinates, self.columns, self.neighbours, self.cell_rows
+            )
+
+        average = partial(overall_statistics, train, self.columns, "mean")
+        pool, means = in_parallel(train.sparkSession, [gather, average])
         return NeighbourFill(pool, means, self.slack, self.source)

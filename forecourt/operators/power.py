@@ -6,7 +6,8 @@ training mean of ``s``, its *anchor*, and scaled to slope 1 there. That is an in
 textbook curve, which changes neither skew nor standardised values, and it reduces maximum likelihood to
 finding the exponent of least variance.
 
-All columns and candidates are fitted together in a fixed number of passes, none of which shuffles rows.
+The rows are read once, to count each column's distinct values. All columns and candidates are then fitted
+together in a fixed number of passes over those counts.
 """
 
 import math
@@ -16,13 +17,12 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal, quoted
-from forecourt.operators.batches import sum_batches
-from forecourt.operators.statistics import summarise
+from forecourt.functions.sql import as_double, double_literal, named, with_sql
+from forecourt.operators.batches import counted_values, each_column, sum_batches
 from forecourt.steps import Fitter, Step
 from forecourt.validation import require_choice
+from forecourt.workspace import cached
 
 METHODS = ("log", "sqrt", "box_cox", "yeo_johnson")
 POWER_METHODS = ("box_cox", "yeo_johnson")
@@ -32,12 +32,27 @@ UNCHANGED = "none"
 BOX_COX_SHIFT = 1e-6
 EXPONENT_LIMIT = 20.0
 SKEW_TOLERANCE = 1e-3
-# The likelihood is concave, so each grid narrows the search to the two steps around its best point.
+# The likelihood is concave, so each grid narrows the search to the two steps beside its best point.
 GRID_POINTS = 21
 GRID_PASSES = 3
 
+# What each method does before any power is taken, in SQL and in numpy.
+_FIRST_STEPS = {
+    UNCHANGED: ("{0}", lambda x: x),
+    "log": ("log1p({0})", np.log1p),
+    "sqrt": ("sqrt(IF({0} < 0, 0, {0}))", lambda x: np.sqrt(x.clip(0))),
+    "box_cox": (f"ln({{0}} + {double_literal(BOX_COX_SHIFT)})", lambda x: np.log(x + BOX_COX_SHIFT)),
+    "yeo_johnson": ("signum({0}) * log1p(abs({0}))", lambda x: np.sign(x) * np.log1p(np.abs(x))),
+}
 
-def _grow(rate, s):
+Numbers = float | np.ndarray
+
+
+def _first_step(method: str) -> tuple:
+    return _FIRST_STEPS[method if method in METHODS else UNCHANGED]
+
+
+def _grow(rate: Numbers, s: Numbers) -> np.ndarray:
     """``(exp(rate * s) - 1) / rate``, which tends to ``s`` as the rate vanishes."""
     rate = np.where(rate == 0, 1e-30, rate)
     return np.expm1(rate * s) / rate
@@ -53,131 +68,130 @@ class Curve:
 
     column: str
     method: str
-    anchor: float
+    anchor: float = 0.0
     exponent: float | None = None
     mean: float = 0.0
     deviation: float = 1.0
     skewness: float | None = None
 
-    def centred(self, x: np.ndarray, exponents: np.ndarray) -> np.ndarray:
-        """The curve relative to its anchor, one row per exponent."""
+    def anchored(self, x: np.ndarray, exponents: np.ndarray) -> np.ndarray:
+        """The curve relative to its anchor, with one row per exponent."""
+        s, exponents = _first_step(self.method)[1](x), exponents[:, None]
         if self.method not in POWER_METHODS:
-            plain = {"log": np.log1p, "sqrt": lambda x: np.sqrt(x.clip(0))}.get(self.method, np.asarray)
-            return (plain(x) - self.anchor)[None, :]
-        exponents = exponents[:, None]
+            return (s - self.anchor)[None, :]
         if self.method == "box_cox":
-            return _grow(exponents, np.log(x + BOX_COX_SHIFT) - self.anchor)
-        s = np.sign(x) * np.log1p(np.abs(x))
-        near, far = self._rates(exponents)
+            return _grow(exponents, s - self.anchor)
+        near, far, at_zero, slope = self._sides(exponents)
         values = _grow(near, s - self.anchor)
         beyond = (s < 0) != (self.anchor < 0)
-        values[:, beyond] = _grow(near, -self.anchor) + np.exp(-near * self.anchor) * _grow(far, s[beyond])
+        values[:, beyond] = at_zero + slope * _grow(far, s[beyond])
         return values
 
-    def _rates(self, exponent):
-        """Yeo-Johnson's rates on the anchor's side of zero and on the other."""
-        return (exponent, exponent - 2) if self.anchor >= 0 else (exponent - 2, exponent)
-
     def sql(self, standardised: bool = True) -> str:
         """The transformed column, null outside the domain. Only the power families are ever standardised."""
-        x = quoted(self.column)
+        x, anchor = as_double(self.column), double_literal(self.anchor)
+        s = _first_step(self.method)[0].format(x)
         if self.method not in POWER_METHODS:
-            return {"log": f"log1p({x})", "sqrt": f"sqrt(IF({x} < 0, 0, {x}))"}.get(self.method, f"double({x})")
+            return s
         if not standardised:
-            return replace(self, anchor=0.0, mean=0.0, deviation=1.0).sql()
-        anchor = double_literal(self.anchor)
+            return Curve(self.column, self.method, exponent=self.exponent).sql()
         if self.method == "box_cox":
-            value = _grow_sql(self.exponent, f"ln({x} + {double_literal(BOX_COX_SHIFT)}) - {anchor}")
+            value = _grow_sql(self.exponent, f"{s} - {anchor}")
         else:
-            s, (near, far) = f"signum({x}) * log1p(abs({x}))", self._rates(self.exponent)
-            with np.errstate(over="ignore"):
-                at_zero, slope = _grow(near, -self.anchor), np.exp(-near * self.anchor)
+            near, far, at_zero, slope = self._sides(self.exponent)
             beyond = f"{double_literal(at_zero)} + {double_literal(slope)} * {_grow_sql(far, s)}"
             value = f"IF(({x} < 0) = ({anchor} < 0), {_grow_sql(near, f'{s} - {anchor}')}, {beyond})"
         return f"({value} - {double_literal(self.mean)}) / {double_literal(self.deviation)}"
 
+    def _sides(self, exponent: Numbers) -> tuple[Numbers, ...]:
+        """Yeo-Johnson's rates on the anchor's side of zero and beyond it, and its value and slope at zero."""
+        near, far = (exponent, exponent - 2) if self.anchor >= 0 else (exponent - 2, exponent)
+        with np.errstate(over="ignore"):
+            return near, far, _grow(near, -self.anchor), np.exp(-near * self.anchor)
+
+
+def fit_curves(train: DataFrame, columns: Sequence[str], methods: Sequence[str]) -> list[Curve]:
+    """Fit every method that applies to a column's non-null training values.
+
+    None applies to fewer than two distinct values, and ``POSITIVE_ONLY`` need all values above 0. A name
+    outside ``METHODS`` stands for the unchanged values.
+    """
+    with cached(counted_values(train, columns)) as values:
+        curves = _applicable_curves(values, columns, methods)
+        if not curves:
+            return []
+        exponents = _best_exponents(values, columns, [own for own in curves if own.method in POWER_METHODS])
+        curves = [replace(curve, exponent=exponents.get(curve)) for curve in curves]
+        moments = _moments(values, columns, curves, np.array([[curve.exponent or 0.0] for curve in curves]))
+
+    def measured(curve: Curve, mean: float, variance: float, third: float) -> Curve:
+        if not variance > 0:
+            return curve
+        return replace(curve, mean=mean, deviation=math.sqrt(variance), skewness=third / variance**1.5)
+
+    return [measured(curve, *own) for curve, own in zip(curves, np.hstack(moments).tolist())]
 
-def _power_sums(curves: Sequence[Curve], columns: list[str], grids: np.ndarray, batch: np.ndarray) -> np.ndarray:
-    """Per curve and exponent: the count, and the sums of the values to the powers 1, 2 and 3."""
-    distinct = [np.unique(values[~np.isnan(values)], return_counts=True) for values in batch.T]
-    sums = np.empty((*grids.shape, 4))
+
+def _applicable_curves(values: DataFrame, columns: Sequence[str], methods: Sequence[str]) -> list[Curve]:
+    anchors = {name: f"sum(count * {_first_step(name)[0].format('value')}) / sum(count)" for name in methods}
+    summaries = values.groupBy("column").agg(*named(low="min(value)", high="max(value)", **anchors))
+    return [
+        Curve(columns[summary.column], method, anchor=summary[method])
+        for summary in sorted(summaries.where("low < high").collect())
+        for method in methods
+        if summary.low > 0 or method not in POSITIVE_ONLY
+    ]
+
+
+def _power_sums(
+    curves: list[Curve], columns: Sequence[str], grids: np.ndarray, batch: np.ndarray
+) -> np.ndarray:
+    """Per power 0 to 3, curve and exponent: the sum of the curve's values to that power."""
+    sums = np.zeros((4, *grids.shape))
     with np.errstate(over="ignore", invalid="ignore"):
-        for own, curve, grid in zip(sums, curves, grids):
-            x, counts = distinct[columns.index(curve.column)]
-            values, counts = curve.centred(x, grid), counts.astype(float)
-            squares = values * values
-            own[:, 0] = counts.sum()
-            own[:, 1:] = np.column_stack([values @ counts, squares @ counts, (squares * values) @ counts])
+        for column, x, counts in each_column(batch):
+            for number, curve in enumerate(curves):
+                if curve.column == columns[column]:
+                    values = curve.anchored(x, grids[number])
+                    squares = values * values
+                    sums[0, number] += counts.sum()
+                    sums[1:, number] += [values @ counts, squares @ counts, (squares * values) @ counts]
     return sums
 
 
-def _moments(train: DataFrame, curves: Sequence[Curve], grids: np.ndarray) -> tuple[np.ndarray, ...]:
+def _moments(values: DataFrame, columns: Sequence[str], curves: list[Curve], grids: np.ndarray) -> tuple:
     """Mean, variance and third central moment of every curve at every exponent of its grid."""
-    columns = list(dict.fromkeys(curve.column for curve in curves))
-    sums = sum_batches(train, columns, partial(_power_sums, curves, columns, grids), (*grids.shape, 4))
+    sums = sum_batches(
+        values, values.columns, partial(_power_sums, curves, columns, grids), (4, *grids.shape)
+    )
     with np.errstate(over="ignore", invalid="ignore"):
-        first, second, third = (sums[..., power] / sums[..., 0] for power in (1, 2, 3))
+        first, second, third = sums[1:] / sums[0]
         return first, second - first**2, third - 3 * first * second + 2 * first**3
 
 
-def _best_exponents(train: DataFrame, curves: Sequence[Curve]) -> list[float]:
+def _best_exponents(values: DataFrame, columns: Sequence[str], curves: list[Curve]) -> dict[Curve, float]:
+    if not curves:
+        return {}
     low, high = np.full(len(curves), -EXPONENT_LIMIT), np.full(len(curves), EXPONENT_LIMIT)
-    rows = np.arange(len(curves))
     for _ in range(GRID_PASSES):
         grids = np.linspace(low, high, GRID_POINTS, axis=1)
-        variances = np.nan_to_num(_moments(train, curves, grids)[1], nan=np.inf, neginf=np.inf, posinf=np.inf)
-        best = variances.argmin(axis=1)
-        low, high = grids[rows, np.maximum(best - 1, 0)], grids[rows, np.minimum(best + 1, GRID_POINTS - 1)]
-    return [_lowest_point(grid, variance) for grid, variance in zip(grids, variances)]
+        _, variances, _ = _moments(values, columns, curves, grids)
+        variances = np.where(np.isfinite(variances), variances, np.inf)
+        beside_best = (variances.argmin(axis=1)[:, None] + [-1, 1]).clip(0, GRID_POINTS - 1)
+        low, high = np.take_along_axis(grids, beside_best, axis=1).T
+    return dict(zip(curves, map(_lowest_point, grids, variances)))
 
 
 def _lowest_point(grid: np.ndarray, variances: np.ndarray) -> float:
-    """Where the polynomial through the seven points around the grid's best one is least."""
-    best = variances.argmin()
-    start = min(max(best - 3, 0), len(grid) - 7)
-    grid, variances, best = grid[start : start + 7], variances[start : start + 7], best - start
-    if not np.isfinite(variances).all() or variances[best] <= 0:
-        return float(grid[best])
-    fitted = np.polynomial.Polynomial.fit(grid, np.log(variances / variances[best]), 6)
-    turns = (root.real for root in fitted.deriv().roots() if root.imag == 0 and grid[0] <= root.real <= grid[-1])
-    return float(min([grid[best], *turns], key=fitted))
-
-
-def fit_curves(train: DataFrame, columns: Sequence[str], methods: Sequence[str]) -> list[Curve]:
-    """Fit every method that applies to a column's non-null training values.
-
-    None applies to fewer than two distinct values, and ``POSITIVE_ONLY`` need all values above 0. A name outside
-    ``METHODS`` stands for the unchanged values.
-    """
-    found = summarise(
-        train,
-        columns,
-        low="min({0})",
-        high="max({0})",
-        none="avg({0})",
-        log="avg(log1p({0}))",
-        sqrt="avg(sqrt(IF({0} < 0, 0, {0})))",
-        box_cox=f"avg(ln({{0}} + {double_literal(BOX_COX_SHIFT)}))",
-        yeo_johnson="avg(signum({0}) * log1p(abs({0})))",
-    )
-    curves = [
-        Curve(name, method, anchor=own[method if method in METHODS else UNCHANGED])
-        for name, own in found.items()
-        for method in methods
-        if own.low != own.high and (own.low > 0 or method not in POSITIVE_ONLY)
-    ]
-    if powers := [curve for curve in curves if curve.method in POWER_METHODS]:
-        exponents = dict(zip(powers, _best_exponents(train, powers)))
-        curves = [replace(curve, exponent=exponents.get(curve)) for curve in curves]
-    if not curves:
-        return []
-    moments = _moments(train, curves, np.array([[curve.exponent or 0.0] for curve in curves]))
-    return [
-        replace(curve, mean=mean, deviation=math.sqrt(variance), skewness=third / variance**1.5)
-        if variance > 0
-        else curve
-        for curve, (mean, variance, third) in zip(curves, np.hstack(moments).tolist())
-    ]
+    """Where the polynomial through the seven points nearest the grid's best one is least."""
+    best, least = grid[variances.argmin()], variances.min()
+    nearby = np.argsort(np.abs(grid - best))[:7]
+    if not np.isfinite(variances[nearby]).all() or least <= 0:
+        return float(best)
+    fitted = np.polynomial.Polynomial.fit(grid[nearby], np.log(variances[nearby] / least), 6)
+    low, high = fitted.domain
+    turns = [root.real for root in fitted.deriv().roots() if root.imag == 0 and low <= root.real <= high]
+    return float(min([best, *turns], key=fitted))
 
 
 def least_skewed(curves: Sequence[Curve]) -> Curve | None:
@@ -189,16 +203,13 @@ def least_skewed(curves: Sequence[Curve]) -> Curve | None:
 
 @dataclass
 class Deskewing(Step):
-    """Writes each curve to its column's name plus ``suffix``."""
+    """Replaces each column by its curve."""
 
     curves: Sequence[Curve]
     standardised: bool = True
-    suffix: str = ""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {curve.column + self.suffix: F.expr(curve.sql(self.standardised)) for curve in self.curves}
-        )
+        return with_sql(rows, {curve.column: curve.sql(self.standardised) for curve in self.curves})
 
 
 @dataclass
@@ -220,7 +231,7 @@ class Deskewer(Fitter):
     def _fit(self, train: DataFrame) -> Deskewing:
         curves = fit_curves(train, self.columns, self.methods)
         chosen = [
-            least_skewed([curve for curve in curves if curve.column == name]) or Curve(name, UNCHANGED, 0.0)
+            least_skewed([curve for curve in curves if curve.column == name]) or Curve(name, UNCHANGED)
             for name in self.columns
         ]
         return Deskewing(chosen, self.standardised)

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import quoted, text_literal
+from forecourt.functions.sql import named, quoted, text_literal
 from forecourt.operators.encode import vocabulary
 from forecourt.operators.impute import source_column
-from forecourt.operators.reshape import melt, small_table, stack
+from forecourt.operators.reshape import melt, small_table, stack, with_every_group
 from forecourt.operators.statistics import SKETCH_ACCURACY
 from forecourt.workspace import materialize
 
@@ -20,10 +20,10 @@ DISTINCT_SKETCH_BITS = 14
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: its type, the row count ``n``, its nulls and its exact number of distinct values."""
-    entries = {}
-    for name, kind in rows.dtypes:
+    kinds, entries = dict(rows.dtypes), {}
+    for name, kind in kinds.items():
         text = f"string({quoted(name)})"
-        short = f"IF(length({text}) < {DIGEST_LENGTH}, {text}, sha2({text}, 256))"
+        short = f"IF(octet_length({text}) < {DIGEST_LENGTH}, {text}, sha2({text}, 256))"
         entries[name] = [quoted(name), "string(NULL)"] if kind == "double" else ["double(NULL)", short]
     counts = (
         stack(rows, [], entries, ["column_name", "number", "text"])
@@ -31,48 +31,51 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         .count()
         .selectExpr("column_name", "count", "number IS NULL AND text IS NULL AS missing")
     )
-    listed = small_table(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
-    summaries = (
-        "max(data_type) AS data_type",
-        "coalesce(sum(count), 0) AS n",
-        "sum(IF(missing, count, 0)) AS null_count",
-        "count_if(NOT missing) AS distinct_count",
+    summaries = named(
+        data_type="max(data_type)",
+        n="coalesce(sum(count), 0)",
+        null_count="sum(IF(missing, count, 0))",
+        distinct_count="count_if(NOT missing)",
     )
-    return counts.unionByName(listed, allowMissingColumns=True).groupBy("column_name").agg(*map(F.expr, summaries))
+    listed = with_every_group(counts, column_name=kinds.keys(), data_type=kinds.values())
+    return listed.groupBy("column_name").agg(*summaries)
 
 
 def sketch_columns(rows: DataFrame) -> DataFrame:
     """Per column: its non-null count, estimated distinct count and, for doubles, estimated quartiles.
 
-    One scan, and only fixed-size sketches are shuffled.
+    One scan, and only sketches of a fixed size are shuffled.
     """
-    sketches, entries = [], {}
-    for name, kind in rows.dtypes:
-        column = quoted(name)
-        distinct = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {DISTINCT_SKETCH_BITS})"
-        quartiles = f"percentile_approx({column}, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY})"
-        quartiles = f"CAST({quartiles if kind == 'double' else 'NULL'} AS array<double>)"
-        sketches.append(f"struct(count({column}) AS n, {distinct} AS sketch, {quartiles} AS quartiles) AS {column}")
-        entries[name] = [f"{column}.n", f"hll_sketch_estimate({column}.sketch)", f"{column}.quartiles"]
-    stacked = stack(rows.selectExpr(*sketches), [], entries, ["column_name", "n", "distinct_estimate", "q"])
-    return stacked.selectExpr("* EXCEPT (q)", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75")
+
+    def sketch(name: str, kind: str) -> str:
+        distinct = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {DISTINCT_SKETCH_BITS})"
+        quartiles = f"percentile_approx({name}, array(0.25, 0.5, 0.75), {SKETCH_ACCURACY})"
+        return (
+            f"struct(count({name}) AS n, hll_sketch_estimate({distinct}) AS distinct_estimate, "
+            f"CAST({quartiles if kind == 'double' else 'NULL'} AS array<double>) AS quartiles) AS {name}"
+        )
+
+    sketches = rows.selectExpr(*(sketch(quoted(name), kind) for name, kind in rows.dtypes))
+    quartiles = (f"value.quartiles[{place}] AS {name}" for place, name in enumerate(("q25", "q50", "q75")))
+    per_column = melt(sketches, rows.columns)
+    return per_column.selectExpr("feature AS column_name", "value.n", "value.distinct_estimate", *quartiles)
 
 
 def gap_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each non-empty subset of ``columns``: rows that lack all of it, and rows that lack exactly it."""
-    pattern = " + ".join(f"IF({quoted(name)} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(columns))
-    names = ", ".join(f"IF(subset & {1 << bit} > 0, {text_literal(name)}, NULL)" for bit, name in enumerate(columns))
+    bits = {name: 1 << place for place, name in enumerate(columns)}
+    pattern = " + ".join(f"IF({quoted(name)} IS NULL, {bit}, 0)" for name, bit in bits.items())
+    members = ", ".join(f"IF(subset & {bit} > 0, {text_literal(name)}, NULL)" for name, bit in bits.items())
+    counts = rows.selectExpr(f"{pattern} AS pattern").groupBy("pattern").count()
+    sums = named(
+        all_null="sum(IF(pattern & subset = subset, count, 0))",
+        only_these="sum(IF(pattern = subset, count, 0))",
+    )
     return (
-        rows.selectExpr(f"{pattern} AS pattern")
-        .groupBy("pattern")
-        .count()
-        .unionByName(rows.sparkSession.sql("SELECT 0 AS pattern, 0L AS count"))
-        .selectExpr("*", f"explode(sequence(1, {2 ** len(columns) - 1})) AS subset")
-        .groupBy(F.expr(f"concat_ws(',', {names}) AS column_set"))
-        .agg(
-            F.expr("sum(IF(pattern & subset = subset, count, 0)) AS all_null"),
-            F.expr("sum(IF(pattern = subset, count, 0)) AS only_these"),
-        )
+        with_every_group(counts, pattern=[0])
+        .selectExpr("*", f"explode(sequence(1, {sum(bits.values())})) AS subset")
+        .groupBy(*named(column_set=f"concat_ws(',', {members})"))
+        .agg(*sums)
     )
 
 
@@ -82,23 +85,23 @@ def gaps_by_stage(rows: DataFrame, by: str, stages: Mapping[str, Sequence[str]])
     ``stages`` lists for each filled column its sources in the order tried, the first being that of the values
     present from the start.
     """
-    order = small_table(
-        rows.sparkSession,
-        [(source_column(name), name, list(sources)) for name, sources in stages.items()],
-        "tracker string, filled string, stages array<string>",
+    listed = [(source_column(name), name, list(sources)) for name, sources in stages.items()]
+    order = small_table(rows.sparkSession, listed, "tracker string, feature string, stages array<string>")
+    sources = melt(rows, [source_column(name) for name in stages], [by]).toDF(by, "tracker", "source")
+    sums = named(
+        n="sum(count)",
+        nulls_before="sum(IF(filled_at >= stage_no, count, 0))",
+        nulls_after="sum(IF(filled_at > stage_no, count, 0))",
     )
-    counts = melt(rows, [source_column(name) for name in stages], [by]).groupBy(by, "feature", "value").count()
     return (
-        counts.join(F.broadcast(order), F.expr("feature = tracker"))
-        .selectExpr("*", "coalesce(nullif(array_position(stages, value), 0) - 1, size(stages)) AS filled_at")
-        .selectExpr(quoted(by), "filled AS feature", "filled_at", "count", "posexplode(stages) AS (stage_no, stage)")
+        sources.groupBy(*sources.columns)
+        .count()
+        .join(F.broadcast(order), "tracker")
+        .selectExpr("*", "coalesce(nullif(array_position(stages, source), 0) - 1, size(stages)) AS filled_at")
+        .selectExpr("*", "posexplode(stages) AS (stage_no, stage)")
         .where("stage_no > 0")
         .groupBy(by, "feature", "stage", "stage_no")
-        .agg(
-            F.expr("sum(count) AS n"),
-            F.expr("sum(IF(filled_at >= stage_no, count, 0)) AS nulls_before"),
-            F.expr("sum(IF(filled_at > stage_no, count, 0)) AS nulls_after"),
-        )
+        .agg(*sums)
     )
 
 
@@ -111,33 +114,34 @@ def cross_counts(rows: DataFrame, first: str, second: str) -> DataFrame:
         .count()
         .withColumn(second, F.explode(values))
         .groupBy(first, second)
-        .agg(F.expr(f"sum(IF(_seen = {quoted(second)}, count, 0)) AS n"))
+        .agg(*named(n=f"sum(IF(_seen = {quoted(second)}, count, 0))"))
     )
 
 
 def group_value_counts(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """How often (``n``) each ``value`` of each ``feature``, null included, occurs under each non-null key."""
-    return melt(rows.dropna(subset=[key]), columns, [key]).groupBy(key, "feature", "value").agg(F.expr("count(*) AS n"))
+    cells = melt(rows.dropna(subset=[key]), columns, [key])
+    return cells.groupBy(key, "feature", "value").agg(*named(n="count(*)"))
 
 
 def group_coverage(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per group and feature: gaps, distinct values and extremes, and whether the group has no value at all."""
-    summaries = (
-        "sum(n) AS n",
-        "sum(IF(value IS NULL, n, 0)) AS null_count",
-        "count(value) AS distinct_count",
-        "min(value) AS lowest",
-        "max(value) AS highest",
-        "count(value) = 0 AS unfillable",
+    """Per group and feature: gaps, distinct values, extremes, and whether it has no value at all."""
+    summaries = named(
+        n="sum(n)",
+        null_count="sum(IF(value IS NULL, n, 0))",
+        distinct_count="count(value)",
+        lowest="min(value)",
+        highest="max(value)",
+        unfillable="count(value) = 0",
     )
-    coverage = group_value_counts(rows, key, columns).groupBy(key, "feature").agg(*map(F.expr, summaries))
-    coverage = materialize(coverage, "coverage")
-    per_feature = coverage.groupBy("feature").agg(F.expr("count_if(unfillable) AS unfillable_groups"))
+    counts = group_value_counts(rows, key, columns)
+    coverage = materialize(counts.groupBy(key, "feature").agg(*summaries), "coverage")
+    per_feature = coverage.groupBy("feature").agg(*named(unfillable_groups="count_if(unfillable)"))
     return coverage.join(F.broadcast(per_feature), "feature").select(*coverage.columns, "unfillable_groups")
 
 
 def group_conflicts(rows: DataFrame, key: str, column: str, at_least: int) -> DataFrame:
-    """Groups with ``at_least`` distinct values of a categorical column: their count, the values and all rows."""
-    summaries = ("count(value) AS value_count", "sort_array(collect_list(value)) AS seen", "sum(n) AS n")
-    groups = group_value_counts(rows, key, [column]).groupBy(key).agg(*map(F.expr, summaries))
+    """Groups with ``at_least`` distinct values of a categorical column, with the values and their size."""
+    summaries = named(value_count="count(value)", seen="sort_array(collect_list(value))", n="sum(n)")
+    groups = group_value_counts(rows, key, [column]).groupBy(key).agg(*summaries)
     return groups.where(f"value_count >= {at_least}")

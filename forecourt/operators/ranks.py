@@ -55,7 +55,9 @@ def running_sums(
     ``order`` must be unique within a group, and weights must not be null.
     """
     so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = _in_ranges(rows, order, by).withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in weights})
+    summed = _in_ranges(rows, order, by).withColumns(
+        {f"{name}_so_far": F.sum(name).over(so_far) for name in weights}
+    )
     return _with_shifts(summed, by, {name: f"sum({name})" for name in weights}).selectExpr(
         *map(quoted, rows.columns),
         *(f"{name}_shift + {name}_so_far - {name} AS {name}_before" for name in weights),
@@ -64,7 +66,7 @@ def running_sums(
 
 
 def with_mean_rank(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the ``rank`` of ``value`` within its group, from 1, equal values sharing the mean of their ranks."""
+    """Add the ``rank`` of ``value`` within its group, from 1; equal values share their mean rank."""
     counts = values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.expr("count(*) AS n"))
     ranks = running_sums(counts, ["value"], ["n"], by)
     ranks = ranks.selectExpr(*by, "value", f"n AS {DEMAND}", "n_before + (n + 1) / 2 AS rank")

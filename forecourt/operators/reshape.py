@@ -40,6 +40,14 @@ def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     )
 
 
+def with_every_group(rows: DataFrame, **keys: Iterable[str | int]) -> DataFrame:
+    """Add a row of nulls for each of the given keys, so that an aggregate also reports the empty groups."""
+    listed = rows.sparkSession.createDataFrame(
+        pa.table({name: list(values) for name, values in keys.items()})
+    )
+    return union_all([rows, listed])
+
+
 def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
     return [name for name in numeric if name not in exclude]

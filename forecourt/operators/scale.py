@@ -7,9 +7,8 @@ from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal, quoted
+from forecourt.functions.sql import double_literal, quoted, with_sql
 from forecourt.operators.batches import map_matrix
 from forecourt.operators.reshape import melt
 from forecourt.operators.statistics import SKETCH_ACCURACY, exact_quantiles, summarise
@@ -30,16 +29,16 @@ class Scaling(Step):
     suffix: str = ""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scaled = {
-            name + self.suffix: f"({quoted(name)} - {double_literal(centre)}) / {double_literal(self.divisors[name])}"
-            for name, centre in self.centres.items()
-        }
-        return rows.withColumns({name: F.expr(value) for name, value in scaled.items()})
+        scaled = {}
+        for name, centre in self.centres.items():
+            centre, divisor = double_literal(centre), double_literal(self.divisors[name])
+            scaled[name + self.suffix] = f"({quoted(name)} - {centre}) / {divisor}"
+        return with_sql(rows, scaled)
 
 
 @dataclass
 class Scaler(Fitter):
-    """Scales by range, by mean and population deviation, or by median and quartiles. A zero spread counts as 1."""
+    """Scales by range, mean and population deviation, or median and quartiles. A spread of 0 becomes 1."""
 
     columns: Sequence[str]
     method: str = "standard"
@@ -53,8 +52,9 @@ class Scaler(Fitter):
         if self.method == "minmax":
             found = summarise(train, self.columns, centre="min({0})", spread="max({0}) - min({0})")
         elif self.method == "standard":
-            # Merging partial means can leave a constant column with a deviation of rounding noise.
-            found = summarise(train, self.columns, centre="avg({0})", spread="IF(min({0}) < max({0}), stddev_pop({0}), 0)")
+            # Merging partial means can leave a constant column with a tiny deviation.
+            deviation = "IF(min({0}) < max({0}), stddev_pop({0}), 0)"
+            found = summarise(train, self.columns, centre="avg({0})", spread=deviation)
         else:
             quartiles = exact_quantiles(melt(train, self.columns), ["feature"], [0.25, 0.5, 0.75])
             quartiles = quartiles.selectExpr("feature", "struct(quantiles[1], quantiles[2] - quantiles[0])")
@@ -92,10 +92,10 @@ class NormalScores(Step):
         knots = [None if own is None else np.array(own) for own in self.knots.values()]
         outputs = {}
         for index, name in enumerate(self.knots):
-            outputs[f"{name}_cdf"] = F.expr(f"_normal[{2 * index}]")
-            outputs[name + self.suffix] = F.expr(f"_normal[{2 * index + 1}]")
+            outputs[f"{name}_cdf"] = f"_normal[{2 * index}]"
+            outputs[name + self.suffix] = f"_normal[{2 * index + 1}]"
         mapped = rows.withColumn("_normal", map_matrix(partial(_shares_and_scores, knots), list(self.knots)))
-        return mapped.withColumns(outputs).drop("_normal")
+        return with_sql(mapped, outputs).drop("_normal")
 
 
 @dataclass

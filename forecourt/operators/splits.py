@@ -35,7 +35,9 @@ def holdout_label(key: str, share: float = HOLDOUT_SHARE, seed: int = SEED) -> C
 def hold_out(rows: DataFrame, key: str, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Move about ``share`` of the rows whose ``split`` is ``train`` to ``val``."""
     split = F.col("split")
-    return rows.withColumn("split", F.when(split == "train", holdout_label(key, share, seed)).otherwise(split))
+    return rows.withColumn(
+        "split", F.when(split == "train", holdout_label(key, share, seed)).otherwise(split)
+    )
 
 
 def sized_holdout_label(rows: DataFrame, key: str, share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
@@ -98,7 +100,9 @@ def _fold_of(count: str) -> str:
 def with_fold(rows: DataFrame, key: str, folds: Folds) -> DataFrame:
     """Add ``fold``, and the row's ``position`` in the order that was cut."""
     stratum, draw = folds.sort_keys(key)
-    ranked = positions(rows.selectExpr("*", f"{stratum} AS _stratum", f"{draw} AS _draw"), ["_draw", key], ["_stratum"])
+    ranked = positions(
+        rows.selectExpr("*", f"{stratum} AS _stratum", f"{draw} AS _draw"), ["_draw", key], ["_stratum"]
+    )
     return ranked.selectExpr(*map(quoted, rows.columns), "position", f"{_fold_of(str(folds.count))} AS fold")
 
 
@@ -106,7 +110,9 @@ def fold_table(rows: DataFrame, key: str, schemes: Mapping[str, Folds]) -> DataF
     """Per key, the columns ``<name>`` (its fold) and ``<name>_position`` of each scheme, from one sort."""
     entries = {name: [str(folds.count), *folds.sort_keys(key)] for name, folds in schemes.items()}
     drawn = stack(rows, [key], entries, ["scheme", "folds", "stratum", "draw"])
-    ranked = positions(drawn, ["draw", key], ["scheme", "stratum"]).withColumn("fold", F.expr(_fold_of("folds")))
+    ranked = positions(drawn, ["draw", key], ["scheme", "stratum"]).withColumn(
+        "fold", F.expr(_fold_of("folds"))
+    )
     picks = (
         F.expr(f"max(IF(scheme = {text_literal(name)}, {value}, NULL)) AS {quoted(name + suffix)}")
         for name in schemes

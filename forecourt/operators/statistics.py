@@ -6,11 +6,11 @@ These count values on the map side instead and keep no such state.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal, quoted, text_literal
-from forecourt.operators.lookups import DEMAND
+from forecourt.functions.sql import array_of, double_literal, named, quoted, text_literal
+from forecourt.operators.lookups import DEMAND, demand
 from forecourt.operators.reshape import melt
 from forecourt.validation import require_choice
 
@@ -25,125 +25,65 @@ _AGGREGATES = {
     "mean": F.avg,
     "approx_median": lambda column: F.percentile_approx(column, 0.5, 1_000),
 }
-STATISTICS = ("median", "mode", *_AGGREGATES)
+_COUNTED = ("median", "mode")
+STATISTICS = (*_COUNTED, *_AGGREGATES)
 
 
 def exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    probabilities: Sequence[float],
-    accuracy: int = SKETCH_ACCURACY,
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Per group, the array ``quantiles`` of the non-null ``value``, interpolated at position p * (n - 1)."""
-    quantiles = F.expr(f"array({', '.join(map(_interpolated, probabilities))}) AS quantiles")
-    return _counted_up(values, keys, probabilities, accuracy).agg(quantiles, F.expr(f"sum(_rows) AS {DEMAND}"))
+    counts = _cumulative_counts(_narrowed(values, keys, probabilities, accuracy), keys)
+    quantiles = array_of(map(_interpolated, probabilities))
+    return counts.groupBy(*keys).agg(*named(quantiles=quantiles), demand("sum(_rows)"))
 
 
-def equal_count_edges(values: DataFrame, keys: Sequence[str], bins: int, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Per group, the ``bins - 1`` ascending values, ``edges``, that cut ``value`` into bins of equal count."""
+def equal_count_edges(
+    values: DataFrame, keys: Sequence[str], bins: int, accuracy: int = SKETCH_ACCURACY
+) -> DataFrame:
+    """Per group, the ``bins - 1`` ascending ``edges`` that cut ``value`` into bins of equal count."""
     cuts = range(1, bins)
-    edges = ", ".join(f"min(IF({bins} * _up_to >= {cut} * _n, value, NULL))" for cut in cuts)
-    return _counted_up(values, keys, [cut / bins for cut in cuts], accuracy).agg(F.expr(f"array({edges}) AS edges"))
-
-
-def equal_count_bin(value: str, edges: str, bins: int) -> Column:
-    """``floor(bins * s / n)``, where ``s`` of the ``n`` values behind ``edges`` are smaller than ``value``."""
-    return F.expr(" + ".join(f"int({value} > {edges}[{edge}])" for edge in range(bins - 1)))
-
+    counts = _cumulative_counts(_narrowed(values, keys, [cut / bins for cut in cuts], accuracy), keys)
+    edges = array_of(f"min(IF({bins} * _up_to >= {cut} * _n, value, NULL))" for cut in cuts)
+    return counts.groupBy(*keys).agg(*named(edges=edges))
 
-def _counted_up(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int) -> GroupedData:
-    """Each group's distinct values, with how many of its ``_n`` are ``_up_to`` them; exact near the quantiles.
 
-    A sketch first brackets each wanted quantile of the large groups. Values outside the brackets are moved
-    to a bracket's edge, which changes no order statistic inside it, so what is left to sort of a large
-    group is about 6 / ``accuracy`` of its rows per quantile.
-    """
-    window = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return (
-        _narrow(values, keys, sorted(probabilities), accuracy)
-        .groupBy(*keys, "value")
-        .agg(F.expr("count(*) AS _rows"), F.expr("count(value) AS _known"))
-        .selectExpr(
-            "*",
-            f"sum(_known) OVER ({window} CURRENT ROW) AS _up_to",
-            f"sum(_known) OVER ({window} UNBOUNDED FOLLOWING) AS _n",
-        )
-        .groupBy(*keys)
-    )
-
-
-def _narrow(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int) -> DataFrame:
-    # The sketch errs by n / accuracy ranks; twice that again covers interpolation once n exceeds accuracy.
-    margin = 3 / accuracy
-    levels = [min(max(p + side * margin, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
-    sketch = f"percentile_approx(value, array({', '.join(map(double_literal, levels))}), {accuracy})"
-    brackets = (
-        values.groupBy(*keys)
-        .agg(F.expr("count(value) AS _n"), F.expr(f"{sketch} AS _edge"))
-        .where(f"_n > {accuracy}")
-        .orderBy(F.desc("_n"), *keys)
-        .limit(NARROWED_GROUPS)
-    )
-    last = len(levels) - 1
-    moves = [
-        "WHEN value < _edge[0] THEN _edge[0]",
-        f"WHEN value > _edge[{last}] THEN _edge[{last}]",
-        *(f"WHEN value > _edge[{i}] AND value < _edge[{i + 1}] THEN _edge[{i}]" for i in range(1, last, 2)),
-    ]
-    joined = values.join(F.broadcast(brackets), list(keys), "left")
-    return joined.selectExpr(*map(quoted, keys), f"CASE {' '.join(moves)} ELSE value END AS value")
-
-
-def _interpolated(probability: float) -> str:
-    position = f"{double_literal(probability)} * (_n - 1)"
-    lower, upper = (f"min(IF(_up_to > {whole}({position}), double(value), NULL))" for whole in ("floor", "ceil"))
-    share = f"max({position} - floor({position}))"
-    return f"IF({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})"
+def equal_count_bin(value: str, edges: str) -> Column:
+    """``floor(bins * s / n)``, where ``s`` of the ``n`` values behind ``edges`` are below ``value``."""
+    return F.expr(_count_below(value, edges))
 
 
 def exact_modes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the smallest of the most frequent non-null ``value``, as ``mode``."""
-    counts = values.groupBy(*keys, "value").agg(F.expr("count(*) AS _rows"), F.expr("count(value) AS _known"))
-    mode = F.expr("min(named_struct('rarity', -_known, 'value', value)).value AS mode")
-    return counts.groupBy(*keys).agg(mode, F.expr(f"sum(_rows) AS {DEMAND}"))
-
-
-def _by_feature(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], statistic: str) -> DataFrame:
-    """The median or mode as one row per group and ``feature``."""
-    values, groups = melt(rows, columns, keys), [*keys, "feature"]
-    if statistic == "mode":
-        return exact_modes(values, groups).withColumnRenamed("mode", "value")
-    return exact_quantiles(values, groups, [0.5]).withColumn("value", F.expr("quantiles[0]"))
+    mode = "min(named_struct('rarity', -_known, 'value', value)).value"
+    return _value_counts(values, keys).groupBy(*keys).agg(*named(mode=mode), demand("sum(_rows)"))
 
 
 def group_statistics(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    statistic: Statistic,
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], statistic: Statistic
 ) -> DataFrame:
     """Per group, the statistic of each column under the column's name, and the group's size as ``DEMAND``."""
     if isinstance(statistic, str):
         require_choice("statistic", statistic, STATISTICS)
-    if statistic in ("median", "mode"):
-        picks = (f"max(IF(feature = {text_literal(name)}, value, NULL)) AS {quoted(name)}" for name in columns)
-        grouped = _by_feature(rows, keys, columns, statistic).groupBy(*keys)
-        return grouped.agg(*map(F.expr, picks), F.expr(f"max({DEMAND}) AS {DEMAND}"))
+    if statistic in _COUNTED:
+        per_feature = _counted_statistic(rows, keys, columns, statistic)
+        picks = {name: f"max(IF(feature = {text_literal(name)}, value, NULL))" for name in columns}
+        return per_feature.groupBy(*keys).agg(*named(**picks), demand(f"max({DEMAND})"))
     aggregate = _AGGREGATES.get(statistic, statistic)
-    aggregates = (aggregate(F.expr(quoted(name))).alias(name) for name in columns)
-    return rows.groupBy(*keys).agg(*aggregates, F.expr(f"count(*) AS {DEMAND}"))
+    aggregates = [aggregate(F.expr(quoted(name))).alias(name) for name in columns]
+    return rows.groupBy(*keys).agg(*aggregates, demand())
 
 
 def overall_statistics(rows: DataFrame, columns: Sequence[str], statistic: Statistic) -> dict:
     """The statistic of each column over all rows; ``None`` for a column without values."""
-    if statistic in ("median", "mode"):
-        found = dict(_by_feature(rows, [], columns, statistic).select("feature", "value").collect())
+    if statistic in _COUNTED:
+        found = dict(_counted_statistic(rows, [], columns, statistic).select("feature", "value").collect())
     else:
         found = group_statistics(rows, [], columns, statistic).first().asDict()
     return {name: found.get(name) for name in columns}
 
 
-def summarise(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> dict:
+def summarise(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> dict[str, Row]:
     """For each column a row of SQL ``aggregates``, in which ``{0}`` stands for the column. One pass."""
 
     def summary(name: str) -> str:
@@ -151,3 +91,80 @@ def summarise(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> dic
         return f"struct({parts}) AS {quoted(name)}"
 
     return rows.selectExpr(*map(summary, columns)).first().asDict()
+
+
+def _counted_statistic(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
+    """The median or mode as ``value``, in one row per group and ``feature``."""
+    values, groups = melt(rows, columns, keys), [*keys, "feature"]
+    if name == "mode":
+        return exact_modes(values, groups).withColumnRenamed("mode", "value")
+    return exact_quantiles(values, groups, [0.5]).selectExpr("*", "quantiles[0] AS value")
+
+
+def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "value").agg(*named(_rows="count(*)", _known="count(value)"))
+
+
+def _cumulative_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's distinct values, with how many of its ``_n`` non-null ones are ``_up_to`` them."""
+    group = ", ".join(map(quoted, keys))
+    window = f"PARTITION BY {group} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return _value_counts(values, keys).selectExpr(
+        "*",
+        f"sum(_known) OVER ({window} CURRENT ROW) AS _up_to",
+        f"sum(_known) OVER ({window} UNBOUNDED FOLLOWING) AS _n",
+    )
+
+
+def _interpolated(probability: float) -> str:
+    position = f"{double_literal(probability)} * (_n - 1)"
+    lower = f"min(IF(_up_to > floor({position}), double(value), NULL))"
+    upper = f"min(IF(_up_to > ceil({position}), double(value), NULL))"
+    share = f"max({position} - floor({position}))"
+    return f"IF({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})"
+
+
+def _narrowed(values: DataFrame, keys: Sequence[str], wanted: Sequence[float], accuracy: int) -> DataFrame:
+    """``values`` with the same quantiles at the probabilities ``wanted``, but few distinct values per group.
+
+    A sketch brackets each wanted quantile of the large groups. Values outside the brackets are moved to a
+    bracket's edge, which changes no order statistic inside it, so what is left to sort of a large group is
+    about 6 / ``accuracy`` of its rows per quantile.
+    """
+    levels = _bracket_levels(wanted, accuracy)
+    sketch = f"percentile_approx(value, {array_of(map(double_literal, levels))}, {accuracy})"
+    brackets = (
+        values.groupBy(*keys)
+        .agg(*named(_n="count(value)", _edges=sketch))
+        .where(f"_n > {accuracy}")
+        .orderBy(F.desc("_n"), *keys)
+        .limit(NARROWED_GROUPS)
+    )
+    # The usual single bracket is spelled out, which keeps the stage in generated code.
+    one_bracket = "int(value > _edges[0]) + int(value > _edges[1])"
+    below = one_bracket if len(levels) == 2 else _count_below("value", "_edges")
+    # Lower and upper edges alternate, so a value with an even number below it lies in no bracket.
+    moved = f"IF(_below % 2 = 0, _edges[least(_below, {len(levels) - 1})], value)"
+    return (
+        values.join(F.broadcast(brackets), list(keys), "left")
+        .selectExpr("*", f"{below} AS _below")
+        .selectExpr(*map(quoted, keys), f"{moved} AS value")
+    )
+
+
+def _bracket_levels(probabilities: Sequence[float], accuracy: int) -> list[float]:
+    """The lower and upper level of a bracket around each probability, with overlapping brackets merged."""
+    # The sketch errs by n / accuracy ranks; twice that again covers interpolation once n exceeds accuracy.
+    margin = 3 / accuracy
+    levels = []
+    for probability in sorted(probabilities):
+        low, high = max(probability - margin, 0.0), min(probability + margin, 1.0)
+        if levels and low <= levels[-1]:
+            levels[-1] = high
+        else:
+            levels += [low, high]
+    return levels
+
+
+def _count_below(value: str, edges: str) -> str:
+    return f"IF({value} IS NULL, NULL, array_size(filter({edges}, edge -> edge < {value})))"

@@ -11,7 +11,7 @@ from forecourt.functions import vehicles
 from forecourt.functions.text import clean_name
 from forecourt.operators.impute import fill
 from forecourt.operators.reshape import melt, numeric_columns
-from forecourt.plans.common import ADVERT, save_tables
+from forecourt.plans.common import ADVERT, save_table
 from forecourt.sources.tables import KEY, LABEL, read_adverts, read_listings, read_table
 from forecourt.workspace import spread
 
@@ -22,9 +22,11 @@ def clean_outliers(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Saves the number of values changed per split and column as ``outlier_counts``.
     """
     flagged = rules.clean_with_flags(read_adverts(spark, data_dir, *SPEC_COLUMNS, "coe"))
-    save_tables(spark, output_dir, {"outlier_counts": rules.count_outliers(flagged, ["split"])})
+    save_table(rules.count_outliers(flagged, ["split"]), output_dir, "outlier_counts")
     nulled = " + ".join(f"int({name}_changed)" for name in SPEC_COLUMNS)
-    return flagged.selectExpr(*ADVERT, *SPEC_COLUMNS, "coe", f"{nulled} AS nulled", "coe_changed AS coe_capped")
+    return flagged.selectExpr(
+        *ADVERT, *SPEC_COLUMNS, "coe", f"{nulled} AS nulled", "coe_changed AS coe_capped"
+    )
 
 
 def extract_make(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def extract_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_name_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise the spelling of makes and models, and count the adverts and raw spellings behind each result."""
+    """Normalise makes and models, and count the adverts and raw spellings behind each result."""
     names = melt(read_listings(spark, data_dir, *MODEL_KEYS), MODEL_KEYS).fillna("")
     return (
         names.groupBy("feature", "value")
@@ -46,22 +48,29 @@ def normalize_name_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_case_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the numeric features and the price of passenger vehicles whose depreciation and price are known."""
+    """Select the numeric columns of the passenger vehicles whose depreciation and price are known."""
     listings = rules.passenger_vehicles(read_listings(spark, data_dir)).dropna(subset=["depreciation", LABEL])
     return listings.select(numeric_columns(listings, exclude=["indicative_price"]))
 
 
 def registration_age_features(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Derive the registration date and its parts, the vehicle's age, its permit months and its age class."""
-    aged = rules.with_age_features(read_adverts(spark, data_dir, "reg_date", "manufactured", "category"), as_of)
+    aged = rules.with_age_features(
+        read_adverts(spark, data_dir, "reg_date", "manufactured", "category"), as_of
+    )
     derived = ("reg_year", "reg_month", "months", "manufactured", "car_age", "coe_age_left", "age_range")
     return aged.selectExpr(*ADVERT, "registered AS reg_date", *derived)
 
 
 def road_tax_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each vehicle's road tax from the tariffs. ``tax_floored`` reads the off-peak limit as a minimum."""
-    listings = read_listings(spark, data_dir, KEY, "reg_date", "power", "engine_cap", "fuel_type", "opc_scheme")
-    tariffs = {"power_tariff": vehicles.power_tariff("power"), "capacity_tariff": vehicles.capacity_tariff("engine_cap")}
+    """Compute road tax from the tariffs. ``tax_floored`` reads the off-peak limit as a minimum."""
+    listings = read_listings(
+        spark, data_dir, KEY, "reg_date", "power", "engine_cap", "fuel_type", "opc_scheme"
+    )
+    tariffs = {
+        "power_tariff": vehicles.power_tariff("power"),
+        "capacity_tariff": vehicles.capacity_tariff("engine_cap"),
+    }
     base = vehicles.base_road_tax("fuel_type", *tariffs, "engine_cap", "reg_year")
     return (
         rules.with_registration(listings)
@@ -76,7 +85,9 @@ def road_tax_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fill_dereg_value(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, overwrite: bool = False) -> DataFrame:
+def fill_dereg_value(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, overwrite: bool = False
+) -> DataFrame:
     """Fill missing deregistration refunds from the rebate schedule and the unused share of the permit.
 
     With ``overwrite``, the estimate also replaces what the seller states.
@@ -90,7 +101,9 @@ def fill_dereg_value(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF,
     )
     if overwrite:
         estimated = estimated.withColumn("dereg_value", F.coalesce("estimate", "dereg_value"))
-    return fill(estimated, {"dereg_value": "estimate"}, "rule").select(KEY, "months_left", "rebate", "estimate", "dereg_value")
+    return fill(estimated, {"dereg_value": "estimate"}, "rule").select(
+        KEY, "months_left", "rebate", "estimate", "dereg_value"
+    )
 
 
 def fill_by_fixed_rules(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.adverts import page_chain
 from forecourt.adverts.market import clean_market_values, with_clean_entry
 from forecourt.functions.text import blank_to_null
-from forecourt.plans.common import ADVERT, output_folder
+from forecourt.plans.common import ADVERT, new_output, output_folder
 from forecourt.sources import pages
 from forecourt.sources.stored import UpsertTable, read_or_build
 from forecourt.sources.tables import read_adverts, read_table
@@ -42,7 +42,9 @@ def spec_sheet_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.selectExpr("spec_link", "explode(entries) AS (spec_name, spec_value)")
 
 
-def match_title_to_variant(spark: SparkSession, data_dir: str, *, scorer: str = "matching_blocks") -> DataFrame:
+def match_title_to_variant(
+    spark: SparkSession, data_dir: str, *, scorer: str = "matching_blocks"
+) -> DataFrame:
     """Find the variant of each advert's model whose name is closest to the advert's title."""
     adverts = read_adverts(spark, data_dir, "title")
     coded, models = in_parallel(
@@ -53,21 +55,30 @@ def match_title_to_variant(spark: SparkSession, data_dir: str, *, scorer: str =
         ],
     )
     matched = page_chain.with_closest_variant(coded, models, scorer)
-    return matched.selectExpr(*ADVERT, "coalesce(candidates, 0) AS candidates", "variant", "spec_link", "score")
+    return matched.selectExpr(
+        *ADVERT, "coalesce(candidates, 0) AS candidates", "variant", "spec_link", "score"
+    )
 
 
 def collect_listing_specs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Give every advert the manufacturer's specifications of its closest variant.
 
-    Saves all entries as ``specs``, labelled and unpriced adverts in separate folders, and returns the main ones.
+    Saves all entries as ``specs``, labelled and unpriced adverts in separate folders, and returns the main
+    ones.
     """
+    path = new_output(spark, output_dir, "specs")
     followed = page_chain.follow_pages(read_adverts(spark, data_dir, "title"), *_chain_pages(spark, data_dir))
     specs = followed.select(*ADVERT, "outcome", "car_code", "variant", "spec_link", "entries")
-    path = f"{output_folder(spark, output_dir)}/specs"
     specs.write.partitionBy("split").parquet(path)
-    main = (blank_to_null(F.col("entries")[entry], "unknown").alias(name) for name, entry in KEY_SPECS.items())
+    main = (
+        blank_to_null(F.col("entries")[entry], "unknown").alias(name) for name, entry in KEY_SPECS.items()
+    )
     entry_count = F.expr("array_size(map_keys(entries)) AS entry_count")
-    return spark.read.schema(specs.schema).parquet(path).select(*ADVERT, "outcome", "car_code", "variant", entry_count, *main)
+    return (
+        spark.read.schema(specs.schema)
+        .parquet(path)
+        .select(*ADVERT, "outcome", "car_code", "variant", entry_count, *main)
+    )
 
 
 def resume_emission_collection(
@@ -75,8 +86,8 @@ def resume_emission_collection(
 ) -> DataFrame:
     """Finish an interrupted emission collection, working only on the adverts that have no text yet.
 
-    The results are kept as ``emissions``; run it again with the same ``output_dir`` to carry on. The ``outcome``
-    of an advert that was finished before this run is ``kept``.
+    The results are kept as ``emissions``; run it again with the same ``output_dir`` to carry on. The
+    ``outcome`` of an advert that was finished before this run is ``kept``.
     """
     adverts = read_adverts(spark, data_dir, "title")
     results = UpsertTable(spark, f"{output_folder(spark, output_dir)}/emissions", ADVERT)
@@ -91,8 +102,10 @@ def normalize_market_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_market_values(read_table(spark, data_dir, "market_values"))
 
 
-def build_market_value_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Build the cleaned ``market_values`` from stored price-list pages, unless ``output_dir`` has them already."""
+def build_market_value_table(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Build the cleaned ``market_values`` from stored price lists, unless ``output_dir`` has them."""
 
     def build() -> DataFrame:
         return with_clean_entry(pages.price_lists(read_table(spark, data_dir, "price_pages")))

@@ -3,30 +3,49 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.models.metrics import regression_errors
 from forecourt.operators.impute import Imputer
 from forecourt.operators.reshape import stack
 from forecourt.operators.splits import holdout_label, part
+from forecourt.sources.files import exists
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_listings
 from forecourt.workspace import fresh_path, in_parallel, store
 
 # What identifies a row among the labelled and the unpriced adverts together.
 ADVERT = ("split", KEY)
+ERROR_METRICS = ("rmse", "mse", "mae", "max_error", "r2", "mape")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or fresh_path(spark, "output")
 
 
-def save_tables(spark: SparkSession, output_dir: str | None, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Write each table as Parquet under its name, side by side, and return scans of them."""
+def new_output(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The path of an output. Asking for it up front makes a long job fail at once if it is taken."""
+    path = f"{output_folder(spark, output_dir)}/{name}"
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists, and outputs are never overwritten")
+    return path
+
+
+def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name`` and return a scan of it."""
+    return store(rows, new_output(rows.sparkSession, output_dir, name))
+
+
+def save_tables(
+    spark: SparkSession, output_dir: str | None, tables: Mapping[str, DataFrame]
+) -> list[DataFrame]:
+    """Like ``save_table``, for several tables side by side."""
     folder = output_folder(spark, output_dir)
-    return in_parallel(spark, (partial(store, rows, f"{folder}/{name}") for name, rows in tables.items()))
+    return in_parallel(spark, [partial(save_table, rows, folder, name) for name, rows in tables.items()])
 
 
-def per_feature(adverts: DataFrame, names: Sequence[str], values: Callable[[str], Sequence[str]]) -> DataFrame:
-    """One row per advert and numeric feature, with the SQL expressions ``values(feature)`` under ``names``."""
+def per_feature(adverts: DataFrame, names: Sequence[str], values: Callable[[str], list[str]]) -> DataFrame:
+    """One row per advert and numeric feature, with the SQL ``values(feature)`` under ``names``."""
     return stack(adverts, ADVERT, {name: values(name) for name in NUMERIC_FEATURES}, ["feature", *names])
 
 
@@ -37,6 +56,16 @@ def complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_listings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """The adverts with a price, split into ``train`` and ``val``, with gaps filled by the training median."""
-    priced = read_listings(spark, data_dir, KEY, *NUMERIC_FEATURES, LABEL, *extra).where(f"{LABEL} IS NOT NULL")
-    rows = priced.withColumn("split", holdout_label(KEY))
+    listings = read_listings(spark, data_dir, KEY, *NUMERIC_FEATURES, LABEL, *extra)
+    rows = listings.dropna(subset=[LABEL]).withColumn("split", holdout_label(KEY))
     return Imputer(NUMERIC_FEATURES, "median", default=0.0).fit(part(rows, "train")).transform(rows)
+
+
+def errors_by_split(model: Transformer, rows: DataFrame) -> DataFrame:
+    return regression_errors(model.transform(rows), LABEL, ["split"], ["n", *ERROR_METRICS])
+
+
+def split_errors(errors: DataFrame) -> dict[str, dict]:
+    """The result of ``errors_by_split`` for ``train`` and ``val``. A split without rows has no errors."""
+    nothing = {"n": 0, **dict.fromkeys(ERROR_METRICS)}
+    return {"train": nothing, "val": nothing} | {row["split"]: row.asDict() for row in errors.collect()}

@@ -1,14 +1,13 @@
-"""Encoding, scaling and reshaping features. Everything is fitted on the labelled adverts and applied to all."""
+"""Encoding, scaling and reshaping features, fitted on the labelled adverts and applied to all."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.adverts.recipes import TAG_INDICATORS, TYPE_INDICATORS
 from forecourt.adverts.rules import with_type_group
-from forecourt.functions.sql import double_literal, quoted, text_literal
+from forecourt.functions.sql import double_literal, quoted, text_literal, with_sql
 from forecourt.functions.text import split_tags
 from forecourt.operators.distributions import histograms
 from forecourt.operators.encode import OneHotEncoder, OrdinalEncoder, TagEncoder
@@ -17,22 +16,19 @@ from forecourt.operators.reshape import small_table
 from forecourt.operators.scale import SCALINGS, QuantileNormalizer, Scaler
 from forecourt.operators.splits import part
 from forecourt.operators.statistics import summarise
-from forecourt.plans.common import ADVERT, per_feature, save_tables
+from forecourt.plans.common import ADVERT, per_feature, save_table, save_tables
 from forecourt.sources.tables import LABEL, NUMERIC_FEATURES, read_adverts, read_listings
-from forecourt.steps import Chain, Fitter
-from forecourt.workspace import in_parallel, spread
+from forecourt.steps import Chain, fit_side_by_side
+from forecourt.workspace import spread
 
 COMPARED_METHODS = ("original", *METHODS)
 
 
-def _fit_side_by_side(adverts: DataFrame, fitters: Sequence[Fitter]) -> Chain:
-    return Chain(in_parallel(adverts.sparkSession, (partial(own.fit, part(adverts, "train")) for own in fitters)))
-
-
 def encode_vehicle_type(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Encode the vehicle type, its condensed group and the transmission.
 
-    Saves the named indicator columns as ``encoded``, and transmissions without a code as ``unseen_transmissions``.
+    Saves the named indicator columns as ``encoded``, and the transmissions that training lacks as
+    ``unseen_transmissions``. Returns each set of indicators as one text of zeros and ones.
     """
     adverts = with_type_group(read_adverts(spark, data_dir, "type_of_vehicle", "transmission"))
     encoders = [
@@ -40,13 +36,14 @@ def encode_vehicle_type(spark: SparkSession, data_dir: str, *, output_dir: str |
         OneHotEncoder("type_group", "group"),
         OrdinalEncoder("transmission", "transmission_code"),
     ]
-    fitted = _fit_side_by_side(adverts, encoders)
-    types, groups, transmissions = fitted.steps
-    tables = {"encoded": fitted.transform(adverts), "unseen_transmissions": transmissions.unseen(adverts)}
-    encoded, _ = save_tables(spark, output_dir, tables)
-    return encoded.select(
-        *ADVERT, types.bits().alias("type_bits"), "type_group", groups.bits().alias("group_bits"), "transmission_code"
-    )
+    types, groups, transmissions = fit_side_by_side(encoders, part(adverts, "train"))
+    outputs = {
+        "encoded": Chain([types, groups, transmissions]).transform(adverts),
+        "unseen_transmissions": transmissions.unseen(adverts),
+    }
+    encoded, _ = save_tables(spark, output_dir, outputs)
+    bits = encoded.withColumns({"type_bits": types.bits(), "group_bits": groups.bits()})
+    return bits.select(*ADVERT, "type_bits", "type_group", "group_bits", "transmission_code")
 
 
 def encode_category_tags(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -54,95 +51,100 @@ def encode_category_tags(spark: SparkSession, data_dir: str, *, output_dir: str
     adverts = read_adverts(spark, data_dir, "category")
     tags = TagEncoder("category", "tag", TAG_INDICATORS).fit(part(adverts, "train"))
     counted = tags.transform(adverts).withColumn("all_tags", F.size(split_tags("category")))
-    (encoded,) = save_tables(spark, output_dir, {"tags": counted})
-    known = " + ".join(["0", *map(quoted, tags.names)])
-    return encoded.withColumn("tag_bits", tags.bits()).selectExpr(
-        *ADVERT, "tag_bits", f"{known} AS known_tags", f"all_tags - ({known}) AS unseen_tags"
+    known = F.expr(" + ".join(["0", *map(quoted, tags.names)]))
+    return (
+        save_table(counted, output_dir, "tags")
+        .withColumns({"tag_bits": tags.bits(), "known_tags": known})
+        .selectExpr(*ADVERT, "tag_bits", "known_tags", "all_tags - known_tags AS unseen_tags")
     )
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale each numeric feature by its training range, by mean and deviation, and by median and quartiles."""
+    """Scale each feature by its training range, by mean and deviation, and by median and quartiles."""
     adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
-    scalings = _fit_side_by_side(adverts, [Scaler(NUMERIC_FEATURES, method, f"_{method}") for method in SCALINGS])
-    return per_feature(scalings.transform(adverts), SCALINGS, lambda name: [f"{name}_{method}" for method in SCALINGS])
+    scalers = [Scaler(NUMERIC_FEATURES, method, suffix=f"_{method}") for method in SCALINGS]
+    scaled = Chain(fit_side_by_side(scalers, part(adverts, "train"))).transform(adverts)
+    return per_feature(scaled, SCALINGS, lambda name: [f"{name}_{method}" for method in SCALINGS])
 
 
-def _power_transform(spark: SparkSession, data_dir: str, method: str, outputs: dict[str, bool]) -> DataFrame:
-    """``outputs`` says for each result column whether it is standardised."""
-    adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
+def _power_transform(adverts: DataFrame, method: str, standardised: Mapping[str, bool]) -> DataFrame:
+    """The exponent and, for each name in ``standardised``, the curve with or without standardising."""
     curves = {curve.column: curve for curve in fit_curves(part(adverts, "train"), NUMERIC_FEATURES, [method])}
 
     def values(name: str) -> list[str]:
         if name not in curves:
-            return [double_literal(None)] * (1 + len(outputs))
-        return [double_literal(curves[name].exponent), *map(curves[name].sql, outputs.values())]
+            return [double_literal(None)] * (1 + len(standardised))
+        return [double_literal(curves[name].exponent), *map(curves[name].sql, standardised.values())]
 
-    return per_feature(adverts, ["exponent", *outputs], values)
+    return per_feature(adverts, ["exponent", *standardised], values)
 
 
 def box_cox_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the maximum-likelihood Box-Cox power, standardised, to each feature that is positive in training."""
-    return _power_transform(spark, data_dir, "box_cox", {"transformed": True})
+    """Apply the likeliest Box-Cox power, standardised, to each feature that is positive in training."""
+    adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
+    return _power_transform(adverts, "box_cox", {"transformed": True})
 
 
 def yeo_johnson_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the maximum-likelihood Yeo-Johnson power, which takes values of any sign, to each feature."""
-    return _power_transform(spark, data_dir, "yeo_johnson", {"transformed": False, "standardised": True})
+    """Apply the likeliest Yeo-Johnson power, which takes values of any sign, to each feature."""
+    adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
+    return _power_transform(adverts, "yeo_johnson", {"transformed": False, "standardised": True})
 
 
 def quantile_normal_transform(spark: SparkSession, data_dir: str, *, quantiles: int = 1_000) -> DataFrame:
     """Map each feature through its training distribution onto a standard normal one."""
     adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
-    scores = QuantileNormalizer(NUMERIC_FEATURES, quantiles, "_score").fit(part(adverts, "train"))
-    return per_feature(scores.transform(adverts), ["x", "cdf", "score"], lambda name: [name, f"{name}_cdf", f"{name}_score"])
+    normalizer = QuantileNormalizer(NUMERIC_FEATURES, quantiles, suffix="_score")
+    scored = normalizer.fit(part(adverts, "train")).transform(adverts)
+    return per_feature(scored, ["x", "cdf", "score"], lambda name: [name, f"{name}_cdf", f"{name}_score"])
 
 
 def auto_deskew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply to each feature the transform that leaves the least skew in training."""
     adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
-    chosen = {curve.column: curve for curve in Deskewer(NUMERIC_FEATURES).fit(part(adverts, "train")).curves}
-    return per_feature(adverts, ["method", "transformed"], lambda name: [text_literal(chosen[name].method), chosen[name].sql()])
-
-
-def _curve_histograms(listings: DataFrame, curves: Sequence[Curve], extra: dict[str, str], bins: int) -> DataFrame:
-    values = {**{f"{curve.column} {curve.method}": curve.sql() for curve in curves}, **extra}
-    values = values or {"nothing varies": double_literal(None)}
-    transformed = listings.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
-    return histograms(transformed, list(values), bins).selectExpr(
-        "split_part(feature, ' ', 1) AS feature", "split_part(feature, ' ', 2) AS method", "* EXCEPT (feature)"
+    curves = Deskewer(NUMERIC_FEATURES).fit(part(adverts, "train")).curves
+    values = {curve.column: [text_literal(curve.method), curve.sql()] for curve in curves}
+    return per_feature(adverts, ["method", "transformed"], values.get)
+
+
+def _histograms_of(rows: DataFrame, values: Mapping[tuple[str, str], str], bins: int) -> DataFrame:
+    """A histogram of the SQL expression of each (feature, method)."""
+    columns = {f"{feature} {method}": sql for (feature, method), sql in values.items()}
+    return histograms(with_sql(rows, columns), list(columns), bins).selectExpr(
+        "split_part(feature, ' ', 1) AS feature",
+        "split_part(feature, ' ', 2) AS method",
+        "* EXCEPT (feature)",
     )
 
 
-def compare_transforms(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, bins: int = 30) -> DataFrame:
-    """Show the skew that each candidate transform leaves in each numeric column; saves their ``histograms``."""
+def compare_transforms(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, bins: int = 30
+) -> DataFrame:
+    """Show the skew that each transform leaves in each numeric column, and save their ``histograms``."""
     listings = read_listings(spark, data_dir, *NUMERIC_FEATURES, LABEL)
-    curves, counts = in_parallel(
-        spark,
-        [
-            lambda: fit_curves(listings, listings.columns, COMPARED_METHODS),
-            lambda: summarise(listings, listings.columns, n="count({0})"),
-        ],
-    )
-    save_tables(spark, output_dir, {"histograms": _curve_histograms(spread(listings), curves, {}, bins)})
-    fitted = {(curve.column, curve.method): (True, curve.exponent, curve.skewness) for curve in curves}
-    rows = (
-        (name, method, own.n, *fitted.get((name, method), (False, None, None)))
-        for name, own in counts.items()
+    fitted = fit_curves(listings, listings.columns, COMPARED_METHODS)
+    curves = {(curve.column, curve.method): curve for curve in fitted}
+    if curves:
+        values = {names: curve.sql() for names, curve in curves.items()}
+        save_table(_histograms_of(spread(listings), values, bins), output_dir, "histograms")
+
+    def outcome(curve: Curve | None) -> tuple:
+        return (True, curve.exponent, curve.skewness) if curve else (False, None, None)
+
+    lines = [
+        (name, method, summary.n, *outcome(curves.get((name, method))))
+        for name, summary in summarise(listings, listings.columns, n="count({0})").items()
         for method in COMPARED_METHODS
-    )
-    return small_table(spark, rows, "feature string, method string, n bigint, applicable boolean, exponent double, skewness double")
+    ]
+    schema = "feature string, method string, n bigint, applicable boolean, exponent double, skewness double"
+    return small_table(spark, lines, schema)
 
 
 def transform_histograms(spark: SparkSession, data_dir: str, *, bins: int = 30) -> DataFrame:
-    """Histograms of each numeric column under every transform that applies, the normal-score one included."""
-    listings = spread(read_listings(spark, data_dir, *NUMERIC_FEATURES, LABEL))
-    curves, scores = in_parallel(
-        spark,
-        [
-            lambda: fit_curves(listings, listings.columns, COMPARED_METHODS),
-            lambda: QuantileNormalizer(listings.columns, suffix="_score").fit(listings),
-        ],
-    )
-    normal = {f"{name} quantile_normal": f"{name}_score" for name in listings.columns}
-    return _curve_histograms(scores.transform(listings), curves, normal, bins)
+    """Make histograms of each numeric column under every transform that applies, normal scores included."""
+    listings = read_listings(spark, data_dir, *NUMERIC_FEATURES, LABEL)
+    curves = fit_curves(listings, listings.columns, COMPARED_METHODS)
+    scores = QuantileNormalizer(listings.columns, suffix="_score").fit(listings)
+    values = {(curve.column, curve.method): curve.sql() for curve in curves}
+    values |= {(name, "quantile_normal"): f"{name}_score" for name in listings.columns}
+    return _histograms_of(scores.transform(spread(listings)), values, bins)

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.adverts.rules import MODEL_KEYS, SPEC_COLUMNS, passenger_vehicles, with_model_make, with_registration
+from forecourt.adverts.rules import (
+    MODEL_KEYS,
+    SPEC_COLUMNS,
+    passenger_vehicles,
+    with_model_make,
+    with_registration,
+)
 from forecourt.functions.text import split_tags
 from forecourt.operators import correlate, distributions, profile
 from forecourt.operators.ranks import top, with_mean_rank
@@ -12,7 +18,9 @@ from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_adverts,
 from forecourt.workspace import spread
 
 NUMERIC_COLUMNS = (*NUMERIC_FEATURES, LABEL)
-CATEGORICAL_COLUMNS = (*MODEL_KEYS, "type_of_vehicle", "transmission", "fuel_type", "opc_scheme", "eco_category", "category")
+CATEGORICAL_COLUMNS = (
+    *MODEL_KEYS, "type_of_vehicle", "transmission", "fuel_type", "opc_scheme", "eco_category", "category"
+)
 MODEL_SPECS = (*SPEC_COLUMNS, "road_tax")
 COUNTS_PER_SPLIT = {"n_train": "split = 'train'", "n_test": "split = 'test'"}
 
@@ -20,7 +28,10 @@ COUNTS_PER_SPLIT = {"n_train": "split = 'train'", "n_test": "split = 'test'"}
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both advert tables: type, gaps and exact number of distinct values."""
     tables = {"train": "listings", "test": "unpriced_listings"}
-    profiles = {split: profile.profile_columns(spread(read_table(spark, data_dir, name))) for split, name in tables.items()}
+    profiles = {
+        split: profile.profile_columns(spread(read_table(spark, data_dir, name)))
+        for split, name in tables.items()
+    }
     return tagged_union(profiles, "split")
 
 
@@ -30,15 +41,17 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often the main numeric columns are missing together, to see which can be filled from the others."""
+    """Count how often the main numeric columns are missing together, to see which can fill the others."""
     listings = read_listings(spark, data_dir, *SPEC_COLUMNS, "dereg_value", "omv", "arf")
     return profile.gap_patterns(listings, listings.columns)
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each value of the categorical columns, and each category tag, in labelled and unpriced adverts."""
+    """Count each categorical value, and each category tag, in labelled and in unpriced adverts."""
     cells = melt(read_adverts(spark, data_dir, *CATEGORICAL_COLUMNS), CATEGORICAL_COLUMNS, ["split"]).dropna()
-    counts = cells.groupBy("feature", "value").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in COUNTS_PER_SPLIT.items()))
+    counts = cells.groupBy("feature", "value").agg(
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in COUNTS_PER_SPLIT.items())
+    )
     values = F.when(F.expr("feature = 'category'"), split_tags("value")).otherwise(F.array("value"))
     return (
         counts.withColumn("category_value", F.explode(values))
@@ -64,7 +77,9 @@ def fuel_type_conflicts(spark: SparkSession, data_dir: str, *, at_least: int = 3
     listings = with_model_make(read_listings(spark, data_dir, *MODEL_KEYS, "fuel_type"))
     stated = listings.selectExpr("model_make", "nullif(fuel_type, '') AS fuel_type")
     conflicts = profile.group_conflicts(stated, "model_make", "fuel_type", at_least)
-    return conflicts.selectExpr("model_make", "value_count AS fuel_count", "array_join(seen, ',') AS fuel_types", "n")
+    return conflicts.selectExpr(
+        "model_make", "value_count AS fuel_count", "array_join(seen, ',') AS fuel_types", "n"
+    )
 
 
 def type_transmission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +102,9 @@ def density_curves(spark: SparkSession, data_dir: str, *, points: int = 200) ->
 def mileage_trendlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line of mileage against registration year for each vehicle type but sports cars."""
     listings = with_registration(read_listings(spark, data_dir, "type_of_vehicle", "reg_date", "mileage"))
-    points = listings.where("type_of_vehicle != 'sports car'").selectExpr("type_of_vehicle", "reg_year AS x", "mileage AS y")
+    points = listings.where("type_of_vehicle != 'sports car'").selectExpr(
+        "type_of_vehicle", "reg_year AS x", "mileage AS y"
+    )
     lines = correlate.straight_lines(points, ["type_of_vehicle"]).where("n > 0")
     return lines.selectExpr("type_of_vehicle", "n", "slope", "intercept", "r * r AS r2")
 
@@ -113,4 +130,8 @@ def price_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their signed correlation with the price of passenger vehicles."""
     listings = passenger_vehicles(read_listings(spark, data_dir, "type_of_vehicle", *NUMERIC_COLUMNS))
     scores = correlate.pearson(listings, [(name, LABEL) for name in NUMERIC_FEATURES])
-    return top(scores.selectExpr("feature_a AS feature", "n", "r"), len(NUMERIC_FEATURES), [F.desc_nulls_last("r"), "feature"])
+    return top(
+        scores.selectExpr("feature_a AS feature", "n", "r"),
+        len(NUMERIC_FEATURES),
+        [F.desc_nulls_last("r"), "feature"],
+    )

@@ -1,9 +1,9 @@
-"""Filling the gaps of labelled (``train``) and unpriced (``test``) adverts. Only labelled ones are learned from."""
+"""Filling the gaps of labelled (``train``) and unpriced (``test``) adverts, learning from the former."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +12,37 @@ from forecourt.adverts import collected, rules
 from forecourt.adverts.market import MarketValueFill, clean_market_values
 from forecourt.adverts.recipes import DEPRECIATION_LEVELS, fill_fee_from_similar_vehicles
 from forecourt.adverts.rules import AS_OF, MODEL_KEYS, SPEC_COLUMNS
-from forecourt.functions.sql import double_literal
+from forecourt.functions.sql import array_of, named
 from forecourt.models.learner import PREDICTED
 from forecourt.models.metrics import regression_errors
 from forecourt.operators.encode import Codes, OneHotEncoder
-from forecourt.operators.impute import HierarchyImputer, Imputer, InverseRateImputer, RateImputer, source_column, track_sources
+from forecourt.operators.impute import (
+    HierarchyImputer,
+    Imputer,
+    InverseRateImputer,
+    RateImputer,
+    source_column,
+    track_sources,
+)
 from forecourt.operators.iterative import IterativeImputer
 from forecourt.operators.neighbours import NeighbourImputer
-from forecourt.operators.reshape import melt, small_table, stack
+from forecourt.operators.reshape import melt, small_table, stack, with_every_group
 from forecourt.operators.splits import holdout_label, part
-from forecourt.plans.common import ADVERT, save_tables
+from forecourt.plans.common import ADVERT, save_table
 from forecourt.sources.tables import KEY, NUMERIC_FEATURES, read_adverts, read_listings, read_table
-from forecourt.steps import Fitter, Step, fit_chain
+from forecourt.steps import Fitter, Step, fit_chain, fit_side_by_side
 from forecourt.validation import require_choice
-from forecourt.workspace import in_parallel, materialize, spread
+from forecourt.workspace import materialize, spread
 
 GLOBAL_STRATEGIES = ("mean", "median", "mode", "constant")
-SPEC_STAGES = ("raw", "outliers", "lookup", "group", "overall")
+# Whether a specification is still null after each stage of its repair, given where its final value came from.
+NULL_AFTER_STAGE = {
+    "raw": "was_null",
+    "outliers": "source IN ('lookup', 'group', 'overall', 'none')",
+    "lookup": "source IN ('group', 'overall', 'none')",
+    "group": "source IN ('overall', 'none')",
+    "overall": "source = 'none'",
+}
 
 
 def _learn_and_fill(adverts: DataFrame, *fitters: Fitter) -> DataFrame:
@@ -36,7 +50,7 @@ def _learn_and_fill(adverts: DataFrame, *fitters: Fitter) -> DataFrame:
 
 
 def _fit_all(fitters: dict[str, Fitter], train: DataFrame) -> dict[str, Step]:
-    return dict(zip(fitters, in_parallel(train.sparkSession, (partial(own.fit, train) for own in fitters.values()))))
+    return dict(zip(fitters, fit_side_by_side(fitters.values(), train)))
 
 
 def _side_by_side(rows: DataFrame, column: str, fills: dict[str, Step]) -> DataFrame:
@@ -47,7 +61,9 @@ def _side_by_side(rows: DataFrame, column: str, fills: dict[str, Step]) -> DataF
     return rows
 
 
-def _with_source(adverts: DataFrame, column: str, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+def _with_source(
+    adverts: DataFrame, column: str, before: Sequence[str] = (), after: Sequence[str] = ()
+) -> DataFrame:
     return adverts.selectExpr(*ADVERT, *before, column, f"{source_column(column)} AS source", *after)
 
 
@@ -65,15 +81,15 @@ def impute_global_statistics(
     """
     require_choice("strategy", strategy, GLOBAL_STRATEGIES)
     adverts = read_adverts(spark, data_dir)
-    fills = _fit_all({name: Imputer(NUMERIC_FEATURES, name) for name in GLOBAL_STRATEGIES}, part(adverts, "train"))
-    save_tables(spark, output_dir, {"filled": fills[strategy].transform(adverts)})
-
-    def by_feature(name: str) -> str:
-        cases = (f"WHEN '{feature}' THEN {double_literal(value)}" for feature, value in fills[name].values.items())
-        return f"CASE feature {' '.join(cases)} END AS by_{name}"
+    imputers = {name: Imputer(NUMERIC_FEATURES, name) for name in GLOBAL_STRATEGIES}
+    fills = _fit_all(imputers, part(adverts, "train"))
+    save_table(fills[strategy].transform(adverts), output_dir, "filled")
 
+    values = [(feature, *(step.values[feature] for step in fills.values())) for feature in NUMERIC_FEATURES]
+    schema = "feature string, " + ", ".join(f"by_{name} double" for name in fills)
     gaps = melt(adverts, NUMERIC_FEATURES, ADVERT).where("value IS NULL")
-    return gaps.selectExpr(*ADVERT, "feature", *map(by_feature, fills))
+    offered = gaps.join(F.broadcast(small_table(spark, values, schema)), "feature")
+    return offered.select(*ADVERT, "feature", *(f"by_{name}" for name in fills))
 
 
 def _looked_up_specs(spark: SparkSession, data_dir: str, adverts: DataFrame) -> DataFrame:
@@ -94,31 +110,23 @@ def impute_spec_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the gaps in weight, power and engine capacity that are left after each stage of their repair."""
     adverts = read_adverts(spark, data_dir, *MODEL_KEYS, *SPEC_COLUMNS)
-    rows = _looked_up_specs(spark, data_dir, adverts.withColumn("raw", F.struct(*SPEC_COLUMNS)))
+    rows = _looked_up_specs(spark, data_dir, adverts.withColumn("stored", F.struct(*SPEC_COLUMNS)))
     # A mean exists wherever a median does, and costs less.
     repaired = collected.fit_spec_fallbacks(part(rows, "train"), "mean").transform(rows)
 
-    def gaps(name: str) -> list[str]:
-        filled_at = f"array_position(array('observed', 'lookup', 'group', 'overall', 'none'), {source_column(name)})"
-        return [f"raw.{name} IS NULL", *(f"{filled_at} > {stage_no}" for stage_no in range(1, len(SPEC_STAGES)))]
-
-    cells = stack(repaired, ["split"], {name: gaps(name) for name in SPEC_COLUMNS}, ["feature", *SPEC_STAGES])
-    listed = [(split, name) for split in ("train", "test") for name in SPEC_COLUMNS]
-    nulls = ", ".join(f"count_if(`{stage}`)" for stage in SPEC_STAGES)
+    entries = {name: [f"stored.{name} IS NULL", source_column(name)] for name in SPEC_COLUMNS}
+    cells = stack(repaired, ["split"], entries, ["feature", "was_null", "source"])
+    splits, features = zip(*product(("train", "test"), SPEC_COLUMNS))
+    nulls = array_of(f"count_if({is_null})" for is_null in NULL_AFTER_STAGE.values())
+    counts = named(
+        null_count="nulls[stage_no]", null_change="nulls[stage_no] - nulls[greatest(stage_no - 1, 0)]"
+    )
     return (
-        cells.unionByName(small_table(spark, listed, "split string, feature string"), allowMissingColumns=True)
+        with_every_group(cells, split=splits, feature=features)
         .groupBy("split", "feature")
-        .agg(F.expr("count(raw) AS n"), F.expr(f"array({nulls}) AS nulls"))
-        .select("*", F.posexplode(F.lit(list(SPEC_STAGES))).alias("stage_no", "stage"))
-        .selectExpr(
-            "split",
-            "feature",
-            "stage",
-            "stage_no",
-            "n",
-            "nulls[stage_no] AS null_count",
-            "nulls[stage_no] - nulls[greatest(stage_no - 1, 0)] AS null_change",
-        )
+        .agg(*named(n="count(source)", nulls=nulls))
+        .select("*", F.posexplode(F.lit(list(NULL_AFTER_STAGE))).alias("stage_no", "stage"))
+        .select("split", "feature", "stage", "stage_no", "n", *counts)
     )
 
 
@@ -133,22 +141,28 @@ def impute_depreciation(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 def impute_owner_count(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Fill owner counts from the vehicle's age and the mean, median and modal number of months per owner."""
     adverts = rules.with_registration(read_adverts(spark, data_dir, "reg_date", "no_of_owners"), as_of)
-    imputers = {f"by_{name}": InverseRateImputer("no_of_owners", "months", name) for name in ("mean", "median", "mode")}
+    imputers = {
+        f"by_{name}": InverseRateImputer("no_of_owners", "months", name)
+        for name in ("mean", "median", "mode")
+    }
     filled = _side_by_side(adverts, "no_of_owners", _fit_all(imputers, part(adverts, "train")))
     return filled.selectExpr(*ADVERT, "by_mean AS no_of_owners", "by_median", "by_mode")
 
 
-def _mileage_rates() -> dict[str, Fitter]:
+def _mileage_rates(strategy: str = "mean") -> dict[str, Fitter]:
     return {
-        "overall_rate": RateImputer("mileage", "months"),
-        "type_rate": RateImputer("mileage", "months", keys=["type_of_vehicle"]),
+        "overall_rate": RateImputer("mileage", "months", strategy),
+        "type_rate": RateImputer("mileage", "months", strategy, keys=["type_of_vehicle"]),
     }
 
 
-def impute_mileage(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Fill mileage from the vehicle's age and the mean monthly distance of its type, and of all vehicles."""
-    adverts = rules.with_registration(read_adverts(spark, data_dir, "reg_date", "type_of_vehicle", "mileage"), as_of)
-    filled = _side_by_side(adverts, "mileage", _fit_all(_mileage_rates(), part(adverts, "train")))
+def impute_mileage(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, strategy: str = "mean"
+) -> DataFrame:
+    """Fill mileage from the vehicle's age and the usual monthly distance of its type, and of all vehicles."""
+    adverts = read_adverts(spark, data_dir, "reg_date", "type_of_vehicle", "mileage")
+    aged = rules.with_registration(adverts, as_of)
+    filled = _side_by_side(aged, "mileage", _fit_all(_mileage_rates(strategy), part(aged, "train")))
     return filled.selectExpr(*ADVERT, "type_rate AS mileage", "overall_rate AS by_overall_rate")
 
 
@@ -161,8 +175,8 @@ def compare_mileage_imputers(spark: SparkSession, data_dir: str, *, as_of: date
     hidden = part(known, "val").withColumns({"truth": F.col("mileage"), "mileage": F.expr("double(NULL)")})
     estimates = {"fixed_rate": [rules.RULES_OF_THUMB["mileage"]], **{name: [name] for name in fills}}
     estimated = stack(_side_by_side(hidden, "mileage", fills), ["truth"], estimates, ["method", PREDICTED])
-    listed = small_table(spark, [(name,) for name in estimates], "method string")
-    return regression_errors(estimated.unionByName(listed, allowMissingColumns=True), "truth", ["method"], ["n", "mae", "rmse", "bias"])
+    estimated = with_every_group(estimated, method=estimates)
+    return regression_errors(estimated, "truth", ["method"], ["n", "mae", "rmse", "bias"])
 
 
 def impute_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,16 +194,15 @@ def fill_fuel_type(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Saves the result with one indicator column per training value as ``fuel``.
     """
     adverts = rules.with_fuel_from_text(read_adverts(spark, data_dir, "fuel_type", *rules.FUEL_TEXTS))
-    filled = collected.spec_lookup(read_table(spark, data_dir, "listing_specs"), ["fuel_type"]).transform(adverts)
-    filled = materialize(filled.drop(*rules.FUEL_TEXTS), "fuel-filled")
+    lookup = collected.spec_lookup(read_table(spark, data_dir, "listing_specs"), ["fuel_type"])
+    filled = materialize(lookup.transform(adverts.drop(*rules.FUEL_TEXTS)), "fuel-filled")
     indicators = OneHotEncoder("fuel_type", "fuel").fit(part(filled, "train"))
     encoded = Codes("fuel_type", "fuel_index", indicators.values).transform(indicators.transform(filled))
-    (encoded,) = save_tables(spark, output_dir, {"fuel": encoded})
-    return _with_source(encoded, "fuel_type", after=["fuel_index"])
+    return _with_source(save_table(encoded, output_dir, "fuel"), "fuel_type", after=["fuel_index"])
 
 
 def fill_cylinder_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read cylinder counts from free text; gaps take the model's most common count, else the overall median."""
+    """Read cylinder counts from text; gaps take the model's most common count, else the overall median."""
     stated = rules.with_cylinders_from_text(spread(read_adverts(spark, data_dir, *MODEL_KEYS, "features")))
     stated = materialize(stated.drop("features"), "cylinders")
     filled = _learn_and_fill(stated, Imputer(["cylinder_cnt"], "mode", MODEL_KEYS), Imputer(["cylinder_cnt"]))
@@ -199,14 +212,18 @@ def fill_cylinder_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each advert the emission figure from its collected text, or else the training median."""
     adverts = read_adverts(spark, data_dir).select(*ADVERT)
-    stated = materialize(collected.with_emissions(adverts, read_table(spark, data_dir, "listing_emissions")), "emissions")
+    stated = materialize(
+        collected.with_emissions(adverts, read_table(spark, data_dir, "listing_emissions")), "emissions"
+    )
     return _with_source(_learn_and_fill(stated, Imputer(["emission_data"])), "emission_data")
 
 
 def impute_arf_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill registration fees with the mean of the five most similar labelled vehicles."""
     adverts = read_adverts(spark, data_dir, "manufactured", "reg_date", "omv", "type_of_vehicle", "arf")
-    filled = fill_fee_from_similar_vehicles(rules.with_registration(adverts).withColumn("was_missing", F.isnull("arf")))
+    filled = fill_fee_from_similar_vehicles(
+        rules.with_registration(adverts).withColumn("was_missing", F.isnull("arf"))
+    )
     return filled.select(*ADVERT, "arf", "was_missing")
 
 
@@ -224,13 +241,15 @@ def impute_iterative(spark: SparkSession, data_dir: str, *, max_sweeps: int = 10
 def approx_group_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill mileage with a sketched median per model, which needs one pass where the exact one needs two."""
     adverts = track_sources(read_adverts(spark, data_dir, *MODEL_KEYS, "mileage"), ["mileage"])
-    by_model = Imputer(["mileage"], "approx_median", MODEL_KEYS).fit(part(adverts, "train").dropna(subset=["mileage"]))
+    by_model = Imputer(["mileage"], "approx_median", MODEL_KEYS).fit(
+        part(adverts, "train").dropna(subset=["mileage"])
+    )
     filled = replace(by_model, size_column="group_size").transform(adverts)
     return _with_source(filled, "mileage", after=["group_size"])
 
 
 def approx_neighbour_fill(spark: SparkSession, data_dir: str, *, slack: float = 1.25) -> DataFrame:
-    """Fill deregistration values from five donors that are at most ``slack`` times as far as the nearest five."""
+    """Fill deregistration values from five donors at most ``slack`` times as far as the nearest five."""
     adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
     step = NeighbourImputer(["dereg_value"], KEY, NUMERIC_FEATURES, slack=slack).fit(part(adverts, "train"))
     finds = step.pool.finds_for("dereg_value")

@@ -11,7 +11,7 @@ from forecourt.adverts import recipes
 from forecourt.adverts.recipes import DEFAULT_RECIPE, MEASURES, MODEL_INDICATORS, RECIPES, Lookups
 from forecourt.adverts.rules import AS_OF
 from forecourt.operators.splits import hold_out
-from forecourt.plans.common import ADVERT, output_folder
+from forecourt.plans.common import ADVERT, new_output
 from forecourt.sources.csv_files import has_splits, read_splits, write_splits
 from forecourt.sources.tables import KEY, LABEL, read_adverts, read_table
 from forecourt.validation import require_choice, require_columns
@@ -28,7 +28,9 @@ _DESCRIPTIVE = (
 )
 
 
-def _run_recipe(spark: SparkSession, data_dir: str, recipe: str, as_of: date = AS_OF) -> tuple[DataFrame, DataFrame]:
+def _run_recipe(
+    spark: SparkSession, data_dir: str, recipe: str, as_of: date = AS_OF
+) -> tuple[DataFrame, DataFrame]:
     """The raw adverts with their split, and their prepared features."""
     require_choice("recipe", recipe, RECIPES)
     reads = [partial(read_table, spark, data_dir, table.name) for table in fields(Lookups)]
@@ -47,11 +49,11 @@ def prepare(
 ) -> DataFrame:
     """Run a recipe by name: median, neighbour, untransformed or final.
 
-    Below ``<output_dir>/<recipe>`` it saves ``splits``, CSV sets with all raw, derived and indicator columns, and
-    ``gap_report``, the nulls per split before and after each fill. Returns the main features.
+    Below ``<output_dir>/<recipe>`` it saves ``splits``, CSV sets with all raw, derived and indicator columns,
+    and ``gap_report``, the nulls per split before and after each fill. Returns the main features.
     """
+    folder = new_output(spark, output_dir, recipe)
     adverts, prepared = _run_recipe(spark, data_dir, recipe, as_of)
-    folder = f"{output_folder(spark, output_dir)}/{recipe}"
     in_parallel(
         spark,
         [
@@ -68,13 +70,17 @@ def prepare_median_recipe(spark: SparkSession, data_dir: str, *, output_dir: str
     return prepare(spark, data_dir, output_dir=output_dir)
 
 
-def prepare_neighbour_recipe(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def prepare_neighbour_recipe(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Preparation without median fallbacks: neighbours fill whatever lookups and groups leave."""
     return prepare(spark, data_dir, output_dir=output_dir, recipe="neighbour")
 
 
-def prepare_untransformed_recipe(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Preparation that keeps natural units: cleaned, enriched and filled, but neither scaled nor de-skewed."""
+def prepare_untransformed_recipe(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Preparation that keeps natural units: cleaned, enriched and filled, but not scaled or de-skewed."""
     return prepare(spark, data_dir, output_dir=output_dir, recipe="untransformed")
 
 
@@ -94,8 +100,10 @@ def _model_input(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialize(rows.select(*ADVERT, *features, LABEL), "model-input")
 
 
-def saved_features(spark: SparkSession, data_dir: str, folder: str, recipe: str, features: Sequence[str]) -> DataFrame:
-    """``features`` and price from the recipe's splits saved below ``folder``, which are prepared first if absent.
+def saved_features(
+    spark: SparkSession, data_dir: str, folder: str, recipe: str, features: Sequence[str]
+) -> DataFrame:
+    """``features`` and price from the recipe's splits below ``folder``, which are prepared first if absent.
 
     The CSV is parsed once; fits then scan a narrow Parquet copy.
     """
@@ -105,7 +113,9 @@ def saved_features(spark: SparkSession, data_dir: str, folder: str, recipe: str,
     return _model_input(read_splits(spark, path), features)
 
 
-def prepared_features(spark: SparkSession, data_dir: str, folder: str, recipe: str, features: Sequence[str]) -> DataFrame:
+def prepared_features(
+    spark: SparkSession, data_dir: str, folder: str, recipe: str, features: Sequence[str]
+) -> DataFrame:
     """Like ``saved_features``, but if no splits are saved the recipe runs without writing them."""
     if has_splits(spark, f"{folder}/{recipe}/splits"):
         return saved_features(spark, data_dir, folder, recipe, features)

@@ -3,33 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.adverts.recipes import MEASURES
+from forecourt.adverts.price_models import price_learner
+from forecourt.adverts.recipes import MODEL_MEASURES
+from forecourt.functions.sql import named
 from forecourt.models import selection
-from forecourt.models.linear import LeastSquares
-from forecourt.models.trees import RandomForest
 from forecourt.operators.correlate import mutual_information, spearman
 from forecourt.operators.ranks import top
 from forecourt.operators.reshape import small_table
-from forecourt.operators.statistics import summarise
-from forecourt.plans.common import complete_listings, output_folder, save_tables
+from forecourt.operators.splits import part
+from forecourt.operators.statistics import overall_statistics
+from forecourt.plans.common import complete_listings, new_output, output_folder, save_table
 from forecourt.plans.preparation import saved_features
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_listings
 from forecourt.steps import Step
-from forecourt.workspace import materialize_counted, spread
+from forecourt.workspace import materialize, spread
 
-SCREENED_FEATURES = (*(name for name in MEASURES if name != "manufactured"), "coe_age_left", "age_range")
+SCREENED_FEATURES = (*MODEL_MEASURES, "coe_age_left", "age_range")
 
 
-def feature_selection_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, keep: int = 5) -> DataFrame:
+def feature_selection_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, keep: int = 5
+) -> DataFrame:
     """Screen the prepared features by variance and by linear F score against price, and pick the best.
 
-    Reads the train and val splits of the untransformed recipe; a split with other columns is an error.
+    Reads the saved train and val splits of the untransformed recipe, and fails if their columns disagree.
     """
-    rows = saved_features(spark, data_dir, output_folder(spark, output_dir), "untransformed", SCREENED_FEATURES)
-    return selection.screen_features(rows.where("split != 'test'"), SCREENED_FEATURES, LABEL, keep)
+    folder = output_folder(spark, output_dir)
+    rows = saved_features(spark, data_dir, folder, "untransformed", SCREENED_FEATURES)
+    return selection.screen_features(part(rows, "train", "val"), SCREENED_FEATURES, LABEL, keep)
 
 
-def mutual_information_ranking(spark: SparkSession, data_dir: str, *, bins: int = 20, keep: int = 5) -> DataFrame:
+def mutual_information_ranking(
+    spark: SparkSession, data_dir: str, *, bins: int = 20, keep: int = 5
+) -> DataFrame:
     """Rank the features by their mutual information with price, which also sees non-linear dependence."""
     listings = spread(read_listings(spark, data_dir, *NUMERIC_FEATURES, LABEL))
     scores = mutual_information(listings, NUMERIC_FEATURES, LABEL, bins)
@@ -39,8 +45,9 @@ def mutual_information_ranking(spark: SparkSession, data_dir: str, *, bins: int
 def top_correlated_pairs(spark: SparkSession, data_dir: str, *, percent: int = 30) -> DataFrame:
     """List the ``percent`` of feature pairs with the highest rank correlation, as candidates for removal."""
     listings = read_listings(spark, data_dir, *NUMERIC_FEATURES)
-    found = summarise(listings, NUMERIC_FEATURES, varies=f"var_pop({{0}}) > {selection.RAW_VARIANCE_FLOOR}")
-    pairs = spearman(spread(listings), [name for name, own in found.items() if own.varies]).drop("n").dropna()
+    variances = overall_statistics(listings, NUMERIC_FEATURES, F.var_pop)
+    varying = [name for name, variance in variances.items() if (variance or 0) > selection.RAW_VARIANCE_FLOOR]
+    pairs = spearman(spread(listings), varying).drop("n").dropna()
     return top(pairs, pairs.count() * percent // 100, [F.desc("rho"), "feature_a", "feature_b"])
 
 
@@ -51,45 +58,61 @@ def _feature_merges(spark: SparkSession, data_dir: str) -> list[selection.Merge]
 
 
 def feature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the features into a hierarchy by rank correlation, so that redundant ones show as tight clusters."""
-    merges = enumerate(_feature_merges(spark, data_dir), 1)
-    rows = ((step, ",".join(sorted(members)), len(members), height) for step, (members, height) in merges)
-    return small_table(spark, rows, "step int, members string, member_count int, height double")
+    """Merge the features into a hierarchy by rank correlation; redundant ones form tight clusters."""
+    steps = [
+        (step, ",".join(sorted(merge.members)), len(merge.members), merge.height)
+        for step, merge in enumerate(_feature_merges(spark, data_dir), 1)
+    ]
+    return small_table(spark, steps, "step int, members string, member_count int, height double")
 
 
 def feature_cluster_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the features as the leaves of their hierarchy, which puts related ones together in a heat map."""
     merges = _feature_merges(spark, data_dir)
-    leaves = enumerate(merges[-1].members if merges else (), 1)
-    rows = ((place, name, next(merge.height for merge in merges if name in merge.members)) for place, name in leaves)
-    return small_table(spark, rows, "place int, feature string, first_merge_height double")
+    leaves = [
+        (place, name, next(merge.height for merge in merges if name in merge.members))
+        for place, name in enumerate(merges[-1].members if merges else (), 1)
+    ]
+    return small_table(spark, leaves, "place int, feature string, first_merge_height double")
 
 
-def recursive_feature_elimination(spark: SparkSession, data_dir: str, *, keep: int = 5, max_depth: int = 4) -> DataFrame:
+def recursive_feature_elimination(
+    spark: SparkSession, data_dir: str, *, keep: int = 5, max_depth: int = 4
+) -> DataFrame:
     """Select features by repeatedly fitting a random forest and dropping the least important one."""
-    rows, count = materialize_counted(complete_listings(spark, data_dir), "complete")
-    ranks = selection.eliminate_features(RandomForest(NUMERIC_FEATURES, LABEL, KEY, max_depth=max_depth), rows, keep)
-    return ranks.selectExpr("feature", f"{count}L AS n", "ranking", "selected", "importance")
+    rows = materialize(complete_listings(spark, data_dir), "complete")
+    forest = price_learner("forest", NUMERIC_FEATURES, {"max_depth": max_depth})
+    ranks = selection.eliminate_features(forest, rows, keep)
+    return ranks.selectExpr("feature", f"bigint({rows.count()}) AS n", "ranking", "selected", "importance")
 
 
-def tree_feature_importance(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def tree_feature_importance(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Fit and save a random forest as ``models/forest``, and rank features by the error they remove in it."""
-    rows, path = complete_listings(spark, data_dir), f"{output_folder(spark, output_dir)}/models/forest"
-    RandomForest(NUMERIC_FEATURES, LABEL, KEY).fit(rows).save(path)
+    path = new_output(spark, output_dir, "models/forest")
+    rows = complete_listings(spark, data_dir)
+    price_learner("forest", NUMERIC_FEATURES).fit(rows).save(path)
     shares = small_table(spark, Step.load(path).importances().items(), "feature string, importance double")
-    shares = shares.selectExpr("feature", f"{rows.count()}L AS n", "importance")
+    shares = shares.selectExpr("feature", f"bigint({rows.count()}) AS n", "importance")
     return top(shares, len(NUMERIC_FEATURES), [F.desc("importance"), "feature"])
 
 
 def permutation_feature_importance(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, model_dir: str | None = None, repeats: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    repeats: int = 10,
 ) -> DataFrame:
     """Measure how far a model's R-squared drops when each feature is shuffled.
 
-    The model is any that is saved at ``model_dir`` or else a least-squares fit. Saves each repeat as ``drops``.
+    The model is any that is saved at ``model_dir``, or else a least-squares fit. Saves the result of every
+    single repeat as ``drops``.
     """
     rows = complete_listings(spark, data_dir)
-    model = Step.load(model_dir) if model_dir else LeastSquares(NUMERIC_FEATURES, LABEL, KEY).fit(rows)
+    model = Step.load(model_dir) if model_dir else price_learner("linear", NUMERIC_FEATURES).fit(rows)
     drops = selection.permutation_drops(model, rows, NUMERIC_FEATURES, LABEL, KEY, repeats)
-    (drops,) = save_tables(spark, output_dir, {"drops": drops})
-    return drops.groupBy("feature", "n", "base_r2").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("sd_drop"))
+    per_feature = save_table(drops, output_dir, "drops").groupBy("feature", "n", "base_r2")
+    return per_feature.agg(*named(mean_drop="avg(drop)", sd_drop="stddev_pop(drop)"))

@@ -12,7 +12,11 @@ _PACKAGES = ("forecourt.plans", "forecourt.streaming")
 
 def _read_folder(package: str, *folder: str) -> dict[str, str]:
     found = sorted(files(package).joinpath(*folder).iterdir(), key=lambda file: file.name)
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found if file.name.endswith(".sql")}
+    return {
+        file.name.removesuffix(".sql"): file.read_text("utf-8")
+        for file in found
+        if file.name.endswith(".sql")
+    }
 
 
 def _used_by(text: str, shared: dict[str, str]) -> list[str]:

@@ -1,4 +1,4 @@
-"""CSV files that keep quotes, backslashes, padding and line breaks intact, and train/val/test sets of them."""
+"""CSV that keeps quotes, backslashes, padding and line breaks intact, and train/val/test sets of it."""
 
 import json
 
@@ -26,7 +26,9 @@ def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
     writer.partitionBy(*folder_columns).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
+) -> DataFrame:
     """Read CSV files, checking each header against ``schema``. Without a schema, types are inferred."""
     reader = spark.read.options(**DIALECT, header=True, multiLine=True, enforceSchema=False, **options)
     return reader.csv(path, schema=schema, inferSchema=schema is None, mode="FAILFAST")
@@ -44,6 +46,6 @@ def has_splits(spark: SparkSession, path: str) -> bool:
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved splits. A filter on ``split`` opens only its files; a file with other columns is an error."""
+    """Read saved splits. A filter on ``split`` opens only its files; one with other columns is an error."""
     schema = StructType.fromJson(json.loads(read_text(spark, f"{path}/{SCHEMA_FILE}")))
     return read_csv(spark, path, schema, lineSep="\n")

@@ -61,7 +61,9 @@ def parse(html: str) -> Element:
 
 
 def _with_class(parent: Element, tag: str, name: str) -> Iterator[Element]:
-    return (child for child in parent.iter(tag) if child is not parent and name in child.get("class", "").split())
+    return (
+        child for child in parent.iter(tag) if child is not parent and name in child.get("class", "").split()
+    )
 
 
 def _first(parent: Element, tag: str, attribute: str, value: str) -> Element | None:

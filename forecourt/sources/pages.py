@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.sql import named
 from forecourt.functions.text import only_tags
 from forecourt.operators.batches import map_values
 from forecourt.operators.lookups import latest_per_key
@@ -34,19 +35,18 @@ def _optional_car_code(html: str | None) -> str | None:
 
 def fetched_car_codes(advert_pages: DataFrame) -> DataFrame:
     """For every fetch of an advert page: whether it ``succeeded``, and the ``car_code`` it links to."""
-    # This is by far the largest page table, so the JVM first strips all markup that has no bearing on the code.
+    # This is by far the largest page table, so the JVM first strips the markup that cannot matter.
     code = map_values(_optional_car_code, "string", only_tags("html", ("table", "tr", "a"))).alias("car_code")
     return advert_pages.select("listing_id", *FETCH_ORDER, F.isnotnull("html").alias("succeeded"), code)
 
 
 def car_codes(advert_pages: DataFrame) -> DataFrame:
     """Per advert, its newest page and code. ``outcome`` is found, unknown (no code) or failed (no page)."""
-    newest = latest_per_key(fetched_car_codes(spread(advert_pages)), ["listing_id"], ["succeeded", *FETCH_ORDER])
-    return newest.selectExpr(
-        "listing_id",
-        "IF(succeeded, page_id, NULL) AS page_id",
-        "CASE WHEN NOT succeeded THEN 'failed' WHEN car_code IS NULL THEN 'unknown' ELSE 'found' END AS outcome",
-        "car_code",
+    fetches = fetched_car_codes(spread(advert_pages))
+    newest = latest_per_key(fetches, ["listing_id"], ["succeeded", *FETCH_ORDER])
+    outcome = "CASE WHEN NOT succeeded THEN 'failed' WHEN car_code IS NULL THEN 'unknown' ELSE 'found' END"
+    return newest.select(
+        "listing_id", *named(page_id="IF(succeeded, page_id, NULL)", outcome=outcome), "car_code"
     )
 
 

@@ -51,7 +51,9 @@ KEY = "listing_id"
 LABEL = "price"
 # The site's guide price is never a feature: it would give the label away.
 NUMERIC_FEATURES = tuple(
-    name for name, kind in LISTING_COLUMNS.items() if kind == "double" and name not in (LABEL, "indicative_price")
+    name
+    for name, kind in LISTING_COLUMNS.items()
+    if kind == "double" and name not in (LABEL, "indicative_price")
 )
 
 

@@ -8,15 +8,18 @@ their own: one JSON manifest, with tables and MLlib models in folders beside it.
 import importlib
 import itertools
 import json
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields, is_dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import exists, read_text, write_text
+from forecourt.sources.files import exists, glob, read_text, write_text
+from forecourt.workspace import in_parallel
 
 # Where PipelineModel.load looks for the class of each stage.
 MANIFEST = "metadata/part-00000"
@@ -63,6 +66,18 @@ def fit_chain(stages: Sequence[Estimator | Transformer], train: DataFrame) -> Ch
     return Chain(Pipeline(stages=list(stages)).fit(train).stages)
 
 
+def fit_side_by_side(fitters: Iterable[Estimator], train: DataFrame) -> list[Transformer]:
+    """Fit stages that do not depend on each other, all at once."""
+    return in_parallel(train.sparkSession, [partial(fitter.fit, train) for fitter in fitters])
+
+
+def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], Step]) -> Step:
+    """The step kept below ``path``, fitted and saved first if there is none. A broken save is ignored."""
+    if not glob(spark, f"{path}/*/{MANIFEST}"):
+        fit().save(f"{path}/{uuid.uuid4().hex}")
+    return Step.load(glob(spark, f"{path}/*/{MANIFEST}")[0].removesuffix(f"/{MANIFEST}"))
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether a step has been saved to ``path`` in full; its manifest is written last."""
     return exists(spark, f"{path}/{MANIFEST}")

@@ -1,15 +1,18 @@
-"""The streaming jobs. Each keeps its table and progress in its own folder below ``output_dir``; run it again
-with the same one to take in the files that have arrived since. Each returns its table as it then stands."""
+"""The streaming jobs.
 
-from collections.abc import Callable
+Each keeps its table and progress in a folder of its own below ``output_dir``, and returns the table as it
+then stands. Run it again with the same folder to take in the files that have arrived since. Statistics and
+models are fitted by the first run only, so all rows are treated alike.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.adverts.collected import SPECS_WITH_SOURCES, fit_spec_fallbacks, open_spec_gaps, spec_lookup
+from forecourt.adverts.price_models import price_learner
 from forecourt.adverts.rules import MODEL_KEYS, SPEC_COLUMNS
 from forecourt.functions.dates import utc_day
-from forecourt.models.linear import LeastSquares
+from forecourt.functions.sql import named
 from forecourt.operators.impute import Imputer
 from forecourt.operators.scale import Scaler
 from forecourt.plans.common import output_folder
@@ -18,18 +21,11 @@ from forecourt.sources.pages import FETCH_ORDER, fetched_car_codes
 from forecourt.sources.records import RECORD_ORDER, good_adverts, parse_records, rejected_records
 from forecourt.sources.stored import UpsertTable
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_listings, read_table, stream_table
-from forecourt.steps import Step, fit_chain, is_saved
+from forecourt.steps import Step, fit_chain, load_or_fit
 from forecourt.streaming.sinks import append_stream, current_rows, for_each_batch, upsert_stream
 from forecourt.workspace import cached, materialize, spread
 
 
-def _fit_once(spark: SparkSession, path: str, fit: Callable[[], Step]) -> Step:
-    """The step saved at ``path``. It is fitted only by the first run, so that all rows are treated alike."""
-    if not is_saved(spark, path):
-        fit().save(path)
-    return Step.load(path)
-
-
 def stream_listing_upserts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -55,7 +51,7 @@ def stream_listing_upserts(
 def stream_advert_car_codes(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each advert's catalogue code current as fetched pages arrive; a late page never replaces a newer one."""
+    """Keep each advert's catalogue code current as pages arrive; a late one never replaces a newer one."""
     folder = f"{output_folder(spark, output_dir)}/car_codes"
     codes = UpsertTable(spark, f"{folder}/table", [KEY], FETCH_ORDER)
 
@@ -63,7 +59,9 @@ def stream_advert_car_codes(
         return fetched_car_codes(pages).select(KEY, "page_id", "fetched_at", "car_code")
 
     stream = stream_table(spark, data_dir, "advert_pages").where("html IS NOT NULL")
-    for_each_batch(stream, folder, lambda pages, batch_no: codes.upsert(read_codes(spread(pages)), batch_no), every)
+    for_each_batch(
+        stream, folder, lambda pages, batch_no: codes.upsert(read_codes(spread(pages)), batch_no), every
+    )
     return current_rows(codes, read_codes(stream))
 
 
@@ -72,21 +70,23 @@ def stream_daily_fetch_failures(
 ) -> DataFrame:
     """Count page fetches and failures per UTC day.
 
-    There is no watermark, because a fetch counts however late it is stored. The state holds one id per fetch, so
-    a long history calls for the RocksDB state store.
+    There is no watermark, because a fetch counts however late it is stored. The state holds one id per fetch,
+    so a long history calls for the RocksDB state store.
     """
     folder = f"{output_folder(spark, output_dir)}/daily_fetches"
     pages = stream_table(spark, data_dir, "advert_pages")
-    fetches = pages.select("page_id", utc_day("fetched_at").alias("fetch_day"), F.isnull("html").alias("failed"))
-    counts = ("count(*) AS fetches", "count_if(failed) AS failures", "count_if(failed) / count(*) AS failure_rate")
-    daily = fetches.dropDuplicates(["page_id"]).groupBy("fetch_day").agg(*map(F.expr, counts))
+    fetches = pages.select(
+        "page_id", utc_day("fetched_at").alias("fetch_day"), F.isnull("html").alias("failed")
+    )
+    counts = named(fetches="count(*)", failures="count_if(failed)", failure_rate="avg(int(failed))")
+    daily = fetches.dropDuplicates(["page_id"]).groupBy("fetch_day").agg(*counts)
     return upsert_stream(daily, folder, UpsertTable(spark, f"{folder}/table", ["fetch_day"]), every)
 
 
 def stream_fill_new_listings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Repair the weight, power and engine capacity of arriving adverts with medians saved from the labelled ones."""
+    """Repair the specifications of arriving adverts with medians saved from the labelled ones."""
     folder = f"{output_folder(spark, output_dir)}/repaired_adverts"
     lookup = spec_lookup(read_table(spark, data_dir, "listing_specs"))
 
@@ -94,7 +94,7 @@ def stream_fill_new_listings(
         listings = open_spec_gaps(read_listings(spark, data_dir, KEY, *MODEL_KEYS, *SPEC_COLUMNS))
         return fit_spec_fallbacks(materialize(lookup.transform(listings), "looked-up"))
 
-    medians = _fit_once(spark, f"{folder}/medians", fit)
+    medians = load_or_fit(spark, f"{folder}/medians", fit)
     arriving = lookup.transform(open_spec_gaps(stream_table(spark, data_dir, "unpriced_listings")))
     return append_stream(medians.transform(arriving).select(KEY, *SPECS_WITH_SOURCES), folder, every)
 
@@ -107,8 +107,9 @@ def stream_score_new_listings(
 
     def fit() -> Step:
         priced = read_listings(spark, data_dir, KEY, *NUMERIC_FEATURES, LABEL).dropna(subset=[LABEL])
-        ridge = LeastSquares(NUMERIC_FEATURES, LABEL, KEY, penalty=1.0)
+        ridge = price_learner("ridge", NUMERIC_FEATURES)
         return fit_chain([Imputer(NUMERIC_FEATURES, default=0.0), Scaler(NUMERIC_FEATURES), ridge], priced)
 
-    scored = _fit_once(spark, f"{folder}/model", fit).transform(stream_table(spark, data_dir, "unpriced_listings"))
+    model = load_or_fit(spark, f"{folder}/model", fit)
+    scored = model.transform(stream_table(spark, data_dir, "unpriced_listings"))
     return append_stream(quoted_prices(scored, KEY), folder, every)

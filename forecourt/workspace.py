@@ -14,8 +14,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import exists
 
@@ -65,20 +64,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, fresh_path(rows.sparkSession, label))
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the number of rows taken during the write."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.expr("count(*) AS n")), label)
-    return table, written.get["n"]
-
-
-def materialize_parts(rows: DataFrame, column: str, values: Iterable[int], label: str) -> dict[int, DataFrame]:
+def materialize_parts(
+    rows: DataFrame, column: str, values: Iterable[int], label: str
+) -> dict[int, DataFrame]:
     """One table per value of ``column``, from a single write. The planner knows the size of each."""
     spark, path, schema = rows.sparkSession, fresh_path(rows.sparkSession, label), rows.drop(column).schema
     rows.write.partitionBy(column).parquet(path)
     folders = {value: f"{path}/{column}={value}" for value in values}
     return {
-        value: spark.read.schema(schema).parquet(folder) if exists(spark, folder) else rows.drop(column).limit(0)
+        value: spark.read.schema(schema).parquet(folder)
+        if exists(spark, folder)
+        else rows.drop(column).limit(0)
         for value, folder in folders.items()
     }
 

@@ -13,12 +13,19 @@ FEATURES = list(NUMERIC_FEATURES)
 
 
 def adverts(data_dir: str) -> pd.DataFrame:
-    tables = [load(data_dir, "listings").assign(split="train"), load(data_dir, "unpriced_listings").assign(split="test")]
+    tables = [
+        load(data_dir, "listings").assign(split="train"),
+        load(data_dir, "unpriced_listings").assign(split="test"),
+    ]
     return pd.concat(tables).sort_values(["split", "listing_id"], ignore_index=True)
 
 
 def complete(data_dir: str) -> pd.DataFrame:
-    return load(data_dir, "listings").dropna(subset=[*FEATURES, "price"]).sort_values("listing_id", ignore_index=True)
+    return (
+        load(data_dir, "listings")
+        .dropna(subset=[*FEATURES, "price"])
+        .sort_values("listing_id", ignore_index=True)
+    )
 
 
 def train_and_val(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -64,7 +71,9 @@ def fill_from_neighbours(rows: pd.DataFrame, columns: list[str], coordinates: li
         apart = distances(points[row], donors)
         for column in np.flatnonzero(np.isnan(values[row])):
             chosen = nearest(apart, ~np.isnan(lent[:, column]))
-            values[row, column] = lent[chosen, column].mean() if len(chosen) else train[columns[column]].mean()
+            values[row, column] = (
+                lent[chosen, column].mean() if len(chosen) else train[columns[column]].mean()
+            )
     return rows.assign(**dict(zip(columns, values.T)))
 
 
@@ -94,7 +103,9 @@ def fill_iteratively(values: np.ndarray, trains: np.ndarray, sweeps: int = 10) -
         before = filled.copy()
         for column in np.argsort(gaps[trains].sum(axis=0), kind="stable"):
             others, seen = np.delete(filled, column, axis=1), trains & ~gaps[:, column]
-            filled[gaps[:, column], column] = _bayesian_ridge(others[seen], filled[seen, column], others[gaps[:, column]])
+            filled[gaps[:, column], column] = _bayesian_ridge(
+                others[seen], filled[seen, column], others[gaps[:, column]]
+            )
         if np.abs(filled - before)[trains].sum(axis=1).max() < 1e-3 * np.nanmax(np.abs(values[trains])):
             break
     return filled
@@ -172,7 +183,9 @@ def _cylinders_of(text: str | None) -> float:
 
 def _market_value_of(advert, entries: pd.DataFrame) -> float:
     of_make = entries[entries.make_clean == advert.make]
-    of_model = of_make.loc[[None not in (name, advert.model) and advert.model in name for name in of_make.model_split]]
+    of_model = of_make.loc[
+        [None not in (name, advert.model) and advert.model in name for name in of_make.model_split]
+    ]
     tiers = (of_model[of_model.reg_year == advert.reg_year], of_model, of_make)
     return next((tier.omv_clean.mean() for tier in tiers if len(tier)), np.nan)
 
@@ -196,19 +209,32 @@ def _derived(data_dir: str) -> pd.DataFrame:
     rows["car_age"], used = 2024 - rows.manufactured, 12 * (2024 - rows.reg_year)
     rows["coe_age_left"] = np.select([used < 120, used <= 240, used > 240], [used, used - 120, 0], np.nan)
     category = rows.category.fillna("").str.lower()
-    rows["age_range"] = np.select([category.str.contains("parf car"), category.str.contains("coe car")], [0, 1], -1)
-    groups = [["sports car"], ["luxury sedan", "suv"], ["hatchback", "stationwagon", "mid-sized sedan"], ["others", "mpv", ""]]
-    rows["type_group"] = np.select([rows.type_of_vehicle.fillna("").isin(group) for group in groups], [1, 2, 3, 4], 0)
+    rows["age_range"] = np.select(
+        [category.str.contains("parf car"), category.str.contains("coe car")], [0, 1], -1
+    )
+    groups = [
+        ["sports car"],
+        ["luxury sedan", "suv"],
+        ["hatchback", "stationwagon", "mid-sized sedan"],
+        ["others", "mpv", ""],
+    ]
+    rows["type_group"] = np.select(
+        [rows.type_of_vehicle.fillna("").isin(group) for group in groups], [1, 2, 3, 4], 0
+    )
 
     specs, emissions = (
         load(data_dir, name).sort_values("row_no").drop_duplicates("listing_id").set_index("listing_id")
         for name in ("listing_specs", "listing_emissions")
     )
-    for ours, theirs in {"curb_weight": "kerb_weight", "power": "power", "engine_cap": "engine_capacity"}.items():
+    for ours, theirs in {
+        "curb_weight": "kerb_weight", "power": "power", "engine_cap": "engine_capacity"
+    }.items():
         rows[ours] = rows[ours].fillna(rows.listing_id.map(specs[theirs]))
     rows["fuel_type"] = [_fuel_of(advert, specs.fuel_type) for advert in rows.itertuples()]
     rows["cylinder_cnt"] = rows.features.map(_cylinders_of)
-    rows["emission_data"] = rows.listing_id.map(emissions.emission_text.str.extract(r"([0-9]+)\s*g/km")[0].astype(float))
+    rows["emission_data"] = rows.listing_id.map(
+        emissions.emission_text.str.extract(r"([0-9]+)\s*g/km")[0].astype(float)
+    )
     return rows
 
 
@@ -231,32 +257,57 @@ def prepared(data_dir: str, recipe: str, market_entries: pd.DataFrame) -> pd.Dat
     rows["cylinder_cnt"] = rows.cylinder_cnt.fillna(usual)
     per_owner = (rows.months / rows.no_of_owners.replace(0, np.nan))[trains].mean()
     rows["no_of_owners"] = rows.no_of_owners.fillna(rows.months / per_owner)
-    by_age, by_model = (per_group(rows.depreciation, ["make", "model", *age], "mean") for age in (["car_age"], []))
-    rows["depreciation"] = rows.depreciation.fillna(by_age).fillna(by_model).fillna(rows.depreciation[trains].mean())
-    rates = (rows.mileage / rows.months.where(rows.months > 0))[trains].groupby(rows.type_of_vehicle).mean().fillna(0)
+    by_age, by_model = (
+        per_group(rows.depreciation, ["make", "model", *age], "mean") for age in (["car_age"], [])
+    )
+    rows["depreciation"] = (
+        rows.depreciation.fillna(by_age).fillna(by_model).fillna(rows.depreciation[trains].mean())
+    )
+    rates = (
+        (rows.mileage / rows.months.where(rows.months > 0))[trains]
+        .groupby(rows.type_of_vehicle)
+        .mean()
+        .fillna(0)
+    )
     rows["mileage"] = rows.mileage.fillna(rows.months * rows.type_of_vehicle.map(rates))
     entries, unvalued = market_entries.dropna(subset="omv_clean"), rows.omv.isna()
     rows.loc[unvalued, "omv"] = [_market_value_of(advert, entries) for advert in rows[unvalued].itertuples()]
     if recipe in ("median", "final"):
-        rows = rows.fillna(rows.loc[trains, ["curb_weight", "power", "engine_cap", "omv", "cylinder_cnt", "emission_data"]].median())
+        rows = rows.fillna(
+            rows.loc[
+                trains, ["curb_weight", "power", "engine_cap", "omv", "cylinder_cnt", "emission_data"]
+            ].median()
+        )
     if final:
         listed = sorted(set(rows.type_of_vehicle[trains]) - {None, ""})
         kinds = {f"kind={kind}": rows.type_of_vehicle == kind for kind in listed}
-        rows = fill_from_neighbours(rows.assign(**kinds), ["arf"], ["manufactured", "reg_year", "omv", *kinds])
+        rows = fill_from_neighbours(
+            rows.assign(**kinds), ["arf"], ["manufactured", "reg_year", "omv", *kinds]
+        )
 
-    tags = [set() if text is None else {tag.strip().lower() for tag in text.split(",")} for text in rows.category]
+    tags = [
+        set() if text is None else {tag.strip().lower() for tag in text.split(",")} for text in rows.category
+    ]
     indicators = {
-        **_indicators(rows, "type", [{kind} for kind in (rows.type_of_vehicle if final else rows.type_group)]),
+        **_indicators(
+            rows, "type", [{kind} for kind in (rows.type_of_vehicle if final else rows.type_group)]
+        ),
         **_indicators(rows, "fuel", [{fuel} for fuel in rows.fuel_type]),
         **_indicators(rows, "tag", tags),
     }
     rows = rows.assign(transmission_code=rows.transmission.map({"auto": 0, "manual": 1}), **indicators)
     measures = [*FEATURES, "car_age", "cylinder_cnt", "emission_data"]
     filled = [*measures, "reg_year", "reg_month", "coe_age_left", "transmission_code"]
-    rows = fill_from_neighbours(rows, filled, [*filled, "age_range", *indicators, *([] if final else ["type_group"])])
+    rows = fill_from_neighbours(
+        rows, filled, [*filled, "age_range", *indicators, *([] if final else ["type_group"])]
+    )
 
-    untouched = {"final": ["no_of_owners"], "untransformed": measures}.get(recipe, ["no_of_owners", "road_tax", "dereg_value", "arf"])
+    untouched = {"final": ["no_of_owners"], "untransformed": measures}.get(
+        recipe, ["no_of_owners", "road_tax", "dereg_value", "arf"]
+    )
     for name in set(measures) - set(untouched):
         values, seen = rows[name], rows.loc[trains, name]
-        _, rows[name] = deskewed((values - seen.min()) / (seen.max() - seen.min()) if final else values, trains)
+        _, rows[name] = deskewed(
+            (values - seen.min()) / (seen.max() - seen.min()) if final else values, trains
+        )
     return rows.sort_values(["split", "listing_id"], ignore_index=True)

@@ -22,7 +22,10 @@ from tests.support import frame, write_table
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -38,7 +41,9 @@ def data_dir(tmp_path_factory) -> str:
     samples, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("tables")
     for name in TABLES:
         write_table(folder, name, ODD_ROWS[name], part="odd")
-        pq.write_table(pq.read_table(samples / f"{name}.parquet"), folder / f"{name}.parquet" / "sample.parquet")
+        pq.write_table(
+            pq.read_table(samples / f"{name}.parquet"), folder / f"{name}.parquet" / "sample.parquet"
+        )
     return str(folder)
 
 

@@ -40,16 +40,22 @@ def record(record_id: int, exported: datetime, **fields) -> dict:
 
 
 def page(page_id: int, fetched: datetime, html: str | None, **own) -> dict:
-    return {"page_id": page_id, "url": "https://odd.example.test/", "fetched_at": fetched, "html": html, **own}
+    return {
+        "page_id": page_id, "url": "https://odd.example.test/", "fetched_at": fetched, "html": html, **own
+    }
 
 
 def advert_html(code: int) -> str:
-    return f'<table><tr class="row_bg1"><td><a href="/new_cars/newcars_overview.php?CarCode={code}">x</a></td></tr></table>'
+    link = f'<a href="/new_cars/newcars_overview.php?CarCode={code}">x</a>'
+    return f'<table><tr class="row_bg1"><td>{link}</td></tr></table>'
 
 
 def overview_html(**links: str) -> str:
     name = '<td><a itemprop="additionalType"><span itemprop="alternateName">{}</span></a></td>'
-    return "".join(f'<tr>{name.format(variant)}<td><a href="{link}">Specs</a></td></tr>' for variant, link in links.items())
+    return "".join(
+        f'<tr>{name.format(variant)}<td><a href="{link}">Specs</a></td></tr>'
+        for variant, link in links.items()
+    )
 
 
 def sheet_html(entries: dict[str, str]) -> str:
@@ -61,10 +67,28 @@ _ADVERTS = [
     {},
     {"price": 20000.0, **dict.fromkeys(NUMERIC_FEATURES, math.nan)},
     {"price": 9000.0, "no_of_owners": 3.0},
-    {**TYPICAL, "title": "\u00a0IXO+Z Kestrano", "model": "", "omv": None, "category": " ,Parf Car\t,parf car"},
-    {**TYPICAL, "title": " \t", "model": "a(v.+", "omv": None, "type_of_vehicle": "", "reg_date": "29-FEB-2016"},
+    {
+        **TYPICAL,
+        "title": "\u00a0IXO+Z Kestrano",
+        "model": "",
+        "omv": None,
+        "category": " ,Parf Car\t,parf car",
+    },
+    {
+        **TYPICAL,
+        "title": " \t",
+        "model": "a(v.+",
+        "omv": None,
+        "type_of_vehicle": "",
+        "reg_date": "29-FEB-2016",
+    },
     {**TYPICAL, "model": None, "omv": None, "arf": None, "reg_date": "31-feb-2020", "manufactured": None},
-    {**TYPICAL, "description": ' "a",\\"b\r\nc\\', "features": "v16 and 4 cylinders", "reg_date": "1-dec-2025"},
+    {
+        **TYPICAL,
+        "description": ' "a",\\"b\r\nc\\',
+        "features": "v16 and 4 cylinders",
+        "reg_date": "1-dec-2025",
+    },
     {**TYPICAL, "curb_weight": 440.0, "power": 1.0, "engine_cap": -0.0, "coe": 160000.0, "price": 0.0},
     *[{**TYPICAL, "mileage": None}] * 7,
     *[TYPICAL] * 7,
@@ -74,7 +98,8 @@ ODD_ROWS = {
     "listings": [{**advert, "listing_id": number} for number, advert in enumerate(_ADVERTS, 1)],
     # The same ids as the labelled adverts above: an id is unique only within its table.
     "unpriced_listings": [
-        {**advert, "listing_id": number, "transmission": "cvt"} for number, advert in enumerate(_ADVERTS[8::-1], 1)
+        {**advert, "listing_id": number, "transmission": "cvt"}
+        for number, advert in enumerate(_ADVERTS[8::-1], 1)
     ],
     "listing_records": [
         record(-1, day(3), listing_id=1, description='"two\r\nlines, ""quoted"" \\"'),

@@ -39,8 +39,12 @@ def _expected_output(tree: Tree, row: np.ndarray, present: tuple, node: int = 0)
         return tree.value[node]
     children = (tree.left[node], tree.right[node])
     if tree.feature[node] in present:
-        return _expected_output(tree, row, present, children[int(row[tree.feature[node]] > tree.threshold[node])])
-    return sum(tree.rows[child] * _expected_output(tree, row, present, child) for child in children) / tree.rows[node]
+        return _expected_output(
+            tree, row, present, children[int(row[tree.feature[node]] > tree.threshold[node])]
+        )
+    return sum(
+        tree.rows[child] * _expected_output(tree, row, present, child) for child in children
+    ) / tree.rows[node]
 
 
 def _shapley_value(trees: list[Tree], row: np.ndarray, feature: int) -> float:
@@ -60,7 +64,9 @@ def test_attributions_equal_shapley_values_over_all_subsets(spark, planted, kind
     model = kind(NAMES, "y", "id", max_depth=5, n_trees=3).fit(rows)
     actual, trees = frame(shapley.with_attributions(model, rows), "id"), model.trees(spark)
     attributions = np.stack(actual.attributions)
-    expected = [[_shapley_value(trees, row, feature) for feature in range(4)] for row in local[NAMES].to_numpy()[:15]]
+    expected = [
+        [_shapley_value(trees, row, feature) for feature in range(4)] for row in local[NAMES].to_numpy()[:15]
+    ]
     np.testing.assert_allclose(attributions[:15], expected, atol=1e-10)
     np.testing.assert_allclose(actual.base_value + attributions.sum(axis=1), actual.predicted, atol=1e-10)
     assert not attributions[:, 3].any()
@@ -81,10 +87,14 @@ def test_planted_interaction_is_found(planted):
 
 
 def test_explain_price_model(explained, prepared):
-    actual, val = explained(pricing.explain_price_model), prepared("final").query("split == 'val'").set_index("listing_id")
+    actual, val = explained(pricing.explain_price_model), prepared("final").query(
+        "split == 'val'"
+    ).set_index("listing_id")
     values = actual.pivot(index="listing_id", columns="feature", values="feature_value")
     np.testing.assert_array_equal(values.loc[val.index, list(MODEL_FEATURES)], val[list(MODEL_FEATURES)])
-    adverts = actual.groupby("listing_id").agg({"attribution": "sum", "base_value": "first", "prediction": "first"})
+    adverts = actual.groupby("listing_id").agg(
+        {"attribution": "sum", "base_value": "first", "prediction": "first"}
+    )
     np.testing.assert_allclose(adverts.base_value + adverts.attribution, adverts.prediction, rtol=1e-9)
     assert (adverts.prediction - val.price).abs().mean() < (val.price - val.price.mean()).abs().mean() / 2
 
@@ -94,7 +104,13 @@ def test_attribution_dependence(explained):
     rows = rows[rows.feature.isin(pricing.DEPENDENCE_FEATURES)]
     values = rows.groupby("feature").feature_value
     bins = rows.groupby([rows.feature, 10 * (values.rank(method="min") - 1) // values.transform("size")])
-    expected = [bins.size(), bins.feature_value.min(), bins.feature_value.max(), bins.attribution.mean(), bins.attribution.std(ddof=0)]
+    expected = [
+        bins.size(),
+        bins.feature_value.min(),
+        bins.feature_value.max(),
+        bins.attribution.mean(),
+        bins.attribution.std(ddof=0),
+    ]
     actual = explained(pricing.attribution_dependence).set_index(["feature", "bin"]).sort_index()
     assert actual.index.tolist() == expected[0].index.tolist()
     np.testing.assert_allclose(actual, np.column_stack(expected), atol=1e-6)
@@ -107,7 +123,9 @@ def test_attribution_interaction_partner(explained):
 
 
 def test_attribution_summary(run, data_dir):
-    actual, (train, val) = run(pricing.attribution_summary).sort_values("place"), brute_force.train_and_val(data_dir)
+    actual, (train, val) = run(
+        pricing.attribution_summary
+    ).sort_values("place"), brute_force.train_and_val(data_dir)
     assert set(actual.n) == {len(val)} and actual.mean_abs.is_monotonic_decreasing
     assert actual.feature.iloc[0] == train[brute_force.FEATURES].corrwith(train.price).idxmax()
     np.testing.assert_allclose(actual.mean_shift, actual.mean_signed.sum())
@@ -128,12 +146,16 @@ def test_surrogate_is_the_weighted_ridge_fit_to_the_perturbations(planted):
     weights = np.sqrt(np.exp(-(4 - flags.sum(axis=1)) / (0.75**2 * 4)))
     design = np.column_stack([np.ones(len(flags)), flags[:, :2]])
     expected = np.linalg.solve(design.T * weights @ design + np.diag([0, 1, 1]), design.T * weights @ outputs)
-    np.testing.assert_allclose([actual.intercept[0], *actual.weight, actual.local_prediction[0]], [*expected, expected.sum()])
+    np.testing.assert_allclose(
+        [actual.intercept[0], *actual.weight, actual.local_prediction[0]], [*expected, expected.sum()]
+    )
 
 
 def test_local_surrogate_explanations(explained, prepared):
     actual = explained(pricing.local_surrogate_explanations)
-    assert actual.groupby("listing_id").feature.nunique().to_dict() == dict.fromkeys(prepared("final").query("split == 'val'").listing_id, 10)
+    assert actual.groupby("listing_id").feature.nunique().to_dict() == dict.fromkeys(
+        prepared("final").query("split == 'val'").listing_id, 10
+    )
     assert not ((actual.feature_value <= actual.bin_low) | (actual.feature_value > actual.bin_high)).any()
     refund = actual.query("feature == 'dereg_value'")
     assert refund.weight[refund.bin_low.isna()].max() < 0 < refund.weight[refund.bin_high.isna()].min()

@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.adverts.market import MarketValueFill
-from forecourt.operators.impute import HierarchyImputer, Imputer, InverseRateImputer, RateImputer, track_sources
+from forecourt.operators.impute import (
+    HierarchyImputer,
+    Imputer,
+    InverseRateImputer,
+    RateImputer,
+    track_sources,
+)
 from forecourt.operators.iterative import IterativeImputer
-from forecourt.operators.lookups import DEMAND, join_lookup
+from forecourt.operators.lookups import DEMAND, fits_broadcast, join_lookup
 from forecourt.operators.statistics import equal_count_edges, exact_quantiles
 from forecourt.plans import imputation
 from tests import brute_force
@@ -27,7 +33,9 @@ def test_quantiles_are_exact_even_when_the_sketch_is_coarse(spark):
     }
     rows = pd.concat(pd.DataFrame({"key": key, "value": values}) for key, values in groups.items())
     levels = [0.5, 0.0, 0.25, 0.99, 1.0]
-    found = exact_quantiles(spark.createDataFrame(rows).repartition(7), ["key"], levels, accuracy=30).collect()
+    found = exact_quantiles(
+        spark.createDataFrame(rows).repartition(7), ["key"], levels, accuracy=30
+    ).collect()
     assert len(found) == len(groups)
     for row in found:
         np.testing.assert_allclose(row.quantiles, np.nanquantile(groups[row.key], levels), rtol=1e-12)
@@ -57,7 +65,9 @@ def test_small_fitted_table_is_broadcast_and_training_rows_are_not_read_again(ta
     assert "BroadcastHashJoin" in plan and "Aggregate" not in plan
 
 
-@pytest.mark.parametrize("strategy, expected", [("median", 5), ("mean", 6), ("mode", 4), ("approx_median", 4), (F.max, 15)])
+@pytest.mark.parametrize(
+    "strategy, expected", [("median", 5), ("mean", 6), ("mode", 4), ("approx_median", 4), (F.max, 15)]
+)
 def test_group_fill_leaves_null_unseen_and_empty_groups(table, strategy, expected):
     schema = "kind string, x double"
     train = table(schema, *(("a", x) for x in (6, 6, 4, 4, 1, 15, None)), ("empty", None), (None, 9))
@@ -67,6 +77,21 @@ def test_group_fill_leaves_null_unseen_and_empty_groups(table, strategy, expecte
     assert set(tuples(filled)) == {("a", expected, "group"), ("a", 0, "observed"), *unfilled}
 
 
+def test_large_table_of_rare_groups_is_reduced_until_it_can_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    rows = session.range(30_000).selectExpr(
+        "id", "IF(id % 3 = 0, 'hot', md5(string(id))) AS kind", "IF(id % 2 = 0, double(id % 7), NULL) AS x"
+    )
+    step = Imputer(["x"], "mean", ["kind"]).fit(rows)
+    filled = step.transform(rows)
+    assert not fits_broadcast(step.table) and "SortMergeJoin" not in plan_of(filled)
+    local = frame(rows, "id")
+    np.testing.assert_allclose(
+        frame(filled, "id").x, local.x.fillna(local.groupby("kind").x.transform("mean"))
+    )
+
+
 def test_unknown_strategy_is_refused(spark, data_dir):
     with pytest.raises(ValueError, match="unknown strategy"):
         Imputer(["x"], "guess")
@@ -75,7 +100,11 @@ def test_unknown_strategy_is_refused(spark, data_dir):
 
 
 def test_filled_tables_follow_the_chosen_strategy(spark, tmp_path):
-    write_table(tmp_path, "listings", [{**TYPICAL, "listing_id": n, "power": x} for n, x in enumerate([1, 1, 10, None])])
+    write_table(
+        tmp_path,
+        "listings",
+        [{**TYPICAL, "listing_id": n, "power": x} for n, x in enumerate([1, 1, 10, None])],
+    )
     folder = write_table(tmp_path, "unpriced_listings", [{"listing_id": 8}, {"listing_id": 9, "power": 500}])
     imputation.impute_global_statistics(spark, folder, output_dir=f"{folder}/out", strategy="mean")
     assert in_advert_order(pd.read_parquet(f"{folder}/out/filled")).power.tolist() == [4, 500, 1, 1, 10, 4]
@@ -85,7 +114,9 @@ def test_hierarchy_falls_through_groups_without_values(table):
     schema = "model string, age int, x double"
     train = table(schema, ("a", 1, 10), ("a", 2, None), ("b", 1, 30), ("b", None, 50))
     step = HierarchyImputer("x", {"age": ["model", "age"], "model": ["model"]}).fit(train)
-    rows = track_sources(table(schema, ("a", 2, None), ("b", 1, None), ("b", None, None), ("c", 1, None)), ["x"])
+    rows = track_sources(
+        table(schema, ("a", 2, None), ("b", 1, None), ("b", None, None), ("c", 1, None)), ["x"]
+    )
     expected = [("a", 2, 10, "model"), ("b", None, 40, "model"), ("b", 1, 30, "age"), ("c", 1, 30, "overall")]
     assert tuples(step.transform(rows).select(*rows.columns)) == expected
 
@@ -125,8 +156,12 @@ def test_market_value_tiers_match_literal_substrings(table):
 
 def test_impute_iterative(run, data_dir):
     adverts = brute_force.adverts(data_dir)
-    expected = brute_force.fill_iteratively(adverts[FEATURES].to_numpy(), (adverts.split == "train").to_numpy())
-    deviations = (in_advert_order(run(imputation.impute_iterative))[FEATURES] - expected) / adverts[FEATURES].std()
+    expected = brute_force.fill_iteratively(
+        adverts[FEATURES].to_numpy(), (adverts.split == "train").to_numpy()
+    )
+    deviations = (
+        in_advert_order(run(imputation.impute_iterative))[FEATURES] - expected
+    ) / adverts[FEATURES].std()
     assert np.abs(deviations.to_numpy()).max() < 1e-6
 
 
@@ -134,15 +169,23 @@ def test_iterative_fill_with_a_pass_per_regression(spark):
     random = np.random.default_rng(2)
     values = random.normal(size=(200, 1)) * [1, 20, 300] + random.normal(size=(200, 3)) * [0.3, 8, 50]
     values[random.random(values.shape) < [0.2, 0.1, 0.3]] = np.nan
-    rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abc")).reset_index()).selectExpr("*", "double(NULL) AS d")
-    filled = frame(IterativeImputer(list("abcd"), max_sweeps=2, max_pattern_values=0).fit(rows).transform(rows), "index")
-    np.testing.assert_allclose(filled[list("abc")], brute_force.fill_iteratively(values, np.full(200, True), 2), atol=1e-6)
+    rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abc")).reset_index()).selectExpr(
+        "*", "double(NULL) AS d"
+    )
+    filled = frame(
+        IterativeImputer(list("abcd"), max_sweeps=2, max_pattern_values=0).fit(rows).transform(rows), "index"
+    )
+    np.testing.assert_allclose(
+        filled[list("abc")], brute_force.fill_iteratively(values, np.full(200, True), 2), atol=1e-6
+    )
     assert filled.d.isna().all()
 
 
 def test_sketched_group_median_is_near_the_middle(run, data_dir):
     adverts, actual = brute_force.adverts(data_dir), in_advert_order(run(imputation.approx_group_median_fill))
-    groups = dict(list(adverts.query("split == 'train'").dropna(subset="mileage").groupby(["make", "model"]).mileage))
+    groups = dict(
+        list(adverts.query("split == 'train'").dropna(subset="mileage").groupby(["make", "model"]).mileage)
+    )
     for advert, row in zip(adverts.itertuples(), actual.itertuples(), strict=True):
         seen = groups.get((advert.make, advert.model), [])
         assert row.group_size == len(seen)

@@ -4,13 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from forecourt.adverts.price_models import SEARCH_SPACES
 from forecourt.models.kernel import KernelClassifier, KernelRegressor
 from forecourt.models.linear import LeastSquares
 from forecourt.models.metrics import classification_scores, regression_errors, roc_curve
 from forecourt.models.trees import BoostedTrees, RandomForest, RegressionTree
 from forecourt.models.tuning import all_settings, cross_validate, draw_settings, search
 from forecourt.operators.splits import Folds, repeated_folds
-from forecourt.plans import baselines, pricing, tuning
+from forecourt.plans import baselines, experiments, pricing, searches
 from forecourt.steps import Step
 from tests import brute_force
 from tests.brute_force import FEATURES
@@ -31,20 +32,31 @@ def _linear(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
 
 def _ridge(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    return brute_force.ridge(brute_force.standardised(train, train), train.price, brute_force.standardised(train, rows), 1.0)
+    return brute_force.ridge(
+        brute_force.standardised(train, train), train.price, brute_force.standardised(train, rows), 1.0
+    )
 
 
 def _neighbours(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    return brute_force.neighbour_means(brute_force.standardised(train, train), train.price, brute_force.standardised(train, rows))
+    return brute_force.neighbour_means(
+        brute_force.standardised(train, train), train.price, brute_force.standardised(train, rows)
+    )
 
 
-@pytest.mark.parametrize("job, direct", [(baselines.linear_price_model, _linear), (baselines.ridge_price_model, _ridge)])
+@pytest.mark.parametrize(
+    "job, direct", [(baselines.linear_price_model, _linear), (baselines.ridge_price_model, _ridge)]
+)
 def test_linear_models(run, data_dir, job, direct):
-    np.testing.assert_allclose(in_advert_order(run(job)).predicted, direct(*brute_force.train_and_val(data_dir)), rtol=1e-7)
+    np.testing.assert_allclose(
+        in_advert_order(run(job)).predicted, direct(*brute_force.train_and_val(data_dir)), rtol=1e-7
+    )
 
 
 def test_least_squares_takes_the_smallest_slopes_on_ties(table):
-    rows = table("id int, a double, twice double, flat double, y double", *((n, n, 2 * n, 0.1, 5 * n + 1) for n in range(7)))
+    rows = table(
+        "id int, a double, twice double, flat double, y double",
+        *((n, n, 2 * n, 0.1, 5 * n + 1) for n in range(7)),
+    )
     learner = LeastSquares(["a", "twice", "flat"], "y", "id")
     model = learner.fit(rows)
     assert [*model.slopes, model.intercept] == pytest.approx([1, 2, 0, 1])
@@ -54,12 +66,19 @@ def test_least_squares_takes_the_smallest_slopes_on_ties(table):
 
 @pytest.mark.parametrize(
     "job, options",
-    [(baselines.forest_price_model, {}), (baselines.boosted_price_model, {"n_trees": 10}), (baselines.kernel_price_model, {})],
+    [
+        (baselines.forest_price_model, {}),
+        (baselines.boosted_price_model, {"n_trees": 10}),
+        (baselines.kernel_price_model, {}),
+    ],
 )
 def test_model_halves_the_error_of_the_mean(run, data_dir, job, options):
     actual, (train, val) = in_advert_order(run(job, **options)), brute_force.train_and_val(data_dir)
     assert actual.price.tolist() == val.price.tolist()
-    assert (actual.predicted - val.price).abs().mean(skipna=False) < (train.price.mean() - val.price).abs().mean() / 2
+    assert (
+        (actual.predicted - val.price).abs().mean(skipna=False)
+        < (train.price.mean() - val.price).abs().mean() / 2
+    )
 
 
 def test_kernel_classifier_halves_the_errors_of_the_majority(run):
@@ -70,9 +89,13 @@ def test_kernel_classifier_halves_the_errors_of_the_majority(run):
 
 @pytest.mark.parametrize("classify", [False, True])
 def test_kernel_fit_nearly_reaches_the_dual_bound(planted, classify):
-    """With every row as a landmark the model is the exact machine, and any dual solution bounds its objective."""
+    """With every row a landmark the machine is exact, and any dual solution bounds its objective."""
     rows, local = planted[0].where("id < 80").selectExpr("*", "int(y > 0) AS high"), planted[1].head(80)
-    learner = KernelClassifier(list("abc"), "high", "id") if classify else KernelRegressor(list("abc"), "y", "id", standardise_label=False)
+    learner = (
+        KernelClassifier(list("abc"), "high", "id")
+        if classify
+        else KernelRegressor(list("abc"), "y", "id", standardise_label=False)
+    )
     model = learner.fit(rows)
     points, weights = local[list("abc")].to_numpy(), np.array(model.weights[1:])
     target, margin = (np.sign(local.y.to_numpy()), 0) if classify else (local.y.to_numpy(), 0.1)
@@ -97,7 +120,10 @@ def test_kernel_fit_nearly_reaches_the_dual_bound(planted, classify):
 
 
 def test_each_boosted_tree_moves_by_the_learning_rate(table):
-    rows = table("id int, a double, b double, y double", *((n, n % 2, n // 2, 100 * (n % 2) + 10 * (n // 2)) for n in range(4)))
+    rows = table(
+        "id int, a double, b double, y double",
+        *((n, n % 2, n // 2, 100 * (n % 2) + 10 * (n // 2)) for n in range(4)),
+    )
     model = BoostedTrees(["a", "b"], "y", "id", max_depth=1, n_trees=2, learning_rate=0.1).fit(rows)
     assert frame(model.transform(rows), "id").predicted.tolist() == pytest.approx([4.5, 104.5, 5.5, 105.5])
 
@@ -121,19 +147,28 @@ def test_shared_fit_predicts_like_separate_fits(planted, learner, grid):
     rows, settings = planted[0], all_settings(grid)
     shared = np.stack(frame(learner.predict_each(settings, rows, rows), "y").predictions).T
     for setting, predictions in zip(settings, shared, strict=True):
-        np.testing.assert_allclose(predictions, frame(learner.with_setting(setting).fit(rows).transform(rows), "y").predicted)
+        np.testing.assert_allclose(
+            predictions, frame(learner.with_setting(setting).fit(rows).transform(rows), "y").predicted
+        )
 
 
 def test_search_scores_contiguous_folds_and_refits_the_best(planted):
     rows, local = planted
-    result = search(LeastSquares(list("abc"), "y", "id"), rows, all_settings({"penalty": (1000.0, 1.0)}), [Folds(3)])
+    result = search(
+        LeastSquares(list("abc"), "y", "id"), rows, all_settings({"penalty": (1000.0, 1.0)}), [Folds(3)]
+    )
     x, y = local[list("abc")].to_numpy(), local.y.to_numpy()
-    for setting, score in zip(result.settings, result.scores):
+    for learner, score in zip(result.learners, result.scores):
         folds = (local.id.to_numpy() // 100 == fold for fold in range(3))
-        errors = [rmse(brute_force.ridge(x[~held], y[~held], x[held], setting["penalty"]) - y[held]) for held in folds]
+        errors = [
+            rmse(brute_force.ridge(x[~held], y[~held], x[held], learner.penalty) - y[held])
+            for held in folds
+        ]
         assert score == pytest.approx(np.mean(errors))
     assert result.best == 1
-    np.testing.assert_allclose(frame(result.model.transform(rows), "id").predicted, brute_force.ridge(x, y, x, 1.0))
+    np.testing.assert_allclose(
+        frame(result.model.transform(rows), "id").predicted, brute_force.ridge(x, y, x, 1.0)
+    )
 
 
 def test_other_fold_schemes_and_metrics(planted):
@@ -143,7 +178,7 @@ def test_other_fold_schemes_and_metrics(planted):
 
 
 def test_drawn_settings_are_distinct_and_repeatable():
-    grid = tuning.SEARCH_SPACES["plain"].full
+    grid = SEARCH_SPACES["plain"].full
     assert draw_settings(grid, 7) == draw_settings(grid, 7) != all_settings(grid)[:7]
     assert len({tuple(setting.items()) for setting in draw_settings(grid, 500)}) == 324
 
@@ -152,12 +187,17 @@ def test_cross_validate_linear(run, data_dir):
     rows, actual = brute_force.complete(data_dir), run(baselines.cross_validate_linear).sort_values("fold")
     folds = np.array_split(rows.index, 5)
     errors = [rmse(_linear(rows.drop(fold), rows.loc[fold]) - rows.price[fold]) for fold in folds]
-    expected = [(number, len(rows) - len(fold), len(fold), errors[number], np.mean(errors)) for number, fold in enumerate(folds)]
+    expected = [
+        (number, len(rows) - len(fold), len(fold), errors[number], np.mean(errors))
+        for number, fold in enumerate(folds)
+    ]
     np.testing.assert_allclose(actual, expected)
 
 
 def test_learning_curves(run, data_dir):
-    rows, actual = brute_force.complete(data_dir), run(baselines.learning_curves, n_trees=3, permilles=(100, 1000))
+    rows, actual = brute_force.complete(data_dir), run(
+        baselines.learning_curves, n_trees=3, permilles=(100, 1000)
+    )
     halves = [rows.loc[half] for half in np.array_split(rows.index, 2)]
     assert (actual.n_train == len(rows) // 2 * actual.size_permille // 1000).all()
     assert actual.model.nunique() == 6 and (actual.heldout_rmse_mean < rows.price.std()).all()
@@ -170,7 +210,9 @@ def test_learning_curves(run, data_dir):
 
 
 def test_regression_report(run, data_dir):
-    actual, (train, val) = run(baselines.regression_report).set_index("split"), brute_force.train_and_val(data_dir)
+    actual, (train, val) = run(
+        baselines.regression_report
+    ).set_index("split"), brute_force.train_and_val(data_dir)
     for split, rows in {"train": train, "val": val}.items():
         n, errors = len(rows), _linear(train, rows) - rows.price
         relative, spread = errors / rows.price.replace(0, np.nan), n * rows.price.var(ddof=0)
@@ -178,54 +220,83 @@ def test_regression_report(run, data_dir):
         unexplained = (errors**2).sum() / spread
         absolute = [n, rmse(errors), errors.abs().mean(), errors.abs().max()]
         shares = [relative.abs().mean(), 100 * relative.abs().mean(), -100 * relative.mean()]
-        fits = [1 - unexplained, 1 - unexplained * (n - 1) / (n - 13), 1 - ((errors / (1 - leverage)) ** 2).sum() / spread]
+        fits = [
+            1 - unexplained,
+            1 - unexplained * (n - 1) / (n - 13),
+            1 - ((errors / (1 - leverage)) ** 2).sum() / spread,
+        ]
         np.testing.assert_allclose(actual.loc[split], [*absolute, *shares, *fits])
 
 
 def test_worst_predictions(run, data_dir, tmp_path):
     train, val = brute_force.train_and_val(data_dir)
-    expected = val.assign(residual=_linear(train, val) - val.price).sort_values("residual", key=abs, ascending=False).head(5)
+    expected = (
+        val.assign(residual=_linear(train, val) - val.price)
+        .sort_values("residual", key=abs, ascending=False)
+        .head(5)
+    )
     actual = run(baselines.worst_predictions, output_dir=str(tmp_path)).sort_values("place")
-    assert actual[["listing_id", "title"]].values.tolist() == expected[["listing_id", "title"]].values.tolist()
+    assert actual[["listing_id", "title"]].values.tolist() == expected[
+        ["listing_id", "title"]
+    ].values.tolist()
     np.testing.assert_allclose(actual.residual, expected.residual)
     assert len(pd.read_parquet(tmp_path / "residuals")) == len(train) + len(val)
 
 
 def test_metrics_by_hand(table):
     rows = table("y double, predicted double", (100, 110), (200, 180))
-    errors = regression_errors(rows, "y", [], ["rmse", "mae", "max_error", "r2", "mape", "pmae", "pme"]).first()
+    errors = regression_errors(
+        rows, "y", [], ["rmse", "mae", "max_error", "r2", "mape", "pmae", "pme"]
+    ).first()
     assert errors == pytest.approx((250**0.5, 15, 20, 0.9, 0.1, 10, 0))
 
 
 def test_classifier_metrics_with_one_class_only(table):
     rows = table("label int, predicted int, score double", (0, 0, 1), (0, 0, 2))
-    assert [row[-3:] for row in tuples(classification_scores(rows, "label", []))] == [(0, 0, 0), (1, 1, 1), (1, 1, 1)]
+    assert [row[-3:] for row in tuples(classification_scores(rows, "label", []))] == [
+        (0, 0, 0), (1, 1, 1), (1, 1, 1)
+    ]
     assert tuples(roc_curve(rows, "label", "score")) == [(1, 0, 2, None, 1, None), (2, 0, 1, None, 0.5, None)]
 
 
 def test_tuned_tree(spark, data_dir, tmp_path):
     grid = {"max_depth": (2, 6), "min_split_rows": (5, 10)}
-    actual = frame(tuning.tuned_tree_price_model(spark, data_dir, output_dir=str(tmp_path), grid=grid))
+    actual = frame(searches.tuned_tree_price_model(spark, data_dir, output_dir=str(tmp_path), grid=grid))
     report = pd.read_parquet(tmp_path / "tree_settings")
     assert len(report) == 4 and report.cv_mse[report.is_best].tolist() == [report.cv_mse.min()]
     assert set(actual.max_depth) == {6} and actual.predicted.nunique() <= 2**6
     assert rmse(actual.predicted - actual.price) < actual.price.std() / 2
 
 
+def test_any_model_is_tuned_by_the_chosen_metric(run, data_dir):
+    actual = run(searches.tune_price_model).set_index("penalty")
+    train, val = brute_force.train_and_val(data_dir)
+    best = actual.cv_mae.idxmin()
+    x, probes = brute_force.standardised(train, train), brute_force.standardised(train, val)
+    expected = (brute_force.ridge(x, train.price, probes, best) - val.price).abs().mean()
+    assert actual.holdout_mae[actual.is_best].to_dict() == {best: pytest.approx(expected)}
+
+
 def test_search_saves_the_best_model_and_its_errors(run, prepared, project_dir):
     val = prepared("final").query("split == 'val'").price.dropna()
-    actual = run(tuning.random_search_leaf_limited_boosting, output_dir=project_dir)
+    actual = run(searches.random_search_leaf_limited_boosting, output_dir=project_dir)
     (best,) = actual[actual.is_best].itertuples()
-    assert actual.setting_no.tolist() == list(range(1, tuning.PILOT_DRAWS + 1)) and best.cv_rmse == actual.cv_rmse.min()
+    assert actual.setting_no.tolist() == list(
+        range(1, searches.PILOT_DRAWS + 1)
+    ) and best.cv_rmse == actual.cv_rmse.min()
     assert 0.8 < best.holdout_r2 == pytest.approx(1 - best.holdout_rmse**2 / val.var(ddof=0))
     saved = pd.read_parquet(f"{project_dir}/errors/leaf_limited").set_index("split").sort_index()
-    loaded = run(pricing.evaluate_saved_model, output_dir=project_dir, model_name="leaf_limited").set_index("split")
-    pd.testing.assert_frame_equal(loaded.sort_index()[saved.columns], saved)
+    loaded = run(
+        pricing.evaluate_saved_model, output_dir=project_dir, model_name="leaf_limited"
+    ).set_index("split")
+    pd.testing.assert_frame_equal(loaded.assign(mse=loaded.rmse**2).sort_index()[saved.columns], saved)
 
 
 def test_saving_changes_no_prediction(run, prepared, project_dir):
     sizes = prepared("final").groupby("split").price.count()
-    actual = run(pricing.evaluate_saved_model, output_dir=project_dir, model_name="round_trip").set_index("split")
+    actual = run(
+        pricing.evaluate_saved_model, output_dir=project_dir, model_name="round_trip"
+    ).set_index("split")
     assert actual.n.to_dict() == sizes.drop("test").to_dict()
     assert (actual.changed_predictions == 0).all() and (actual.r2 > 0.8).all()
     np.testing.assert_allclose(actual.r2, 1 - actual.rmse**2 / actual.price_variance)
@@ -233,22 +304,30 @@ def test_saving_changes_no_prediction(run, prepared, project_dir):
 
 def test_exported_predictions(spark, prepared, data_dir, project_dir):
     prepared("final")
-    prices = pricing.refit_and_export_predictions(spark, data_dir, output_dir=project_dir, setting={"n_trees": 5})
+    prices = pricing.refit_and_export_predictions(
+        spark, data_dir, output_dir=project_dir, setting={"n_trees": 5}
+    )
     actual, unpriced = frame(prices, "id"), in_advert_order(load(data_dir, "unpriced_listings"))
     assert actual[["id", "listing_id"]].values.tolist() == unpriced.listing_id.reset_index().values.tolist()
     assert actual.predicted.tolist() == [round(value / 100) * 100 for value in actual.raw_prediction]
     stated = unpriced.dereg_value.notna()
     assert actual.predicted[stated].rank().corr(unpriced.dereg_value[stated].rank()) > 0.85
     exported = spark.read.csv(f"{project_dir}/predictions", header=True, inferSchema=True)
-    assert exported.columns == ["id", "Predicted"] and tuples(exported) == list(zip(actual.id, actual.predicted))
+    assert exported.columns == ["id", "Predicted"] and tuples(exported) == list(
+        zip(actual.id, actual.predicted)
+    )
 
 
 def test_experiment_on_saved_splits_matches_a_direct_fit(run, prepared, project_dir):
-    rows, features = prepared("untransformed").dropna(subset="price"), list(tuning.EXPERIMENT_FEATURES)
+    rows, features = prepared("untransformed").dropna(subset="price"), list(experiments.EXPERIMENT_FEATURES)
     train, val = rows.query("split == 'train'"), rows.query("split == 'val'")
-    (actual,) = run(tuning.run_training_experiment, output_dir=project_dir, model="linear", scaler="minmax").itertuples()
+    (actual,) = run(
+        experiments.run_training_experiment, output_dir=project_dir, model="linear", scaler="minmax"
+    ).itertuples()
     assert actual[1:6] == ("neighbours", "minmax", "linear", len(train), len(val))
-    assert actual.holdout_rmse == pytest.approx(rmse(brute_force.ridge(train[features], train.price, val[features]) - val.price))
+    assert actual.holdout_rmse == pytest.approx(
+        rmse(brute_force.ridge(train[features], train.price, val[features]) - val.price)
+    )
 
 
 @pytest.mark.parametrize(
@@ -259,7 +338,7 @@ def test_experiment_on_saved_splits_matches_a_direct_fit(run, prepared, project_
     ],
 )
 def test_experiment_on_raw_listings(spark, data_dir, choices):
-    actual = tuning.run_training_experiment(spark, data_dir, raw=True, folds=2, **choices).first()
+    actual = experiments.run_training_experiment(spark, data_dir, raw=True, folds=2, **choices).first()
     assert actual.holdout_r2 > 0.8 and actual.train_mae <= actual.train_rmse <= actual.cv_rmse
 
 
@@ -275,4 +354,4 @@ def test_experiment_on_raw_listings(spark, data_dir, choices):
 )
 def test_experiment_refuses_bad_choices(spark, data_dir, choices, message):
     with pytest.raises(ValueError, match=message):
-        tuning.run_training_experiment(spark, data_dir, **choices)
+        experiments.run_training_experiment(spark, data_dir, **choices)

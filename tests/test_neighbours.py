@@ -23,12 +23,19 @@ def _points(random: np.random.Generator, rows: int, levels: int, gap_share: floa
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.integers(0, 2**32), st.sampled_from([1, 4, 300, 3000]), st.sampled_from([2, 6, 500]), st.sampled_from([0, 0.1, 0.6]))
+@given(
+    st.integers(0, 2**32),
+    st.sampled_from([1, 4, 300, 3000]),
+    st.sampled_from([2, 6, 500]),
+    st.sampled_from([0, 0.1, 0.6]),
+)
 def test_block_search_is_exact(seed, donors, levels, gap_share):
     random = np.random.default_rng(seed)
     lent, points = _points(random, donors, levels, gap_share), _points(random, 60, levels + 2, gap_share)
     targets = random.integers(0, 4, len(points))
-    distances, rows = DonorBlock(lent, np.arange(donors), 4).nearest(points, targets, np.full(len(points), np.inf), 5, 1.0)
+    distances, rows = DonorBlock(lent, np.arange(donors), 4).nearest(
+        points, targets, np.full(len(points), np.inf), 5, 1.0
+    )
     for point, target, apart, found in zip(points, targets, distances, rows):
         expected = brute_force.nearest(brute_force.distances(point, lent), ~np.isnan(lent[:, target]))
         assert found[np.isfinite(apart)].tolist() == expected.tolist()
@@ -36,7 +43,9 @@ def test_block_search_is_exact(seed, donors, levels, gap_share):
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
 @pytest.mark.parametrize("max_cells", [2, 1000])
-def test_search_across_cells_and_shards_is_exact_when_a_third_of_the_rows_are_copies(spark, monkeypatch, max_cells):
+def test_search_across_cells_and_shards_is_exact_when_a_third_of_the_rows_are_copies(
+    spark, monkeypatch, max_cells
+):
     monkeypatch.setattr("forecourt.operators.neighbours.MAX_CELLS", max_cells)
     random, columns = np.random.default_rng(1), list("abcd")
     points = _points(random, 3000, 40, 0.15)
@@ -46,7 +55,7 @@ def test_search_across_cells_and_shards_is_exact_when_a_third_of_the_rows_are_co
     )
     adverts = spark.createDataFrame(rows).repartition(5)
     step = NeighbourImputer(columns, "listing_id", cell_rows=40).fit(part(adverts, "train"))
-    assert step.pool.size < 1500
+    assert step.pool.table.count() < 1500
     expected = in_advert_order(brute_force.fill_from_neighbours(rows, columns, columns))
     pd.testing.assert_frame_equal(in_advert_order(frame(step.transform(adverts))), expected, rtol=1e-12)
 
@@ -55,7 +64,9 @@ def test_row_without_coordinates_takes_the_training_mean_also_after_saving(table
     schema = "id bigint, x double, y double, never double"
     train = table(schema, (1, 1, 10, None), (2, 2, 20, None), (3, 9, 90, None))
     NeighbourImputer(["y", "never"], "id", ["x"], neighbours=2).fit(train).save(str(tmp_path / "fill"))
-    filled = Step.load(str(tmp_path / "fill")).transform(table(schema, (1, 1.4, None, None), (2, None, None, None), (3, 0, 7, 1)))
+    filled = Step.load(str(tmp_path / "fill")).transform(
+        table(schema, (1, 1.4, None, None), (2, None, None, None), (3, 0, 7, 1))
+    )
     assert tuples(filled) == [(1, 1.4, 15, None), (2, None, 40, None), (3, 0, 7, 1)]
 
 
@@ -66,7 +77,9 @@ def test_gaps_stay_without_training_rows(table):
 
 def test_impute_all_neighbours(run, data_dir):
     actual, adverts = in_advert_order(run(imputation.impute_all_neighbours)), brute_force.adverts(data_dir)
-    np.testing.assert_allclose(actual[FEATURES], brute_force.fill_from_neighbours(adverts, FEATURES, FEATURES)[FEATURES])
+    np.testing.assert_allclose(
+        actual[FEATURES], brute_force.fill_from_neighbours(adverts, FEATURES, FEATURES)[FEATURES]
+    )
     assert actual.gaps.tolist() == adverts[FEATURES].isna().sum(axis=1).tolist()
 
 
@@ -83,12 +96,16 @@ def test_approximate_donors_are_within_the_slack(run, data_dir):
             continue
         chosen = [int(number) for number in row.donor_ids.split(",")]
         assert chosen == sorted(set(chosen)) and row.donor_count == len(chosen) == 5
-        assert (row.dereg_value, row.radius) == pytest.approx((donors.dereg_value[chosen].mean(), apart[chosen].max()))
+        assert (row.dereg_value, row.radius) == pytest.approx(
+            (donors.dereg_value[chosen].mean(), apart[chosen].max())
+        )
         assert row.radius <= 1.25 * apart.nsmallest(5).max() + 1e-9
 
 
 def test_neighbour_price_model(run, data_dir):
-    actual, (train, val) = in_advert_order(run(baselines.neighbour_price_model)), brute_force.train_and_val(data_dir)
+    actual, (train, val) = in_advert_order(
+        run(baselines.neighbour_price_model)
+    ), brute_force.train_and_val(data_dir)
     donors, probes = brute_force.standardised(train, train), brute_force.standardised(train, val)
     np.testing.assert_allclose(actual.predicted, brute_force.neighbour_means(donors, train.price, probes))
     radii = [np.sort(np.linalg.norm(donors - probe, axis=1))[4] for probe in probes]

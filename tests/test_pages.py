@@ -37,7 +37,10 @@ def test_car_code(html, expected):
 
 
 def test_spec_entries_without_end_tags():
-    html = "<table id=submodel_spec><tr><td>Power<td><b>90</b> kW&nbsp;<tr><td>alone<tr><td>A<td>1<tr><td>A<td></table>"
+    html = (
+        "<table id=submodel_spec><tr><td>Power<td><b>90</b> kW&nbsp;"
+        "<tr><td>alone<tr><td>A<td>1<tr><td>A<td></table>"
+    )
     assert markup.spec_entries(html) == {"Power": "90kW", "A": ""}
 
 
@@ -49,7 +52,9 @@ def _records(rows: pd.DataFrame) -> set[tuple]:
 def _newest(data_dir: str, name: str, key: str) -> dict:
     """Each key's newest page, with uniform tag case and quotes and without comments."""
     pages = load(data_dir, name).dropna(subset="html").sort_values(["fetched_at", "page_id"])
-    html = pages.html.str.replace(r"(?s)<!--.*?-->", "", regex=True).str.replace(r"='([^']*)'", r'="\1"', regex=True)
+    html = pages.html.str.replace(r"(?s)<!--.*?-->", "", regex=True).str.replace(
+        r"='([^']*)'", r'="\1"', regex=True
+    )
     return dict(zip(pages[key], html.str.replace(r"</?[A-Z]+", lambda tag: tag[0].lower(), regex=True)))
 
 
@@ -70,20 +75,27 @@ def _code(html: str) -> str | None:
 def _variants(html: str) -> dict[str, str]:
     rows = [row for row in _inside("tr", html) if "alternateName" in row]
     links = [re.search(r'<a href="([^"]+)">Specs</a>', _inside("td", row)[-1]) for row in rows]
-    return {unescape(_inside("span", row)[0]).strip(): unescape(link[1]) for row, link in zip(rows, links) if link}
+    return {
+        unescape(_inside("span", row)[0]).strip(): unescape(link[1]) for row, link in zip(rows, links) if link
+    }
 
 
 def _entries(html: str) -> dict[str, str]:
     sheet = "".join(re.findall(r'(?s)id="submodel_spec">(.*?)</table>', html)[:1])
     rows = [cells for cells in (_inside("td", row) for row in _inside("tr", sheet)) if len(cells) == 2]
-    return dict(["".join(unescape(piece).strip() for piece in re.split("<[^>]*>", cell)) for cell in row] for row in rows)
+    return dict(
+        ["".join(unescape(piece).strip() for piece in re.split("<[^>]*>", cell)) for cell in row]
+        for row in rows
+    )
 
 
 def _chains(data_dir: str):
     """Per advert: its key, outcome, code, variants, best (score, variant) and entries."""
     adverts, overviews, sheets = (
         _newest(data_dir, *source)
-        for source in (("advert_pages", "listing_id"), ("overview_pages", "car_code"), ("spec_pages", "spec_link"))
+        for source in (
+            ("advert_pages", "listing_id"), ("overview_pages", "car_code"), ("spec_pages", "spec_link")
+        )
     )
     for advert in brute_force.adverts(data_dir).itertuples():
         code = _code(adverts.get(advert.listing_id, ""))
@@ -94,7 +106,11 @@ def _chains(data_dir: str):
         ]
         best = max(scored, default=(None, None))
         link = variants.get(best[1])
-        missing = advert.listing_id not in adverts or (code and code not in overviews) or (link and link not in sheets)
+        missing = (
+            advert.listing_id not in adverts
+            or (code and code not in overviews)
+            or (link and link not in sheets)
+        )
         outcome = "failed" if missing else "found" if link else "unknown"
         entries = _entries(sheets[link]) if outcome == "found" else None
         yield (advert.split, advert.listing_id), outcome, code, variants, best, entries
@@ -123,7 +139,8 @@ def test_spec_sheet_entries(run, data_dir):
 
 def test_match_title_to_variant(run, data_dir):
     expected = {
-        (*key, len(variants), name, variants.get(name), score) for key, _, _, variants, (score, name), _ in _chains(data_dir)
+        (*key, len(variants), name, variants.get(name), score)
+        for key, _, _, variants, (score, name), _ in _chains(data_dir)
     }
     assert _records(run(collection.match_title_to_variant)) == expected
 
@@ -137,11 +154,19 @@ def test_collect_listing_specs(run, data_dir, tmp_path):
         sheets[key] = entries
     assert _records(run(collection.collect_listing_specs, output_dir=str(tmp_path))) == expected
     saved = pd.read_parquet(tmp_path / "specs" / "split=test").dropna(subset="entries")
-    assert len(saved) and all(dict(row.entries) == sheets["test", row.listing_id] for row in saved.itertuples())
+    assert len(saved) and all(
+        dict(row.entries) == sheets["test", row.listing_id] for row in saved.itertuples()
+    )
 
 
 def test_resume_emission_collection(run, data_dir):
-    saved = load(data_dir, "listing_emissions").dropna().sort_values("row_no").groupby("listing_id").emission_text.first()
+    saved = (
+        load(data_dir, "listing_emissions")
+        .dropna()
+        .sort_values("row_no")
+        .groupby("listing_id")
+        .emission_text.first()
+    )
     expected = set()
     for key, outcome, _, _, _, entries in _chains(data_dir):
         stated = (entries or {}).get("CO2 Emission") or (entries or {}).get("CO2 Emission (LTA)")
@@ -154,9 +179,15 @@ def test_interrupted_emission_collection_keeps_its_progress(spark, tmp_path, mon
     write_table(tmp_path, "listings", [{"listing_id": number, "title": "Alto"} for number in range(8)])
     write_table(tmp_path, "unpriced_listings", [])
     write_table(tmp_path, "listing_emissions", [{"row_no": 1, "listing_id": 0, "emission_text": "UNKNOWN"}])
-    write_table(tmp_path, "advert_pages", [page(number, day(1), advert_html(5), listing_id=number) for number in range(7)])
+    write_table(
+        tmp_path,
+        "advert_pages",
+        [page(number, day(1), advert_html(5), listing_id=number) for number in range(7)],
+    )
     write_table(tmp_path, "overview_pages", [page(1, day(1), overview_html(Alto="s"), car_code="5")])
-    folder = write_table(tmp_path, "spec_pages", [page(1, day(1), sheet_html({"CO2 Emission": "old"}), spec_link="s")])
+    folder = write_table(
+        tmp_path, "spec_pages", [page(1, day(1), sheet_html({"CO2 Emission": "old"}), spec_link="s")]
+    )
     upsert, commits = UpsertTable.upsert, []
 
     def crash_on_second_batch(table, rows):
@@ -168,8 +199,15 @@ def test_interrupted_emission_collection_keeps_its_progress(spark, tmp_path, mon
         patched.setattr(UpsertTable, "upsert", crash_on_second_batch)
         collection.resume_emission_collection(spark, folder, output_dir=f"{folder}/out", batch_rows=4)
 
-    write_table(tmp_path, "spec_pages", [page(2, day(2), sheet_html({"CO2 Emission (LTA)": "new"}), spec_link="s")], "later")
-    first, *others, last = tuples(collection.resume_emission_collection(spark, folder, output_dir=f"{folder}/out"))
+    write_table(
+        tmp_path,
+        "spec_pages",
+        [page(2, day(2), sheet_html({"CO2 Emission (LTA)": "new"}), spec_link="s")],
+        "later",
+    )
+    first, *others, last = tuples(
+        collection.resume_emission_collection(spark, folder, output_dir=f"{folder}/out")
+    )
     assert (first, last) == (("train", 0, "kept", "UNKNOWN"), ("train", 7, "failed", None))
     assert len(others) == 6 and {row[2:] for row in others} == {("kept", "old"), ("found", "new")}
 
@@ -181,26 +219,49 @@ def _price_entries(html: str):
                 make = re.search(r'value="([^"]*)"', brand)[1]
                 models = re.findall(r'id="modelValue\d*" value="([^"]*)"', brand)
                 for pair in zip(models, re.findall(r'value="([^"]*)" id="averageOmv', brand)):
-                    yield *(int(block.partition('"')[0]) for block in (year, month)), *map(unescape, (make, *pair))
+                    yield *(int(block.partition('"')[0]) for block in (year, month)), *map(
+                        unescape, (make, *pair)
+                    )
 
 
 def test_build_market_value_table(run, data_dir):
     pages = _newest(data_dir, "price_pages", "url")
-    expected = {(url, number, *entry) for url, html in pages.items() for number, entry in enumerate(_price_entries(html), 1)}
+    expected = {
+        (url, number, *entry)
+        for url, html in pages.items()
+        for number, entry in enumerate(_price_entries(html), 1)
+    }
     assert _records(run(collection.build_market_value_table).loc[:, "url":"omv"]) == expected
 
 
 def test_stored_market_value_table_is_reused_without_any_page(spark, tmp_path):
-    inputs = '<input value="B.M.W."><input id="modelValue0" value="X1--1499--A"><input id="averageOmv0" value="S$31,200">'
-    html = f'<div class="yearList" id="year_x"><div class="monthList" id="month_2"><div class="brandList">{inputs}'
-    folder = write_table(tmp_path, "price_pages", [page(1, day(1), html + '<input id="modelValue1" value="surplus">')])
+    inputs = (
+        '<input value="B.M.W."><input id="modelValue0" value="X1--1499--A">'
+        '<input id="averageOmv0" value="S$31,200">'
+    )
+    html = (
+        '<div class="yearList" id="year_x"><div class="monthList" id="month_2">'
+        f'<div class="brandList">{inputs}'
+    )
+    folder = write_table(
+        tmp_path, "price_pages", [page(1, day(1), html + '<input id="modelValue1" value="surplus">')]
+    )
     built = tuples(collection.build_market_value_table(spark, folder, output_dir=f"{folder}/out"))
     assert [row[1:4] + row[7:] for row in built] == [(1, None, 2, "bmw", "x1", "1499--A", 31200)]
-    assert tuples(collection.build_market_value_table(spark, f"{folder}/absent", output_dir=f"{folder}/out")) == built
+    assert (
+        tuples(collection.build_market_value_table(spark, f"{folder}/absent", output_dir=f"{folder}/out"))
+        == built
+    )
 
 
 @pytest.mark.parametrize("scorer", ["matching_blocks", "levenshtein"])
 def test_closest_prefers_the_greater_of_equal_candidates(table, scorer):
-    rows = table("text string, names array<string>", ("abcd", ["abcx", "abcy", "z"]), ("", [""]), (None, ["a"]), ("a", []))
+    rows = table(
+        "text string, names array<string>",
+        ("abcd", ["abcx", "abcy", "z"]),
+        ("", [""]),
+        (None, ["a"]),
+        ("a", []),
+    )
     found = [row[0] and tuple(row[0]) for row in rows.select(closest("text", "names", scorer)).collect()]
     assert found == [(0.75, "abcy"), (1.0, ""), None, None]

@@ -50,9 +50,13 @@ def test_sized_holdout_rounds_up(spark, rows, held_out):
 
 
 def test_fold_assignment(run, data_dir):
-    actual, listings = in_advert_order(run(intake.fold_assignment)), in_advert_order(load(data_dir, "listings"))
+    actual, listings = in_advert_order(run(intake.fold_assignment)), in_advert_order(
+        load(data_dir, "listings")
+    )
     assert actual.row_index.tolist() == list(range(len(listings)))
-    assert actual.fold.tolist() == [fold for fold, run in enumerate(np.array_split(listings.index, 5)) for _ in run]
+    assert actual.fold.tolist() == [
+        fold for fold, run in enumerate(np.array_split(listings.index, 5)) for _ in run
+    ]
     for _, folds in actual.stratified_fold.groupby(listings.type_of_vehicle, dropna=False):
         assert folds.is_monotonic_increasing and np.ptp(np.bincount(folds, minlength=5)) <= 1
     for name in ("shuffled_fold_1", "shuffled_fold_2"):
@@ -62,7 +66,9 @@ def test_fold_assignment(run, data_dir):
 
 
 def test_folds_do_not_depend_on_row_order(spark, run, data_dir, tmp_path):
-    load(data_dir, "listings").sample(frac=1, random_state=0).to_parquet(tmp_path / "listings.parquet", index=False)
+    load(data_dir, "listings").sample(frac=1, random_state=0).to_parquet(
+        tmp_path / "listings.parquet", index=False
+    )
     shuffled = frame(intake.fold_assignment(spark, str(tmp_path)), "listing_id")
     pd.testing.assert_frame_equal(shuffled, in_advert_order(run(intake.fold_assignment)))
 
@@ -89,7 +95,10 @@ def test_correlations_of_constant_and_empty_columns_are_null(table):
         *[(1, 1, 9, 0.1, None), (2, 2, 7, 0.1, None), (3, 3, 5, 0.1, None), (4, None, None, 8, None)],
     )
     columns = rows.columns[1:]
-    expected = [(a, b, 0 if b == "gone" else 3, pytest.approx(-1) if b == "b" else None) for a, b in column_pairs(columns)]
+    expected = [
+        (a, b, 0 if b == "gone" else 3, pytest.approx(-1) if b == "b" else None)
+        for a, b in column_pairs(columns)
+    ]
     assert tuples(pearson(rows, column_pairs(columns))) == expected
     assert tuples(spearman(rows, columns)) == expected
     information = tuples(mutual_information(rows, ["b", "flat", "gone"], "a"))
@@ -100,4 +109,6 @@ def test_distributions_ignore_infinite_values(table):
     rows = table("x double, flat double, gone double", (0, 2, None), (4, 2, None), (np.inf, -np.inf, None))
     expected = [("flat", 0, 1.5, 2, 0), ("flat", 1, 2, 2.5, 2), ("x", 0, 0, 2, 1), ("x", 1, 2, 4, 1)]
     assert tuples(histograms(rows, rows.columns, bins=2)) == expected
-    assert tuples(densities(rows, rows.columns, points=3).select("feature", "x")) == [("x", 0), ("x", 2), ("x", 4)]
+    assert tuples(densities(rows, rows.columns, points=3).select("feature", "x")) == [
+        ("x", 0), ("x", 2), ("x", 4)
+    ]

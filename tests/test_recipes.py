@@ -28,7 +28,9 @@ def test_recipe_matches_brute_force(prepared, data_dir, recipe):
 def test_saved_splits_hold_raw_derived_and_indicator_columns(spark, prepared, data_dir, project_dir):
     returned = in_advert_order(prepared("final"))
     saved = frame(read_splits(spark, f"{project_dir}/final/splits"), "split", "listing_id")
-    assert {*LISTING_COLUMNS, "model_make", "reg_year", "type_van", "fuel_diesel", "power_source"} <= set(saved)
+    assert {
+        *LISTING_COLUMNS, "model_make", "reg_year", "type_van", "fuel_diesel", "power_source"
+    } <= set(saved)
     pd.testing.assert_frame_equal(saved[returned.columns], returned, check_exact=True)
     texts = load(data_dir, "unpriced_listings").sort_values("listing_id").description
     assert saved.description[saved.split == "test"].tolist() == [text or None for text in texts]
@@ -48,7 +50,9 @@ def test_gap_report_follows_each_feature_down_to_no_gaps(prepared, data_dir, pro
 def test_gap_report_alone_agrees_with_the_saved_one(run, prepared, project_dir):
     prepared("median")
     tables = run(preparation.recipe_gap_report), pd.read_parquet(f"{project_dir}/median/gap_report")
-    pd.testing.assert_frame_equal(*(own.sort_values(["split", "feature", "stage_no"], ignore_index=True) for own in tables))
+    pd.testing.assert_frame_equal(
+        *(own.sort_values(["split", "feature", "stage_no"], ignore_index=True) for own in tables)
+    )
 
 
 def test_features_are_complete(prepared):

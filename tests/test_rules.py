@@ -19,7 +19,9 @@ def check(table):
 
     def check_cases(schema: str, expression, cases: dict) -> None:
         rows = table(schema, *(case if isinstance(case, tuple) else (case,) for case in cases))
-        assert [value for (value,) in rows.select(expression).collect()] == pytest.approx(list(cases.values()))
+        assert [value for (value,) in rows.select(expression).collect()] == pytest.approx(
+            list(cases.values())
+        )
 
     return check_cases
 
@@ -34,7 +36,11 @@ def test_a_limit_does_not_fill_a_gap(check):
 
 
 def test_halves_go_to_the_even_multiple(check):
-    check("x double", numeric.round_to_multiple("x", 100), {12250: 12200, 12350: 12400, 12251: 12300, -150: -200})
+    check(
+        "x double",
+        numeric.round_to_multiple("x", 100),
+        {12250: 12200, 12350: 12400, 12251: 12300, -150: -200},
+    )
 
 
 def test_clean_name(check):
@@ -42,16 +48,28 @@ def test_clean_name(check):
 
 
 def test_quantity_takes_whole_digit_runs(check):
-    cases = {"152 g/km": 152, "UNKNOWN": None, "99.5 g/km": 5, "5 l, 0\u00a0g/km": 0, "9 G/KM": None, None: None}
+    cases = {
+        "152 g/km": 152, "UNKNOWN": None, "99.5 g/km": 5, "5 l, 0\u00a0g/km": 0, "9 G/KM": None, None: None
+    }
     check("x string", text.quantity("x", "g/km"), cases)
 
 
 def test_whole_number(check):
-    check("x string", text.whole_number("x", 9), {"007": 7, "12\n": None, " 1": None, "": None, "1" * 10: None, "٣": None})
+    check(
+        "x string",
+        text.whole_number("x", 9),
+        {"007": 7, "12\n": None, " 1": None, "": None, "1" * 10: None, "٣": None},
+    )
 
 
 def test_only_the_first_untouched_cylinder_phrase_counts(table):
-    cases = {"4-cylinder": 4, "V 8 engine": 8, "v16 and 4 cylinders": None, "4 Cylinders": None, "16v, 𝐀v6, év6, v12": 12}
+    cases = {
+        "4-cylinder": 4,
+        "V 8 engine": 8,
+        "v16 and 4 cylinders": None,
+        "4 Cylinders": None,
+        "16v, 𝐀v6, év6, v12": 12,
+    }
     rows = table("features string, make string, model string", *((phrase, None, None) for phrase in cases))
     assert dict(rules.with_cylinders_from_text(rows).select("features", "cylinder_cnt").collect()) == cases
 
@@ -64,7 +82,9 @@ def test_the_first_text_with_a_fuel_decides(table):
         (None, None, None, "hybrid cars"),
         ("gas", "diesel", None, None),
     )
-    assert [row.fuel_type for row in rules.with_fuel_from_text(rows).collect()] == ["electric", "diesel-electric", None, "gas"]
+    assert [row.fuel_type for row in rules.with_fuel_from_text(rows).collect()] == [
+        "electric", "diesel-electric", None, "gas"
+    ]
 
 
 @pytest.mark.parametrize("max_pattern_terms", [100, 0])
@@ -89,12 +109,18 @@ def test_leftmost_term_wins_then_priority_whether_compiled_or_joined(table, max_
 
 def test_parse_date(table):
     cases = {"7-Feb-2019": date(2019, 2, 7), "08-MAR-2018": date(2018, 3, 8)}
-    cases |= dict.fromkeys(["29-feb-2019", "1-march-2018", "1-mar-18", " 1-mar-2018", "1-mar-2018\n", "1-jan-0000", None])
+    cases |= dict.fromkeys(
+        ["29-feb-2019", "1-march-2018", "1-mar-18", " 1-mar-2018", "1-mar-2018\n", "1-jan-0000", None]
+    )
     assert dict(table("x string", *zip(cases)).select("x", dates.parse_date("x")).collect()) == cases
 
 
 def test_months_ignore_the_day(check):
-    check("x date", dates.months_since("x", rules.AS_OF), {date(2024, 10, 31): 1, date(2024, 11, 30): 0, date(2025, 1, 1): -2})
+    check(
+        "x date",
+        dates.months_since("x", rules.AS_OF),
+        {date(2024, 10, 31): 1, date(2024, 11, 30): 0, date(2025, 1, 1): -2},
+    )
 
 
 def test_utc_day_ignores_the_session_time_zone(spark):
@@ -106,7 +132,11 @@ def test_utc_day_ignores_the_session_time_zone(spark):
 
 def test_year_built_and_permit_months(check):
     check("x date", vehicles.year_built("x"), {date(2015, 12, 15): 2014, date(2015, 1, 15): 2015})
-    check("x int", vehicles.permit_months_used("x", rules.AS_OF), {2020: 48, 2014: 0, 2004: 120, 2003: 0, None: None})
+    check(
+        "x int",
+        vehicles.permit_months_used("x", rules.AS_OF),
+        {2020: 48, 2014: 0, 2004: 120, 2003: 0, None: None},
+    )
 
 
 def test_fee_rebate(check):
@@ -135,7 +165,12 @@ def test_estimate_replaces_a_stated_refund_only_on_request(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [cleaning.registration_age_features, cleaning.road_tax_estimate, cleaning.fill_dereg_value, cleaning.complete_case_features],
+    [
+        cleaning.registration_age_features,
+        cleaning.road_tax_estimate,
+        cleaning.fill_dereg_value,
+        cleaning.complete_case_features,
+    ],
 )
 def test_rules_are_one_pruned_scan_in_the_jvm(spark, data_dir, job):
     plan = plan_of(job(spark, data_dir))

@@ -34,7 +34,9 @@ def test_feature_clusters(run, data_dir):
 
     def height(pair: tuple[list, list]) -> float:
         a, b = pair
-        between, within_a, within_b = (squared.loc[rows, columns].mean(axis=None) for rows, columns in ((a, b), (a, a), (b, b)))
+        between, within_a, within_b = (
+            squared.loc[rows, columns].mean(axis=None) for rows, columns in ((a, b), (a, a), (b, b))
+        )
         return np.sqrt(len(a) * len(b) / len(a + b) * (2 * between - within_a - within_b))
 
     clusters = [[name] for name in FEATURES]
@@ -60,18 +62,26 @@ def test_recursive_feature_elimination(run, data_dir):
     actual = run(selection.recursive_feature_elimination, keep=9)
     kept, dropped = actual[actual.selected], actual[~actual.selected]
     assert sorted(actual.ranking) == [1] * 9 + [2, 3, 4] and _strongest(data_dir) in set(kept.feature)
-    assert kept.importance.sum() == pytest.approx(1) and (dropped.importance <= 1 / (dropped.ranking + 8)).all()
+    assert kept.importance.sum() == pytest.approx(1) and (
+        dropped.importance <= 1 / (dropped.ranking + 8)
+    ).all()
 
 
 def test_tree_feature_importance(run, data_dir):
     actual = run(selection.tree_feature_importance).sort_values("place")
     assert actual.importance.sum() == pytest.approx(1) and actual.importance.is_monotonic_decreasing
-    assert actual.feature.iloc[0] == _strongest(data_dir) and set(actual.n) == {len(brute_force.complete(data_dir))}
+    assert actual.feature.iloc[0] == _strongest(data_dir) and set(actual.n) == {
+        len(brute_force.complete(data_dir))
+    }
 
 
 def test_permutation_importance_of_a_linear_model_is_as_theory_says(run, data_dir, tmp_path):
     rows = brute_force.complete(data_dir)
-    actual = run(selection.permutation_feature_importance, output_dir=str(tmp_path)).set_index("feature").loc[FEATURES]
+    actual = (
+        run(selection.permutation_feature_importance, output_dir=str(tmp_path))
+        .set_index("feature")
+        .loc[FEATURES]
+    )
     slopes = np.linalg.lstsq(rows[FEATURES] - rows[FEATURES].mean(), rows.price - rows.price.mean())[0]
     expected = 2 * slopes**2 * rows[FEATURES].var() / rows.price.var()
     noise = (expected + np.sqrt(expected)) / np.sqrt(len(rows))
@@ -83,7 +93,9 @@ def test_permutation_importance_of_a_linear_model_is_as_theory_says(run, data_di
 def test_permutation_takes_any_model_and_is_repeatable(spark):
     rows = spark.range(200).selectExpr("id", "id % 2 AS used", "id % 7 AS unused", "double(id % 2) AS y")
     model = RegressionTree(["used", "unused"], "y", "id", max_depth=1).fit(rows)
-    drops, again = (permutation_drops(model, own, model.features, "y", "id", 3) for own in (rows, rows.repartition(3)))
+    drops, again = (
+        permutation_drops(model, own, model.features, "y", "id", 3) for own in (rows, rows.repartition(3))
+    )
     by_feature = frame(drops).groupby("feature")["drop"]
     assert by_feature.min()["used"] > 1 and by_feature.max()["unused"] == 0
     assert [row[-1] for row in tuples(drops)] == pytest.approx([row[-1] for row in tuples(again)])

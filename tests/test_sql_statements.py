@@ -19,7 +19,9 @@ def outcomes(request, spark, data_dir):
         rows = all_jobs()[name](spark, data_dir)
         return plan_of(rows), rows.toArrow()
 
-    selected = {item.callspec.params["name"]: None for item in request.session.items if item.module is request.module}
+    selected = {
+        item.callspec.params["name"]: None for item in request.session.items if item.module is request.module
+    }
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(outcome, name) for name in selected}
 
@@ -34,4 +36,6 @@ def test_job_matches_its_statement(outcomes, data_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_has_no_cross_join_and_no_row_by_row_python(outcomes, name):
     plan, _ = outcomes[name].result()
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert not [
+        node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan
+    ]

@@ -62,13 +62,18 @@ def test_ingest_saves_typed_adverts_and_reasons(spark, tmp_path, caplog):
         intake.ingest_listing_csv(spark, folder, output_dir=f"{folder}/out")
     assert "1 header lines do not name the expected columns" in caplog.text
     adverts = spark.read.parquet(f"{folder}/out/adverts")
-    assert dict(adverts.dtypes[:30]) == {**LISTING_COLUMNS, "reg_date": "date"} and tuples(adverts.select("price")) == [(1,)]
+    assert dict(adverts.dtypes[:30]) == {**LISTING_COLUMNS, "reg_date": "date"} and tuples(
+        adverts.select("price")
+    ) == [(1,)]
     reasons = pd.read_parquet(f"{folder}/out/rejected").sort_values("record_id").reason
     assert reasons.tolist() == ["header line", UNEXPECTED_HEADER, "the advert has a newer record"]
 
 
 def test_upserts_across_snapshots_replays_and_unfinished_writes(spark, table, tmp_path):
-    stored, schema = UpsertTable(spark, str(tmp_path), ["id"], ["version"], snapshot_every=2), "id int, version int, x string"
+    stored, schema = (
+        UpsertTable(spark, str(tmp_path), ["id"], ["version"], snapshot_every=2),
+        "id int, version int, x string",
+    )
     stored.upsert(table(schema, (1, 5, "newest"), (2, 1, "first")), 0)
     stored.upsert(table(schema, (1, 4, "late"), (2, 1, "second")), 1)
     table(schema, (9, 9, "never committed")).write.parquet(str(tmp_path / "0000000002-changes-dead"))
@@ -85,15 +90,29 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
 
 
 def test_options_are_parsed_by_the_type_of_the_argument():
-    arguments = ["run_training_experiment", "--data", "d", "--raw", "--features", "omv", "arf", "--setting", '{"n_trees": 5}']
+    arguments = [
+        "run_training_experiment",
+        "--data",
+        "d",
+        "--raw",
+        "--features",
+        "omv",
+        "arf",
+        "--setting",
+        '{"n_trees": 5}',
+    ]
     options = cli.build_parser().parse_args([*arguments, "--folds", "3"])
-    assert (options.raw, options.features, options.setting, options.folds) == (True, ["omv", "arf"], {"n_trees": 5}, 3)
+    assert (options.raw, options.features, options.setting, options.folds) == (
+        True, ["omv", "arf"], {"n_trees": 5}, 3
+    )
     assert cli.build_parser().parse_args(["prepare", "--data", "d"]).recipe == "median"
     assert "tune_boosting" in cli.build_parser().format_help()
 
@@ -101,6 +120,8 @@ def test_options_are_parsed_by_the_type_of_the_argument():
 @pytest.mark.usefixtures("spark")
 def test_command_line_runs_a_job(tmp_path, capsys):
     folder = write_table(tmp_path, "listings", [{**TYPICAL, "listing_id": 1, "mileage": None}])
-    cli.main(["fill_by_fixed_rules", "--data", folder, "--as-of", "2020-03-01", "--result", f"{folder}/result"])
+    cli.main(
+        ["fill_by_fixed_rules", "--data", folder, "--as-of", "2020-03-01", "--result", f"{folder}/result"]
+    )
     assert "16000.0" in capsys.readouterr().out
     assert pd.read_parquet(f"{folder}/result").mileage.tolist() == [16000]

@@ -23,7 +23,12 @@ def _deliver_and_run(spark, job, folder, name: str, *deliveries: list[dict]) ->
 
 def test_late_record_never_replaces_its_correction(spark, tmp_path):
     correction, broken = record(2, day(9), listing_id=1, price=900), record(3, day(9), listing_id="x")
-    late = [record(5, day(1), listing_id=1, price=1000), record(6, day(2), listing_id=2, price=400), correction, broken]
+    late = [
+        record(5, day(1), listing_id=1, price=1000),
+        record(6, day(2), listing_id=2, price=400),
+        correction,
+        broken,
+    ]
     first = [correction, broken, record(4, day(2), listing_id=2, price=500)]
     current = _deliver_and_run(spark, jobs.stream_listing_upserts, tmp_path, "listing_records", first, late)
     assert [(row[0], row[1], row[-1]) for row in current] == [(1, 2, 900), (2, 6, 400)]
@@ -33,7 +38,11 @@ def test_late_record_never_replaces_its_correction(spark, tmp_path):
 
 def test_late_and_failed_fetches_never_replace_a_newer_page(spark, tmp_path):
     first = [page(1, day(5), advert_html(10), listing_id=1), page(2, day(5), advert_html(20), listing_id=2)]
-    later = [page(3, day(1), advert_html(11), listing_id=1), page(4, day(9), None, listing_id=1), page(5, day(5), "", listing_id=2)]
+    later = [
+        page(3, day(1), advert_html(11), listing_id=1),
+        page(4, day(9), None, listing_id=1),
+        page(5, day(5), "", listing_id=2),
+    ]
     codes = _deliver_and_run(spark, jobs.stream_advert_car_codes, tmp_path, "advert_pages", first, later)
     assert [(row[0], row[1], row[3]) for row in codes] == [(1, 1, "10"), (2, 5, None)]
 
@@ -41,7 +50,9 @@ def test_late_and_failed_fetches_never_replace_a_newer_page(spark, tmp_path):
 def test_streamed_codes_equal_the_batch_result(run):
     columns = ["listing_id", "page_id", "car_code"]
     batch = in_advert_order(run(collection.advert_car_codes).query("outcome != 'failed'"))
-    assert in_advert_order(run(jobs.stream_advert_car_codes))[columns].values.tolist() == batch[columns].values.tolist()
+    assert in_advert_order(
+        run(jobs.stream_advert_car_codes)
+    )[columns].values.tolist() == batch[columns].values.tolist()
 
 
 def test_daily_counts_survive_a_crash_between_table_and_progress(spark, tmp_path, monkeypatch):
@@ -57,7 +68,12 @@ def test_daily_counts_survive_a_crash_between_table_and_progress(spark, tmp_path
         patched.setattr(UpsertTable, "upsert", upsert_then_crash)
         jobs.stream_daily_fetch_failures(spark, folder, output_dir=f"{folder}/out")
 
-    later = [failed, page(3, day(1), "", listing_id=2), page(4, day(20), "", listing_id=2), page(5, day(20), "", listing_id=3)]
+    later = [
+        failed,
+        page(3, day(1), "", listing_id=2),
+        page(4, day(20), "", listing_id=2),
+        page(5, day(20), "", listing_id=3),
+    ]
     counts = _deliver_and_run(spark, jobs.stream_daily_fetch_failures, tmp_path, "advert_pages", later)
     assert counts == [(date(2024, 10, 1), 1, 0, 0), (date(2024, 10, 20), 4, 1, 0.25)]
 
@@ -79,9 +95,13 @@ def test_restarted_fill_appends_with_the_saved_medians(spark, tmp_path):
 
 
 def test_streamed_prices_equal_a_direct_ridge_fit(run, data_dir):
-    train, unpriced = load(data_dir, "listings").dropna(subset="price"), in_advert_order(load(data_dir, "unpriced_listings"))
+    train, unpriced = load(data_dir, "listings").dropna(subset="price"), in_advert_order(
+        load(data_dir, "unpriced_listings")
+    )
     train, unpriced = (rows.fillna(train[brute_force.FEATURES].median()) for rows in (train, unpriced))
-    expected = brute_force.ridge(brute_force.standardised(train, train), train.price, brute_force.standardised(train, unpriced), 1.0)
+    expected = brute_force.ridge(
+        brute_force.standardised(train, train), train.price, brute_force.standardised(train, unpriced), 1.0
+    )
     actual = in_advert_order(run(jobs.stream_score_new_listings))
     np.testing.assert_allclose(actual.raw_prediction, expected)
     np.testing.assert_array_equal(actual.predicted, np.rint(actual.raw_prediction / 100) * 100)

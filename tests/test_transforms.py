@@ -22,7 +22,11 @@ def _per_feature(result: pd.DataFrame, data_dir: str):
     """For each feature: its result rows, all its stored values, and those of training."""
     adverts = brute_force.adverts(data_dir)
     for name in FEATURES:
-        yield in_advert_order(result[result.feature == name]), adverts[name], adverts[name][adverts.split == "train"].dropna()
+        yield (
+            in_advert_order(result[result.feature == name]),
+            adverts[name],
+            adverts[name][adverts.split == "train"].dropna(),
+        )
 
 
 def test_box_cox_transform(run, data_dir):
@@ -30,15 +34,23 @@ def test_box_cox_transform(run, data_dir):
         if train.min() <= 0:
             assert actual[["exponent", "transformed"]].isna().all(axis=None)
             continue
-        np.testing.assert_allclose(actual.exponent, brute_force.likeliest_exponent("box_cox", train), atol=2e-6)
-        np.testing.assert_allclose(actual.transformed, brute_force.transformed("box_cox", train, x), atol=1e-5)
+        np.testing.assert_allclose(
+            actual.exponent, brute_force.likeliest_exponent("box_cox", train), atol=2e-6
+        )
+        np.testing.assert_allclose(
+            actual.transformed, brute_force.transformed("box_cox", train, x), atol=1e-5
+        )
 
 
 def test_yeo_johnson_transform(run, data_dir):
     for actual, x, train in _per_feature(run(encoding.yeo_johnson_transform), data_dir):
         exponent = actual.exponent[0]
-        np.testing.assert_allclose(actual.exponent, brute_force.likeliest_exponent("yeo_johnson", train), atol=2e-6)
-        np.testing.assert_allclose(actual.standardised, brute_force.transformed("yeo_johnson", train, x), atol=1e-5)
+        np.testing.assert_allclose(
+            actual.exponent, brute_force.likeliest_exponent("yeo_johnson", train), atol=2e-6
+        )
+        np.testing.assert_allclose(
+            actual.standardised, brute_force.transformed("yeo_johnson", train, x), atol=1e-5
+        )
         textbook = brute_force.power_curve("yeo_johnson", x, exponent) - 1 / exponent
         np.testing.assert_allclose(actual.transformed, textbook.astype(float), rtol=1e-9, atol=1e-12)
 
@@ -56,7 +68,9 @@ def test_compare_transforms(run, data_dir, tmp_path):
     for row in actual.itertuples():
         x = listings[row.feature].dropna()
         assert (row.n, row.applicable) == (len(x), x.min() > 0 or row.method not in ("log", "box_cox"))
-        expected = brute_force.skewness(brute_force.transformed(row.method, x, x)) if row.applicable else np.nan
+        expected = (
+            brute_force.skewness(brute_force.transformed(row.method, x, x)) if row.applicable else np.nan
+        )
         assert row.skewness == pytest.approx(expected, abs=1e-4, nan_ok=True)
     counted = pd.read_parquet(tmp_path / "histograms").groupby(["feature", "method"]).n
     assert set(counted.size()) == {30}
@@ -65,8 +79,12 @@ def test_compare_transforms(run, data_dir, tmp_path):
 
 def test_transform_histograms(run, data_dir):
     values = load(data_dir, "listings").omv.dropna()
-    actual = run(encoding.transform_histograms).query("feature == 'omv'").sort_values("bin").groupby("method").n
-    assert actual.sum().to_dict() == dict.fromkeys([*encoding.COMPARED_METHODS, "quantile_normal"], len(values))
+    actual = (
+        run(encoding.transform_histograms).query("feature == 'omv'").sort_values("bin").groupby("method").n
+    )
+    assert actual.sum().to_dict() == dict.fromkeys(
+        [*encoding.COMPARED_METHODS, "quantile_normal"], len(values)
+    )
     assert actual.get_group("sqrt").tolist() == np.histogram(np.sqrt(values), 30)[0].tolist()
 
 
@@ -75,7 +93,9 @@ def test_quantile_normal_transform(run, data_dir):
         np.testing.assert_array_equal(actual.x, x)
         assert actual.score.isna().equals(x.isna().rename("score"))
         actual, train = actual.dropna().sort_values("x"), np.sort(train)
-        middle = (np.searchsorted(train, actual.x) + np.searchsorted(train, actual.x, "right")) / 2 / len(train)
+        middle = (
+            (np.searchsorted(train, actual.x) + np.searchsorted(train, actual.x, "right")) / 2 / len(train)
+        )
         expected = np.select([actual.x <= train[0], actual.x >= train[-1]], [0, 1], middle)
         np.testing.assert_allclose(actual.cdf, expected, atol=0.002 + 1 / len(train))
         np.testing.assert_allclose(actual.score, actual.cdf.clip(1e-7, 1 - 1e-7).map(NormalDist().inv_cdf))
@@ -85,13 +105,17 @@ def test_quantile_normal_transform(run, data_dir):
 def test_yeo_johnson_on_negative_mixed_and_year_like_values(spark):
     random = np.random.default_rng(3)
     skewed = random.lognormal(size=400)
-    rows = pd.DataFrame({"negative": -50 * skewed, "mixed": skewed - 2, "centred": 1.5 - skewed, "year": 2000 + skewed})
+    rows = pd.DataFrame(
+        {"negative": -50 * skewed, "mixed": skewed - 2, "centred": 1.5 - skewed, "year": 2000 + skewed}
+    )
     step = Deskewer(list(rows), ["yeo_johnson"]).fit(spark.createDataFrame(rows))
     actual = frame(step.transform(spark.createDataFrame(rows.reset_index())), "index")
     for curve in step.curves:
         x = rows[curve.column]
         assert curve.exponent == pytest.approx(brute_force.likeliest_exponent("yeo_johnson", x), abs=2e-6)
-        np.testing.assert_allclose(actual[curve.column], brute_force.transformed("yeo_johnson", x, x), atol=1e-5)
+        np.testing.assert_allclose(
+            actual[curve.column], brute_force.transformed("yeo_johnson", x, x), atol=1e-5
+        )
 
 
 def test_constant_and_empty_columns_are_left_alone(table):
@@ -106,7 +130,9 @@ def test_value_outside_the_domain_becomes_null(table):
     assert tuples(step.transform(table("x double", (-1,), (None,)))) == [(None,), (None,)]
 
 
-@pytest.mark.parametrize("method, expected", [("minmax", [-0.5, 2]), ("standard", [-2, 3]), ("robust", [-2, 3])])
+@pytest.mark.parametrize(
+    "method, expected", [("minmax", [-0.5, 2]), ("standard", [-2, 3]), ("robust", [-2, 3])]
+)
 def test_scaling_is_unclipped_and_a_zero_spread_counts_as_one(table, method, expected):
     schema = "x double, flat double, empty double"
     step = Scaler(["x", "flat", "empty"], method).fit(table(schema, (10, 0.5, None), (20, 0.5, None)))
@@ -116,7 +142,9 @@ def test_scaling_is_unclipped_and_a_zero_spread_counts_as_one(table, method, exp
 
 def test_indicators_get_distinct_names_and_ignore_unseen_values(table):
     values = ["A b", "a-b", "it's ${x}\\", "", None]
-    step = OneHotEncoder("kind", "kind").fit(table("kind string, kind_empty int", *((value, 0) for value in values)))
+    step = OneHotEncoder("kind", "kind").fit(
+        table("kind string, kind_empty int", *((value, 0) for value in values))
+    )
     assert step.names == ["kind_empty_2", "kind_a_b", "kind_a_b_2", "kind_it_s_x", "kind_null"]
     encoded = step.transform(table("kind string", *zip([*values, "new"])))
     assert dict(encoded.select("kind", step.bits()).collect()) == dict(
@@ -133,7 +161,9 @@ def test_tags_ignore_order_case_and_padding(table):
 
 
 def test_unseen_value_is_reported_and_can_be_an_error(table):
-    train, rows = table("box string", ("manual",), ("auto",)), table("box string", ("manual",), ("cvt",), (None,))
+    train, rows = table("box string", ("manual",), ("auto",)), table(
+        "box string", ("manual",), ("cvt",), (None,)
+    )
     codes = OrdinalEncoder("box", "code").fit(train)
     assert tuples(codes.transform(rows)) == [(None, None), ("cvt", None), ("manual", 1)]
     assert tuples(codes.unseen(rows)) == [("cvt", 1)]
@@ -148,7 +178,11 @@ def test_column_with_too_many_values_is_not_encoded(spark):
 
 def test_steps_work_in_a_saved_spark_pipeline(table, tmp_path):
     rows = table("kind string, x double", ("a", 1), ("a", 2), ("a", None), ("b", 30), (None, None))
-    stages = [Imputer(["x"], keys=["kind"]), Imputer(["x"], "mean"), Deskewer(["x"]), OneHotEncoder("kind", "is")]
+    stages = [
+        Imputer(["x"], keys=["kind"]), Imputer(["x"], "mean"), Deskewer(["x"]), OneHotEncoder("kind", "is")
+    ]
     fitted = Pipeline(stages=stages).fit(rows)
     fitted.save(str(tmp_path / "pipeline"))
-    assert tuples(PipelineModel.load(str(tmp_path / "pipeline")).transform(rows)) == tuples(fitted.transform(rows))
+    assert tuples(PipelineModel.load(str(tmp_path / "pipeline")).transform(rows)) == tuples(
+        fitted.transform(rows)
+    )
