@@ -76,9 +76,8 @@ def blank_impossible_specs(adverts: DataFrame) -> DataFrame:
 def cap_permit_prices(adverts: DataFrame) -> DataFrame:
     """Lower ``coe`` to the record for the engine class. An unknown engine counts as large."""
     small = F.col("engine_cap") <= SMALL_ENGINE_CC
-    return adverts.withColumn(
-        "coe", at_most("coe", F.when(small, SMALL_ENGINE_PERMIT_RECORD).otherwise(PERMIT_RECORD))
-    )
+    record = F.when(small, SMALL_ENGINE_PERMIT_RECORD).otherwise(PERMIT_RECORD)
+    return adverts.withColumn("coe", at_most("coe", record))
 
 
 def clean_with_flags(adverts: DataFrame) -> DataFrame:
@@ -133,9 +132,8 @@ def with_registration(adverts: DataFrame, as_of: date = AS_OF) -> DataFrame:
 
 def with_car_age(registered: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Fill ``manufactured`` from the registration and add ``car_age`` in years."""
-    dated = fill(
-        registered.withColumn("_built", year_built("registered")), {"manufactured": "_built"}, "registration"
-    )
+    assumed = registered.withColumn("_built", year_built("registered"))
+    dated = fill(assumed, {"manufactured": "_built"}, "registration")
     return dated.withColumn("car_age", F.expr(f"{as_of.year} - manufactured")).drop("_built")
 
 

@@ -49,9 +49,8 @@ class LeastSquares(Learner):
         if not seen.count:
             return LinearModel(self.features, [0.0] * len(self.features), None)
         scatter, mean = seen.scatter, seen.mean
-        slopes = pseudo_inverse(
-            scatter[:-1, :-1] + self.penalty * np.eye(len(self.features))
-        ) @ scatter[:-1, -1]
+        penalised = scatter[:-1, :-1] + self.penalty * np.eye(len(self.features))
+        slopes = pseudo_inverse(penalised) @ scatter[:-1, -1]
         return LinearModel(self.features, slopes.tolist(), float(mean[-1] - slopes @ mean[:-1]))
 
     def predict_out_of_fold(self, rows: DataFrame, folds: int) -> DataFrame:
@@ -69,6 +68,5 @@ def _quadratic_form(matrix: np.ndarray, batch: np.ndarray) -> np.ndarray:
 def with_leverage(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add each row's ``leverage`` in the matrix of ``features``, without forming the n-by-n hat matrix."""
     products = sum_batches(rows, features, lambda batch: batch.T @ batch, (len(features), len(features)))
-    return rows.withColumn(
-        "leverage", map_matrix(partial(_quadratic_form, pseudo_inverse(products)), features)[0]
-    )
+    leverage = partial(_quadratic_form, pseudo_inverse(products))
+    return rows.withColumn("leverage", map_matrix(leverage, features)[0])

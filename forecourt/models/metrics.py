@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal, quoted
+from forecourt.functions.sql import double_literal, named, quoted
 from forecourt.models.learner import PREDICTED
 from forecourt.operators.ranks import running_sums
 from forecourt.operators.reshape import stack
@@ -42,7 +42,7 @@ def regression_errors(
     """The named ``REGRESSION_METRICS`` and any ``extra`` SQL aggregates, per group."""
     aggregates = {**{name: REGRESSION_METRICS[name] for name in metrics}, **extra}
     scored = with_residual(predictions, label).withColumn("_label", F.expr(f"double({quoted(label)})"))
-    return scored.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return scored.groupBy(*by).agg(*named(**aggregates))
 
 
 def adjusted_errors(predictions: DataFrame, label: str, by: Sequence[str], feature_count: int) -> DataFrame:
@@ -83,16 +83,14 @@ def classification_scores(predictions: DataFrame, label: str, by: Sequence[str])
     }
     names = ["precision_score", "recall_score", "f1_score"]
     confusion = predictions.groupBy(*by).agg(*counts)
-    return stack(confusion, [*by, *cells], averagings, ["averaging", *names]).select(
-        *by, "averaging", *cells, *names
-    )
+    scored = stack(confusion, [*by, *cells], averagings, ["averaging", *names])
+    return scored.select(*by, "averaging", *cells, *names)
 
 
 def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
     """One point per distinct score, and the trapezoid area ``auc`` under all of them."""
-    counts = rows.groupBy(F.col(score).alias("threshold")).agg(
-        F.expr(f"count_if({quoted(label)} = 1) AS ones"), F.expr(f"count_if({quoted(label)} = 0) AS zeros")
-    )
+    per_class = named(ones=f"count_if({quoted(label)} = 1)", zeros=f"count_if({quoted(label)} = 0)")
+    counts = rows.groupBy(F.col(score).alias("threshold")).agg(*per_class)
     points = running_sums(counts, [F.desc("threshold")], ["ones", "zeros"]).selectExpr(
         "threshold",
         "ones_before + ones AS tp",
@@ -102,6 +100,5 @@ def roc_curve(rows: DataFrame, label: str, score: str) -> DataFrame:
         "try_divide(zeros, zeros_total) * try_divide(ones_before + ones / 2, ones_total) AS strip",
     )
     points = materialize(points, "roc-points")
-    return points.drop("strip").withColumn(
-        "auc", F.expr(double_literal(points.agg(F.sum("strip")).first()[0]))
-    )
+    (area,) = points.agg(F.sum("strip")).first()
+    return points.drop("strip").withColumn("auc", F.lit(area).cast("double"))

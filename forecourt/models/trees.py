@@ -17,7 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import quoted, text_literal
+from forecourt.functions.sql import array_of, as_double, text_literal
 from forecourt.models.learner import PREDICTED, Learner, Setting
 from forecourt.operators.batches import map_matrix
 from forecourt.operators.splits import SEED
@@ -25,9 +25,8 @@ from forecourt.steps import Step
 from forecourt.validation import require_choice, require_columns
 from forecourt.workspace import checkpoint, fresh_path
 
-# MLlib runs a job per tree level, so a task needs this many row visits to be worth its overhead,
-# and it should hold no more rows than this.
-VISITS_PER_TASK = 20_000
+# MLlib runs a job per tree level, so a task needs some rows per tree to be worth its overhead.
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 TREES_PER_CHECKPOINT = 20
 
@@ -35,11 +34,10 @@ SPLIT_FEATURES = {"all": lambda count: count, "sqrt": math.sqrt, "log2": math.lo
 
 
 def _vector(features: Sequence[str]) -> Column:
-    checked = (
-        f"coalesce(double({quoted(name)}), raise_error({text_literal(f'{name} has gaps')}))"
-        for name in features
-    )
-    return array_to_vector(F.expr(f"array({', '.join(checked)})"))
+    def checked(name: str) -> str:
+        return f"coalesce({as_double(name)}, raise_error({text_literal(f'fill the gaps in {name} first')}))"
+
+    return array_to_vector(F.expr(array_of(map(checked, features))))
 
 
 @dataclass(frozen=True)
@@ -59,9 +57,8 @@ class Tree:
 
     def predict(self, batch: np.ndarray, max_depth: int | None = None, min_split_rows: int = 0) -> np.ndarray:
         """The output of the tree as if it had been grown under these two limits."""
-        feature, threshold, left, right = map(
-            np.asarray, (self.feature, self.threshold, self.left, self.right)
-        )
+        feature, threshold = np.asarray(self.feature), np.asarray(self.threshold)
+        left, right = np.asarray(self.left), np.asarray(self.right)
         splits = (left >= 0) & (np.asarray(self.rows) >= min_split_rows)
         nodes, depth = np.zeros(len(batch), dtype=int), 0
         while depth != max_depth and len(moving := np.flatnonzero(splits[nodes])):
@@ -126,10 +123,8 @@ class PrunedTreeModel(Step):
     min_split_rows: int
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        outputs = map_matrix(
-            partial(_pruned_outputs, self.tree, [(None, self.min_split_rows)]), self.features
-        )
-        return rows.withColumn(PREDICTED, outputs[0])
+        outputs = partial(_pruned_outputs, self.tree, [(None, self.min_split_rows)])
+        return rows.withColumn(PREDICTED, map_matrix(outputs, self.features)[0])
 
 
 @dataclass
@@ -139,7 +134,7 @@ class _TreeLearner(Learner):
     max_bins: int = 64
     seed: int = SEED
 
-    def _grow(self, kind: type, train: DataFrame, trees_at_once: int, **parameters) -> TreeModel:
+    def _grow(self, kind: type, train: DataFrame, trees_at_once: int = 1, **parameters) -> TreeModel:
         estimator = kind(
             featuresCol="_vector",
             labelCol=self.label,
@@ -157,11 +152,10 @@ class _TreeLearner(Learner):
         rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
         if not rows:
             raise ValueError("there are no training rows")
-        busy = min(math.ceil(rows * math.sqrt(trees_at_once) / VISITS_PER_TASK), cores)
-        placed = train.repartition(max(busy, math.ceil(rows / MAX_ROWS_PER_TASK), 2), self.key)
-        return checkpoint(
-            placed.sortWithinPartitions(self.key).select(_vector(self.features).alias("_vector"), self.label)
-        )
+        worthwhile = min(math.ceil(rows * math.sqrt(trees_at_once) / MIN_ROWS_PER_TASK), cores)
+        tasks = max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
+        ordered = train.repartition(tasks, self.key).sortWithinPartitions(self.key)
+        return checkpoint(ordered.select(_vector(self.features).alias("_vector"), self.label))
 
 
 @dataclass
@@ -173,20 +167,19 @@ class RegressionTree(_TreeLearner):
     split_features: str = "all"
 
     def family(self) -> Self:
-        same = next(
-            rule for rule in SPLIT_FEATURES if self._offered(rule) == self._offered(self.split_features)
-        )
-        return replace(self, max_depth=0, min_split_rows=0, split_features=same)
+        offered = self._offered(self.split_features)
+        first_equal_rule = next(rule for rule in SPLIT_FEATURES if self._offered(rule) == offered)
+        return replace(self, max_depth=0, min_split_rows=0, split_features=first_equal_rule)
 
     def _offered(self, rule: str) -> int:
         require_choice("split_features", rule, SPLIT_FEATURES)
         return max(int(SPLIT_FEATURES[rule](len(self.features))), 1)
 
     def _grow_one(self, train: DataFrame) -> TreeModel:
-        offered = self._offered(self.split_features)
-        # Only MLlib's forest can sample features per split.
+        subset = str(self._offered(self.split_features))
+        # MLlib's single tree cannot sample features per split, but a forest of one can.
         return self._grow(
-            RandomForestRegressor, train, 1, numTrees=1, bootstrap=False, featureSubsetStrategy=str(offered)
+            RandomForestRegressor, train, numTrees=1, bootstrap=False, featureSubsetStrategy=subset
         )
 
     def _fit(self, train: DataFrame) -> TreeModel | PrunedTreeModel:
@@ -197,13 +190,11 @@ class RegressionTree(_TreeLearner):
 
     def predict_each(self, settings: Sequence[Setting], train: DataFrame, rows: DataFrame) -> DataFrame:
         variants = [self.with_setting(setting) for setting in settings]
-        (tree,) = (
-            max(variants, key=lambda variant: variant.max_depth)._grow_one(train).trees(train.sparkSession)
-        )
+        deepest = max(variants, key=lambda variant: variant.max_depth)
+        (tree,) = deepest._grow_one(train).trees(train.sparkSession)
         limits = [(variant.max_depth, variant.min_split_rows) for variant in variants]
-        return rows.select(
-            self.label, map_matrix(partial(_pruned_outputs, tree, limits), self.features).alias("predictions")
-        )
+        predictions = map_matrix(partial(_pruned_outputs, tree, limits), self.features)
+        return rows.select(self.label, predictions.alias("predictions"))
 
 
 @dataclass
@@ -241,7 +232,6 @@ class BoostedTrees(_TreeLearner):
         return self._grow(
             GBTRegressor,
             train,
-            1,
             maxIter=self.n_trees,
             # MLlib fits each tree to the gradient, which is twice the residual.
             stepSize=self.learning_rate / 2,
@@ -254,6 +244,5 @@ class BoostedTrees(_TreeLearner):
         variants = [self.with_setting(setting) for setting in settings]
         trees = max(variants, key=lambda variant: variant.n_trees).fit(train).trees(train.sparkSession)
         sizes = [variant.n_trees for variant in variants]
-        return rows.select(
-            self.label, map_matrix(partial(_staged_outputs, trees, sizes), self.features).alias("predictions")
-        )
+        predictions = map_matrix(partial(_staged_outputs, trees, sizes), self.features)
+        return rows.select(self.label, predictions.alias("predictions"))

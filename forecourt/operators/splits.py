@@ -90,6 +90,7 @@ def fold_sizes(rows: int, count: int) -> list[int]:
 
 
 def _fold_of(count: str) -> str:
+    """SQL for the fold of a ``position`` among ``group_rows``, the first folds being one row longer."""
     short, longer = f"(group_rows DIV {count})", f"(group_rows % {count})"
     return (
         f"int(IF(position < {longer} * ({short} + 1), position DIV ({short} + 1), "
@@ -100,9 +101,8 @@ def _fold_of(count: str) -> str:
 def with_fold(rows: DataFrame, key: str, folds: Folds) -> DataFrame:
     """Add ``fold``, and the row's ``position`` in the order that was cut."""
     stratum, draw = folds.sort_keys(key)
-    ranked = positions(
-        rows.selectExpr("*", f"{stratum} AS _stratum", f"{draw} AS _draw"), ["_draw", key], ["_stratum"]
-    )
+    drawn = rows.selectExpr("*", f"{stratum} AS _stratum", f"{draw} AS _draw")
+    ranked = positions(drawn, ["_draw", key], ["_stratum"])
     return ranked.selectExpr(*map(quoted, rows.columns), "position", f"{_fold_of(str(folds.count))} AS fold")
 
 
@@ -110,12 +110,11 @@ def fold_table(rows: DataFrame, key: str, schemes: Mapping[str, Folds]) -> DataF
     """Per key, the columns ``<name>`` (its fold) and ``<name>_position`` of each scheme, from one sort."""
     entries = {name: [str(folds.count), *folds.sort_keys(key)] for name, folds in schemes.items()}
     drawn = stack(rows, [key], entries, ["scheme", "folds", "stratum", "draw"])
-    ranked = positions(drawn, ["draw", key], ["scheme", "stratum"]).withColumn(
-        "fold", F.expr(_fold_of("folds"))
-    )
+    ranked = positions(drawn, ["draw", key], ["scheme", "stratum"])
+    folded = ranked.withColumn("fold", F.expr(_fold_of("folds")))
     picks = (
         F.expr(f"max(IF(scheme = {text_literal(name)}, {value}, NULL)) AS {quoted(name + suffix)}")
         for name in schemes
         for value, suffix in (("fold", ""), ("position", "_position"))
     )
-    return ranked.groupBy(key).agg(*picks)
+    return folded.groupBy(key).agg(*picks)

@@ -1,4 +1,4 @@
-"""Cleaning adverts and deriving columns by rule. Each job is a single scan."""
+"""Cleaning adverts and deriving columns by rule."""
 
 from datetime import date
 
@@ -43,7 +43,7 @@ def normalize_name_text(spark: SparkSession, data_dir: str) -> DataFrame:
         names.groupBy("feature", "value")
         .count()
         .groupBy(F.expr("feature AS column_name"), clean_name("value").alias("cleaned"))
-        .agg(F.expr("sum(count) AS n"), F.expr("count(*) AS spellings"))
+        .agg(F.sum("count").alias("n"), F.count("*").alias("spellings"))
     )
 
 
@@ -55,9 +55,8 @@ def complete_case_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registration_age_features(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Derive the registration date and its parts, the vehicle's age, its permit months and its age class."""
-    aged = rules.with_age_features(
-        read_adverts(spark, data_dir, "reg_date", "manufactured", "category"), as_of
-    )
+    adverts = read_adverts(spark, data_dir, "reg_date", "manufactured", "category")
+    aged = rules.with_age_features(adverts, as_of)
     derived = ("reg_year", "reg_month", "months", "manufactured", "car_age", "coe_age_left", "age_range")
     return aged.selectExpr(*ADVERT, "registered AS reg_date", *derived)
 
@@ -101,9 +100,8 @@ def fill_dereg_value(
     )
     if overwrite:
         estimated = estimated.withColumn("dereg_value", F.coalesce("estimate", "dereg_value"))
-    return fill(estimated, {"dereg_value": "estimate"}, "rule").select(
-        KEY, "months_left", "rebate", "estimate", "dereg_value"
-    )
+    filled = fill(estimated, {"dereg_value": "estimate"}, "rule")
+    return filled.select(KEY, "months_left", "rebate", "estimate", "dereg_value")
 
 
 def fill_by_fixed_rules(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

@@ -70,14 +70,11 @@ def collect_listing_specs(spark: SparkSession, data_dir: str, *, output_dir: str
     followed = page_chain.follow_pages(read_adverts(spark, data_dir, "title"), *_chain_pages(spark, data_dir))
     specs = followed.select(*ADVERT, "outcome", "car_code", "variant", "spec_link", "entries")
     specs.write.partitionBy("split").parquet(path)
-    main = (
-        blank_to_null(F.col("entries")[entry], "unknown").alias(name) for name, entry in KEY_SPECS.items()
-    )
-    entry_count = F.expr("array_size(map_keys(entries)) AS entry_count")
-    return (
-        spark.read.schema(specs.schema)
-        .parquet(path)
-        .select(*ADVERT, "outcome", "car_code", "variant", entry_count, *main)
+    saved, entries = spark.read.schema(specs.schema).parquet(path), F.col("entries")
+    summary = {name: blank_to_null(entries[entry], "unknown") for name, entry in KEY_SPECS.items()}
+    counted = saved.withColumn("entry_count", F.array_size(F.map_keys(entries)))
+    return counted.withColumns(summary).select(
+        *ADVERT, "outcome", "car_code", "variant", "entry_count", *summary
     )
 
 

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.adverts.rules import (
-    MODEL_KEYS,
-    SPEC_COLUMNS,
-    passenger_vehicles,
-    with_model_make,
-    with_registration,
-)
+from forecourt.adverts import rules
+from forecourt.adverts.rules import MODEL_KEYS, SPEC_COLUMNS
 from forecourt.functions.text import split_tags
 from forecourt.operators import correlate, distributions, profile
 from forecourt.operators.ranks import top, with_mean_rank
@@ -56,25 +51,25 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         counts.withColumn("category_value", F.explode(values))
         .groupBy(F.expr("feature AS column_name"), "category_value")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in COUNTS_PER_SPLIT))
+        .agg(*(F.sum(name).alias(name) for name in COUNTS_PER_SPLIT))
     )
 
 
 def model_group_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well each model's own adverts cover each specification, and which cannot fill their gaps."""
-    listings = with_model_make(read_listings(spark, data_dir, *MODEL_KEYS, *MODEL_SPECS))
+    listings = rules.with_model_make(read_listings(spark, data_dir, *MODEL_KEYS, *MODEL_SPECS))
     return profile.group_coverage(listings, "model_make", MODEL_SPECS)
 
 
 def model_spec_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that each model is advertised with for each specification, and how often."""
-    listings = with_model_make(read_listings(spark, data_dir, *MODEL_KEYS, *MODEL_SPECS))
+    listings = rules.with_model_make(read_listings(spark, data_dir, *MODEL_KEYS, *MODEL_SPECS))
     return profile.group_value_counts(listings, "model_make", MODEL_SPECS)
 
 
 def fuel_type_conflicts(spark: SparkSession, data_dir: str, *, at_least: int = 3) -> DataFrame:
     """Find the models advertised with so many fuel types that filling the fuel by model would be unsafe."""
-    listings = with_model_make(read_listings(spark, data_dir, *MODEL_KEYS, "fuel_type"))
+    listings = rules.with_model_make(read_listings(spark, data_dir, *MODEL_KEYS, "fuel_type"))
     stated = listings.selectExpr("model_make", "nullif(fuel_type, '') AS fuel_type")
     conflicts = profile.group_conflicts(stated, "model_make", "fuel_type", at_least)
     return conflicts.selectExpr(
@@ -101,16 +96,15 @@ def density_curves(spark: SparkSession, data_dir: str, *, points: int = 200) ->
 
 def mileage_trendlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a straight line of mileage against registration year for each vehicle type but sports cars."""
-    listings = with_registration(read_listings(spark, data_dir, "type_of_vehicle", "reg_date", "mileage"))
-    points = listings.where("type_of_vehicle != 'sports car'").selectExpr(
-        "type_of_vehicle", "reg_year AS x", "mileage AS y"
-    )
+    listings = read_listings(spark, data_dir, "type_of_vehicle", "reg_date", "mileage")
+    everyday = rules.with_registration(listings.where("type_of_vehicle != 'sports car'"))
+    points = everyday.selectExpr("type_of_vehicle", "reg_year AS x", "mileage AS y")
     lines = correlate.straight_lines(points, ["type_of_vehicle"]).where("n > 0")
     return lines.selectExpr("type_of_vehicle", "n", "slope", "intercept", "r * r AS r2")
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear correlation of every two numeric columns."""
+    """Compute the linear correlation of every two numeric columns."""
     listings = spread(read_listings(spark, data_dir, *NUMERIC_COLUMNS))
     return correlate.pearson(listings, correlate.column_pairs(NUMERIC_COLUMNS))
 
@@ -122,16 +116,13 @@ def advert_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rank correlation of every two numeric columns."""
+    """Compute the rank correlation of every two numeric columns."""
     return correlate.spearman(spread(read_listings(spark, data_dir, *NUMERIC_COLUMNS)), NUMERIC_COLUMNS)
 
 
 def price_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their signed correlation with the price of passenger vehicles."""
-    listings = passenger_vehicles(read_listings(spark, data_dir, "type_of_vehicle", *NUMERIC_COLUMNS))
+    listings = rules.passenger_vehicles(read_listings(spark, data_dir, "type_of_vehicle", *NUMERIC_COLUMNS))
     scores = correlate.pearson(listings, [(name, LABEL) for name in NUMERIC_FEATURES])
-    return top(
-        scores.selectExpr("feature_a AS feature", "n", "r"),
-        len(NUMERIC_FEATURES),
-        [F.desc_nulls_last("r"), "feature"],
-    )
+    scores = scores.selectExpr("feature_a AS feature", "n", "r")
+    return top(scores, len(NUMERIC_FEATURES), [F.desc_nulls_last("r"), "feature"])

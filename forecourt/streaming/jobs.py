@@ -58,10 +58,11 @@ def stream_advert_car_codes(
     def read_codes(pages: DataFrame) -> DataFrame:
         return fetched_car_codes(pages).select(KEY, "page_id", "fetched_at", "car_code")
 
+    def take_in(pages: DataFrame, batch_no: int) -> None:
+        codes.upsert(read_codes(spread(pages)), batch_no)
+
     stream = stream_table(spark, data_dir, "advert_pages").where("html IS NOT NULL")
-    for_each_batch(
-        stream, folder, lambda pages, batch_no: codes.upsert(read_codes(spread(pages)), batch_no), every
-    )
+    for_each_batch(stream, folder, take_in, every)
     return current_rows(codes, read_codes(stream))
 
 

@@ -103,7 +103,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is CPU rather than bytes, which adaptive execution would over-merge."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) if may_grow else cores
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
