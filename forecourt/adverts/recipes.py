@@ -129,7 +129,7 @@ def prepare_features(adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of
     if recipe.median_fallbacks:
         rows = Imputer(MEDIAN_FILLED).fit(part(rows, "train")).transform(rows)
     if recipe.fee_from_similar_vehicles:
-        rows = fill_fee_from_similar_vehicles(rows)
+        rows = fill_fee_from_similar_vehicles(track_sources(rows, ["arf"]))
     rows = materialize(_fill_from_neighbours(rows, encoders, recipe), "complete")
 
     stages = [Scaler(recipe.scaled, "minmax")] if recipe.scaled else []
@@ -141,8 +141,8 @@ def prepare_features(adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of
 
 def _derive(adverts: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
     rows = rules.cap_permit_prices(rules.blank_impossible_specs(spread(adverts)))
-    rows = rules.with_make(track_sources(rows, NUMERIC_FEATURES), lookups.make_names)
-    rows = rules.with_type_group(rules.with_age_features(rows, as_of))
+    rows = rules.with_make(track_sources(rows, ["manufactured", *SPEC_COLUMNS]), lookups.make_names)
+    rows = rules.with_age_features(rows, as_of)
     rows = rules.with_cylinders_from_text(rules.with_fuel_from_text(rows)).drop(*_SET_ASIDE, "matched")
     rows = spec_lookup(lookups.listing_specs, [*SPEC_COLUMNS, "fuel_type"]).transform(rows)
     return with_emissions(rows, lookups.listing_emissions)
@@ -166,6 +166,7 @@ def _fill_from_groups(
         OneHotEncoder("fuel_type", "fuel"),
         TagEncoder("category", "tag", TAG_INDICATORS),
     ]
+    rows = track_sources(rules.with_type_group(rows), ["depreciation", "no_of_owners", "mileage", "omv"])
     market = partial(MarketValueFill(clean_market_values(lookups.market_values)).transform, rows)
     fits = [partial(fitter.fit, part(rows, "train")) for fitter in (*imputers, *encoders)]
     valued, *steps = in_parallel(rows.sparkSession, [market, *fits])

@@ -2,7 +2,7 @@
 
 The model is restricted to kernels centred on a fixed number of training rows (Williams and Seeger 2001) but
 is fitted to all of them. Both losses are sums of absolute values, so each pass over the rows bounds them by
-weighted squares and solves that smaller problem exactly, which never increases the objective.
+weighted squares and solves that smaller problem exactly.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,8 @@ from forecourt.workspace import cached, spread
 
 # An absolute value is treated as at least this when it becomes a weight.
 SMOOTHING = 1e-3
+# While the objective falls, each pass starts this share of the last step further on, which halves the passes.
+MOMENTUM = 0.7
 # Combinations of landmarks with less than this share of the largest eigenvalue are dropped.
 KERNEL_RANK_TOLERANCE = 1e-8
 
@@ -46,6 +48,15 @@ def _kernel(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray
     return np.exp(-(gamma * squared).clip(0, 100))
 
 
+def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """Gives the weights, intercept first, from coordinates in which the penalty is a sum of squares."""
+    eigenvalues, vectors = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
+    kept = eigenvalues > KERNEL_RANK_TOLERANCE * eigenvalues[-1]
+    whiten = np.pad(vectors[:, kept] / np.sqrt(eigenvalues[kept]), (1, 0))
+    whiten[0, 0] = 1.0
+    return whiten
+
+
 def _outputs(landmarks: np.ndarray, gamma: float, weights: np.ndarray, batch: np.ndarray) -> np.ndarray:
     """Kernel by kernel, because a matrix product's last digits depend on a row's place in the batch."""
     total = np.full(len(batch), weights[0])
@@ -101,31 +112,32 @@ class _KernelLearner(Learner):
     seed: int = SEED
 
     def _solve(self, train: DataFrame, target: str, loss: Loss) -> tuple[list, float, np.ndarray]:
+        """Landmarks, gamma and weights for the SQL expression ``target``."""
         gamma = self.gamma or 1 / len(self.features)
-        drawn = (
-            train.orderBy(F.xxhash64(self.key, F.lit(self.seed))).select(*self.features).limit(self.landmarks)
-        )
-        landmarks = np.unique(np.array(drawn.collect(), dtype=float), axis=0)
+        drawn = train.orderBy(F.xxhash64(self.key, F.lit(self.seed))).limit(self.landmarks)
+        landmarks = np.unique(np.array(drawn.select(*self.features).collect(), dtype=float), axis=0)
         if not len(landmarks):
             raise ValueError("there are no training rows")
-        eigenvalues, vectors = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
-        kept = eigenvalues > KERNEL_RANK_TOLERANCE * eigenvalues[-1]
-        # In these coordinates the penalty is a plain sum of squares; the intercept comes first and is free.
-        whiten = np.pad(vectors[:, kept] / np.sqrt(eigenvalues[kept]), (1, 0))
-        whiten[0, 0] = 1.0
-        penalty = np.diag([0.0] + [1 / self.cost] * kept.sum())
-
-        solution, objective = np.zeros(len(penalty)), np.inf
         with cached(spread(train).selectExpr(*map(quoted, self.features), f"{target} AS _target")) as rows:
-            for _ in range(self.max_passes):
-                bound = partial(_bounding_problem, loss, landmarks, gamma, whiten @ solution)
-                problem = sum_batches(rows, rows.columns, bound, (len(whiten) + 1,) * 2)
-                previous, objective = objective, problem[-1, -1] + solution @ penalty @ solution / 2
-                gram = problem[:-1, :-1] + np.triu(problem[:-1, :-1], 1).T
-                solution = np.linalg.solve(whiten.T @ gram @ whiten + penalty, whiten.T @ problem[:-1, -1])
-                if previous - objective <= self.tolerance * objective:
-                    break
-        return landmarks.tolist(), gamma, whiten @ solution
+            return landmarks.tolist(), gamma, self._minimise(rows, loss, landmarks, gamma)
+
+    def _minimise(self, rows: DataFrame, loss: Loss, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+        whiten = _whitening(landmarks, gamma)
+        penalty = np.diag([0.0] + [1 / self.cost] * (whiten.shape[1] - 1))
+        trial = solution = np.zeros(len(penalty))
+        objective = np.inf
+        for _ in range(self.max_passes):
+            bound = partial(_bounding_problem, loss, landmarks, gamma, whiten @ trial)
+            problem = sum_batches(rows, rows.columns, bound, (len(whiten) + 1, len(whiten) + 1))
+            gram = problem[:-1, :-1] + np.triu(problem[:-1, :-1], 1).T
+            last_solution, last_objective = solution, objective
+            solution = np.linalg.solve(whiten.T @ gram @ whiten + penalty, whiten.T @ problem[:-1, -1])
+            objective = problem[-1, -1] + trial @ penalty @ trial / 2
+            if abs(last_objective - objective) <= self.tolerance * objective:
+                break
+            improving = objective < last_objective < np.inf
+            trial = solution + MOMENTUM * (solution - last_solution) if improving else solution
+        return whiten @ solution
 
 
 @dataclass

@@ -117,7 +117,7 @@ class TagEncoder(OneHotEncoder):
 
     def _fit(self, train: DataFrame) -> TagIndicators:
         require_columns(train, [self.column])
-        values = vocabulary(train, F.explode(split_tags(self.column)))
+        values = vocabulary(train.select(self.column).distinct(), F.explode(split_tags(self.column)))
         return TagIndicators(
             self.column, values, _column_names(values, self.prefix, self.named, train.columns)
         )

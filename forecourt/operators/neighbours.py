@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import any_null, array_of, double_literal, finite_or, named, quoted
+from forecourt.functions.sql import any_null, array_of, as_double, double_literal, finite_or, named, quoted
 from forecourt.operators.batches import to_matrix
 from forecourt.operators.boxes import Boxes, Cuts, DonorBlock, Extents, cut
 from forecourt.operators.impute import fill
@@ -50,7 +50,8 @@ Rows = pa.RecordBatch | pa.Table
 
 def _point(entries: Sequence[str]) -> str:
     """SQL for the array of ``entries``, with NaN for gaps and for infinite values, which have no distance."""
-    return array_of(finite_or(name, math.nan) for name in entries)
+    # One test in a lambda, not one per entry, keeps the generated code small enough for the JVM to compile.
+    return f"transform({array_of(map(as_double, entries))}, entry -> {finite_or('entry', math.nan)})"
 
 
 def _fingerprint(*parts: str) -> list[str]:
@@ -173,7 +174,7 @@ class DonorPool:
 
     def mean_for(self, target: str) -> str:
         """SQL for the mean value of the donors that ``attach`` found for ``target``."""
-        return f"neighbours.means[{self.entries.index(target)}]"
+        return f"neighbours.means[{self.targets.index(target)}]"
 
     def finds_for(self, target: str) -> str:
         """SQL for those donors as an array of (``distance``, ``donor_id``, ``value``), nearest first."""
@@ -197,7 +198,7 @@ class DonorPool:
             ],
         )
         if not queries.sizes[0] or not donors.sizes[0]:
-            nothing = f"CAST(NULL AS struct<means: map<int, double>, finds: map<int, {_FINDS}>>)"
+            nothing = f"CAST(NULL AS struct<means: array<double>, finds: map<int, {_FINDS}>>)"
             return rows.selectExpr("*", f"{nothing} AS neighbours")
 
         search = _TaskSearch(len(self.entries), len(self.coordinates), self.count, reach=1 / slack**2)
@@ -213,12 +214,14 @@ class DonorPool:
             answered = union_all([incomplete, rows.where(f"NOT {has_gap}")])
         return answered.selectExpr(*map(quoted, rows.columns), "neighbours")
 
+    def _target_entries(self) -> str:
+        return array_of(str(self.entries.index(name)) for name in self.targets)
+
     def _distinct_queries(self, incomplete: DataFrame) -> _Placed:
-        targets = array_of(str(self.entries.index(name)) for name in self.targets)
         queries = (
             incomplete.groupBy(*_FINGERPRINT)
             .agg(demand(), *named(point="first(point)"))
-            .selectExpr("*", f"explode({targets}) AS target", "double('inf') AS radius")
+            .selectExpr("*", f"explode({self._target_entries()}) AS target", "double('inf') AS radius")
             .where("isnan(point[target])")
         )
         queries = materialize(queries, "neighbour-queries")
@@ -295,8 +298,8 @@ class DonorPool:
         """Keep each point's nearest finds per target. It has at most ``count`` per block that it searched."""
         nearest = f"slice(filter(pooled, find -> find.target = target), 1, {self.count})"
         finds = f"map_from_entries(transform(array_distinct(pooled.target), target -> (target, {nearest})))"
-        mean = "aggregate(own.value, 0D, (total, value) -> total + value) / size(own)"
-        means = f"transform_values(finds, (target, own) -> {mean}) AS means"
+        mean = "aggregate(finds[target].value, 0D, (total, value) -> total + value) / size(finds[target])"
+        means = f"transform({self._target_entries()}, target -> {mean}) AS means"
         return (
             found.groupBy(*_ASKER)
             .agg(*named(pooled="sort_array(flatten(collect_list(finds)))"))

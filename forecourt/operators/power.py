@@ -58,10 +58,6 @@ def _grow(rate: Numbers, s: Numbers) -> np.ndarray:
     return np.expm1(rate * s) / rate
 
 
-def _grow_sql(rate: float, s: str) -> str:
-    return f"expm1({double_literal(rate)} * ({s})) / {double_literal(rate)}" if rate else f"({s})"
-
-
 @dataclass(frozen=True)
 class Curve:
     """One transform of one column, with the moments of its values in training."""
@@ -89,19 +85,26 @@ class Curve:
 
     def sql(self, standardised: bool = True) -> str:
         """The transformed column, null outside the domain. Only the power families are ever standardised."""
-        x, anchor = as_double(self.column), double_literal(self.anchor)
-        s = _first_step(self.method)[0].format(x)
+        x = as_double(self.column)
         if self.method not in POWER_METHODS:
-            return s
+            return _first_step(self.method)[0].format(x)
         if not standardised:
             return Curve(self.column, self.method, exponent=self.exponent).sql()
+        anchor = double_literal(self.anchor)
         if self.method == "box_cox":
-            value = _grow_sql(self.exponent, f"{s} - {anchor}")
-        else:
-            near, far, at_zero, slope = self._sides(self.exponent)
-            beyond = f"{double_literal(at_zero)} + {double_literal(slope)} * {_grow_sql(far, s)}"
-            value = f"IF(({x} < 0) = ({anchor} < 0), {_grow_sql(near, f'{s} - {anchor}')}, {beyond})"
-        return f"({value} - {double_literal(self.mean)}) / {double_literal(self.deviation)}"
+            return self._growth_sql(self.exponent, f"{_first_step(self.method)[0].format(x)} - {anchor}")
+
+        near, far, at_zero, slope = self._sides(self.exponent)
+        sides = [(f"{x} >= 0", f"log1p({x})"), (f"{x} < 0", f"-log1p(-{x})")]
+        (is_near, s_near), (_, s_far) = sides if self.anchor >= 0 else reversed(sides)
+        beyond = self._growth_sql(far, s_far, slope, at_zero)
+        return f"IF({is_near}, {self._growth_sql(near, f'{s_near} - {anchor}')}, {beyond})"
+
+    def _growth_sql(self, rate: float, s: str, slope: float = 1.0, start: float = 0.0) -> str:
+        """``start + slope * _grow(rate, s)``, standardised, with all constants folded into two."""
+        grown = f"expm1({double_literal(rate)} * ({s}))" if rate else f"({s})"
+        factor, offset = slope / (rate or 1.0) / self.deviation, (start - self.mean) / self.deviation
+        return f"{grown} * {double_literal(factor)} + {double_literal(offset)}"
 
     def _sides(self, exponent: Numbers) -> tuple[Numbers, ...]:
         """Yeo-Johnson's rates on the anchor's side of zero and beyond it, and its value and slope at zero."""

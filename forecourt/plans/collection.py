@@ -10,7 +10,7 @@ from forecourt.plans.common import ADVERT, new_output, output_folder
 from forecourt.sources import pages
 from forecourt.sources.stored import UpsertTable, read_or_build
 from forecourt.sources.tables import read_adverts, read_table
-from forecourt.workspace import in_parallel, materialize
+from forecourt.workspace import in_parallel, materialize, spread
 
 # The spec-sheet entries that stand in for an advert's own figures.
 KEY_SPECS = {
@@ -21,24 +21,28 @@ KEY_SPECS = {
 }
 
 
+def _read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, name))
+
+
 def _chain_pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("advert_pages", "overview_pages", "spec_pages")]
+    return [_read_pages(spark, data_dir, name) for name in ("advert_pages", "overview_pages", "spec_pages")]
 
 
 def advert_car_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the catalogue code of each advert's model from the newest stored copy of its page."""
-    return pages.car_codes(read_table(spark, data_dir, "advert_pages"))
+    return pages.car_codes(_read_pages(spark, data_dir, "advert_pages"))
 
 
 def overview_variant_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each catalogue model's variants with the link to their spec sheet."""
-    models = pages.catalogue(read_table(spark, data_dir, "overview_pages"))
+    models = pages.catalogue(_read_pages(spark, data_dir, "overview_pages"))
     return models.selectExpr("car_code", "explode(variants) AS (variant, spec_link)")
 
 
 def spec_sheet_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the name and value entries of every stored spec sheet."""
-    sheets = pages.spec_sheets(read_table(spark, data_dir, "spec_pages"))
+    sheets = pages.spec_sheets(_read_pages(spark, data_dir, "spec_pages"))
     return sheets.selectExpr("spec_link", "explode(entries) AS (spec_name, spec_value)")
 
 
@@ -50,8 +54,8 @@ def match_title_to_variant(
     coded, models = in_parallel(
         spark,
         [
-            lambda: page_chain.with_car_code(adverts, read_table(spark, data_dir, "advert_pages")),
-            lambda: materialize(pages.catalogue(read_table(spark, data_dir, "overview_pages")), "catalogue"),
+            lambda: page_chain.with_car_code(adverts, _read_pages(spark, data_dir, "advert_pages")),
+            lambda: materialize(pages.catalogue(_read_pages(spark, data_dir, "overview_pages")), "catalogue"),
         ],
     )
     matched = page_chain.with_closest_variant(coded, models, scorer)
@@ -105,6 +109,6 @@ def build_market_value_table(
     """Build the cleaned ``market_values`` from stored price lists, unless ``output_dir`` has them."""
 
     def build() -> DataFrame:
-        return with_clean_entry(pages.price_lists(read_table(spark, data_dir, "price_pages")))
+        return with_clean_entry(pages.price_lists(_read_pages(spark, data_dir, "price_pages")))
 
     return read_or_build(spark, f"{output_folder(spark, output_dir)}/market_values", build)

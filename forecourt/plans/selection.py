@@ -77,7 +77,7 @@ def feature_cluster_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recursive_feature_elimination(
-    spark: SparkSession, data_dir: str, *, keep: int = 5, max_depth: int = 4
+    spark: SparkSession, data_dir: str, *, keep: int = 5, max_depth: int = 6
 ) -> DataFrame:
     """Select features by repeatedly fitting a random forest and dropping the least important one."""
     rows = materialize(complete_listings(spark, data_dir), "complete")

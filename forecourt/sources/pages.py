@@ -15,7 +15,6 @@ from forecourt.functions.text import only_tags
 from forecourt.operators.batches import map_values
 from forecourt.operators.lookups import latest_per_key
 from forecourt.sources.markup import car_code, price_entries, spec_entries, variant_links
-from forecourt.workspace import spread
 
 # Of two fetches of one page, the greater in these columns is the newer.
 FETCH_ORDER = ("fetched_at", "page_id")
@@ -24,7 +23,7 @@ _PRICE_ENTRIES = "array<struct<reg_year: int, reg_month: int, make: string, mode
 
 
 def _newest_content(pages: DataFrame, key: str, read: Callable, name: str, kind: str) -> DataFrame:
-    fetched = spread(pages.where("html IS NOT NULL"))
+    fetched = pages.where("html IS NOT NULL")
     parsed = fetched.select(key, *FETCH_ORDER, map_values(read, kind, "html").alias(name))
     return latest_per_key(parsed, [key], FETCH_ORDER).select(key, name)
 
@@ -42,7 +41,7 @@ def fetched_car_codes(advert_pages: DataFrame) -> DataFrame:
 
 def car_codes(advert_pages: DataFrame) -> DataFrame:
     """Per advert, its newest page and code. ``outcome`` is found, unknown (no code) or failed (no page)."""
-    fetches = fetched_car_codes(spread(advert_pages))
+    fetches = fetched_car_codes(advert_pages)
     newest = latest_per_key(fetches, ["listing_id"], ["succeeded", *FETCH_ORDER])
     outcome = "CASE WHEN NOT succeeded THEN 'failed' WHEN car_code IS NULL THEN 'unknown' ELSE 'found' END"
     return newest.select(

@@ -62,6 +62,7 @@ def test_recursive_feature_elimination(run, data_dir):
     actual = run(selection.recursive_feature_elimination, keep=9)
     kept, dropped = actual[actual.selected], actual[~actual.selected]
     assert sorted(actual.ranking) == [1] * 9 + [2, 3, 4] and _strongest(data_dir) in set(kept.feature)
+    assert (kept.importance > 0).all()
     assert kept.importance.sum() == pytest.approx(1) and (
         dropped.importance <= 1 / (dropped.ranking + 8)
     ).all()
