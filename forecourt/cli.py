@@ -27,7 +27,9 @@ from forecourt.plans import (
     selection,
 )
 from forecourt.session import build_session
+from forecourt.sources.files import require_unused
 from forecourt.streaming import jobs as streams
+from forecourt.validation import InvalidArgument
 from forecourt.workspace import store
 
 _MODULES = (
@@ -78,10 +80,13 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in all_jobs().items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, metavar="FOLDER", help="where the input tables are")
         command.add_argument("--result", metavar="FOLDER", help="save the whole result here as Parquet")
+        command.add_argument(
+            "--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark setting"
+        )
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag, parsing = "--" + option.name.replace("_", "-"), _OPTION_TYPES.get(option.annotation, {})
             command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
@@ -94,5 +99,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, result_dir = all_jobs()[options.pop("job")], options.pop("data"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
-    result = job(build_session(), data_dir, **options)
+    spark = build_session(settings=dict(options.pop("conf")))
+    try:
+        if result_dir:
+            require_unused(spark, result_dir)
+        result = job(spark, data_dir, **options)
+    except (InvalidArgument, FileExistsError, FileNotFoundError) as mistake:
+        raise SystemExit(f"forecourt: {mistake}") from mistake
     (store(result, result_dir) if result_dir else result).show(truncate=40)

@@ -17,8 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF_ROWS = 384
-QUERIES_AT_ONCE = 512
+LEAF_ROWS = 256
+QUERIES_AT_ONCE = 1_024
+# How strongly cuts avoid the coordinates that queries lack. It affects only the speed.
+PRESENCE_POWER = 3
 # Bounds are loosened by this share, so that lost digits never hide a donor at exactly the same distance.
 LOOSENESS = 1e-12
 
@@ -41,15 +43,18 @@ class Cuts(NamedTuple):
         return nodes
 
 
-def cut(points: np.ndarray, leaf_rows: int, sampled: bool = False) -> Cuts:
+def cut(points: np.ndarray, queries: np.ndarray, leaf_rows: int, sampled: bool = False) -> Cuts:
     """Halve ``points`` along their widest coordinate until at most ``leaf_rows`` are left together.
 
-    If they are only ``sampled`` from the donors, any coordinate may have gaps that the sample does not show.
+    A cut is of no use to the ``queries`` that lack its coordinate, so those that many lack count as narrower.
+    If the points are only ``sampled`` from the donors, any coordinate may have gaps that they do not show.
     """
+    share_present = (np.sum(~np.isnan(queries), axis=0) + 1) / (len(queries) + 1)
+    weights = share_present**PRESENCE_POWER
     pending = [(np.arange(len(points)), frozenset())]
     nodes = []
     for rows, gapless_axes in pending:
-        axis = _widest_axis(points, rows) if len(rows) > leaf_rows else None
+        axis = _widest_axis(points, rows, weights) if len(rows) > leaf_rows else None
         if axis is None:
             nodes.append((0, 0.0, 0))
             continue
@@ -61,7 +66,7 @@ def cut(points: np.ndarray, leaf_rows: int, sampled: bool = False) -> Cuts:
     return Cuts(*map(np.array, zip(*nodes)))
 
 
-def _widest_axis(points: np.ndarray, rows: np.ndarray) -> int | None:
+def _widest_axis(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> int | None:
     """Judged on a few of the rows, unless those are all alike."""
     for judged in (rows[:: 1 + len(rows) // 128], rows):
         some = points[judged]
@@ -69,7 +74,8 @@ def _widest_axis(points: np.ndarray, rows: np.ndarray) -> int | None:
         varies = np.fmin.reduce(some) < np.fmax.reduce(some)
         if varies.any():
             centre = np.sum(some, axis=0, where=known) / known.sum(axis=0).clip(1)
-            return int(np.where(varies, np.sum(np.abs(some - centre), axis=0, where=known), -1).argmax())
+            widths = np.sum(np.abs(some - centre), axis=0, where=known)
+            return int(np.where(varies, widths * weights, -1).argmax())
     return None
 
 
@@ -147,18 +153,18 @@ class Boxes:
 
 
 class DonorBlock:
-    """The donors that one task holds, ready to be searched."""
+    """The donors that one task holds, arranged to be searched by points like ``queries``."""
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, width: int) -> None:
-        self.points, self.ids, self.width = points, ids, width
-        cuts = cut(points[:, :width], LEAF_ROWS)
+    def __init__(self, points: np.ndarray, ids: np.ndarray, queries: np.ndarray) -> None:
+        self.points, self.ids, self.width = points, ids, queries.shape[1]
+        cuts = cut(points[:, : self.width], queries, LEAF_ROWS)
         self.members = dict(_by_leaf(cuts.leaf_of(points), len(points)))
         per_leaf = [
             (own.min(axis=0), own.max(axis=0), np.nansum(own, axis=0), np.sum(~np.isnan(own), axis=0))
             for own in (points[rows] for rows in self.members.values())
         ]
         extents = Extents(*map(np.array, zip(*per_leaf)))
-        self.boxes = Boxes.from_leaves(cuts, width, np.array(list(self.members)), extents)
+        self.boxes = Boxes.from_leaves(cuts, self.width, np.array(list(self.members)), extents)
 
     def nearest(
         self, points: np.ndarray, targets: np.ndarray, radii: np.ndarray, count: int, reach: float
@@ -182,9 +188,11 @@ class DonorBlock:
             distances[served], rows[served] = apart[best], donors[best]
             radii[served] = np.minimum(radii[served], distances[served, -1])
 
-        homes = self.boxes.home(points, targets, count)
-        for leaf, asking in _by_leaf(homes, QUERIES_AT_ONCE):
-            visit(leaf, asking)
+        # Queries without a distance to beat get one from their home leaf first.
+        homes, unbounded = np.full(len(points), -1), np.flatnonzero(np.isinf(radii))
+        homes[unbounded] = self.boxes.home(points[unbounded], targets[unbounded], count)
+        for leaf, asking in _by_leaf(homes[unbounded], QUERIES_AT_ONCE):
+            visit(leaf, unbounded[asking])
         queries, leaves, least = self.boxes.reachable(points, targets, radii * reach)
         for leaf, visits in _by_leaf(leaves, QUERIES_AT_ONCE):
             asking = queries[visits]

@@ -34,6 +34,7 @@ CELL_ROWS = 100_000
 # The cuts are placed by a sample of so many donors per cell. These two bound it and the boxes sent to tasks.
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
+QUERY_SAMPLE = 1_000
 # A cell may grow to so many times its intended size before it is sharded.
 SHARD_FACTOR = 8
 MIN_CHUNK_ROWS = 1_000
@@ -76,6 +77,13 @@ class _Placed(NamedTuple):
     def in_one_cell(cls, rows: DataFrame, size: int) -> "_Placed":
         return cls(rows.selectExpr("*", "0 AS cell"), {0: size})
 
+    def sample(self, wanted: int, width: int) -> np.ndarray:
+        """The coordinates of about ``wanted`` rows, and never of more than twice as many."""
+        drawn = self.rows.sample(fraction=min(wanted / sum(self.sizes.values()), 1.0), seed=0)
+        return to_matrix(
+            drawn.select(F.slice("point", 1, width)).limit(2 * wanted).toArrow().column(0), width
+        )
+
 
 @dataclass(frozen=True)
 class _TaskSearch:
@@ -101,7 +109,7 @@ class _TaskSearch:
         points, targets = self._points_and_targets(queries)
         distances, rows = np.full((len(points), 1), np.inf), np.zeros((len(points), 1), dtype=int)
         if len(points) and len(lent):
-            block, radii = DonorBlock(lent, ids, self.width), queries["radius"].to_numpy()
+            block, radii = DonorBlock(lent, ids, points), queries["radius"].to_numpy()
             distances, rows = block.nearest(points, targets, radii, self.count, self.reach)
 
         who, place = np.nonzero(np.isfinite(distances))
@@ -205,7 +213,7 @@ class DonorPool:
         if donors.sizes[0] <= self.cell_rows:
             found = self._ask(queries, donors, search)
         else:
-            found = self._ask_across_cells(queries.rows.drop("cell"), donors.sizes[0], search)
+            found = self._ask_across_cells(queries, donors, search)
         answers = materialize(self._nearest_finds(found, with_finds), "neighbours")
         if fits_broadcast(answers):
             answered = join_lookup(marked, answers, _FINGERPRINT)
@@ -227,20 +235,22 @@ class DonorPool:
         queries = materialize(queries, "neighbour-queries")
         return _Placed.in_one_cell(queries, queries.count())
 
-    def _ask_across_cells(self, queries: DataFrame, donor_count: int, search: _TaskSearch) -> DataFrame:
-        donors, boxes = self._cut_into_cells(donor_count, search)
+    def _ask_across_cells(self, queries: _Placed, donors: _Placed, search: _TaskSearch) -> DataFrame:
+        donors, boxes = self._cut_into_cells(queries, donors, search)
         routing = replace(search, cells=boxes)
-        homed = materialize(queries.mapInArrow(routing.send_home, f"{_QUERY}, cell int"), "home-queries")
+        homed = queries.rows.drop("cell").mapInArrow(routing.send_home, f"{_QUERY}, cell int")
+        homed = materialize(homed, "home-queries")
         at_home = materialize(self._ask(_Placed.counted(homed), donors, routing), "home-finds")
         sent_on = _Placed.counted(at_home.where("cell IS NOT NULL").drop("finds"))
         return at_home.where("cell IS NULL").union(self._ask(sent_on, donors, search))
 
-    def _cut_into_cells(self, donor_count: int, search: _TaskSearch) -> tuple[_Placed, Boxes]:
-        """The donors in cells, and the cells' exact boxes. The sample decides only where the cuts fall."""
-        wanted = min(math.ceil(donor_count / self.cell_rows), MAX_CELLS) * SAMPLE_PER_CELL
-        sample = self.table.sample(fraction=min(wanted / donor_count, 1.0), seed=0).limit(2 * wanted)
-        points = to_matrix(sample.toArrow()["point"], search.entries)[:, : search.width]
-        cuts = cut(points, SAMPLE_PER_CELL, sampled=True)
+    def _cut_into_cells(
+        self, queries: _Placed, donors: _Placed, search: _TaskSearch
+    ) -> tuple[_Placed, Boxes]:
+        """The donors in cells, and the cells' exact boxes. The samples decide only where the cuts fall."""
+        wanted = min(math.ceil(donors.sizes[0] / self.cell_rows), MAX_CELLS) * SAMPLE_PER_CELL
+        samples = donors.sample(wanted, search.width), queries.sample(QUERY_SAMPLE, search.width)
+        cuts = cut(*samples, SAMPLE_PER_CELL, sampled=True)
         schema = "donor_id long, point array<double>, cell int"
         placed = materialize(self.table.mapInArrow(partial(search.place, cuts), schema), "donor-cells")
 

@@ -10,7 +10,7 @@ from forecourt.models.metrics import regression_errors
 from forecourt.operators.impute import Imputer
 from forecourt.operators.reshape import stack
 from forecourt.operators.splits import holdout_label, part
-from forecourt.sources.files import exists
+from forecourt.sources.files import require_unused
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_listings
 from forecourt.workspace import fresh_path, in_parallel, store
 
@@ -26,8 +26,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def new_output(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """The path of an output. Asking for it up front makes a long job fail at once if it is taken."""
     path = f"{output_folder(spark, output_dir)}/{name}"
-    if exists(spark, path):
-        raise FileExistsError(f"{path} already exists, and outputs are never overwritten")
+    require_unused(spark, path)
     return path
 
 

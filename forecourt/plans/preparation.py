@@ -12,7 +12,7 @@ from forecourt.adverts.recipes import DEFAULT_RECIPE, MEASURES, MODEL_INDICATORS
 from forecourt.adverts.rules import AS_OF
 from forecourt.operators.splits import hold_out
 from forecourt.plans.common import ADVERT, new_output
-from forecourt.sources.csv_files import has_splits, read_splits, write_splits
+from forecourt.sources.csv_files import has_splits, read_splits, require_same_headers, write_splits
 from forecourt.sources.tables import KEY, LABEL, read_adverts, read_table
 from forecourt.validation import require_choice, require_columns
 from forecourt.workspace import in_parallel, materialize, store
@@ -110,6 +110,7 @@ def saved_features(
     path = f"{folder}/{recipe}/splits"
     if not has_splits(spark, path):
         prepare(spark, data_dir, output_dir=folder, recipe=recipe)
+    require_same_headers(spark, path, ["train", "val"])
     return _model_input(read_splits(spark, path), features)
 
 

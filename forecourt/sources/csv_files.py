@@ -1,11 +1,13 @@
 """CSV that keeps quotes, backslashes, padding and line breaks intact, and train/val/test sets of it."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.sources.files import exists, read_text, write_text
+from forecourt.validation import InvalidArgument
 
 # Quotes are doubled rather than escaped, and white space is data.
 DIALECT = {
@@ -49,3 +51,11 @@ def read_splits(spark: SparkSession, path: str) -> DataFrame:
     """Read saved splits. A filter on ``split`` opens only its files; one with other columns is an error."""
     schema = StructType.fromJson(json.loads(read_text(spark, f"{path}/{SCHEMA_FILE}")))
     return read_csv(spark, path, schema, lineSep="\n")
+
+
+def require_same_headers(spark: SparkSession, path: str, splits: Sequence[str]) -> None:
+    """Fail unless the saved ``splits`` have the same columns. A split without rows has no files to check."""
+    folders = [f"{path}/split={split}" for split in splits if exists(spark, f"{path}/split={split}")]
+    headers = [set(spark.read.options(**DIALECT, header=True).csv(folder).columns) for folder in folders]
+    if differing := {name for header in headers for name in header ^ headers[0]}:
+        raise InvalidArgument(f"the splits in {path} disagree on the columns {', '.join(sorted(differing))}")

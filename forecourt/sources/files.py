@@ -13,6 +13,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists, and outputs are never overwritten")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])

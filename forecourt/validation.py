@@ -6,19 +6,23 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame
 
 
+class InvalidArgument(ValueError):
+    """A name or an input table that the caller has to correct."""
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str = "the input") -> None:
     present = set(rows.columns)
     missing = [column for column in columns if column not in present]
     if missing:
-        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+        raise InvalidArgument(f"{table} lacks the columns {', '.join(missing)}")
 
 
 def require_choice(kind: str, name: str, choices: Collection[str]) -> None:
     if name not in choices:
-        raise ValueError(f"unknown {kind} {name!r}; choose from {', '.join(choices)}")
+        raise InvalidArgument(f"unknown {kind} {name!r}; choose from {', '.join(choices)}")
 
 
 def require_distinct(kind: str, names: Iterable[str]) -> None:
     repeated = [name for name, count in Counter(names).items() if count > 1]
     if repeated:
-        raise ValueError(f"{kind} listed twice: {', '.join(repeated)}")
+        raise InvalidArgument(f"{kind} listed twice: {', '.join(repeated)}")

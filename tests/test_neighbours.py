@@ -33,7 +33,7 @@ def test_block_search_is_exact(seed, donors, levels, gap_share):
     random = np.random.default_rng(seed)
     lent, points = _points(random, donors, levels, gap_share), _points(random, 60, levels + 2, gap_share)
     targets = random.integers(0, 4, len(points))
-    distances, rows = DonorBlock(lent, np.arange(donors), 4).nearest(
+    distances, rows = DonorBlock(lent, np.arange(donors), points).nearest(
         points, targets, np.full(len(points), np.inf), 5, 1.0
     )
     for point, target, apart, found in zip(points, targets, distances, rows):

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from forecourt import cli, workspace
 from forecourt.plans import intake
-from forecourt.sources.csv_files import read_csv, read_splits, write_splits
+from forecourt.sources.csv_files import read_csv, read_splits, require_same_headers, write_splits
 from forecourt.sources.records import UNEXPECTED_HEADER
 from forecourt.sources.stored import UpsertTable
 from forecourt.sources.tables import LISTING_COLUMNS, read_listings
@@ -38,6 +38,15 @@ def test_split_with_other_columns_is_an_error(spark, table, tmp_path):
         read_splits(spark, str(tmp_path / "sets")).collect()
 
 
+def test_splits_with_different_headers_are_reported(spark, table, tmp_path):
+    write_splits(table("split string, a double, b double", ("train", 1, 2)), str(tmp_path / "sets"))
+    require_same_headers(spark, str(tmp_path / "sets"), ["train", "val"])
+    (tmp_path / "sets" / "split=val").mkdir()
+    (tmp_path / "sets" / "split=val" / "part.csv").write_text("a,c\n1,3\n")
+    with pytest.raises(ValueError, match="disagree on the columns b, c"):
+        require_same_headers(spark, str(tmp_path / "sets"), ["train", "val"])
+
+
 def test_existing_output_is_never_replaced(table, tmp_path):
     (tmp_path / "keep.txt").write_text("mine")
     with pytest.raises(AnalysisException, match="already exists"):
@@ -125,3 +134,12 @@ def test_command_line_runs_a_job(tmp_path, capsys):
     )
     assert "16000.0" in capsys.readouterr().out
     assert pd.read_parquet(f"{folder}/result").mileage.tolist() == [16000]
+
+
+@pytest.mark.usefixtures("spark")
+def test_command_line_reports_a_mistake_before_any_work(tmp_path):
+    with pytest.raises(SystemExit, match="unknown recipe 'quick'"):
+        cli.main(["prepare", "--data", str(tmp_path), "--recipe", "quick"])
+    (tmp_path / "median").mkdir()
+    with pytest.raises(SystemExit, match="median already exists"):
+        cli.main(["prepare", "--data", str(tmp_path), "--output-dir", str(tmp_path)])
