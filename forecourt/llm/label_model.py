@@ -1,17 +1,21 @@
 """A generative model of noisy voters, which turns their votes into the probability of a label.
 
 Given the hidden label, each voter depends on at most one other, so voters that fire for the same reason are not
-counted twice. That tree (Chow and Liu, 1968) and the firing rates are estimated together by expectation
+counted twice. That forest (Chow and Liu, 1968) and the firing rates are estimated together by expectation
 maximisation. All it needs is how often each pattern of votes occurs.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 ITERATIONS = 50
 # Imagined rows in every cell of a table of rates, so that no pattern is impossible.
 SMOOTHING = 0.5
+# The shares of the two labels where the votes say nothing about them.
+ASSUMED_PRIOR = np.array([0.9, 0.1])
+# Voters that are less correlated than this, given the label, are taken to be independent.
+MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
@@ -46,13 +50,14 @@ class LabelModel:
         return covariance / np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
 
 
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """The parents in a maximum spanning tree. Its root is 0, which is its own parent."""
-    parents, inside = np.zeros(len(strength), int), np.arange(len(strength)) == 0
+def _strongest_forest(strength: np.ndarray) -> np.ndarray:
+    """The parents in a maximum spanning tree without its weak edges. A root is its own parent."""
+    parents = np.arange(len(strength))
+    inside = parents == 0
     while not inside.all():
         crossing = np.where(np.outer(inside, ~inside), strength, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child], inside[child] = parent if crossing.max() >= MIN_CORRELATION else child, True
     return parents
 
 
@@ -65,10 +70,9 @@ def _maximise(votes: np.ndarray, counts: np.ndarray, positive: np.ndarray) -> La
     totals = weights.sum(axis=1) + SMOOTHING
     joint = np.array([cast.T * own @ cast + SMOOTHING * imagined for own in weights]) / totals[:, None, None]
 
-    single, prior = np.einsum("yii->yi", joint), totals / totals.sum()
-    information = np.tensordot(prior, joint * np.log(joint / single[:, :, None] / single[:, None] + 1e-300), 1)
-    parents = _strongest_tree(information.reshape(voters, 2, voters, 2).sum(axis=(1, 3)))
-    return LabelModel(prior, joint.reshape(2, voters, 2, voters, 2), parents)
+    prior = (weights.sum(axis=1) + ASSUMED_PRIOR) / (counts.sum() + 1)
+    model = LabelModel(prior, joint.reshape(2, voters, 2, voters, 2), np.arange(voters))
+    return replace(model, parents=_strongest_forest(np.abs(model.correlations())))
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray) -> LabelModel:

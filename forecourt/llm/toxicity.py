@@ -21,13 +21,15 @@ from forecourt.llm.toxicity_voters import LEXICONS, VOTERS, Terms, Voters
 from forecourt.llm.words import KeySet, in_slices, offsets_of, small_batches, summed_by_key
 
 MAX_TERMS = 8192
-# A term is telling if this many toxic texts hold it, and they are this share of all that do.
-MIN_TOXIC_TEXTS, MIN_PRECISION = 4, 0.8
+# A term is telling if so many toxic texts use it so often, and those are this share of all its uses.
+MIN_TOXIC_TEXTS, MIN_TOXIC_USES, MIN_PRECISION = 3, 8, 0.6
+# One text's uses of a term count up to this many.
+USES_PER_TEXT = 4
 # A toxic text stops asking for lexicon entries once it holds this many.
 ENOUGH_ENTRIES = 3
 PENALTY, STEPS = 0.1, 400
 
-_TERM_COUNTS = "key long, toxic double, texts long"
+_TERM_COUNTS = "key long, toxic_texts double, toxic double, uses double"
 
 
 def _per_text(function: Callable[[Terms], np.ndarray | pa.Array], kind: str) -> Column:
@@ -79,16 +81,18 @@ def _telling_terms(rows: DataFrame, toxic: Callable[[pa.RecordBatch, Terms], np.
 
     def count(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         terms = Terms(batch["text"])
-        hashes, owners, numbers = terms.distinct()
-        weights = np.bincount(numbers, toxic(batch, terms)[owners]).astype(float)
-        return {"key": hashes.view(np.int64), "toxic": weights, "texts": np.bincount(numbers)}
+        hashes, owners, numbers, uses = terms.uses()
+        labels, uses = toxic(batch, terms)[owners], np.minimum(uses, USES_PER_TEXT)
+        sums = {"toxic_texts": labels, "toxic": labels * uses, "uses": uses}
+        sums = {name: np.bincount(numbers, weights).astype(float) for name, weights in sums.items()}
+        return {"key": hashes.view(np.int64), **sums}
 
     telling = (
         rows.mapInArrow(lambda batches: summed_by_key(map(count, small_batches(batches))), _TERM_COUNTS)
         .groupBy("key")
-        .agg(F.round(F.sum("toxic"), 6).alias("toxic"), F.sum("texts").alias("texts"))
-        .where(f"toxic >= {MIN_TOXIC_TEXTS} AND toxic >= {MIN_PRECISION} * texts")
-        .orderBy(F.expr("toxic * pow(toxic / texts, 4)").desc(), "key")
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic_texts", "toxic", "uses")))
+        .where(f"toxic_texts >= {MIN_TOXIC_TEXTS} AND toxic >= greatest({MIN_TOXIC_USES}, {MIN_PRECISION} * uses)")
+        .orderBy(F.expr("toxic * pow(toxic / uses, 4)").desc(), "key")
         .limit(MAX_TERMS)
     )
     return telling.toArrow()["key"].to_numpy().view(np.uint64)
@@ -111,9 +115,8 @@ def _mine_lexicon(labelled: DataFrame) -> np.ndarray:
     entries, chosen = np.zeros((2, len(texts)), int), []
     for term, place in zip(ranked, candidates.find(ranked)):
         own, so_far = holders[firsts[place] : firsts[place + 1]], entries[term & 1]
-        wanting = own[toxic[own] & (so_far[own] < ENOUGH_ENTRIES)]
-        unmarked, clean = copies[wanting[so_far[wanting] == 0]].sum(), copies[own[~toxic[own]]].sum()
-        if max(len(wanting), unmarked) >= max(MIN_TOXIC_TEXTS, 4 * clean):
+        wanting, clean = own[toxic[own] & (so_far[own] < ENOUGH_ENTRIES)], own[~toxic[own]]
+        if copies[wanting].sum() >= max(MIN_TOXIC_TEXTS, copies[clean].sum() / 3):
             so_far[own] += 1
             chosen.append(term)
     return np.array(chosen, np.uint64)

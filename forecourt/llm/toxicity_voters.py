@@ -19,9 +19,11 @@ WORD_LISTS = {
 # Words that address the reader in English, French, German and Spanish.
 SECOND_PERSON = "you your yourself tu toi vous dich dir dein tú eres usted"
 
-LEXICONS = (*WORD_LISTS, "mined_word", "mined_stem")
-VOTERS = (*LEXICONS, "repeated", "dense", "addressed", "masked", "shouting", "exclaiming")
-STEM_BYTES = 5
+MINED = ("mined_word", "mined_stem")
+LEXICONS = (*WORD_LISTS, *MINED)
+VOTERS = (*LEXICONS, "repeated", "varied", "dense", "addressed", "masked", "shouting", "exclaiming")
+# A stem is so many leading bytes of a longer word.
+STEM_BYTES = range(4, 9)
 
 
 def _listed(words: str) -> np.ndarray:
@@ -29,29 +31,36 @@ def _listed(words: str) -> np.ndarray:
 
 
 class Terms:
-    """The words of some texts, and a hash of each word and of its stem. The lowest bit is 1 for stems."""
+    """The words of some texts, and a hash of each word and then of each stem. The lowest bit is 1 for stems."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.texts, self.words = texts, Words.normalised(texts)
-        stems = self.words.packed(self.words.starts, np.minimum(self.words.ends - self.words.starts, STEM_BYTES))
-        self.hashes = np.concatenate([self.words.hashes() & ~np.uint64(1), mix(stems) | 1])
-        self.owners = np.tile(self.words.owners(), 2)
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct hashes, and the text and the hash's number for each text that holds it."""
+        lengths = self.words.ends - self.words.starts
+        hashes, places = [self.words.hashes() & ~np.uint64(1)], [np.arange(len(lengths))]
+        for width in STEM_BYTES:
+            places.append(np.flatnonzero(lengths > width))
+            hashes.append(mix(self.words.packed(self.words.starts[places[-1]], width)) | 1)
+        self.hashes, self.places = np.concatenate(hashes), np.concatenate(places)
+
+    def text_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.firsts, places, "right") - 1
+
+    def uses(self) -> tuple[np.ndarray, ...]:
+        """The distinct hashes, and then for each one in each text: the text, its number and its count."""
         coded = pa.array(self.hashes).dictionary_encode()
-        return coded.dictionary.to_numpy(), *_distinct_pairs(self.owners, coded.indices.to_numpy())
+        owners = self.words.owners()[self.places]
+        return coded.dictionary.to_numpy(), *_counted_pairs(owners, coded.indices.to_numpy())
 
     def among(self, vocabulary: KeySet) -> tuple[np.ndarray, np.ndarray]:
         """The text and the place in ``vocabulary`` of each term that a text holds, in order and once each."""
-        places = vocabulary.find(self.hashes)
-        return _distinct_pairs(self.owners[places >= 0], places[places >= 0])
+        entries = vocabulary.find(self.hashes)
+        hits = np.flatnonzero(entries >= 0)
+        return _counted_pairs(self.text_of(self.places[hits]), entries[hits])[:2]
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    pairs, counts = np.unique_counts(left << 32 | right)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 @dataclass
@@ -76,19 +85,25 @@ class Voters:
             return np.diff(np.searchsorted(places, words.origins))
 
         entries = self.abusive.find(terms.hashes)
-        hits = np.flatnonzero(entries >= 0)
-        votes = {name: tally(terms.owners[hits[own[entries[hits]]]]) > 0 for name, own in zip(LEXICONS, self.membership)}
+        hits, entries = terms.places[entries >= 0], entries[entries >= 0]
+        listed = (tally(terms.text_of(hits[lexicon[entries]])) > 0 for lexicon in self.membership)
+        votes = dict(zip(LEXICONS, listed))
 
-        hits = np.unique(hits % max(len(words.starts), 1))
-        owners = terms.owners[hits]
+        hits = np.unique(hits)
+        owners = terms.text_of(hits)
         preceding = np.maximum(hits[:, None] - np.arange(1, 4), words.firsts[owners, None])
         stars = np.flatnonzero(words.data == ord("*"))
         inside_word = (words.data[stars - 1] - ord("a") < 26) & (words.data[stars + 1] - ord("a") < 26)
         written, origins = bytes_of(terms.texts)
         capitals = np.diff(np.searchsorted(np.flatnonzero(written - ord("A") < 26), origins))
+        # Mined terms also have harmless uses, so they count only where hits are too many to be chance.
+        frequent = tally(owners) > 1 + words.counts() / 300
+        kinds = np.unique(terms.hashes[hits], return_inverse=True)[1]
         votes |= {
+            **{name: votes[name] & frequent for name in MINED},
             "repeated": tally(owners) > 1,
-            "dense": tally(owners) > words.counts() / 100,
+            "varied": frequent & (tally(_counted_pairs(owners, kinds)[0]) > 1),
+            "dense": tally(owners) > np.maximum(words.counts() / 100, 1),
             "addressed": tally(owners[np.isin(terms.hashes[preceding], self.pronouns).any(axis=1)]) > 0,
             "masked": tally_bytes(stars[inside_word]) > 0,
             "shouting": capitals > np.diff(origins) / 3 + 4,
