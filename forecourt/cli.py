@@ -60,8 +60,9 @@ _OPTION_TYPES = {
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    return [own.name for own in parameters if own.kind is not own.KEYWORD_ONLY] == ["spark", "data_dir"]
+    signature = inspect.signature(function)
+    positional = [own.name for own in signature.parameters.values() if own.kind is not own.KEYWORD_ONLY]
+    return positional == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -12,6 +12,8 @@ from forecourt.workspace import materialize
 DEMAND = "_demand"
 # Any key outside the busiest so many holds less than that fraction of the rows.
 HOT_KEYS = 2_000
+# An entry that is longer as text is not broadcast, and is left to Spark's handling of skewed joins.
+HOT_ENTRY_BYTES = 32_768
 
 
 def demand(aggregate: str = "count(*)") -> Column:
@@ -53,6 +55,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], needed:
 
     entry = F.struct(*(quoted(name) for name in lookup.columns if name not in (*keys, DEMAND)))
     hot = _hot_entries(rows.where(needed), lookup, keys).select(*keys, entry.alias("_hot"))
+    hot = hot.where(f"octet_length(string(_hot)) <= {HOT_ENTRY_BYTES}")
     # The salt goes inside a struct with the keys; on its own, the optimizer would fold it out of the join.
     cold = lookup.select(F.struct(*keys, F.expr("-1 AS _salt")).alias("_slot"), entry.alias("_cold"))
     waiting = f"_hot IS NULL AND ({needed}) AND NOT {any_null(keys)}"

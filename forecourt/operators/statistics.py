@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sql import array_of, double_literal, named, quoted, text_literal
 from forecourt.operators.lookups import DEMAND, demand
+from forecourt.operators.ranks import running_sums
 from forecourt.operators.reshape import melt
 from forecourt.validation import require_choice
+from forecourt.workspace import is_small
 
 # A statistic is chosen by name, or given as a function from a column to its aggregate.
 Statistic = str | Callable[[Column], Column]
@@ -33,7 +35,7 @@ def exact_quantiles(
     values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Per group, the array ``quantiles`` of the non-null ``value``, interpolated at position p * (n - 1)."""
-    counts = _cumulative_counts(_narrowed(values, keys, probabilities, accuracy), keys)
+    counts = _cumulative_counts(values, keys, probabilities, accuracy)
     quantiles = array_of(map(_interpolated, probabilities))
     return counts.groupBy(*keys).agg(*named(quantiles=quantiles), demand("sum(_rows)"))
 
@@ -43,7 +45,7 @@ def equal_count_edges(
 ) -> DataFrame:
     """Per group, the ``bins - 1`` ascending ``edges`` that cut ``value`` into bins of equal count."""
     cuts = range(1, bins)
-    counts = _cumulative_counts(_narrowed(values, keys, [cut / bins for cut in cuts], accuracy), keys)
+    counts = _cumulative_counts(values, keys, [cut / bins for cut in cuts], accuracy)
     edges = array_of(f"min(IF({bins} * _up_to >= {cut} * _n, value, NULL))" for cut in cuts)
     return counts.groupBy(*keys).agg(*named(edges=edges))
 
@@ -105,8 +107,17 @@ def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "value").agg(*named(_rows="count(*)", _known="count(value)"))
 
 
-def _cumulative_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's distinct values, with how many of its ``_n`` non-null ones are ``_up_to`` them."""
+def _cumulative_counts(
+    values: DataFrame, keys: Sequence[str], wanted: Sequence[float], accuracy: int
+) -> DataFrame:
+    """Each group's distinct values, with how many of its ``_n`` non-null ones are ``_up_to`` them.
+
+    Only a small table's groups are each sorted in one task. Others are narrowed, and then summed in ranges.
+    """
+    if not is_small(values):
+        counts = _value_counts(_narrowed(values, keys, wanted, accuracy), keys)
+        summed = running_sums(counts, ["value"], ["_known"], keys)
+        return summed.selectExpr("*", "_known_before + _known AS _up_to", "_known_total AS _n")
     group = ", ".join(map(quoted, keys))
     window = f"PARTITION BY {group} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return _value_counts(values, keys).selectExpr(

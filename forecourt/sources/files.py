@@ -13,6 +13,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and in full, so that two spellings of it compare equal."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has named and written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def require_unused(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists, and outputs are never overwritten")

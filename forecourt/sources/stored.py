@@ -1,31 +1,30 @@
 """Parquet tables that outlive a run: built once and reused, or kept current by upserts.
 
 Each write goes to a new folder and counts only once its marker file is there. A write that dies half way is
-ignored and can simply be repeated, and nothing is ever renamed, overwritten or deleted.
+ignored and can simply be repeated, and nothing is ever renamed or overwritten.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookups import latest_per_key
-from forecourt.sources.files import glob, write_text
-from forecourt.workspace import store
+from forecourt.sources.files import glob, remove_own_folder, write_text
 
 MARKER = "_COMMITTED"
 COMMIT_NO = "_commit_no"
 _COMMIT_FOLDER = re.compile(r".*/(?P<number>[0-9]+)-(?P<kind>changes|snapshot)-[0-9a-f]+")
 
 
-def _commit(rows: DataFrame, path: str, name: str) -> DataFrame:
+def _commit(rows: DataFrame, path: str, name: str) -> str:
     folder = f"{path}/{name}-{uuid.uuid4().hex}"
-    written = store(rows, folder)
+    rows.write.parquet(folder)
     write_text(rows.sparkSession, f"{folder}/{MARKER}", "")
-    return written
+    return folder
 
 
 def _committed(spark: SparkSession, path: str) -> list[str]:
@@ -35,7 +34,7 @@ def _committed(spark: SparkSession, path: str) -> list[str]:
 def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table stored at ``path``; ``build`` is called, and its result stored, only if there is none."""
     folders = _committed(spark, path)
-    return spark.read.parquet(folders[0]) if folders else _commit(build(), path, "table")
+    return spark.read.parquet(folders[0] if folders else _commit(build(), path, "table"))
 
 
 @dataclass
@@ -45,6 +44,9 @@ class UpsertTable:
     The current row is the greatest by ``version``, then the one committed last. An upsert writes only its own
     rows and reading merges them, so its cost follows the batch and not the table. Every ``snapshot_every``
     commits the merged table is written instead, which bounds the work of reading.
+
+    A writer lists the folder once. It deletes the commits that it wrote itself when two snapshots have followed
+    them, which leaves a reader the time between snapshots to finish.
     """
 
     spark: SparkSession
@@ -52,6 +54,8 @@ class UpsertTable:
     keys: Sequence[str]
     version: Sequence[str] = ()
     snapshot_every: int = 50
+    _live: dict[int, str] | None = field(default=None, init=False, repr=False)
+    _written: dict[int, str] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self._live_commits())
@@ -73,7 +77,12 @@ class UpsertTable:
         rows, kind = rows.withColumn(COMMIT_NO, F.lit(commit_no).cast("bigint")), "changes"
         if len(commits) >= self.snapshot_every:
             rows, kind = rows.unionByName(rows.sparkSession.read.parquet(*commits.values())), "snapshot"
-        _commit(self._current(rows), self.path, f"{commit_no:010d}-{kind}")
+        folder = self._written[commit_no] = _commit(self._current(rows), self.path, f"{commit_no:010d}-{kind}")
+        if kind == "snapshot":
+            for outdated in [number for number in self._written if number < min(commits)]:
+                remove_own_folder(self.spark, self._written.pop(outdated))
+            commits = {}
+        self._live = {**commits, commit_no: folder}
         return True
 
     def _current(self, rows: DataFrame) -> DataFrame:
@@ -81,6 +90,8 @@ class UpsertTable:
 
     def _live_commits(self) -> dict[int, str]:
         """The folders of the newest snapshot and of the commits after it, by number."""
+        if self._live:
+            return self._live
         live = {}
         for folder in _committed(self.spark, self.path):
             commit = _COMMIT_FOLDER.fullmatch(folder)

@@ -51,14 +51,15 @@ class Step(Transformer, MLWritable, MLReadable):
 
 @dataclass
 class Chain(Step):
-    """Several steps applied in turn and saved under one manifest."""
+    """Several steps applied in turn and saved under one manifest. The columns ``dropped`` are only their aids."""
 
     steps: Sequence[Transformer]
+    dropped: Sequence[str] = ()
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         for step in self.steps:
             rows = step.transform(rows)
-        return rows
+        return rows.drop(*self.dropped) if self.dropped else rows
 
 
 def fit_chain(stages: Sequence[Estimator | Transformer], train: DataFrame) -> Chain:

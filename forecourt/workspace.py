@@ -16,11 +16,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import exists
+from forecourt.sources.files import remove_own_folder
 
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 10
+# Input of up to so many bytes is no more than a single task would read.
+SMALL_INPUT_BYTES = 64 << 20
+
+# A Spark property of the current thread, which ``in_parallel`` hands on.
+_SCRATCH = "forecourt.scratch"
 
 _choosing_folder = Lock()
 
@@ -47,7 +52,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/forecourt-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    parent = context.getLocalProperty(_SCRATCH) or f"{shared_folder(spark)}/forecourt-{context.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the intermediate tables of a block into a new folder, and delete that folder afterwards."""
+    context, folder = spark.sparkContext, fresh_path(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH)
+    context.setLocalProperty(_SCRATCH, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH, outer)
+        remove_own_folder(spark, folder)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -64,19 +95,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, fresh_path(rows.sparkSession, label))
 
 
-def materialize_parts(
-    rows: DataFrame, column: str, values: Iterable[int], label: str
-) -> dict[int, DataFrame]:
-    """One table per value of ``column``, from a single write. The planner knows the size of each."""
-    spark, path, schema = rows.sparkSession, fresh_path(rows.sparkSession, label), rows.drop(column).schema
+def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and delete the intermediate tables that it wrote on the way."""
+    path = fresh_path(spark, label)
+    with scratch(spark):
+        return store(build(), path)
+
+
+def materialize_parts(rows: DataFrame, column: str, label: str) -> DataFrame:
+    """Like ``materialize``, with a folder per value of ``column``, so that a filter on it reads only its rows."""
+    path = fresh_path(rows.sparkSession, label)
     rows.write.partitionBy(column).parquet(path)
-    folders = {value: f"{path}/{column}={value}" for value in values}
-    return {
-        value: spark.read.schema(schema).parquet(folder)
-        if exists(spark, folder)
-        else rows.drop(column).limit(0)
-        for value, folder in folders.items()
-    }
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -95,10 +125,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the tables that ``rows`` are computed from are known to be within ``SMALL_INPUT_BYTES``."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(leaf).stats().sizeInBytes())) for leaf in range(leaves.size()))
+    return sum(sizes) <= SMALL_INPUT_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work on a table stored in few files. Others are not shuffled."""
+    """Use every core for costly per-row work on a small table in few files. Others are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if is_small(rows) and len(rows.inputFiles()) < cores else rows
 
 
 def task_count(spark: SparkSession) -> int:
