@@ -82,8 +82,9 @@ def sum_batches(
 
 
 def counted_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(``column`` number, ``value``, ``count``), so that costly work is done once per distinct value."""
-    cells = rows.select(F.posexplode(double_array(columns)).alias("column", "value")).dropna()
+    """(``column`` number, ``value``, ``count``), so that costly work is done once per distinct finite value."""
+    cells = rows.select(F.posexplode(double_array(columns)).alias("column", "value"))
+    cells = cells.where("abs(value) < double('inf')")
     return cells.groupBy("column", "value").count().repartition(task_count(rows.sparkSession), "value")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import array_of, as_double, named, quoted
-from forecourt.operators.lookups import DEMAND, demand, fits_broadcast, join_lookup
+from forecourt.operators.lookups import DEMAND, demand, join_lookup
 from forecourt.operators.ranks import running_sums
 from forecourt.operators.reshape import melt, small_table, stack, with_every_group
 from forecourt.operators.statistics import equal_count_bin, equal_count_edges
-from forecourt.workspace import in_parallel, materialize_parts
+from forecourt.workspace import in_parallel, materialize
 
 
 def column_pairs(columns: Iterable[str]) -> list[tuple[str, str]]:
@@ -20,19 +20,22 @@ def column_pairs(columns: Iterable[str]) -> list[tuple[str, str]]:
 
 
 def straight_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, over its ``n`` rows with both ``x`` and ``y``: the least-squares line and Pearson's ``r``.
+    """Per group, over its ``n`` rows with a finite ``x`` and ``y``: the least-squares line and Pearson's ``r``.
 
     The line is null if ``x`` is constant, and ``r`` if either is.
     """
-    paired = points.selectExpr(*keys, "IF(y IS NULL, NULL, x) AS x", "IF(x IS NULL, NULL, y) AS y")
+    usable = "abs(double(x)) < double('inf') AND abs(double(y)) < double('inf')"
+    paired = points.selectExpr(*keys, f"IF({usable}, x, NULL) AS x", f"IF({usable}, y, NULL) AS y")
     slope = "IF(min(x) < max(x), try_divide(covar_pop(x, y), var_pop(x)), NULL)"
     ratio = "try_divide(covar_pop(x, y), sqrt(var_pop(x)) * sqrt(var_pop(y)))"
+    # Squares of finite values may still overflow, and ``least`` would take a NaN or null ratio for its bound.
+    defined = f"greatest(var_pop(x), var_pop(y)) < double('inf') AND abs({ratio}) < 2"
     summaries = named(
         n="count(x)",
         x_variance="IF(min(x) = max(x), 0, var_pop(x))",
         slope=slope,
         intercept=f"avg(y) - {slope} * avg(x)",
-        r=f"IF(min(x) < max(x) AND min(y) < max(y), least(greatest({ratio}, -1), 1), NULL)",
+        r=f"IF(min(x) < max(x) AND min(y) < max(y) AND {defined}, least(greatest({ratio}, -1), 1), NULL)",
     )
     return paired.groupBy(*keys).agg(*summaries)
 
@@ -58,7 +61,7 @@ def spearman(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if len(columns) < 2:
         return small_table(spark, [], schema)
     rows = rows.selectExpr(*(f"{as_double(name)} AS x_{number}" for number, name in enumerate(columns)))
-    ranked = _centred_ranks(rows)
+    ranked = materialize(_centred_ranks(rows), "ranks")
     spreads, products = in_parallel(
         spark, [lambda: _rank_spreads(ranked, len(columns)), lambda: _rank_products(rows, ranked)]
     )
@@ -96,15 +99,16 @@ def _rank_spreads(ranked: DataFrame, width: int) -> dict[int, Row]:
 
 
 def _rank_products(rows: DataFrame, ranked: DataFrame) -> dict[tuple[int, int], float | None]:
-    """For each two columns, the sum over the rows of the product of their centred ranks."""
-    numbers = range(len(rows.columns))
-    tables = materialize_parts(ranked.select("column", "value", DEMAND, "ranks"), "column", numbers, "ranks")
-    # Joins that shuffle come first, while the rows are still narrow.
-    for number in sorted(numbers, key=lambda number: fits_broadcast(tables[number])):
-        table = tables[number].withColumnsRenamed({"value": f"x_{number}", "ranks": f"ranks_{number}"})
-        rows = join_lookup(rows, table, [f"x_{number}"])
-    pairs = list(combinations(numbers, 2))
-    sums = rows.selectExpr(*(f"sum(ranks_{a}[{b}] * ranks_{b}[{a}])" for a, b in pairs)).first()
+    """For each two columns, the sum over the rows of the product of their centred ranks.
+
+    All cells look up their ranks in one join and are then regrouped by row, however many columns there are.
+    """
+    numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS row"), "numbered")
+    cells = numbered.selectExpr("row", f"posexplode({array_of(rows.columns)}) AS (column, value)")
+    cells = join_lookup(cells, ranked.select("column", "value", DEMAND, "ranks"), ["column", "value"])
+    per_row = cells.groupBy("row").agg(*named(ranks="sort_array(collect_list(struct(column, ranks))).ranks"))
+    pairs = list(combinations(range(len(rows.columns)), 2))
+    sums = per_row.selectExpr(*(f"sum(ranks[{a}][{b}] * ranks[{b}][{a}])" for a, b in pairs)).first()
     return dict(zip(pairs, sums))
 
 

@@ -52,8 +52,9 @@ def _grams(origin: np.ndarray, groups: int, batch: np.ndarray) -> np.ndarray:
 
 
 def grouped_moments(rows: DataFrame, columns: Sequence[str], group: str, groups: int) -> list[Moments]:
-    """The moments of ``columns``, which must have no gaps, for each value 0, 1, ... of ``group``."""
-    found = summarise(rows, columns, mean="coalesce(avg({0}), 0)", gaps="count_if({0} IS NULL)")
+    """The moments of ``columns``, which must be finite, for each value 0, 1, ... of ``group``."""
+    gaps = "count(*) - count_if(abs(double({0})) < double('inf'))"
+    found = summarise(rows, columns, mean="coalesce(avg({0}), 0)", gaps=gaps)
     if incomplete := [name for name, own in found.items() if own.gaps]:
         raise ValueError(f"fill the gaps in {', '.join(incomplete)} first")
     origin, size = np.array([found[name].mean for name in columns]), len(columns) + 1

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
-from forecourt.functions.sql import quoted
+from forecourt.functions.sql import finite_or, quoted
 from forecourt.operators.reshape import tagged_union
 from forecourt.sources.csv_files import read_csv
 from forecourt.sources.files import exists
@@ -92,12 +92,12 @@ def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
-def nan_to_null(rows: DataFrame, *columns: str) -> DataFrame:
-    """Select ``columns`` (all by default) with NaN as null, so that a gap has one spelling."""
+def only_finite(rows: DataFrame, *columns: str) -> DataFrame:
+    """Select ``columns`` (all by default) with NaN and infinities as null, so that a gap has one spelling."""
     doubles = {field.name for field in rows.schema if isinstance(field.dataType, DoubleType)}
     return rows.selectExpr(
         *(
-            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in doubles else quoted(name)
+            f"{finite_or(name, None)} AS {quoted(name)}" if name in doubles else quoted(name)
             for name in columns or rows.columns
         )
     )
@@ -114,7 +114,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
         raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
     columns = columns or tuple(TABLES[name])
     require_columns(rows, columns, name)
-    return nan_to_null(rows, *columns)
+    return only_finite(rows, *columns)
 
 
 def read_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -133,4 +133,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A Parquet table as a stream of its files, present and future, under its declared schema."""
     reader = spark.readStream.schema(schema_text(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain path to a single file, but takes a pattern for a file or a folder.
-    return nan_to_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
+    return only_finite(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
