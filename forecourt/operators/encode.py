@@ -1,31 +1,20 @@
 """Indicator columns and integer codes for the categories seen in training."""
 
 import re
+from abc import abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import ColumnOrName, as_column, quoted, text_literal
+from forecourt.functions.sql import quoted, text_literal
 from forecourt.functions.text import split_tags
 from forecourt.steps import Fitter, Step
 from forecourt.validation import require_columns
 
 Category = str | int | None
 
-# Each category becomes a column, so a longer vocabulary means that the column is not categorical.
-MAX_CATEGORIES = 2_000
-
-
-def vocabulary(rows: DataFrame, values: ColumnOrName) -> list[Category]:
-    """The distinct values in code-point order, with null last if it occurs."""
-    distinct = rows.select(as_column(values).alias("value")).distinct()
-    found = distinct.orderBy(F.asc_nulls_last("value")).limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{values} has more than {MAX_CATEGORIES} categories")
-    return [row.value for row in found]
-
 
 def _literal(value: Category) -> str:
     if value is None:
@@ -98,29 +87,54 @@ class TagIndicators(Indicators):
 
 
 @dataclass
-class OneHotEncoder(Fitter):
-    """Learns a column's values. Indicators are called ``<prefix>_<value>`` unless they are ``named``."""
+class Encoder(Fitter):
+    """Learns the distinct ``categories`` of a column, however many, and makes a step of them."""
 
     column: str
+
+    def categories(self) -> Column:
+        return F.col(self.column)
+
+    @abstractmethod
+    def for_values(self, values: Sequence[Category], taken: Sequence[str]) -> Step:
+        """The step for ``values``, whose new columns avoid the names ``taken``."""
+
+    def _fit(self, train: DataFrame) -> Step:
+        return fit_encoders([self], train)[0]
+
+
+def fit_encoders(encoders: Sequence[Encoder], train: DataFrame) -> list[Step]:
+    """Fit several encoders in one pass. Values are in code-point order, with null last if it occurs."""
+    require_columns(train, [encoder.column for encoder in encoders])
+    values = train.select(*(own.categories().alias(f"value_{place}") for place, own in enumerate(encoders)))
+    found = values.select(*(F.collect_set(F.struct(name))[name] for name in values.columns)).first()
+    return [
+        encoder.for_values(sorted(own, key=lambda value: (value is None, value)), train.columns)
+        for encoder, own in zip(encoders, found)
+    ]
+
+
+@dataclass
+class OneHotEncoder(Encoder):
+    """Learns a column's values. Indicators are called ``<prefix>_<value>`` unless they are ``named``."""
+
     prefix: str
     named: Mapping[Category, str] = field(default_factory=dict)
 
-    def _fit(self, train: DataFrame) -> Indicators:
-        require_columns(train, [self.column])
-        values = vocabulary(train, self.column)
-        return Indicators(self.column, values, _column_names(values, self.prefix, self.named, train.columns))
+    def for_values(self, values: Sequence[Category], taken: Sequence[str]) -> Indicators:
+        return Indicators(self.column, values, _column_names(values, self.prefix, self.named, taken))
 
 
 @dataclass
 class TagEncoder(OneHotEncoder):
     """Learns the tags of a comma-separated column, whatever their order, case and padding."""
 
-    def _fit(self, train: DataFrame) -> TagIndicators:
-        require_columns(train, [self.column])
-        values = vocabulary(train.select(self.column).distinct(), F.explode(split_tags(self.column)))
-        return TagIndicators(
-            self.column, values, _column_names(values, self.prefix, self.named, train.columns)
-        )
+    def categories(self) -> Column:
+        return F.explode_outer(split_tags(self.column))
+
+    def for_values(self, values: Sequence[Category], taken: Sequence[str]) -> TagIndicators:
+        tags = [value for value in values if value is not None]
+        return TagIndicators(self.column, tags, _column_names(tags, self.prefix, self.named, taken))
 
 
 @dataclass
@@ -150,13 +164,11 @@ class Codes(Step):
 
 
 @dataclass
-class OrdinalEncoder(Fitter):
+class OrdinalEncoder(Encoder):
     """Numbers a column's non-null training values from 0; a two-valued column becomes 0 and 1."""
 
-    column: str
     output: str
     strict: bool = False
 
-    def _fit(self, train: DataFrame) -> Codes:
-        values = [value for value in vocabulary(train, self.column) if value is not None]
-        return Codes(self.column, self.output, values, self.strict)
+    def for_values(self, values: Sequence[Category], taken: Sequence[str]) -> Codes:
+        return Codes(self.column, self.output, [value for value in values if value is not None], self.strict)

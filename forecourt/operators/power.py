@@ -204,6 +204,23 @@ def least_skewed(curves: Sequence[Curve]) -> Curve | None:
     return next((curve for curve in curves if abs(curve.skewness) <= least + SKEW_TOLERANCE), None)
 
 
+@dataclass
+class Logarithm(Step):
+    """Writes ln(1 + x), or ln(x) unless ``shifted``, of each column to its output; null outside the domain.
+
+    With ``inverse`` it brings any column that was logged that way, such as a predicted log price, back.
+    """
+
+    outputs: dict[str, str]
+    shifted: bool = True
+    inverse: bool = False
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        forward, backward = ("log1p", "expm1") if self.shifted else ("ln", "exp")
+        function = backward if self.inverse else forward
+        return with_sql(rows, {output: f"{function}({as_double(name)})" for name, output in self.outputs.items()})
+
+
 @dataclass
 class Deskewing(Step):
     """Replaces each column by its curve."""

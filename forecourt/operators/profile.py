@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import named, quoted, text_literal
-from forecourt.operators.encode import vocabulary
 from forecourt.operators.impute import source_column
 from forecourt.operators.reshape import melt, small_table, stack, with_every_group
 from forecourt.operators.statistics import SKETCH_ACCURACY
@@ -16,6 +15,7 @@ from forecourt.workspace import materialize
 DIGEST_LENGTH = 64
 # A sketch of 2^14 buckets estimates distinct counts with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
+VALUES_PER_BLOCK = 1_000
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -106,16 +106,16 @@ def gaps_by_stage(rows: DataFrame, by: str, stages: Mapping[str, Sequence[str]])
 
 
 def cross_counts(rows: DataFrame, first: str, second: str) -> DataFrame:
-    """The two-way frequency table ``n`` of two text columns, with 0 for combinations that never occur."""
-    rows = rows.select(first, second).dropna()
-    values = F.lit(vocabulary(rows, second)).cast("array<string>")
-    return (
-        rows.groupBy(first, F.col(second).alias("_seen"))
-        .count()
-        .withColumn(second, F.explode(values))
-        .groupBy(first, second)
-        .agg(*named(n=f"sum(IF(_seen = {quoted(second)}, count, 0))"))
-    )
+    """The two-way frequency table ``n`` of two columns, with 0 for combinations that never occur.
+
+    The values of ``second`` are dealt into blocks, and each value of ``first`` is joined to every block.
+    """
+    seen = materialize(rows.select(first, second).dropna().groupBy(first, second).count(), "pair-counts")
+    across = seen.select(second).distinct()
+    blocks = 1 + across.count() // VALUES_PER_BLOCK
+    down = seen.select(first).distinct().withColumn("_block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    table = down.join(across.withColumn("_block", F.pmod(F.hash(second), blocks)), "_block")
+    return table.join(seen, [first, second], "left").select(first, second, *named(n="coalesce(count, 0)"))
 
 
 def group_value_counts(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

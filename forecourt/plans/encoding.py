@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from forecourt.adverts.recipes import TAG_INDICATORS, TYPE_INDICATORS
 from forecourt.adverts.rules import with_type_group
-from forecourt.functions.sql import double_literal, quoted, text_literal, with_sql
+from forecourt.functions.sql import double_literal, text_literal, with_sql
 from forecourt.functions.text import split_tags
 from forecourt.operators.distributions import histograms
 from forecourt.operators.encode import OneHotEncoder, OrdinalEncoder, TagEncoder
-from forecourt.operators.power import METHODS, Curve, Deskewer, fit_curves
-from forecourt.operators.reshape import small_table
+from forecourt.operators.power import METHODS, Curve, Deskewer, Logarithm, fit_curves
+from forecourt.operators.reshape import melt, small_table
 from forecourt.operators.scale import SCALINGS, QuantileNormalizer, Scaler
 from forecourt.operators.splits import part
 from forecourt.operators.statistics import summarise
@@ -51,10 +51,10 @@ def encode_category_tags(spark: SparkSession, data_dir: str, *, output_dir: str
     adverts = read_adverts(spark, data_dir, "category")
     tags = TagEncoder("category", "tag", TAG_INDICATORS).fit(part(adverts, "train"))
     counted = tags.transform(adverts).withColumn("all_tags", F.size(split_tags("category")))
-    known = F.expr(" + ".join(["0", *map(quoted, tags.names)]))
     return (
         save_table(counted, output_dir, "tags")
-        .withColumns({"tag_bits": tags.bits(), "known_tags": known})
+        .withColumn("tag_bits", tags.bits())
+        .withColumn("known_tags", F.expr("length(replace(tag_bits, '0'))"))
         .selectExpr(*ADVERT, "tag_bits", "known_tags", "all_tags - known_tags AS unseen_tags")
     )
 
@@ -67,6 +67,18 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feature(scaled, SCALINGS, lambda name: [f"{name}_{method}" for method in SCALINGS])
 
 
+def log_transform_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each numeric column on a logarithmic scale and back into its units, with the plain logarithm beside."""
+    columns = (*NUMERIC_FEATURES, LABEL)
+    cells = melt(read_adverts(spark, data_dir, *columns), columns, ADVERT).withColumnRenamed("value", "x")
+    steps = [
+        Logarithm({"x": "logged"}),
+        Logarithm({"logged": "restored"}, inverse=True),
+        Logarithm({"x": "plain_log"}, shifted=False),
+    ]
+    return Chain(steps).transform(cells)
+
+
 def _power_transform(adverts: DataFrame, method: str, standardised: Mapping[str, bool]) -> DataFrame:
     """The exponent and, for each name in ``standardised``, the curve with or without standardising."""
     curves = {curve.column: curve for curve in fit_curves(part(adverts, "train"), NUMERIC_FEATURES, [method])}
