@@ -2,9 +2,10 @@
 
 1. Copies are collapsed on both sides. Of equal donors only the lowest ids can ever be chosen, and equal rows
    ask the same question, so a flood of reposts costs no more than a few rows.
-2. Space is cut into cells that hold about equally many donors, and each cell's bounding box is measured.
-3. Every query searches its home cell, which gives it a distance to beat.
-4. It then goes only to the other cells whose box is within that distance, and the finds are merged.
+2. Space is cut into cells that hold about equally many donors, and each cell's bounding boxes are measured.
+   Where many queries lack a wide coordinate, they get cells of their own that are not cut along it.
+3. Every query searches its home cell, which gives it a distance to beat for each of its gaps.
+4. It then goes, once for all gaps, only to the other cells with a box that near, and the finds are merged.
 
 A task never holds more than one shard of a cell's donors and one chunk of the queries sent there.
 """
@@ -17,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ CELL_ROWS = 100_000
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 QUERY_SAMPLE = 1_000
+# Queries that lack one of the so many widest coordinates are routed apart, if they are this share of all.
+ROUTED_COORDINATES = 3
+MIN_ROUTE_SHARE = 0.1
 # A cell may grow to so many times its intended size before it is sharded.
 SHARD_FACTOR = 8
 MIN_CHUNK_ROWS = 1_000
@@ -43,7 +48,8 @@ MAX_CHUNK_ROWS = 200_000
 # Equal points are recognised by a 128-bit fingerprint, which is far cheaper to sort and join than the point.
 _FINGERPRINT = ["_hash_0", "_hash_1"]
 _ASKER = [*_FINGERPRINT, DEMAND]
-_QUERY = f"_hash_0 long, _hash_1 long, {DEMAND} long, point array<double>, target int, radius double"
+_ASKS = "array<struct<target: int, radius: double>>"
+_QUERY = f"_hash_0 long, _hash_1 long, {DEMAND} long, point array<double>, asks {_ASKS}"
 _FINDS = "array<struct<target: int, distance: double, donor_id: bigint, value: double>>"
 
 Rows = pa.RecordBatch | pa.Table
@@ -63,6 +69,22 @@ def _with_cell(rows: Rows, cells: np.ndarray) -> Rows:
     return rows.append_column("cell", pa.array(cells, pa.int32()))
 
 
+class _Asks(NamedTuple):
+    """One entry for each gap of each ``query``, with the distance that a donor has to beat."""
+
+    query: np.ndarray
+    points: np.ndarray
+    targets: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def of(cls, queries: Rows, entries: int, width: int) -> "_Asks":
+        asks, counts = pc.list_flatten(queries["asks"]), pc.list_value_length(queries["asks"]).to_numpy()
+        query = np.repeat(np.arange(len(queries)), counts)
+        targets, radii = (pc.struct_field(asks, name).to_numpy() for name in ("target", "radius"))
+        return cls(query, to_matrix(queries["point"], entries)[query, :width], targets, radii)
+
+
 class _Placed(NamedTuple):
     """A table with the column ``cell``, and its number of rows in each."""
 
@@ -87,13 +109,14 @@ class _Placed(NamedTuple):
 
 @dataclass(frozen=True)
 class _TaskSearch:
-    """The part of the search that runs in tasks. With ``cells``, queries are also routed between them."""
+    """The part of the search that runs in tasks. With ``boxes``, it also routes queries to ``cell_of`` them."""
 
     entries: int
     width: int
     count: int
     reach: float
-    cells: Boxes | None = None
+    boxes: Boxes | None = None
+    cell_of: np.ndarray | None = None
 
     def place(self, cuts: Cuts, donors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in donors:
@@ -101,15 +124,18 @@ class _TaskSearch:
 
     def send_home(self, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in queries:
-            yield _with_cell(batch, self.cells.home(*self._points_and_targets(batch), self.count))
+            asks = _Asks.of(batch, self.entries, self.width)
+            _, firsts = np.unique(asks.query, return_index=True)
+            homes = self.boxes.home(asks.points[firsts], asks.targets[firsts], self.count)
+            yield _with_cell(batch, self.cell_of[homes])
 
     def search_block(self, queries: pa.Table, donors: pa.Table) -> pa.Table:
         """A row of ``finds`` for each query that has any, and a new query for each cell left to search."""
         lent, ids = to_matrix(donors["point"], self.entries), donors["donor_id"].to_numpy()
-        points, targets = self._points_and_targets(queries)
+        query, points, targets, radii = asks = _Asks.of(queries, self.entries, self.width)
         distances, rows = np.full((len(points), 1), np.inf), np.zeros((len(points), 1), dtype=int)
         if len(points) and len(lent):
-            block, radii = DonorBlock(lent, ids, points), queries["radius"].to_numpy()
+            block = DonorBlock(lent, ids, points)
             distances, rows = block.nearest(points, targets, radii, self.count, self.reach)
 
         who, place = np.nonzero(np.isfinite(distances))
@@ -121,25 +147,49 @@ class _TaskSearch:
                 "value": lent[rows[who, place], targets[who]],
             }
         )
-        answered, starts = np.unique(who, return_index=True)
+        answered, starts = np.unique(query[who], return_index=True)
         lists = pa.ListArray.from_arrays(np.append(starts, len(who)), finds.to_struct_array())
         found = queries.select(_ASKER).take(answered).append_column("finds", lists)
-        return pa.concat_tables([self._send_on(queries, distances[:, -1]), found], promote_options="default")
+        onward = self._send_on(queries, asks._replace(radii=distances[:, -1]))
+        return pa.concat_tables([onward, found], promote_options="default")
 
-    def _send_on(self, queries: pa.Table, radii: np.ndarray) -> pa.Table:
-        who = cells = np.empty(0, dtype=int)
-        if self.cells:
+    def _send_on(self, queries: pa.Table, asks: _Asks) -> pa.Table:
+        visits = np.empty((0, 3), dtype=int)
+        if self.boxes:
             # A query that is searching several shards of its home is sent on by the first alone.
-            radii = np.where(queries["copy"].to_numpy() == 0, radii, -1.0)
-            who, cells, _ = self.cells.reachable(*self._points_and_targets(queries), radii * self.reach)
-            away = cells != queries["cell"].to_numpy()[who]
-            who, cells = who[away], cells[away]
-        onward = queries.select([*_ASKER, "point", "target"]).take(who)
-        return _with_cell(onward.append_column("radius", pa.array(radii[who])), cells)
-
-    def _points_and_targets(self, queries: Rows) -> tuple[np.ndarray, np.ndarray]:
-        points = to_matrix(queries["point"], self.entries)[:, : self.width]
-        return np.ascontiguousarray(points), queries["target"].to_numpy()
+            radii = np.where(queries["copy"].to_numpy()[asks.query] == 0, asks.radii * self.reach, -1.0)
+            ask, leaves, _ = self.boxes.reachable(asks.points, asks.targets, radii)
+            visits = np.unique(np.column_stack([asks.query[ask], self.cell_of[leaves], ask]), axis=0)
+        who, cells, ask = visits[visits[:, 1] != queries["cell"].to_numpy()[visits[:, 0]]].T
+        starts = np.flatnonzero(np.diff(who, prepend=-1) | np.diff(cells, prepend=-1))
+        remaining = pa.record_batch({"target": asks.targets[ask], "radius": asks.radii[ask]}).to_struct_array()
+        remaining = pa.ListArray.from_arrays(np.append(starts, len(ask)), remaining)
+        onward = queries.select([*_ASKER, "point"]).take(who[starts]).append_column("asks", remaining)
+        return _with_cell(onward, cells[starts])
+
+
+def _routes(donors: np.ndarray, queries: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+    """SQL tests that divide the queries by the wide coordinate that they lack, each with its part of the sample."""
+    spreads = np.abs(np.ma.masked_invalid(donors).anom(axis=0)).sum(axis=0).filled(0)
+    enough, others = max(MIN_ROUTE_SHARE * len(queries), 1), "true"
+    for axis in np.argsort(-spreads)[:ROUTED_COORDINATES]:
+        if (lacking := np.isnan(queries[:, axis])).sum() >= enough:
+            yield f"{others} AND isnan(point[{axis}])", queries[lacking]
+            others, queries = f"{others} AND NOT isnan(point[{axis}])", queries[~lacking]
+    yield others, queries
+
+
+def _shared_cells(cuts: Cuts, sizes: Mapping[int, int], cell_rows: int) -> np.ndarray:
+    """The cell of each leaf. Small leaves, mostly of donors with gaps, share one, as the same queries visit them."""
+    cell_of, pending, room = np.arange(len(cuts.child)), [0], 0
+    while pending:
+        if child := cuts.child[node := pending.pop()]:
+            pending += [child, child + 1]
+        elif 0 < sizes.get(node, 0) < cell_rows / 2:
+            if sizes[node] > room:
+                shared, room = node, cell_rows
+            cell_of[node], room = shared, room - sizes[node]
+    return cell_of
 
 
 @dataclass
@@ -226,31 +276,33 @@ class DonorPool:
         return array_of(str(self.entries.index(name)) for name in self.targets)
 
     def _distinct_queries(self, incomplete: DataFrame) -> _Placed:
-        queries = (
-            incomplete.groupBy(*_FINGERPRINT)
-            .agg(demand(), *named(point="first(point)"))
-            .selectExpr("*", f"explode({self._target_entries()}) AS target", "double('inf') AS radius")
-            .where("isnan(point[target])")
-        )
+        gaps = f"filter({self._target_entries()}, target -> isnan(point[target]))"
+        asks = f"transform({gaps}, target -> named_struct('target', target, 'radius', double('inf'))) AS asks"
+        queries = incomplete.groupBy(*_FINGERPRINT).agg(demand(), *named(point="first(point)"))
+        queries = queries.selectExpr("*", asks)
         queries = materialize(queries, "neighbour-queries")
         return _Placed.in_one_cell(queries, queries.count())
 
     def _ask_across_cells(self, queries: _Placed, donors: _Placed, search: _TaskSearch) -> DataFrame:
-        donors, boxes = self._cut_into_cells(queries, donors, search)
-        routing = replace(search, cells=boxes)
-        homed = queries.rows.drop("cell").mapInArrow(routing.send_home, f"{_QUERY}, cell int")
+        """The samples decide only where the cuts fall, never what is found."""
+        wanted = min(math.ceil(donors.sizes[0] / self.cell_rows), MAX_CELLS) * SAMPLE_PER_CELL
+        lending, asking = donors.sample(wanted, search.width), queries.sample(QUERY_SAMPLE, search.width)
+        routes = [
+            partial(self._route, queries.rows.where(test), cut(lending, own, SAMPLE_PER_CELL, sampled=True), search)
+            for test, own in _routes(lending, asking)
+        ]
+        return union_all(in_parallel(self.table.sparkSession, routes))
+
+    def _route(self, queries: DataFrame, cuts: Cuts, search: _TaskSearch) -> DataFrame:
+        donors, routing = self._in_cells(cuts, search)
+        homed = queries.drop("cell").mapInArrow(routing.send_home, f"{_QUERY}, cell int")
         homed = materialize(homed, "home-queries")
         at_home = materialize(self._ask(_Placed.counted(homed), donors, routing), "home-finds")
         sent_on = _Placed.counted(at_home.where("cell IS NOT NULL").drop("finds"))
         return at_home.where("cell IS NULL").union(self._ask(sent_on, donors, search))
 
-    def _cut_into_cells(
-        self, queries: _Placed, donors: _Placed, search: _TaskSearch
-    ) -> tuple[_Placed, Boxes]:
-        """The donors in cells, and the cells' exact boxes. The samples decide only where the cuts fall."""
-        wanted = min(math.ceil(donors.sizes[0] / self.cell_rows), MAX_CELLS) * SAMPLE_PER_CELL
-        samples = donors.sample(wanted, search.width), queries.sample(QUERY_SAMPLE, search.width)
-        cuts = cut(*samples, SAMPLE_PER_CELL, sampled=True)
+    def _in_cells(self, cuts: Cuts, search: _TaskSearch) -> tuple[_Placed, _TaskSearch]:
+        """The donors in cells, and a search that knows the cells' exact boxes."""
         schema = "donor_id long, point array<double>, cell int"
         placed = materialize(self.table.mapInArrow(partial(search.place, cuts), schema), "donor-cells")
 
@@ -272,7 +324,12 @@ class DonorPool:
         )
         extents = Extents(*(measured[name].to_numpy() for name in Extents._fields))
         boxes = Boxes.from_leaves(cuts, search.width, measured.index.to_numpy(), extents)
-        return _Placed(placed, measured["size", 0].to_dict()), boxes
+        sizes = measured["size", 0]
+        cell_of = _shared_cells(cuts, sizes.to_dict(), self.cell_rows)
+        cells = small_table(placed.sparkSession, zip(sizes.index, cell_of[sizes.index]), "leaf int, cell int")
+        placed = placed.withColumnRenamed("cell", "leaf").join(F.broadcast(cells), "leaf").drop("leaf")
+        sizes = sizes.groupby(cell_of[sizes.index]).sum().to_dict()
+        return _Placed(placed, sizes), replace(search, boxes=boxes, cell_of=cell_of)
 
     def _ask(self, queries: _Placed, donors: _Placed, search: _TaskSearch) -> DataFrame:
         """Search each query's cell, in one block of work per shard of donors and chunk of queries."""
