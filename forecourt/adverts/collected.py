@@ -14,12 +14,14 @@ from forecourt.sources.tables import KEY
 from forecourt.steps import Chain, fit_chain
 
 EMISSION_UNIT = "g/km"
+# What adverts call each of the manufacturers' figures.
+COLLECTED_NAMES = {"kerb_weight": "curb_weight", "power": "power", "engine_capacity": "engine_cap"}
 SPECS_WITH_SOURCES = tuple(column for name in SPEC_COLUMNS for column in (name, source_column(name)))
 
 
 def spec_lookup(listing_specs: DataFrame, columns: Sequence[str] = SPEC_COLUMNS) -> LookupFill:
     """Fills ``columns`` from each advert's first collected row. Later rows are never tried."""
-    named = listing_specs.withColumnsRenamed({"kerb_weight": "curb_weight", "engine_capacity": "engine_cap"})
+    named = listing_specs.withColumnsRenamed(COLLECTED_NAMES)
     named = named.withColumn("fuel_type", blank_to_null("fuel_type", "unknown"))
     return LookupFill(first_per_key(named.select(KEY, "row_no", *columns), [KEY], ["row_no"]), KEY, columns)
 

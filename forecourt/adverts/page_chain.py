@@ -3,7 +3,7 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import first_entry
@@ -12,19 +12,20 @@ from forecourt.operators.matching import closest
 from forecourt.sources.pages import car_codes, catalogue, spec_sheets
 from forecourt.sources.stored import UpsertTable
 from forecourt.sources.tables import KEY
-from forecourt.workspace import in_parallel, materialize, task_count
+from forecourt.workspace import in_parallel, materialize, materialize_parts, scratch, task_count
 
 log = logging.getLogger(__name__)
 
 # The spec-sheet entries that may state the emission, the preferred one first.
 EMISSION_ENTRIES = ("CO2 Emission", "CO2 Emission (LTA)")
 NO_MATCH = "UNKNOWN"
+MIN_BATCHES = 4
 
 
 def with_car_code(adverts: DataFrame, advert_pages: DataFrame) -> DataFrame:
     """Add ``car_code``, and ``has_page``: whether any fetch of the advert's page succeeded."""
     codes = car_codes(advert_pages).selectExpr(KEY, "car_code", "outcome != 'failed' AS has_page")
-    return materialize(adverts.join(codes, KEY, "left").fillna({"has_page": False}), "coded-adverts")
+    return adverts.join(codes, KEY, "left").fillna({"has_page": False})
 
 
 def with_closest_variant(coded: DataFrame, models: DataFrame, scorer: str = "matching_blocks") -> DataFrame:
@@ -70,7 +71,7 @@ def follow_pages(
     coded, models, sheets = in_parallel(
         adverts.sparkSession,
         [
-            lambda: with_car_code(adverts, advert_pages),
+            lambda: materialize(with_car_code(adverts, advert_pages), "coded-adverts"),
             lambda: materialize(catalogue(overview_pages), "catalogue"),
             lambda: materialize(spec_sheets(spec_pages), "spec-sheets"),
         ],
@@ -78,6 +79,11 @@ def follow_pages(
     return with_spec_sheet(with_closest_variant(coded, models), sheets)
 
 
+def emission_text() -> Column:
+    """What the spec sheet at the end of a followed chain says about the emission."""
+    return F.when(F.col("outcome") == "unknown", NO_MATCH).otherwise(first_entry("entries", EMISSION_ENTRIES))
+
+
 def start_emission_table(results: UpsertTable, adverts: DataFrame, listing_emissions: DataFrame) -> None:
     """Seed a new result table with each advert's first saved text. An existing table is left alone."""
     if not results.exists():
@@ -97,29 +103,27 @@ def collect_emissions(
 ) -> DataFrame:
     """Work out the adverts that have no text in ``results`` yet, and return those adverts.
 
-    They are taken in batches of about ``batch_rows``, each committed before the next starts, so an
-    interrupted run loses one batch at most. Only their own advert pages are parsed. A failure is stored with
-    a null text, which leaves the advert to be tried again by the next run.
+    All pages are read once. The adverts are then taken in ``MIN_BATCHES`` batches, or in more of about
+    ``batch_rows``, each committed before the next starts, so an interrupted run keeps those that it finished.
+    A failure is stored with a null text, which leaves the advert to be tried again by the next run.
     """
-    finished = results.read().where("emission_text IS NOT NULL")
+    spark, finished = adverts.sparkSession, results.read().where("emission_text IS NOT NULL")
     pending = materialize(adverts.join(finished, list(results.keys), "left_anti"), "pending")
-    batches = math.ceil(pending.count() / batch_rows)
-    if not batches:
+    if not (count := pending.count()):
         return pending
-    models, sheets = in_parallel(
-        adverts.sparkSession,
+    batches = max(math.ceil(count / batch_rows), min(MIN_BATCHES, count))
+    coded = with_car_code(pending, advert_pages).withColumn("batch", F.pmod(F.xxhash64(KEY), batches))
+    coded, models, sheets = in_parallel(
+        spark,
         [
+            lambda: materialize_parts(coded, "batch", "coded-adverts"),
             lambda: materialize(catalogue(overview_pages), "catalogue"),
             lambda: materialize(spec_sheets(spec_pages), "spec-sheets"),
         ],
     )
-    text = F.when(F.col("outcome") == "unknown", NO_MATCH).otherwise(first_entry("entries", EMISSION_ENTRIES))
     for number in range(batches):
-        in_batch = f"pmod(xxhash64({KEY}), {batches}) = {number}"
-        batch = pending.where(in_batch)
-        wanted = batch.selectExpr(KEY, "true AS wanted").distinct()
-        coded = with_car_code(batch, join_lookup(advert_pages.where(in_batch), wanted, [KEY]).where("wanted"))
-        followed = with_spec_sheet(with_closest_variant(coded, models), sheets)
-        results.upsert(followed.select(*results.keys, "outcome", text.alias("emission_text")))
+        with scratch(spark):
+            followed = with_spec_sheet(with_closest_variant(coded.where(f"batch = {number}"), models), sheets)
+            results.upsert(followed.select(*results.keys, "outcome", emission_text().alias("emission_text")))
         log.info("saved emission batch %d of %d", number + 1, batches)
     return pending

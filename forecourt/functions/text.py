@@ -48,6 +48,11 @@ def whole_number(text: ColumnOrName, max_digits: int = 18) -> Column:
     return F.nullif(digits, F.lit("")).cast("int" if max_digits <= 9 else "bigint")
 
 
+def leading_number(text: ColumnOrName) -> Column:
+    """The decimal number that ``text`` begins with once commas are removed, as in ``1,598 cc``."""
+    return F.regexp_substr(remove(text, ","), F.lit(r"\A[0-9]++(?:\.[0-9]++)?")).cast("double")
+
+
 def split_tags(text: ColumnOrName) -> Column:
     """The distinct comma-separated pieces, stripped and lower-cased. Null has no tags."""
     pieces = F.split(strip(F.lower(text)), f"{SPACE}*+,{SPACE}*+")

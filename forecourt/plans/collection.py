@@ -1,11 +1,17 @@
 """Turning stored web pages into lookups and advert specifications."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.adverts import page_chain
-from forecourt.adverts.market import clean_market_values, with_clean_entry
-from forecourt.functions.text import blank_to_null
+from forecourt.adverts import page_chain, rules
+from forecourt.adverts.collected import COLLECTED_NAMES, EMISSION_UNIT
+from forecourt.adverts.market import TIERS, MarketValueFill, clean_market_values, with_clean_entry
+from forecourt.adverts.rules import SPEC_COLUMNS
+from forecourt.functions.text import blank_to_null, leading_number, quantity
+from forecourt.operators.impute import UNFILLED, fill, source_column, track_sources
+from forecourt.operators.profile import gaps_by_stage
 from forecourt.plans.common import ADVERT, new_output, output_folder
 from forecourt.sources import pages
 from forecourt.sources.stored import UpsertTable, read_or_build
@@ -29,6 +35,10 @@ def _chain_pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [_read_pages(spark, data_dir, name) for name in ("advert_pages", "overview_pages", "spec_pages")]
 
 
+def _key_spec(name: str) -> Column:
+    return blank_to_null(F.col("entries")[KEY_SPECS[name]], "unknown")
+
+
 def advert_car_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the catalogue code of each advert's model from the newest stored copy of its page."""
     return pages.car_codes(_read_pages(spark, data_dir, "advert_pages"))
@@ -51,10 +61,11 @@ def match_title_to_variant(
 ) -> DataFrame:
     """Find the variant of each advert's model whose name is closest to the advert's title."""
     adverts = read_adverts(spark, data_dir, "title")
+    adverts = page_chain.with_car_code(adverts, _read_pages(spark, data_dir, "advert_pages"))
     coded, models = in_parallel(
         spark,
         [
-            lambda: page_chain.with_car_code(adverts, _read_pages(spark, data_dir, "advert_pages")),
+            lambda: materialize(adverts, "coded-adverts"),
             lambda: materialize(pages.catalogue(_read_pages(spark, data_dir, "overview_pages")), "catalogue"),
         ],
     )
@@ -75,7 +86,7 @@ def collect_listing_specs(spark: SparkSession, data_dir: str, *, output_dir: str
     specs = followed.select(*ADVERT, "outcome", "car_code", "variant", "spec_link", "entries")
     specs.write.partitionBy("split").parquet(path)
     saved, entries = spark.read.schema(specs.schema).parquet(path), F.col("entries")
-    summary = {name: blank_to_null(entries[entry], "unknown") for name, entry in KEY_SPECS.items()}
+    summary = {name: _key_spec(name) for name in KEY_SPECS}
     counted = saved.withColumn("entry_count", F.array_size(F.map_keys(entries)))
     return counted.withColumns(summary).select(
         *ADVERT, "outcome", "car_code", "variant", "entry_count", *summary
@@ -83,7 +94,7 @@ def collect_listing_specs(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def resume_emission_collection(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int = 2_000_000_000
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int = 100_000_000
 ) -> DataFrame:
     """Finish an interrupted emission collection, working only on the adverts that have no text yet.
 
@@ -112,3 +123,51 @@ def build_market_value_table(
         return with_clean_entry(pages.price_lists(_read_pages(spark, data_dir, "price_pages")))
 
     return read_or_build(spark, f"{output_folder(spark, output_dir)}/market_values", build)
+
+
+def _with_page_figures(spark: SparkSession, data_dir: str, folder: str, adverts: DataFrame) -> DataFrame:
+    """Fill specifications, fuel and emission from the typed lookups, which are built first if absent."""
+
+    @cache
+    def followed() -> DataFrame:
+        return page_chain.follow_pages(read_adverts(spark, data_dir, "title"), *_chain_pages(spark, data_dir))
+
+    numbers = {own: leading_number(_key_spec(name)) for name, own in COLLECTED_NAMES.items()}
+    lookups = {
+        "spec_figures": {**numbers, "fuel_type": F.lower(_key_spec("fuel_type"))},
+        "emission_figures": {"emission_data": quantity(page_chain.emission_text(), EMISSION_UNIT)},
+    }
+    for name, figures in lookups.items():
+        table = read_or_build(
+            spark, f"{folder}/{name}", lambda: followed().withColumns(figures).select(*ADVERT, *figures)
+        )
+        joined = adverts.join(table.select(*ADVERT, F.struct(*figures).alias("_found")), list(ADVERT), "left")
+        adverts = fill(joined, {figure: f"_found.{figure}" for figure in figures}, "lookup").drop("_found")
+    return adverts
+
+
+def enrich_adverts_from_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Fill the adverts' gaps from stored pages alone, for when no lookup has been collected yet.
+
+    Keeps the lookups as ``spec_figures``, ``emission_figures`` and ``market_values``, so that a later run with
+    the same ``output_dir`` parses no page. ``page_gaps`` has the nulls per split before and after each fill.
+    """
+    folder, from_sheets = output_folder(spark, output_dir), (*SPEC_COLUMNS, "fuel_type", "emission_data")
+    stages = {**dict.fromkeys(from_sheets, ("observed", "lookup")), "omv": ("observed", *TIERS)}
+    adverts = read_adverts(spark, data_dir, "title", "model", "reg_date", "fuel_type", "omv", *SPEC_COLUMNS)
+    adverts = rules.with_make(rules.blank_impossible_specs(adverts), read_table(spark, data_dir, "make_names"))
+    gaps = {"fuel_type": F.expr("nullif(fuel_type, '')"), "emission_data": F.expr("double(NULL)")}
+    adverts = track_sources(rules.with_registration(adverts).withColumns(gaps), list(stages))
+
+    adverts, entries = in_parallel(
+        spark,
+        [
+            lambda: materialize(_with_page_figures(spark, data_dir, folder, adverts.drop("title")), "figures"),
+            lambda: build_market_value_table(spark, data_dir, output_dir=folder),
+        ],
+    )
+    enriched = MarketValueFill(entries).transform(adverts)
+    report = UpsertTable(spark, f"{folder}/page_gaps", ["split", "feature", "stage"])
+    report.upsert(gaps_by_stage(enriched, "split", stages))
+    filled = " + ".join(f"int({source_column(name)} NOT IN ('observed', '{UNFILLED}'))" for name in stages)
+    return enriched.selectExpr(*ADVERT, *SPEC_COLUMNS, "fuel_type", "omv", "emission_data", f"{filled} AS filled")

@@ -1,8 +1,8 @@
 """Tables from stored web pages.
 
-Every fetch is parsed where it is scanned and only the few facts read from it are shuffled, so no HTML
-crosses the network. The newest successful fetch is then chosen by an aggregate that combines on the map
-side, which keeps a page that was fetched very often from gathering in one task.
+Every fetch is parsed where it is scanned, and only the few facts that were read from it are shuffled. The
+newest successful fetch is then chosen by an aggregate that combines on the map side, which keeps a page that
+was fetched very often from gathering in one task.
 """
 
 from collections.abc import Callable
@@ -14,13 +14,26 @@ from forecourt.functions.sql import named
 from forecourt.functions.text import only_tags
 from forecourt.operators.batches import map_values
 from forecourt.operators.lookups import latest_per_key
-from forecourt.sources.markup import car_code, price_entries, spec_entries, variant_links
+from forecourt.sources.markup import CAR_CODE_LINK, car_code, price_entries, spec_entries, variant_links
 
 # Of two fetches of one page, the greater in these columns is the newer.
 FETCH_ORDER = ("fetched_at", "page_id")
 
 _PRICE_ENTRIES = "array<struct<reg_year: int, reg_month: int, make: string, model: string, omv: string>>"
 
+# Tidy tags close every link and row, nest nothing else, and have plain, quoted attribute values.
+_VALUE = r"""(?:[ -~&&[^"'<>&]]++|&amp;)*+(?<!=)"""
+_ATTRIBUTES = rf"""(?: ++[a-z-]++=(?:"{_VALUE}"|'{_VALUE}'))*+ *+>"""
+_LINK = f"<a{_ATTRIBUTES}</a>"
+_TIDY = rf"(?i)\A(?:<tr{_ATTRIBUTES}(?:{_LINK})*+</tr>|{_LINK}|<table{_ATTRIBUTES}|</table>)*+\z"
+_REPEATED_ATTRIBUTE = r"(?i) (class|href)=[^>]* \1="
+# In tidy tags, the first highlighted row whose first link has a code, or that has no link with a target.
+_TARGET = """(?i:<a[^>]* href=)["']"""
+_DECIDING_ROW = (
+    """(?i:<tr[^>]* class=)["'](?:[^"']* )?row_bg1[ "'][^>]*+>"""
+    f"""(?:{_TARGET}[^"']*?{CAR_CODE_LINK.pattern}|(?!{_TARGET}))"""
+)
+
 
 def _newest_content(pages: DataFrame, key: str, read: Callable, name: str, kind: str) -> DataFrame:
     fetched = pages.where("html IS NOT NULL")
@@ -33,10 +46,19 @@ def _optional_car_code(html: str | None) -> str | None:
 
 
 def fetched_car_codes(advert_pages: DataFrame) -> DataFrame:
-    """For every fetch of an advert page: whether it ``succeeded``, and the ``car_code`` it links to."""
-    # This is by far the largest page table, so the JVM first strips the markup that cannot matter.
-    code = map_values(_optional_car_code, "string", only_tags("html", ("table", "tr", "a"))).alias("car_code")
-    return advert_pages.select("listing_id", *FETCH_ORDER, F.isnotnull("html").alias("succeeded"), code)
+    """For every fetch of an advert page: whether it ``succeeded``, and the ``car_code`` it links to.
+
+    This is by far the largest page table, so the JVM strips the markup that cannot matter and reads the code
+    itself. Only the tags of untidy pages go to the HTML parser.
+    """
+    tags = F.col("tags")
+    untidy = map_values(_optional_car_code, "string", F.when(~F.col("tidy"), tags))
+    code = F.when(F.col("tidy"), F.nullif(F.regexp_extract(tags, _DECIDING_ROW, 1), F.lit(""))).otherwise(untidy)
+    return (
+        advert_pages.select("listing_id", *FETCH_ORDER, only_tags("html", ("table", "tr", "a")).alias("tags"))
+        .withColumn("tidy", tags.rlike(_TIDY) & ~tags.rlike(_REPEATED_ATTRIBUTE))
+        .select("listing_id", *FETCH_ORDER, tags.isNotNull().alias("succeeded"), code.alias("car_code"))
+    )
 
 
 def car_codes(advert_pages: DataFrame) -> DataFrame:

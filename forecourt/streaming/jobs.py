@@ -21,9 +21,11 @@ from forecourt.sources.pages import FETCH_ORDER, fetched_car_codes
 from forecourt.sources.records import RECORD_ORDER, good_adverts, parse_records, rejected_records
 from forecourt.sources.stored import UpsertTable
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_listings, read_table, stream_table
-from forecourt.steps import Step, fit_chain, load_or_fit
+from forecourt.steps import Chain, Step, fit_chain, load_or_fit
 from forecourt.streaming.sinks import append_stream, current_rows, for_each_batch, upsert_stream
-from forecourt.workspace import cached, materialize, spread
+from forecourt.workspace import cached, materialize, session_setting
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_listing_upserts(
@@ -59,7 +61,7 @@ def stream_advert_car_codes(
         return fetched_car_codes(pages).select(KEY, "page_id", "fetched_at", "car_code")
 
     def take_in(pages: DataFrame, batch_no: int) -> None:
-        codes.upsert(read_codes(spread(pages)), batch_no)
+        codes.upsert(read_codes(pages), batch_no)
 
     stream = stream_table(spark, data_dir, "advert_pages").where("html IS NOT NULL")
     for_each_batch(stream, folder, take_in, every)
@@ -72,7 +74,7 @@ def stream_daily_fetch_failures(
     """Count page fetches and failures per UTC day.
 
     There is no watermark, because a fetch counts however late it is stored. The state holds one id per fetch,
-    so a long history calls for the RocksDB state store.
+    so it is kept on disk, in RocksDB.
     """
     folder = f"{output_folder(spark, output_dir)}/daily_fetches"
     pages = stream_table(spark, data_dir, "advert_pages")
@@ -81,23 +83,24 @@ def stream_daily_fetch_failures(
     )
     counts = named(fetches="count(*)", failures="count_if(failed)", failure_rate="avg(int(failed))")
     daily = fetches.dropDuplicates(["page_id"]).groupBy("fetch_day").agg(*counts)
-    return upsert_stream(daily, folder, UpsertTable(spark, f"{folder}/table", ["fetch_day"]), every)
+    with session_setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        return upsert_stream(daily, folder, UpsertTable(spark, f"{folder}/table", ["fetch_day"]), every)
 
 
 def stream_fill_new_listings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Repair the specifications of arriving adverts with medians saved from the labelled ones."""
+    """Repair the specifications of arriving adverts with a saved lookup and the labelled adverts' medians."""
     folder = f"{output_folder(spark, output_dir)}/repaired_adverts"
-    lookup = spec_lookup(read_table(spark, data_dir, "listing_specs"))
 
     def fit() -> Step:
+        lookup = spec_lookup(read_table(spark, data_dir, "listing_specs"))
         listings = open_spec_gaps(read_listings(spark, data_dir, KEY, *MODEL_KEYS, *SPEC_COLUMNS))
-        return fit_spec_fallbacks(materialize(lookup.transform(listings), "looked-up"))
+        return Chain([lookup, fit_spec_fallbacks(materialize(lookup.transform(listings), "looked-up"))])
 
-    medians = load_or_fit(spark, f"{folder}/medians", fit)
-    arriving = lookup.transform(open_spec_gaps(stream_table(spark, data_dir, "unpriced_listings")))
-    return append_stream(medians.transform(arriving).select(KEY, *SPECS_WITH_SOURCES), folder, every)
+    repair = load_or_fit(spark, f"{folder}/repair", fit)
+    arriving = open_spec_gaps(stream_table(spark, data_dir, "unpriced_listings"))
+    return append_stream(repair.transform(arriving).select(KEY, *SPECS_WITH_SOURCES), folder, every)
 
 
 def stream_score_new_listings(
