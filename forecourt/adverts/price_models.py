@@ -68,30 +68,25 @@ PLAIN_GRID = {
     "row_fraction": (0.6, 0.8, 1.0),
     "column_fraction": (0.6, 0.8, 1.0),
 }
-PILOT_GRID = {
-    "learning_rate": (0.2,),
-    "max_depth": (3, 5),
-    "n_trees": (5, 10),
-    "row_fraction": (0.8,),
-    "column_fraction": (0.8,),
+# What is compared when a model of each kind is tuned without a grid.
+USUAL_GRIDS: dict[type[Learner], Grid] = {
+    LeastSquares: {"penalty": (1.0, 30.0, 1000.0)},
+    NearestNeighbours: {"neighbours": (3, 5, 10)},
+    KernelRegressor: {"cost": (0.1, 1.0, 10.0)},
+    RegressionTree: TREE_GRID,
+    RandomForest: {"min_leaf_rows": (1, 5)},
+    BoostedTrees: {name: STANDARD_GRID[name] for name in ("learning_rate", "max_depth")},
 }
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """A ``full`` boosting grid, which is work for a cluster, and a small ``pilot`` of it for a first look."""
-
-    full: Grid
-    pilot: Grid
+    grid: Grid
     folds: int
 
 
 SEARCH_SPACES = {
-    "standard": SearchSpace(STANDARD_GRID, PILOT_GRID, folds=5),
-    "leaf_limited": SearchSpace(
-        full={**PLAIN_GRID, "min_leaf_rows": (5, 10, 15, 20)},
-        pilot={**PILOT_GRID, "min_leaf_rows": (5, 20)},
-        folds=3,
-    ),
-    "plain": SearchSpace(PLAIN_GRID, {**PILOT_GRID, "column_fraction": (0.6, 0.8, 1.0)}, folds=3),
+    "standard": SearchSpace(STANDARD_GRID, folds=5),
+    "leaf_limited": SearchSpace({**PLAIN_GRID, "min_leaf_rows": (5, 10, 15, 20)}, folds=3),
+    "plain": SearchSpace(PLAIN_GRID, folds=3),
 }

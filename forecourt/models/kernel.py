@@ -5,6 +5,7 @@ is fitted to all of them. Both losses are sums of absolute values, so each pass
 weighted squares and solves that smaller problem exactly.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,8 @@ from forecourt.operators.splits import SEED
 from forecourt.steps import Step
 from forecourt.workspace import cached, spread
 
+log = logging.getLogger(__name__)
+
 # An absolute value is treated as at least this when it becomes a weight.
 SMOOTHING = 1e-3
 # While the objective falls, each pass starts this share of the last step further on, which halves the passes.
@@ -137,6 +140,8 @@ class _KernelLearner(Learner):
                 break
             improving = objective < last_objective < np.inf
             trial = solution + MOMENTUM * (solution - last_solution) if improving else solution
+        else:
+            log.warning("the kernel fit has not converged in %d passes; raise max_passes", self.max_passes)
         return whiten @ solution
 
 

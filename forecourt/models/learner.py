@@ -40,6 +40,10 @@ class Learner(Fitter):
         """Learners of equal family differ only in how far they grow, so one fit of the largest serves all."""
         return self
 
+    def prepare(self, train: DataFrame) -> DataFrame:
+        """``train`` in a form that saves work when it is fitted again, under any setting or fewer features."""
+        return train
+
     def predict_each(self, settings: Sequence[Setting], train: DataFrame, rows: DataFrame) -> DataFrame:
         """The label of ``rows`` and ``predictions``, one per setting. All must be of one ``family``."""
         (setting,) = settings

@@ -7,7 +7,7 @@ from functools import partial
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -17,7 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import array_of, as_double, text_literal
+from forecourt.functions.sql import array_of, as_double, quoted, text_literal
 from forecourt.models.learner import PREDICTED, Learner, Setting
 from forecourt.operators.batches import map_matrix
 from forecourt.operators.splits import SEED
@@ -25,10 +25,15 @@ from forecourt.steps import Step
 from forecourt.validation import require_choice, require_columns
 from forecourt.workspace import checkpoint, fresh_path
 
-# MLlib runs a job per tree level, so a task needs some rows per tree to be worth its overhead.
-MIN_ROWS_PER_TASK = 10_000
+# MLlib runs a job per tree level, so tasks and their rows both grow with the table, up to a million rows.
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
+# The deepest that MLlib grows a tree, and the memory of a task for the histograms of the nodes in one job.
+FULL_DEPTH = 30
+HISTOGRAM_MEGABYTES = 64
 TREES_PER_CHECKPOINT = 20
+# A column that marks a table whose partitions and order are fixed.
+_LAID_OUT = "_laid_out"
 
 SPLIT_FEATURES = {"all": lambda count: count, "sqrt": math.sqrt, "log2": math.log2}
 
@@ -79,6 +84,11 @@ class TreeModel(Step):
         require_columns(rows, self.features)
         return self.model.transform(rows.withColumn("_vector", _vector(self.features))).drop("_vector")
 
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """Like ``transform``, and add ``leaves``: the number of the leaf that the row reaches in each tree."""
+        numbering = replace(self, model=self.model.copy({self.model.leafCol: "leaves"}))
+        return numbering.transform(rows).withColumn("leaves", vector_to_array("leaves").cast("array<bigint>"))
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error."""
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
@@ -134,7 +144,7 @@ class _TreeLearner(Learner):
     max_bins: int = 64
     seed: int = SEED
 
-    def _grow(self, kind: type, train: DataFrame, trees_at_once: int = 1, **parameters) -> TreeModel:
+    def _grow(self, kind: type, train: DataFrame, **parameters) -> TreeModel:
         estimator = kind(
             featuresCol="_vector",
             labelCol=self.label,
@@ -142,27 +152,32 @@ class _TreeLearner(Learner):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
+            maxMemoryInMB=HISTOGRAM_MEGABYTES,
             seed=self.seed,
             **parameters,
         )
-        return TreeModel(self.features, estimator.fit(self._vectors(train, trees_at_once)))
+        vectors = self.prepare(train).select(_vector(self.features).alias("_vector"), self.label)
+        return TreeModel(self.features, estimator.fit(vectors))
+
+    def prepare(self, train: DataFrame) -> DataFrame:
+        """The training set in partitions and an order that depend on its rows alone, not on the cluster.
 
-    def _vectors(self, train: DataFrame, trees_at_once: int) -> DataFrame:
-        """The training set in a fixed order, on which MLlib's seeded sampling depends."""
-        rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-        if not rows:
+        MLlib's seeded sampling follows that layout, so the same rows always give the same model.
+        """
+        if _LAID_OUT in train.columns:
+            return train
+        if not (rows := train.count()):
             raise ValueError("there are no training rows")
-        worthwhile = min(math.ceil(rows * math.sqrt(trees_at_once) / MIN_ROWS_PER_TASK), cores)
-        tasks = max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
+        tasks = math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK))
         ordered = train.repartition(tasks, self.key).sortWithinPartitions(self.key)
-        return checkpoint(ordered.select(_vector(self.features).alias("_vector"), self.label))
+        return checkpoint(ordered.selectExpr(*map(quoted, [*self.features, self.label]), f"true AS {_LAID_OUT}"))
 
 
 @dataclass
 class RegressionTree(_TreeLearner):
     """One tree. ``split_features`` is how many features a split may choose from: all, sqrt or log2."""
 
-    max_depth: int = 10
+    max_depth: int = FULL_DEPTH
     min_split_rows: int = 2
     split_features: str = "all"
 
@@ -202,13 +217,10 @@ class RandomForest(_TreeLearner):
     """The mean of trees grown on bootstrap draws, with all features open to every split."""
 
     n_trees: int = 100
-    max_depth: int = 6
-    max_bins: int = 32
+    max_depth: int = 10
 
     def _fit(self, train: DataFrame) -> TreeModel:
-        return self._grow(
-            RandomForestRegressor, train, self.n_trees, numTrees=self.n_trees, featureSubsetStrategy="all"
-        )
+        return self._grow(RandomForestRegressor, train, numTrees=self.n_trees, featureSubsetStrategy="all")
 
 
 @dataclass

@@ -53,11 +53,20 @@ def complete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listings(spark, data_dir, KEY, *NUMERIC_FEATURES, LABEL).dropna()
 
 
-def priced_listings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """The adverts with a price, split into ``train`` and ``val``, with gaps filled by the training median."""
+def split_listings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The numeric features of the adverts with a price, split into ``train`` and ``val``."""
     listings = read_listings(spark, data_dir, KEY, *NUMERIC_FEATURES, LABEL, *extra)
-    rows = listings.dropna(subset=[LABEL]).withColumn("split", holdout_label(KEY))
-    return Imputer(NUMERIC_FEATURES, "median", default=0.0).fit(part(rows, "train")).transform(rows)
+    return listings.dropna(subset=[LABEL]).withColumn("split", holdout_label(KEY))
+
+
+def median_fill() -> Imputer:
+    return Imputer(NUMERIC_FEATURES, "median", default=0.0)
+
+
+def priced_listings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """``split_listings`` with the gaps filled by the training median."""
+    rows = split_listings(spark, data_dir, *extra)
+    return median_fill().fit(part(rows, "train")).transform(rows)
 
 
 def errors_by_split(model: Transformer, rows: DataFrame) -> DataFrame:

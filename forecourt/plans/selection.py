@@ -7,6 +7,7 @@ from forecourt.adverts.price_models import price_learner
 from forecourt.adverts.recipes import MODEL_MEASURES
 from forecourt.functions.sql import named
 from forecourt.models import selection
+from forecourt.models.trees import RandomForest
 from forecourt.operators.correlate import mutual_information, spearman
 from forecourt.operators.ranks import top
 from forecourt.operators.reshape import small_table
@@ -77,22 +78,33 @@ def feature_cluster_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recursive_feature_elimination(
-    spark: SparkSession, data_dir: str, *, keep: int = 5, max_depth: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep: int = 5,
+    max_depth: int = RandomForest.max_depth,
+    max_bins: int = RandomForest.max_bins,
 ) -> DataFrame:
     """Select features by repeatedly fitting a random forest and dropping the least important one."""
     rows = materialize(complete_listings(spark, data_dir), "complete")
-    forest = price_learner("forest", NUMERIC_FEATURES, {"max_depth": max_depth})
+    forest = price_learner("forest", NUMERIC_FEATURES, {"max_depth": max_depth, "max_bins": max_bins})
     ranks = selection.eliminate_features(forest, rows, keep)
     return ranks.selectExpr("feature", f"bigint({rows.count()}) AS n", "ranking", "selected", "importance")
 
 
 def tree_feature_importance(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    max_depth: int = RandomForest.max_depth,
+    max_bins: int = RandomForest.max_bins,
 ) -> DataFrame:
     """Fit and save a random forest as ``models/forest``, and rank features by the error they remove in it."""
     path = new_output(spark, output_dir, "models/forest")
     rows = complete_listings(spark, data_dir)
-    price_learner("forest", NUMERIC_FEATURES).fit(rows).save(path)
+    forest = price_learner("forest", NUMERIC_FEATURES, {"max_depth": max_depth, "max_bins": max_bins})
+    forest.fit(rows).save(path)
     shares = small_table(spark, Step.load(path).importances().items(), "feature string, importance double")
     shares = shares.selectExpr("feature", f"bigint({rows.count()}) AS n", "importance")
     return top(shares, len(NUMERIC_FEATURES), [F.desc("importance"), "feature"])
@@ -108,8 +120,9 @@ def permutation_feature_importance(
 ) -> DataFrame:
     """Measure how far a model's R-squared drops when each feature is shuffled.
 
-    The model is any that is saved at ``model_dir``, or else a least-squares fit. Saves the result of every
-    single repeat as ``drops``.
+    The model is any of the raw numeric features that is saved at ``model_dir``, or else a least-squares fit.
+    Saves the result of every single repeat as ``drops``. For models of prepared features, see
+    ``final_model_permutation_importance``.
     """
     rows = complete_listings(spark, data_dir)
     model = Step.load(model_dir) if model_dir else price_learner("linear", NUMERIC_FEATURES).fit(rows)
