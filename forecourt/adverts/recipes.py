@@ -8,12 +8,16 @@ All recipes run the same phases, and everything is learned from the ``train`` sp
 3. Overall medians and the neighbour fill of the registration fee, where the recipe has them.
 4. A neighbour fill of every gap that is left.
 5. Scaling and de-skewing, where the recipe has them.
+
+Each phase's intermediate tables are deleted as soon as its result is written. What was learned can be saved,
+and later applied to new adverts without fitting anything.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, fields
 from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -22,12 +26,20 @@ from forecourt.adverts.collected import spec_lookup, with_emissions
 from forecourt.adverts.market import TIERS, MarketValueFill, clean_market_values
 from forecourt.adverts.rules import AS_OF, MODEL_KEYS, SPEC_COLUMNS, VEHICLE_TYPES
 from forecourt.functions.sql import quoted
-from forecourt.operators.encode import Indicators, OneHotEncoder, OrdinalEncoder, TagEncoder
+from forecourt.operators.encode import (
+    Encoder,
+    Indicators,
+    OneHotEncoder,
+    OrdinalEncoder,
+    TagEncoder,
+    fit_encoders,
+)
 from forecourt.operators.impute import (
     HierarchyImputer,
     Imputer,
     InverseRateImputer,
     RateImputer,
+    SourceTracking,
     track_sources,
 )
 from forecourt.operators.neighbours import NeighbourImputer
@@ -36,8 +48,8 @@ from forecourt.operators.profile import gaps_by_stage
 from forecourt.operators.scale import Scaler
 from forecourt.operators.splits import part
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES
-from forecourt.steps import Chain, fit_chain
-from forecourt.workspace import in_parallel, materialize, spread
+from forecourt.steps import Chain, Fitter, Step, fit_chain, fit_side_by_side
+from forecourt.workspace import distil, in_parallel, materialize, spread
 
 # The indicators that the price models use. They are always there, as zeros if training lacks the value.
 TYPE_INDICATORS = {
@@ -113,30 +125,83 @@ class Lookups:
     listing_emissions: DataFrame
 
 
-def fill_fee_from_similar_vehicles(registered: DataFrame) -> DataFrame:
-    """Fill ``arf`` from the ``train`` vehicles nearest in build year, registration year, value and type."""
-    kinds = [f"_kind_{number}" for number in range(len(VEHICLE_TYPES))]
-    rows = Indicators("type_of_vehicle", VEHICLE_TYPES, kinds).transform(registered)
-    imputer = NeighbourImputer(["arf"], KEY, ["manufactured", "reg_year", "omv", *kinds], source="similar")
-    return imputer.fit(part(rows, "train")).transform(rows).drop(*kinds)
+def fit_fee_fill(train: DataFrame) -> Step:
+    """Fills ``arf`` from the ``train`` vehicles nearest in build year, registration year, value and type."""
+    names = [f"_kind_{number}" for number in range(len(VEHICLE_TYPES))]
+    kinds = Indicators("type_of_vehicle", VEHICLE_TYPES, names)
+    imputer = NeighbourImputer(["arf"], KEY, ["manufactured", "reg_year", "omv", *names], source="similar")
+    return Chain([kinds, imputer.fit(kinds.transform(train))], dropped=names)
 
 
-def prepare_features(adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of: date = AS_OF) -> DataFrame:
-    """The features of ``adverts``, which carry their ``split``, with the source of every filled value."""
-    rows = materialize(_derive(adverts, lookups, as_of), "derived")
-    rows, encoders = _fill_from_groups(rows, lookups, recipe)
-    rows = materialize(rows, "group-filled")
-    if recipe.median_fallbacks:
-        rows = Imputer(MEDIAN_FILLED).fit(part(rows, "train")).transform(rows)
-    if recipe.fee_from_similar_vehicles:
-        rows = fill_fee_from_similar_vehicles(track_sources(rows, ["arf"]))
-    rows = materialize(_fill_from_neighbours(rows, encoders, recipe), "complete")
+def prepare_features(
+    adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of: date = AS_OF, fitted_dir: str | None = None
+) -> DataFrame:
+    """The features of ``adverts``, which carry their ``split``, with the source of every filled value.
+
+    With ``fitted_dir``, all that is learned is saved there for ``FittedRecipe.load``.
+    """
+    spark, encoders = adverts.sparkSession, []
+
+    def kept(name: str, step: Step) -> Step:
+        if fitted_dir:
+            step.save(f"{fitted_dir}/{name}")
+        return step
+
+    def fill_from_groups() -> DataFrame:
+        rows = materialize(_derive(adverts, lookups, as_of), "derived")
+        train = part(rows, "train")
+        valued, encoders[:], fills = in_parallel(
+            spark,
+            [
+                partial(_with_market_values, rows, lookups),
+                partial(fit_encoders, _encoders(recipe), train),
+                partial(fit_side_by_side, _group_imputers(), train),
+            ],
+        )
+        return kept("groups", Chain([*fills, encoders.pop()])).transform(valued)
 
+    def fill_the_rest() -> DataFrame:
+        rows = distil(spark, fill_from_groups, "group-filled")
+        medians = fit_chain([Imputer(MEDIAN_FILLED)] if recipe.median_fallbacks else [], part(rows, "train"))
+        rows = kept("medians", medians).transform(rows)
+        fee = fit_fee_fill(part(rows, "train")) if recipe.fee_from_similar_vehicles else Chain([])
+        rows = kept("fee", fee).transform(rows)
+        return kept("neighbours", _fit_neighbour_fill(part(rows, "train"), encoders, recipe)).transform(rows)
+
+    rows = distil(spark, fill_the_rest, "complete")
     stages = [Scaler(recipe.scaled, "minmax")] if recipe.scaled else []
     stages += [Deskewer(recipe.deskewed)] if recipe.deskewed else []
-    rows = Chain([*encoders, fit_chain(stages, part(rows, "train"))]).transform(rows)
-    expected = TAG_INDICATORS.values() if recipe.condensed_types else MODEL_INDICATORS
-    return rows.selectExpr("*", *(f"0 AS {name}" for name in expected if name not in rows.columns))
+    shape = kept("shape", Chain([*encoders, fit_chain(stages, part(rows, "train"))]))
+    return _with_zeros(shape.transform(rows), TAG_INDICATORS.values() if recipe.condensed_types else MODEL_INDICATORS)
+
+
+@dataclass(frozen=True)
+class FittedRecipe:
+    """What a recipe has learned from its training rows, phase by phase."""
+
+    groups: Step
+    medians: Step
+    fee: Step
+    neighbours: Step
+    shape: Step
+
+    @classmethod
+    def load(cls, fitted_dir: str) -> Self:
+        return cls(*(Step.load(f"{fitted_dir}/{phase.name}") for phase in fields(cls)))
+
+    def fill(self, adverts: DataFrame, lookups: Lookups, as_of: date = AS_OF) -> DataFrame:
+        """The complete features of new adverts, in their own units. No advert affects another."""
+        rows = _with_market_values(materialize(_derive(adverts, lookups, as_of), "derived"), lookups)
+        rows = materialize(Chain([self.groups, self.medians]).transform(rows), "group-filled")
+        return Chain([self.fee, self.neighbours]).transform(rows)
+
+    def reshape(self, filled: DataFrame) -> DataFrame:
+        """Encode, scale and de-skew the result of ``fill`` for the price models."""
+        return _with_zeros(self.shape.transform(filled), MODEL_INDICATORS)
+
+
+def _with_zeros(rows: DataFrame, indicators: Iterable[str]) -> DataFrame:
+    return rows.selectExpr("*", *(f"0 AS {name}" for name in indicators if name not in rows.columns))
 
 
 def _derive(adverts: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
@@ -145,40 +210,42 @@ def _derive(adverts: DataFrame, lookups: Lookups, as_of: date) -> DataFrame:
     rows = rules.with_age_features(rows, as_of)
     rows = rules.with_cylinders_from_text(rules.with_fuel_from_text(rows)).drop(*_SET_ASIDE, "matched")
     rows = spec_lookup(lookups.listing_specs, [*SPEC_COLUMNS, "fuel_type"]).transform(rows)
-    return with_emissions(rows, lookups.listing_emissions)
+    rows = rules.with_type_group(with_emissions(rows, lookups.listing_emissions))
+    return track_sources(rows, ["depreciation", "no_of_owners", "mileage", "omv", "arf"])
+
 
+def _with_market_values(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    return MarketValueFill(clean_market_values(lookups.market_values)).transform(rows)
 
-def _fill_from_groups(
-    rows: DataFrame, lookups: Lookups, recipe: Recipe
-) -> tuple[DataFrame, list[Indicators]]:
-    imputers = [
+
+def _group_imputers() -> list[Fitter]:
+    return [
         Imputer(SPEC_COLUMNS, "median", MODEL_KEYS),
         Imputer(["cylinder_cnt"], "mode", MODEL_KEYS),
         HierarchyImputer("depreciation", DEPRECIATION_LEVELS),
         InverseRateImputer("no_of_owners", "months"),
         RateImputer("mileage", "months", keys=["type_of_vehicle"]),
-        OrdinalEncoder("transmission", "transmission_code"),
     ]
-    encoders = [
+
+
+def _encoders(recipe: Recipe) -> list[Encoder]:
+    """The encoders that give indicators, and last that of the transmission."""
+    return [
         OneHotEncoder("type_group", "group")
         if recipe.condensed_types
         else OneHotEncoder("type_of_vehicle", "type", TYPE_INDICATORS),
         OneHotEncoder("fuel_type", "fuel"),
         TagEncoder("category", "tag", TAG_INDICATORS),
+        OrdinalEncoder("transmission", "transmission_code"),
     ]
-    rows = track_sources(rules.with_type_group(rows), ["depreciation", "no_of_owners", "mileage", "omv"])
-    market = partial(MarketValueFill(clean_market_values(lookups.market_values)).transform, rows)
-    fits = [partial(fitter.fit, part(rows, "train")) for fitter in (*imputers, *encoders)]
-    valued, *steps = in_parallel(rows.sparkSession, [market, *fits])
-    return Chain(steps[: len(imputers)]).transform(valued), steps[len(imputers) :]
 
 
-def _fill_from_neighbours(rows: DataFrame, encoders: Sequence[Indicators], recipe: Recipe) -> DataFrame:
+def _fit_neighbour_fill(train: DataFrame, encoders: Sequence[Indicators], recipe: Recipe) -> Step:
     indicators = [name for encoder in encoders for name in encoder.names]
     classes = ["age_range", "type_group"] if recipe.condensed_types else ["age_range"]
     imputer = NeighbourImputer(NEIGHBOUR_FILLED, KEY, coordinates=[*NEIGHBOUR_FILLED, *classes, *indicators])
-    rows = Chain(encoders).transform(track_sources(rows, NEIGHBOUR_FILLED))
-    return imputer.fit(part(rows, "train")).transform(rows).drop(*indicators)
+    steps = [SourceTracking(NEIGHBOUR_FILLED), *encoders]
+    return Chain([*steps, imputer.fit(Chain(steps).transform(train))], dropped=indicators)
 
 
 def with_raw_columns(prepared: DataFrame, adverts: DataFrame) -> DataFrame:

@@ -51,6 +51,16 @@ def _spare_names(columns: Sequence[str]) -> dict[str, str]:
     return {name: f"_fill_{index}" for index, name in enumerate(columns)}
 
 
+@dataclass
+class SourceTracking(Step):
+    """``track_sources`` as a step."""
+
+    columns: Sequence[str]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return track_sources(rows, self.columns)
+
+
 @dataclass
 class ConstantFill(Step):
     """Fills each column with one value."""

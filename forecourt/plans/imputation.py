@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.adverts import collected, rules
 from forecourt.adverts.market import MarketValueFill, clean_market_values
-from forecourt.adverts.recipes import DEPRECIATION_LEVELS, fill_fee_from_similar_vehicles
+from forecourt.adverts.recipes import DEPRECIATION_LEVELS, fit_fee_fill
 from forecourt.adverts.rules import AS_OF, MODEL_KEYS, SPEC_COLUMNS
 from forecourt.functions.sql import array_of, named
 from forecourt.models.learner import PREDICTED
@@ -221,10 +221,8 @@ def attach_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_arf_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill registration fees with the mean of the five most similar labelled vehicles."""
     adverts = read_adverts(spark, data_dir, "manufactured", "reg_date", "omv", "type_of_vehicle", "arf")
-    filled = fill_fee_from_similar_vehicles(
-        rules.with_registration(adverts).withColumn("was_missing", F.isnull("arf"))
-    )
-    return filled.select(*ADVERT, "arf", "was_missing")
+    adverts = rules.with_registration(adverts).withColumn("was_missing", F.isnull("arf"))
+    return fit_fee_fill(part(adverts, "train")).transform(adverts).select(*ADVERT, "arf", "was_missing")
 
 
 def impute_all_neighbours(spark: SparkSession, data_dir: str, *, neighbours: int = 5) -> DataFrame:

@@ -1,22 +1,25 @@
 """From raw adverts and lookups to saved train, val and test sets. See ``forecourt.adverts.recipes``."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import dataclass, fields
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.adverts import recipes
-from forecourt.adverts.recipes import DEFAULT_RECIPE, MEASURES, MODEL_INDICATORS, RECIPES, Lookups
+from forecourt.adverts.recipes import DEFAULT_RECIPE, MEASURES, MODEL_INDICATORS, RECIPES, FittedRecipe, Lookups
 from forecourt.adverts.rules import AS_OF
 from forecourt.operators.splits import hold_out
-from forecourt.plans.common import ADVERT, new_output
+from forecourt.plans.common import ADVERT, output_folder
 from forecourt.sources.csv_files import has_splits, read_splits, require_same_headers, write_splits
+from forecourt.sources.files import exists, qualified, read_text, require_unused, write_text
 from forecourt.sources.tables import KEY, LABEL, read_adverts, read_table
-from forecourt.validation import require_choice, require_columns
-from forecourt.workspace import in_parallel, materialize, store
+from forecourt.validation import InvalidArgument, require_choice, require_columns
+from forecourt.workspace import in_parallel, materialize, scratch, store
 
+ORIGIN_FILE = "origin.json"
 _DESCRIPTIVE = (
     "make",
     "model",
@@ -28,15 +31,73 @@ _DESCRIPTIVE = (
 )
 
 
-def _run_recipe(
-    spark: SparkSession, data_dir: str, recipe: str, as_of: date = AS_OF
-) -> tuple[DataFrame, DataFrame]:
-    """The raw adverts with their split, and their prepared features."""
-    require_choice("recipe", recipe, RECIPES)
+def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     reads = [partial(read_table, spark, data_dir, table.name) for table in fields(Lookups)]
-    adverts, *lookups = in_parallel(spark, [partial(read_adverts, spark, data_dir), *reads])
-    adverts = hold_out(adverts, KEY)
-    return adverts, recipes.prepare_features(adverts, Lookups(*lookups), RECIPES[recipe], as_of)
+    return Lookups(*in_parallel(spark, reads))
+
+
+@dataclass
+class Preparation:
+    """One recipe's results below ``<output_dir>/<recipe>``. Each is computed when it is first needed.
+
+    They are stored with their origin, and are refused to a job that has other data or another date.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    output_dir: str
+    recipe: str
+    as_of: date = AS_OF
+
+    def __post_init__(self) -> None:
+        require_choice("recipe", self.recipe, RECIPES)
+        self.folder = f"{self.output_dir}/{self.recipe}"
+        self.origin = json.dumps({"data_dir": qualified(self.spark, self.data_dir), "as_of": str(self.as_of)})
+        if not self._has_features():
+            require_unused(self.spark, self.folder)
+        elif (saved := read_text(self.spark, f"{self.folder}/{ORIGIN_FILE}")) != self.origin:
+            raise InvalidArgument(f"{self.folder} was prepared from {saved}, not from {self.origin}")
+
+    def features(self) -> DataFrame:
+        """All derived columns, as Parquet."""
+        if not self._has_features():
+            self._run()
+        return self.spark.read.parquet(f"{self.folder}/features")
+
+    def fitted(self) -> FittedRecipe:
+        """What the recipe has learned, as loaded from its saved form."""
+        path = f"{self.folder}/fitted"
+        if not exists(self.spark, path):
+            self._run(path)
+        return FittedRecipe.load(path)
+
+    def export(self) -> DataFrame:
+        """Write the CSV ``splits`` and the ``gap_report``, and return the features."""
+        require_unused(self.spark, f"{self.folder}/splits")
+        prepared = self.features()
+        in_parallel(
+            self.spark,
+            [
+                lambda: write_splits(recipes.with_raw_columns(prepared, self._adverts), f"{self.folder}/splits"),
+                lambda: store(recipes.gap_report(prepared, RECIPES[self.recipe]), f"{self.folder}/gap_report"),
+            ],
+        )
+        return prepared
+
+    @cached_property
+    def _adverts(self) -> DataFrame:
+        return hold_out(read_adverts(self.spark, self.data_dir), KEY)
+
+    def _has_features(self) -> bool:
+        return exists(self.spark, f"{self.folder}/{ORIGIN_FILE}")
+
+    def _run(self, fitted_dir: str | None = None) -> None:
+        inputs = in_parallel(self.spark, [lambda: self._adverts, partial(read_lookups, self.spark, self.data_dir)])
+        with scratch(self.spark):
+            prepared = recipes.prepare_features(*inputs, RECIPES[self.recipe], self.as_of, fitted_dir)
+            if not self._has_features():
+                store(prepared, f"{self.folder}/features")
+                write_text(self.spark, f"{self.folder}/{ORIGIN_FILE}", self.origin)
 
 
 def prepare(
@@ -50,17 +111,10 @@ def prepare(
     """Run a recipe by name: median, neighbour, untransformed or final.
 
     Below ``<output_dir>/<recipe>`` it saves ``splits``, CSV sets with all raw, derived and indicator columns,
-    and ``gap_report``, the nulls per split before and after each fill. Returns the main features.
+    the same without long texts as the Parquet table ``features``, and ``gap_report``, the nulls per split before
+    and after each fill. Returns the main features.
     """
-    folder = new_output(spark, output_dir, recipe)
-    adverts, prepared = _run_recipe(spark, data_dir, recipe, as_of)
-    in_parallel(
-        spark,
-        [
-            lambda: write_splits(recipes.with_raw_columns(prepared, adverts), f"{folder}/splits"),
-            lambda: store(recipes.gap_report(prepared, RECIPES[recipe]), f"{folder}/gap_report"),
-        ],
-    )
+    prepared = Preparation(spark, data_dir, output_folder(spark, output_dir), recipe, as_of).export()
     shown = (*_DESCRIPTIVE, *MEASURES) if RECIPES[recipe].condensed_types else (*MEASURES, *MODEL_INDICATORS)
     return prepared.selectExpr(*ADVERT, *shown, LABEL)
 
@@ -91,33 +145,22 @@ def prepare_final_recipe(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def recipe_gap_report(spark: SparkSession, data_dir: str, *, recipe: str = DEFAULT_RECIPE) -> DataFrame:
     """Count, per split and feature, the nulls before and after every fill of a recipe."""
-    _, prepared = _run_recipe(spark, data_dir, recipe)
+    prepared = Preparation(spark, data_dir, output_folder(spark, None), recipe).features()
     return recipes.gap_report(prepared, RECIPES[recipe])
 
 
-def _model_input(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    require_columns(rows, features, "the prepared data")
-    return materialize(rows.select(*ADVERT, *features, LABEL), "model-input")
-
-
 def saved_features(
-    spark: SparkSession, data_dir: str, folder: str, recipe: str, features: Sequence[str]
+    spark: SparkSession, data_dir: str, folder: str, recipe: str, features: Sequence[str], as_of: date = AS_OF
 ) -> DataFrame:
     """``features`` and price from the recipe's splits below ``folder``, which are prepared first if absent.
 
     The CSV is parsed once; fits then scan a narrow Parquet copy.
     """
-    path = f"{folder}/{recipe}/splits"
+    preparation = Preparation(spark, data_dir, folder, recipe, as_of)
+    path = f"{preparation.folder}/splits"
     if not has_splits(spark, path):
-        prepare(spark, data_dir, output_dir=folder, recipe=recipe)
+        preparation.export()
     require_same_headers(spark, path, ["train", "val"])
-    return _model_input(read_splits(spark, path), features)
-
-
-def prepared_features(
-    spark: SparkSession, data_dir: str, folder: str, recipe: str, features: Sequence[str]
-) -> DataFrame:
-    """Like ``saved_features``, but if no splits are saved the recipe runs without writing them."""
-    if has_splits(spark, f"{folder}/{recipe}/splits"):
-        return saved_features(spark, data_dir, folder, recipe, features)
-    return _model_input(_run_recipe(spark, data_dir, recipe)[1], features)
+    rows = read_splits(spark, path)
+    require_columns(rows, features, "the prepared data")
+    return materialize(rows.select(*ADVERT, *features, LABEL), "model-input")
