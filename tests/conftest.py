@@ -1,9 +1,8 @@
 """One Spark session and one set of input tables for all tests."""
 
-import os
+import shutil
 from collections.abc import Callable
 from functools import cache
-from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -15,7 +14,7 @@ from forecourt.plans import preparation
 from forecourt.session import build_session
 from forecourt.sources.tables import TABLES
 from tests.odd_rows import ODD_ROWS
-from tests.support import frame, write_table
+from tests.support import frame, sample_folder, write_table
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +37,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory) -> str:
     """The sample tables, each with a second file of odd rows."""
-    samples, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("tables")
+    samples, folder = sample_folder(), tmp_path_factory.mktemp("tables")
     for name in TABLES:
         write_table(folder, name, ODD_ROWS[name], part="odd")
         pq.write_table(
@@ -65,6 +64,14 @@ def prepared(run, project_dir) -> Callable[[str], pd.DataFrame]:
     return lambda recipe: run(getattr(preparation, f"prepare_{recipe}_recipe"), output_dir=project_dir)
 
 
+@pytest.fixture
+def own_project(prepared, project_dir, tmp_path) -> str:
+    """An output folder for one test, with the final recipe's results and no model."""
+    prepared("final")
+    shutil.copytree(f"{project_dir}/final", tmp_path / "project" / "final")
+    return str(tmp_path / "project")
+
+
 @pytest.fixture(scope="session")
 def table(spark) -> Callable[..., DataFrame]:
     """A DataFrame from a schema and rows."""

@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing tables."""
 
-from contextlib import redirect_stdout
+import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from hashlib import md5
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from forecourt.sources.tables import TABLES
 
@@ -22,6 +24,12 @@ _ARROW_TYPES = {
 }
 
 
+def sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 def write_table(folder: Path, name: str, rows: list[dict], part: str = "part-0") -> str:
     """Add a file with ``rows`` to an input table; columns that a row does not name are null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
@@ -59,9 +67,23 @@ def rmse(errors: np.ndarray) -> float:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    assert plan.startswith("== Physical Plan ==")
+    return plan
+
+
+@contextmanager
+def watching_writes(on_write: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``on_write`` each table that is about to be written as Parquet, intermediate ones included."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        on_write(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        yield
 
 
 def tuples(rows: DataFrame) -> list[tuple]:

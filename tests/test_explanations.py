@@ -13,6 +13,7 @@ from forecourt.models.linear import LinearModel
 from forecourt.models.surrogate import SurrogateExplainer
 from forecourt.models.trees import BoostedTrees, RandomForest, Tree
 from forecourt.plans import pricing
+from forecourt.steps import Step
 from tests import brute_force
 from tests.support import frame
 
@@ -159,3 +160,30 @@ def test_local_surrogate_explanations(explained, prepared):
     assert not ((actual.feature_value <= actual.bin_low) | (actual.feature_value > actual.bin_high)).any()
     refund = actual.query("feature == 'dereg_value'")
     assert refund.weight[refund.bin_low.isna()].max() < 0 < refund.weight[refund.bin_high.isna()].min()
+
+
+def test_worst_misses_and_chosen_adverts_are_explained_alike(explained, prepared, project_dir):
+    worst, key = explained(pricing.explain_worst_misses), ["listing_id", "feature"]
+    every = explained(pricing.explain_price_model).merge(prepared("final").query("split == 'val'")[["listing_id", "price"]])
+    misses = (every.prediction - every.price).abs().groupby(every.listing_id).first().nlargest(5)
+    assert worst.groupby("place").listing_id.first().tolist() == misses.index.tolist() and len(worst) == 5 * 27
+    np.testing.assert_allclose(worst.attribution, worst[key].merge(every).attribution)
+    weights = worst[key].merge(explained(pricing.local_surrogate_explanations), how="left").weight
+    np.testing.assert_allclose(worst.surrogate_weight, weights, rtol=1e-6)
+
+    ids = (int(misses.index[3]),)
+    chosen = explained(pricing.explain_worst_misses, listing_ids=ids, report="asked").sort_values("feature")
+    same = worst.query("place == 4").sort_values("feature").assign(place=1)
+    pd.testing.assert_frame_equal(chosen.set_index(key), same.set_index(key), check_dtype=False)
+    assert tuple(pd.read_parquet(f"{project_dir}/asked").listing_id) == ids
+
+
+def test_permutation_importance_of_a_saved_model_of_prepared_features(explained, project_dir):
+    explained(pricing.explain_price_model)
+    actual = explained(pricing.final_model_permutation_importance, model_name="compact", repeats=2)
+    assert len(actual) == 2 * 27 and actual.base_r2.min() > 0.9
+    unused = [name for name, share in Step.load(f"{project_dir}/models/compact").importances().items() if not share]
+    assert unused and (actual.r2_drop[actual.feature.isin(unused)] == 0).all()
+    ranked = actual.groupby("place").agg({"feature": "first", "r2_drop": "mean", "mean_drop": "first"})
+    assert ranked.mean_drop.is_monotonic_decreasing and "dereg_value" in set(ranked.feature.head(2))
+    np.testing.assert_allclose(ranked.r2_drop, ranked.mean_drop)

@@ -1,10 +1,13 @@
 """Learners, their evaluation and tuning, against direct computations and held-out accuracy."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from forecourt.adverts.price_models import SEARCH_SPACES
+from forecourt.adverts.price_models import MODELS, SEARCH_SPACES, price_learner
+from forecourt.models import trees
 from forecourt.models.kernel import KernelClassifier, KernelRegressor
 from forecourt.models.linear import LeastSquares
 from forecourt.models.metrics import classification_scores, regression_errors, roc_curve
@@ -13,6 +16,7 @@ from forecourt.models.tuning import all_settings, cross_validate, draw_settings,
 from forecourt.operators.splits import Folds, repeated_folds
 from forecourt.plans import baselines, experiments, pricing, searches
 from forecourt.steps import Step
+from forecourt.validation import InvalidArgument
 from tests import brute_force
 from tests.brute_force import FEATURES
 from tests.support import frame, in_advert_order, load, rmse, tuples
@@ -62,6 +66,8 @@ def test_least_squares_takes_the_smallest_slopes_on_ties(table):
     assert [*model.slopes, model.intercept] == pytest.approx([1, 2, 0, 1])
     with pytest.raises(ValueError, match="fill the gaps in a"):
         learner.fit(rows.replace(3.0, None, "a"))
+    with pytest.raises(ValueError, match="fill the gaps in twice"):
+        learner.fit(rows.replace(2.0, np.inf, "twice"))
 
 
 @pytest.mark.parametrize(
@@ -69,7 +75,6 @@ def test_least_squares_takes_the_smallest_slopes_on_ties(table):
     [
         (baselines.forest_price_model, {}),
         (baselines.boosted_price_model, {"n_trees": 10}),
-        (baselines.kernel_price_model, {}),
     ],
 )
 def test_model_halves_the_error_of_the_mean(run, data_dir, job, options):
@@ -81,6 +86,12 @@ def test_model_halves_the_error_of_the_mean(run, data_dir, job, options):
     )
 
 
+def test_kernel_model_in_dollars_is_nearly_flat_and_the_rescaled_one_is_useful(run):
+    actual = run(baselines.kernel_price_model)
+    assert 0 < actual.predicted.std() < actual.price.std() / 50
+    assert (actual.rescaled_predicted - actual.price).abs().mean() < (actual.predicted - actual.price).abs().mean() / 2
+
+
 def test_kernel_classifier_halves_the_errors_of_the_majority(run):
     actual = run(baselines.kernel_price_classifier)
     assert (actual.predicted == (actual.margin > 0)).all()
@@ -136,6 +147,42 @@ def test_forest_is_the_same_for_any_row_order_column_order_and_after_saving(plan
     np.testing.assert_allclose(frame(actual, "id").predicted, expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("learner", [RandomForest(["a", "b"], "y", "id"), BoostedTrees(["a", "b"], "y", "id", row_fraction=0.6)])
+def test_trees_are_the_same_on_any_number_of_cores(spark, monkeypatch, learner):
+    def predictions(cores: int) -> pd.Series:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(0, 30_000, 1, cores).selectExpr("id", "sin(id) a", "cos(3 * id) b", "a * b + sin(7 * id) y")
+        model = learner.with_setting({"n_trees": 3, "max_depth": 3}).fit(rows)
+        return frame(model.transform(rows.where("id < 300")), "id").predicted
+
+    np.testing.assert_allclose(predictions(2), predictions(7), atol=1e-12)
+
+
+def test_each_fold_is_laid_out_once_for_all_settings(planted, monkeypatch):
+    laid_out, checkpoint = [], trees.checkpoint
+    monkeypatch.setattr(trees, "checkpoint", lambda rows: laid_out.append(rows) or checkpoint(rows))
+    learner = BoostedTrees(list("abc"), "y", "id", max_depth=1, n_trees=2)
+    cross_validate(learner, planted[0], [Folds(2)], all_settings({"learning_rate": (0.1, 0.2, 0.3)}))
+    assert len(laid_out) == 2
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("shallow_boosting", (100, 3, 0.1, 1)),
+        ("boosting", (100, 6, 0.3, 1)),
+        ("subsampled_boosting", (200, 4, 0.05, 0.6)),
+        ("leaf_limited_boosting", (300, 5, 0.1, 1)),
+        ("final_boosting", (500, 5, 0.1, 0.6)),
+    ],
+)
+def test_boosting_presets_reach_the_fitted_model(planted, name, expected):
+    rows = planted[0].withColumnsRenamed({"id": "listing_id", "y": "price"})
+    fitted = price_learner(name, list("abc"), {"n_trees": 2}).fit(rows).model
+    configured = (fitted.getMaxDepth(), 2 * fitted.getStepSize(), fitted.getSubsamplingRate())
+    assert (MODELS[name][1]["n_trees"], *configured, fitted.getSeed()) == (*expected, 42)
+
+
 @pytest.mark.parametrize(
     "learner, grid",
     [
@@ -178,7 +225,7 @@ def test_other_fold_schemes_and_metrics(planted):
 
 
 def test_drawn_settings_are_distinct_and_repeatable():
-    grid = SEARCH_SPACES["plain"].full
+    grid = SEARCH_SPACES["plain"].grid
     assert draw_settings(grid, 7) == draw_settings(grid, 7) != all_settings(grid)[:7]
     assert len({tuple(setting.items()) for setting in draw_settings(grid, 500)}) == 324
 
@@ -277,26 +324,65 @@ def test_any_model_is_tuned_by_the_chosen_metric(run, data_dir):
     assert actual.holdout_mae[actual.is_best].to_dict() == {best: pytest.approx(expected)}
 
 
-def test_search_saves_the_best_model_and_its_errors(run, prepared, project_dir):
+def test_a_model_is_tuned_over_its_own_usual_grid(run):
+    actual = run(searches.tune_price_model, model="neighbours", scheme="contiguous")
+    assert sorted(actual.neighbours) == [3, 5, 10] and actual.is_best.sum() == 1
+
+
+@pytest.mark.parametrize(
+    "job, count, folds, sizes",
+    [
+        (searches.grid_search_boosting, 243, 5, {250, 500, 750}),
+        (searches.random_search_plain_boosting, 324, 3, {500, 1000, 1500}),
+        (searches.random_search_leaf_limited_boosting, 500, 3, {500, 1000, 1500}),
+    ],
+)
+def test_searches_default_to_their_whole_grids(spark, table, monkeypatch, job, count, folds, sizes):
+    def stop_before_fitting(learner, rows, settings, schemes):
+        raise RuntimeError(len(settings), schemes, {setting["n_trees"] for setting in settings})
+
+    monkeypatch.setattr(searches, "saved_features", lambda *_: table("split string, price double"))
+    monkeypatch.setattr(searches, "search", stop_before_fitting)
+    with pytest.raises(RuntimeError) as stopped:
+        job(spark, "unused")
+    assert stopped.value.args == (count, [Folds(folds)], sizes)
+
+
+@pytest.mark.parametrize(
+    "job, space",
+    [
+        (searches.grid_search_boosting, "standard"),
+        (searches.random_search_plain_boosting, "plain"),
+        (searches.random_search_leaf_limited_boosting, "leaf_limited"),
+    ],
+)
+def test_search_saves_the_best_model_and_its_errors(spark, run, prepared, data_dir, project_dir, job, space):
     val = prepared("final").query("split == 'val'").price.dropna()
-    actual = run(searches.random_search_leaf_limited_boosting, output_dir=project_dir)
+    actual = frame(job(spark, data_dir, output_dir=project_dir, grid={"max_depth": (4,), "n_trees": (1, 3)}))
     (best,) = actual[actual.is_best].itertuples()
-    assert actual.setting_no.tolist() == list(
-        range(1, searches.PILOT_DRAWS + 1)
-    ) and best.cv_rmse == actual.cv_rmse.min()
+    assert actual.setting_no.tolist() == [1, 2] and best.cv_rmse == actual.cv_rmse.min() and best.n_trees == 3
     assert 0.8 < best.holdout_r2 == pytest.approx(1 - best.holdout_rmse**2 / val.var(ddof=0))
-    saved = pd.read_parquet(f"{project_dir}/errors/leaf_limited").set_index("split").sort_index()
+    saved = pd.read_parquet(f"{project_dir}/errors/{space}").set_index("split").sort_index()
     loaded = run(
-        pricing.evaluate_saved_model, output_dir=project_dir, model_name="leaf_limited"
+        pricing.evaluate_saved_model, output_dir=project_dir, model_name=space
     ).set_index("split")
     pd.testing.assert_frame_equal(loaded.assign(mse=loaded.rmse**2).sort_index()[saved.columns], saved)
 
 
-def test_saving_changes_no_prediction(run, prepared, project_dir):
+def test_unknown_models_and_stale_splits_are_refused(spark, prepared, data_dir, project_dir, tmp_path):
+    prepared("final")
+    with pytest.raises(InvalidArgument, match="unknown model 'final'"):
+        pricing.evaluate_saved_model(spark, data_dir, output_dir=str(tmp_path), model_name="final")
+    assert not list(tmp_path.iterdir())
+    with pytest.raises(InvalidArgument, match="was prepared from"):
+        pricing.evaluate_saved_model(spark, str(tmp_path), output_dir=project_dir)
+    with pytest.raises(InvalidArgument, match="2024-11-01.*2020-01-01"):
+        pricing.evaluate_saved_model(spark, data_dir, output_dir=project_dir, as_of=date(2020, 1, 1))
+
+
+def test_saving_changes_no_prediction(run, prepared, own_project):
     sizes = prepared("final").groupby("split").price.count()
-    actual = run(
-        pricing.evaluate_saved_model, output_dir=project_dir, model_name="round_trip"
-    ).set_index("split")
+    actual = run(pricing.evaluate_saved_model, output_dir=own_project).set_index("split")
     assert actual.n.to_dict() == sizes.drop("test").to_dict()
     assert (actual.changed_predictions == 0).all() and (actual.r2 > 0.8).all()
     np.testing.assert_allclose(actual.r2, 1 - actual.rmse**2 / actual.price_variance)
@@ -330,6 +416,26 @@ def test_experiment_on_saved_splits_matches_a_direct_fit(run, prepared, project_
     )
 
 
+def test_recipes_are_ranked_by_direct_fits(run, prepared, project_dir):
+    features, expected = list(experiments.EXPERIMENT_FEATURES), {}
+    for recipe in ("final", "median", "neighbour", "untransformed"):
+        train, val = (prepared(recipe).query(f"split == '{split}'").dropna(subset="price") for split in ("train", "val"))
+        expected[recipe] = rmse(brute_force.ridge(train[features], train.price, val[features]) - val.price)
+    actual = run(experiments.compare_recipes, output_dir=project_dir, models=("linear",)).sort_values("place")
+    assert actual.recipe.tolist() == sorted(expected, key=expected.get)
+    assert dict(zip(actual.recipe, actual.holdout_rmse)) == pytest.approx(expected)
+    assert set(zip(actual.n_train, actual.n_val)) == {(len(train), len(val))}
+
+
+def test_unpruned_trees_overfit_and_the_forest_less(run, prepared, project_dir):
+    prepared("untransformed")
+    train = run(experiments.unpruned_tree_models, output_dir=project_dir, n_trees=8).query("split == 'train'")
+    np.testing.assert_allclose(train.tree_predicted, train.groupby("leaf").price.transform("mean"))
+    mae = pd.read_parquet(f"{project_dir}/errors/unpruned").set_index(["model", "split"]).mae
+    assert mae["tree", "train"] < 0.25 * mae["tree", "val"]
+    assert mae["forest", "train"] / 0.6 < mae["forest", "val"] < mae["tree", "val"]
+
+
 @pytest.mark.parametrize(
     "choices",
     [

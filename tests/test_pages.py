@@ -1,5 +1,6 @@
 """Reading stored pages. The sample pages are regular enough for patterns to give a second opinion."""
 
+import random
 import re
 from difflib import SequenceMatcher
 from html import unescape
@@ -9,11 +10,12 @@ import pytest
 
 from forecourt.operators.matching import closest
 from forecourt.plans import collection
-from forecourt.sources import markup
+from forecourt.sources import markup, pages
 from forecourt.sources.stored import UpsertTable
+from forecourt.streaming.jobs import stream_advert_car_codes
 from tests import brute_force
 from tests.odd_rows import advert_html, day, overview_html, page, sheet_html
-from tests.support import load, tuples, write_table
+from tests.support import load, plan_of, tuples, watching_writes, write_table
 
 LINK = "/new_cars/newcars_overview.php?CarCode="
 
@@ -36,6 +38,58 @@ def test_car_code(html, expected):
     assert markup.car_code(html) == expected
 
 
+def test_patterns_and_parser_read_the_same_codes(table):
+    # Made-up markup, tidy and untidy.
+    draw = random.Random(3)
+    classes = ['class="row_bg1"', "CLASS='a row_bg1 b'", 'class="row_bg10"', 'data-class="row_bg1"', 'id="x"'] * 6
+    classes += ["class=row_bg1", 'class="row_bg1" class="b"', 'class="row&#95;bg1"', 'class="a\trow_bg1"']
+    targets = [f'href="{LINK}{{}}&amp;x=1"', f"id='a' HREF='{LINK}x{LINK}{{}}'", 'href="/other"', 'name="top"'] * 6
+    targets += [f'data-href="{LINK}{{}}"', 'href=""', "href", f"href={LINK}{{}}", 'title=" href=" id="b"']
+
+    def row() -> str:
+        links = (f"<a {draw.choice(targets).format(draw.randrange(99))}>x</a>" for _ in range(draw.randrange(3)))
+        return f"<tr {draw.choice(classes)}><td>{''.join(links)}{draw.choice(['</tr>'] * 9 + ['', '<table>'])}"
+
+    htmls = ["<table>" + "".join(row() for _ in range(draw.randrange(5))) for _ in range(3000)]
+    fetches = table("listing_id long, html string", *enumerate(htmls)).selectExpr("*", "0 fetched_at", "0 page_id")
+    assert [found[-1] for found in tuples(pages.fetched_car_codes(fetches))] == list(map(markup.car_code, htmls))
+
+
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_large_page_tables_are_scanned_once_and_never_shuffled(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("forecourt.workspace.SMALL_INPUT_BYTES", 0)
+    plans = []
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        collection.resume_emission_collection(spark, data_dir)
+        assert "".join(plans).count("advert_pages.parquet") == 1
+        stream_advert_car_codes(spark, data_dir)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not re.search("html|tags", "".join(shuffled))
+
+
+def test_adverts_are_enriched_from_pages_and_then_from_the_stored_lookups(spark, tmp_path):
+    advert = {"title": "BMW X1 Sport", "model": "x1", "reg_date": "1-mar-2020", "fuel_type": ""}
+    write_table(tmp_path, "listings", [{**advert, "listing_id": 1, "power": 0, "curb_weight": 1500}])
+    write_table(tmp_path, "unpriced_listings", [{**advert, "listing_id": 2, "model": "x9", "omv": 5}])
+    write_table(tmp_path, "make_names", [{"make_no": 1, "make_name": "BMW"}])
+    sheet = {"Power": "100.5kW", "Kerb Weight": "9 kg", "Engine Capacity": "1,598 cc", "Fuel Type": "Petrol"}
+    prices = (
+        '<div class="yearList" id="year_2020"><div class="monthList" id="month_2"><div class="brandList">'
+        '<input value="B.M.W."><input id="modelValue0" value="X1--1499"><input id="averageOmv0" value="S$31,200">'
+    )
+    stored = {
+        "advert_pages": page(1, day(1), advert_html(5), listing_id=1),
+        "overview_pages": page(1, day(1), overview_html(Sport="s"), car_code="5"),
+        "spec_pages": page(1, day(1), sheet_html({**sheet, "CO2 Emission": "152 g/km"}), spec_link="s"),
+        "price_pages": page(1, day(1), prices),
+    }
+    expected = [("test", 2, None, None, None, None, 5, None, 0), ("train", 1, 1500, 100.5, 1598, "petrol", 31200, 152, 5)]
+    for with_pages in (True, False):
+        for name, fetch in stored.items():
+            write_table(tmp_path, name, [fetch] * 2 * with_pages)
+        assert tuples(collection.enrich_adverts_from_pages(spark, str(tmp_path), output_dir=f"{tmp_path}/out")) == expected
+
+
 def test_spec_entries_without_end_tags():
     html = (
         "<table id=submodel_spec><tr><td>Power<td><b>90</b> kW&nbsp;"
@@ -176,13 +230,13 @@ def test_resume_emission_collection(run, data_dir):
 
 
 def test_interrupted_emission_collection_keeps_its_progress(spark, tmp_path, monkeypatch):
-    write_table(tmp_path, "listings", [{"listing_id": number, "title": "Alto"} for number in range(8)])
+    write_table(tmp_path, "listings", [{"listing_id": number, "title": "Alto"} for number in range(30)])
     write_table(tmp_path, "unpriced_listings", [])
     write_table(tmp_path, "listing_emissions", [{"row_no": 1, "listing_id": 0, "emission_text": "UNKNOWN"}])
     write_table(
         tmp_path,
         "advert_pages",
-        [page(number, day(1), advert_html(5), listing_id=number) for number in range(7)],
+        [page(number, day(1), advert_html(5), listing_id=number) for number in range(29)],
     )
     write_table(tmp_path, "overview_pages", [page(1, day(1), overview_html(Alto="s"), car_code="5")])
     folder = write_table(
@@ -197,7 +251,7 @@ def test_interrupted_emission_collection_keeps_its_progress(spark, tmp_path, mon
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(UpsertTable, "upsert", crash_on_second_batch)
-        collection.resume_emission_collection(spark, folder, output_dir=f"{folder}/out", batch_rows=4)
+        collection.resume_emission_collection(spark, folder, output_dir=f"{folder}/out")
 
     write_table(
         tmp_path,
@@ -208,8 +262,8 @@ def test_interrupted_emission_collection_keeps_its_progress(spark, tmp_path, mon
     first, *others, last = tuples(
         collection.resume_emission_collection(spark, folder, output_dir=f"{folder}/out")
     )
-    assert (first, last) == (("train", 0, "kept", "UNKNOWN"), ("train", 7, "failed", None))
-    assert len(others) == 6 and {row[2:] for row in others} == {("kept", "old"), ("found", "new")}
+    assert (first, last) == (("train", 0, "kept", "UNKNOWN"), ("train", 29, "failed", None))
+    assert len(others) == 28 and {row[2:] for row in others} == {("kept", "old"), ("found", "new")}
 
 
 def _price_entries(html: str):

@@ -112,3 +112,9 @@ def test_distributions_ignore_infinite_values(table):
     assert tuples(densities(rows, rows.columns, points=3).select("feature", "x")) == [
         ("x", 0), ("x", 2), ("x", 4)
     ]
+
+
+def test_infinite_and_overflowing_values_never_pass_for_a_perfect_correlation(table):
+    rows = table("a double, b double, huge double", (1, 1, 1e200), (2, 3, -1e200), (3, 2, 0), (np.inf, 9, 1))
+    expected = [("a", "b", 3, pytest.approx(0.5)), ("b", "huge", 4, None)]
+    assert tuples(pearson(rows, [("a", "b"), ("b", "huge")])) == expected

@@ -1,16 +1,17 @@
 """The four preparation recipes against a pandas version of the whole chain."""
 
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from forecourt.adverts.recipes import MEASURES, RECIPES, TAG_INDICATORS, TYPE_INDICATORS
-from forecourt.plans import preparation
+from forecourt.adverts.recipes import MEASURES, MODEL_FEATURES, RECIPES, TAG_INDICATORS, TYPE_INDICATORS
+from forecourt.plans import intake, preparation, pricing
 from forecourt.plans.statements import sql_statements
 from forecourt.sources.csv_files import read_splits
-from forecourt.sources.tables import LISTING_COLUMNS
+from forecourt.sources.tables import LISTING_COLUMNS, read_table
 from tests import brute_force
 from tests.support import frame, in_advert_order, load, run_sql
 
@@ -69,3 +70,22 @@ def test_missing_input_column_is_reported(spark, data_dir, tmp_path):
     load(data_dir, "listing_specs").drop(columns="power").to_parquet(tmp_path / "listing_specs.parquet")
     with pytest.raises(ValueError, match="listing_specs lacks the columns power"):
         preparation.prepare(spark, str(tmp_path))
+
+
+def test_saved_recipe_prepares_and_prices_new_adverts(spark, run, prepared, data_dir, own_project):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("forecourt-*/*"))
+    recipe = preparation.Preparation(spark, data_dir, own_project, "final").fitted()
+    assert set(shared.glob("forecourt-*/*")) == before
+
+    filled = recipe.fill(read_table(spark, data_dir, "unpriced_listings"), preparation.read_lookups(spark, data_dir))
+    expected = in_advert_order(prepared("final").query("split == 'test'"))[list(MODEL_FEATURES)]
+    np.testing.assert_allclose(frame(recipe.reshape(filled), "listing_id")[expected.columns], expected, atol=1e-6)
+
+    run(pricing.evaluate_saved_model, output_dir=own_project)
+    priced = run(pricing.price_delivered_adverts, output_dir=own_project, model_name="compact")
+    loaded = run(intake.ingest_listing_csv).query("status == 'loaded'")
+    assert sorted(priced.record_id) == sorted(loaded.record_id)
+    stated = loaded.dropna(subset="mileage").merge(priced, on="record_id")
+    assert stated.mileage_x.equals(stated.mileage_y) and priced[list(pricing.SHOWN_MEASURES)].notna().all(axis=None)
+    assert priced.price_gap.abs().mean() < (priced.price - priced.price.mean()).abs().mean() / 2

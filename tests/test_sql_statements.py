@@ -1,28 +1,36 @@
 """Every job that has an SQL statement returns what DuckDB computes from it."""
 
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from forecourt.cli import all_jobs
 from forecourt.plans.statements import sql_statements
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import assert_same_table, plan_of, run_sql, watching_writes
 
 STATEMENTS = sql_statements()
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
-    """The plan and rows of each selected job. They run side by side, as each alone leaves most cores idle."""
+    """The plans and rows of each selected job. They run side by side, as each alone leaves most cores idle."""
+    plans, context = defaultdict(list), spark.sparkContext
+
+    def note_plan(rows) -> None:
+        plans[context.getLocalProperty("test.job")].append(plan_of(rows))
 
     def outcome(name: str):
+        context.setLocalProperty("test.job", name)
         rows = all_jobs()[name](spark, data_dir)
-        return plan_of(rows), rows.toArrow()
+        note_plan(rows)
+        return plans[name], rows.toArrow()
 
     selected = {
         item.callspec.params["name"]: None for item in request.session.items if item.module is request.module
     }
-    with ThreadPoolExecutor(4) as pool:
+    with watching_writes(note_plan), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(outcome, name) for name in selected}
 
 
@@ -35,7 +43,6 @@ def test_job_matches_its_statement(outcomes, data_dir, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_has_no_cross_join_and_no_row_by_row_python(outcomes, name):
-    plan, _ = outcomes[name].result()
-    assert not [
-        node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan
-    ]
+    plans, _ = outcomes[name].result()
+    assert name.startswith("stream_") or any(".parquet]" in plan for plan in plans), "no plan reads an input"
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from forecourt import cli, workspace
 from forecourt.plans import intake
 from forecourt.sources.csv_files import read_csv, read_splits, require_same_headers, write_splits
+from forecourt.sources.files import exists
 from forecourt.sources.records import UNEXPECTED_HEADER
 from forecourt.sources.stored import UpsertTable
 from forecourt.sources.tables import LISTING_COLUMNS, read_listings
@@ -93,6 +94,30 @@ def test_upserts_across_snapshots_replays_and_unfinished_writes(spark, table, tm
     assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) == 2
 
 
+def test_a_writer_deletes_only_its_own_outdated_commits(spark, table, tmp_path):
+    UpsertTable(spark, str(tmp_path), ["id"]).upsert(table("id int, x int", (0, 0)))
+    stored = UpsertTable(spark, str(tmp_path), ["id"], snapshot_every=2)
+    for number in range(1, 8):
+        stored.upsert(table("id int, x int", (number % 3, number)))
+    assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [0, 4, 5, 6, 7]
+    assert tuples(UpsertTable(spark, str(tmp_path), ["id"]).read()) == [(0, 6), (1, 7), (2, 5)]
+
+
+def test_distilling_leaves_only_the_result(spark):
+    def build():
+        steps.extend(workspace.in_parallel(spark, [lambda: workspace.materialize(spark.range(3), "step")]))
+        return steps[0]
+
+    steps = []
+    assert workspace.distil(spark, build, "result").count() == 3
+    assert not any(exists(spark, path) for path in steps[0].inputFiles())
+
+
+def test_infinite_numbers_are_read_as_gaps(spark, tmp_path):
+    folder = write_table(tmp_path, "listings", [{"listing_id": 1, "mileage": float("inf"), "omv": -float("inf")}])
+    assert tuples(read_listings(spark, folder, "mileage", "omv")) == [(None, None)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 
-from forecourt.operators.encode import MAX_CATEGORIES, OneHotEncoder, OrdinalEncoder, TagEncoder
+from forecourt.operators.encode import OneHotEncoder, OrdinalEncoder, TagEncoder
 from forecourt.operators.impute import Imputer
-from forecourt.operators.power import Deskewer, fit_curves
+from forecourt.operators.power import Deskewer, Logarithm, fit_curves
 from forecourt.operators.scale import QuantileNormalizer, Scaler
 from forecourt.plans import encoding
 from tests import brute_force
 from tests.brute_force import FEATURES
-from tests.support import frame, in_advert_order, load, tuples
+from tests.support import frame, in_advert_order, load, tuples, write_table
 
 
 def _per_feature(result: pd.DataFrame, data_dir: str):
@@ -171,9 +171,27 @@ def test_unseen_value_is_reported_and_can_be_an_error(table):
         OrdinalEncoder("box", "code", strict=True).fit(train).transform(rows).collect()
 
 
-def test_column_with_too_many_values_is_not_encoded(spark):
-    with pytest.raises(ValueError, match="categories"):
-        OneHotEncoder("id", "id").fit(spark.range(MAX_CATEGORIES + 1))
+def test_thousands_of_tags_are_encoded(spark, tmp_path):
+    tags = [f"t{number:04d}" for number in range(2500)]
+    write_table(tmp_path, "listings", [{"listing_id": n, "category": ", ".join(tags[n::5])} for n in range(5)])
+    folder = write_table(tmp_path, "unpriced_listings", [{"listing_id": 1, "category": "T2499,new"}])
+    expected = [("train", n, ("0" * n + "1").ljust(5, "0") * 500, 500, 0) for n in range(5)]
+    assert tuples(encoding.encode_category_tags(spark, folder)) == [("test", 1, "0" * 2499 + "1", 1, 1), *expected]
+
+
+def test_logarithms_come_back(run, table):
+    actual = run(encoding.log_transform_round_trip)
+    np.testing.assert_allclose(actual.logged, np.log1p(actual.x.where(actual.x > -1)))
+    np.testing.assert_allclose(actual.restored, actual.x.where(actual.x > -1), rtol=1e-12)
+    np.testing.assert_allclose(actual.plain_log, np.log(actual.x.where(actual.x > 0)))
+    assert actual.feature.nunique() == 13 and {-1, 0} <= set(actual.x)
+    assert tuples(Logarithm({"y": "y"}, shifted=False, inverse=True).transform(table("y double", (0,)))) == [(1,)]
+
+
+def test_an_infinite_value_does_not_spoil_the_choice_of_transform(table):
+    finite = [(2.0**power,) for power in range(12)]
+    with_infinity, without = (Deskewer(["x"]).fit(table("x double", *finite, *extra)) for extra in ([(np.inf,)], []))
+    assert with_infinity.curves[0].method == without.curves[0].method != "none"
 
 
 def test_steps_work_in_a_saved_spark_pipeline(table, tmp_path):
