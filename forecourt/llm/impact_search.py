@@ -120,7 +120,11 @@ def _usable(vectors: DataFrame, label: str) -> DataFrame:
 
 
 def top_k(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    shard_rows: int = SHARD_ROWS,
+    block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 

@@ -20,7 +20,7 @@ MIN_CORRELATION = 0.3
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[y, i, a, j, b]`` is the chance that voter ``i`` votes ``a`` and voter ``j`` votes ``b`` under label ``y``."""
+    """``joint[y, i, a, j, b]`` is the chance, under label ``y``, that voter ``i`` votes ``a`` and ``j`` votes ``b``."""
 
     prior: np.ndarray
     joint: np.ndarray

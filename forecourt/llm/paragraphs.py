@@ -24,6 +24,7 @@ from forecourt.llm.spans import let, reach, replace_spans
 from forecourt.llm.tables import join_salted, row_key, staged, whole_text
 from forecourt.llm.words import Words, mix, offsets_of, ranges, run_hashes, small_batches
 from forecourt.validation import InvalidArgument
+from forecourt.workspace import distil
 
 SHINGLES_AT_ONCE = 4096
 _LAST_ID = 2**63 - 1
@@ -66,7 +67,7 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What counts as a repeat: paragraphs of at least ``similarity``, and every verbatim repeat of ``sure_words`` words or more.
+    """What is found: paragraphs of at least ``similarity``, and all verbatim repeats of ``sure_words`` words.
 
     Nothing under ``min_words`` is ever cut. Of a repeat inside differing paragraphs, up to ``sure_words`` less
     ``min_words`` words may stay at either end. Paragraphs right at ``similarity`` are found with chance
@@ -150,15 +151,7 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     document stay. Null ids come after all others.
     """
     key = f"_key_{uuid.uuid4().hex}"
-    cuts = "sort_array(collect_set(IF(kept, NULL, struct(start, end))))"
-    cuts = shared_passages(docs, rules).groupBy(F.col("row").alias(key)).agg(F.expr(cuts).alias("cuts"))
-    merged = let(
-        "transform(openers, (first, n) -> named_struct("
-        "'start', cuts[first].start, 'end', reached[coalesce(get(openers, n + 1), size(cuts))]))",
-        reached=reach("cuts"),
-        openers="filter(transform(cuts, (cut, n) -> n), n -> n = 0 OR cuts[n].start > reached[n])",
-    )
-    cuts = staged(cuts.selectExpr(key, f"{merged} AS removed"), "cuts")
+    cuts = distil(docs.sparkSession, lambda: _cuts(shared_passages(docs, rules)), "cuts").withColumnRenamed("row", key)
     return (
         docs.drop("removed")
         .withColumn(key, row_key())
@@ -170,6 +163,18 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     )
 
 
+def _cuts(passages: DataFrame) -> DataFrame:
+    """For each ``row`` with shared passages, those that are not kept, merged into the disjoint spans ``removed``."""
+    cuts = F.expr("sort_array(collect_set(IF(kept, NULL, struct(start, end))))").alias("cuts")
+    merged = let(
+        "transform(openers, (first, n) -> named_struct("
+        "'start', cuts[first].start, 'end', reached[coalesce(get(openers, n + 1), size(cuts))]))",
+        reached=reach("cuts"),
+        openers="filter(transform(cuts, (cut, n) -> n), n -> n = 0 OR cuts[n].start > reached[n])",
+    )
+    return passages.groupBy("row").agg(cuts).selectExpr("row", f"{merged} AS removed")
+
+
 def shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Each occurrence of a shared passage: ``doc_id``, ``row``, ``start``, ``end``, ``cluster``, ``kept``."""
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")

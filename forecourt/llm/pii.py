@@ -40,7 +40,8 @@ class PersonalDataModel:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replace each span in ``text`` by its kind, such as ``[EMAIL]``. Other texts stay, null ones too."""
-        return docs.withColumn("text", F.expr(replace_spans("text", self._spans(), "concat('[', upper(span.kind), ']')")))
+        marker = "concat('[', upper(span.kind), ']')"
+        return docs.withColumn("text", F.expr(replace_spans("text", self._spans(), marker)))
 
     def _spans(self) -> str:
         limits = ", ".join(f"'{kind}', {double_literal(limit)}" for kind, limit in self.thresholds.items())
@@ -49,8 +50,12 @@ class PersonalDataModel:
             f"named_struct('start', c.start, 'back', -c.end, 'added', NOT (c.base AND {VALID}), 'kind', c.kind, "
             f"'probability', {let(self.probability, features=feature_array())})"
         )
-        chosen = f"filter(transform({candidates()}, c -> {scored}), c -> NOT c.added OR c.probability >= map({limits})[c.kind])"
-        span = "named_struct('start', c.start, 'end', -c.back, 'kind', c.kind, 'base', NOT c.added, 'probability', c.probability)"
+        counts = f"NOT c.added OR c.probability >= map({limits})[c.kind]"
+        chosen = f"filter(transform({candidates()}, c -> {scored}), c -> {counts})"
+        span = (
+            "named_struct('start', c.start, 'end', -c.back, 'kind', c.kind, 'base', NOT c.added, "
+            "'probability', c.probability)"
+        )
         return let(
             "filter(chosen, (span, i) -> span.base OR span.end > covered[i])",
             chosen=f"transform(sort_array({chosen}), c -> {span})",
@@ -107,7 +112,8 @@ def fit_personal_data(
     scaling = LogisticRegression(regParam=1e-3, maxIter=15).fit(margins)
     slope, offset = double_literal(scaling.coefficients[0]), double_literal(scaling.intercept)
     probability = f"1 / (1 + exp(-{slope} * ({margin}) - {offset}))"
-    return PersonalDataModel(probability, _thresholds(held_out.withColumn("probability", F.expr(probability)), miss_cost))
+    calibrated = held_out.withColumn("probability", F.expr(probability))
+    return PersonalDataModel(probability, _thresholds(calibrated, miss_cost))
 
 
 @lru_cache(maxsize=1)

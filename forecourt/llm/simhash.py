@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.linking import components, in_tiles, link_tiles, unite
 from forecourt.llm.tables import join_salted, row_key, staged, whole_text
 from forecourt.llm.words import Words, in_slices, mix, offsets_of, ranges
+from forecourt.workspace import distil
 
 HASH_SEED = 42
 PIVOTS = mix(np.arange(1, 33, dtype=np.uint64))
@@ -126,12 +127,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each group, with all its columns: that of the least id, with null ids last."""
     key = f"_key_{uuid.uuid4().hex}"
-    prints = docs.select("doc_id", row_key().alias(key), fingerprint(shingle_words).alias("fingerprint"))
-    grouped = group_fingerprints(staged(prints, "fingerprints"), max_distance)
-    kept = grouped.where("doc_id <=> component_id").groupBy("root", key).count()
-    kept = kept.groupBy("root").agg(F.min(key).alias(key), F.min_by("count", key).alias(f"{key}_rows"))
-    kept = staged(kept.drop("root"), "kept")
+
+    def first_of_each_group() -> DataFrame:
+        prints = docs.select("doc_id", row_key().alias(key), fingerprint(shingle_words).alias("fingerprint"))
+        grouped = group_fingerprints(staged(prints, "fingerprints"), max_distance)
+        firsts = grouped.where("doc_id <=> component_id").groupBy("root", key).count()
+        return firsts.groupBy("root").agg(F.min(key).alias(key), F.min_by("count", key).alias("copies"))
+
+    kept = distil(docs.sparkSession, first_of_each_group, "kept")
     survivors = docs.withColumn(key, row_key()).join(kept.select(key).hint("shuffle_hash"), key, "left_semi")
-    if not kept.where(F.col(f"{key}_rows") > 1).isEmpty():
+    if not kept.where("copies > 1").isEmpty():
         survivors = survivors.dropDuplicates([key])
     return survivors.drop(key)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, session_setting
 
 # A key outside the busiest so many holds less than that fraction of the rows.
 HOT_KEYS = 10_000
@@ -29,13 +29,8 @@ def is_held_out(folds: int, fold: int = 2) -> Column:
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and have Spark release the shuffle files that produced them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(rows, label)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:

@@ -1,6 +1,5 @@
 """Inputs that the tests of the corpus operators share."""
 
-import os
 from collections.abc import Callable
 
 import pytest
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS
+from tests.support import sample_folder
 
 # Names that the operators use for columns or variables of their own.
 CLASHING = (
@@ -18,7 +18,7 @@ CLASHING = (
 
 @pytest.fixture(scope="session")
 def samples() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return str(sample_folder())
 
 
 @pytest.fixture(scope="session")

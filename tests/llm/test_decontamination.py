@@ -54,7 +54,8 @@ def test_planted_leaks(documents, table, rules):
     question, answer, long = prose(1, 40), text(2, 12), text(3, 700)
     asked = " ".join(question)
     edited = " ".join("other" if place % 12 == 6 else word for place, word in enumerate(question))
-    items = table(ITEMS, (1, asked, answer), (1, asked, answer), (2, long, None), (None, text(4, 20), "42"), (4, None, ""), (5, "ba", None))
+    odd_items = [(2, long, None), (None, text(4, 20), "42"), (4, None, ""), (5, "ba", None)]
+    items = table(ITEMS, (1, asked, answer), (1, asked, answer), *odd_items)
     planted = {
         1: (f"{text(10, 30_000)} {asked} {answer}", [1]),
         2: (f"{text(11, 100)} {'!! '.join(question).title().replace('Ss', 'ß')} {text(12, 100)}", [1]),

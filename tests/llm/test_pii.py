@@ -42,7 +42,8 @@ def plain_spans(content: str | None) -> list[tuple[str, int, int]]:
 def test_job_lists_the_well_formed_spans(spark, samples):
     result = jobs.find_personal_data(spark, samples)
     assert not re.search("Exchange|Python|Arrow", plan_of(result))
-    for content, row in zip(load(samples, "documents").sort_values("doc_id").text, frame(result, "doc_id").itertuples()):
+    texts = load(samples, "documents").sort_values("doc_id").text
+    for content, row in zip(texts, frame(result, "doc_id").itertuples(), strict=True):
         spans = [":".join(map(str, span)) for span in plain_spans(content)]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [getattr(row, f"n_{kind}") for kind in RULES] == [sum(kind in span for span in spans) for kind in RULES]

@@ -15,7 +15,8 @@ from tests.support import frame, load, tuples
 
 
 def test_job_lists_every_document_in_even_shards(spark, samples):
-    docs, listed = load(samples, "documents").sort_values("doc_id"), frame(jobs.shard_documents(spark, samples), "doc_id")
+    docs = load(samples, "documents").sort_values("doc_id")
+    listed = frame(jobs.shard_documents(spark, samples), "doc_id")
     assert listed.doc_id.tolist() == docs.doc_id.tolist()
     assert listed["size"].tolist() == [len(content.encode()) + 1 for content in docs.text]
     assert listed.text_crc32.tolist() == [zlib.crc32(content.encode()) for content in docs.text]

@@ -53,7 +53,8 @@ def test_warc_files_with_revisit_records(spark, table, tmp_path, compression):
     archive = Archive(spark, str(tmp_path / "archive")).store(response_records(table(PAGES, *ODD_PAGES[1:9])))
     records = dict(archive.deduplicated().collect())
     write_warc_files(archive.deduplicated(), str(tmp_path / "files"), compression)
-    assert sorted(row.record for row in read_warc_files(spark, str(tmp_path / "files")).collect()) == sorted(records.values())
+    read_back = read_warc_files(spark, str(tmp_path / "files"))
+    assert sorted(row.record for row in read_back.collect()) == sorted(records.values())
 
     def fields(record: bytes) -> dict[bytes, bytes]:
         return dict(line.split(b": ", 1) for line in record.split(b"\r\n\r\n")[0].split(b"\r\n")[1:])
