@@ -49,16 +49,19 @@ def in_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
     )
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rest = []
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.RecordBatch]:
+    """``batches``, which are sorted by ``key``, cut only between its values and only once ``rows`` are waiting."""
+    waiting = []
     for batch in batches:
-        batch = pa.concat_batches([*rest, batch])
-        tiles = batch["tile"].to_numpy()
-        last = int(np.searchsorted(tiles, tiles[-1]))
-        rest = [batch[last:]]
-        if last:
-            yield batch[:last]
-    yield from rest
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            batch = pa.concat_batches(waiting)
+            keys = batch[key].to_numpy()
+            if last := int(np.searchsorted(keys, keys[-1])):
+                yield batch[:last]
+            waiting = [batch[last:]]
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def link_tiles(tiles: DataFrame, group: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
@@ -68,7 +71,7 @@ def link_tiles(tiles: DataFrame, group: Callable[[pa.RecordBatch], np.ndarray])
     """
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_tiles(batches):
+        for batch in _whole_groups(batches, "tile"):
             yield _stars(batch["node"].to_numpy(), group(batch))
 
     return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(on_partition, _EDGES)
@@ -76,20 +79,9 @@ def link_tiles(tiles: DataFrame, group: Callable[[pa.RecordBatch], np.ndarray])
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges that a task sees by stars that connect the same nodes."""
-
-    def stars(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(waiting).columns])
-        nodes, places = np.unique(ends, return_inverse=True)
-        return _stars(nodes, unite(np.arange(len(nodes)), *places.reshape(2, -1)))
-
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= EDGES_AT_ONCE:
-            yield stars(waiting)
-            waiting = [batch[-1:]]
-    if waiting:
-        yield stars(waiting)
+    for batch in _whole_groups(batches, "node", EDGES_AT_ONCE):
+        nodes, places = np.unique(np.concatenate([end.to_numpy() for end in batch.columns]), return_inverse=True)
+        yield _stars(nodes, unite(np.arange(len(nodes)), *places.reshape(2, -1)))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import xxhash
 from forecourt.llm import jobs
 from forecourt.llm.linking import components, in_tiles
 from forecourt.llm.simhash import _cell_masks, drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from forecourt.workspace import session_setting
 from tests.llm.corpus import ODD_DOCUMENTS, least_reachable, split_words, text
 from tests.support import load, tuples
 
@@ -32,9 +33,8 @@ def plain_groups(prints: list[tuple]) -> Counter:
 
 @pytest.fixture
 def many_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
 
 
 def test_job_matches_all_pairs(spark, samples):
@@ -79,12 +79,14 @@ def test_near_fingerprints_share_a_cell_at_every_scale(fingerprints):
         assert any(difference & mask == 0 for mask in masks)
 
 
-def test_components_of_chains_and_hubs(table, many_partitions):
+def test_components_of_chains_and_hubs_that_no_task_can_hold(spark, table, many_partitions, monkeypatch):
+    monkeypatch.setattr("forecourt.llm.linking.EDGES_AT_ONCE", 50)
     nodes = random.Random(2).sample(range(-2000, 2000), 1500)
     links = [*itertools.pairwise(nodes[:200]), *((nodes[200], node) for node in nodes[201:1400])]
     links += [(nodes[1400], nodes[1401])] * 2
     expected = {(node, root) for node, root in least_reachable(nodes, links).items() if node != root}
-    assert tuples(components(table("node long, root long", *links))) == sorted(expected)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
+        assert tuples(components(table("node long, root long", *links))) == sorted(expected)
 
 
 def test_one_row_of_each_group_stays(documents):
