@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -65,22 +66,20 @@ def _is_job(function: Callable) -> bool:
     return positional == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        "forecourt", description="Prepare and price used-vehicle adverts on Spark."
-    )
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("forecourt", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, metavar="FOLDER", help="where the input tables are")
@@ -94,10 +93,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, data_dir, result_dir = all_jobs()[options.pop("job")], options.pop("data"), options.pop("result")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one of the jobs in ``modules`` and print the first rows of its result."""
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, data_dir, result_dir = all_jobs(modules)[options.pop("job")], options.pop("data"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = build_session(settings=dict(options.pop("conf")))

@@ -164,7 +164,8 @@ def test_local_surrogate_explanations(explained, prepared):
 
 def test_worst_misses_and_chosen_adverts_are_explained_alike(explained, prepared, project_dir):
     worst, key = explained(pricing.explain_worst_misses), ["listing_id", "feature"]
-    every = explained(pricing.explain_price_model).merge(prepared("final").query("split == 'val'")[["listing_id", "price"]])
+    prices = prepared("final").query("split == 'val'")[["listing_id", "price"]]
+    every = explained(pricing.explain_price_model).merge(prices)
     misses = (every.prediction - every.price).abs().groupby(every.listing_id).first().nlargest(5)
     assert worst.groupby("place").listing_id.first().tolist() == misses.index.tolist() and len(worst) == 5 * 27
     np.testing.assert_allclose(worst.attribution, worst[key].merge(every).attribution)

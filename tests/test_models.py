@@ -147,7 +147,9 @@ def test_forest_is_the_same_for_any_row_order_column_order_and_after_saving(plan
     np.testing.assert_allclose(frame(actual, "id").predicted, expected, rtol=1e-12)
 
 
-@pytest.mark.parametrize("learner", [RandomForest(["a", "b"], "y", "id"), BoostedTrees(["a", "b"], "y", "id", row_fraction=0.6)])
+@pytest.mark.parametrize(
+    "learner", [RandomForest(["a", "b"], "y", "id"), BoostedTrees(["a", "b"], "y", "id", row_fraction=0.6)]
+)
 def test_trees_are_the_same_on_any_number_of_cores(spark, monkeypatch, learner):
     def predictions(cores: int) -> pd.Series:
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
@@ -419,7 +421,8 @@ def test_experiment_on_saved_splits_matches_a_direct_fit(run, prepared, project_
 def test_recipes_are_ranked_by_direct_fits(run, prepared, project_dir):
     features, expected = list(experiments.EXPERIMENT_FEATURES), {}
     for recipe in ("final", "median", "neighbour", "untransformed"):
-        train, val = (prepared(recipe).query(f"split == '{split}'").dropna(subset="price") for split in ("train", "val"))
+        rows = prepared(recipe).dropna(subset="price")
+        train, val = rows.query("split == 'train'"), rows.query("split == 'val'")
         expected[recipe] = rmse(brute_force.ridge(train[features], train.price, val[features]) - val.price)
     actual = run(experiments.compare_recipes, output_dir=project_dir, models=("linear",)).sort_values("place")
     assert actual.recipe.tolist() == sorted(expected, key=expected.get)

@@ -83,11 +83,13 @@ def test_adverts_are_enriched_from_pages_and_then_from_the_stored_lookups(spark,
         "spec_pages": page(1, day(1), sheet_html({**sheet, "CO2 Emission": "152 g/km"}), spec_link="s"),
         "price_pages": page(1, day(1), prices),
     }
-    expected = [("test", 2, None, None, None, None, 5, None, 0), ("train", 1, 1500, 100.5, 1598, "petrol", 31200, 152, 5)]
     for with_pages in (True, False):
         for name, fetch in stored.items():
             write_table(tmp_path, name, [fetch] * 2 * with_pages)
-        assert tuples(collection.enrich_adverts_from_pages(spark, str(tmp_path), output_dir=f"{tmp_path}/out")) == expected
+        assert tuples(collection.enrich_adverts_from_pages(spark, str(tmp_path), output_dir=f"{tmp_path}/out")) == [
+            ("test", 2, None, None, None, None, 5, None, 0),
+            ("train", 1, 1500, 100.5, 1598, "petrol", 31200, 152, 5),
+        ]
 
 
 def test_spec_entries_without_end_tags():

@@ -43,7 +43,8 @@ def test_category_and_cross_counts(spark, listings):
         transmission=["auto", "auto", "manual", None],
     )
     counts = tuples(exploration.category_value_counts(spark, folder).where("column_name != 'type_of_vehicle'"))
-    assert [row[1:] for row in counts] == [("new", 2, 0), ("rare", 1, 1), ("auto", 2, 0), ("cvt", 0, 1), ("manual", 1, 0)]
+    expected = [("new", 2, 0), ("rare", 1, 1), ("auto", 2, 0), ("cvt", 0, 1), ("manual", 1, 0)]
+    assert [row[1:] for row in counts] == expected
     crossed = [("suv", "auto", 2), ("suv", "manual", 0), ("van", "auto", 0), ("van", "manual", 1)]
     assert tuples(exploration.type_transmission_counts(spark, folder)) == crossed
 
