@@ -11,7 +11,7 @@ from forecourt.llm import jobs
 from forecourt.llm.decontamination import drop_contaminated
 from forecourt.llm.pii import seed_model
 from forecourt.llm.simhash import drop_near_duplicates
-from forecourt.llm.tables import staged
+from forecourt.workspace import distil
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the folder's documents."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all ``STAGES`` to the folder's documents. A stage's table is deleted once the next is written."""
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return jobs.read_corpus_table(spark, sf_dir)
+        *earlier, (name, stage) = stages
+        return distil(spark, lambda: stage(spark, output_of(earlier), sf_dir), name)
+
+    return output_of(STAGES)
