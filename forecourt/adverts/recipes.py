@@ -219,9 +219,9 @@ def _with_market_values(rows: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def _group_imputers() -> list[Fitter]:
+    per_model = {**dict.fromkeys(SPEC_COLUMNS, "median"), "cylinder_cnt": "mode"}
     return [
-        Imputer(SPEC_COLUMNS, "median", MODEL_KEYS),
-        Imputer(["cylinder_cnt"], "mode", MODEL_KEYS),
+        Imputer(list(per_model), per_model, MODEL_KEYS),
         HierarchyImputer("depreciation", DEPRECIATION_LEVELS),
         InverseRateImputer("no_of_owners", "months"),
         RateImputer("mileage", "months", keys=["type_of_vehicle"]),

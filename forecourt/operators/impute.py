@@ -15,7 +15,7 @@ from forecourt.operators.lookups import DEMAND, demand, fits_broadcast, join_loo
 from forecourt.operators.statistics import STATISTICS, Statistic, group_statistics, overall_statistics
 from forecourt.steps import Chain, Fitter, Step
 from forecourt.validation import require_choice, require_columns
-from forecourt.workspace import materialize
+from forecourt.workspace import materialize, materialize_with
 
 STRATEGIES = (*STATISTICS, "constant")
 UNFILLED = "none"
@@ -178,13 +178,13 @@ class HierarchyImputer(Fitter):
     def _fit(self, train: DataFrame) -> Chain:
         column, finest = quoted(self.column), next(iter(self.levels.values()))
         parts = named(total=f"sum({column})", known=f"count({column})", size="count(*)")
-        sums = materialize(train.groupBy(*finest).agg(*parts), "group-sums")
-        mean = F.expr(f"try_divide(sum(total), sum(known)) AS {column}")
+        mean = "try_divide(sum(total), sum(known))"
+        sums, overall = materialize_with(train.groupBy(*finest).agg(*parts), "group-sums", mean)
         fills = []
         for source, keys in self.levels.items():
-            means = sums.dropna(subset=keys).groupBy(*keys).agg(mean, demand("sum(size)"))
+            means = sums.dropna(subset=keys).groupBy(*keys).agg(F.expr(f"{mean} AS {column}"), demand("sum(size)"))
             fills.append(GroupFill(means, keys, [self.column], source))
-        return Chain([*fills, ConstantFill(sums.agg(mean).first().asDict())])
+        return Chain([*fills, ConstantFill({self.column: overall})])
 
 
 @dataclass

@@ -30,7 +30,7 @@ from forecourt.operators.lookups import DEMAND, demand, fits_broadcast, join_loo
 from forecourt.operators.reshape import small_table, union_all
 from forecourt.operators.statistics import overall_statistics
 from forecourt.steps import Fitter, Step
-from forecourt.workspace import in_parallel, materialize, task_count
+from forecourt.workspace import in_parallel, materialize, materialize_with, task_count
 
 CELL_ROWS = 100_000
 # The cuts are placed by a sample of so many donors per cell. These two bound it and the boxes sent to tasks.
@@ -197,6 +197,7 @@ class DonorPool:
     """The rows that may lend their ``targets`` to the rows that are near them in ``coordinates``."""
 
     table: DataFrame
+    size: int
     coordinates: Sequence[str]
     targets: Sequence[str]
     count: int
@@ -224,7 +225,7 @@ class DonorPool:
             .selectExpr("donor_id", "point", f"{copy} AS copy")
             .where(f"copy <= {count}")
         )
-        return cls(materialize(donors.drop("copy"), "donors"), coordinates, targets, count, cell_rows)
+        return cls(*materialize_with(donors.drop("copy"), "donors"), coordinates, targets, count, cell_rows)
 
     @property
     def entries(self) -> list[str]:
@@ -248,13 +249,7 @@ class DonorPool:
         has_gap = any_null(self.targets)
         marked = rows.selectExpr("*", f"IF({has_gap}, {_point(self.entries)}, NULL) AS point")
         marked = marked.selectExpr("*", *_fingerprint("point"))
-        queries, donors = in_parallel(
-            rows.sparkSession,
-            [
-                lambda: self._distinct_queries(marked.where(has_gap)),
-                lambda: _Placed.in_one_cell(self.table, self.table.count()),
-            ],
-        )
+        queries, donors = self._distinct_queries(marked.where(has_gap)), _Placed.in_one_cell(self.table, self.size)
         if not queries.sizes[0] or not donors.sizes[0]:
             nothing = f"CAST(NULL AS struct<means: array<double>, finds: map<int, {_FINDS}>>)"
             return rows.selectExpr("*", f"{nothing} AS neighbours")
@@ -279,9 +274,7 @@ class DonorPool:
         gaps = f"filter({self._target_entries()}, target -> isnan(point[target]))"
         asks = f"transform({gaps}, target -> named_struct('target', target, 'radius', double('inf'))) AS asks"
         queries = incomplete.groupBy(*_FINGERPRINT).agg(demand(), *named(point="first(point)"))
-        queries = queries.selectExpr("*", asks)
-        queries = materialize(queries, "neighbour-queries")
-        return _Placed.in_one_cell(queries, queries.count())
+        return _Placed.in_one_cell(*materialize_with(queries.selectExpr("*", asks), "neighbour-queries"))
 
     def _ask_across_cells(self, queries: _Placed, donors: _Placed, search: _TaskSearch) -> DataFrame:
         """The samples decide only where the cuts fall, never what is found."""

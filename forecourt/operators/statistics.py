@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import array_of, double_literal, named, quoted, text_literal
 from forecourt.operators.lookups import DEMAND, demand
 from forecourt.operators.ranks import running_sums
-from forecourt.operators.reshape import melt
+from forecourt.operators.reshape import melt, union_all
 from forecourt.validation import require_choice
 from forecourt.workspace import is_small
 
-# A statistic is chosen by name, or given as a function from a column to its aggregate.
-Statistic = str | Callable[[Column], Column]
+# A statistic is chosen by name, or given as a function from a column to its aggregate. Medians and modes of
+# groups may also be chosen per column.
+Statistic = str | Callable[[Column], Column] | dict[str, str]
 
 SKETCH_ACCURACY = 10_000
 # Any group outside the largest so many holds less than that fraction of the rows and needs no narrowing.
@@ -68,7 +69,10 @@ def group_statistics(
     if isinstance(statistic, str):
         require_choice("statistic", statistic, STATISTICS)
     if statistic in _COUNTED:
-        per_feature = _counted_statistic(rows, keys, columns, statistic)
+        statistic = dict.fromkeys(columns, statistic)
+    if isinstance(statistic, dict):
+        wanted = {kind: [name for name in columns if statistic[name] == kind] for kind in statistic.values()}
+        per_feature = union_all(_counted_statistic(rows, keys, own, kind) for kind, own in wanted.items())
         picks = {name: f"max(IF(feature = {text_literal(name)}, value, NULL))" for name in columns}
         return per_feature.groupBy(*keys).agg(*named(**picks), demand(f"max({DEMAND})"))
     aggregate = _AGGREGATES.get(statistic, statistic)
@@ -97,6 +101,7 @@ def summarise(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> dic
 
 def _counted_statistic(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """The median or mode as ``value``, in one row per group and ``feature``."""
+    require_choice("counted statistic", name, _COUNTED)
     values, groups = melt(rows, columns, keys), [*keys, "feature"]
     if name == "mode":
         return exact_modes(values, groups).withColumnRenamed("mode", "value")

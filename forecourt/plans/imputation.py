@@ -225,9 +225,14 @@ def impute_arf_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_fee_fill(part(adverts, "train")).transform(adverts).select(*ADVERT, "arf", "was_missing")
 
 
-def impute_all_neighbours(spark: SparkSession, data_dir: str, *, neighbours: int = 5) -> DataFrame:
-    """Fill every numeric gap with the mean of the nearest labelled adverts that have that value."""
-    imputer = NeighbourImputer(NUMERIC_FEATURES, KEY, neighbours=neighbours)
+def impute_all_neighbours(
+    spark: SparkSession, data_dir: str, *, neighbours: int = 5, cell_rows: int = NeighbourImputer.cell_rows
+) -> DataFrame:
+    """Fill every numeric gap with the mean of the nearest labelled adverts that have that value.
+
+    ``cell_rows`` is about how many of them one task searches; it does not change the result.
+    """
+    imputer = NeighbourImputer(NUMERIC_FEATURES, KEY, neighbours=neighbours, cell_rows=cell_rows)
     return _learn_and_fill(_numeric_adverts(spark, data_dir), imputer)
 
 

@@ -11,10 +11,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from threading import Lock
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.sources.files import remove_own_folder
 
@@ -95,6 +96,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, fresh_path(rows.sparkSession, label))
 
 
+def materialize_with(rows: DataFrame, label: str, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
+    """Like ``materialize``, and also the value of an SQL ``aggregate`` over the rows, from the same pass."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, F.expr(aggregate).alias("value")), label)
+    return table, observation.get["value"]
+
+
 def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """Materialize what ``build`` returns, and delete the intermediate tables that it wrote on the way."""
     path = fresh_path(spark, label)
