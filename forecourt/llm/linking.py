@@ -1,4 +1,9 @@
-"""From buckets of look-alikes to connected components, without listing pairs or gathering a large group."""
+"""From buckets of look-alikes to connected components, without listing pairs or gathering a large group.
+
+Nodes are compared in tiles of bounded size, and a tile gives back only enough links to span its groups. A crowded
+bucket is first compared chunk by chunk, which connects a family of near copies in linear time. Only the members
+that are then still outside its largest component have to meet all the others.
+"""
 
 from collections.abc import Callable, Iterator
 
@@ -12,6 +17,9 @@ from forecourt.llm.tables import join_salted, staged
 EDGES_AT_ONCE = 1_000_000
 _EDGES = "node long, root long"
 
+# From whole tiles in ascending order: for each row, the number of the first row that it is linked with.
+Grouping = Callable[[pa.RecordBatch], np.ndarray]
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge the groups of ``left[i]`` and ``right[i]``. ``roots`` names each member's group by its least member."""
@@ -33,18 +41,33 @@ def _stars(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": pairs[:, 0], "root": pairs[:, 1]})
 
 
-def in_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
-    """Deal (``bucket``, ``node``) rows into (``tile``, ``node``) rows, so that any two of a bucket share a tile.
+def colliding(members: DataFrame) -> DataFrame:
+    """Those (``bucket``, ``node``) rows that have company, with their bucket's size ``demand`` and ``leader``."""
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("demand"), F.min("node").alias("leader"))
+    buckets = staged(buckets.where("demand > 1"), "buckets")
+    return staged(join_salted(members, buckets, "bucket", "node"), "colliding")
 
-    A lone node gets no tile. A large bucket is hashed into chunks of about ``chunk_rows``, and each two chunks
-    make a tile, so its comparisons are spread over many tasks and none is skipped.
-    """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("demand")).where("demand > 1")
+
+def chunk_tiles(members: DataFrame, chunk_rows: int) -> DataFrame:
+    """(``tile``, ``node``) rows: each bucket hashed into chunks of about ``chunk_rows``, with its leader in all."""
+    chunks = f"ceil(demand / {chunk_rows})"
+    own = f"IF(node = leader, sequence(0, {chunks} - 1), array(pmod(xxhash64(bucket, node), {chunks})))"
+    return members.selectExpr("*", f"explode({own}) AS chunk").selectExpr("xxhash64(bucket, chunk) AS tile", "node")
+
+
+def remaining_tiles(rooted: DataFrame, chunk_rows: int) -> DataFrame:
+    """Tiles such that any two nodes of one ``bucket`` that differ in their ``root`` share one."""
+    census = ["max_by(root, struct(count, root)) AS main", "max(count) AS inside", "sum(count) AS demand"]
+    divided = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(*map(F.expr, census))
+    inner, outer = (f"ceil({rows} / {chunk_rows})" for rows in ("inside", "(demand - inside)"))
     return (
-        join_salted(members, staged(sizes, "bucket-sizes").hint("shuffle_hash"), "bucket", "node")
-        .withColumn("chunks", F.ceil(F.col("demand") / chunk_rows))
-        .selectExpr("*", "pmod(xxhash64(node), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other")
-        .where("own != other OR chunks = 1")
+        join_salted(rooted, staged(divided.where("inside < demand"), "divided"), "bucket", "node")
+        .selectExpr(
+            *("bucket", "node"),
+            f"IF(root = main, {outer} + pmod(xxhash64(node), {inner}), pmod(xxhash64(node), {outer})) AS own",
+            f"explode(sequence(0, {outer} + IF(root = main, 0, {inner}) - 1)) AS other",
+        )
+        .where("own != other")
         .selectExpr("xxhash64(bucket, least(own, other), greatest(own, other)) AS tile", "node")
     )
 
@@ -64,16 +87,12 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 1) ->
         yield pa.concat_batches(waiting)
 
 
-def link_tiles(tiles: DataFrame, group: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """Links (``node``, ``root``) that span the groups within each tile: fewer than the tile has rows.
-
-    ``group`` takes whole tiles in ascending order, and returns for each row the number of its group's first row.
-    """
-
+def _link_tiles(tiles: DataFrame, group: Grouping, details: DataFrame | None) -> DataFrame:
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, "tile"):
             yield _stars(batch["node"].to_numpy(), group(batch))
 
+    tiles = tiles if details is None else tiles.join(details, "node")
     return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(on_partition, _EDGES)
 
 
@@ -105,3 +124,17 @@ def components(links: DataFrame) -> DataFrame:
             return edges
         edges = join_salted(edges, unsettled, "root", "node", "left")
         edges = edges.selectExpr("node", "coalesce(above, root) AS root")
+
+
+def connect(members: DataFrame, group: Grouping, chunk_rows: int, details: DataFrame | None = None) -> DataFrame:
+    """The ``components`` that ``group`` would give if it saw each bucket of the ``colliding`` members whole.
+
+    ``details`` has the other columns that it needs for each node.
+    """
+    linked = components(_link_tiles(chunk_tiles(members, chunk_rows), group, details))
+    crowded = members.where(F.col("demand") > chunk_rows)
+    if crowded.isEmpty():
+        return linked
+    rooted = crowded.join(linked, "node", "left").selectExpr("bucket", "node", "coalesce(root, node) AS root")
+    tiles = staged(remaining_tiles(rooted, chunk_rows), "tiles")
+    return linked if tiles.isEmpty() else components(linked.union(_link_tiles(tiles, group, details)))

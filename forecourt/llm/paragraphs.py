@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.linking import components, in_tiles, link_tiles, unite
+from forecourt.llm.linking import colliding, connect, unite
 from forecourt.llm.spans import let, reach, replace_spans
 from forecourt.llm.tables import join_salted, row_key, staged, whole_text
 from forecourt.llm.words import Words, mix, offsets_of, ranges, run_hashes, small_batches
@@ -180,7 +180,7 @@ def shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Da
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
     passages = docs.select(ids, row_key().alias("row"), whole_text()).mapInArrow(rules.passages, _PASSAGES)
     passages = staged(passages, "passages")
-    linked = components(_similar_paragraphs(passages.where("bands IS NOT NULL"), rules))
+    linked = _similar_paragraphs(passages.where("bands IS NOT NULL"), rules)
 
     extent = [F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("demand")]
     distinct = passages.selectExpr("node", "doc_id AS first", "doc_id AS last").groupBy("node").agg(*extent)
@@ -191,21 +191,20 @@ def shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Da
     shared = rooted.groupBy("root").agg(*extent).where("first < last")
     members = join_salted(rooted.selectExpr("node", "root", "demand AS copies"), shared, "root", "node")
     members = staged(members.selectExpr("node", "root", "first", "copies AS demand"), "clusters")
-    found = join_salted(passages.drop("bands", "paragraph"), members.hint("shuffle_hash"), "node", "row")
+    found = join_salted(passages.drop("bands", "paragraph"), members, "node", "row")
     return found.selectExpr(
         f"nullif(doc_id, {_LAST_ID}) AS doc_id", "row", "start", "end", "root AS cluster", "doc_id = first AS kept"
     )
 
 
 def _similar_paragraphs(paragraphs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Links between distinct paragraphs. Copies collapse first, and only colliding ones are compared."""
+    """The components of distinct paragraphs. Copies collapse first, and only colliding ones are compared."""
     bands, _ = tune_bands(rules.similarity, rules.recall, rules.max_hashes)
     keys = F.array(*(F.min(F.col("bands")[band]) for band in range(bands)))
     signatures = paragraphs.groupBy("node").agg(keys.alias("bands"), F.count("*").alias("demand"))
     signatures = staged(signatures, "signatures")
-    tiles = in_tiles(signatures.selectExpr("explode(bands) AS bucket", "node"), rules.chunk_rows)
-    tiles = tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
-    tiles = staged(tiles.join(signatures.drop("bands"), "node"), "tiles")
-    texts = join_salted(paragraphs.select("node", "row", "paragraph"), tiles.hint("shuffle_hash"), "node", "row")
-    texts = staged(texts.select("node", "tiles", "paragraph").dropDuplicates(["node"]), "colliding")
-    return link_tiles(texts.selectExpr("explode(tiles) AS tile", "node", "paragraph"), rules.group_by_jaccard)
+    members = colliding(signatures.selectExpr("explode(bands) AS bucket", "node"))
+    wanted = staged(signatures.drop("bands").join(members, "node", "left_semi"), "wanted")
+    texts = join_salted(paragraphs.select("node", "row", "paragraph"), wanted, "node", "row")
+    texts = staged(texts.select("node", "paragraph").dropDuplicates(["node"]), "paragraphs")
+    return connect(members, rules.group_by_jaccard, rules.chunk_rows, texts)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.linking import components, in_tiles, link_tiles, unite
+from forecourt.llm.linking import colliding, connect, unite
 from forecourt.llm.tables import join_salted, row_key, staged, whole_text
 from forecourt.llm.words import Words, in_slices, mix, offsets_of, ranges
 from forecourt.workspace import distil
@@ -104,8 +104,8 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 4, chunk_rows: int =
     distinct = staged(distinct.agg(F.min("doc_id").alias("first"), F.count("*").alias("demand")), "distinct")
     masks = _cell_masks(distinct.count(), max_distance)
     cells = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(F.lit(mask))) for mask in masks))
-    tiles = in_tiles(distinct.select(F.explode(cells).alias("bucket"), "node"), chunk_rows)
-    linked = components(link_tiles(tiles, partial(_group_by_pivots, max_distance)))
+    members = colliding(distinct.select(F.explode(cells).alias("bucket"), "node"))
+    linked = connect(members, partial(_group_by_pivots, max_distance), chunk_rows)
 
     rooted = staged(distinct.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")), "roots")
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("demand"))

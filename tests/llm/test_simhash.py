@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from forecourt.llm import jobs
-from forecourt.llm.linking import components, in_tiles
+from forecourt.llm.linking import chunk_tiles, colliding, components, remaining_tiles
 from forecourt.llm.simhash import _cell_masks, drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from forecourt.workspace import session_setting
 from tests.llm.corpus import ODD_DOCUMENTS, least_reachable, split_words, text
@@ -61,14 +61,21 @@ def test_a_crowded_cell_is_split_without_losing_a_link(table, many_partitions):
     assert Counter(tuples(found.select("doc_id", "fingerprint", "component_id"))) == plain_groups(rows)
 
 
-def test_tiles_are_small_and_cover_every_pair(table):
-    members = table("bucket long, node long", *((0, node) for node in range(60)), (1, 60))
+def test_tiles_are_small_and_cover_every_pair_that_is_still_apart(table):
+    roots = [node if node % 5 == 0 else 1 for node in range(100)]
+    rooted = table("bucket long, node long, root long", *((0, *member) for member in enumerate(roots)), (1, 100, 1))
     tiles = {}
-    for tile, node in tuples(in_tiles(members, 10)):
+    for tile, node in tuples(remaining_tiles(rooted, 10)):
         tiles.setdefault(tile, []).append(node)
     assert max(map(len, tiles.values())) < 35
     covered = {pair for nodes in tiles.values() for pair in itertools.combinations(nodes, 2)}
-    assert covered == set(itertools.combinations(range(60), 2))
+    assert covered >= {(a, b) for a, b in itertools.combinations(range(100), 2) if roots[a] != roots[b]}
+
+
+def test_a_connected_crowd_costs_linear_work(spark):
+    members = colliding(spark.range(5001).selectExpr("id DIV 5000 AS bucket", "id AS node"))
+    assert chunk_tiles(members, 50).count() == 5000 + 99
+    assert remaining_tiles(members.selectExpr("bucket", "node", "leader AS root"), 50).isEmpty()
 
 
 @pytest.mark.parametrize("fingerprints", [0, 10**7, 10**10, 10**13])
