@@ -2,10 +2,11 @@
 
 Terms are runs of a few words, without case and punctuation. Items are indexed in segments, and passages are two
 segments long and overlap by half, so a copied segment always lies within one passage. The index travels to the
-documents, which are never shuffled.
+documents, so with a benchmark of ordinary size nothing is shuffled.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from forecourt.llm.bm25 import Bm25Index
 from forecourt.llm.tables import staged, whole_text
 from forecourt.llm.words import Words, in_slices, run_hashes
 from forecourt.operators.ranks import running_sums
+from forecourt.operators.reshape import union_all
 
 _MEASURES = ("bm25", "question_overlap", "answer_overlap")
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), *((name, pa.float64()) for name in _MEASURES)]))
@@ -112,13 +114,17 @@ def flag_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
     Each row is judged on its own. Null texts, questions and answers are empty; equal items count once.
     """
-    docs = docs.withColumn("leaks", F.array().cast(from_arrow_type(_LEAKS)))
-    for number, part in enumerate(_in_parts(items, rules.index_bytes)):
-        index = _ItemIndex(rules, part)
-        if index.bm25:
-            docs = staged(docs, "leaks") if number else docs
-            docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", index.column())))
-    return docs
+    indexes = (_ItemIndex(rules, part) for part in _in_parts(items, rules.index_bytes))
+    searches = (index.column() for index in indexes if index.bm25)
+    leaks = next(searches, F.array().cast(from_arrow_type(_LEAKS)))
+
+    # Each further index takes a pass of its own, and only its finds are joined back.
+    key, more = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "more"))
+    if finds := [staged(docs.select(row_key().alias(key), F.explode(own).alias(more)), "leaks") for own in searches]:
+        finds = union_all(finds).groupBy(key).agg(F.collect_set(more).alias(more))
+        docs = docs.withColumn(key, row_key()).join(finds, key, "left")
+        leaks = F.concat(leaks, F.coalesce(more, F.array()))
+    return docs.withColumn("leaks", F.sort_array(leaks)).drop(key, more)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
