@@ -96,7 +96,7 @@ def _link_tiles(tiles: DataFrame, group: Grouping, details: DataFrame | None) ->
     return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(on_partition, _EDGES)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges that a task sees by stars that connect the same nodes."""
     for batch in _whole_groups(batches, "node", EDGES_AT_ONCE):
         nodes, places = np.unique(np.concatenate([end.to_numpy() for end in batch.columns]), return_inverse=True)
@@ -106,12 +106,12 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def components(links: DataFrame) -> DataFrame:
     """(``node``, ``root``) for each linked node but the least of its component, which is the ``root``.
 
-    Each pass contracts what single tasks can see and then points every edge at its root's own root. It ends
+    Each pass merges what single tasks can see and then points every edge at its root's own root. It ends
     when only stars are left. Edges are dealt by their greater end, so a component's hub is in no one task.
     """
     edges = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
     while True:
-        edges = edges.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, _EDGES)
+        edges = edges.repartition("node").sortWithinPartitions("node").mapInArrow(_merge_locally, _EDGES)
         edges = staged(edges, "links")
         unsettled = (
             edges.selectExpr("stack(2, node, root, root, bigint(NULL)) AS (root, above)")

@@ -8,7 +8,6 @@ text alone, and no text is ever shuffled.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
