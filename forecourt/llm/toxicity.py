@@ -2,7 +2,7 @@
 
 Lexicon and pattern voters mark every document. A label model learns from all those votes how accurate and how
 correlated the voters are, and a logistic regression is fitted to the probabilities that it gives. Known labels
-are optional: they add lexicons for the corpus's own languages, and anchor the label model. Scores depend on the
+are optional: they adapt the lexicons to the corpus's languages, and anchor the label model. Scores depend on the
 text alone, and no text is ever shuffled.
 """
 
@@ -15,9 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.label_model import LabelModel, fit_label_model
-from forecourt.llm.tables import row_key, staged, whole_text
-from forecourt.llm.toxicity_voters import LEXICONS, VOTERS, Terms, Voters
-from forecourt.llm.words import KeySet, in_slices, offsets_of, small_batches, summed_by_key
+from forecourt.llm.tables import join_salted, row_key, staged, whole_text
+from forecourt.llm.toxicity_voters import LEXICONS, VOTERS, WORD_LISTS, Terms, Voters, word_hashes
+from forecourt.llm.words import (
+    KeySet,
+    Words,
+    in_slices,
+    mix,
+    offsets_of,
+    ranges,
+    run_hashes,
+    small_batches,
+    summed_by_key,
+)
 
 MAX_TERMS = 8192
 # A term is telling if so many toxic texts use it so often, and those are this share of all its uses.
@@ -75,6 +85,30 @@ class ToxicityModel:
         return _sigmoid(np.bincount(owners, self.weights[features], len(terms.texts)) + self.weights[-1])
 
 
+def _minimum_hashes(texts: pa.Array) -> pa.ListArray:
+    """A few MinHash values of each text's five-word shingles. Near copies almost surely share one."""
+    words = Words.between_spaces(texts)
+    counts = np.maximum(words.counts() - 4, 0)
+    shingles = run_hashes(words.hashes(), 5)[ranges(words.firsts[:-1], counts)]
+    minima = [np.minimum.reduceat(mix(shingles + seed), offsets_of(counts[counts > 0])[:-1]) for seed in range(2)]
+    return pa.ListArray.from_arrays(offsets_of(2 * (counts > 0)), np.column_stack(minima).ravel().view(np.int64))
+
+
+def _without_copies(rows: DataFrame, most: int) -> DataFrame:
+    """At ``most`` so many different rows, and one of each larger family of copies, whose words would seem telling."""
+
+    def on_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_minimum_hashes(texts[some]) for some in in_slices(texts)])
+
+    families = F.explode_outer(F.arrow_udf(on_batch, "array<long>")(whole_text()))
+    members = staged(rows.select(row_key().alias("row"), families.alias("family")), "families")
+    large = members.groupBy("family").agg(F.min("row").alias("first"), F.count("*").alias("demand"))
+    members = join_salted(members, large.where(f"demand >= {MIN_TOXIC_TEXTS}"), "family", "row", "left")
+    kept = members.groupBy("row").agg(F.expr("every(row = coalesce(first, row)) AS kept")).where("kept")
+    kept = staged(kept.select("row").orderBy("row").limit(most), "examples")
+    return rows.join(F.broadcast(kept), row_key() == kept.row, "left_semi")
+
+
 def _telling_terms(rows: DataFrame, toxic: Callable[[pa.RecordBatch, Terms], np.ndarray]) -> np.ndarray:
     """The hashes of the terms that go with the labels that ``toxic`` gives, the most telling first."""
 
@@ -97,28 +131,30 @@ def _telling_terms(rows: DataFrame, toxic: Callable[[pa.RecordBatch, Terms], np.
     return telling.toArrow()["key"].to_numpy().view(np.uint64)
 
 
-def _mine_lexicon(labelled: DataFrame) -> np.ndarray:
-    """Telling words and stems, each kept only if it marks toxic texts that better ones leave in doubt.
+def _adapt_voters(labelled: DataFrame) -> Voters:
+    """Mine telling words and stems, and strike the listed words that mostly clean texts use.
 
-    That rejects the harmless words of a toxic text that has many copies.
+    A term is kept only if it marks toxic texts that better ones leave in doubt.
     """
     ranked = _telling_terms(labelled, lambda batch, _: batch["toxic"].to_numpy())
-    candidates = KeySet(ranked)
+    listed = word_hashes(" ".join(WORD_LISTS.values()))
+    candidates = KeySet(np.concatenate([ranked, listed]))
     held = _per_text(lambda terms: _as_lists(len(terms.texts), *terms.among(candidates)), "array<int>")
     texts = labelled.groupBy(held.alias("held"), "toxic").count().toArrow()
     held, toxic = texts["held"].combine_chunks(), texts["toxic"].to_numpy() == 1
     places, copies = held.flatten().to_numpy(), texts["count"].to_numpy()
-    holders = held.value_parent_indices().to_numpy()[np.argsort(places)]
-    firsts = offsets_of(np.bincount(places, minlength=len(ranked)))
+    cuts = offsets_of(np.bincount(places, minlength=len(candidates.keys)))[1:-1]
+    holders = dict(zip(candidates.keys, np.split(held.value_parent_indices().to_numpy()[np.argsort(places)], cuts)))
 
-    entries, chosen = np.zeros((2, len(texts)), int), []
-    for term, place in zip(ranked, candidates.find(ranked)):
-        own, so_far = holders[firsts[place] : firsts[place + 1]], entries[term & 1]
+    entries, mined = np.zeros((2, len(texts)), int), []
+    for term in ranked:
+        own, so_far = holders[term], entries[term & 1]
         wanting, clean = own[toxic[own] & (so_far[own] < ENOUGH_ENTRIES)], own[~toxic[own]]
         if copies[wanting].sum() >= max(MIN_TOXIC_TEXTS, copies[clean].sum() / 3):
             so_far[own] += 1
-            chosen.append(term)
-    return np.array(chosen, np.uint64)
+            mined.append(term)
+    cleanness = np.where(toxic, -copies, copies)
+    return Voters(mined, [word for word in listed if cleanness[holders[word]].sum() >= MIN_TOXIC_TEXTS])
 
 
 def _fit_logistic(examples: pa.Table, width: int) -> np.ndarray:
@@ -143,19 +179,19 @@ def fit_toxicity(
     """Learn from ``docs``, and from ``labels`` (``doc_id``, ``toxic`` 0 or 1) if there are any.
 
     Votes are counted over all documents. A hash of the id picks at most ``max_labelled`` labels, and the
-    regression sees at most ``max_training`` examples. Labels with nulls are ignored, and conflicting ones count
+    regression sees at most ``max_training`` texts. Labels with nulls are ignored, and conflicting ones count
     as toxic. Without documents, every text gets a low score.
     """
-    rows, mined = docs.select("doc_id", whole_text()), np.array([], np.uint64)
+    rows, voters = docs.select("doc_id", whole_text()), Voters()
     if labels is None:
         rows = rows.withColumn("toxic", F.lit(None).cast("int"))
     else:
         labels = labels.selectExpr("doc_id", "int(toxic) AS toxic").dropna().groupBy("doc_id")
         labels = labels.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
         rows = rows.join(F.broadcast(staged(labels, "labels")), "doc_id", "left")
-        mined = _mine_lexicon(rows.where("toxic IS NOT NULL"))
+        voters = _adapt_voters(_without_copies(rows.where("toxic IS NOT NULL"), max_labelled))
 
-    voters, bits = Voters(mined), 1 << np.arange(len(VOTERS))
+    bits = 1 << np.arange(len(VOTERS))
     ballot = _per_text(lambda terms: voters.vote(terms) @ bits, "long")
     ballots = rows.groupBy(ballot.alias("ballot"), F.coalesce("toxic", F.lit(-1))).count().collect()
     ballots, known, counts = np.array(sorted(ballots), np.int64).reshape(-1, 3).T
@@ -163,7 +199,7 @@ def fit_toxicity(
     label_model = fit_label_model(votes, counts, known, votes[:, : len(LEXICONS)].any(axis=1))
 
     share = min(max_training / max(counts.sum(), 1), 1)
-    sample = rows.where(F.pmod(row_key(), 1 << 40) < share * (1 << 40)).select("text")
+    sample = _without_copies(rows.where(F.pmod(row_key(), 1 << 40) < share * (1 << 40)), max_training).select("text")
     vocabulary = KeySet(_telling_terms(sample, lambda _, terms: label_model.posterior(voters.vote(terms))))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +213,6 @@ def fit_toxicity(
         sample.mapInArrow(describe, "features array<int>, toxic double")
         .groupBy("features")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
-        .orderBy(F.xxhash64("features"))
-        .limit(max_training)
     )
     weights = _fit_logistic(examples.toArrow(), len(VOTERS) + len(vocabulary.keys))
     return ToxicityModel(voters, label_model, vocabulary, weights)

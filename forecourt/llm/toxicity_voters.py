@@ -1,5 +1,6 @@
 """Cheap and fallible signs of toxic text: word lists, lexicons mined from labels, and patterns."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +27,7 @@ VOTERS = (*LEXICONS, "repeated", "varied", "dense", "addressed", "masked", "shou
 STEM_BYTES = range(4, 9)
 
 
-def _listed(words: str) -> np.ndarray:
+def word_hashes(words: str) -> np.ndarray:
     return Words.normalised(pa.array([words])).hashes() & ~np.uint64(1)
 
 
@@ -65,13 +66,16 @@ def _counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...
 
 @dataclass
 class Voters:
-    """The ``VOTERS``, given the hashes of the ``mined`` words and stems."""
+    """The ``VOTERS``, given the hashes of ``mined`` words and stems, and of listed words that are ``harmless``."""
 
-    mined: np.ndarray
+    mined: Sequence[int] = ()
+    harmless: Sequence[int] = ()
 
     def __post_init__(self) -> None:
-        lexicons = [*map(_listed, WORD_LISTS.values()), *(self.mined[self.mined & 1 == bit] for bit in (0, 1))]
-        self.abusive, self.pronouns = KeySet(np.concatenate(lexicons)), _listed(SECOND_PERSON)
+        mined, harmless = np.array(self.mined, np.uint64), np.array(self.harmless, np.uint64)
+        lexicons = [np.setdiff1d(word_hashes(words), harmless) for words in WORD_LISTS.values()]
+        lexicons += [mined[mined & 1 == bit] for bit in (0, 1)]
+        self.abusive, self.pronouns = KeySet(np.concatenate(lexicons)), word_hashes(SECOND_PERSON)
         self.membership = np.array([np.isin(self.abusive.keys, lexicon) for lexicon in lexicons])
 
     def vote(self, terms: Terms) -> np.ndarray:

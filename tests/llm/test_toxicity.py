@@ -57,6 +57,12 @@ def test_labels_teach_unlisted_words_despite_copies(documents, table):
     assert tuples(model.drop_toxic(docs)) == tuples(documents(*clean))
 
 
+def test_labels_strike_a_listed_word_that_is_harmless_here(documents, table):
+    rows = [(n, f"{content} garbage garbage" if n % 5 == 0 else content) for n, content in corpus(["idiot", "scum"])]
+    model = fit_toxicity(documents(*rows), table(LABELS, *((n, int(n % 7 == 0)) for n in range(300))))
+    assert [row[0] for row in tuples(model.drop_toxic(documents(*rows)))] == [n for n in range(1400) if n % 7]
+
+
 def test_no_labels_are_needed_and_the_sample_may_be_small(documents):
     docs = documents(*corpus(["idiot", "moron", "scum", "vile"]))
     kept = fit_toxicity(docs, max_training=700).drop_toxic(docs)
