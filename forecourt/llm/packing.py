@@ -22,7 +22,7 @@ from forecourt.operators.reshape import small_table
 from forecourt.validation import InvalidArgument
 
 SEQUENCE_TOKENS = 4096
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 WORDS_PER_CALL = 256
 TEXT_BYTES_AT_ONCE = 4 << 20
 
@@ -31,33 +31,45 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class _WordEncoder:
-    """Encodes each distinct word once. That is exact for tokenizers that drop white space and split there."""
+    """Encodes each distinct word once. That is exact for tokenizers that drop white space and split there.
+
+    The ids of the word with the hash ``keys[i]`` are the list ``ids[places[i]]``.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.words, self.ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self.tokenizer, self.bar = tokenizer, tokenizer.encode("|", add_special_tokens=False).ids
+        self.keys, self.places, self.ids = np.array([], np.uint64), np.array([], int), pa.array([], _ID_LISTS)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = Words.between_spaces(texts)
-        coded = words.strings().dictionary_encode()
-        places = pc.index_in(coded.dictionary, self.words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.words) + np.arange(len(new))
-        new = coded.dictionary.take(new)
-        chunks = (new[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(new), WORDS_PER_CALL))
-        known = pa.concat_arrays([self.ids, *map(self._encode_together, chunks)])
-        self.words, self.ids = pa.concat_arrays([self.words, new])[:REMEMBERED_WORDS], known[:REMEMBERED_WORDS]
-        per_word = known.take(places[coded.indices.to_numpy()])
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.firsts), per_word.values)
-
-    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        coded = pa.array(words.hashes()).dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order, places = np.argsort(distinct), np.full(len(distinct), -1)
+        low, high = (np.searchsorted(self.keys, distinct[order], side) for side in ("left", "right"))
+        places[order[low < high]] = self.places[low[low < high]]
+
+        # Codes count up in the order in which words first occur.
+        new = np.searchsorted(np.maximum.accumulate(codes), np.flatnonzero(places < 0))
+        places[places < 0] = len(self.ids) + np.arange(len(new))
+        new = words.slices(words.starts[new], words.ends[new])
+        chunks = pa.ListArray.from_arrays([*range(0, len(new), WORDS_PER_CALL), len(new)], new)
+        ids = pa.concat_arrays([self.ids, *map(self._encode_together, chunks, pc.binary_join(chunks, " | "))])
+        if len(self.ids) < REMEMBERED_WORDS:
+            self.keys = np.insert(self.keys, low[low == high], distinct[order[low == high]])
+            self.places, self.ids = np.insert(self.places, low[low == high], places[order[low == high]]), ids
+
+        offsets = ids.offsets.to_numpy()
+        starts, counts = offsets[places][codes], (offsets[places + 1] - offsets[places])[codes]
+        return pa.ListArray.from_arrays(offsets_of(counts)[words.firsts], ids.values.take(ranges(starts, counts)))
+
+    def _encode_together(self, words: pa.ListScalar, joined: pa.StringScalar) -> pa.ListArray:
         """One call for all ``words``, with a bar after each, unless that leaves their ends in doubt."""
-        bar, ids = _encode(self.tokenizer, ["|", " | ".join(words) + " |"])
-        ids = ids.values.to_numpy()
-        is_bar = ids == bar[0].as_py() if len(bar) == 1 else np.zeros(len(ids), bool)
-        if is_bar.sum() != len(words):
-            return _encode(self.tokenizer, words)
-        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(is_bar) - np.arange(len(words))), ids[~is_bar])
+        (encoded,) = self.tokenizer.encode_batch_fast([f"{joined} |"], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        bars = np.flatnonzero(ids == self.bar) if len(self.bar) == 1 else []
+        if len(bars) != len(words):
+            return _encode(self.tokenizer, words.as_py())
+        return pa.ListArray.from_arrays(np.append(0, bars - np.arange(len(bars))), np.delete(ids, bars))
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
@@ -76,13 +88,16 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    definition = tokenizer.to_str()
+    # A worker keeps a broadcast value between its tasks, and with this one the encoder and the words it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark has given this task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(definition)
-        encode = _WordEncoder(own) if by_words else lambda texts: _encode(own, texts.to_pylist())
+        if "encoder" not in shared.value:
+            own = Tokenizer.from_str(shared.value["definition"])
+            shared.value["encoder"] = _WordEncoder(own) if by_words else lambda texts: _encode(own, texts.to_pylist())
+        encode = shared.value["encoder"]
         for batch in small_batches(batches, TEXT_BYTES_AT_ONCE):
             yield _pieces(batch["doc_id"], encode(batch["text"]), end_id, capacity)
 
