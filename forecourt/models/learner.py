@@ -41,7 +41,7 @@ class Learner(Fitter):
         return self
 
     def prepare(self, train: DataFrame) -> DataFrame:
-        """``train`` in a form that saves work when it is fitted again, under any setting or fewer features."""
+        """``train`` in a form that saves work when it is fitted again under other settings."""
         return train
 
     def predict_each(self, settings: Sequence[Setting], train: DataFrame, rows: DataFrame) -> DataFrame:

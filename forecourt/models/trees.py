@@ -17,7 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import array_of, as_double, quoted, text_literal
+from forecourt.functions.sql import array_of, as_double, text_literal
 from forecourt.models.learner import PREDICTED, Learner, Setting
 from forecourt.operators.batches import map_matrix
 from forecourt.operators.splits import SEED
@@ -31,9 +31,7 @@ MAX_ROWS_PER_TASK = 1_000_000
 # The deepest that MLlib grows a tree, and the memory of a task for the histograms of the nodes in one job.
 FULL_DEPTH = 30
 HISTOGRAM_MEGABYTES = 64
-TREES_PER_CHECKPOINT = 20
-# A column that marks a table whose partitions and order are fixed.
-_LAID_OUT = "_laid_out"
+TREES_PER_CHECKPOINT = 10
 
 SPLIT_FEATURES = {"all": lambda count: count, "sqrt": math.sqrt, "log2": math.log2}
 
@@ -156,21 +154,20 @@ class _TreeLearner(Learner):
             seed=self.seed,
             **parameters,
         )
-        vectors = self.prepare(train).select(_vector(self.features).alias("_vector"), self.label)
-        return TreeModel(self.features, estimator.fit(vectors))
+        return TreeModel(self.features, estimator.fit(self.prepare(train)))
 
     def prepare(self, train: DataFrame) -> DataFrame:
-        """The training set in partitions and an order that depend on its rows alone, not on the cluster.
+        """The training vectors in partitions and an order that depend on the rows alone, not on the cluster.
 
         MLlib's seeded sampling follows that layout, so the same rows always give the same model.
         """
-        if _LAID_OUT in train.columns:
+        if train.columns == ["_vector", self.label]:
             return train
         if not (rows := train.count()):
             raise ValueError("there are no training rows")
         tasks = math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK))
         ordered = train.repartition(tasks, self.key).sortWithinPartitions(self.key)
-        return checkpoint(ordered.selectExpr(*map(quoted, [*self.features, self.label]), f"true AS {_LAID_OUT}"))
+        return checkpoint(ordered.select(_vector(self.features).alias("_vector"), self.label))
 
 
 @dataclass
