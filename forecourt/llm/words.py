@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BYTES_AT_ONCE = 1 << 20
-KEYS_PER_FLUSH = 1 << 21
+BYTES_PER_FLUSH = 16 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -19,7 +19,9 @@ def in_slices(texts: pa.Array, limit: int = BYTES_AT_ONCE) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes, which bound the memory of working on a batch."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     _, firsts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)
-    return map(slice, firsts.tolist(), [*firsts[1:].tolist(), len(texts)])
+    yield from map(slice, firsts.tolist(), [*firsts[1:].tolist(), len(texts)])
+    # Arrow keeps freed memory, and the worker may soon lie idle beside others.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
@@ -175,8 +177,9 @@ def summed_by_key(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pa.RecordB
     waiting = []
     for part in parts:
         waiting.append(pa.table(part))
-        if sum(map(len, waiting)) > KEYS_PER_FLUSH:
+        if sum(table.nbytes for table in waiting) > BYTES_PER_FLUSH:
             yield from total(waiting)
             waiting = []
     if waiting:
         yield from total(waiting)
+    pa.default_memory_pool().release_unused()

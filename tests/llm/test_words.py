@@ -52,7 +52,7 @@ def test_slices_keep_texts_whole():
 
 
 def test_sums_survive_a_flush(monkeypatch):
-    monkeypatch.setattr(helpers, "KEYS_PER_FLUSH", 3)
+    monkeypatch.setattr(helpers, "BYTES_PER_FLUSH", 48)
     parts = [{"key": np.array([1, 2]), "n": np.array([1, 10])}] * 5
     sums = pa.Table.from_batches(helpers.summed_by_key(parts)).to_pandas()
     assert len(sums) == 6
