@@ -338,9 +338,14 @@ class DonorPool:
         layout = F.broadcast(small_table(spark, cells, "cell int, first_block int, shards int, chunks int"))
         tasks = max(min(blocks, 4 * task_count(spark)), 1)
 
+        def with_layout(rows: DataFrame) -> DataFrame:
+            if len(cells) == len(donors.sizes) == 1:
+                return rows.withColumns(dict(zip(layout.columns, map(F.lit, cells[0]))))
+            return rows.join(layout, "cell")
+
         def in_blocks(rows: DataFrame, copies: str, shard: str, chunk: str) -> GroupedData:
             return (
-                rows.join(layout, "cell")
+                with_layout(rows)
                 .selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
                 .selectExpr(*rows.columns, "copy", f"int(first_block + {shard} * chunks + {chunk}) AS block")
                 .repartitionById(tasks, "block")

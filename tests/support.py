@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from forecourt.sources.tables import TABLES
 
@@ -73,16 +73,20 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def watching_writes(on_write: Callable[[DataFrame], None]) -> Iterator[None]:
-    """Show ``on_write`` each table that is about to be written as Parquet, intermediate ones included."""
-    write = DataFrameWriter.parquet
+def watching_actions(spark: SparkSession, watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` each table that is about to be collected or written as Parquet, intermediate ones included."""
 
-    def watched(writer: DataFrameWriter, path: str) -> None:
-        on_write(writer._df)
-        write(writer, path)
+    def watched(action: Callable) -> Callable:
+        def run(target: DataFrame | DataFrameWriter, *arguments):
+            watch(target if isinstance(target, DataFrame) else target._df)
+            return action(target, *arguments)
 
+        return run
+
+    table = type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", watched)
+        for kind, name in ((DataFrameWriter, "parquet"), (table, "collect"), (table, "toArrow")):
+            patch.setattr(kind, name, watched(getattr(kind, name)))
         yield
 
 

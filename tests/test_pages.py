@@ -15,7 +15,7 @@ from forecourt.sources.stored import UpsertTable
 from forecourt.streaming.jobs import stream_advert_car_codes
 from tests import brute_force
 from tests.odd_rows import advert_html, day, overview_html, page, sheet_html
-from tests.support import load, plan_of, tuples, watching_writes, write_table
+from tests.support import load, plan_of, tuples, watching_actions, write_table
 
 LINK = "/new_cars/newcars_overview.php?CarCode="
 
@@ -59,7 +59,7 @@ def test_patterns_and_parser_read_the_same_codes(table):
 def test_large_page_tables_are_scanned_once_and_never_shuffled(spark, data_dir, monkeypatch):
     monkeypatch.setattr("forecourt.workspace.SMALL_INPUT_BYTES", 0)
     plans = []
-    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+    with watching_actions(spark, lambda rows: plans.append(plan_of(rows))):
         collection.resume_emission_collection(spark, data_dir)
         assert "".join(plans).count("advert_pages.parquet") == 1
         stream_advert_car_codes(spark, data_dir)

@@ -8,7 +8,7 @@ import pytest
 
 from forecourt.cli import all_jobs
 from forecourt.plans.statements import sql_statements
-from tests.support import assert_same_table, plan_of, run_sql, watching_writes
+from tests.support import assert_same_table, plan_of, run_sql, watching_actions
 
 STATEMENTS = sql_statements()
 
@@ -23,14 +23,12 @@ def outcomes(request, spark, data_dir):
 
     def outcome(name: str):
         context.setLocalProperty("test.job", name)
-        rows = all_jobs()[name](spark, data_dir)
-        note_plan(rows)
-        return plans[name], rows.toArrow()
+        return plans[name], all_jobs()[name](spark, data_dir).toArrow()
 
     selected = {
         item.callspec.params["name"]: None for item in request.session.items if item.module is request.module
     }
-    with watching_writes(note_plan), ThreadPoolExecutor(4) as pool:
+    with watching_actions(spark, note_plan), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(outcome, name) for name in selected}
 
 
