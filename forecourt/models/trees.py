@@ -215,6 +215,7 @@ class RandomForest(_TreeLearner):
 
     n_trees: int = 100
     max_depth: int = 10
+    max_bins: int = 32
 
     def _fit(self, train: DataFrame) -> TreeModel:
         return self._grow(RandomForestRegressor, train, numTrees=self.n_trees, featureSubsetStrategy="all")
