@@ -1,6 +1,8 @@
 """What the corpus operators share on the Spark side: row keys, written stages and an even join."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.workspace import materialize, session_setting
@@ -9,8 +11,6 @@ from forecourt.workspace import materialize, session_setting
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 512
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def whole_text(column: str = "text") -> Column:
     """The column as valid UTF-8, and empty instead of null."""
@@ -27,9 +27,14 @@ def is_held_out(folds: int, fold: int = 2) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark deletes a write's shuffle files as soon as the write is complete."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark release the shuffle files that produced them."""
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+    """Write ``rows`` to the shared folder, leaving no shuffle files behind."""
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows, label)
 
 

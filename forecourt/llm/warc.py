@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.tables import join_salted
+from forecourt.llm.tables import join_salted, releasing_shuffles
 
 BLANK_LINE = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -108,7 +108,8 @@ class Archive:
         parts.drop("payload").write.parquet(f"{self.path}/headers")
         payloads = parts.groupBy("address", "payload")
         payloads = payloads.agg(F.min("record_no").alias("first_no"), F.count("*").alias("demand"))
-        payloads.write.option("compression", "zstd").parquet(f"{self.path}/payloads")
+        with releasing_shuffles(self.spark):
+            payloads.write.option("compression", "zstd").parquet(f"{self.path}/payloads")
         if not self.payloads().groupBy("address").count().where("count > 1").isEmpty():
             raise ValueError(f"different payloads in {self.path} have the same SHA-256")
         return self
