@@ -201,10 +201,9 @@ def _similar_paragraphs(paragraphs: DataFrame, rules: PassageRules) -> DataFrame
     """The components of distinct paragraphs. Copies collapse first, and only colliding ones are compared."""
     bands, _ = tune_bands(rules.similarity, rules.recall, rules.max_hashes)
     keys = F.array(*(F.min(F.col("bands")[band]) for band in range(bands)))
-    signatures = paragraphs.groupBy("node").agg(keys.alias("bands"), F.count("*").alias("demand"))
-    signatures = staged(signatures, "signatures")
+    signatures = staged(paragraphs.groupBy("node").agg(keys.alias("bands")), "signatures")
     members = colliding(signatures.selectExpr("explode(bands) AS bucket", "node"))
-    wanted = staged(signatures.drop("bands").join(members, "node", "left_semi"), "wanted")
-    texts = join_salted(paragraphs.select("node", "row", "paragraph"), wanted, "node", "row")
-    texts = staged(texts.select("node", "paragraph").dropDuplicates(["node"]), "paragraphs")
+    # The join reuses the partitions in which copies were collapsed, so the texts are shuffled only once.
+    texts = paragraphs.select("node", "paragraph").dropDuplicates(["node"])
+    texts = staged(texts.join(members.select("node").distinct(), "node"), "paragraphs")
     return connect(members, rules.group_by_jaccard, rules.chunk_rows, texts)
