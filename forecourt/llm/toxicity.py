@@ -32,6 +32,8 @@ from forecourt.llm.words import (
 MAX_TERMS = 8192
 # A term is telling if so many toxic texts use it so often, and those are this share of all its uses.
 MIN_TOXIC_TEXTS, MIN_TOXIC_USES, MIN_PRECISION = 3, 8, 0.6
+# Its toxic uses must also exceed what chance would give by so many standard deviations.
+MIN_DEVIATIONS = 5.4
 # One text's uses of a term count up to this many.
 USES_PER_TEXT = 4
 # A toxic text stops asking for lexicon entries once it holds this many.
@@ -109,7 +111,9 @@ def _without_copies(rows: DataFrame, most: int) -> DataFrame:
     return rows.join(F.broadcast(kept), row_key() == kept.row, "left_semi")
 
 
-def _telling_terms(rows: DataFrame, toxic: Callable[[pa.RecordBatch, Terms], np.ndarray]) -> np.ndarray:
+def _telling_terms(
+    rows: DataFrame, toxic: Callable[[pa.RecordBatch, Terms], np.ndarray], chance: float = 0.0
+) -> np.ndarray:
     """The hashes of the terms that go with the labels that ``toxic`` gives, the most telling first."""
 
     def count(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -125,18 +129,19 @@ def _telling_terms(rows: DataFrame, toxic: Callable[[pa.RecordBatch, Terms], np.
         .groupBy("key")
         .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic_texts", "toxic", "uses")))
         .where(f"toxic_texts >= {MIN_TOXIC_TEXTS} AND toxic >= greatest({MIN_TOXIC_USES}, {MIN_PRECISION} * uses)")
+        .where(f"toxic >= {chance}D * uses + {MIN_DEVIATIONS} * sqrt({chance * (1 - chance)}D * uses)")
         .orderBy(F.expr("toxic * pow(toxic / uses, 4)").desc(), "key")
         .limit(MAX_TERMS)
     )
     return telling.toArrow()["key"].to_numpy().view(np.uint64)
 
 
-def _adapt_voters(labelled: DataFrame) -> Voters:
+def _adapt_voters(labelled: DataFrame, toxic_share: float) -> Voters:
     """Mine telling words and stems, and strike the listed words that mostly clean texts use.
 
     A term is kept only if it marks toxic texts that better ones leave in doubt.
     """
-    ranked = _telling_terms(labelled, lambda batch, _: batch["toxic"].to_numpy())
+    ranked = _telling_terms(labelled, lambda batch, _: batch["toxic"].to_numpy(), toxic_share)
     listed = word_hashes(" ".join(WORD_LISTS.values()))
     candidates = KeySet(np.concatenate([ranked, listed]))
     held = _per_text(lambda terms: _as_lists(len(terms.texts), *terms.among(candidates)), "array<int>")
@@ -188,8 +193,9 @@ def fit_toxicity(
     else:
         labels = labels.selectExpr("doc_id", "int(toxic) AS toxic").dropna().groupBy("doc_id")
         labels = labels.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-        rows = rows.join(F.broadcast(staged(labels, "labels")), "doc_id", "left")
-        voters = _adapt_voters(_without_copies(rows.where("toxic IS NOT NULL"), max_labelled))
+        labels = staged(labels, "labels")
+        rows, toxic_share = rows.join(F.broadcast(labels), "doc_id", "left"), labels.agg(F.avg("toxic")).first()[0]
+        voters = _adapt_voters(_without_copies(rows.where("toxic IS NOT NULL"), max_labelled), toxic_share or 0.0)
 
     bits = 1 << np.arange(len(VOTERS))
     ballot = _per_text(lambda terms: voters.vote(terms) @ bits, "long")
