@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from forecourt.llm.bm25 import Bm25Index
-from forecourt.llm.tables import staged, whole_text
+from forecourt.llm.tables import row_key, staged, whole_text
 from forecourt.llm.words import Words, in_slices, run_hashes
 from forecourt.operators.ranks import running_sums
 from forecourt.operators.reshape import union_all
@@ -129,7 +129,7 @@ def flag_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows of ``docs`` that hold none of ``items``, unchanged."""
-    flagged = flag_leaks(docs.select(F.struct("*").alias("row"), "text"), items, rules)
+    flagged = flag_leaks(docs.select(F.struct("*").alias("row"), "doc_id", "text"), items, rules)
     return flagged.where(F.size("leaks") == 0).select("row.*")
 
 

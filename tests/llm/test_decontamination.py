@@ -82,3 +82,13 @@ def test_clean_rows_stay_unchanged_and_tables_may_be_empty(documents, table):
     assert kept.columns == clean.columns and tuples(kept) == tuples(clean)
     assert drop_contaminated(clean, table(ITEMS)).count() == len(ODD_DOCUMENTS)
     assert drop_contaminated(documents(), items).count() == 0
+
+
+def test_every_index_of_a_large_benchmark_is_searched(documents, table):
+    items = table(ITEMS, *((number, text(number, 40), None) for number in range(3)))
+    leaking = [(number, text(number, 40)) for number in range(3)] + [(None, f"{text(2, 40)} {text(0, 40)}")] * 2
+    docs, one_item_each = documents(*ODD_DOCUMENTS, *leaking), LeakRules(index_bytes=300)
+    flagged = flag_leaks(docs, items, one_item_each).where("size(leaks) > 0").select("doc_id", "leaks.item_id")
+    found = Counter((doc_id, *leaked) for doc_id, leaked in flagged.collect())
+    assert found == {(0, 0): 1, (1, 1): 1, (2, 2): 1, (None, 0, 2): 2}
+    assert tuples(drop_contaminated(docs, items, one_item_each)) == tuples(documents(*ODD_DOCUMENTS))
