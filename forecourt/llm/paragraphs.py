@@ -3,7 +3,8 @@
 Paragraphs (lines) whose signatures collide in a band are compared by their exact Jaccard similarity, and the
 links are closed into clusters. A passage may also be pasted into the middle of a paragraph, or be spread over
 several short ones. For those, each sliding window contributes its excerpt of minimum hash, and equal excerpts
-form clusters too. A cluster stays in the document with the least id and is cut out of all others.
+form clusters too. A cluster stays in the document with the least id and is cut out of all others, together
+with the words around it that are the same in both.
 
 Words are runs of non-white space with A to Z lower-cased. Shingles and passages are compared by 64-bit hashes.
 """
@@ -19,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.fringes import fringed_ends, grown_spans
 from forecourt.llm.linking import colliding, connect, unite
 from forecourt.llm.spans import let, reach, replace_spans
-from forecourt.llm.tables import join_salted, row_key, staged, whole_text
+from forecourt.llm.tables import join_salted, releasing_shuffles, row_key, staged, whole_text
 from forecourt.llm.words import Words, mix, offsets_of, ranges, run_hashes, small_batches
 from forecourt.validation import InvalidArgument
 from forecourt.workspace import distil
@@ -69,9 +71,8 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 class PassageRules:
     """What is found: paragraphs of at least ``similarity``, and all verbatim repeats of ``sure_words`` words.
 
-    Nothing under ``min_words`` is ever cut. Of a repeat inside differing paragraphs, up to ``sure_words`` less
-    ``min_words`` words may stay at either end. Paragraphs right at ``similarity`` are found with chance
-    ``recall``, and closer ones more surely still.
+    Nothing under ``min_words`` is ever cut. Paragraphs right at ``similarity`` are found with chance ``recall``,
+    and closer ones more surely still.
     """
 
     shingle_words: int = 5
@@ -150,33 +151,49 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     stayed. Null and short texts are unchanged. Rows of one id count as one document, and repeats within a
     document stay. Null ids come after all others.
     """
-    key = f"_key_{uuid.uuid4().hex}"
-    cuts = distil(docs.sparkSession, lambda: _cuts(shared_passages(docs, rules)), "cuts").withColumnRenamed("row", key)
+    spark = docs.sparkSession
+
+    def ends_of_cuts() -> DataFrame:
+        cuts = distil(spark, lambda: _cuts(shared_passages(docs, rules)), "cuts")
+        return fringed_ends(docs, cuts, rules.sure_words - rules.min_words)
+
+    key, ends = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "ends"))
+    with releasing_shuffles(spark):
+        shared = distil(spark, ends_of_cuts, "ends").toDF(key, ends)
     return (
         docs.drop("removed")
         .withColumn(key, row_key())
-        .join(cuts.hint("shuffle_hash"), key, "left")
-        .withColumn("shares_passage", F.col("removed").isNotNull())
-        .withColumn("removed", F.coalesce("removed", F.array()))
+        .join(shared.hint("shuffle_hash"), key, "left")
+        .withColumn("removed", grown_spans(F.col(ends)))
+        .withColumn("shares_passage", F.col(ends).isNotNull())
         .withColumn("text", F.expr(replace_spans("make_valid_utf8(text)", "removed", "''")))
-        .drop(key)
+        .drop(key, ends)
     )
 
 
 def _cuts(passages: DataFrame) -> DataFrame:
-    """For each ``row`` with shared passages, those that are not kept, merged into the disjoint spans ``removed``."""
-    cuts = F.expr("sort_array(collect_set(IF(kept, NULL, struct(start, end))))").alias("cuts")
+    """The shared passages of each ``row`` that ``stay``, and those of each source merged into spans ``removed``."""
+    cuts = F.expr("sort_array(collect_set(IF(kept, NULL, struct(start, end, cluster))))").alias("cuts")
+    stay = F.expr("collect_set(IF(kept, struct(start, end, cluster), NULL))").alias("stay")
+    overlapping = "slice(cuts, first + 1, coalesce(get(openers, n + 1), size(cuts)) - first)"
+    span = let(
+        "named_struct('start', cuts[first].start, 'end', last.end, "
+        "'opener', cuts[first].cluster, 'closer', last.cluster)",
+        last=f"array_max(transform({overlapping}, cut -> named_struct('end', cut.end, 'cluster', cut.cluster)))",
+    )
     merged = let(
-        "transform(openers, (first, n) -> named_struct("
-        "'start', cuts[first].start, 'end', reached[coalesce(get(openers, n + 1), size(cuts))]))",
+        f"transform(openers, (first, n) -> {span})",
         reached=reach("cuts"),
         openers="filter(transform(cuts, (cut, n) -> n), n -> n = 0 OR cuts[n].start > reached[n])",
     )
-    return passages.groupBy("row").agg(cuts).selectExpr("row", f"{merged} AS removed")
+    return passages.groupBy("row", "source").agg(cuts, stay).selectExpr("row", f"{merged} AS removed", "stay")
 
 
 def shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """Each occurrence of a shared passage: ``doc_id``, ``row``, ``start``, ``end``, ``cluster``, ``kept``."""
+    """Each occurrence of a shared passage: ``doc_id``, ``row``, ``start``, ``end`` and ``cluster``.
+
+    ``source`` is the id of the document in which the cluster is ``kept``.
+    """
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
     passages = docs.select(ids, row_key().alias("row"), whole_text()).mapInArrow(rules.passages, _PASSAGES)
     passages = staged(passages, "passages")
@@ -193,7 +210,8 @@ def shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Da
     members = staged(members.selectExpr("node", "root", "first", "copies AS demand"), "clusters")
     found = join_salted(passages.drop("bands", "paragraph"), members, "node", "row")
     return found.selectExpr(
-        f"nullif(doc_id, {_LAST_ID}) AS doc_id", "row", "start", "end", "root AS cluster", "doc_id = first AS kept"
+        *(f"nullif(doc_id, {_LAST_ID}) AS doc_id", "row", "start", "end"),
+        *("root AS cluster", "first AS source", "doc_id = first AS kept"),
     )
 
 

@@ -68,7 +68,14 @@ def test_clusters_are_the_components_of_exact_similarity(documents):
 
 def test_pasted_passages_and_odd_rows(documents):
     passage, paragraph, own = prose(10, 120), text(11, 60), text(12, 60)
-    in_short_lines = "\n".join(" ".join(passage[first : first + 8]) for first in range(0, 120, 8))
+
+    def part(first: int, count: int) -> str:
+        return " ".join(passage[first : first + count]).replace("ba", "BA")
+
+    def own_words(number: int) -> str:
+        return " ".join(f"own{number}-{place}" for place in range(30))
+
+    in_short_lines = "\n".join(part(first, 8) for first in range(0, 120, 8))
     untouched = [
         *ODD_DOCUMENTS,
         (1, f"{text(1, 200)} {' '.join(passage)} {text(2, 200)}\n{paragraph}"),
@@ -80,6 +87,7 @@ def test_pasted_passages_and_odd_rows(documents):
         (2, f"😀 {text(3, 200)} {' '.join(passage)} {text(4, 200)}"),
         (3, in_short_lines),
         (4, f"﻿😀 first\n{paragraph} extra\n﻿last"),
+        *((20 + n, f"é{n} {part(n, 50)} {own_words(n)} {part(n + 25, 51)} é{n}") for n in range(40)),
         *((doc_id, paragraph) for doc_id in range(100, 1300)),
     ]
     result = remove_repeats(documents(*untouched, *rows)).select("doc_id", "text", "removed", "shares_passage")
@@ -87,8 +95,8 @@ def test_pasted_passages_and_odd_rows(documents):
     assert Counter(row[:2] for row in result if not row.removed) == Counter(untouched)
     assert [row.doc_id for row in result if row.shares_passage and not row.removed] == [1]
     left = {row.doc_id: row.text for row in result}
-    assert left[2].startswith(f"😀 {text(3, 200)}") and left[2].endswith(text(4, 200))
-    assert len(left[2].split()) <= 401 + 2 * 18 and len(left[3].split()) <= 2 * 18
+    assert left[2] == f"😀 {text(3, 200)}  {text(4, 200)}" and left[3] == ""
+    assert [left[20 + n] for n in range(40)] == [f"é{n}  {own_words(n)}  é{n}" for n in range(40)]
     assert left[4] == "﻿😀 first\n\n﻿last"
     assert {left[doc_id] for doc_id in range(100, 1300)} == {""}
 
