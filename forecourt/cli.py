@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 from types import ModuleType
 
@@ -31,7 +32,7 @@ from forecourt.session import build_session
 from forecourt.sources.files import require_unused
 from forecourt.streaming import jobs as streams
 from forecourt.validation import InvalidArgument
-from forecourt.workspace import store
+from forecourt.workspace import scratch, store
 
 _MODULES = (
     intake,
@@ -94,16 +95,21 @@ def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentP
 
 
 def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
-    """Run one of the jobs in ``modules`` and print the first rows of its result."""
+    """Run one of the jobs in ``modules`` and print the first rows of its result.
+
+    The job's intermediate tables are deleted when it ends, unless its outputs lie among them for want of a folder.
+    """
     options = vars(build_parser(modules).parse_args(arguments))
     job, data_dir, result_dir = all_jobs(modules)[options.pop("job")], options.pop("data"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = build_session(settings=dict(options.pop("conf")))
+    outputs_lack_folder = "output_dir" in options and not options["output_dir"]
     try:
         if result_dir:
             require_unused(spark, result_dir)
-        result = job(spark, data_dir, **options)
+        with nullcontext() if outputs_lack_folder else scratch(spark):
+            result = job(spark, data_dir, **options)
+            (store(result, result_dir) if result_dir else result).show(truncate=40)
     except (InvalidArgument, FileExistsError, FileNotFoundError) as mistake:
         raise SystemExit(f"forecourt: {mistake}") from mistake
-    (store(result, result_dir) if result_dir else result).show(truncate=40)

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from forecourt import cli, workspace
-from forecourt.plans import intake
+from forecourt.plans import exploration, intake
 from forecourt.sources.csv_files import read_csv, read_splits, require_same_headers, write_splits
-from forecourt.sources.files import exists
+from forecourt.sources.files import exists, glob
 from forecourt.sources.records import UNEXPECTED_HEADER
 from forecourt.sources.stored import UpsertTable
 from forecourt.sources.tables import LISTING_COLUMNS, read_listings
@@ -161,6 +161,17 @@ def test_command_line_runs_a_job(tmp_path, capsys):
     assert pd.read_parquet(f"{folder}/result").mileage.tolist() == [16000]
 
 
+def test_command_line_leaves_no_intermediate_tables(spark, tmp_path):
+    folder = write_table(tmp_path, "listings", [{**TYPICAL, "listing_id": key, "price": key} for key in (1, 2)])
+    tables = f"{workspace.shared_folder(spark)}/forecourt-*/*"
+    before = glob(spark, tables)
+    cli.main(["advert_ranks", "--data", folder, "--result", f"{folder}/result"])
+    assert glob(spark, tables) == before
+    assert set(pd.read_parquet(f"{folder}/result").listing_id) == {1, 2}
+    exploration.advert_ranks(spark, folder)
+    assert glob(spark, tables) != before
+
+
 @pytest.mark.usefixtures("spark")
 def test_command_line_reports_a_mistake_before_any_work(tmp_path):
     with pytest.raises(SystemExit, match="unknown recipe 'quick'"):
