@@ -1,15 +1,15 @@
 """A class-based bigram language model (Brown et al., 1992), with classes found by the exchange algorithm.
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token. Frequent words
-are clustered one by one. Every other word is too rare for its neighbours to say much, so it shares a symbol, and
-with it a class, with the rare words that end like it. Each word keeps its own count, under a 64-bit key.
+Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token. All words with
+``MIN_FREQUENT_USES`` are clustered one by one, however many they are. Every other word is too rare for its neighbours
+to say much, so it shares a symbol, and with it a class, with the rare words that end like it. Each word keeps its own
+count, under a 64-bit key.
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import array_of, double_literal
-from forecourt.llm.tables import staged, whole_text
+from forecourt.llm.tables import row_key, staged, whole_text
+from forecourt.llm.word_bigrams import BigramTable, count_bigrams, entropy_terms
 from forecourt.llm.words import KeySet, Words, mix, offsets_of, small_batches, summed_by_key
+from forecourt.operators.ranks import positions
 
 # Symbols are numbered: first the endings, then the end token, then the frequent words.
 ENDINGS = 512
@@ -40,12 +42,48 @@ def _keyed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, words.hashes() // ENDINGS * ENDINGS + endings
 
 
-def _bigrams(words: Words, keys: np.ndarray, frequent: KeySet) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol before each token and its own. A text starts as if after an end token."""
-    places = frequent.find(keys)
-    symbols = np.where(places < 0, (keys & (ENDINGS - 1)).view(np.int64), END + 1 + places)
-    symbols = np.insert(symbols, words.firsts[1:], END)
-    return np.roll(symbols, 1), symbols
+@dataclass(frozen=True)
+class _Lexicon:
+    """The ``symbols`` of the ``common`` words, which travel to the tasks. It is ``whole`` with all frequent words."""
+
+    common: KeySet
+    symbols: np.ndarray
+    whole: bool
+
+    def texts(self, docs: DataFrame, frequent: DataFrame) -> DataFrame:
+        """``doc_id``, ``text`` and, unless the lexicon is whole, the ``further`` frequent words of each text."""
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+        if self.whole:
+            return texts
+        texts = texts.withColumn("row", row_key())
+        found = texts.mapInArrow(self._missing, "row long, key long").join(frequent.hint("shuffle_hash"), "key")
+        found = found.groupBy("row").agg(F.collect_set(F.struct("key", "symbol")).alias("further"))
+        return texts.join(found, "row", "left").drop("row")
+
+    def _missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words, keys = _keyed_words(batch["text"])
+            missing = self.common.find(keys) < 0
+            rows = batch["row"].take(words.owners()[missing])
+            yield pa.record_batch({"row": rows, "key": keys[missing].view(np.int64)})
+
+    def bigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words, keys = _keyed_words(batch["text"])
+        return self.bigrams_at(batch, words, keys, self.common.find(keys))
+
+    def bigrams_at(
+        self, batch: pa.RecordBatch, words: Words, keys: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol before each token and its own. A text starts as if after an end token."""
+        symbols = (keys & (ENDINGS - 1)).view(np.int64)
+        symbols[places >= 0] = self.symbols[places[places >= 0]]
+        if "further" in batch.column_names:
+            joined, numbers = (field.to_numpy() for field in batch["further"].flatten().flatten())
+            joined, firsts = np.unique(joined.view(np.uint64), return_index=True)
+            places = KeySet(joined).find(keys)
+            symbols[places >= 0] = numbers[firsts][places[places >= 0]]
+        symbols = np.insert(symbols, words.firsts[1:], END)
+        return np.roll(symbols, 1), symbols
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,20 +91,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return summed_by_key({"key": keys, "n": counts} for keys, counts in counted)
 
 
-def _count_bigrams(frequent: KeySet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = END + 1 + len(frequent.keys)
-    counts = np.zeros(width * width, np.int64)
-    for batch in small_batches(batches):
-        previous, symbols = _bigrams(*_keyed_words(batch["text"]), frequent)
-        np.add.at(counts, previous * width + symbols, 1)
-    cells = np.flatnonzero(counts)
-    yield from pa.table({"cell": cells.astype(np.int32), "n": counts[cells]}).to_batches(1 << 16)
-
-
-def _entropy_terms(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
 def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
     membership = np.eye(classes)[class_of]
     return membership.T @ bigrams @ membership
@@ -100,10 +124,10 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int, alone: int) -> np.n
                 sizes[target] += sign * counts[symbol]
 
             join(own, -1)
-            terms = _entropy_terms(pairs)
-            changes = _entropy_terms(pairs + onward) - terms + _entropy_terms(pairs.T + inward) - terms.T
-            np.fill_diagonal(changes, _entropy_terms(pairs.diagonal() + onward + inward + loops) - terms.diagonal())
-            gains = changes.sum(axis=1) - 2 * (_entropy_terms(sizes + counts[symbol]) - _entropy_terms(sizes))
+            terms = entropy_terms(pairs)
+            changes = entropy_terms(pairs + onward) - terms + entropy_terms(pairs.T + inward) - terms.T
+            np.fill_diagonal(changes, entropy_terms(pairs.diagonal() + onward + inward + loops) - terms.diagonal())
+            gains = changes.sum(axis=1) - 2 * (entropy_terms(sizes + counts[symbol]) - entropy_terms(sizes))
             class_of[symbol] = 1 + gains[1:].argmax()
             join(class_of[symbol], 1)
         if (class_of == before).all():
@@ -113,10 +137,9 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int, alone: int) -> np.n
 
 @dataclass(frozen=True)
 class _LocalModel:
-    """The bounded part of a model, which travels to the tasks. Probabilities are in log10."""
+    """The part of a model that travels to the tasks. Probabilities are in log10."""
 
-    frequent: KeySet
-    common: KeySet
+    lexicon: _Lexicon
     common_counts: np.ndarray
     texts: int
     class_of: np.ndarray
@@ -128,8 +151,8 @@ class _LocalModel:
         weights, smoothed = (np.append(np.log10(self.common_counts + extra), 0) for extra in (0, 1))
         for batch in small_batches(batches):
             words, keys = _keyed_words(batch["text"])
-            previous, symbols = _bigrams(words, keys, self.frequent)
-            places, owners, tokens = self.common.find(keys), words.owners(), words.counts() + 1
+            places, owners, tokens = self.lexicon.common.find(keys), words.owners(), words.counts() + 1
+            previous, symbols = self.lexicon.bigrams_at(batch, words, keys, places)
             steps = self.steps[self.class_of[previous], self.class_of[symbols]]
             steps = np.add.reduceat(steps, offsets_of(tokens)[:-1])
             rare = np.bincount(owners[places < 0], minlength=len(batch))
@@ -147,17 +170,22 @@ class _LocalModel:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``counts`` has every training word. ``unseen`` is the weight of each ending's one unknown word."""
+    """``counts`` has every training word, and ``frequent`` the symbols of those with a class of their own.
+
+    ``unseen`` is the weight of each ending's one unknown word.
+    """
 
     counts: DataFrame
+    frequent: DataFrame
     tokens: int
     distinct_tokens: int
     unseen: np.ndarray
     local: _LocalModel
 
     def classes_of(self, words: Sequence[str]) -> list[int]:
-        _, symbols = _bigrams(*_keyed_words(pa.array([" ".join(words)])), self.local.frequent)
-        return self.local.class_of[symbols[:-1]].tolist()
+        keys = _keyed_words(pa.array([" ".join(words)]))[1].view(np.int64).tolist()
+        symbols = dict(self.frequent.where(F.col("key").isin(keys)).select("key", "symbol").collect())
+        return [int(self.local.class_of[symbols.get(key, key % ENDINGS)]) for key in keys]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` of every row.
@@ -165,8 +193,7 @@ class ClassModel:
         ``score`` is the text's log10 probability, and ``base_score`` that under an add-one unigram model. A null
         or blank text is one end token. Rows with null or repeated ids are scored like any other.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        partly = texts.mapInArrow(self.local.score, _PARTLY_SCORED)
+        partly = self.local.lexicon.texts(docs, self.frequent).mapInArrow(self.local.score, _PARTLY_SCORED)
         partly = staged(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
 
         # Common words were looked up in the tasks, so no word of the training texts is busy in this join.
@@ -184,13 +211,24 @@ class ClassModel:
         ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _first_classes(bigrams: BigramTable, frequent: DataFrame, classes: int, seed_words: int, sweeps: int) -> np.ndarray:
+    """Where the passes start: the classes of the ``seed_words`` busiest words, and for the others their ending's."""
+    endings = frequent.orderBy("symbol").select(F.pmod("key", ENDINGS).cast("short")).toArrow()[0].to_numpy()
+    seeds = frequent.orderBy(F.desc("n"), "symbol").limit(seed_words).toArrow()["symbol"].to_numpy()
+    groups = END + 1 + len(seeds)
+    group_of = np.concatenate([np.arange(END + 1, dtype=np.int16), endings]).astype(np.min_scalar_type(groups))
+    group_of[np.sort(seeds)] = np.arange(END + 1, groups)
+    return exchange(bigrams.between(group_of, groups), classes, sweeps, END)[group_of]
+
+
 def fit_class_model(
-    docs: DataFrame, classes: int = 64, frequent_words: int = 2048, common_words: int = 1 << 20, sweeps: int = 6
+    docs: DataFrame, classes: int = 64, seed_words: int = 2048, common_words: int = 1 << 20, sweeps: int = 6
 ) -> ClassModel:
     """Count every word and bigram of ``docs``, repeated rows included. An empty table knows no token.
 
-    Only bounded summaries are collected: the bigram counts of the symbols, and the counts of at most
-    ``common_words`` words. The latter only spare a join, and the counts of all others stay in a table.
+    Word and bigram counts stay in tables. ``seed_words`` only sets where the exchange of all frequent words starts.
+    At most ``common_words`` words are sent along with their counts and symbols, which only spares joins. Beyond
+    that, each frequent word's class is collected.
     """
     texts, total = docs.select(whole_text()), F.sum("n").alias("n")
     counts = staged(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(total), "word-counts")
@@ -198,26 +236,29 @@ def fit_class_model(
     ending, binary_digits, types = np.array(census, np.int64).reshape(-1, 3).T
 
     digits = next(digits for digits in range(64) if types[binary_digits > digits].sum() <= common_words)
-    common = counts.where(F.col("n") >= 2**digits).toArrow()
-    keys, uses = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    frequent = KeySet(keys[np.lexsort((keys, -uses))[: min(frequent_words, (uses >= MIN_FREQUENT_USES).sum())]])
-
-    width = END + 1 + len(frequent.keys)
-    cells = texts.mapInArrow(partial(_count_bigrams, frequent), "cell int, n long").groupBy("cell").agg(total)
-    bigrams = np.zeros((width, width))
-    for batch in cells.toArrow().to_batches():
-        bigrams.flat[batch["cell"].to_numpy()] = batch["n"].to_numpy()
-    class_of = exchange(bigrams, classes, sweeps, END)
+    # Frequent words are numbered in the unsigned order of their keys.
+    frequent = positions(counts.where(F.col("n") >= MIN_FREQUENT_USES), [F.col("key").bitwiseXOR(-(2**63))])
+    frequent = staged(frequent.selectExpr("key", "n", f"bigint(position) + {END + 1} AS symbol"), "frequent-words")
+    is_common = F.col("n") >= 2**digits
+    common = counts.where(is_common).join(frequent.where(is_common).drop("n").hint("shuffle_hash"), "key", "left")
+    common = common.selectExpr("key", "n", f"int(coalesce(symbol, pmod(key, {ENDINGS})))").toArrow()
+    keys, uses, symbols = (column.to_numpy() for column in common.columns)
+    order, width = np.argsort(keys.view(np.uint64)), END + 1 + frequent.count()
+    lexicon = _Lexicon(KeySet(keys.view(np.uint64)), symbols[order], END + 1 + (symbols > END).sum() == width)
+
+    words = counts.agg(total).first().n or 0
+    bigrams = count_bigrams(lexicon.texts(docs, frequent), lexicon.bigrams, width, words)
+    class_of = _first_classes(bigrams, frequent, classes, seed_words, sweeps)
+    class_of, pairs = bigrams.exchange(class_of, classes, sweeps, END)
 
     # As in Good-Turing estimates, new words are as likely as those that were seen once.
     unseen = np.bincount(ending, types * (binary_digits == 1), ENDINGS) + 1.0
-    pairs = class_bigrams(bigrams, class_of, classes)
     sizes = pairs.sum(axis=1)
     emitted = sizes + np.bincount(class_of[: END + 1], np.append(unseen, 1), classes)
     transitions = (pairs + TRANSITION_PRIOR * emitted / emitted.sum()) / (sizes[:, None] + TRANSITION_PRIOR)
     emitted[class_of[END]] = 1
     steps = np.log10(np.where(emitted > 0, transitions, 1) / np.maximum(emitted, 1))
 
-    ends = int(bigrams[END].sum())
-    local = _LocalModel(frequent, KeySet(keys), uses[np.argsort(keys)], ends, class_of, steps)
-    return ClassModel(counts, int(sizes.sum()), int(types.sum()) + (ends > 0), unseen, local)
+    ends = int(sizes[class_of[END]])
+    local = _LocalModel(lexicon, uses[order], ends, class_of, steps)
+    return ClassModel(counts, frequent, int(sizes.sum()), int(types.sum()) + (ends > 0), unseen, local)

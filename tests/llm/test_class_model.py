@@ -73,6 +73,30 @@ def test_odd_rows_score_alike_whether_counts_are_joined_or_sent_along(documents)
     np.testing.assert_allclose(*(sorted(result.score) for result in results))
 
 
+@pytest.mark.parametrize("common_words", [100, 10**6])
+def test_every_word_with_enough_uses_is_classed_by_its_neighbours(documents, common_words):
+    # All 3,000 made-up words end alike, so only their neighbours tell nouns from verbs.
+    nouns, verbs = ([f"{kind}{n}xx" for n in range(1500)] for kind in ("noun", "verb"))
+    rows = [(n, f"the {nouns[n % 1500]} will {verbs[(n + n // 1500) % 1500]}") for n in range(8 * 1500)]
+    model = fit_class_model(documents(*rows), classes=8, common_words=common_words)
+    assert set(model.classes_of(nouns)).isdisjoint(model.classes_of(verbs))
+    scores = frame(model.score(documents(*rows[:1500])), "doc_id")
+    np.testing.assert_allclose(scores.score, math.log10(1 / 1500**2), atol=0.2)
+
+
+def test_passes_over_the_table_end_where_no_single_move_helps(documents):
+    words = [f"w{number}" for number in np.random.default_rng(1).zipf(1.3, 3000) % 14]
+    model = fit_class_model(documents((1, " ".join(words))), classes=4, seed_words=2, sweeps=50)
+    found = dict(zip(sorted(set(words)), model.classes_of(sorted(set(words)))))
+
+    def likelihood(class_of: dict) -> float:
+        chain = [0, *map(class_of.get, words), 0]
+        pairs, sizes = Counter(zip(chain, chain[1:])), Counter(chain[1:])
+        return sum(n * math.log(n) for n in pairs.values()) - 2 * sum(n * math.log(n) for n in sizes.values())
+
+    assert max(likelihood(found | {word: other}) for word in found for other in (1, 2, 3)) <= likelihood(found) + 1e-6
+
+
 def test_empty_tables(documents):
     model = fit_class_model(documents())
     scores = frame(model.score(documents((1, "two words"), (2, None))), "doc_id")
