@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to token ids that have their places in packed training sequences.
 
 Each stage reads all that the one before it kept, from a Parquet table in the shared folder. Rows with null ids or
 texts pass through like any other; null and blank texts are near duplicates of each other, so one of them stays.
@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return jobs.packing_plan(docs)
+    """Give each piece of each document its ``ids`` and its place in a sequence, ready for ``packing.assemble``."""
+    return jobs.packing_plan(docs, keep_ids=True)
 
 
 STAGES = [

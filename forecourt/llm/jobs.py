@@ -46,11 +46,15 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
     return fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS)))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum of its ids. The folder defaults to ``TOKENIZER_DIR``."""
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum of its ids and, if wanted, the ``ids`` themselves.
+
+    The folder defaults to ``TOKENIZER_DIR``.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(docs, tokenizer_file, END_ID, by_words=True)
-    return packing.place(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
+    return packing.place(pieces if keep_ids else pieces.drop("ids"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = 8, output_dir: str | None = None) -> DataFrame:

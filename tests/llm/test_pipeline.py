@@ -1,9 +1,14 @@
 """Every stage of the corpus pipeline takes effect, and leaves clean documents alone."""
 
+import os
+
+import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from forecourt.llm import jobs, packing
 from forecourt.llm.tables import staged
 from tests.llm.corpus import ODD_DOCUMENTS, text
 from tests.support import tuples
@@ -36,3 +41,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, documents, folder):
 def test_an_empty_corpus_runs_through(spark, documents, folder):
     documents().write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_sequences_can_be_assembled_from_the_last_stage_alone(spark, documents, folder):
+    content, (_, pack) = f"{text(1, 50)} [EMAIL]", corpus_pipeline.STAGES[-1]
+    (sequence,) = packing.assemble(pack(spark, documents((1, content)), folder)).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    expected = [*tokenizer.encode(content, add_special_tokens=False).ids, jobs.END_ID]
+    assert np.frombuffer(sequence.ids, "<u4")[: sequence.tokens].tolist() == expected
