@@ -4,7 +4,7 @@ Paragraphs (lines) whose signatures collide in a band are compared by their exac
 links are closed into clusters. A passage may also be pasted into the middle of a paragraph, or be spread over
 several short ones. For those, each sliding window contributes its excerpt of minimum hash, and equal excerpts
 form clusters too. A cluster stays in the document with the least id and is cut out of all others, together
-with the words around it that are the same in both.
+with the words around it that are the same in both. Consecutive short lines count as one paragraph.
 
 Words are runs of non-white space with A to Z lower-cased. Shingles and passages are compared by 64-bit hashes.
 """
@@ -104,6 +104,9 @@ class PassageRules:
         """First word, word count, hash, band keys and text of each paragraph that is long enough."""
         breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))), words.firsts)
         long = np.diff(breaks) >= self.min_words
+        # Only the breaks around long lines and between texts count, which joins consecutive short lines.
+        breaks = np.unique(np.concatenate([breaks[:-1][long], breaks[1:][long], words.firsts]))
+        long = np.diff(breaks) >= self.min_words
         firsts, counts = breaks[:-1][long], np.diff(breaks)[long]
         sizes = counts - self.shingle_words + 1
         shingles, offsets = run_hashes(hashes, self.shingle_words)[ranges(firsts, sizes)], offsets_of(sizes)[:-1]

@@ -101,5 +101,16 @@ def test_pasted_passages_and_odd_rows(documents):
     assert {left[doc_id] for doc_id in range(100, 1300)} == {""}
 
 
+def test_short_lines_are_compared_together(documents):
+    def in_lines(words: list[str], width: int) -> str:
+        return "\n".join(" ".join(words[first : first + width]) for first in range(0, len(words), width))
+
+    verse, note = prose(1, 88), prose(2, 36)
+    edited = in_lines([*verse[:44], "other", *verse[45:]], 7)
+    kept = [(1, in_lines(verse, 8)), (2, in_lines(note, 12))]
+    result = remove_repeats(documents(*kept, (3, f"{text(3, 40)}\n{edited}"), (4, in_lines(note, 12))))
+    assert dict(result.select("doc_id", "text").collect()) == dict(kept) | {3: f"{text(3, 40)}\n", 4: ""}
+
+
 def test_empty_table(documents):
     assert remove_repeats(documents()).count() == 0
