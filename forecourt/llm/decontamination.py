@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from forecourt.llm.bm25 import Bm25Index
 from forecourt.llm.tables import row_key, staged, whole_text
-from forecourt.llm.words import Words, in_slices, run_hashes
+from forecourt.llm.words import KeySet, Words, in_slices, offsets_of, run_hashes
 from forecourt.operators.ranks import running_sums
 from forecourt.operators.reshape import union_all
 
@@ -32,6 +32,9 @@ class LeakRules:
     together, or ``min_question_overlap`` of the question's. It takes ``min_terms`` shared terms, or all of a
     shorter item. An item without a single term matches nothing.
 
+    A part of an item is a leak too, however long the item: a segment that scores ``sure_bm25``, or any
+    ``sure_words`` consecutive words.
+
     One index covers ``index_bytes`` of items, plus one item at most. Larger benchmarks get several.
     """
 
@@ -42,6 +45,8 @@ class LeakRules:
     min_question_overlap: float = 0.8
     min_terms: int = 6
     index_bytes: int = 8 << 20
+    sure_bm25: float = 0.8
+    sure_words: int = 25
 
 
 class _ItemIndex:
@@ -56,6 +61,11 @@ class _ItemIndex:
                 segments += np.array_split(terms, count)
                 self.item_of += [item] * count
         self.bm25 = Bm25Index(segments) if segments else None
+        if segments:
+            runs = [run_hashes(np.concatenate(self._words_of(item)), rules.sure_words) for item in range(len(items))]
+            hashes, holders = np.concatenate(runs), np.repeat(np.arange(len(runs)), list(map(len, runs)))
+            self.runs, self.holders = KeySet(hashes), holders[np.argsort(hashes)].astype(np.int32)
+            self.first_holder = offsets_of(np.unique(hashes, return_counts=True)[1]).astype(np.int32)
 
     def column(self) -> Column:
         def on_batch(texts: pa.Array) -> pa.Array:
@@ -69,14 +79,20 @@ class _ItemIndex:
     def _leaks(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words.normalised(texts)
         hashes, best = words.hashes(), [{} for _ in range(len(texts))]
+
+        def judge(text: int, start: int, item: int, score: float, sure: bool) -> None:
+            margin = sum(map(len, self._words_of(item)))
+            end = min(start + 2 * self.rules.segment_terms + margin, words.firsts[text + 1])
+            if overlaps := self._verify(item, hashes[max(start - margin, words.firsts[text]) : end], sure):
+                best[text][item] = max(best[text].get(item, ()), (sum(overlaps), score, *overlaps))
+
         for text, start, terms in self._passages(words, hashes):
             for segment, score in self.bm25.search(terms, self.rules.min_bm25):
-                item = self.item_of[segment]
-                margin = sum(map(len, self._words_of(item)))
-                end = min(start + 2 * self.rules.segment_terms + margin, words.firsts[text + 1])
-                overlaps = self._verify(item, hashes[max(start - margin, words.firsts[text]) : end])
-                if overlaps:
-                    best[text][item] = max(best[text].get(item, ()), (sum(overlaps), score, *overlaps))
+                judge(text, start, self.item_of[segment], score, score >= self.rules.sure_bm25)
+        for text, start, item in self._long_runs(words, hashes):
+            if item not in best[text]:
+                passage = hashes[start : min(start + 2 * self.rules.segment_terms, words.firsts[text + 1])]
+                judge(text, start, item, self._best_score(item, passage), True)
         return [[(self.ids[item], *measures[1:]) for item, measures in found.items()] for found in best]
 
     def _passages(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
@@ -96,7 +112,22 @@ class _ItemIndex:
         for start, opener, size in zip(starts[promising], openers[promising], sizes[promising]):
             yield np.searchsorted(words.firsts, start, "right") - 1, start, terms[opener : opener + size].tolist()
 
-    def _verify(self, item: int, stretch: np.ndarray) -> list[float] | None:
+    def _long_runs(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, first word and item of each shared run of ``sure_words``. BM25 may miss one that spans two segments."""
+        runs = self.runs.find(run_hashes(hashes, self.rules.sure_words))
+        starts = np.flatnonzero(runs >= 0)
+        texts = np.searchsorted(words.firsts, starts, "right") - 1
+        whole = starts + self.rules.sure_words <= words.firsts[texts + 1]
+        for text, start, run in zip(texts[whole], starts[whole], runs[starts[whole]]):
+            for item in self.holders[self.first_holder[run] : self.first_holder[run + 1]].tolist():
+                yield text, start, item
+
+    def _best_score(self, item: int, passage: np.ndarray) -> float:
+        terms = np.unique(self.bm25.terms.find(run_hashes(passage, self.rules.term_words)))
+        scores = self.bm25.search(terms[terms >= 0].tolist(), math.ulp(0))
+        return max((score for segment, score in scores if self.item_of[segment] == item), default=0.0)
+
+    def _verify(self, item: int, stretch: np.ndarray, sure: bool) -> list[float] | None:
         """The shares of the question's and the answer's terms in ``stretch``, if they amount to a leak."""
         shared, sizes = [], []
         for words in self._words_of(item):
@@ -106,7 +137,7 @@ class _ItemIndex:
             sizes.append(len(terms))
         overlaps = [count / max(size, 1) for count, size in zip(shared, sizes)]
         close = sum(shared) >= self.rules.min_overlap * sum(sizes) or overlaps[0] >= self.rules.min_question_overlap
-        return overlaps if close and sum(shared) >= min(self.rules.min_terms, sum(sizes)) else None
+        return overlaps if (sure or close) and sum(shared) >= min(self.rules.min_terms, sum(sizes)) else None
 
 
 def flag_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

@@ -76,6 +76,16 @@ def test_planted_leaks(documents, table, rules):
     assert found[1][0][1:] == pytest.approx((1, 1, 1)) and found[2][0][2:] == (1, 0) and found[5][0][2:] == (1, 1)
 
 
+def test_a_long_part_of_an_item_is_a_leak(documents, table):
+    long, short = prose(1, 700), prose(2, 59)
+    edited = ["other" if place % 22 == 0 else word for place, word in enumerate(long[:300])]
+    leaking = [long[200:500], short[:29], edited, *(long[first : first + 25] for first in range(70))]
+    parts = [*leaking, long[:24], long[24:48]]
+    docs = documents(*((number, " ".join(part)) for number, part in enumerate(parts)))
+    flagged = flag_leaks(docs, table(ITEMS, (1, " ".join(long), None), (2, " ".join(short), None)))
+    assert sorted(row.doc_id for row in flagged.collect() if row.leaks) == list(range(len(leaking)))
+
+
 def test_clean_rows_stay_unchanged_and_tables_may_be_empty(documents, table):
     items, clean = table(ITEMS, (1, text(1, 30), None)), documents(*ODD_DOCUMENTS)
     kept = drop_contaminated(documents(*ODD_DOCUMENTS, (1, text(1, 30))), items)
