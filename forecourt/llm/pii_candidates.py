@@ -35,12 +35,14 @@ GENERATORS = (
         "email",
         r"(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[\[(]at[\])] ?| at | @ )[\w-]{1,63}+"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,5}",
-        " OR ".join(f"contains(body, '{sign}')" for sign in ("[at]", "(at)", " dot ", " @ ")),
+        " OR ".join(f"contains(body, '{sign}')" for sign in ("[at]", "(at)", " @ "))
+        + " OR contains(body, 'dot') AND body RLIKE "
+        + text_literal(r"(?<!\w)dot(?!\w)"),
     ),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", base=True),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", base=True),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", base=True),
-    Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
+    Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])", "contains(body, ':')"),
     Generator("card", r"\d(?<!\w\d)\d{3}(?:(?:[ .-]?\d{4}){3}|[ .-]?\d{6}[ .-]?\d{5})(?!\w)"),
     Generator(
         "phone",

@@ -1,6 +1,7 @@
 """Personal data against plain regular expressions. Every address and number here is made up."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -8,6 +9,7 @@ import pytest
 
 from forecourt.llm import jobs
 from forecourt.llm.pii import fit_personal_data, seed_model
+from forecourt.llm.pii_candidates import GENERATORS, VALID
 from forecourt.validation import InvalidArgument
 from tests.llm.corpus import ODD_DOCUMENTS, text
 from tests.support import frame, load, plan_of, tuples
@@ -67,6 +69,7 @@ def test_context_decides_on_sentences_that_were_not_trained_on(spark, documents)
         "Its tracking code is 3035550187": None,
         "😀 ring (303) 555-0122.": "😀 ring [PHONE].",
         "mail ann.lee [at] sample [dot] net today": "mail [EMAIL] today",
+        "mail jo at example [dot] org today": "mail [EMAIL] today",
         "from 2001:db8::ff00:42:8329 again": "from [IP] again",
         "Her SSN is 457-55-5462": "Her SSN is [NATIONAL_ID]",
         "pay NL91ABNA0417164300 soon": "pay [IBAN] soon",
@@ -80,6 +83,20 @@ def test_context_decides_on_sentences_that_were_not_trained_on(spark, documents)
     assert [row[1] for row in tuples(redacted)] == [after or before for before, after in expected.items()]
 
 
+def test_every_valid_match_passes_the_guard_of_its_generator(table):
+    ats, dots = ("@", " @ ", " at ", "[at]", " (at) "), (".", " dot ", "[dot]", " [dot] ", "(dot)", " (dot) ")
+    values = ["".join(parts) for parts in itertools.product(("jo", "dot"), ats, ["example"], dots, ["org"])]
+    values += ["10.0.0.1", "2001:db8::42", "4111 1111 1111 1111", "+1 202 555 0143", "01 99 00 12 34"]
+    values += ["NL91ABNA0417164300", "457-55-5462", "fdab:cd::ef"]
+    for generator in GENERATORS:
+        pattern = generator.pattern.replace(r"\G", "^")
+        matches = table("body string", *((value,) for value in values if re.fullmatch(pattern, value)))
+        candidate = f"struct('{generator.kind}' AS kind, body AS value, regexp_replace(body, '[^0-9]', '') AS digits)"
+        valid = matches.selectExpr("body", f"{candidate} AS c").where(VALID)
+        passes = dict(valid.selectExpr("body", generator.guard).collect())
+        assert passes and all(passes.values()), passes
+
+
 def test_odd_and_very_long_texts(spark, documents):
     model = seed_model(spark)
     clean = documents(*ODD_DOCUMENTS, (1, "7" * 200_000), (2, "a" * 200_000 + " @"), (3, "1 " * 100_000))
