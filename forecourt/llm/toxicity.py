@@ -29,7 +29,6 @@ from forecourt.llm.words import (
     summed_by_key,
 )
 
-MAX_TERMS = 8192
 # A term is telling if so many toxic texts use it so often, and those are this share of all its uses.
 MIN_TOXIC_TEXTS, MIN_TOXIC_USES, MIN_PRECISION = 3, 8, 0.6
 # Its toxic uses must also exceed what chance would give by so many standard deviations.
@@ -131,7 +130,6 @@ def _telling_terms(
         .where(f"toxic_texts >= {MIN_TOXIC_TEXTS} AND toxic >= greatest({MIN_TOXIC_USES}, {MIN_PRECISION} * uses)")
         .where(f"toxic >= {chance}D * uses + {MIN_DEVIATIONS} * sqrt({chance * (1 - chance)}D * uses)")
         .orderBy(F.expr("toxic * pow(toxic / uses, 4)").desc(), "key")
-        .limit(MAX_TERMS)
     )
     return telling.toArrow()["key"].to_numpy().view(np.uint64)
 

@@ -7,7 +7,8 @@ import pytest
 
 from forecourt.llm import jobs
 from forecourt.llm.label_model import fit_label_model
-from forecourt.llm.toxicity import fit_toxicity
+from forecourt.llm.toxicity import _telling_terms, fit_toxicity
+from forecourt.llm.toxicity_voters import word_hashes
 from tests.llm.corpus import ODD_DOCUMENTS, in_fold, prose, text
 from tests.support import frame, load, tuples
 
@@ -73,3 +74,11 @@ def test_no_labels_are_needed_and_the_sample_may_be_small(documents):
 def test_a_corpus_without_abuse_gives_low_scores(documents, table, rows):
     model = fit_toxicity(documents(*rows), table(LABELS))
     assert all(0 <= score < 0.3 for (score,) in documents(*ODD_DOCUMENTS).select(model.score()).collect())
+
+
+def test_every_telling_term_is_mined_however_many_there_are(documents):
+    # Made-up words stand in for abuse.
+    abuse = " ".join(f"bad{number}" for number in range(9000))
+    rows = documents(*((n, abuse) for n in range(8))).select("text")
+    terms = _telling_terms(rows, lambda batch, _: np.ones(len(batch)))
+    assert len(terms) >= 9000 and np.isin(word_hashes(abuse), terms).all()
