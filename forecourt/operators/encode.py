@@ -107,7 +107,16 @@ def fit_encoders(encoders: Sequence[Encoder], train: DataFrame) -> list[Step]:
     """Fit several encoders in one pass. Values are in code-point order, with null last if it occurs."""
     require_columns(train, [encoder.column for encoder in encoders])
     values = train.select(*(own.categories().alias(f"value_{place}") for place, own in enumerate(encoders)))
-    found = values.select(*(F.collect_set(F.struct(name))[name] for name in values.columns)).first()
+
+    def pair(place: int) -> Column:
+        """A value in the field of its own encoder, which keeps its type, and nulls in the others."""
+        fields = (F.when(F.lit(other == place), F.col(name)).alias(name) for other, name in enumerate(values.columns))
+        return F.struct(*fields, F.lit(place).alias("place"))
+
+    found = [[] for _ in encoders]
+    if encoders:
+        for row in values.select(F.inline(F.array(*map(pair, range(len(encoders)))))).distinct().collect():
+            found[row.place].append(row[row.place])
     return [
         encoder.for_values(sorted(own, key=lambda value: (value is None, value)), train.columns)
         for encoder, own in zip(encoders, found)

@@ -8,14 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 
-from forecourt.operators.encode import OneHotEncoder, OrdinalEncoder, TagEncoder
+from forecourt.operators.encode import OneHotEncoder, OrdinalEncoder, TagEncoder, fit_encoders
 from forecourt.operators.impute import Imputer
 from forecourt.operators.power import Deskewer, Logarithm, fit_curves
 from forecourt.operators.scale import QuantileNormalizer, Scaler
 from forecourt.plans import encoding
 from tests import brute_force
 from tests.brute_force import FEATURES
-from tests.support import frame, in_advert_order, load, tuples, write_table
+from tests.support import frame, in_advert_order, load, plan_of, tuples, write_table
 
 
 def _per_feature(result: pd.DataFrame, data_dir: str):
@@ -179,6 +179,15 @@ def test_thousands_of_tags_are_encoded(spark, tmp_path):
     assert tuples(encoding.encode_category_tags(spark, folder)) == [("test", 1, "0" * 2499 + "1", 1, 1), *expected]
 
 
+def test_categories_are_not_gathered_in_one_task(table, monkeypatch):
+    train, plans = table("size int, tags string", (10, "b, a"), (2, "a"), (None, None)), []
+    collect = type(train).collect
+    monkeypatch.setattr(type(train), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    steps = fit_encoders([OneHotEncoder("size", "size"), TagEncoder("tags", "tag")], train.repartition(2))
+    assert [list(step.values) for step in steps] == [[2, 10, None], ["a", "b"]]
+    assert plans and not any("SinglePartition" in plan or "collect_set" in plan for plan in plans)
+
+
 def test_logarithms_come_back(run, table):
     actual = run(encoding.log_transform_round_trip)
     np.testing.assert_allclose(actual.logged, np.log1p(actual.x.where(actual.x > -1)))
