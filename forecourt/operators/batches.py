@@ -43,14 +43,18 @@ def map_values(function: Callable, kind: str, *columns: ColumnOrName) -> Column:
     return F.arrow_udf(on_batch, spark_type)(*columns)
 
 
-def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
-    """An array column from ``function``, which maps a matrix of rows to a matrix. NaN stands for null."""
-    width = len(columns)
+def map_arrays(function: Callable[[np.ndarray], np.ndarray], arrays: Column, width: int) -> Column:
+    """An array column from ``function``, which maps a matrix of ``arrays`` to a matrix. NaN stands for null."""
 
     def on_batch(rows: pa.Array) -> pa.Array:
         return to_lists(function(to_matrix(rows, width)))
 
-    return F.arrow_udf(on_batch, ArrayType(DoubleType()))(double_array(columns))
+    return F.arrow_udf(on_batch, ArrayType(DoubleType()))(arrays)
+
+
+def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
+    """Like ``map_arrays``, for the matrix of ``columns``."""
+    return map_arrays(function, double_array(columns), len(columns))
 
 
 def sum_batches(

@@ -1,5 +1,9 @@
 """Small files and listings on whichever file system a path names (HDFS, an object store or local disk)."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,14 +39,30 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+@contextmanager
+def published(spark: SparkSession, *paths: str) -> Iterator[list[str]]:
+    """Hidden drafts beside the unused ``paths``, which take their places once the block has written them all.
+
+    A job that dies on the way thus leaves the paths free for its next run.
+    """
+    drafts = [f"{path.rpartition('/')[0] or '.'}/.draft-{uuid.uuid4().hex}" for path in paths]
+    yield drafts
+    for draft, path in zip(drafts, paths):
+        require_unused(spark, path)
+        file_system, location = _locate(spark, path)
+        if not file_system.rename(_locate(spark, draft)[1], location):
+            raise OSError(f"{draft} could not be renamed to {path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file; it is an error if it exists."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    """Create a file, which appears whole or not at all. It is an error if it exists."""
+    with published(spark, path) as (draft,):
+        file_system, location = _locate(spark, draft)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

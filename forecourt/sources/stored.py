@@ -1,7 +1,7 @@
 """Parquet tables that outlive a run: built once and reused, or kept current by upserts.
 
 Each write goes to a new folder and counts only once its marker file is there. A write that dies half way is
-ignored and can simply be repeated, and nothing is ever renamed or overwritten.
+ignored and can simply be repeated, and no data is ever moved or overwritten.
 """
 
 import re
@@ -31,10 +31,14 @@ def _committed(spark: SparkSession, path: str) -> list[str]:
     return [marker.removesuffix(f"/{MARKER}") for marker in glob(spark, f"{path}/*/{MARKER}")]
 
 
-def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table stored at ``path``; ``build`` is called, and its result stored, only if there is none."""
+def built_folder(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> str:
+    """The folder of the table stored at ``path``; ``build`` is called, and its result stored, only if there is none."""
     folders = _committed(spark, path)
-    return spark.read.parquet(folders[0] if folders else _commit(build(), path, "table"))
+    return folders[0] if folders else _commit(build(), path, "table")
+
+
+def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    return spark.read.parquet(built_folder(spark, path, build))
 
 
 @dataclass

@@ -6,10 +6,9 @@ their own: one JSON manifest, with tables and MLlib models in folders beside it.
 """
 
 import importlib
-import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, fields, is_dataclass
 from functools import partial
 from typing import Any
@@ -17,6 +16,7 @@ from typing import Any
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forecourt.sources.files import exists, glob, read_text, write_text
 from forecourt.workspace import in_parallel
@@ -72,11 +72,23 @@ def fit_side_by_side(fitters: Iterable[Estimator], train: DataFrame) -> list[Tra
     return in_parallel(train.sparkSession, [partial(fitter.fit, train) for fitter in fitters])
 
 
+def keep(step: Step, path: str) -> None:
+    """Save ``step`` below ``path`` under a name of its own, so that a broken save never blocks the next."""
+    step.save(f"{path}/{uuid.uuid4().hex}")
+
+
+def kept_step(spark: SparkSession, path: str) -> Step | None:
+    """The step that was kept below ``path`` in full, if any."""
+    manifests = glob(spark, f"{path}/*/{MANIFEST}")
+    return Step.load(manifests[0].removesuffix(f"/{MANIFEST}")) if manifests else None
+
+
 def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], Step]) -> Step:
-    """The step kept below ``path``, fitted and saved first if there is none. A broken save is ignored."""
-    if not glob(spark, f"{path}/*/{MANIFEST}"):
-        fit().save(f"{path}/{uuid.uuid4().hex}")
-    return Step.load(glob(spark, f"{path}/*/{MANIFEST}")[0].removesuffix(f"/{MANIFEST}"))
+    """The step kept below ``path``, fitted and saved first if there is none."""
+    if step := kept_step(spark, path):
+        return step
+    keep(fit(), path)
+    return kept_step(spark, path)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
@@ -90,7 +102,9 @@ class _StepWriter(MLWriter):
         self.step = step
 
     def saveImpl(self, path: str) -> None:
-        manifest = _describe(self.step, path, itertools.count())
+        writes = []
+        manifest = _describe(self.step, path, writes)
+        in_parallel(self.sparkSession, writes)
         write_text(self.sparkSession, f"{path}/{MANIFEST}", json.dumps(manifest))
 
 
@@ -100,24 +114,24 @@ class _StepReader(MLReader):
         return _restore(manifest, path, self.sparkSession)
 
 
-def _describe(value: Any, path: str, numbers: Iterator[int]) -> Any:
-    """The JSON form of ``value``, writing its tables and MLlib models below ``path``."""
+def _describe(value: Any, path: str, writes: list[Callable[[], None]]) -> Any:
+    """The JSON form of ``value``. The saving of its tables and MLlib models below ``path`` is added to ``writes``."""
     class_name = f"{type(value).__module__}.{type(value).__name__}"
     if isinstance(value, DataFrame):
-        folder = f"table-{next(numbers)}"
-        value.write.parquet(f"{path}/{folder}")
-        return {"table": folder}
+        folder = f"table-{len(writes)}"
+        writes.append(lambda: value.write.parquet(f"{path}/{folder}"))
+        return {"table": folder, "schema": value.schema.jsonValue()}
     if is_dataclass(value):
-        state = {field.name: _describe(getattr(value, field.name), path, numbers) for field in fields(value)}
+        state = {field.name: _describe(getattr(value, field.name), path, writes) for field in fields(value)}
         return {"class": class_name, "fields": state}
     if isinstance(value, MLWritable):
-        folder = f"model-{next(numbers)}"
-        value.save(f"{path}/{folder}")
+        folder = f"model-{len(writes)}"
+        writes.append(partial(value.save, f"{path}/{folder}"))
         return {"class": class_name, "model": folder}
     if isinstance(value, dict):
-        return {"entries": {name: _describe(entry, path, numbers) for name, entry in value.items()}}
+        return {"entries": {name: _describe(entry, path, writes) for name, entry in value.items()}}
     if isinstance(value, list | tuple):
-        return [_describe(entry, path, numbers) for entry in value]
+        return [_describe(entry, path, writes) for entry in value]
     return value
 
 
@@ -127,7 +141,7 @@ def _restore(saved: Any, path: str, spark: SparkSession) -> Any:
     if not isinstance(saved, dict):
         return saved
     if "table" in saved:
-        return spark.read.parquet(f"{path}/{saved['table']}")
+        return spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{path}/{saved['table']}")
     if "entries" in saved:
         return {name: _restore(entry, path, spark) for name, entry in saved["entries"].items()}
     if not saved["class"].startswith(LOADABLE_PACKAGES):

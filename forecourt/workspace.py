@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
-from threading import Lock
+from threading import Lock, current_thread
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +29,9 @@ SMALL_INPUT_BYTES = 64 << 20
 _SCRATCH = "forecourt.scratch"
 
 _choosing_folder = Lock()
+_changing_settings = Lock()
+# For each changed setting, its own value and then those of the blocks that are still open.
+_setting_values: dict[tuple[SparkSession, str], list[str]] = {}
 
 
 @cache
@@ -73,13 +76,19 @@ def scratch(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting of the session for the length of a block. Blocks may overlap, also in different threads."""
+    with _changing_settings:
+        values = _setting_values.setdefault((spark, name), [spark.conf.get(name)])
+        spark.conf.set(name, value)
+        values.append(value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _changing_settings:
+            del values[len(values) - 1 - values[::-1].index(value)]
+            spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _setting_values[spark, name]
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -110,6 +119,20 @@ def distil(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> D
         return store(build(), path)
 
 
+def store_in_turn(rows: DataFrame, passes: Iterable[Callable[[DataFrame], DataFrame]], label: str) -> DataFrame:
+    """Apply ``passes`` with a written table between each two, which is deleted once the next is written."""
+    previous = None
+    for number, apply in enumerate(passes):
+        if number:
+            path = fresh_path(rows.sparkSession, label)
+            rows = store(rows, path)
+            if previous:
+                remove_own_folder(rows.sparkSession, previous)
+            previous = path
+        rows = apply(rows)
+    return rows
+
+
 def materialize_parts(rows: DataFrame, column: str, label: str) -> DataFrame:
     """Like ``materialize``, with a folder per value of ``column``, so that a filter on it reads only its rows."""
     path = fresh_path(rows.sparkSession, label)
@@ -153,11 +176,23 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) if may_grow else cores
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at once and return their results in order."""
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+def in_parallel(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = CONCURRENT_JOBS, pools: str = ""
+) -> list[T]:
+    """Submit independent Spark actions at once and return their results in order.
+
+    With a name for ``pools``, each worker submits to a scheduler pool of its own. Under fair scheduling the actions
+    then share the cluster evenly, so one with large jobs does not hold up the others.
+    """
+
+    def run(action: Callable[[], T]) -> T:
+        if pools:
+            spark.sparkContext.setLocalProperty("spark.scheduler.pool", current_thread().name)
+        return action()
+
+    threads = ThreadPoolExecutor(workers, pools)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [threads.submit(inheritable_thread_target(spark)(run), action) for action in actions]
         return [future.result() for future in futures]
     finally:
-        pool.shutdown(cancel_futures=True)
+        threads.shutdown(cancel_futures=True)
