@@ -77,7 +77,7 @@ class Words:
     firsts: np.ndarray
 
     @classmethod
-    def _of_runs(cls, data: np.ndarray, origins: np.ndarray, inside: np.ndarray) -> Self:
+    def of_runs(cls, data: np.ndarray, origins: np.ndarray, inside: np.ndarray) -> Self:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[0::2] + 1, edges[1::2] + 1
         return cls(data, origins, starts, ends, np.searchsorted(starts, origins))
@@ -86,7 +86,7 @@ class Words:
     def between_spaces(cls, texts: pa.Array) -> Self:
         """Runs of anything but ASCII white space."""
         data, origins = bytes_of(texts)
-        return cls._of_runs(data, origins, (data != ord(" ")) & (data - ord("\t") > 4))
+        return cls.of_runs(data, origins, (data != ord(" ")) & (data - ord("\t") > 4))
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> Self:
@@ -98,7 +98,7 @@ class Words:
         # The first two bytes and the width of U+0080 to U+00BF, U+2000 to U+303F and U+1F000 to U+1FFFF.
         for low, high, width in ((0xC280, 0xC2BF, 2), (0xE280, 0xE380, 3), (0xF09F, 0xF09F, 4)):
             inside[leads[(opening >= low) & (opening <= high), None] + np.arange(width)] = False
-        return cls._of_runs(data, origins, inside)
+        return cls.of_runs(data, origins, inside)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.firsts)
