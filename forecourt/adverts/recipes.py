@@ -2,21 +2,21 @@
 
 All recipes run the same phases, and everything is learned from the ``train`` split alone:
 
-1. Row rules, and lookups by advert. Long texts are read here and then left behind until the final write.
-2. Fills from groups, rates and market values, and the vocabularies of the encoders. None depends on another,
-   so they are fitted side by side.
-3. Overall medians and the neighbour fill of the registration fee, where the recipe has them.
-4. A neighbour fill of every gap that is left.
-5. Scaling and de-skewing, where the recipe has them.
-
-Each phase's intermediate tables are deleted as soon as its result is written. What was learned can be saved,
-and later applied to new adverts without fitting anything.
+1. ``derived``: row rules, and lookups by advert. Long texts are read here and then left behind until the final write.
+2. ``groups``: fills from groups, rates and market values, and the vocabularies of the encoders. None depends on
+   another, so they are fitted side by side.
+3. ``gaps``: overall medians and the neighbour fill of the registration fee, where the recipe has them, and then a
+   neighbour fill of every gap that is left.
+4. ``shape``: scaling and de-skewing, where the recipe has them.
+
+Each phase commits its rows together with what it learned. So one run gives both the features and a recipe that
+prepares new adverts without fitting anything, and an interrupted run resumes after its last finished phase.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,7 @@ from forecourt.operators.encode import (
     fit_encoders,
 )
 from forecourt.operators.impute import (
+    GroupFill,
     HierarchyImputer,
     Imputer,
     InverseRateImputer,
@@ -45,11 +46,13 @@ from forecourt.operators.impute import (
 from forecourt.operators.neighbours import NeighbourImputer
 from forecourt.operators.power import Deskewer
 from forecourt.operators.profile import gaps_by_stage
-from forecourt.operators.scale import Scaler
+from forecourt.operators.reshape import small_table
+from forecourt.operators.scale import Scaler, Scaling
 from forecourt.operators.splits import part
+from forecourt.progress import Outcome, Phases
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES
 from forecourt.steps import Chain, Fitter, Step, fit_chain, fit_side_by_side
-from forecourt.workspace import distil, in_parallel, materialize, spread
+from forecourt.workspace import in_parallel, materialize, spread
 
 # The indicators that the price models use. They are always there, as zeros if training lacks the value.
 TYPE_INDICATORS = {
@@ -74,6 +77,7 @@ MODEL_FEATURES = (*MODEL_MEASURES, *MODEL_INDICATORS)
 
 NEIGHBOUR_FILLED = (*MEASURES, "reg_year", "reg_month", "coe_age_left", "transmission_code")
 MEDIAN_FILLED = (*SPEC_COLUMNS, "omv", "cylinder_cnt", "emission_data")
+PER_MODEL_STATISTICS = {**dict.fromkeys(SPEC_COLUMNS, "median"), "cylinder_cnt": "mode"}
 DEPRECIATION_LEVELS = {"model_age": (*MODEL_KEYS, "car_age"), "model": MODEL_KEYS}
 
 # Columns that no phase after the first reads.
@@ -115,6 +119,7 @@ RECIPES = {
     ),
 }
 DEFAULT_RECIPE = "median"
+LAST_PHASE = "shape"
 
 
 @dataclass(frozen=True)
@@ -133,61 +138,65 @@ def fit_fee_fill(train: DataFrame) -> Step:
     return Chain([kinds, imputer.fit(kinds.transform(train))], dropped=names)
 
 
-def prepare_features(
-    adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of: date = AS_OF, fitted_dir: str | None = None
-) -> DataFrame:
-    """The features of ``adverts``, which carry their ``split``, with the source of every filled value.
+def run_recipe(phases: Phases, adverts: DataFrame, lookups: Lookups, recipe: Recipe, as_of: date = AS_OF) -> None:
+    """Run the ``phases`` that are not finished yet on ``adverts``, which carry their ``split``.
 
-    With ``fitted_dir``, all that is learned is saved there for ``FittedRecipe.load``.
+    The rows of ``LAST_PHASE`` are then the features, with the source of every filled value.
     """
-    spark, encoders = adverts.sparkSession, []
-
-    def kept(name: str, step: Step) -> Step:
-        if fitted_dir:
-            step.save(f"{fitted_dir}/{name}")
-        return step
-
-    def fill_from_groups() -> DataFrame:
-        rows = materialize(_derive(adverts, lookups, as_of), "derived")
-        train = part(rows, "train")
-        valued, encoders[:], fills = in_parallel(
-            spark,
+
+    def fill_from_groups() -> Outcome:
+        rows = phases.rows("derived")
+        valued, (*encoders, codes), fills = in_parallel(
+            phases.spark,
             [
                 partial(_with_market_values, rows, lookups),
-                partial(fit_encoders, _encoders(recipe), train),
-                partial(fit_side_by_side, _group_imputers(), train),
+                partial(fit_encoders, _encoders(recipe), part(rows, "train")),
+                partial(fit_side_by_side, _group_imputers(), part(rows, "train")),
             ],
         )
-        return kept("groups", Chain([*fills, encoders.pop()])).transform(valued)
+        groups = Chain([*fills, codes])
+        return {"groups": groups, "indicators": Chain(encoders)}, groups.transform(valued)
 
-    def fill_the_rest() -> DataFrame:
-        rows = distil(spark, fill_from_groups, "group-filled")
+    def fill_the_rest() -> Outcome:
+        rows = phases.rows("groups")
         medians = fit_chain([Imputer(MEDIAN_FILLED)] if recipe.median_fallbacks else [], part(rows, "train"))
-        rows = kept("medians", medians).transform(rows)
+        rows = medians.transform(rows)
         fee = fit_fee_fill(part(rows, "train")) if recipe.fee_from_similar_vehicles else Chain([])
-        rows = kept("fee", fee).transform(rows)
-        return kept("neighbours", _fit_neighbour_fill(part(rows, "train"), encoders, recipe)).transform(rows)
+        rows = fee.transform(rows)
+        neighbours = _fit_neighbour_fill(part(rows, "train"), phases.step("groups", "indicators").steps, recipe)
+        return {"medians": medians, "fee": fee, "neighbours": neighbours}, neighbours.transform(rows)
+
+    def reshape() -> Outcome:
+        rows = phases.rows("gaps")
+        stages = [Scaler(recipe.scaled, "minmax")] if recipe.scaled else []
+        stages += [Deskewer(recipe.deskewed)] if recipe.deskewed else []
+        shape = fit_chain(stages, part(rows, "train"))
+        rows = Chain([phases.step("groups", "indicators"), shape]).transform(rows)
+        expected = TAG_INDICATORS.values() if recipe.condensed_types else MODEL_INDICATORS
+        return {"shape": shape}, _with_zeros(rows, expected)
 
-    rows = distil(spark, fill_the_rest, "complete")
-    stages = [Scaler(recipe.scaled, "minmax")] if recipe.scaled else []
-    stages += [Deskewer(recipe.deskewed)] if recipe.deskewed else []
-    shape = kept("shape", Chain([*encoders, fit_chain(stages, part(rows, "train"))]))
-    return _with_zeros(shape.transform(rows), TAG_INDICATORS.values() if recipe.condensed_types else MODEL_INDICATORS)
+    phases.run("derived", lambda: ({}, _derive(adverts, lookups, as_of)))
+    phases.run("groups", fill_from_groups)
+    phases.run("gaps", fill_the_rest)
+    phases.run(LAST_PHASE, reshape)
 
 
 @dataclass(frozen=True)
 class FittedRecipe:
-    """What a recipe has learned from its training rows, phase by phase."""
+    """All that a recipe has learned from its training rows: statistics, categories, donors and transforms."""
 
-    groups: Step
-    medians: Step
+    groups: Chain
+    indicators: Chain
+    medians: Chain
     fee: Step
     neighbours: Step
-    shape: Step
+    shape: Chain
 
     @classmethod
-    def load(cls, fitted_dir: str) -> Self:
-        return cls(*(Step.load(f"{fitted_dir}/{phase.name}") for phase in fields(cls)))
+    def load(cls, phases: Phases) -> Self:
+        """The recipe that ``phases`` have saved. It is an error if they are not all finished."""
+        learned = {"groups": ["groups", "indicators"], "gaps": ["medians", "fee", "neighbours"], LAST_PHASE: ["shape"]}
+        return cls(**{name: phases.step(phase, name) for phase, names in learned.items() for name in names})
 
     def fill(self, adverts: DataFrame, lookups: Lookups, as_of: date = AS_OF) -> DataFrame:
         """The complete features of new adverts, in their own units. No advert affects another."""
@@ -197,7 +206,36 @@ class FittedRecipe:
 
     def reshape(self, filled: DataFrame) -> DataFrame:
         """Encode, scale and de-skew the result of ``fill`` for the price models."""
-        return _with_zeros(self.shape.transform(filled), MODEL_INDICATORS)
+        return _with_zeros(Chain([self.indicators, self.shape]).transform(filled), MODEL_INDICATORS)
+
+    def statistics(self) -> DataFrame:
+        """Each fill and scaling ``statistic`` by ``feature`` and ``group_key``, with the ``n`` values behind it."""
+        per_model, depreciation, owners, mileage, _ = self.groups.steps
+        *levels, mean = depreciation.steps
+        overall = [
+            ("depreciation", "mean", *mean.values.values(), *mean.support.values()),
+            (owners.column, "months_per_owner", *owners.rates.values.values(), *owners.rates.support.values()),
+        ]
+        for medians in self.medians.steps:
+            overall += [(name, "median", value, medians.support[name]) for name, value in medians.values.items()]
+        for scaling in (step for step in self.shape.steps if isinstance(step, Scaling)):
+            for name, (low, high, n) in scaling.ranges.items():
+                overall += [(name, "min", low, n), (name, "max", high, n)]
+
+        def per_group(fill: GroupFill, statistic: str, feature: str = "feature") -> DataFrame:
+            keys = (f"regexp_replace(string({key}), '[.]0$', '')" if key in MEASURES else key for key in fill.keys)
+            return fill.statistics().selectExpr(feature, statistic, f"concat_ws('|', {', '.join(keys)})", "value", "n")
+
+        kinds = ", ".join(f"'{name}', 'model_{kind}'" for name, kind in PER_MODEL_STATISTICS.items())
+        schema = "feature string, statistic string, value double, n bigint"
+        overall = small_table(per_model.table.sparkSession, overall, schema)
+        tables = [
+            overall.selectExpr("feature", "statistic", "'' AS group_key", "value", "n"),
+            per_group(per_model, f"map({kinds})[feature]"),
+            *(per_group(level, f"'{level.source}_mean'") for level in levels),
+            per_group(mileage.rates, "'type_rate'", f"'{mileage.column}'"),
+        ]
+        return reduce(DataFrame.union, tables).where("value IS NOT NULL")
 
 
 def _with_zeros(rows: DataFrame, indicators: Iterable[str]) -> DataFrame:
@@ -219,9 +257,8 @@ def _with_market_values(rows: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def _group_imputers() -> list[Fitter]:
-    per_model = {**dict.fromkeys(SPEC_COLUMNS, "median"), "cylinder_cnt": "mode"}
     return [
-        Imputer(list(per_model), per_model, MODEL_KEYS),
+        Imputer(list(PER_MODEL_STATISTICS), PER_MODEL_STATISTICS, MODEL_KEYS),
         HierarchyImputer("depreciation", DEPRECIATION_LEVELS),
         InverseRateImputer("no_of_owners", "months"),
         RateImputer("mileage", "months", keys=["type_of_vehicle"]),

@@ -5,14 +5,15 @@ No step changes a present value or the number of rows. If a column ``<name>_sour
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import any_null, double_literal, named, quoted, text_literal, with_sql
+from forecourt.functions.sql import any_null, as_double, double_literal, named, quoted, text_literal, with_sql
 from forecourt.operators.lookups import DEMAND, demand, fits_broadcast, join_lookup
-from forecourt.operators.statistics import STATISTICS, Statistic, group_statistics, overall_statistics
+from forecourt.operators.reshape import stack
+from forecourt.operators.statistics import STATISTICS, SUPPORT, Statistic, group_statistics, supported_statistics
 from forecourt.steps import Chain, Fitter, Step
 from forecourt.validation import require_choice, require_columns
 from forecourt.workspace import materialize, materialize_with
@@ -63,10 +64,11 @@ class SourceTracking(Step):
 
 @dataclass
 class ConstantFill(Step):
-    """Fills each column with one value."""
+    """Fills each column with one value. ``support`` counts the training values behind those that were learned."""
 
     values: dict[str, float | str | None]
     source: str = "overall"
+    support: dict[str, int] = field(default_factory=dict)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         literals = {
@@ -108,7 +110,7 @@ class GroupFill(Step):
     def _transform(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, [*self.keys, *self.columns])
         spare = _spare_names(self.columns)
-        table = self.table.withColumnsRenamed(spare)
+        table = self.table.drop(SUPPORT).withColumnsRenamed(spare)
         if self.size_column:
             sized = table.withColumn(self.size_column, F.col(DEMAND))
             joined = join_lookup(rows, sized, self.keys).fillna({self.size_column: 0})
@@ -118,6 +120,11 @@ class GroupFill(Step):
             joined = join_lookup(rows, table, self.keys, needed=any_null(self.columns))
         return fill(joined, spare, self.source).drop(*spare.values())
 
+    def statistics(self) -> DataFrame:
+        """Per group and ``feature``, the ``value`` that fills its gaps and the number ``n`` of values behind it."""
+        entries = {name: [as_double(name), f"{SUPPORT}[{place}]"] for place, name in enumerate(self.columns)}
+        return stack(self.table, self.keys, entries, ["feature", "value", "n"])
+
     def _useful_groups(self, table: DataFrame, rows: DataFrame, spare: Mapping[str, str]) -> DataFrame:
         """Leave out groups with no gap in ``rows``, or with just one incomplete row that they cannot help.
 
@@ -154,10 +161,9 @@ class Imputer(Fitter):
         if self.strategy == "constant":
             return ConstantFill(dict.fromkeys(self.columns, self.default or 0.0), "constant")
         if not self.keys:
-            found = overall_statistics(train, self.columns, self.strategy)
-            return ConstantFill(
-                {name: self.default if value is None else value for name, value in found.items()}
-            )
+            found = supported_statistics(train, self.columns, self.strategy)
+            values = {name: self.default if value is None else value for name, (value, _) in found.items()}
+            return ConstantFill(values, support={name: support for name, (_, support) in found.items()})
         table = group_statistics(train.dropna(subset=self.keys), self.keys, self.columns, self.strategy)
         if self.default is not None:
             table = table.fillna(self.default, list(self.columns))
@@ -179,12 +185,14 @@ class HierarchyImputer(Fitter):
         column, finest = quoted(self.column), next(iter(self.levels.values()))
         parts = named(total=f"sum({column})", known=f"count({column})", size="count(*)")
         mean = "try_divide(sum(total), sum(known))"
-        sums, overall = materialize_with(train.groupBy(*finest).agg(*parts), "group-sums", mean)
-        fills = []
-        for source, keys in self.levels.items():
-            means = sums.dropna(subset=keys).groupBy(*keys).agg(F.expr(f"{mean} AS {column}"), demand("sum(size)"))
-            fills.append(GroupFill(means, keys, [self.column], source))
-        return Chain([*fills, ConstantFill({self.column: overall})])
+        totals = f"named_struct('mean', {mean}, 'known', coalesce(sum(known), 0))"
+        sums, (overall, known) = materialize_with(train.groupBy(*finest).agg(*parts), "group-sums", totals)
+        per_group = [*named(**{self.column: mean, SUPPORT: "array(sum(known))"}), demand("sum(size)")]
+        fills = [
+            GroupFill(sums.dropna(subset=keys).groupBy(*keys).agg(*per_group), keys, [self.column], source)
+            for source, keys in self.levels.items()
+        ]
+        return Chain([*fills, ConstantFill({self.column: overall}, support={self.column: known})])
 
 
 @dataclass

@@ -1,7 +1,7 @@
 """Scaling by training statistics, and mapping onto a normal distribution."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from statistics import NormalDist
 
@@ -22,11 +22,15 @@ TAIL = 1e-7
 
 @dataclass
 class Scaling(Step):
-    """Writes ``(x - centre) / divisor`` to each column's name plus ``suffix``. Nothing is clipped."""
+    """Writes ``(x - centre) / divisor`` to each column's name plus ``suffix``. Nothing is clipped.
+
+    A scaling by range also keeps, as ``ranges``, each column's least and greatest value and number of values.
+    """
 
     centres: dict[str, float | None]
     divisors: dict[str, float]
     suffix: str = ""
+    ranges: dict[str, Sequence] = field(default_factory=dict)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         scaled = {}
@@ -49,8 +53,10 @@ class Scaler(Fitter):
         require_choice("scaler", self.method, SCALINGS)
 
     def _fit(self, train: DataFrame) -> Scaling:
+        ranges = {}
         if self.method == "minmax":
-            found = summarise(train, self.columns, centre="min({0})", spread="max({0}) - min({0})")
+            ranges = summarise(train, self.columns, low="min({0})", high="max({0})", n="count({0})")
+            found = {name: (low, n and high - low) for name, (low, high, n) in ranges.items()}
         elif self.method == "standard":
             # Merging partial means can leave a constant column with a tiny deviation.
             deviation = "IF(min({0}) < max({0}), stddev_pop({0}), 0)"
@@ -61,7 +67,7 @@ class Scaler(Fitter):
             found = dict(quartiles.collect())
         fitted = {name: found.get(name, (None, None)) for name in self.columns}
         centres = {name: centre for name, (centre, _) in fitted.items()}
-        return Scaling(centres, {name: spread or 1.0 for name, (_, spread) in fitted.items()}, self.suffix)
+        return Scaling(centres, {name: spread or 1.0 for name, (_, spread) in fitted.items()}, self.suffix, ranges)
 
 
 def _shares_and_scores(knots: Sequence[np.ndarray | None], values: np.ndarray) -> np.ndarray:

@@ -20,6 +20,8 @@ from forecourt.workspace import is_small
 # groups may also be chosen per column.
 Statistic = str | Callable[[Column], Column] | dict[str, str]
 
+# The column that counts the values behind a statistic.
+SUPPORT = "_support"
 SKETCH_ACCURACY = 10_000
 # Any group outside the largest so many holds less than that fraction of the rows and needs no narrowing.
 NARROWED_GROUPS = 10_000
@@ -38,7 +40,7 @@ def exact_quantiles(
     """Per group, the array ``quantiles`` of the non-null ``value``, interpolated at position p * (n - 1)."""
     counts = _cumulative_counts(values, keys, probabilities, accuracy)
     quantiles = array_of(map(_interpolated, probabilities))
-    return counts.groupBy(*keys).agg(*named(quantiles=quantiles), demand("sum(_rows)"))
+    return counts.groupBy(*keys).agg(*named(quantiles=quantiles), *_group_sizes())
 
 
 def equal_count_edges(
@@ -59,13 +61,13 @@ def equal_count_bin(value: str, edges: str) -> Column:
 def exact_modes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the smallest of the most frequent non-null ``value``, as ``mode``."""
     mode = "min(named_struct('rarity', -_known, 'value', value)).value"
-    return _value_counts(values, keys).groupBy(*keys).agg(*named(mode=mode), demand("sum(_rows)"))
+    return _value_counts(values, keys).groupBy(*keys).agg(*named(mode=mode), *_group_sizes())
 
 
 def group_statistics(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], statistic: Statistic
 ) -> DataFrame:
-    """Per group, the statistic of each column under the column's name, and the group's size as ``DEMAND``."""
+    """Per group, each column's statistic under its name, the array of their ``SUPPORT``, and the ``DEMAND``."""
     if isinstance(statistic, str):
         require_choice("statistic", statistic, STATISTICS)
     if statistic in _COUNTED:
@@ -74,19 +76,26 @@ def group_statistics(
         wanted = {kind: [name for name in columns if statistic[name] == kind] for kind in statistic.values()}
         per_feature = union_all(_counted_statistic(rows, keys, own, kind) for kind, own in wanted.items())
         picks = {name: f"max(IF(feature = {text_literal(name)}, value, NULL))" for name in columns}
+        picks[SUPPORT] = array_of(f"max(IF(feature = {text_literal(name)}, {SUPPORT}, 0))" for name in columns)
         return per_feature.groupBy(*keys).agg(*named(**picks), demand(f"max({DEMAND})"))
     aggregate = _AGGREGATES.get(statistic, statistic)
     aggregates = [aggregate(F.expr(quoted(name))).alias(name) for name in columns]
-    return rows.groupBy(*keys).agg(*aggregates, demand())
+    support = F.expr(array_of(f"count({quoted(name)})" for name in columns)).alias(SUPPORT)
+    return rows.groupBy(*keys).agg(*aggregates, support, demand())
 
 
-def overall_statistics(rows: DataFrame, columns: Sequence[str], statistic: Statistic) -> dict:
-    """The statistic of each column over all rows; ``None`` for a column without values."""
+def supported_statistics(rows: DataFrame, columns: Sequence[str], statistic: Statistic) -> dict[str, tuple]:
+    """The statistic of each column over all rows, or ``None`` without values, and the number of its values."""
     if statistic in _COUNTED:
-        found = dict(_counted_statistic(rows, [], columns, statistic).select("feature", "value").collect())
-    else:
-        found = group_statistics(rows, [], columns, statistic).first().asDict()
-    return {name: found.get(name) for name in columns}
+        found = _counted_statistic(rows, [], columns, statistic).select("feature", F.struct("value", SUPPORT))
+        found = dict(found.collect())
+        return {name: tuple(found.get(name, (None, 0))) for name in columns}
+    found = group_statistics(rows, [], columns, statistic).first()
+    return {name: (found[name], support) for name, support in zip(columns, found[SUPPORT])}
+
+
+def overall_statistics(rows: DataFrame, columns: Sequence[str], statistic: Statistic) -> dict:
+    return {name: value for name, (value, _) in supported_statistics(rows, columns, statistic).items()}
 
 
 def summarise(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> dict[str, Row]:
@@ -108,6 +117,10 @@ def _counted_statistic(rows: DataFrame, keys: Sequence[str], columns: Sequence[s
     return exact_quantiles(values, groups, [0.5]).selectExpr("*", "quantiles[0] AS value")
 
 
+def _group_sizes() -> list[Column]:
+    return [demand("sum(_rows)"), F.sum("_known").alias(SUPPORT)]
+
+
 def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "value").agg(*named(_rows="count(*)", _known="count(value)"))
 

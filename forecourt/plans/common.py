@@ -10,8 +10,9 @@ from forecourt.models.metrics import regression_errors
 from forecourt.operators.impute import Imputer
 from forecourt.operators.reshape import stack
 from forecourt.operators.splits import holdout_label, part
-from forecourt.sources.files import require_unused
+from forecourt.sources.files import published, require_unused
 from forecourt.sources.tables import KEY, LABEL, NUMERIC_FEATURES, read_listings
+from forecourt.steps import Step
 from forecourt.workspace import fresh_path, in_parallel, store
 
 # What identifies a row among the labelled and the unpriced adverts together.
@@ -30,6 +31,17 @@ def new_output(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return path
 
 
+def progress_folder(output_dir: str) -> str:
+    """Where the fits of all jobs on ``output_dir`` keep their finished trials and trees."""
+    return f"{output_dir}/progress"
+
+
+def save_step(spark: SparkSession, step: Step, path: str) -> None:
+    """Save ``step`` so that ``path`` stays free if the job dies meanwhile."""
+    with published(spark, path) as (draft,):
+        step.save(draft)
+
+
 def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` and return a scan of it."""
     return store(rows, new_output(rows.sparkSession, output_dir, name))

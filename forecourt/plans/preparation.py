@@ -13,11 +13,12 @@ from forecourt.adverts.recipes import DEFAULT_RECIPE, MEASURES, MODEL_INDICATORS
 from forecourt.adverts.rules import AS_OF
 from forecourt.operators.splits import hold_out
 from forecourt.plans.common import ADVERT, output_folder
+from forecourt.progress import Phases
 from forecourt.sources.csv_files import has_splits, read_splits, require_same_headers, write_splits
-from forecourt.sources.files import exists, qualified, read_text, require_unused, write_text
+from forecourt.sources.files import exists, published, qualified, read_text, require_unused, write_text
 from forecourt.sources.tables import KEY, LABEL, read_adverts, read_table
 from forecourt.validation import InvalidArgument, require_choice, require_columns
-from forecourt.workspace import in_parallel, materialize, scratch, store
+from forecourt.workspace import in_parallel, materialize
 
 ORIGIN_FILE = "origin.json"
 _DESCRIPTIVE = (
@@ -40,7 +41,8 @@ def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
 class Preparation:
     """One recipe's results below ``<output_dir>/<recipe>``. Each is computed when it is first needed.
 
-    They are stored with their origin, and are refused to a job that has other data or another date.
+    They are stored with their origin, and are refused to a job that has other data or another date. A run that was
+    interrupted is taken up after its last finished phase.
     """
 
     spark: SparkSession
@@ -52,52 +54,47 @@ class Preparation:
     def __post_init__(self) -> None:
         require_choice("recipe", self.recipe, RECIPES)
         self.folder = f"{self.output_dir}/{self.recipe}"
+        self.phases = Phases(self.spark, f"{self.folder}/phases")
         self.origin = json.dumps({"data_dir": qualified(self.spark, self.data_dir), "as_of": str(self.as_of)})
-        if not self._has_features():
+        if not exists(self.spark, f"{self.folder}/{ORIGIN_FILE}"):
             require_unused(self.spark, self.folder)
         elif (saved := read_text(self.spark, f"{self.folder}/{ORIGIN_FILE}")) != self.origin:
             raise InvalidArgument(f"{self.folder} was prepared from {saved}, not from {self.origin}")
 
     def features(self) -> DataFrame:
         """All derived columns, as Parquet."""
-        if not self._has_features():
-            self._run()
-        return self.spark.read.parquet(f"{self.folder}/features")
+        self._finish()
+        return self.phases.rows(recipes.LAST_PHASE)
 
     def fitted(self) -> FittedRecipe:
         """What the recipe has learned, as loaded from its saved form."""
-        path = f"{self.folder}/fitted"
-        if not exists(self.spark, path):
-            self._run(path)
-        return FittedRecipe.load(path)
+        self._finish()
+        return FittedRecipe.load(self.phases)
 
     def export(self) -> DataFrame:
-        """Write the CSV ``splits`` and the ``gap_report``, and return the features."""
-        require_unused(self.spark, f"{self.folder}/splits")
+        """Write the ``gap_report`` and the CSV ``splits`` unless they are there, and return the features."""
         prepared = self.features()
-        in_parallel(
-            self.spark,
-            [
-                lambda: write_splits(recipes.with_raw_columns(prepared, self._adverts), f"{self.folder}/splits"),
-                lambda: store(recipes.gap_report(prepared, RECIPES[self.recipe]), f"{self.folder}/gap_report"),
-            ],
-        )
+        writers = {
+            "gap_report": lambda path: recipes.gap_report(prepared, RECIPES[self.recipe]).write.parquet(path),
+            "splits": lambda path: write_splits(recipes.with_raw_columns(prepared, self._adverts), path),
+        }
+        missing = [name for name in writers if not exists(self.spark, f"{self.folder}/{name}")]
+        with published(self.spark, *(f"{self.folder}/{name}" for name in missing)) as drafts:
+            in_parallel(self.spark, [partial(writers[name], draft) for name, draft in zip(missing, drafts)])
         return prepared
 
     @cached_property
     def _adverts(self) -> DataFrame:
         return hold_out(read_adverts(self.spark, self.data_dir), KEY)
 
-    def _has_features(self) -> bool:
-        return exists(self.spark, f"{self.folder}/{ORIGIN_FILE}")
-
-    def _run(self, fitted_dir: str | None = None) -> None:
+    def _finish(self) -> None:
+        if self.phases.is_done(recipes.LAST_PHASE):
+            return
         inputs = in_parallel(self.spark, [lambda: self._adverts, partial(read_lookups, self.spark, self.data_dir)])
-        with scratch(self.spark):
-            prepared = recipes.prepare_features(*inputs, RECIPES[self.recipe], self.as_of, fitted_dir)
-            if not self._has_features():
-                store(prepared, f"{self.folder}/features")
-                write_text(self.spark, f"{self.folder}/{ORIGIN_FILE}", self.origin)
+        if not exists(self.spark, self.folder):
+            with published(self.spark, self.folder) as (draft,):
+                write_text(self.spark, f"{draft}/{ORIGIN_FILE}", self.origin)
+        recipes.run_recipe(self.phases, *inputs, RECIPES[self.recipe], self.as_of)
 
 
 def prepare(
@@ -111,10 +108,12 @@ def prepare(
     """Run a recipe by name: median, neighbour, untransformed or final.
 
     Below ``<output_dir>/<recipe>`` it saves ``splits``, CSV sets with all raw, derived and indicator columns,
-    the same without long texts as the Parquet table ``features``, and ``gap_report``, the nulls per split before
-    and after each fill. Returns the main features.
+    ``gap_report``, the nulls per split before and after each fill, and ``phases``, all that was learned and a Parquet
+    copy of the features for later jobs. Returns the main features.
     """
-    prepared = Preparation(spark, data_dir, output_folder(spark, output_dir), recipe, as_of).export()
+    preparation = Preparation(spark, data_dir, output_folder(spark, output_dir), recipe, as_of)
+    require_unused(spark, f"{preparation.folder}/splits")
+    prepared = preparation.export()
     shown = (*_DESCRIPTIVE, *MEASURES) if RECIPES[recipe].condensed_types else (*MEASURES, *MODEL_INDICATORS)
     return prepared.selectExpr(*ADVERT, *shown, LABEL)
 
@@ -143,6 +142,19 @@ def prepare_final_recipe(spark: SparkSession, data_dir: str, *, output_dir: str
     return prepare(spark, data_dir, output_dir=output_dir, recipe="final")
 
 
+def save_fitted_recipe(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, recipe: str = "final", as_of: date = AS_OF
+) -> DataFrame:
+    """Fit a recipe once, save it with its splits, and list the fill and scaling statistics in the saved copy.
+
+    A later run on the same ``output_dir`` fits nothing. ``group_key`` joins the group's make, model and age, or is its
+    vehicle type, and is empty for an overall statistic. ``n`` counts the training values behind the ``value``.
+    """
+    preparation = Preparation(spark, data_dir, output_folder(spark, output_dir), recipe, as_of)
+    preparation.export()
+    return preparation.fitted().statistics()
+
+
 def recipe_gap_report(spark: SparkSession, data_dir: str, *, recipe: str = DEFAULT_RECIPE) -> DataFrame:
     """Count, per split and feature, the nulls before and after every fill of a recipe."""
     prepared = Preparation(spark, data_dir, output_folder(spark, None), recipe).features()

@@ -243,10 +243,14 @@ def _indicators(rows: pd.DataFrame, prefix: str, own: list[set]) -> dict[str, li
     return {f"{prefix}={value}": [int(value in values) for values in own] for value in known}
 
 
-def prepared(data_dir: str, recipe: str, market_entries: pd.DataFrame) -> pd.DataFrame:
-    """A whole recipe. Indicator columns are called ``<prefix>=<value>``."""
-    rows, final = _derived(data_dir), recipe == "final"
+def prepared(data_dir: str, recipe: str, market_entries: pd.DataFrame, seen_by: dict | None = None) -> pd.DataFrame:
+    """A whole recipe. Indicator columns are called ``<prefix>=<value>``.
+
+    ``seen_by`` is given the training rows from which the ``groups``, the ``medians`` and the ``scaling`` are learned.
+    """
+    rows, final, seen_by = _derived(data_dir), recipe == "final", {} if seen_by is None else seen_by
     trains = rows.split == "train"
+    seen_by["groups"] = rows[trains]
 
     def per_group(values: pd.Series, keys: list[str], statistic) -> pd.Series:
         return values.where(trains).groupby([rows[key] for key in keys]).transform(statistic)
@@ -272,6 +276,7 @@ def prepared(data_dir: str, recipe: str, market_entries: pd.DataFrame) -> pd.Dat
     rows["mileage"] = rows.mileage.fillna(rows.months * rows.type_of_vehicle.map(rates))
     entries, unvalued = market_entries.dropna(subset="omv_clean"), rows.omv.isna()
     rows.loc[unvalued, "omv"] = [_market_value_of(advert, entries) for advert in rows[unvalued].itertuples()]
+    seen_by["medians"] = rows[trains]
     if recipe in ("median", "final"):
         rows = rows.fillna(
             rows.loc[
@@ -302,6 +307,7 @@ def prepared(data_dir: str, recipe: str, market_entries: pd.DataFrame) -> pd.Dat
         rows, filled, [*filled, "age_range", *indicators, *([] if final else ["type_group"])]
     )
 
+    seen_by["scaling"] = rows[trains]
     untouched = {"final": ["no_of_owners"], "untransformed": measures}.get(
         recipe, ["no_of_owners", "road_tax", "dereg_value", "arf"]
     )
@@ -311,3 +317,23 @@ def prepared(data_dir: str, recipe: str, market_entries: pd.DataFrame) -> pd.Dat
             (values - seen.min()) / (seen.max() - seen.min()) if final else values, trains
         )
     return rows.sort_values(["split", "listing_id"], ignore_index=True)
+
+
+def tree_outputs(x: np.ndarray, y: np.ndarray, depth: int, min_leaf_rows: int = 1) -> np.ndarray:
+    """The mean of each row's leaf in a tree that tries every split and takes the one with the least squared error."""
+    sides = (column <= value for column in x.T for value in np.unique(column)[:-1])
+    sides = [side for side in sides if min(side.sum(), (~side).sum()) >= min_leaf_rows]
+    outputs = np.full(len(y), y.mean())
+    if depth and sides:
+        left = min(sides, key=lambda side: sum(y[own].var() * own.sum() for own in (side, ~side)))
+        for side in (left, ~left):
+            outputs[side] = tree_outputs(x[side], y[side], depth - 1, min_leaf_rows)
+    return outputs
+
+
+def boosted_outputs(x: np.ndarray, y: np.ndarray, depth: int, rate: float, n_trees: int) -> list[np.ndarray]:
+    """The predictions with no tree, and after each one."""
+    outputs = [np.full(len(y), y.mean())]
+    for _ in range(n_trees):
+        outputs.append(outputs[-1] + rate * tree_outputs(x, y - outputs[-1], depth))
+    return outputs

@@ -4,6 +4,7 @@ import shutil
 from collections.abc import Callable
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -78,6 +79,15 @@ def table(spark) -> Callable[..., DataFrame]:
     return lambda schema, *rows: small_table(spark, rows, schema)
 
 
+@pytest.fixture(scope="session")
+def coarse(spark) -> tuple[DataFrame, pd.DataFrame]:
+    """Rows whose features ``a``, ``b`` and ``c`` have so few values that binning loses no split."""
+    random = np.random.default_rng(11)
+    rows = pd.DataFrame(random.integers(-4, 6, (400, 3)).astype(float), columns=list("abc")).reset_index(names="id")
+    rows["y"] = 90_000 + 900 * rows.a * rows.b + 5_000 * np.sin(rows.c) + random.normal(0, 700, 400)
+    return spark.createDataFrame(rows), rows
+
+
 @pytest.fixture
 def nothing_fits_broadcast(spark):
     """Makes small lookups take the path of large ones."""

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from hashlib import md5
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -112,3 +113,24 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, rtol: float = 1e-9,
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol, atol, err_msg=name)
         else:
             assert ours.to_pylist() == theirs.cast(ours.type).to_pylist(), name
+
+
+class Interrupted(Exception):
+    """Stands for the loss of Spark's driver."""
+
+
+@contextmanager
+def counting_calls(owner: object, name: str, fail_after: float = np.inf) -> Iterator[list[tuple]]:
+    """The arguments of the calls of a function that are let through. Those after ``fail_after`` are interrupted."""
+    calls, original, lock = [], getattr(owner, name), Lock()
+
+    def counted(*arguments, **options):
+        with lock:
+            if len(calls) >= fail_after:
+                raise Interrupted
+            calls.append(arguments)
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, counted)
+        yield calls

@@ -7,13 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from forecourt import progress
+from forecourt.adverts import recipes
 from forecourt.adverts.recipes import MEASURES, MODEL_FEATURES, RECIPES, TAG_INDICATORS, TYPE_INDICATORS
 from forecourt.plans import intake, preparation, pricing
 from forecourt.plans.statements import sql_statements
 from forecourt.sources.csv_files import read_splits
 from forecourt.sources.tables import LISTING_COLUMNS, read_table
 from tests import brute_force
-from tests.support import frame, in_advert_order, load, run_sql
+from tests.support import Interrupted, counting_calls, frame, in_advert_order, load, run_sql
 
 
 @pytest.mark.parametrize("recipe", RECIPES)
@@ -72,9 +74,10 @@ def test_missing_input_column_is_reported(spark, data_dir, tmp_path):
         preparation.prepare(spark, str(tmp_path))
 
 
-def test_saved_recipe_prepares_and_prices_new_adverts(spark, run, prepared, data_dir, own_project):
+def test_saved_recipe_prices_new_adverts_without_a_second_fit(spark, run, prepared, data_dir, own_project, monkeypatch):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("forecourt-*/*"))
+    monkeypatch.delattr(recipes, "run_recipe")
     recipe = preparation.Preparation(spark, data_dir, own_project, "final").fitted()
     assert set(shared.glob("forecourt-*/*")) == before
 
@@ -89,3 +92,60 @@ def test_saved_recipe_prepares_and_prices_new_adverts(spark, run, prepared, data
     stated = loaded.dropna(subset="mileage").merge(priced, on="record_id")
     assert stated.mileage_x.equals(stated.mileage_y) and priced[list(pricing.SHOWN_MEASURES)].notna().all(axis=None)
     assert priced.price_gap.abs().mean() < (priced.price - priced.price.mean()).abs().mean() / 2
+
+
+def test_saved_statistics_match_brute_force(spark, data_dir, own_project, monkeypatch):
+    seen, expected = {}, {}
+    entries = run_sql(data_dir, sql_statements()["normalize_market_values"]).to_pandas()
+    brute_force.prepared(data_dir, "final", entries, seen)
+
+    def learn(rows: pd.DataFrame, feature: str, statistic: str, aggregate, *keys: str) -> None:
+        for key, values in rows.assign(all="").groupby(list(keys or ["all"]))[feature]:
+            if not np.isnan(value := aggregate(values.dropna())):
+                expected[feature, statistic, "|".join(key)] = pytest.approx((value, values.count()))
+
+    rows = seen["groups"].assign(age=lambda own: own.car_age.map("{:g}".format, na_action="ignore"))
+    for name in ("curb_weight", "power", "engine_cap"):
+        learn(rows, name, "model_median", pd.Series.median, "make", "model")
+    learn(rows, "cylinder_cnt", "model_mode", lambda values: values.mode().min(), "make", "model")
+    learn(rows, "depreciation", "model_age_mean", pd.Series.mean, "make", "model", "age")
+    learn(rows, "depreciation", "model_mean", pd.Series.mean, "make", "model")
+    learn(rows, "depreciation", "mean", pd.Series.mean)
+    rows["no_of_owners"] = rows.months / rows.no_of_owners.replace(0, np.nan)
+    rows["mileage"] /= rows.months.where(rows.months > 0)
+    learn(rows, "no_of_owners", "months_per_owner", pd.Series.mean)
+    learn(rows, "mileage", "type_rate", lambda rates: rates.mean() if len(rates) else 0, "type_of_vehicle")
+    for name in ("curb_weight", "power", "engine_cap", "cylinder_cnt", "omv", "emission_data"):
+        learn(seen["medians"], name, "median", pd.Series.median)
+    for name in set(MEASURES) - {"no_of_owners"}:
+        learn(seen["scaling"], name, "min", min)
+        learn(seen["scaling"], name, "max", max)
+
+    monkeypatch.delattr(recipes, "run_recipe")
+    saved = preparation.save_fitted_recipe(spark, data_dir, output_dir=own_project)
+    assert saved.dtypes[2:] == [("group_key", "string"), ("value", "double"), ("n", "bigint")]
+    saved = saved.collect()
+    assert {row[:3]: row[3:] for row in saved} == expected and len(saved) == len(expected)
+
+
+def test_a_run_that_dies_before_each_commit_resumes_to_the_same_rows(spark, prepared, data_dir, tmp_path):
+    def start() -> preparation.Preparation:
+        return preparation.Preparation(spark, data_dir, str(tmp_path), "final")
+
+    for finished in range(1, 4):
+        with counting_calls(progress, "write_text", fail_after=1), pytest.raises(Interrupted):
+            start().fitted()
+        assert len(list(tmp_path.glob("final/phases/[a-z]*.json"))) == finished
+        with pytest.raises(FileNotFoundError, match="has not been finished"):
+            recipes.FittedRecipe.load(start().phases)
+    with counting_calls(preparation, "write_splits", fail_after=0), pytest.raises(Interrupted):
+        start().export()
+    with counting_calls(recipes, "run_recipe", fail_after=0):
+        resumed = frame(preparation.prepare_final_recipe(spark, data_dir, output_dir=str(tmp_path)))
+    assert len(list(tmp_path.glob("final/phases/derived-*"))) == 1
+    pd.testing.assert_frame_equal(in_advert_order(resumed), in_advert_order(prepared("final")), rtol=1e-9, atol=1e-6)
+
+
+def test_an_unbroken_run_keeps_only_the_rows_of_its_last_phase(prepared, project_dir):
+    prepared("final")
+    assert [path.parent.name[:5] for path in Path(project_dir).glob("final/phases/*/rows")] == ["shape"]
