@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from forecourt.models.boosting import BoostedTrees
+from forecourt.models.forests import RandomForest, RegressionTree
 from forecourt.models.kernel import KernelRegressor
 from forecourt.models.learner import Learner, Setting
 from forecourt.models.linear import LeastSquares
 from forecourt.models.nearest import NearestNeighbours
-from forecourt.models.trees import BoostedTrees, RandomForest, RegressionTree
 from forecourt.models.tuning import Grid
 from forecourt.sources.tables import KEY, LABEL
 from forecourt.validation import require_choice
@@ -29,6 +30,7 @@ MODELS: dict[str, tuple[type[Learner], Setting]] = {
         BoostedTrees,
         {"n_trees": 300, "max_depth": 5, "learning_rate": 0.1, "column_fraction": 0.6, "min_leaf_rows": 20},
     ),
+    "slow_boosting": (BoostedTrees, {"n_trees": 500, "max_depth": 3, "learning_rate": 0.02}),
     # Quick to fit and to explain, for when no tuned model has been saved yet.
     "compact_boosting": (
         BoostedTrees, {"n_trees": 12, "max_depth": 6, "learning_rate": 0.3, "min_leaf_rows": 5}

@@ -7,7 +7,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from forecourt.functions.sql import quoted
-from forecourt.steps import Fitter
+from forecourt.progress import digest, table_digest
+from forecourt.steps import Fitter, Step, load_or_fit
 from forecourt.validation import require_choice, require_distinct
 
 PREDICTED = "predicted"
@@ -36,6 +37,11 @@ class Learner(Fitter):
             require_choice(f"{type(self).__name__} parameter", name, [field.name for field in fields(self)])
         return replace(self, **setting)
 
+    def fit_resumably(self, train: DataFrame, folder: str) -> Step:
+        """Like ``fit``, with its progress kept below ``folder`` for any later call with the same rows and settings."""
+        origin = table_digest(train.select(*dict.fromkeys([self.key, self.label, *self.features])))
+        return load_or_fit(train.sparkSession, f"{folder}/{digest(self, origin)}", lambda: self.fit(train))
+
     def family(self) -> Self:
         """Learners of equal family differ only in how far they grow, so one fit of the largest serves all."""
         return self

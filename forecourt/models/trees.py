@@ -1,258 +1,139 @@
-"""Regression trees, random forests and boosted trees, all grown by MLlib."""
+"""What forests and boosters share: the layout of their training rows, and the nodes that MLlib grows on them."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import Self
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import ClassVar, NamedTuple, Protocol
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.sql import array_of, as_double, text_literal
-from forecourt.models.learner import PREDICTED, Learner, Setting
-from forecourt.operators.batches import map_matrix
+from forecourt.functions.sql import array_of, as_double, quoted, text_literal
+from forecourt.models.learner import Learner
 from forecourt.operators.splits import SEED
-from forecourt.steps import Step
-from forecourt.validation import require_choice, require_columns
 from forecourt.workspace import checkpoint, fresh_path
 
-# MLlib runs a job per tree level, so tasks and their rows both grow with the table, up to a million rows.
-MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 1_000_000
 # The deepest that MLlib grows a tree, and the memory of a task for the histograms of the nodes in one job.
 FULL_DEPTH = 30
 HISTOGRAM_MEGABYTES = 64
-TREES_PER_CHECKPOINT = 10
-
-SPLIT_FEATURES = {"all": lambda count: count, "sqrt": math.sqrt, "log2": math.log2}
-
 
-def _vector(features: Sequence[str]) -> Column:
-    def checked(name: str) -> str:
-        return f"coalesce({as_double(name)}, raise_error({text_literal(f'fill the gaps in {name} first')}))"
-
-    return array_to_vector(F.expr(array_of(map(checked, features))))
+LAID_OUT = ["_key", "_features", "_label"]
+# The part of a saved MLlib ensemble that describes its nodes.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, gain: double, "
+    "leftChild: int, rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
 
 
-@dataclass(frozen=True)
-class Tree:
+class Tree(NamedTuple):
     """One tree's nodes, the root first. A row goes ``left`` if its ``feature`` is at most ``threshold``.
 
-    Leaves have a negative ``left``. ``value`` includes the tree's weight in its ensemble, and ``rows`` counts
-    the training rows that reached the node.
+    Leaves have a negative ``left``. ``rows`` counts the training rows that reached the node, as often as drawn.
     """
 
-    feature: Sequence[int]
-    threshold: Sequence[float]
-    left: Sequence[int]
-    right: Sequence[int]
-    value: Sequence[float]
-    rows: Sequence[int]
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    rows: np.ndarray
+
+    def descend(self, batch: np.ndarray, max_depth: int | None = None, min_split_rows: int = 0) -> np.ndarray:
+        """The node at which each row would end if the tree had been grown under these two limits."""
+        splits = (self.left >= 0) & (self.rows >= min_split_rows)
+        nodes, moving, depth = np.zeros(len(batch), dtype=int), np.arange(len(batch)), 0
+        while depth != max_depth and len(moving := moving[splits[nodes[moving]]]):
+            at = nodes[moving]
+            goes_left = batch[moving, self.feature[at]] <= self.threshold[at]
+            nodes[moving], depth = np.where(goes_left, self.left[at], self.right[at]), depth + 1
+        return nodes
 
     def predict(self, batch: np.ndarray, max_depth: int | None = None, min_split_rows: int = 0) -> np.ndarray:
-        """The output of the tree as if it had been grown under these two limits."""
-        feature, threshold = np.asarray(self.feature), np.asarray(self.threshold)
-        left, right = np.asarray(self.left), np.asarray(self.right)
-        splits = (left >= 0) & (np.asarray(self.rows) >= min_split_rows)
-        nodes, depth = np.zeros(len(batch), dtype=int), 0
-        while depth != max_depth and len(moving := np.flatnonzero(splits[nodes])):
-            at = nodes[moving]
-            nodes[moving] = np.where(batch[moving, feature[at]] <= threshold[at], left[at], right[at])
-            depth += 1
-        return np.asarray(self.value)[nodes]
+        return self.value[self.descend(batch, max_depth, min_split_rows)]
 
+    def places(self, root: int = 1) -> np.ndarray:
+        """Each node's number in heap order, where the children of ``n`` are ``2 * n`` and ``2 * n + 1``."""
+        places, level = np.full(len(self.left), root), np.zeros(1, dtype=int)
+        while len(level := level[self.left[level] >= 0]):
+            places[self.left[level]], places[self.right[level]] = 2 * places[level], 2 * places[level] + 1
+            level = np.concatenate([self.left[level], self.right[level]])
+        return places
 
-@dataclass
-class TreeModel(Step):
-    """An MLlib ensemble together with the order of its features. Scoring stays in the JVM."""
+
+class TreeModel(Protocol):
+    """A model whose prediction is the sum of its ``trees``."""
 
     features: Sequence[str]
-    model: GBTRegressionModel | RandomForestRegressionModel
 
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, self.features)
-        return self.model.transform(rows.withColumn("_vector", _vector(self.features))).drop("_vector")
+    def transform(self, rows: DataFrame) -> DataFrame: ...
 
-    def with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Like ``transform``, and add ``leaves``: the number of the leaf that the row reaches in each tree."""
-        numbering = replace(self, model=self.model.copy({self.model.leafCol: "leaves"}))
-        return numbering.transform(rows).withColumn("leaves", vector_to_array("leaves").cast("array<bigint>"))
+    def trees(self, spark: SparkSession) -> list[Tree]: ...
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the reduction in squared error."""
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
-    def trees(self, spark: SparkSession) -> list[Tree]:
-        """The nodes of all trees. PySpark shows them only in a model's saved form."""
-        path = fresh_path(spark, "trees")
-        self.model.save(path)
-        weights = self.model.treeWeights
-        if isinstance(self.model, RandomForestRegressionModel):
-            weights = [1 / len(weights)] * len(weights)
-        nodes = spark.read.parquet(f"{path}/data").selectExpr(
-            "treeID AS tree",
-            "nodeData.id",
-            "nodeData.split.featureIndex AS feature",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "nodeData.leftChild AS left",
-            "nodeData.rightChild AS right",
-            "nodeData.prediction AS value",
-            "nodeData.rawCount AS rows",
-        )
-        nodes = nodes.toArrow().to_pandas().sort_values("id").drop(columns="id")
-        nodes["value"] *= np.take(weights, nodes["tree"])
-        return [Tree(**own.drop(columns="tree").to_dict("list")) for _, own in nodes.groupby("tree")]
+def feature_array(features: Sequence[str]) -> str:
+    """SQL for the features as an array of doubles. A gap is an error."""
+    errors = (text_literal(f"fill the gaps in {name} first") for name in features)
+    return array_of(f"coalesce({as_double(name)}, raise_error({error}))" for name, error in zip(features, errors))
 
 
-def _pruned_outputs(tree: Tree, limits: Sequence[tuple[int, int]], batch: np.ndarray) -> np.ndarray:
-    return np.column_stack([tree.predict(batch, *limit) for limit in limits])
+def nodes_of(spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel) -> DataFrame:
+    """Each ``node`` of each ``tree`` with the squared error that it removes. PySpark shows them only once saved."""
+    path = fresh_path(spark, "grown")
+    model.save(path)
+    return spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id AS node",
+        "nodeData.split.featureIndex AS feature",
+        "coalesce(array_min(nodeData.split.leftCategoriesOrThreshold), 0) AS threshold",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.prediction AS value",
+        "bigint(round(nodeData.impurityStats[0])) AS rows",
+        "greatest(nodeData.gain, 0) * nodeData.impurityStats[0] AS gain",
+    )
 
 
-def _staged_outputs(trees: Sequence[Tree], sizes: Sequence[int], batch: np.ndarray) -> np.ndarray:
-    running = np.cumsum([tree.predict(batch) for tree in trees], axis=0)
-    return running[np.subtract(sizes, 1)].T
+def each_tree(nodes: pd.DataFrame, by: list[str]) -> Iterator[tuple[tuple, Tree]]:
+    for key, own in nodes.sort_values("node").groupby(by):
+        yield key, Tree(*(own[name].to_numpy() for name in Tree._fields))
 
 
 @dataclass
-class PrunedTreeModel(Step):
-    """A single tree without the splits of nodes that fewer than ``min_split_rows`` training rows reached."""
+class TreeLearner(Learner):
+    # A task sends the histograms of all open nodes once per level, which so many rows must repay.
+    MIN_ROWS_PER_TASK: ClassVar[int]
 
-    features: Sequence[str]
-    tree: Tree
-    min_split_rows: int
-
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        outputs = partial(_pruned_outputs, self.tree, [(None, self.min_split_rows)])
-        return rows.withColumn(PREDICTED, map_matrix(outputs, self.features)[0])
-
-
-@dataclass
-class _TreeLearner(Learner):
     max_depth: int = 5
     min_leaf_rows: int = 1
     max_bins: int = 64
     seed: int = SEED
 
-    def _grow(self, kind: type, train: DataFrame, **parameters) -> TreeModel:
-        estimator = kind(
-            featuresCol="_vector",
-            labelCol=self.label,
-            predictionCol=PREDICTED,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            maxMemoryInMB=HISTOGRAM_MEGABYTES,
-            seed=self.seed,
-            **parameters,
-        )
-        return TreeModel(self.features, estimator.fit(self.prepare(train)))
-
     def prepare(self, train: DataFrame) -> DataFrame:
-        """The training vectors in partitions and an order that depend on the rows alone, not on the cluster.
+        """The training rows in partitions and an order that depend on the rows alone, not on the cluster.
 
         MLlib's seeded sampling follows that layout, so the same rows always give the same model.
         """
-        if train.columns == ["_vector", self.label]:
+        if train.columns == LAID_OUT:
             return train
-        if not (rows := train.count()):
+        if not (count := train.count()):
             raise ValueError("there are no training rows")
-        tasks = math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK))
-        ordered = train.repartition(tasks, self.key).sortWithinPartitions(self.key)
-        return checkpoint(ordered.select(_vector(self.features).alias("_vector"), self.label))
-
-
-@dataclass
-class RegressionTree(_TreeLearner):
-    """One tree. ``split_features`` is how many features a split may choose from: all, sqrt or log2."""
-
-    max_depth: int = FULL_DEPTH
-    min_split_rows: int = 2
-    split_features: str = "all"
-
-    def family(self) -> Self:
-        offered = self._offered(self.split_features)
-        first_equal_rule = next(rule for rule in SPLIT_FEATURES if self._offered(rule) == offered)
-        return replace(self, max_depth=0, min_split_rows=0, split_features=first_equal_rule)
-
-    def _offered(self, rule: str) -> int:
-        require_choice("split_features", rule, SPLIT_FEATURES)
-        return max(int(SPLIT_FEATURES[rule](len(self.features))), 1)
-
-    def _grow_one(self, train: DataFrame) -> TreeModel:
-        subset = str(self._offered(self.split_features))
-        # MLlib's single tree cannot sample features per split, but a forest of one can.
-        return self._grow(
-            RandomForestRegressor, train, numTrees=1, bootstrap=False, featureSubsetStrategy=subset
-        )
-
-    def _fit(self, train: DataFrame) -> TreeModel | PrunedTreeModel:
-        grown = self._grow_one(train)
-        if self.min_split_rows <= 2 * self.min_leaf_rows:
-            return grown
-        return PrunedTreeModel(self.features, grown.trees(train.sparkSession)[0], self.min_split_rows)
-
-    def predict_each(self, settings: Sequence[Setting], train: DataFrame, rows: DataFrame) -> DataFrame:
-        variants = [self.with_setting(setting) for setting in settings]
-        deepest = max(variants, key=lambda variant: variant.max_depth)
-        (tree,) = deepest._grow_one(train).trees(train.sparkSession)
-        limits = [(variant.max_depth, variant.min_split_rows) for variant in variants]
-        predictions = map_matrix(partial(_pruned_outputs, tree, limits), self.features)
-        return rows.select(self.label, predictions.alias("predictions"))
-
-
-@dataclass
-class RandomForest(_TreeLearner):
-    """The mean of trees grown on bootstrap draws, with all features open to every split."""
-
-    n_trees: int = 100
-    max_depth: int = 10
-    max_bins: int = 32
-
-    def _fit(self, train: DataFrame) -> TreeModel:
-        return self._grow(RandomForestRegressor, train, numTrees=self.n_trees, featureSubsetStrategy="all")
-
-
-@dataclass
-class BoostedTrees(_TreeLearner):
-    """Squared-loss gradient boosting. Rows are sampled per tree and columns per split.
-
-    MLlib starts from a first tree at full weight rather than from the mean, and has no leaf penalties.
-    """
-
-    n_trees: int = 100
-    max_depth: int = 3
-    learning_rate: float = 0.1
-    row_fraction: float = 1.0
-    column_fraction: float = 1.0
-    max_bins: int = 128
-
-    def family(self) -> Self:
-        return replace(self, n_trees=0)
-
-    def _fit(self, train: DataFrame) -> TreeModel:
-        return self._grow(
-            GBTRegressor,
-            train,
-            maxIter=self.n_trees,
-            # MLlib fits each tree to the gradient, which is twice the residual.
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_fraction,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-            featureSubsetStrategy=str(float(self.column_fraction)),
-        )
-
-    def predict_each(self, settings: Sequence[Setting], train: DataFrame, rows: DataFrame) -> DataFrame:
-        variants = [self.with_setting(setting) for setting in settings]
-        trees = max(variants, key=lambda variant: variant.n_trees).fit(train).trees(train.sparkSession)
-        sizes = [variant.n_trees for variant in variants]
-        predictions = map_matrix(partial(_staged_outputs, trees, sizes), self.features)
-        return rows.select(self.label, predictions.alias("predictions"))
+        parts = [quoted(self.key), feature_array(self.features), as_double(self.label)]
+        return self._laid_out(train.selectExpr(*parts).toDF(*LAID_OUT), count)
+
+    def _laid_out(self, rows: DataFrame, count: int) -> DataFrame:
+        tasks = math.ceil(max(math.sqrt(count / self.MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
+        return checkpoint(rows.repartition(tasks, "_key").sortWithinPartitions("_key"))
+
+    def _mllib_settings(self) -> dict:
+        return {
+            "featuresCol": "_vector",
+            "labelCol": "_label",
+            "predictionCol": "_output",
+            "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "maxBins": self.max_bins,
+            "maxMemoryInMB": HISTOGRAM_MEGABYTES,
+        }

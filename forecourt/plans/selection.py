@@ -7,7 +7,7 @@ from forecourt.adverts.price_models import price_learner
 from forecourt.adverts.recipes import MODEL_MEASURES
 from forecourt.functions.sql import named
 from forecourt.models import selection
-from forecourt.models.trees import RandomForest
+from forecourt.models.forests import RandomForest
 from forecourt.operators.correlate import mutual_information, spearman
 from forecourt.operators.ranks import top
 from forecourt.operators.reshape import small_table

@@ -9,9 +9,11 @@ import pytest
 
 from forecourt.adverts.recipes import MODEL_FEATURES
 from forecourt.models import shapley
+from forecourt.models.boosting import BoostedTrees
+from forecourt.models.forests import RandomForest
 from forecourt.models.linear import LinearModel
 from forecourt.models.surrogate import SurrogateExplainer
-from forecourt.models.trees import BoostedTrees, RandomForest, Tree
+from forecourt.models.trees import Tree
 from forecourt.plans import pricing
 from forecourt.steps import Step
 from tests import brute_force

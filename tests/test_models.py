@@ -8,10 +8,11 @@ import pytest
 
 from forecourt.adverts.price_models import MODELS, SEARCH_SPACES, price_learner
 from forecourt.models import trees
+from forecourt.models.boosting import BoostedTrees
+from forecourt.models.forests import RandomForest, RegressionTree
 from forecourt.models.kernel import KernelClassifier, KernelRegressor
 from forecourt.models.linear import LeastSquares
 from forecourt.models.metrics import classification_scores, regression_errors, roc_curve
-from forecourt.models.trees import BoostedTrees, RandomForest, RegressionTree
 from forecourt.models.tuning import all_settings, cross_validate, draw_settings, search
 from forecourt.operators.splits import Folds, repeated_folds
 from forecourt.plans import baselines, experiments, pricing, searches
@@ -136,7 +137,7 @@ def test_each_boosted_tree_moves_by_the_learning_rate(table):
         *((n, n % 2, n // 2, 100 * (n % 2) + 10 * (n // 2)) for n in range(4)),
     )
     model = BoostedTrees(["a", "b"], "y", "id", max_depth=1, n_trees=2, learning_rate=0.1).fit(rows)
-    assert frame(model.transform(rows), "id").predicted.tolist() == pytest.approx([4.5, 104.5, 5.5, 105.5])
+    assert frame(model.transform(rows), "id").predicted.tolist() == pytest.approx([45.5, 64.5, 45.5, 64.5])
 
 
 def test_forest_is_the_same_for_any_row_order_column_order_and_after_saving(planted, tmp_path):
@@ -180,7 +181,7 @@ def test_each_fold_is_laid_out_once_for_all_settings(planted, monkeypatch):
 )
 def test_boosting_presets_reach_the_fitted_model(planted, name, expected):
     rows = planted[0].withColumnsRenamed({"id": "listing_id", "y": "price"})
-    fitted = price_learner(name, list("abc"), {"n_trees": 2}).fit(rows).model
+    fitted = price_learner(name, list("abc"), {"n_trees": 2}).fit(rows).stages[0].model
     configured = (fitted.getMaxDepth(), 2 * fitted.getStepSize(), fitted.getSubsamplingRate())
     assert (MODELS[name][1]["n_trees"], *configured, fitted.getSeed()) == (*expected, 42)
 
@@ -340,7 +341,7 @@ def test_a_model_is_tuned_over_its_own_usual_grid(run):
     ],
 )
 def test_searches_default_to_their_whole_grids(spark, table, monkeypatch, job, count, folds, sizes):
-    def stop_before_fitting(learner, rows, settings, schemes):
+    def stop_before_fitting(learner, rows, settings, schemes, folder):
         raise RuntimeError(len(settings), schemes, {setting["n_trees"] for setting in settings})
 
     monkeypatch.setattr(searches, "saved_features", lambda *_: table("split string, price double"))
@@ -360,7 +361,8 @@ def test_searches_default_to_their_whole_grids(spark, table, monkeypatch, job, c
 )
 def test_search_saves_the_best_model_and_its_errors(spark, run, prepared, data_dir, project_dir, job, space):
     val = prepared("final").query("split == 'val'").price.dropna()
-    actual = frame(job(spark, data_dir, output_dir=project_dir, grid={"max_depth": (4,), "n_trees": (1, 3)}))
+    grid = {"learning_rate": (0.7,), "max_depth": (4,), "n_trees": (1, 3)}
+    actual = frame(job(spark, data_dir, output_dir=project_dir, grid=grid))
     (best,) = actual[actual.is_best].itertuples()
     assert actual.setting_no.tolist() == [1, 2] and best.cv_rmse == actual.cv_rmse.min() and best.n_trees == 3
     assert 0.8 < best.holdout_r2 == pytest.approx(1 - best.holdout_rmse**2 / val.var(ddof=0))

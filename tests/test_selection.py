@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from forecourt.models.forests import RegressionTree
 from forecourt.models.selection import permutation_drops, ward_merges
-from forecourt.models.trees import RegressionTree
 from forecourt.plans import selection
 from tests import brute_force
 from tests.brute_force import FEATURES
