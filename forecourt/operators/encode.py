@@ -1,4 +1,8 @@
-"""Indicator columns and integer codes for the categories seen in training."""
+"""Indicator columns and integer codes for the categories seen in training.
+
+Each category becomes a column or a literal of the plan, so these suit up to some thousands of them. For any number,
+see ``forecourt.operators.vocabulary``.
+"""
 
 import re
 from abc import abstractmethod
@@ -11,10 +15,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.sql import quoted, text_literal
 from forecourt.functions.text import split_tags
 from forecourt.steps import Fitter, Step
-from forecourt.validation import require_columns
+from forecourt.validation import InvalidArgument, require_columns
 
 Category = str | int | None
 
+# Far more columns than Spark plans in reasonable time. Beyond this a fit fails; it never leaves a category out.
+MAX_NAMED_CATEGORIES = 50_000
+
 
 def _literal(value: Category) -> str:
     if value is None:
@@ -88,7 +95,7 @@ class TagIndicators(Indicators):
 
 @dataclass
 class Encoder(Fitter):
-    """Learns the distinct ``categories`` of a column, however many, and makes a step of them."""
+    """Learns the distinct ``categories`` of a column, and makes a step of them."""
 
     column: str
 
@@ -115,7 +122,10 @@ def fit_encoders(encoders: Sequence[Encoder], train: DataFrame) -> list[Step]:
 
     found = [[] for _ in encoders]
     if encoders:
-        for row in values.select(F.inline(F.array(*map(pair, range(len(encoders)))))).distinct().collect():
+        pairs = values.select(F.inline(F.array(*map(pair, range(len(encoders)))))).distinct()
+        if len(pairs := pairs.take(MAX_NAMED_CATEGORIES + 1)) > MAX_NAMED_CATEGORIES:
+            raise InvalidArgument(f"over {MAX_NAMED_CATEGORIES} categories cannot be columns; use a VocabularyEncoder")
+        for row in pairs:
             found[row.place].append(row[row.place])
     return [
         encoder.for_values(sorted(own, key=lambda value: (value is None, value)), train.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.adverts.recipes import TAG_INDICATORS, TYPE_INDICATORS
-from forecourt.adverts.rules import with_type_group
+from forecourt.adverts.rules import with_make, with_type_group
 from forecourt.functions.sql import double_literal, text_literal, with_sql
 from forecourt.functions.text import split_tags
 from forecourt.operators.distributions import histograms
@@ -16,12 +16,14 @@ from forecourt.operators.reshape import melt, small_table
 from forecourt.operators.scale import SCALINGS, QuantileNormalizer, Scaler
 from forecourt.operators.splits import part
 from forecourt.operators.statistics import summarise
-from forecourt.plans.common import ADVERT, per_feature, save_table, save_tables
-from forecourt.sources.tables import LABEL, NUMERIC_FEATURES, read_adverts, read_listings
-from forecourt.steps import Chain, fit_side_by_side
-from forecourt.workspace import spread
+from forecourt.operators.vocabulary import VocabularyEncoder, term
+from forecourt.plans.common import ADVERT, new_output, per_feature, save_step, save_table, save_tables
+from forecourt.sources.tables import LABEL, NUMERIC_FEATURES, read_adverts, read_listings, read_table
+from forecourt.steps import Chain, Step, fit_side_by_side
+from forecourt.workspace import materialize, spread
 
 COMPARED_METHODS = ("original", *METHODS)
+TERM_COLUMNS = {"type": "type_of_vehicle", "make": "make", "model": "model_make"}
 
 
 def encode_vehicle_type(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -59,6 +61,30 @@ def encode_category_tags(spark: SparkSession, data_dir: str, *, output_dir: str
     )
 
 
+def sparse_category_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Learn one vocabulary of vehicle types, makes, models and tags, and give each advert its terms' positions.
+
+    The ``vocabulary``, of any size, is saved as a step around a table of terms and their numbers, and both advert
+    tables are encoded with the loaded copy. Its ``vector`` turns the positions into sparse input for MLlib.
+    """
+    path = new_output(spark, output_dir, "vocabulary")
+    adverts = spread(read_adverts(spark, data_dir, "title", "model", "type_of_vehicle", "category"))
+    adverts = with_make(adverts, read_table(spark, data_dir, "make_names"))
+    single = [term(prefix, F.col(column)) for prefix, column in TERM_COLUMNS.items()]
+    terms = F.concat(F.array(*single), F.transform(split_tags("category"), lambda tag: term("tag", tag)))
+    adverts = materialize(adverts.select(*ADVERT, terms.alias("terms")), "terms")
+
+    save_step(spark, VocabularyEncoder("terms", ADVERT).fit(part(adverts, "train")), path)
+    vocabulary = Step.load(path)
+    return vocabulary.transform(adverts).selectExpr(
+        *ADVERT,
+        "array_join(positions, ',') AS positions",
+        "size(positions) AS known_terms",
+        "unseen_terms",
+        f"{vocabulary.size}L AS vocabulary_size",
+    )
+
+
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each feature by its training range, by mean and deviation, and by median and quartiles."""
     adverts = read_adverts(spark, data_dir, *NUMERIC_FEATURES)
