@@ -1,6 +1,7 @@
 """The corpus operators as jobs over a data folder, each with its report as the result.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``.
+The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages`` and
+``conversations``.
 """
 
 import os
@@ -8,13 +9,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import packing, sharding, warc
+from forecourt.llm import packing, secret_scan, sharding, warc
 from forecourt.llm.class_model import fit_class_model
+from forecourt.llm.collocations import mine_collocations
 from forecourt.llm.decontamination import flag_leaks
 from forecourt.llm.impact_search import quantise, top_k
 from forecourt.llm.paragraphs import remove_repeats
 from forecourt.llm.pii import seed_model
 from forecourt.llm.pii_candidates import BASE_KINDS, KINDS
+from forecourt.llm.prefix_trie import build_trie
 from forecourt.llm.simhash import near_duplicate_groups
 from forecourt.llm.tables import is_held_out, staged
 from forecourt.llm.toxicity import ToxicityModel, fit_toxicity
@@ -170,3 +173,37 @@ def archive_pages(
         "record_type",
         "refers_to",
     )
+
+
+def rank_collocations(
+    spark: SparkSession, data_dir: str, *, max_words: int = 3, min_count: int = 10, top: int = 2_000
+) -> DataFrame:
+    """Rank, for each language, the ``top`` phrases whose words occur together most faithfully."""
+    return mine_collocations(read_corpus_table(spark, data_dir), max_words, min_count, top=top)
+
+
+def scan_for_secrets(
+    spark: SparkSession, data_dir: str, *, min_length: int = 16, false_discoveries: float = 0.05
+) -> DataFrame:
+    """List the spans of secrets in every document, with counts and a digest of those that have a known shape."""
+
+    def listing(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+
+    found = secret_scan.SecretScan(min_length, false_discoveries).find(read_corpus_table(spark, data_dir))
+    return found.selectExpr("*", f"filter(spans, s -> s.kind != '{secret_scan.RANDOM}') AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in secret_scan.RULES),
+        f"sha2({listing('base')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
+def prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with each byte of text counted as a token."""
+    return build_trie(turns, conversations).with_ends_digest().withColumnRenamed("saved", "saved_tokens")
+
+
+def find_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every prefix of a conversation with how many share it, and what storing it once would save."""
+    return prefix_report(read_corpus_table(spark, data_dir, "conversations"))
