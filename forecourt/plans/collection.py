@@ -14,7 +14,7 @@ from forecourt.operators.impute import UNFILLED, fill, source_column, track_sour
 from forecourt.operators.profile import gaps_by_stage
 from forecourt.plans.common import ADVERT, new_output, output_folder
 from forecourt.sources import pages
-from forecourt.sources.stored import UpsertTable, read_or_build
+from forecourt.sources.stored import BucketedTable, UpsertTable, read_or_build
 from forecourt.sources.tables import read_adverts, read_table
 from forecourt.workspace import in_parallel, materialize, spread
 
@@ -94,15 +94,20 @@ def collect_listing_specs(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def resume_emission_collection(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch_rows: int = 100_000_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_rows: int = 100_000_000,
+    buckets: int = 0,
 ) -> DataFrame:
     """Finish an interrupted emission collection, working only on the adverts that have no text yet.
 
-    The results are kept as ``emissions``; run it again with the same ``output_dir`` to carry on. The
-    ``outcome`` of an advert that was finished before this run is ``kept``.
+    The results are kept as ``emissions``, in ``buckets`` by advert, so that they are never shuffled again. Run it
+    with the same ``output_dir`` to carry on. The ``outcome`` of an advert that was finished before is ``kept``.
     """
     adverts = read_adverts(spark, data_dir, "title")
-    results = UpsertTable(spark, f"{output_folder(spark, output_dir)}/emissions", ADVERT)
+    results = BucketedTable(spark, f"{output_folder(spark, output_dir)}/emissions", ADVERT, buckets=buckets)
     page_chain.start_emission_table(results, adverts, read_table(spark, data_dir, "listing_emissions"))
     tried = page_chain.collect_emissions(results, adverts, *_chain_pages(spark, data_dir), batch_rows)
     stored = results.read().join(tried.selectExpr(*ADVERT, "true AS tried"), list(ADVERT), "left")

@@ -4,26 +4,31 @@ Each write goes to a new folder and counts only once its marker file is there. A
 ignored and can simply be repeated, and no data is ever moved or overwritten.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.sql import quoted, text_literal
 from forecourt.operators.lookups import latest_per_key
-from forecourt.sources.files import glob, remove_own_folder, write_text
+from forecourt.sources.files import exists, glob, qualified, read_text, remove_own_folder, write_text
 
 MARKER = "_COMMITTED"
+LAYOUT_FILE = "layout.json"
 COMMIT_NO = "_commit_no"
 _COMMIT_FOLDER = re.compile(r".*/(?P<number>[0-9]+)-(?P<kind>changes|snapshot)-[0-9a-f]+")
 
 
-def _commit(rows: DataFrame, path: str, name: str) -> str:
+def _commit(spark: SparkSession, write: Callable[[str], None], path: str, name: str) -> str:
     folder = f"{path}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    write_text(rows.sparkSession, f"{folder}/{MARKER}", "")
+    write(folder)
+    write_text(spark, f"{folder}/{MARKER}", "")
     return folder
 
 
@@ -34,7 +39,7 @@ def _committed(spark: SparkSession, path: str) -> list[str]:
 def built_folder(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> str:
     """The folder of the table stored at ``path``; ``build`` is called, and its result stored, only if there is none."""
     folders = _committed(spark, path)
-    return folders[0] if folders else _commit(build(), path, "table")
+    return folders[0] if folders else _commit(spark, build().write.parquet, path, "table")
 
 
 def read_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -68,7 +73,7 @@ class UpsertTable:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        rows = self.spark.read.parquet(*commits.values())
+        rows = self._scan(list(commits.values()))
         return (rows if len(commits) == 1 else self._current(rows)).drop(COMMIT_NO)
 
     def upsert(self, rows: DataFrame, commit_no: int | None = None) -> bool:
@@ -78,10 +83,9 @@ class UpsertTable:
         commit_no = last + 1 if commit_no is None else commit_no
         if commit_no <= last:
             return False
-        rows, kind = rows.withColumn(COMMIT_NO, F.lit(commit_no).cast("bigint")), "changes"
-        if len(commits) >= self.snapshot_every:
-            rows, kind = rows.unionByName(rows.sparkSession.read.parquet(*commits.values())), "snapshot"
-        folder = self._written[commit_no] = _commit(self._current(rows), self.path, f"{commit_no:010d}-{kind}")
+        kind, merged = ("snapshot", list(commits.values())) if len(commits) >= self.snapshot_every else ("changes", [])
+        write = partial(self._write, rows.withColumn(COMMIT_NO, F.lit(commit_no).cast("bigint")), merged)
+        folder = self._written[commit_no] = _commit(self.spark, write, self.path, f"{commit_no:010d}-{kind}")
         if kind == "snapshot":
             for outdated in [number for number in self._written if number < min(commits)]:
                 remove_own_folder(self.spark, self._written.pop(outdated))
@@ -89,6 +93,14 @@ class UpsertTable:
         self._live = {**commits, commit_no: folder}
         return True
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*folders)
+
+    def _write(self, rows: DataFrame, merged: list[str], folder: str) -> None:
+        """Write to ``folder`` the current rows among ``rows`` and those in the folders ``merged``."""
+        rows = rows.unionByName(rows.sparkSession.read.parquet(*merged)) if merged else rows
+        self._current(rows).write.parquet(folder)
+
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, COMMIT_NO])
 
@@ -103,3 +115,56 @@ class UpsertTable:
                 live.clear()
             live[int(commit["number"])] = folder
         return live
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that is forgotten after the block. Only through one does Spark know of buckets."""
+    name = f"forecourt_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@dataclass
+class BucketedTable(UpsertTable):
+    """An ``UpsertTable`` whose commits are all hashed into the same buckets by key.
+
+    Only a batch is ever shuffled. Reading, joining on the keys and compacting go bucket by bucket, each in a task of
+    its own. The first commit fixes the number of ``buckets``, by default at the session's shuffle partitions.
+    """
+
+    buckets: int = 0
+
+    def upsert(self, rows: DataFrame, commit_no: int | None = None) -> bool:
+        if not self.exists() and not exists(self.spark, layout := f"{self.path}/{LAYOUT_FILE}"):
+            buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            columns = f"{rows.schema.toNullable().toDDL()}, {COMMIT_NO} bigint"
+            write_text(self.spark, layout, json.dumps({"buckets": buckets, "columns": columns}))
+        return super().upsert(rows, commit_no)
+
+    @cached_property
+    def _layout(self) -> dict:
+        return json.loads(read_text(self.spark, f"{self.path}/{LAYOUT_FILE}"))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        names = ",".join(folder.rpartition("/")[2] for folder in folders)
+        location = text_literal(f"{qualified(self.spark, self.path)}/{{{names}}}")
+        clustering = f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self._layout['buckets']} BUCKETS"
+        definition = f"({self._layout['columns']}) USING parquet {clustering} LOCATION {location}"
+        with _catalog_entry(self.spark) as name:
+            self.spark.sql(f"CREATE TABLE {name} {definition}")
+            return self.spark.table(name)
+
+    def _write(self, rows: DataFrame, merged: list[str], folder: str) -> None:
+        batch = f"{folder}-batch" if merged else folder
+        self._write_buckets(self._current(rows.repartition(self._layout["buckets"], *self.keys)), batch)
+        if merged:
+            self._write_buckets(self._current(self._scan([*merged, batch])), folder)
+            remove_own_folder(self.spark, batch)
+
+    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.bucketBy(self._layout["buckets"], *self.keys)
+        with _catalog_entry(rows.sparkSession) as name:
+            writer.saveAsTable(name, "parquet", path=qualified(self.spark, folder))

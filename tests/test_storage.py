@@ -13,10 +13,10 @@ from forecourt.plans import exploration, intake
 from forecourt.sources.csv_files import read_csv, read_splits, require_same_headers, write_splits
 from forecourt.sources.files import exists, glob
 from forecourt.sources.records import UNEXPECTED_HEADER
-from forecourt.sources.stored import UpsertTable
+from forecourt.sources.stored import BucketedTable, UpsertTable
 from forecourt.sources.tables import LISTING_COLUMNS, read_listings
 from tests.odd_rows import TYPICAL, day, record
-from tests.support import load, plan_of, tuples, write_table
+from tests.support import counting_calls, load, plan_of, tuples, write_table
 
 
 def test_splits_keep_awkward_text_also_when_columns_are_skipped(spark, table, tmp_path):
@@ -103,6 +103,25 @@ def test_a_writer_deletes_only_its_own_outdated_commits(spark, table, tmp_path):
     assert tuples(UpsertTable(spark, str(tmp_path), ["id"]).read()) == [(0, 6), (1, 7), (2, 5)]
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_a_bucketed_table_is_read_joined_and_compacted_without_a_shuffle(spark, tmp_path):
+    def batch(first: int, last: int, version: int):
+        return spark.range(first, last).selectExpr("id", f"{version} AS version")
+
+    BucketedTable(spark, str(tmp_path), ["id"], ["version"], buckets=3).upsert(batch(0, 60, 2))
+    stored = BucketedTable(spark, str(tmp_path), ["id"], ["version"], snapshot_every=2, buckets=5)
+    with counting_calls(BucketedTable, "_write_buckets") as writes:
+        for rows in (batch(50, 70, 1), batch(0, 10, 3), batch(65, 80, 4)):
+            stored.upsert(rows)
+    assert ["Exchange" in plan_of(rows) for _, rows, _ in writes] == [True, True, False, True]
+    assert "Exchange" not in plan_of(stored.read()) and len(stored.read().inputFiles()) == 2 * 3
+    assert tuples(stored.read()) == list(enumerate([3] * 10 + [2] * 50 + [1] * 5 + [4] * 15))
+
+    unfinished = spark.range(83).join(stored.read(), "id", "left_anti")
+    assert plan_of(unfinished).count(") Exchange") == 1 and tuples(unfinished) == [(80,), (81,), (82,)]
+    assert not spark.catalog.listTables()
+
+
 def test_distilling_leaves_only_the_result(spark):
     def build():
         steps.extend(workspace.in_parallel(spark, [lambda: workspace.materialize(spark.range(3), "step")]))
