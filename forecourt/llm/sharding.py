@@ -1,7 +1,8 @@
 """Shards of near-equal bytes, through fixed virtual slots and a versioned map from slots to shards.
 
 A record's slot is a hash of its text, so equal texts stay together. Rebalancing edits the map and thereby
-moves whole slots, and no more of them than it has to.
+moves whole slots, and no more of them than it has to. Copies that outweigh a shard cannot both stay together and leave
+the shards even; unless that is switched off, they are parted over as few slots as it takes.
 """
 
 import heapq
@@ -31,27 +32,47 @@ def record_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def _literal(numbers: Sequence[int], kind: str) -> Column:
+def _literal(numbers: Sequence[int | str], kind: str) -> Column:
     return F.expr(array_of(map(str, numbers))).cast(f"array<{kind}>")
 
 
+def _nested_literal(lists: Sequence[Sequence[int]]) -> Column:
+    return _literal([array_of(map(str, numbers)) for numbers in lists], "array<int>")
+
+
+def _id_hash() -> Column:
+    return F.hash(F.col("doc_id").cast("long"))
+
+
 @dataclass(frozen=True)
 class ShardMap:
-    """``shard_of[slot]`` holds the slot. Copies of the ``spread_texts``, known by hash, take slots by their id."""
+    """``shard_of[slot]`` holds the slot.
+
+    The copies of each of the ``spread_texts``, known by hash, are parted at its ``cuts`` by a hash of their ids.
+    """
 
     version: int
     shards: int
     shard_of: Sequence[int]
     spread_texts: Sequence[int] = ()
+    cuts: Sequence[Sequence[int]] = ()
 
     def slot(self, text_hash: Column) -> Column:
-        spread = F.array_contains(_literal(self.spread_texts, "long"), text_hash)
-        return F.pmod(F.when(spread, F.xxhash64("doc_id")).otherwise(text_hash), len(self.shard_of)).cast("int")
+        part = F.size(F.filter(self._cuts_of(text_hash), lambda cut: cut < _id_hash()))
+        return ((F.pmod(text_hash, len(self.shard_of)) + part) % len(self.shard_of)).cast("int")
 
     def assign(self, docs: DataFrame) -> DataFrame:
-        """Add ``virtual_slot`` and ``shard`` to every row. Null texts are one group; equal rows share a slot."""
-        docs = docs.withColumn("virtual_slot", self.slot(F.xxhash64("text")))
-        return docs.withColumn("shard", _literal(self.shard_of, "int")[F.col("virtual_slot")])
+        """Add to every row its ``virtual_slot``, its ``shard`` and into how many ``group_parts`` its copies are cut.
+
+        Null texts are one group, equal rows share a slot, and a text of any length stays whole.
+        """
+        text_hash = F.xxhash64("text")
+        placed = {"virtual_slot": self.slot(text_hash), "group_parts": F.size(self._cuts_of(text_hash)) + 1}
+        return docs.withColumns(placed).withColumn("shard", _literal(self.shard_of, "int")[F.col("virtual_slot")])
+
+    def _cuts_of(self, text_hash: Column) -> Column:
+        place = F.array_position(_literal(self.spread_texts, "long"), text_hash).cast("int")
+        return _nested_literal([(), *self.cuts])[place]
 
     def write(self, docs: DataFrame, path: str) -> DataFrame:
         """Store ``docs`` in a new folder with a subfolder per shard, and return a scan of it."""
@@ -67,6 +88,7 @@ class ShardMap:
             F.lit(self.shards).alias("shards"),
             _literal(self.shard_of, "int").alias("shard_of"),
             _literal(self.spread_texts, "long").alias("spread_texts"),
+            _nested_literal(self.cuts).alias("cuts"),
         ).write.parquet(f"{path}/v{self.version:08d}")
 
     @classmethod
@@ -111,26 +133,38 @@ def even_out(shard_of: Sequence[int], sizes: Sequence[int], shards: int) -> list
     return shard_of
 
 
-def balance(docs: DataFrame, path: str, shards: int, slots: int = SLOTS) -> ShardMap:
+def _heavy_groups(records: DataFrame, shards: int) -> dict[int, list[int]]:
+    """For each text whose copies outweigh a shard, the cuts that give the fewest equal parts that each fit one."""
+    total = records.agg(F.sum("size")).first()[0] or 1
+    parts = F.expr(f"least(ceil(sum(size) * {shards / total}D), count(*)) AS parts")
+    heavy = records.groupBy("hash").agg(parts).where("parts > 1").collect()
+    cuts = [
+        F.percentile_approx(F.when(F.col("hash") == text, _id_hash()), [cut / count for cut in range(1, count)])
+        for text, count in heavy
+    ]
+    return dict(sorted(zip((row.hash for row in heavy), records.agg(*cuts).first()))) if heavy else {}
+
+
+def balance(docs: DataFrame, path: str, shards: int, slots: int = SLOTS, part_groups: bool = True) -> ShardMap:
     """Save and return the next version of the map at ``path``, even for ``docs`` over ``shards`` shards.
 
-    The first version fixes the number of ``slots``. A text whose copies outweigh a whole shard is spread from
-    then on; each version adds fewer such texts than it has shards. An empty table deals the slots in turn.
+    The first version fixes the number of ``slots``. Each version decides anew which texts to part, always fewer than
+    it has shards; without ``part_groups`` it parts none, and their shards are then larger than the others. Of equal
+    slots and equally light shards the first is taken. An empty table deals the slots in turn.
     """
     spark = docs.sparkSession
     current = ShardMap.load(spark, path) or ShardMap(0, 0, [-1] * slots)
     if not 0 < shards <= len(current.shard_of):
         raise InvalidArgument(f"there must be from 1 to {len(current.shard_of)} shards")
 
-    size = F.coalesce(F.sum("size"), F.lit(0)).alias("size")
     with scratch(spark):
         records = staged(docs.select("doc_id", F.xxhash64("text").alias("hash"), record_size().alias("size")), "sizes")
-        share = records.agg(size).first()[0] / shards
-        heavy = records.groupBy("hash").agg(size).where(F.col("size") > share).collect()
-        current = replace(current, spread_texts=sorted({*current.spread_texts, *(row.hash for row in heavy)}))
-        filled = dict(records.groupBy(current.slot(F.col("hash")).alias("slot")).agg(size).collect())
+        heavy = _heavy_groups(records, shards) if part_groups else {}
+        current = replace(current, spread_texts=list(heavy), cuts=list(heavy.values()))
+        filled = dict(records.groupBy(current.slot(F.col("hash")).alias("slot")).sum("size").collect())
 
     sizes = [filled.get(slot, 0) for slot in range(len(current.shard_of))]
-    edited = ShardMap(current.version + 1, shards, even_out(current.shard_of, sizes, shards), current.spread_texts)
+    shard_of = even_out(current.shard_of, sizes, shards)
+    edited = replace(current, version=current.version + 1, shards=shards, shard_of=shard_of)
     edited.save(spark, path)
     return edited

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from forecourt.llm import jobs
 from forecourt.llm.sharding import ShardMap, balance, even_out, record_size
@@ -62,3 +63,25 @@ def test_empty_table_and_impossible_counts(documents, tmp_path):
     assert shard_map.write(documents(), str(tmp_path / "shards")).count() == 0
     with pytest.raises(InvalidArgument):
         balance(documents(), str(tmp_path / "maps"), 5000)
+
+
+def test_slots_and_their_map_match_plain_hashing_and_largest_first_dealing(documents, tmp_path):
+    rows = [(n, text(n % 900, 1 + n % 900 % 70)) for n in range(1_000)]
+    slots = [xxhash.xxh64_intdigest(content.encode(), 42) % 512 for _, content in rows]
+    totals, loads = np.bincount(slots, [len(content.encode()) + 1 for _, content in rows], 512), np.zeros(5)
+    expected = np.arange(512) % 5
+    for slot in np.argsort(-totals, kind="stable")[: np.count_nonzero(totals)]:
+        expected[slot] = loads.argmin()
+        loads[expected[slot]] += totals[slot]
+    shard_map = balance(documents(*rows), str(tmp_path), 5, slots=512)
+    assert shard_map.shard_of == expected.tolist()
+    assigned = shard_map.assign(documents(*rows)).select("doc_id", "virtual_slot", "shard", "group_parts")
+    assert tuples(assigned) == [(n, slot, expected[slot], 1) for n, slot in enumerate(slots)]
+
+
+def test_a_heavy_group_takes_the_fewest_shards_is_reported_and_may_stay_whole(documents, tmp_path):
+    docs = documents(*((n, f"{max(n, 139):060}") for n in range(1_000)))
+    for part_groups, parts in ((True, 2), (False, 1)):
+        assigned = frame(balance(docs, str(tmp_path), 8, part_groups=part_groups).assign(docs), "doc_id")
+        assert assigned.shard[:140].nunique() == parts and assigned.group_parts.tolist() == [parts] * 140 + [1] * 860
+        assert assigned.shard.value_counts().max() == (125 if part_groups else 140)
