@@ -1,10 +1,11 @@
 """Finding test items in training documents: BM25 retrieval for every passage, then a check of the overlap.
 
-Terms are runs of a few words, without case and punctuation. Items are indexed in segments, and passages are two
-segments long and overlap by half, so a copied segment always lies within one passage. The index travels to the
-documents, so with a benchmark of ordinary size nothing is shuffled.
+Terms are runs of a few words, without case and punctuation; in scripts without spaces each character is a word. Items
+are indexed in segments, and passages are two segments long and overlap by half, so a copied segment always lies
+within one passage. The index travels to the documents, so with a benchmark of ordinary size nothing is shuffled.
 """
 
+import logging
 import math
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from forecourt.llm.words import KeySet, Words, in_slices, offsets_of, run_hashes
 from forecourt.operators.ranks import running_sums
 from forecourt.operators.reshape import union_all
 
+log = logging.getLogger(__name__)
+
 _MEASURES = ("bm25", "question_overlap", "answer_overlap")
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), *((name, pa.float64()) for name in _MEASURES)]))
 
@@ -30,7 +33,8 @@ _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), *((name, pa.float64()) for
 class LeakRules:
     """An item has leaked if a stretch of a document holds ``min_overlap`` of the terms of question and answer
     together, or ``min_question_overlap`` of the question's. It takes ``min_terms`` shared terms, or all of a
-    shorter item. An item without a single term matches nothing.
+    shorter item. If question and answer are both too short for a term, each is one as a whole. An item of fewer than
+    ``min_item_words`` in all cannot be told from ordinary text: it matches nothing, and such items are logged.
 
     A part of an item is a leak too, however long the item: a segment that scores ``sure_bm25``, or any
     ``sure_words`` consecutive words.
@@ -47,19 +51,32 @@ class LeakRules:
     index_bytes: int = 8 << 20
     sure_bm25: float = 0.8
     sure_words: int = 25
+    min_item_words: int = 3
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.normalised(texts).with_unspaced_letters_apart()
 
 
 class _ItemIndex:
     def __init__(self, rules: LeakRules, items: pa.Table) -> None:
         self.rules, self.ids = rules, items["item_id"].to_pylist()
-        fields = (Words.normalised(items[name].combine_chunks()) for name in ("question", "answer"))
+        fields = (_words(items[name].combine_chunks()) for name in ("question", "answer"))
         self.fields = [(words.hashes(), words.firsts) for words in fields]
-        segments, self.item_of = [], []
+        segments, self.item_of, self.term_lengths, too_short = [], [], {rules.term_words}, []
         for item in range(len(items)):
-            terms = np.concatenate([run_hashes(words, rules.term_words) for words in self._words_of(item)])
-            if count := math.ceil(len(terms) / rules.segment_terms):
-                segments += np.array_split(terms, count)
-                self.item_of += [item] * count
+            fields = [words for words in self._words_of(item) if len(words)]
+            if sum(map(len, fields)) < max(rules.min_item_words, 1):
+                too_short.append(self.ids[item])
+                continue
+            if not len(terms := np.concatenate([run_hashes(words, rules.term_words) for words in fields])):
+                terms = np.concatenate([run_hashes(words, len(words)) for words in fields])
+                self.term_lengths.update(map(len, fields))
+            count = math.ceil(len(terms) / rules.segment_terms)
+            segments += np.array_split(terms, count)
+            self.item_of += [item] * count
+        if too_short:
+            log.warning("%d items are too short to be looked for, such as %s", len(too_short), too_short[:10])
         self.bm25 = Bm25Index(segments) if segments else None
         if segments:
             runs = [run_hashes(np.concatenate(self._words_of(item)), rules.sure_words) for item in range(len(items))]
@@ -77,7 +94,7 @@ class _ItemIndex:
         return [hashes[firsts[item] : firsts[item + 1]] for hashes, firsts in self.fields]
 
     def _leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        words = Words.normalised(texts)
+        words = _words(texts)
         hashes, best = words.hashes(), [{} for _ in range(len(texts))]
 
         def judge(text: int, start: int, item: int, score: float, sure: bool) -> None:
@@ -98,20 +115,25 @@ class _ItemIndex:
     def _passages(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
         """Text, first word and indexed terms of each passage that has a WAND pivot, tested for all at once."""
         stride, vocabulary = self.rules.segment_terms, len(self.bm25.term_max)
-        terms = self.bm25.terms.find(run_hashes(hashes, self.rules.term_words))
-        places = np.flatnonzero(terms >= 0)
-        texts = np.searchsorted(words.firsts, places, "right") - 1
-        whole = places + self.rules.term_words <= words.firsts[texts + 1]
-        places, firsts = places[whole], words.firsts[texts[whole]]
+        found = (self._indexed_terms(words, hashes, length) for length in self.term_lengths)
+        terms, places, firsts = map(np.concatenate, zip(*found))
 
         later = places - (places - firsts) % stride
         starts = np.concatenate([np.maximum(later - stride, firsts), later])
-        starts, terms = np.divmod(np.unique(starts * vocabulary + np.tile(terms[places], 2)), vocabulary)
+        starts, terms = np.divmod(np.unique(starts * vocabulary + np.tile(terms, 2)), vocabulary)
         starts, openers, sizes = np.unique(starts, return_index=True, return_counts=True)
         promising = np.add.reduceat(self.bm25.term_max[terms], openers) >= self.rules.min_bm25
         for start, opener, size in zip(starts[promising], openers[promising], sizes[promising]):
             yield np.searchsorted(words.firsts, start, "right") - 1, start, terms[opener : opener + size].tolist()
 
+    def _indexed_terms(self, words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Each run of ``length`` words that the index has, with its first word and that of its text."""
+        terms = self.bm25.terms.find(run_hashes(hashes, length))
+        places = np.flatnonzero(terms >= 0)
+        texts = np.searchsorted(words.firsts, places, "right") - 1
+        whole = places + length <= words.firsts[texts + 1]
+        return terms[places[whole]], places[whole], words.firsts[texts[whole]]
+
     def _long_runs(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Text, first word and item of each shared run of ``sure_words``. BM25 may miss one that spans two segments."""
         runs = self.runs.find(run_hashes(hashes, self.rules.sure_words))
@@ -143,7 +165,8 @@ class _ItemIndex:
 def flag_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``leaks``: those ``items`` (``item_id``, ``question``, ``answer``) that each row holds, in order.
 
-    Each row is judged on its own. Null texts, questions and answers are empty; equal items count once.
+    Each row is judged on its own, by its whole text. Null texts, questions and answers are empty; equal items count
+    once. Without items no row has a leak, and an empty table gives no rows.
     """
     indexes = (_ItemIndex(rules, part) for part in _in_parts(items, rules.index_bytes))
     searches = (index.column() for index in indexes if index.bm25)

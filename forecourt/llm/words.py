@@ -12,6 +12,8 @@ BYTES_AT_ONCE = 1 << 20
 BYTES_PER_FLUSH = 16 << 20
 
 _ODD = 0x9E3779B97F4A7C15
+# Where Thai with Lao, Burmese, Khmer, and kana with Chinese characters begin and end, by their first two bytes.
+_UNSPACED = (0xE0B8, 0xE0BC, 0xE180, 0xE183, 0xE19E, 0xE1A0, 0xE381, 0xEA80)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -100,6 +102,16 @@ class Words:
             inside[leads[(opening >= low) & (opening <= high), None] + np.arange(width)] = False
         return cls.of_runs(data, origins, inside)
 
+    def with_unspaced_letters_apart(self) -> Self:
+        """Make each character of the scripts that are written without spaces a word of its own."""
+        leads = np.flatnonzero(self.data >= 0xE0)
+        opening = self.data[leads].astype(np.uint16) << 8 | self.data[leads + 1]
+        if not len(leads := leads[np.searchsorted(_UNSPACED, opening, "right") % 2 == 1]):
+            return self
+        cuts = np.setdiff1d(np.append(leads, leads + 3), np.append(self.starts, self.ends))
+        starts, ends = np.union1d(self.starts, cuts), np.union1d(self.ends, cuts)
+        return Words(self.data, self.origins, starts, ends, np.searchsorted(starts, self.origins))
+
     def counts(self) -> np.ndarray:
         return np.diff(self.firsts)
 

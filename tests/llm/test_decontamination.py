@@ -102,3 +102,18 @@ def test_every_index_of_a_large_benchmark_is_searched(documents, table):
     found = Counter((doc_id, *leaked) for doc_id, leaked in flagged.collect())
     assert found == {(0, 0): 1, (1, 1): 1, (2, 2): 1, (None, 0, 2): 2}
     assert tuples(drop_contaminated(docs, items, one_item_each)) == tuples(documents(*ODD_DOCUMENTS))
+
+
+def test_short_and_unspaced_items_are_found_and_shorter_ones_are_reported(documents, table, caplog):
+    chinese, thai = "热力学第二定律的内容是什么", "เอนโทรปีคืออะไร"
+    items = [(1, "Define entropy", "thermal disorder"), (2, f"{chinese}？", "熵增"), (3, thai, None), (4, "Why", "no")]
+    planted = {
+        f"{text(1, 500)} Q: Define entropy. A: Thermal disorder. {text(2, 90)}": [1],
+        f"请回答：{chinese}答案是熵增加": [2],
+        f"ถาม{thai}ครับ": [3],
+        "They define entropy otherwise. Why? No idea.": [],
+        "thermal disorder": [],
+        "第二天的内容是力学": [],
+    }
+    flagged = flag_leaks(documents(*enumerate(planted)), table(ITEMS, *items)).select("text", "leaks.item_id")
+    assert dict(flagged.collect()) == planted and "1 items are too short to be looked for, such as [4]" in caplog.text
