@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import packing, secret_scan, sharding, warc
 from forecourt.llm.class_model import fit_class_model
 from forecourt.llm.collocations import mine_collocations
-from forecourt.llm.decontamination import flag_leaks
+from forecourt.llm.decontamination import LeakRules, flag_leaks
 from forecourt.llm.impact_search import quantise, top_k
 from forecourt.llm.paragraphs import remove_repeats
 from forecourt.llm.pii import seed_model
@@ -49,7 +49,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
     return fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out(TOXICITY_FOLDS)))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False) -> DataFrame:
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False, step: int = 8) -> DataFrame:
     """Where each piece of ``docs`` goes, with a checksum of its ids and, if wanted, the ``ids`` themselves.
 
     The folder defaults to ``TOKENIZER_DIR``.
@@ -57,36 +57,42 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bo
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_into_pieces(docs, tokenizer_file, END_ID, by_words=True)
     pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
-    return packing.place(pieces if keep_ids else pieces.drop("ids"))
+    return packing.place(pieces if keep_ids else pieces.drop("ids"), step=step)
 
 
-def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = 8, output_dir: str | None = None) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, data_dir: str, *, shards: int = 8, part_groups: bool = True, output_dir: str | None = None
+) -> DataFrame:
     """Write the documents into shards of near-equal bytes, and list what each shard holds.
 
     ``slot`` is a document's position in its shard. A later run into the same folder rebalances the saved map.
+    ``group_parts`` is above 1 for the copies of a text that were parted because together they outweigh a shard.
     """
     docs, folder = read_corpus_table(spark, data_dir), output_dir or fresh_path(spark, "sharding")
-    shard_map = sharding.balance(docs, f"{folder}/maps", shards)
+    shard_map = sharding.balance(docs, f"{folder}/maps", shards, part_groups=part_groups)
     listed = shard_map.write(docs, f"{folder}/shards-{shard_map.version}").select(
         "doc_id",
         sharding.record_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        "shard",
-        "virtual_slot",
+        *("shard", "virtual_slot", "group_parts"),
     )
     return positions(staged(listed, "manifest"), ["virtual_slot", "doc_id", "text_crc32"], ["shard"]).selectExpr(
         *("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "position AS slot"),
-        *("int(NULL) AS grown_shard", "virtual_slot", f"{shard_map.version} AS map_version"),
+        *("int(NULL) AS grown_shard", "virtual_slot", "group_parts", f"{shard_map.version} AS map_version"),
     )
 
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document which benchmark items it holds, and how closely at most."""
+    """Say for every document which benchmark items it holds, and how closely at most.
+
+    ``n_unretrieved`` counts the items that BM25 did not retrieve, and that only a long run of their words gave away.
+    """
     flagged = flag_leaks(read_corpus_table(spark, data_dir), benchmark_items(spark, data_dir))
     return flagged.selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "size(leaks) AS n_items",
+        f"size(filter(leaks, leak -> leak.bm25 < {LeakRules.min_bm25})) AS n_unretrieved",
         "array_join(leaks.item_id, ',') AS item_ids",
         *(f"coalesce(array_max(leaks.{name}), 0) AS {name}" for name in ("bm25", "question_overlap", "answer_overlap")),
     )
@@ -147,9 +153,12 @@ def score_with_class_model(spark: SparkSession, data_dir: str, *, classes: int =
     )
 
 
-def pack_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise all documents and give each piece its place in a sequence of 4,096 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir), tokenizer_dir)
+def pack_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, step: int = 8) -> DataFrame:
+    """Tokenise all documents and give each piece its place in a sequence of 4,096 tokens.
+
+    The lengths of long pieces are planned in multiples of up to ``step``, and with 1 all are exact.
+    """
+    return packing_plan(read_corpus_table(spark, data_dir), tokenizer_dir, step=step)
 
 
 def search_embeddings(spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100) -> DataFrame:

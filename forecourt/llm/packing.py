@@ -22,6 +22,7 @@ from forecourt.operators.reshape import small_table
 from forecourt.validation import InvalidArgument
 
 SEQUENCE_TOKENS = 4096
+EXACT_TOKENS = 128
 REMEMBERED_WORDS = 1_500_000
 WORDS_PER_CALL = 256
 TEXT_BYTES_AT_ONCE = 4 << 20
@@ -119,34 +120,41 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int
 def place(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, step: int = 8) -> DataFrame:
     """Add each piece's ``sequence_id``, counting from 0, and its ``offset`` there. Pieces leave no gaps.
 
-    Lengths are planned in multiples of ``step``. That costs half a step of padding per piece, and bounds the
-    histogram at ``capacity / step`` rows and the plan at three times as many patterns.
+    Lengths up to ``EXACT_TOKENS`` are planned exactly. Longer ones are rounded up to a multiple of 2, from twice that
+    length of 4, and so on up to ``step``, which bounds the histogram at 704 rows by default. Rounding costs a piece
+    under a 64th of its length, and a ``step`` of 1 plans all lengths exactly. Pieces of equal planned length are dealt
+    in the order of a hash of their id and start. An empty table gives no rows.
+
+    The plan is made from lengths alone, so the pieces' other columns cross a single shuffle.
     """
     if capacity % step:
         raise InvalidArgument("step must divide capacity")
-    pieces = pieces.drop("sequence_id", "offset")
-    sized = pieces.select(F.struct("*").alias("piece"), F.ceil(F.col("length") / step).alias("size"))
-    sized = staged(sized, "pieces")
-    histogram = sized.groupBy(F.least("size", F.lit(capacity // step + 1))).count().collect()
-    sizes, demand = np.array(sorted(histogram), np.int64).reshape(-1, 2).T
-    if len(sizes) and not 0 < sizes[0] <= sizes[-1] <= capacity // step:
+    numbered = pieces.drop("sequence_id", "offset").select(F.struct("*"), F.monotonically_increasing_id())
+    numbered = staged(numbered.toDF("piece", "number"), "pieces")
+    grain = f"least(bigint(pow(2, length(bin((length - 1) DIV {EXACT_TOKENS // 2})) - 1)), {step})"
+    rounded = f"least(ceil(length / {grain}) * {grain}, IF(length > {capacity}, {capacity + 1}, {capacity}))"
+    # Ranking by a hash keeps neighbouring documents from filling a sequence together.
+    sized = numbered.selectExpr("number", "piece.length", "xxhash64(piece.doc_id, piece.start) AS draw")
+    sized = sized.selectExpr("*", f"IF(length > 0, {rounded}, 0) AS size")
+    sizes, demand = np.array(sorted(sized.groupBy("size").count().collect()), np.int64).reshape(-1, 2).T
+    if len(sizes) and not 0 < sizes[0] <= sizes[-1] <= capacity:
         raise InvalidArgument(f"pieces must have from 1 to {capacity} ids")
 
     runs, dealt, sequences = [], np.zeros_like(demand), 0
-    for pattern, bins in plan_bins(sizes, demand, capacity // step):
+    for pattern, bins in plan_bins(sizes, demand, capacity):
         runs += [(sizes[own], dealt[own], pattern[own], sequences, bins) for own in np.flatnonzero(pattern)]
         dealt, sequences = dealt + bins * pattern, sequences + bins
     runs = small_table(sized.sparkSession, runs, "size long, dealt long, each long, earlier long, bins long")
 
-    # Ranking by a hash keeps neighbouring documents from filling a sequence together.
-    ranked = positions(sized, [F.xxhash64("piece.doc_id", "piece.start")], ["size"])
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "position")
-    return (
-        ranked.join(F.broadcast(runs), "size")
+    plan = (
+        positions(sized, ["draw", "number"], ["size"])
+        .join(F.broadcast(runs), "size")
         .where("position >= dealt AND position < dealt + each * bins")
         .withColumn("sequence_id", F.expr("earlier + (position - dealt) DIV each"))
-        .select("piece.*", "sequence_id", (F.sum("piece.length").over(before) - F.col("piece.length")).alias("offset"))
+        .select("number", "sequence_id", (F.sum("length").over(before) - F.col("length")).alias("offset"))
     )
+    return numbered.join(plan.hint("shuffle_hash"), "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame, pad_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

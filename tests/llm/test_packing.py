@@ -91,3 +91,24 @@ def test_sequences_give_back_odd_rows(documents, name, by_words):
 def test_empty_table_and_only_empty_texts(documents):
     assert jobs.packing_plan(documents()).count() == 0
     assert [piece.length for piece in jobs.packing_plan(documents((1, None))).collect()] == [1]
+
+
+@pytest.mark.parametrize("length", ["11 + pmod(hash(id), 21)", "3"])
+def test_short_documents_fill_as_few_sequences_as_their_tokens_need(spark, length):
+    placed = frame(place(spark.range(20_000).selectExpr("id AS doc_id", "0 AS start", f"{length} AS length")))
+    filled = placed.groupby("sequence_id").length.sum()
+    assert len(placed) == 20_000 and filled.max() <= 4096 and len(filled) == -(-filled.sum() // 4096)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=9))
+def test_plans_are_within_one_bin_of_exhaustive_search(lengths):
+    def fewest_bins(waiting: list[int], bins: tuple[int, ...]) -> int:
+        if not waiting:
+            return len(bins)
+        fitting = {used: place for place, used in enumerate((*bins, 0)) if used + waiting[0] <= 20}
+        choices = ((*bins[:place], used + waiting[0], *bins[place + 1 :]) for used, place in fitting.items())
+        return min(fewest_bins(waiting[1:], choice) for choice in choices)
+
+    plan = plan_bins(*np.unique(lengths, return_counts=True), 20)
+    assert 0 <= sum(bins for _, bins in plan) - fewest_bins(lengths, ()) <= 1
