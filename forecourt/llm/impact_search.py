@@ -1,9 +1,13 @@
 """Exact top-k search by inner product, score at a time over impact-ordered postings (Anh and Moffat, 2006).
 
-Vectors are hashed into shards of bounded size, each with its own index, and queries visit the shards in blocks.
+Vectors are hashed into shards of bounded size, so each is shuffled once. A shard builds its index once, and the
+queries stream past it in packed blocks.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.tables import staged
 from forecourt.llm.words import offsets_of, ranges
+from forecourt.workspace import task_count
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
@@ -92,25 +97,35 @@ class ImpactIndex:
         return members
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+def _matrix(vectors: pa.ListArray, least_width: int = 0) -> np.ndarray:
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=least_width)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
-def _search_shard(k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
-    found = [np.empty((0, 3), np.int64)]
-    if len(shard) and len(queries):
-        width = max(part["vector"].combine_chunks().value_lengths().to_numpy().max() for part in (shard, queries))
-        ids, index = shard["vec_id"].to_numpy(), ImpactIndex(_matrix(shard["vector"], width))
-        for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)):
-            members = index.possible_members(query, k + 1)
-            members = members[ids[members] != query_id]
-            scores = index.vectors[members] @ query
-            best = np.lexsort((ids[members], -scores))[:k]
-            found.append(np.column_stack([np.full(len(best), query_id), ids[members[best]], scores[best]]))
-    return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
+def _search_block(k: int, ids: np.ndarray, index: ImpactIndex, block: pa.StructArray) -> pa.RecordBatch:
+    width, found = index.vectors.shape[1], []
+    queries = _matrix(block.field("vector"), width)[:, :width]
+    if (np.abs(queries.astype(float)) @ np.abs(index.vectors.astype(float)).max(axis=0)).max() >= 2.0**62:
+        raise OverflowError("an inner product may not fit 64 bits; quantise the vectors with a smaller scale")
+    for query_id, query in zip(block.field("vec_id").to_numpy(), queries):
+        members = index.possible_members(query, k + 1)
+        members = members[ids[members] != query_id]
+        scores = index.vectors[members] @ query
+        best = np.lexsort((ids[members], -scores))[:k]
+        found.append(np.column_stack([np.full(len(best), query_id), ids[members[best]], scores[best]]))
+    return pa.record_batch(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
+
+
+def _search_shards(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of a ``part`` holds the shard's vectors, if it has any, and the others the blocks that ask it."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for _, own in groupby(rows, lambda row: row[0].as_py()):
+        _, shard, asks = next(own)
+        if not asks.as_py():
+            ids, index = shard.values.field("vec_id").to_numpy(), ImpactIndex(_matrix(shard.values.field("vector")))
+            yield from (_search_block(k, ids, index, block.values) for _, block, _ in own)
 
 
 def _usable(vectors: DataFrame, label: str) -> DataFrame:
@@ -119,6 +134,13 @@ def _usable(vectors: DataFrame, label: str) -> DataFrame:
     return staged(vectors.groupBy("vec_id").agg(F.min("vector").alias("vector")), label)
 
 
+def _packed(vectors: DataFrame, rows: int) -> tuple[DataFrame, int]:
+    """The ``members`` of each ``part`` of about so many rows, and the number of parts."""
+    parts = max(math.ceil(vectors.count() / rows), 1)
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")
+    return vectors.groupBy(part).agg(F.collect_list(F.struct("vec_id", "vector")).alias("members")), parts
+
+
 def top_k(
     vectors: DataFrame,
     queries: DataFrame,
@@ -128,21 +150,18 @@ def top_k(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
-    Both tables have a ``vec_id`` and an integer ``vector``; scores must fit 64 bits. A query does not find its own
-    id, and ties go to the smaller id. Rows with a null id, vector or component take no part, an id that is
-    repeated counts once with its least vector, and short vectors are padded with zeros.
+    Both tables have a ``vec_id`` and an integer ``vector``; it is an error if a score might not fit 64 bits. A query
+    does not find its own id, and ties go to the smaller id. Rows with a null id, vector or component take no part, an
+    id that is repeated counts once with its least vector, and short vectors are padded with zeros. If either table is
+    empty, there are no rows.
     """
-    vectors, queries = _usable(vectors, "vectors"), _usable(queries, "queries")
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
-    own, every = "pmod(xxhash64(vec_id), {})".format, "explode(sequence(0L, {} - 1))".format
-    vectors = vectors.selectExpr("*", f"{own(shards)} AS shard", f"{every(blocks)} AS block")
-    queries = queries.selectExpr("*", f"{every(shards)} AS shard", f"{own(blocks)} AS block")
-
-    def on_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(k, shard, block)
-
-    tiles = vectors.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
-    found = tiles.applyInArrow(on_tile, "query_id long, vec_id long, score long")
+    shards, count = _packed(_usable(vectors, "vectors"), shard_rows)
+    blocks, _ = _packed(_usable(queries, "queries"), block_queries)
+    # The blocks are spread first, as each is then written once per shard.
+    visits = blocks.repartition(task_count(blocks.sparkSession), "part")
+    visits = visits.selectExpr(f"explode(sequence(0, {count - 1})) AS part", "members", "true AS asks")
+    lined_up = shards.selectExpr("*", "false AS asks").union(visits).repartitionById(count, "part")
+    lined_up = lined_up.sortWithinPartitions("part", "asks")
+    found = lined_up.mapInArrow(partial(_search_shards, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from forecourt.llm import jobs
@@ -51,3 +53,11 @@ def test_unusable_vectors_and_small_tables(table):
     two = table(VECTORS, (1, [2]), (2, [-3]))
     assert tuples(top_k(two, two)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
     assert top_k(table(VECTORS), two).count() == top_k(two, table(VECTORS)).count() == 0
+
+
+def test_empty_shards_are_passed_over_and_overflow_is_an_error(table):
+    vectors = table(VECTORS, *((n, [n]) for n in range(1, 7)))
+    assert tuples(top_k(vectors, vectors.where("vec_id = 1"), 1, shard_rows=1)) == [(1, 1, 6, 6)]
+    huge = table(VECTORS, (1, [2**32, 1]), (2, [2**32, 1]))
+    with pytest.raises(PythonException, match="may not fit 64 bits"):
+        top_k(huge, huge).collect()
