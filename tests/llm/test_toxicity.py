@@ -1,14 +1,19 @@
 """Weak supervision is judged on labels that it has not seen."""
 
+import itertools
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forecourt.llm import jobs
 from forecourt.llm.label_model import fit_label_model
-from forecourt.llm.toxicity import _telling_terms, fit_toxicity
-from forecourt.llm.toxicity_voters import word_hashes
+from forecourt.llm.toxicity import PENALTY, ToxicityModel, _fit_logistic, _telling_terms, fit_toxicity
+from forecourt.llm.toxicity_voters import SECOND_PERSON, VOTERS, WORD_LISTS, Terms, Voters, word_hashes
+from forecourt.llm.words import KeySet
 from tests.llm.corpus import ODD_DOCUMENTS, in_fold, prose, text
 from tests.support import frame, load, tuples
 
@@ -82,3 +87,64 @@ def test_every_telling_term_is_mined_however_many_there_are(documents):
     rows = documents(*((n, abuse) for n in range(8))).select("text")
     terms = _telling_terms(rows, lambda batch, _: np.ones(len(batch)))
     assert len(terms) >= 9000 and np.isin(word_hashes(abuse), terms).all()
+
+
+def plain_votes(content: str, mined: str) -> list[int]:
+    words, lists = re.findall(r"[^\W_]+", content.lower()), {name: own.split() for name, own in WORD_LISTS.items()}
+    hits = [place for place, word in enumerate(words) if word in [mined, *itertools.chain(*lists.values())]]
+    frequent = len(hits) > 1 + len(words) / 300
+    votes = {
+        **{name: not set(words).isdisjoint(own) for name, own in lists.items()},
+        "mined_word": frequent and mined in words,
+        "mined_stem": False,
+        "repeated": len(hits) > 1,
+        "varied": frequent and len({words[place] for place in hits}) > 1,
+        "dense": len(hits) > max(len(words) / 100, 1),
+        "addressed": any(set(words[max(place - 3, 0) : place]) & set(SECOND_PERSON.split()) for place in hits),
+        "masked": bool(re.search(r"[a-z]\*[a-z]", content.lower())),
+        "shouting": len(re.findall("[A-Z]", content)) > (len(content.encode()) + 1) / 3 + 4,
+        "exclaiming": content.count("!") > len(words) / 10 + 2,
+    }
+    return [int(votes[name]) for name in VOTERS]
+
+
+def test_votes_and_scores_match_their_definitions(documents):
+    draw, signs = random.Random(4), "idiot SCUM scum crap kill zorgul you tú f*ck * !!! STOP! LOUDLY".split()
+    texts = [" ".join(prose(n, n % 4 * n) + draw.choices(signs, k=n % 9)) for n in range(300)]
+    votes, voters = np.array([plain_votes(content, "zorgul") for content in texts]), Voters(word_hashes("zorgul"))
+    assert voters.vote(Terms(pa.array(texts))).tolist() == votes.tolist() and votes.any(axis=0).sum() == len(VOTERS) - 1
+
+    weights = np.random.default_rng(0).normal(size=len(VOTERS) + 2)
+    model = ToxicityModel(voters, None, KeySet(word_hashes("stop")), weights)
+    margins = np.column_stack([votes, ["STOP" in content for content in texts], np.ones(300)]) @ weights
+    scored = frame(documents(*enumerate(texts)).select("doc_id", model.score().alias("chance")), "doc_id")
+    np.testing.assert_allclose(scored.chance, 1 / (1 + np.exp(-margins)))
+
+
+def test_posteriors_follow_from_counting_the_labelled_votes():
+    draw = np.random.default_rng(1)
+    truth = (draw.random(200_000) < 0.4) * 1
+    votes = draw.random((len(truth), 2)) < np.array([[0.2, 0.3], [0.8, 0.6]])[truth]
+    votes = np.column_stack([votes, votes[:, 1] ^ (draw.random(len(truth)) < 0.1)]) * 1
+    patterns, counts = np.unique(np.column_stack([votes, truth]), axis=0, return_counts=True)
+    model = fit_label_model(patterns[:, :3], counts, patterns[:, 3], patterns[:, 3])
+
+    def joint(pattern: np.ndarray, label: int) -> float:
+        first, second, third = (votes[truth == label] == pattern).T
+        return math.prod(own.mean() for own in (truth == label, first, second, third[second]))
+
+    expected = [joint(pattern, 1) / (joint(pattern, 0) + joint(pattern, 1)) for pattern in patterns[:, :3]]
+    np.testing.assert_allclose(model.posterior(patterns[:, :3]), expected, rtol=1e-3)
+
+
+def test_the_classifier_reaches_the_optimum_of_newtons_method():
+    present = np.array([[*own, 1] for own in itertools.product((0, 1), repeat=3)])
+    toxic, texts = np.array([1, 8, 3, 15, 9.5, 18, 12, 19.5]), np.full(8, 20)
+    examples = pa.table({"features": [np.flatnonzero(own[:3]) for own in present], "toxic": toxic, "texts": texts})
+    weights = centre = np.array([0, 0, 0, np.log((toxic.sum() + 0.1) / ((texts - toxic).sum() + 0.9))])
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-present @ weights))
+        curvature = present.T * (texts * chances * (1 - chances)) @ present + PENALTY * np.eye(4)
+        slope = (texts * chances - toxic) @ present + PENALTY * (weights - centre)
+        weights = weights - np.linalg.solve(curvature, slope)
+    np.testing.assert_allclose(_fit_logistic(examples, 3), weights, atol=0.02)
