@@ -137,13 +137,6 @@ class BucketedTable(UpsertTable):
 
     buckets: int = 0
 
-    def upsert(self, rows: DataFrame, commit_no: int | None = None) -> bool:
-        if not self.exists() and not exists(self.spark, layout := f"{self.path}/{LAYOUT_FILE}"):
-            buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            columns = f"{rows.schema.toNullable().toDDL()}, {COMMIT_NO} bigint"
-            write_text(self.spark, layout, json.dumps({"buckets": buckets, "columns": columns}))
-        return super().upsert(rows, commit_no)
-
     @cached_property
     def _layout(self) -> dict:
         return json.loads(read_text(self.spark, f"{self.path}/{LAYOUT_FILE}"))
@@ -158,6 +151,10 @@ class BucketedTable(UpsertTable):
             return self.spark.table(name)
 
     def _write(self, rows: DataFrame, merged: list[str], folder: str) -> None:
+        if not exists(self.spark, layout := f"{self.path}/{LAYOUT_FILE}"):
+            buckets = self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            columns = rows.schema.toNullable().toDDL()
+            write_text(self.spark, layout, json.dumps({"buckets": buckets, "columns": columns}))
         batch = f"{folder}-batch" if merged else folder
         self._write_buckets(self._current(rows.repartition(self._layout["buckets"], *self.keys)), batch)
         if merged:
