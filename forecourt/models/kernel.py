@@ -1,8 +1,9 @@
 """Gaussian-kernel support-vector regression and classification for tables too large for a kernel matrix.
 
-The model is restricted to kernels centred on a fixed number of training rows (Williams and Seeger 2001) but
-is fitted to all of them. Both losses are sums of absolute values, so each pass over the rows bounds them by
-weighted squares and solves that smaller problem exactly.
+The model is restricted to kernels centred on some training rows, the landmarks (Williams and Seeger 2001), but is
+fitted to all of them. Landmarks are added until they give the kernel matrix to within a stated error. Both losses
+are sums of absolute values, so each pass over the rows bounds them by weighted squares and solves that smaller
+problem exactly.
 """
 
 import logging
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import double_literal, quoted
@@ -60,6 +61,11 @@ def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return whiten
 
 
+def _unexplained(landmarks: np.ndarray, gamma: float, whiten: np.ndarray, batch: np.ndarray) -> np.ndarray:
+    """The squared distance, in the kernel's own space, from each row to the span of the landmarks."""
+    return (1 - ((_kernel(batch, landmarks, gamma) @ whiten) ** 2).sum(axis=1, keepdims=True)).clip(0)
+
+
 def _outputs(landmarks: np.ndarray, gamma: float, weights: np.ndarray, batch: np.ndarray) -> np.ndarray:
     """Kernel by kernel, because a matrix product's last digits depend on a row's place in the batch."""
     total = np.full(len(batch), weights[0])
@@ -105,24 +111,52 @@ class KernelClassifierModel(KernelModel):
 
 @dataclass
 class _KernelLearner(Learner):
-    """``gamma`` defaults to one over the number of features, which suits standardised ones."""
+    """``gamma`` defaults to one over the number of features, which suits standardised ones.
+
+    ``kernel_error`` bounds the trace of the exact kernel matrix minus the landmarks' one, per row. The difference has
+    no negative eigenvalue, so that also bounds the root mean square of its entries. There are at most ``landmarks``.
+    """
 
     cost: float = 1.0
     gamma: float | None = None
-    landmarks: int = 160
+    landmarks: int = 1_024
     max_passes: int = 30
     tolerance: float = 2e-3
     seed: int = SEED
+    kernel_error: float = 0.05
+    landmarks_per_pass: int = 96
+
+    def choose_landmarks(self, rows: DataFrame, gamma: float) -> tuple[np.ndarray, float]:
+        """The landmarks and the error that they leave.
+
+        Each pass measures the error over all rows, and draws further ones in proportion to their share of it
+        (Chen, Epperly, Tropp and Webber 2022). Rare kinds of rows are thus covered, and crowds are not drawn again.
+        """
+        landmarks, unexplained = np.empty((0, len(self.features))), F.lit(1.0)
+        while True:
+            draw = f"(pmod(xxhash64({quoted(self.key)}, {self.seed}, {len(landmarks)}), {2**52}) + 1) / {2**52}"
+            measured, error = rows.withColumn("_unexplained", unexplained), Observation()
+            measured = measured.observe(error, F.avg("_unexplained").alias("mean"))
+            drawn = measured.orderBy(F.expr(f"-ln({draw}) / greatest(_unexplained, 1e-300)"), self.key)
+            drawn = drawn.limit(self.landmarks_per_pass).select(*self.features).collect()
+            if not drawn:
+                raise ValueError("there are no training rows")
+            error, room = error.get["mean"], self.landmarks - len(landmarks)
+            if len(landmarks) and error <= self.kernel_error:
+                return landmarks, error
+            grown = np.unique(np.vstack([landmarks, np.array(drawn, dtype=float)[:room]]), axis=0)
+            if len(grown) == len(landmarks):
+                log.warning("%d landmarks leave a kernel error of %.3g; allow more", len(landmarks), error)
+                return landmarks, error
+            landmarks, whiten = grown, _whitening(grown, gamma)[1:, 1:]
+            unexplained = map_matrix(partial(_unexplained, landmarks, gamma, whiten), self.features)[0]
 
     def _solve(self, train: DataFrame, target: str, loss: Loss) -> tuple[list, float, np.ndarray]:
         """Landmarks, gamma and weights for the SQL expression ``target``."""
-        gamma = self.gamma or 1 / len(self.features)
-        drawn = train.orderBy(F.xxhash64(self.key, F.lit(self.seed))).limit(self.landmarks)
-        landmarks = np.unique(np.array(drawn.select(*self.features).collect(), dtype=float), axis=0)
-        if not len(landmarks):
-            raise ValueError("there are no training rows")
-        with cached(spread(train).selectExpr(*map(quoted, self.features), f"{target} AS _target")) as rows:
-            return landmarks.tolist(), gamma, self._minimise(rows, loss, landmarks, gamma)
+        gamma, columns = self.gamma or 1 / len(self.features), map(quoted, [self.key, *self.features])
+        with cached(spread(train).selectExpr(*columns, f"{target} AS _target")) as rows:
+            landmarks, _ = self.choose_landmarks(rows, gamma)
+            return landmarks.tolist(), gamma, self._minimise(rows.drop(self.key), loss, landmarks, gamma)
 
     def _minimise(self, rows: DataFrame, loss: Loss, landmarks: np.ndarray, gamma: float) -> np.ndarray:
         whiten = _whitening(landmarks, gamma)

@@ -131,6 +131,24 @@ def test_kernel_fit_nearly_reaches_the_dual_bound(planted, classify):
     assert bound - 1e-6 <= objective <= 1.03 * bound
 
 
+def test_landmarks_are_added_until_the_exact_kernel_is_met_within_the_bound(planted, caplog):
+    rows, points = planted[0], planted[1][list("abc")].to_numpy()
+
+    def kernel(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.exp(-((some[:, None] - others) ** 2).sum(axis=2))
+
+    learner, counts = KernelRegressor(list("abc"), "y", "id", landmarks_per_pass=30), []
+    for bound in (0.3, 0.03):
+        landmarks, error = learner.with_setting({"kernel_error": bound}).choose_landmarks(rows, 1.0)
+        across = kernel(points, landmarks)
+        missed = kernel(points, points) - across @ np.linalg.solve(kernel(landmarks, landmarks), across.T)
+        assert rmse(missed) <= error == pytest.approx(np.trace(missed) / 300) and error <= bound
+        counts.append(len(landmarks))
+    assert counts[0] < counts[1] < 200 and "allow more" not in caplog.text
+    assert len(learner.with_setting({"landmarks": 10}).choose_landmarks(rows, 1.0)[0]) == 10
+    assert "allow more" in caplog.text
+
+
 def test_each_boosted_tree_moves_by_the_learning_rate(table):
     rows = table(
         "id int, a double, b double, y double",
@@ -432,6 +450,15 @@ def test_recipes_are_ranked_by_direct_fits(run, prepared, project_dir):
     assert set(zip(actual.n_train, actual.n_val)) == {(len(train), len(val))}
 
 
+def test_recipes_are_also_ranked_by_boosted_models(run, prepared, project_dir):
+    *_, rows = map(prepared, ("median", "neighbour", "untransformed", "final"))
+    val = rows.query("split == 'val'").price.dropna()
+    actual = run(experiments.compare_recipes, output_dir=project_dir, models=("compact_boosting",)).sort_values("place")
+    assert actual.place.tolist() == [1, 2, 3, 4] and actual.holdout_rmse.is_monotonic_increasing
+    assert (actual.holdout_r2 > 0.8).all()
+    np.testing.assert_allclose(actual.holdout_r2, 1 - actual.holdout_rmse**2 / val.var(ddof=0))
+
+
 def test_unpruned_trees_overfit_and_the_forest_less(run, prepared, project_dir):
     prepared("untransformed")
     train = run(experiments.unpruned_tree_models, output_dir=project_dir, n_trees=8).query("split == 'train'")

@@ -118,3 +118,14 @@ def test_infinite_and_overflowing_values_never_pass_for_a_perfect_correlation(ta
     rows = table("a double, b double, huge double", (1, 1, 1e200), (2, 3, -1e200), (3, 2, 0), (np.inf, 9, 1))
     expected = [("a", "b", 3, pytest.approx(0.5)), ("b", "huge", 4, None)]
     assert tuples(pearson(rows, [("a", "b"), ("b", "huge")])) == expected
+
+
+def test_density_curves_match_a_direct_sum_of_kernels(run, data_dir):
+    listings, curves = load(data_dir, "listings"), run(exploration.density_curves).sort_values("point")
+    assert curves.feature.nunique() == 13
+    for feature, curve in curves.groupby("feature"):
+        values = listings[feature][np.isfinite(listings[feature])].to_numpy()
+        grid, width = np.linspace(values.min(), values.max(), 200), values.std(ddof=1) * len(values) ** -0.2
+        density = np.exp(-(((grid[:, None] - values) / width) ** 2) / 2).mean(axis=1) / np.sqrt(2 * np.pi)
+        np.testing.assert_allclose(curve[["x", "bandwidth"]].T, [grid, [width] * 200], rtol=1e-9, atol=1e-9)
+        np.testing.assert_allclose(curve.density * width, density, rtol=1e-7, atol=1e-12)
