@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
+from string import ascii_lowercase, ascii_uppercase
 from typing import TypeVar
 
 import numpy as np
@@ -104,7 +105,7 @@ def count_ngrams(
     pieces = rooted.mapInArrow(partial(_shard_pieces, max_words, shard_bytes, outermost), _PIECES)
     for outer, inner in pairwise(strides):
         pieces = _narrowed(pieces, fences, outer, inner, shard_bytes)
-    totals = pieces.repartition(count, "range").groupBy("range")
+    totals = pieces.selectExpr("int(range) AS range", "transducer").repartitionById(count, "range").groupBy("range")
     totals = totals.applyInArrow(lambda own: _total(own, min_count), "first array<string>, transducer binary")
     return NgramCounts(staged(totals, "ngram-counts"), max_words)
 
@@ -121,7 +122,7 @@ def _fences(texts: DataFrame, shard_bytes: int) -> DataFrame:
             f"explode(transform(sequence(first, length(bytes), {gap}), at -> substring(bytes, at, {SAMPLE_BYTES})))",
         )
     )
-    excerpt = F.lower(F.make_valid_utf8(F.col("col").cast("string")))
+    excerpt = F.translate(F.make_valid_utf8(F.col("col").cast("string")), ascii_uppercase, ascii_lowercase)
     words = F.regexp_extract_all(excerpt, F.lit(f"(?<=[{breaks}])[^{breaks}]+"), 0)
     samples = excerpts.select(path_of(F.col("lang"), words).alias("path"), F.monotonically_increasing_id().alias("id"))
     ranked = positions(staged(samples, "sampled-paths"), ["path", "id"])
