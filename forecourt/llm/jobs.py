@@ -14,7 +14,7 @@ from forecourt.llm.class_model import fit_class_model
 from forecourt.llm.collocations import mine_collocations
 from forecourt.llm.decontamination import LeakRules, flag_leaks
 from forecourt.llm.impact_search import quantise, top_k
-from forecourt.llm.paragraphs import remove_repeats
+from forecourt.llm.paragraphs import PassageRules, remove_repeats
 from forecourt.llm.pii import seed_model
 from forecourt.llm.pii_candidates import BASE_KINDS, KINDS
 from forecourt.llm.prefix_trie import build_trie
@@ -114,9 +114,15 @@ def group_near_duplicates(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document also has, and return every document's remaining text."""
-    cleaned = remove_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+def remove_repeated_passages(
+    spark: SparkSession, data_dir: str, *, min_paragraph_words: int = PassageRules.min_paragraph_words
+) -> DataFrame:
+    """Cut passages that an earlier document also has, and return every document's remaining text.
+
+    Repeated lines and texts count from ``min_paragraph_words``, which may be as low as 5.
+    """
+    rules = PassageRules(min_paragraph_words=min_paragraph_words)
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir).select("doc_id", "text"), rules)
     return cleaned.selectExpr(
         "doc_id",
         "shares_passage",

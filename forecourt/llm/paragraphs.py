@@ -71,8 +71,9 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 class PassageRules:
     """What is found: paragraphs of at least ``similarity``, and all verbatim repeats of ``sure_words`` words.
 
-    Nothing under ``min_words`` is ever cut. Paragraphs right at ``similarity`` are found with chance ``recall``,
-    and closer ones more surely still.
+    A line, a run of shorter lines or a whole text is a paragraph from ``min_paragraph_words``, which may be lowered
+    to a single shingle to cut greetings and licence lines too. Inside a paragraph nothing under ``min_words`` is cut.
+    Paragraphs right at ``similarity`` are found with chance ``recall``, and closer ones more surely still.
     """
 
     shingle_words: int = 5
@@ -82,10 +83,13 @@ class PassageRules:
     min_words: int = 32
     sure_words: int = 50
     chunk_rows: int = 512
+    min_paragraph_words: int = 20
 
     def __post_init__(self) -> None:
         if not 0 < self.shingle_words <= self.min_words <= self.sure_words:
             raise InvalidArgument("shingle_words, min_words and sure_words must be positive and in this order")
+        if self.min_paragraph_words < self.shingle_words:
+            raise InvalidArgument("a paragraph must have room for a shingle")
 
     def passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -103,10 +107,10 @@ class PassageRules:
     def _paragraphs(self, words: Words, hashes: np.ndarray) -> tuple:
         """First word, word count, hash, band keys and text of each paragraph that is long enough."""
         breaks = np.union1d(np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))), words.firsts)
-        long = np.diff(breaks) >= self.min_words
+        long = np.diff(breaks) >= self.min_paragraph_words
         # Only the breaks around long lines and between texts count, which joins consecutive short lines.
         breaks = np.unique(np.concatenate([breaks[:-1][long], breaks[1:][long], words.firsts]))
-        long = np.diff(breaks) >= self.min_words
+        long = np.diff(breaks) >= self.min_paragraph_words
         firsts, counts = breaks[:-1][long], np.diff(breaks)[long]
         sizes = counts - self.shingle_words + 1
         shingles, offsets = run_hashes(hashes, self.shingle_words)[ranges(firsts, sizes)], offsets_of(sizes)[:-1]
@@ -152,7 +156,7 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
 
     ``removed`` holds disjoint spans of the original text, and ``shares_passage`` is also true where a passage
     stayed. Null and short texts are unchanged. Rows of one id count as one document, and repeats within a
-    document stay. Null ids come after all others.
+    document stay. Null ids come after all others. Texts of any length are read whole; an empty table gives no rows.
     """
     spark = docs.sparkSession
 

@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from forecourt.llm import jobs
@@ -114,3 +115,24 @@ def test_short_lines_are_compared_together(documents):
 
 def test_empty_table(documents):
     assert remove_repeats(documents()).count() == 0
+
+
+@pytest.mark.parametrize("rules, words", [(PassageRules(), 30), (PassageRules(min_paragraph_words=5), 5)])
+def test_short_copies_and_a_short_line_between_long_ones_are_cut(documents, rules, words):
+    note, line = text(1, words + 1), text(2, words)
+    kept = {1: note, 2: f"{text(3, 60)}\n{line}\n{text(4, 60)}"}
+    result = remove_repeats(documents(*kept.items(), (3, note), (4, f"{text(5, 60)}\n{line}\n{text(6, 60)}")), rules)
+    assert dict(result.select("doc_id", "text").collect()) == kept | {3: "", 4: f"{text(5, 60)}\n\n{text(6, 60)}"}
+
+
+def test_default_bands_catch_pairs_right_at_the_similarity(record_property):
+    def paragraph(pair: int, middle: str) -> str:
+        return " ".join(middle if place == 24 else f"w{pair}-{place}" for place in range(49))
+
+    texts = [paragraph(pair, middle) for pair in range(4_000) for middle in ("one", "other")]
+    assert len(runs(texts[0], 5) & runs(texts[1], 5)) == 0.8 * len(runs(texts[0], 5) | runs(texts[1], 5))
+    batch = pa.record_batch({"doc_id": range(8_000), "row": range(8_000), "text": texts})
+    bands = pa.Table.from_batches(PassageRules().passages([batch]))["bands"].to_pylist()
+    recall = sum(not set(one).isdisjoint(other) for one, other in zip(bands[::2], bands[1::2], strict=True)) / 4_000
+    record_property("recall", recall)
+    assert recall >= 0.99
