@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplicating, scoring, packing, storing.
 
 Operators on documents take a table with an integer ``doc_id`` and a ``text``. Other columns are carried along
-or ignored; one that is named like a result column is replaced. A null text counts as an empty one.
+or ignored; one that is named like a result column is replaced. A null text counts as an empty one, a text of any
+length is read whole, and an empty table gives no rows.
 """

@@ -4,8 +4,7 @@ MLlib fits the trees, and they are then written out as one SQL expression. Propo
 redacting all happen within a document's row, in the JVM and without a shuffle.
 """
 
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -14,27 +13,32 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import double_literal
+from forecourt.functions.sql import double_literal, named
 from forecourt.llm.pii_candidates import KINDS, VALID, candidates, feature_array
 from forecourt.llm.pii_examples import seed_examples
 from forecourt.llm.spans import let, reach, replace_spans
 from forecourt.llm.tables import staged
+from forecourt.models.trees import nodes_of
 from forecourt.validation import InvalidArgument
 
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """``probability`` is SQL over the array ``features``. A candidate must reach its kind's threshold."""
+    """``probability`` is SQL over the array ``features``. A candidate must reach its kind's threshold.
+
+    ``quality`` has each kind's precision and recall on candidates that neither the trees nor the thresholds have seen.
+    """
 
     probability: str
     thresholds: Mapping[str, float]
+    quality: Mapping[str, tuple[float | None, float | None]]
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add ``spans`` (``start``, ``end``, ``kind``, ``base``, ``probability``), in code points and in order.
 
         Well-formed e-mail addresses, IPv4 addresses, cards and international phone numbers are ``base`` spans and
-        always listed. The trees add others, unless a span that is listed covers them. Each row is read on its
-        own, and a null or empty text has no spans.
+        always listed. The trees add others, unless a span that is listed covers them. Each row is read whole and on
+        its own, a null or empty text has no spans, and an empty table gives no rows.
         """
         return docs.withColumn("spans", F.expr(self._spans()))
 
@@ -44,13 +48,12 @@ class PersonalDataModel:
         return docs.withColumn("text", F.expr(replace_spans("text", self._spans(), marker)))
 
     def _spans(self) -> str:
-        limits = ", ".join(f"'{kind}', {double_literal(limit)}" for kind, limit in self.thresholds.items())
         # In this order, spans sort by their start, then the longer first, then base spans first.
         scored = (
             f"named_struct('start', c.start, 'back', -c.end, 'added', NOT (c.base AND {VALID}), 'kind', c.kind, "
             f"'probability', {let(self.probability, features=feature_array())})"
         )
-        counts = f"NOT c.added OR c.probability >= map({limits})[c.kind]"
+        counts = f"NOT c.added OR c.probability >= {_as_map(self.thresholds)}[c.kind]"
         chosen = f"filter(transform({candidates()}, c -> {scored}), c -> {counts})"
         span = (
             "named_struct('start', c.start, 'end', -c.back, 'kind', c.kind, 'base', NOT c.added, "
@@ -63,17 +66,22 @@ class PersonalDataModel:
         )
 
 
-def _margin(model: GBTClassificationModel) -> str:
-    """The weighted sum of the trees as SQL, from MLlib's listing of their nodes in preorder."""
+def _as_map(thresholds: Mapping[str, float]) -> str:
+    return f"map({', '.join(f'{kind!r}, {double_literal(limit)}' for kind, limit in thresholds.items())})"
+
 
-    def subtree(nodes: Iterator[tuple[str, str, str]]) -> str:
-        feature, threshold, value = next(nodes)
-        if value:
-            return double_literal(float(value))
-        return f"IF(features[{feature}] <= {double_literal(float(threshold))}, {subtree(nodes)}, {subtree(nodes)})"
+def margin_of(spark: SparkSession, model: GBTClassificationModel) -> str:
+    """The weighted sum of the trees as SQL over the array ``features``."""
+    nodes = {(node.tree, node.node): node for node in nodes_of(spark, model).collect()}
 
-    listing = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", model.toDebugString))
-    return " + ".join(f"{double_literal(weight)} * {subtree(listing)}" for weight in model.treeWeights)
+    def subtree(tree: int, number: int) -> str:
+        node = nodes[tree, number]
+        if node.left < 0:
+            return double_literal(node.value)
+        sides = f"{subtree(tree, node.left)}, {subtree(tree, node.right)}"
+        return f"IF(features[{node.feature}] <= {double_literal(node.threshold)}, {sides})"
+
+    return " + ".join(f"{double_literal(weight)} * {subtree(tree, 0)}" for tree, weight in enumerate(model.treeWeights))
 
 
 def _thresholds(scored: DataFrame, miss_cost: float) -> dict[str, float]:
@@ -94,26 +102,33 @@ def fit_personal_data(
 ) -> PersonalDataModel:
     """Learn from each ``text`` and its true ``spans`` (``start``, ``end``, ``kind``).
 
-    A hash picks at most ``max_candidates`` candidates. Those of a quarter of the texts are held out, to calibrate
-    the probabilities and to set thresholds for which a miss costs ``miss_cost`` false alarms.
+    A hash picks at most ``max_candidates`` candidates. Those of a fifth of the texts are held out, to calibrate the
+    probabilities and to set thresholds for which a miss costs ``miss_cost`` false alarms, and those of another fifth
+    to measure the result. Texts with the same ``template``, if there is such a column, are held out together.
     """
     is_true = "exists(spans, s -> s.start = c.start AND s.end = c.end AND s.kind = c.kind)"
-    proposed = annotated.selectExpr("xxhash64(text) AS draw", "spans", f"explode({candidates()}) AS c").selectExpr(
+    draw = f"xxhash64({'template' if 'template' in annotated.columns else 'text'}) AS draw"
+    proposed = annotated.selectExpr(draw, "spans", f"explode({candidates()}) AS c").selectExpr(
         "draw", "c.start", "c.kind", f"{feature_array()} AS features", f"double({is_true} <=> true) AS label"
     )
     sample = staged(proposed.orderBy(*proposed.columns).limit(max_candidates), "candidates").coalesce(1)
-    training, held_out = sample.where("pmod(draw, 4) > 0"), sample.where("pmod(draw, 4) = 0")
-    if sample.select(F.expr("pmod(draw, 4) = 0"), "label").distinct().count() < 4:
+    use = F.expr("least(pmod(draw, 5), 2)")
+    held_out, untouched, training = (sample.where(use == number) for number in range(3))
+    if sample.select(use, "label").distinct().count() < 6:
         raise InvalidArgument("there are too few annotated texts with true and with false candidates")
 
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, seed=42)
-    margin = _margin(booster.fit(training.withColumn("features", array_to_vector("features"))))
+    margin = margin_of(sample.sparkSession, booster.fit(training.withColumn("features", array_to_vector("features"))))
     margins = held_out.withColumn("features", array_to_vector(F.array(F.expr(margin))))
-    scaling = LogisticRegression(regParam=1e-3, maxIter=15).fit(margins)
+    scaling = LogisticRegression(regParam=1e-3, maxIter=15).fit(staged(margins, "margins"))
     slope, offset = double_literal(scaling.coefficients[0]), double_literal(scaling.intercept)
     probability = f"1 / (1 + exp(-{slope} * ({margin}) - {offset}))"
-    calibrated = held_out.withColumn("probability", F.expr(probability))
-    return PersonalDataModel(probability, _thresholds(calibrated, miss_cost))
+    thresholds = _thresholds(held_out.withColumn("probability", F.expr(probability)), miss_cost)
+
+    judged = untouched.selectExpr("kind", "label", f"double({probability} >= {_as_map(thresholds)}[kind]) AS chosen")
+    shares = named(precision="avg(IF(chosen = 1, label, NULL))", recall="avg(IF(label = 1, chosen, NULL))")
+    quality = {row.kind: row[1:] for row in judged.groupBy("kind").agg(*shares).collect()}
+    return PersonalDataModel(probability, thresholds, quality)
 
 
 @lru_cache(maxsize=1)

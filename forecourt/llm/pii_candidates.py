@@ -74,6 +74,12 @@ def _by_kind(tests: dict[str, str]) -> str:
     return f"CASE c.kind {' '.join(f'WHEN {kind!r} THEN {test}' for kind, test in tests.items())} END"
 
 
+def _distance_to(words: str) -> str:
+    """The characters between the last of ``words`` and the candidate ``c``, or its whole context if there is none."""
+    through_last = text_literal(rf"(?isU)^.*\b(?:{words})\b")
+    return f"length(regexp_replace(lpad(c.before, {CONTEXT_CHARACTERS}), {through_last}, ''))"
+
+
 _LUHN = (
     "aggregate(transform(split(reverse(c.digits), ''), (digit, n) -> "
     "IF(n % 2 = 0, int(digit), int(digit) * 2 % 10 + int(digit >= '5'))), 0, (a, b) -> a + b) % 10 = 0"
@@ -101,15 +107,21 @@ FEATURES = {
     "digits": "length(c.digits)",
     "separators": "regexp_count(c.value, '[ .:()-]+')",
     "dialled": _matches("c.value", "^[+(0]"),
-    "cue": _by_kind({kind: _matches("c.before", rf"(?iU)\b(?:{words})\b") for kind, words in CUES.items()}),
-    "other_cue": _matches("c.before", rf"(?i)\b(?:{OTHER_CUES})\b"),
+    "first_digit": "ascii(c.digits)",
+    "cue_distance": "to_cue",
+    "other_cue_distance": "to_other",
+    "nearer_cue": "sign(to_other - to_cue)",
     "unit": _matches("c.after", rf"(?i)^ ?(?:{UNITS})\b"),
 }
 
 
 def feature_array() -> str:
     """The ``FEATURES`` of the candidate ``c``."""
-    return array_of(f"double({sql})" for sql in FEATURES.values())
+    return let(
+        array_of(f"double({sql})" for sql in FEATURES.values()),
+        to_cue=_by_kind({kind: _distance_to(words) for kind, words in CUES.items()}),
+        to_other=_distance_to(OTHER_CUES),
+    )
 
 
 def _proposals(generator: Generator) -> str:

@@ -1,73 +1,103 @@
 """Annotated sentences that teach the span classifier when a corpus has no annotations of its own.
 
-Every value is made up, or is a published test number.
+Every value is made up: it is drawn at random in one of the usual formats, and occurs in one sentence only.
 """
 
+import json
+import random
+import re
+from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase, digits
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.llm.pii_candidates import CUES, KINDS, OTHER_CUES, UNITS
 
-from forecourt.functions.sql import array_of, text_literal
+SENTENCES = 6_000
+# What each placeholder of a format stands for.
+SIGNS = {"#": digits, "N": "23456789", "L": "12345", "T": "4567", "x": ascii_lowercase, "X": ascii_uppercase}
+SIGNS["h"] = digits + "abcdef"
 
-# Values that are personal unless the sentence says that they are something else.
+# Formats that are personal unless the sentence says that they are something else.
 EVIDENT = {
-    "email": ("jo.doe [at] example [dot] org", "kim(at)example.com", "al77 at example dot net", "pat @ example.org"),
-    "ip": ("2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1ff:fe23", "192.0.2.44"),
-    "card": ("4111.1111.1111.1111", "5555 5555 5555 4444", "4012888888881881", "3782 822463 10005"),
+    "email": (
+        *("xx.xxxx [at] xxxxxx [dot] org", "xxxx(at)xxxxx.com", "xx## at xxxxxxx dot net", "xxx @ xxxxx.org"),
+        "xxx at xxxxxx [dot] io",
+    ),
+    "ip": ("2001:hhh::hhhh:hh:hhhh", "2001:hhhh:hhhh:0000:hhhh:hhhh:hhhh:hhhh", "fe80::hhh:hhhh", "1##.#.N#.1##"),
+    "card": ("4###.####.####.####", "5### #### #### ####", "4###############", "3### ###### #####"),
     "phone": (
-        *("(202) 555-0143", "202-555-0178", "202.555.0111", "020 7946 0958", "01 99 00 12 34"),
-        *("+1 (202) 555-0199", "+44 20 7946 0321", "+12025550123"),
+        *("(N##) N##-####", "N##-N##-####", "N##.N##.####", "0N# #### ####", "0L ## ## ## ##"),
+        *("+1 (N##) N##-####", "+N# N# #### ####", "+1N#########"),
     ),
-    "iban": ("GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"),
-    "national_id": ("078-05-1120", "219-09-9999", "123 45 6789"),
+    "iban": ("GB## XXXX #### #### #### ##", "DE" + "#" * 20, "DE## #### #### #### #### ##", "BG##XXXX############"),
+    "national_id": ("L##-N#-N###", "0N#-#N-###N", "L## N# N###"),
 }
-# Values that are personal only where the sentence says so.
+# Formats that are personal only where the sentence says so. Their check digits are wrong.
 DOUBTFUL = {
-    "card": ("4111 1111 1111 1112", "5500123456789011", "1998 1999 2000 2001"),
-    "phone": ("2025550143", "12025550178", "442079460958"),
-    "iban": ("GB00 WEST 1234 5698 7654 32", "AB12345678901234"),
-    "national_id": ("219099999", "900-00-1234"),
+    "card": ("4### #### #### ####", "5###############", "19## 19## 20## 20##", "20## 20## 20## 20##"),
+    "phone": ("N#########", "1N#########", "44N#########"),
+    "iban": ("GB## XXXX #### #### #### ##", "XX##############"),
+    "national_id": ("L##N#N###", "9##-00-####"),
 }
 NEVER = (
-    *("2024-11-01", "1999 2004", "42", "1 000 000", "12:30:45", "10.0.19041.388", "300.1.2.3", "+3.25 (0.4)"),
-    *("20241101", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", "+1 234", "+1 (202) 555-0199 4012888888881881 2024"),
+    *("20##-0L-1#", "19## 20##", "N###", "N ### 000", "1#:L#:L#", "1#.0.1####.###", "3##.#.#.#", "+#.## (0.#)"),
+    *("20##0L1#", "1T########", "1T########", "1T###########", "+# ###", "+N (#) ## ## ## ## ## ## ## ## ## ##"),
 )
-LEAD_INS = {
-    "email": ("Write to ", "E-mail: ", "you can reach me: "),
-    "ip": ("Client IP ", "logged in from ", "Address: "),
-    "card": ("Card number: ", "paid by Visa ", "my credit card is "),
-    "phone": ("Call me on ", "Tel: ", "my mobile is "),
-    "iban": ("IBAN: ", "transfer it to ", "my bank account is "),
-    "national_id": ("SSN: ", "social security number ", "taxpayer "),
-}
-NEUTRAL_LEAD_INS = ("", "and then ", "It was ", "see\n", "here: ", "of the ")
-OTHER_LEAD_INS = ("Order number ", "serial ", "Invoice no. ", "part ")
+# What may stand between a cue and the value that it announces, and after a cue that announces nothing.
+JOINTS = (" ", ": ", " is ", " no. ", " me on ", " number ", " - ", " to ", ":\n", " at ")
+ASIDES = (" was ended after ", " log shows ", " fees came to ", " went down in ", " queue held ", " policy, see ")
+OPENINGS = ("", "and then ", "It was ", "see\n", "here: ", "of the ", "My ", "Thanks. ", "é la ", "use ")
+DISTRACTIONS = ("About the {}. ", "No {} yet, ", "{} done! ", "new {} wanted; ")
 ENDINGS = ("", ".", " and so on", ", thanks", "\nNext line", " for now")
 
+_ANNOTATED = "array<struct<template: string, text: string, spans: array<struct<start: int, end: int, kind: string>>>>"
+
+
+def _with_check_digits(kind: str, value: str, error: int) -> str:
+    if kind == "card":
+        payload = map(int, re.findall(r"\d", value[-2::-1]))
+        total = sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(payload))
+        return f"{value[:-1]}{(error - total) % 10}"
+    if kind == "iban":
+        number = int("".join(str(int(sign, 36)) for sign in f"{value[4:]}{value[:2]}00".replace(" ", "")))
+        return f"{value[:2]}{98 + error - number % 97:02}{value[4:]}"
+    return value
+
+
+def made_up_sentences(count: int = SENTENCES, seed: int = 0) -> Iterator[dict]:
+    """Each ``text`` with its personal ``spans`` and its ``template``, the words before the value."""
+    draw, used = random.Random(seed), set()
+    while len(used) < count:
+        kind = draw.choice([*KINDS, "phone", "phone"])
+        formats = draw.choice([EVIDENT[kind], EVIDENT[kind], DOUBTFUL.get(kind, NEVER), NEVER])
+        value = "".join(draw.choice(SIGNS.get(sign, sign)) for sign in draw.choice(formats))
+        evident = formats is EVIDENT[kind]
+        value = value if formats is NEVER else _with_check_digits(kind, value, int(not evident))
+        if value in used:
+            continue
+        used.add(value)
 
-def _sentences() -> list[tuple[str, str, str | None]]:
-    """(lead-in, value, its kind if it is personal there)"""
-    sentences = [(lead, value, None) for value in NEVER for lead in NEUTRAL_LEAD_INS]
-    for kind, announcing in LEAD_INS.items():
-        evident, doubtful = EVIDENT[kind], DOUBTFUL.get(kind, ())
-        sentences += [(lead, value, kind) for value in evident + doubtful for lead in announcing]
-        sentences += [(lead, value, kind) for value in evident for lead in NEUTRAL_LEAD_INS]
-        sentences += [(lead, value, None) for value in doubtful for lead in NEUTRAL_LEAD_INS + OTHER_LEAD_INS]
-        sentences += [(announcing[0], value, None) for value in NEVER]
-        if kind in ("phone", "national_id"):
-            sentences += [(lead, value, None) for value in evident for lead in OTHER_LEAD_INS]
-            sentences += [("", f"{value} units", None) for value in evident + doubtful]
-    return sentences
+        cue, other, unit = (draw.choice(words.replace("?", "").split("|")) for words in (CUES[kind], OTHER_CUES, UNITS))
+        opening, distraction, joint, ending = map(draw.choice, (OPENINGS, DISTRACTIONS, JOINTS, ENDINGS))
+        # Only numbers without a check can be explained away by the words around them.
+        certain = evident and kind not in ("phone", "national_id")
+        settings = [
+            (opening + cue + joint, ending, formats is not NEVER),
+            (distraction.format(other) + cue + joint, ending, formats is not NEVER),
+            (draw.choice(OPENINGS) + opening, ending, evident),
+            (opening + cue + draw.choice(ASIDES), ending, evident),
+            (opening + other + joint, ending, certain),
+            (distraction.format(cue) + other + joint, ending, certain),
+            (draw.choice(OPENINGS) + opening, f" {unit}", certain),
+        ]
+        lead, ending, personal = draw.choice(settings)
+        span = {"start": len(lead), "end": len(lead + value), "kind": kind}
+        yield {"template": lead, "text": lead + value + ending, "spans": [span] * personal}
 
 
 def seed_examples(spark: SparkSession) -> DataFrame:
-    """Each sentence's ``text`` and its personal ``spans`` (``start``, ``end``, ``kind``)."""
-    rows = array_of(
-        f"struct({text_literal(lead)}, {text_literal(value)}, {text_literal(kind or '')})"
-        for lead, value, kind in _sentences()
-    )
-    span = "named_struct('start', length(lead), 'end', length(lead) + length(value), 'kind', kind)"
-    return (
-        spark.range(0, 1, 1, 1)
-        .selectExpr(f"inline({rows}) AS (lead, value, kind)")
-        .selectExpr("*", f"explode({array_of(map(text_literal, ENDINGS))}) AS ending")
-        .selectExpr("concat(lead, value, ending) AS text", f"IF(kind = '', array(), array({span})) AS spans")
-    )
+    """The ``made_up_sentences`` as a table."""
+    sentences = F.from_json(F.lit(json.dumps(list(made_up_sentences()))), _ANNOTATED)
+    return spark.range(0, 1, 1, 1).select(F.inline(sentences))

@@ -6,10 +6,13 @@ import random
 import re
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 
 from forecourt.llm import jobs
-from forecourt.llm.pii import fit_personal_data, seed_model
-from forecourt.llm.pii_candidates import GENERATORS, VALID
+from forecourt.llm.pii import fit_personal_data, margin_of, seed_model
+from forecourt.llm.pii_candidates import GENERATORS, KINDS, VALID
+from forecourt.llm.pii_examples import made_up_sentences
 from forecourt.validation import InvalidArgument
 from tests.llm.corpus import ODD_DOCUMENTS, text
 from tests.support import frame, load, plan_of, tuples
@@ -78,6 +81,9 @@ def test_context_decides_on_sentences_that_were_not_trained_on(spark, documents)
         "a.10.0.0.1@y.zz": "[EMAIL]",
         "On 2023-04-05 at 10:11:12, version 2.0 cost 1 250 000.": None,
         "In 2001 2002 2003 2004 and 2005": None,
+        "Questions about your order? Call (303) 555-0187": "Questions about your order? Call [PHONE]",
+        "part time nanny, phone 303-555-0187": "part time nanny, phone [PHONE]",
+        "the call started at 1700000000": None,
     }
     redacted = seed_model(spark).redact(documents(*enumerate(expected)))
     assert [row[1] for row in tuples(redacted)] == [after or before for before, after in expected.items()]
@@ -110,3 +116,25 @@ def test_odd_and_very_long_texts(spark, documents):
 def test_training_needs_examples(table):
     with pytest.raises(InvalidArgument):
         fit_personal_data(table("text string, spans array<struct<start:int, end:int, kind:string>>", (None, None)))
+
+
+def test_every_kind_is_found_in_unseen_templates_and_values(spark, documents, record_property):
+    model = seed_model(spark)
+    record_property("quality", model.quality)
+    assert model.quality.keys() == set(KINDS) and min(map(min, model.quality.values())) >= 0.9
+
+    known = {own["template"] for own in made_up_sentences()}
+    fresh = [own for own in made_up_sentences(1_000, seed=1) if own["template"] not in known]
+    found = model.find(documents(*((number, own["text"]) for number, own in enumerate(fresh)))).collect()
+    listed = {(row.doc_id, *span[:3]) for row in found for span in row.spans}
+    added = {(row.doc_id, *span[:3]) for row in found for span in row.spans if not span.base}
+    planted = {(number, *span.values()) for number, own in enumerate(fresh) for span in own["spans"]}
+    assert len(listed & planted) >= 0.95 * len(planted) and len(added & planted) >= 0.95 * len(added) > 100
+
+
+def test_the_trees_in_sql_give_the_margins_of_mllib(spark):
+    rows = spark.range(0, 300, 1, 1).selectExpr("array(sin(id), id % 5) AS features", "double(id % 3 = 0) AS label")
+    rows = rows.withColumn("vector", array_to_vector("features"))
+    model = GBTClassifier(featuresCol="vector", maxIter=3, maxDepth=3).fit(rows)
+    both = model.transform(rows).selectExpr("rawPrediction", margin_of(spark, model)).collect()
+    assert [margin for _, margin in both] == pytest.approx([raw[1] for raw, _ in both])
