@@ -2,6 +2,7 @@
 
 Each stage reads all that the one before it kept, from a Parquet table in the shared folder. Rows with null ids or
 texts pass through like any other; null and blank texts are near duplicates of each other, so one of them stays.
+Texts of any length are read whole, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
