@@ -5,7 +5,8 @@
 2. Space is cut into cells that hold about equally many donors, and each cell's bounding boxes are measured.
    Where many queries lack a wide coordinate, they get cells of their own that are not cut along it.
 3. Every query searches its home cell, which gives it a distance to beat for each of its gaps.
-4. It then goes, once for all gaps, only to the other cells with a box that near, and the finds are merged.
+4. The other cells with a box that near are its *stops*. It visits them in waves, nearest first and once for all
+   gaps. What a wave finds shortens the distances to beat, and the stops that are then too far are struck off.
 
 A task never holds more than one shard of a cell's donors and one chunk of the queries sent there.
 """
@@ -51,6 +52,9 @@ _ASKER = [*_FINGERPRINT, DEMAND]
 _ASKS = "array<struct<target: int, radius: double>>"
 _QUERY = f"_hash_0 long, _hash_1 long, {DEMAND} long, point array<double>, asks {_ASKS}"
 _FINDS = "array<struct<target: int, distance: double, donor_id: bigint, value: double>>"
+# For each cell left to visit, the gaps that it may serve and the least distance of its donors to each.
+_STOPS = "array<struct<cell: int, bounds: array<struct<target: int, least: double>>>>"
+_FOUND = f"_hash_0 long, _hash_1 long, {DEMAND} long, point array<double>, stops {_STOPS}, finds {_FINDS}"
 
 Rows = pa.RecordBatch | pa.Table
 
@@ -69,6 +73,17 @@ def _with_cell(rows: Rows, cells: np.ndarray) -> Rows:
     return rows.append_column("cell", pa.array(cells, pa.int32()))
 
 
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where any of ``keys``, which are not negative, changes."""
+    return np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+
+
+def _lists(starts: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.ListArray:
+    """Lists of structs, each from one of ``starts`` to the next."""
+    structs = pa.record_batch(fields).to_struct_array()
+    return pa.ListArray.from_arrays(np.append(starts, len(structs)), structs)
+
+
 class _Asks(NamedTuple):
     """One entry for each gap of each ``query``, with the distance that a donor has to beat."""
 
@@ -130,7 +145,7 @@ class _TaskSearch:
             yield _with_cell(batch, self.cell_of[homes])
 
     def search_block(self, queries: pa.Table, donors: pa.Table) -> pa.Table:
-        """A row of ``finds`` for each query that has any, and a new query for each cell left to search."""
+        """A row of ``finds`` for each query that has any, and one of ``stops`` for each that has to go on."""
         lent, ids = to_matrix(donors["point"], self.entries), donors["donor_id"].to_numpy()
         query, points, targets, radii = asks = _Asks.of(queries, self.entries, self.width)
         distances, rows = np.full((len(points), 1), np.inf), np.zeros((len(points), 1), dtype=int)
@@ -139,33 +154,34 @@ class _TaskSearch:
             distances, rows = block.nearest(points, targets, radii, self.count, self.reach)
 
         who, place = np.nonzero(np.isfinite(distances))
-        finds = pa.record_batch(
-            {
-                "target": targets[who],
-                "distance": distances[who, place],
-                "donor_id": ids[rows[who, place]],
-                "value": lent[rows[who, place], targets[who]],
-            }
-        )
         answered, starts = np.unique(query[who], return_index=True)
-        lists = pa.ListArray.from_arrays(np.append(starts, len(who)), finds.to_struct_array())
-        found = queries.select(_ASKER).take(answered).append_column("finds", lists)
-        onward = self._send_on(queries, asks._replace(radii=distances[:, -1]))
+        target, donor = targets[who], rows[who, place]
+        finds = _lists(
+            starts, target=target, distance=distances[who, place], donor_id=ids[donor], value=lent[donor, target]
+        )
+        found = queries.select(_ASKER).take(answered).append_column("finds", finds)
+        onward = self._list_stops(queries, asks._replace(radii=distances[:, -1]))
         return pa.concat_tables([onward, found], promote_options="default")
 
-    def _send_on(self, queries: pa.Table, asks: _Asks) -> pa.Table:
-        visits = np.empty((0, 3), dtype=int)
+    def _list_stops(self, queries: pa.Table, asks: _Asks) -> pa.Table:
+        """The queries with other cells within reach, and those cells, nearest first."""
+        ask, cells, least = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
         if self.boxes:
-            # A query that is searching several shards of its home is sent on by the first alone.
+            # A query that is searching several shards of its home gets its stops from the first alone.
             radii = np.where(queries["copy"].to_numpy()[asks.query] == 0, asks.radii * self.reach, -1.0)
-            ask, leaves, _ = self.boxes.reachable(asks.points, asks.targets, radii)
-            visits = np.unique(np.column_stack([asks.query[ask], self.cell_of[leaves], ask]), axis=0)
-        who, cells, ask = visits[visits[:, 1] != queries["cell"].to_numpy()[visits[:, 0]]].T
-        starts = np.flatnonzero(np.diff(who, prepend=-1) | np.diff(cells, prepend=-1))
-        remaining = pa.record_batch({"target": asks.targets[ask], "radius": asks.radii[ask]}).to_struct_array()
-        remaining = pa.ListArray.from_arrays(np.append(starts, len(ask)), remaining)
-        onward = queries.select([*_ASKER, "point"]).take(who[starts]).append_column("asks", remaining)
-        return _with_cell(onward, cells[starts])
+            ask, leaves, least = self.boxes.reachable(asks.points, asks.targets, radii)
+            cells = self.cell_of[leaves]
+        away = np.flatnonzero(cells != queries["cell"].to_numpy()[asks.query[ask]])
+        away = away[np.lexsort((least[away], ask[away], cells[away], asks.query[ask[away]]))]
+        nearest_leaves = away[_run_starts(cells[away], ask[away])]
+        ask, cells, least = ask[nearest_leaves], cells[nearest_leaves], least[nearest_leaves]
+
+        starts = _run_starts(asks.query[ask], cells)
+        bounds = _lists(starts, target=asks.targets[ask], least=least)
+        who, cells = asks.query[ask[starts]], cells[starts]
+        order = np.lexsort((np.minimum.reduceat(least, starts), who))
+        stops = _lists(_run_starts(who), cell=cells[order].astype(np.int32), bounds=bounds.take(order))
+        return queries.select([*_ASKER, "point"]).take(np.unique(who)).append_column("stops", stops)
 
 
 def _routes(donors: np.ndarray, queries: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
@@ -256,10 +272,10 @@ class DonorPool:
 
         search = _TaskSearch(len(self.entries), len(self.coordinates), self.count, reach=1 / slack**2)
         if donors.sizes[0] <= self.cell_rows:
-            found = self._ask(queries, donors, search)
+            found = self._nearest_finds(self._ask(queries, donors, search))
         else:
             found = self._ask_across_cells(queries, donors, search)
-        answers = materialize(self._nearest_finds(found, with_finds), "neighbours")
+        answers = materialize(self._answers(found, with_finds), "neighbours")
         if fits_broadcast(answers):
             answered = join_lookup(marked, answers, _FINGERPRINT)
         else:
@@ -289,10 +305,41 @@ class DonorPool:
     def _route(self, queries: DataFrame, cuts: Cuts, search: _TaskSearch) -> DataFrame:
         donors, routing = self._in_cells(cuts, search)
         homed = queries.drop("cell").mapInArrow(routing.send_home, f"{_QUERY}, cell int")
-        homed = materialize(homed, "home-queries")
-        at_home = materialize(self._ask(_Placed.counted(homed), donors, routing), "home-finds")
-        sent_on = _Placed.counted(at_home.where("cell IS NOT NULL").drop("finds"))
-        return at_home.where("cell IS NULL").union(self._ask(sent_on, donors, search))
+        homed = _Placed.counted(materialize(homed, "home-queries"))
+        return self._in_waves(self._ask(homed, donors, routing), sum(homed.sizes.values()), donors, search)
+
+    def _in_waves(self, found: DataFrame, queries: int, donors: _Placed, search: _TaskSearch) -> DataFrame:
+        """Visit the stops in ``found`` until none is left, and return the nearest finds of all ``queries``.
+
+        Each wave takes at least twice as many stops per query as the last, so there are few waves. It takes more once
+        most queries are done, as long as it sends no more copies than there were queries.
+        """
+        done, stops = [], 0
+        while True:
+            settled = self._tightened(found, search.reach)
+            settled, waiting = materialize_with(settled, "wave", "count_if(size(stops) > 0)")
+            done.append(settled.where("size(stops) = 0").select(*_ASKER, "finds"))
+            if not waiting:
+                return union_all(done)
+            stops, going = max(2 * stops, queries // waiting), settled.where("size(stops) > 0")
+            asks = f"transform(bounds, bound -> named_struct('target', bound.target, 'radius', {self._to_beat()}))"
+            now, later = (f"filter(stops, (stop, place) -> place {test} {stops})" for test in ("<", ">="))
+            sent = going.selectExpr(*_ASKER, "point", "finds", f"inline({now})")
+            sent = _Placed.counted(sent.selectExpr(*_ASKER, "point", f"{asks} AS asks", "cell"))
+            kept = going.selectExpr(*_ASKER, "point", f"{later} AS stops", "flatten(map_values(finds)) AS finds")
+            found = kept.union(self._ask(sent, donors, search))
+
+    def _to_beat(self) -> str:
+        """SQL for the distance within which a donor for the target of ``bound`` would join the ``finds``."""
+        return f"coalesce(get(finds[bound.target], {self.count - 1}).distance, double('inf'))"
+
+    def _tightened(self, found: DataFrame, reach: float) -> DataFrame:
+        """One row per query, with its nearest finds so far and the stops that could still better them."""
+        bounds = f"filter(stop.bounds, bound -> bound.least <= {self._to_beat()} * {double_literal(reach)})"
+        stops = f"transform(coalesce(stops, array()), stop -> named_struct('cell', stop.cell, 'bounds', {bounds}))"
+        return self._nearest_finds(found, "point", "stops").withColumn(
+            "stops", F.expr(f"filter({stops}, stop -> size(stop.bounds) > 0)")
+        )
 
     def _in_cells(self, cuts: Cuts, search: _TaskSearch) -> tuple[_Placed, _TaskSearch]:
         """The donors in cells, and a search that knows the cells' exact boxes."""
@@ -357,21 +404,24 @@ class DonorPool:
 
         asking = in_blocks(queries.rows, "shards", shard="copy", chunk=f"pmod({_FINGERPRINT[0]}, chunks)")
         lending = in_blocks(donors.rows, "chunks", shard="pmod(xxhash64(donor_id), shards)", chunk="copy")
-        return asking.cogroup(lending).applyInArrow(search_block, f"{_QUERY}, cell int, finds {_FINDS}")
+        return asking.cogroup(lending).applyInArrow(search_block, _FOUND)
 
-    def _nearest_finds(self, found: DataFrame, with_finds: bool) -> DataFrame:
+    def _nearest_finds(self, found: DataFrame, *carried: str) -> DataFrame:
         """Keep each point's nearest finds per target. It has at most ``count`` per block that it searched."""
         nearest = f"slice(filter(pooled, find -> find.target = target), 1, {self.count})"
         finds = f"map_from_entries(transform(array_distinct(pooled.target), target -> (target, {nearest})))"
-        mean = "aggregate(finds[target].value, 0D, (total, value) -> total + value) / size(finds[target])"
-        means = f"transform({self._target_entries()}, target -> {mean}) AS means"
+        others = {name: f"first({name}, true)" for name in carried}
         return (
             found.groupBy(*_ASKER)
-            .agg(*named(pooled="sort_array(flatten(collect_list(finds)))"))
-            .selectExpr(*_ASKER, f"{finds} AS finds")
-            .selectExpr(*_ASKER, f"struct({means}{', finds' if with_finds else ''}) AS neighbours")
+            .agg(*named(pooled="sort_array(flatten(collect_list(finds)))", **others))
+            .selectExpr(*_ASKER, *carried, f"{finds} AS finds")
         )
 
+    def _answers(self, nearest: DataFrame, with_finds: bool) -> DataFrame:
+        mean = "aggregate(finds[target].value, 0D, (total, value) -> total + value) / size(finds[target])"
+        means = f"transform({self._target_entries()}, target -> {mean}) AS means"
+        return nearest.selectExpr(*_ASKER, f"struct({means}{', finds' if with_finds else ''}) AS neighbours")
+
 
 @dataclass
 class NeighbourFill(Step):

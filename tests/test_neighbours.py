@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.operators.boxes import DonorBlock
-from forecourt.operators.neighbours import NeighbourImputer
+from forecourt.operators.neighbours import DonorPool, NeighbourImputer
 from forecourt.operators.splits import part
 from forecourt.plans import baselines, imputation
 from forecourt.steps import Step
@@ -60,6 +60,51 @@ def test_search_across_cells_and_shards_is_exact_when_a_third_of_the_rows_are_co
     pd.testing.assert_frame_equal(in_advert_order(frame(step.transform(adverts))), expected, rtol=1e-12)
 
 
+@pytest.fixture
+def copies_sent(monkeypatch) -> list[int]:
+    """How many queries each wave sends to cells other than their home."""
+    sent, ask = [], DonorPool._ask
+
+    def counting(pool, queries, donors, search):
+        if not search.boxes:
+            sent.append(sum(queries.sizes.values()))
+        return ask(pool, queries, donors, search)
+
+    monkeypatch.setattr(DonorPool, "_ask", counting)
+    return sent
+
+
+def _cloud(donors: int, queries: int) -> pd.DataFrame:
+    """A tenth of the donors lack the widest coordinate, which makes them nearer than those of a query's home."""
+    random, size = np.random.default_rng(donors), donors + queries
+    rows = pd.DataFrame(random.normal(size=(size, 4)) * [30, 10, 1, 1], columns=list("abcy"))
+    rows.loc[: donors // 10, "a"], rows.loc[donors:, "y"] = np.nan, np.nan
+    return rows.assign(listing_id=np.arange(size), split=np.where(np.arange(size) < donors, "train", "test"))
+
+
+def test_waves_are_exact_and_send_no_more_copies_as_the_cells_multiply(spark, copies_sent):
+    per_query = []
+    for donors in (4_000, 64_000):
+        copies_sent.clear()
+        adverts = spark.createDataFrame(rows := _cloud(donors, 300))
+        step = NeighbourImputer(["y"], "listing_id", list("abc"), cell_rows=500).fit(part(adverts, "train"))
+        filled = in_advert_order(frame(step.transform(part(adverts, "test"))))
+        np.testing.assert_allclose(filled.y, brute_force.fill_from_neighbours(rows, ["y"], list("abc")).y[donors:])
+        per_query.append(sum(copies_sent) / 300)
+    assert 0 < per_query[1] <= 1.3 * per_query[0]
+
+
+def test_waves_gather_a_value_that_few_cells_have(spark, copies_sent):
+    rows = _cloud(2_000, 50).assign(z=1.0)
+    rows.loc[rows.index % 250 > 0, "y"] = np.nan
+    adverts = spark.createDataFrame(rows)
+    step = NeighbourImputer(["y", "z"], "listing_id", list("abc"), cell_rows=50).fit(part(adverts, "train"))
+    filled = in_advert_order(frame(step.transform(part(adverts, "test"))))
+    np.testing.assert_allclose(filled.y, brute_force.fill_from_neighbours(rows, ["y"], list("abc")).y[2_000:])
+    # No home has five of the eight donors, so without waves every query would go to all the others.
+    assert len(copies_sent) > 1 and copies_sent[0] == 50
+
+
 def test_row_without_coordinates_takes_the_training_mean_also_after_saving(table, tmp_path):
     schema = "id bigint, x double, y double, never double"
     train = table(schema, (1, 1, 10, None), (2, 2, 20, None), (3, 9, 90, None))
