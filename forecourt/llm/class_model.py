@@ -9,7 +9,7 @@ count, under a 64-bit key.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import array_of, double_literal
-from forecourt.llm.tables import row_key, staged, whole_text
+from forecourt.llm.tables import ROWS_PER_SALT, join_salted, row_key, staged, whole_text
 from forecourt.llm.word_bigrams import BigramTable, count_bigrams, entropy_terms
 from forecourt.llm.words import KeySet, Words, mix, offsets_of, small_batches, summed_by_key
 from forecourt.operators.ranks import positions
+from forecourt.operators.reshape import small_table
 
 # Symbols are numbered: first the endings, then the end token, then the frequent words.
 ENDINGS = 512
@@ -42,6 +43,12 @@ def _keyed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, words.hashes() // ENDINGS * ENDINGS + endings
 
 
+def _join_words(uses: DataFrame, words: DataFrame, how: str) -> DataFrame:
+    """Join ``words`` to their ``uses`` by ``key``. Even a word that no training text has may be busy."""
+    busy = uses.groupBy("key").agg(F.count("*").alias("demand")).where(F.col("demand") > ROWS_PER_SALT)
+    return join_salted(uses, words, "key", "row", how, staged(busy, "busy-words"))
+
+
 @dataclass(frozen=True)
 class _Lexicon:
     """The ``symbols`` of the ``common`` words, which travel to the tasks. It is ``whole`` with all frequent words."""
@@ -50,17 +57,7 @@ class _Lexicon:
     symbols: np.ndarray
     whole: bool
 
-    def texts(self, docs: DataFrame, frequent: DataFrame) -> DataFrame:
-        """``doc_id``, ``text`` and, unless the lexicon is whole, the ``further`` frequent words of each text."""
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        if self.whole:
-            return texts
-        texts = texts.withColumn("row", row_key())
-        found = texts.mapInArrow(self._missing, "row long, key long").join(frequent.hint("shuffle_hash"), "key")
-        found = found.groupBy("row").agg(F.collect_set(F.struct("key", "symbol")).alias("further"))
-        return texts.join(found, "row", "left").drop("row")
-
-    def _missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, keys = _keyed_words(batch["text"])
             missing = self.common.find(keys) < 0
@@ -86,6 +83,17 @@ class _Lexicon:
         return np.roll(symbols, 1), symbols
 
 
+def _texts(docs: DataFrame, lexicon: _Lexicon, frequent: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and, unless the lexicon is whole, the ``further`` frequent words of each text."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    if lexicon.whole:
+        return texts
+    texts = texts.withColumn("row", row_key())
+    found = _join_words(staged(texts.mapInArrow(lexicon.missing, "row long, key long"), "uses"), frequent, "inner")
+    found = found.groupBy("row").agg(F.collect_set(F.struct("key", "symbol")).alias("further"))
+    return texts.join(found, "row", "left").drop("row")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counted = (np.unique_counts(_keyed_words(batch["text"])[1].view(np.int64)) for batch in small_batches(batches))
     return summed_by_key({"key": keys, "n": counts} for keys, counts in counted)
@@ -172,6 +180,7 @@ class _LocalModel:
 class ClassModel:
     """``counts`` has every training word, and ``frequent`` the symbols of those with a class of their own.
 
+    Here the frequent words of a class share one symbol, so the symbols are few however many the words are.
     ``unseen`` is the weight of each ending's one unknown word.
     """
 
@@ -193,13 +202,12 @@ class ClassModel:
         ``score`` is the text's log10 probability, and ``base_score`` that under an add-one unigram model. A null
         or blank text is one end token. Rows with null or repeated ids are scored like any other.
         """
-        partly = self.local.lexicon.texts(docs, self.frequent).mapInArrow(self.local.score, _PARTLY_SCORED)
+        partly = _texts(docs, self.local.lexicon, self.frequent).mapInArrow(self.local.score, _PARTLY_SCORED)
         partly = staged(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-        # Common words were looked up in the tasks, so no word of the training texts is busy in this join.
         unseen = f"{array_of(map(double_literal, self.unseen))}[int(pmod(key, {ENDINGS}))]"
         sums = ["count(n) known", "sum(log10(n + 1)) smoothed", f"sum(log10(coalesce(n, {unseen}))) weights"]
-        rare = partly.selectExpr("row", "explode(rare) AS key").join(self.counts.hint("shuffle_hash"), "key", "left")
+        rare = _join_words(partly.selectExpr("row", "explode(rare) AS key"), self.counts, "left")
         rare = rare.groupBy("row").agg(*map(F.expr, sums))
         scores = partly.drop("rare").join(rare, "row", "left")
         return scores.selectExpr(
@@ -211,14 +219,25 @@ class ClassModel:
         ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _first_classes(bigrams: BigramTable, frequent: DataFrame, classes: int, seed_words: int, sweeps: int) -> np.ndarray:
+def _first_classes(bigrams: BigramTable, frequent: DataFrame, classes: int, seed_words: int, sweeps: int) -> DataFrame:
     """Where the passes start: the classes of the ``seed_words`` busiest words, and for the others their ending's."""
-    endings = frequent.orderBy("symbol").select(F.pmod("key", ENDINGS).cast("short")).toArrow()[0].to_numpy()
-    seeds = frequent.orderBy(F.desc("n"), "symbol").limit(seed_words).toArrow()["symbol"].to_numpy()
-    groups = END + 1 + len(seeds)
-    group_of = np.concatenate([np.arange(END + 1, dtype=np.int16), endings]).astype(np.min_scalar_type(groups))
-    group_of[np.sort(seeds)] = np.arange(END + 1, groups)
-    return exchange(bigrams.between(group_of, groups), classes, sweeps, END)[group_of]
+    spark = frequent.sparkSession
+    seeds = sorted(frequent.orderBy(F.desc("n"), "symbol").limit(seed_words).toArrow()["symbol"].to_pylist())
+    seeded = F.broadcast(small_table(spark, enumerate(seeds, END + 1), "seed long, symbol long"))
+    groups = frequent.join(seeded, "symbol", "left").select("symbol", F.coalesce("seed", F.pmod("key", ENDINGS)))
+    groups = bigrams.assignment(spark.range(END + 1).selectExpr("id AS symbol", "id AS class").union(groups))
+    class_of = exchange(bigrams.between(groups, END + 1 + len(seeds)), classes, sweeps, END)
+    class_of = array_of(f"{own}S" for own in class_of)
+    return staged(groups.selectExpr("block", f"transform(classes, own -> {class_of}[own]) AS classes"), "classes")
+
+
+def _symbols_of(common: DataFrame, frequent: DataFrame) -> tuple[np.ndarray, ...]:
+    """The keys, counts and symbols of the ``common`` words, in the unsigned order of the keys."""
+    common = common.join(frequent.select("key", "symbol").hint("shuffle_hash"), "key", "left")
+    common = common.selectExpr("key", "n", f"int(coalesce(symbol, pmod(key, {ENDINGS})))").toArrow()
+    keys, uses, symbols = (column.to_numpy() for column in common.columns)
+    order = np.argsort(keys := keys.view(np.uint64))
+    return keys[order], uses[order], symbols[order]
 
 
 def fit_class_model(
@@ -226,9 +245,9 @@ def fit_class_model(
 ) -> ClassModel:
     """Count every word and bigram of ``docs``, repeated rows included. An empty table knows no token.
 
-    Word and bigram counts stay in tables. ``seed_words`` only sets where the exchange of all frequent words starts.
-    At most ``common_words`` words are sent along with their counts and symbols, which only spares joins. Beyond
-    that, each frequent word's class is collected.
+    Texts of any length count whole. Word counts, bigram counts and classes stay in tables. ``seed_words`` only sets
+    where the exchange of all frequent words starts. At most ``common_words`` words are collected and sent along with
+    their counts and classes, which only spares joins.
     """
     texts, total = docs.select(whole_text()), F.sum("n").alias("n")
     counts = staged(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(total), "word-counts")
@@ -239,17 +258,22 @@ def fit_class_model(
     # Frequent words are numbered in the unsigned order of their keys.
     frequent = positions(counts.where(F.col("n") >= MIN_FREQUENT_USES), [F.col("key").bitwiseXOR(-(2**63))])
     frequent = staged(frequent.selectExpr("key", "n", f"bigint(position) + {END + 1} AS symbol"), "frequent-words")
-    is_common = F.col("n") >= 2**digits
-    common = counts.where(is_common).join(frequent.where(is_common).drop("n").hint("shuffle_hash"), "key", "left")
-    common = common.selectExpr("key", "n", f"int(coalesce(symbol, pmod(key, {ENDINGS})))").toArrow()
-    keys, uses, symbols = (column.to_numpy() for column in common.columns)
-    order, width = np.argsort(keys.view(np.uint64)), END + 1 + frequent.count()
-    lexicon = _Lexicon(KeySet(keys.view(np.uint64)), symbols[order], END + 1 + (symbols > END).sum() == width)
-
-    words = counts.agg(total).first().n or 0
-    bigrams = count_bigrams(lexicon.texts(docs, frequent), lexicon.bigrams, width, words)
-    class_of = _first_classes(bigrams, frequent, classes, seed_words, sweeps)
-    class_of, pairs = bigrams.exchange(class_of, classes, sweeps, END)
+    common, width = counts.where(F.col("n") >= 2**digits), END + 1 + frequent.count()
+    keys, uses, symbols = _symbols_of(common, frequent)
+    lexicon = _Lexicon(KeySet(keys), symbols, END + 1 + (symbols > END).sum() == width)
+
+    endings = counts.where(F.col("n") < MIN_FREQUENT_USES).groupBy(F.pmod("key", ENDINGS)).agg(total)
+    symbol_uses = frequent.select("symbol", "n").union(endings).union(docs.selectExpr(str(END), "count(*)"))
+    bigrams = count_bigrams(_texts(docs, lexicon, frequent), lexicon.bigrams, width, symbol_uses)
+    assignment = _first_classes(bigrams, frequent, classes, seed_words, sweeps)
+    assignment, pairs = bigrams.exchange(assignment, classes, sweeps)
+
+    listed = bigrams.listed(assignment)
+    of_endings = listed.where(F.col("symbol") <= END).toArrow().sort_by("symbol")["class"].to_numpy()
+    class_of = np.append(of_endings, np.arange(classes))
+    frequent = frequent.join(listed.hint("shuffle_hash"), "symbol")
+    frequent = staged(frequent.selectExpr("key", f"bigint(class) + {END + 1} AS symbol"), "word-classes")
+    lexicon = replace(lexicon, symbols=_symbols_of(common, frequent)[2])
 
     # As in Good-Turing estimates, new words are as likely as those that were seen once.
     unseen = np.bincount(ending, types * (binary_digits == 1), ENDINGS) + 1.0
@@ -260,5 +284,5 @@ def fit_class_model(
     steps = np.log10(np.where(emitted > 0, transitions, 1) / np.maximum(emitted, 1))
 
     ends = int(sizes[class_of[END]])
-    local = _LocalModel(lexicon, uses[order], ends, class_of, steps)
+    local = _LocalModel(lexicon, uses, ends, class_of, steps)
     return ClassModel(counts, frequent, int(sizes.sum()), int(types.sum()) + (ends > 0), unseen, local)

@@ -38,14 +38,18 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner", demands: DataFrame | None = None
+) -> DataFrame:
     """Join ``lookup``, which has one row per ``key`` and says in ``demand`` how many of ``rows`` have it.
 
     The rows of the busiest keys are dealt over salts by their column ``salt_by``, and those keys' entries are
-    repeated for each salt. Only the ``HOT_KEYS`` keys are broadcast, so entries may be of any size.
+    repeated for each salt. Only the ``HOT_KEYS`` keys are broadcast, so entries may be of any size. Where
+    ``lookup`` may lack a busy key, the table ``demands`` gives the ``demand`` instead.
     """
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = lookup.where(F.col("demand") > ROWS_PER_SALT).orderBy(F.desc("demand"), key).limit(HOT_KEYS)
+    demands = lookup if demands is None else demands
+    hot = demands.where(F.col("demand") > ROWS_PER_SALT).orderBy(F.desc("demand"), key).limit(HOT_KEYS)
     hot = F.broadcast(hot.selectExpr(key, f"least(ceil(demand / {ROWS_PER_SALT}), {most}) AS _salts"))
     salts = F.coalesce("_salts", F.lit(1))
     rows = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))

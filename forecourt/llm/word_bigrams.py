@@ -1,10 +1,12 @@
 """The bigram counts of any number of symbols as a table, and exchange passes over it (Uszkoreit and Brants, 2008).
 
-Each bigram is counted under both of its symbols, in the cell ``(2 * symbol + side) * width + neighbour``, where side 0
-is what follows the symbol. A row packs all cells of some symbols, so a pass weighs their moves without a shuffle.
-Only the class-bigram table and the classes themselves, a byte per symbol for up to 256 classes, travel to the tasks.
+Symbols are dealt into blocks, and blocks form pages. An *assignment* is a table with the ``classes`` of each ``block``.
+Each bigram is counted under both of its symbols, and a row of counts packs cells whose neighbours lie in one page.
+A pass joins that page's classes to the row, and sums by block how often each symbol meets each class. Only the
+class-bigram table, whose size is fixed, is ever collected.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,11 +19,20 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.tables import staged
 from forecourt.llm.words import small_batches
-from forecourt.workspace import task_count
+from forecourt.workspace import fresh_path, scratch, store, task_count
 
 CELLS_AT_ONCE = 1 << 21
-SYMBOLS_PER_ROW = 2048
-
+CELLS_PER_ROW = 1 << 19
+BLOCK_SYMBOLS = 2048
+PAGE_BLOCKS = 512
+# A page of classes has at most 2 MB. So many are broadcast, and more are joined by a shuffle.
+BROADCAST_PAGES = 4
+# A task deals its counts to at most so many groups of lanes. More lanes take further shuffles.
+FAN_OUT = 256
+# The cells of up to so many of the busiest symbols are spread over all lanes.
+BUSY_SYMBOLS = 4096
+
+_TICKETS = 1 << 62
 _Pair = tuple[np.ndarray, np.ndarray]
 
 
@@ -54,60 +65,146 @@ def _runs(values: np.ndarray) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(values)])
 
 
-def _count(
-    bigrams_of: Callable[[pa.RecordBatch], _Pair], width: int, blocks: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def flush() -> pa.RecordBatch:
-        cells, counts = np.unique(np.concatenate(waiting), return_counts=True)
-        waiting.clear()
-        block = (cells // (2 * width) % blocks).astype(np.min_scalar_type(blocks))
-        order = np.argsort(block, kind="stable")
-        parts = [order[run] for run in _runs(block[order])]
-        packed = [_pack(cells[part], counts[part]) for part in parts]
-        return pa.record_batch({"block": [int(block[part[0]]) for part in parts], "cells": packed})
+def _split(values: np.ndarray, divisor: int) -> _Pair:
+    """Like ``divmod``, which NumPy does not vectorise."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
 
-    waiting = []
-    for previous, symbols in map(bigrams_of, small_batches(batches)):
-        waiting += [2 * previous * width + symbols, (2 * symbols + 1) * width + previous]
-        if sum(map(len, waiting)) >= CELLS_AT_ONCE:
-            yield flush()
-    if waiting:
-        yield flush()
 
+def _total(parts: Iterable[_Pair]) -> _Pair:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    cells, counts = cells[order], counts[order]
+    firsts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    return cells[firsts], np.add.reduceat(counts, firsts)
 
-def _summed(parts: Iterable[_Pair]) -> _Pair:
-    def total() -> _Pair:
-        cells, counts = map(np.concatenate, zip(*waiting))
-        waiting.clear()
-        order = np.argsort(cells, kind="stable")
-        cells, counts = cells[order], counts[order]
-        firsts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
-        return cells[firsts], np.add.reduceat(counts, firsts)
 
+def _summed(parts: Iterable[_Pair], whole: bool = True) -> Iterator[_Pair]:
+    """The total count of each cell, if there is any. Unless ``whole``, partial totals leave as memory fills."""
     waiting, added = [], 0
     for part in parts:
         waiting.append(part)
         added += len(part[0])
         if added > max(CELLS_AT_ONCE, len(waiting[0][0])):
-            waiting, added = [total()], 0
-    return total()
+            waiting, added = [_total(waiting)], 0
+            if not whole:
+                yield waiting.pop()
+    if waiting:
+        yield _total(waiting) if len(waiting) > 1 else waiting[0]
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Where symbols and their counts lie. A symbol's place is its number in the order of the blocks.
+
+    A cell is made of the neighbour's page, the symbol's place, the side (0 for what follows the symbol) and the
+    neighbour's place in its page. All counts of a cell are summed in one lane.
+    """
 
+    blocks: int
+    block_size: int
+    page_blocks: int
+    lanes_per_page: int
+    busy: np.ndarray
+
+    @property
+    def page_size(self) -> int:
+        return self.page_blocks * self.block_size
+
+    @property
+    def places(self) -> int:
+        return self.blocks * self.block_size
+
+    def place(self, symbols: np.ndarray) -> np.ndarray:
+        within, block = _split(symbols, self.blocks)
+        return block * self.block_size + within
+
+    def cells(self, owners: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
+        pages, within = _split(neighbours, self.page_size)
+        return ((pages * self.places + owners) * 2 + side) * self.page_size + within
+
+    def lanes(self, cells: np.ndarray) -> np.ndarray:
+        """A block keeps to as few lanes per page as it can, except that a busy symbol goes to all."""
+        halves, neighbours = _split(cells, self.page_size)
+        pages, owners = _split(halves >> 1, self.places)
+        share = math.ceil(self.lanes_per_page / self.blocks)
+        spread = np.where(np.isin(owners, self.place(self.busy)), neighbours, _split(neighbours, share)[1])
+        return pages * self.lanes_per_page + _split(owners // self.block_size * share + spread, self.lanes_per_page)[1]
+
+    def dealt(self, cells: np.ndarray, counts: np.ndarray, group_lanes: int) -> pa.RecordBatch:
+        """A packed row for each group of so many lanes."""
+        groups = self.lanes(cells) // group_lanes
+        order = np.argsort(groups.astype(np.min_scalar_type(groups.max())), kind="stable")
+        parts = [order[run] for run in _runs(groups[order])]
+        packed = [_pack(cells[part], counts[part]) for part in parts]
+        return pa.record_batch({"lanes": pa.array([groups[part[0]] for part in parts], pa.int32()), "cells": packed})
+
+    def count(
+        self, bigrams_of: Callable[[pa.RecordBatch], _Pair], group_lanes: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            cells, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return self.dealt(cells, counts, group_lanes)
+
+        waiting = []
+        for pair in map(bigrams_of, small_batches(batches)):
+            previous, following = map(self.place, pair)
+            waiting += [self.cells(previous, 0, following), self.cells(following, 1, previous)]
+            if sum(map(len, waiting)) >= CELLS_AT_ONCE // 2:
+                yield flush()
+        if waiting:
+            yield flush()
 
-def _merge(width: int, blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["cells"]))
-    for _, own in groupby(rows, lambda row: row[0]):
-        cells, counts = _summed(_unpack(packed.as_py()) for _, packed in own)
-        for run in _runs(cells // (2 * width * blocks * SYMBOLS_PER_ROW)):
-            yield pa.record_batch({"cells": [_pack(cells[run], counts[run])]})
+    def deal_on(self, group_lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in _grouped(batches):
+            for cells, counts in _summed((_unpack(packed.as_py()) for _, packed in own), whole=False):
+                yield self.dealt(cells, counts, group_lanes)
 
+    def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lane, own in _grouped(batches):
+            cells, counts = next(_summed(_unpack(packed.as_py()) for _, packed in own))
+            page = lane // self.lanes_per_page
+            cells -= page * self.places * 2 * self.page_size
+            for row in (slice(start, start + CELLS_PER_ROW) for start in range(0, len(cells), CELLS_PER_ROW)):
+                yield pa.record_batch({"page": [page], "lane": [lane], "cells": [_pack(cells[row], counts[row])]})
 
-def _read(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The symbols, sides, neighbours and counts of each row."""
-    for batch in batches:
-        for packed in batch["cells"]:
+    def by_class(self, classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block, the counts of each row in the cells (place in the block, side, neighbour's class).
+
+        Where a symbol is its own neighbour, the class is one past the last.
+        """
+        for page, packed, class_of in (row for batch in batches for row in zip(*batch.columns)):
             cells, counts = _unpack(packed.as_py())
-            halves = cells // width
-            yield halves >> 1, halves & 1, cells - halves * width, counts
+            halves, neighbours = _split(cells, self.page_size)
+            met = class_of.values.to_numpy()[neighbours]
+            met[(halves >> 1) - neighbours == page.as_py() * self.page_size] = classes
+            blocks, halves = _split(halves, 2 * self.block_size)
+            cells, runs = halves * (classes + 1) + met, list(_runs(blocks))
+            packed = [_pack(*_tally(cells[run], counts[run])) for run in runs]
+            yield pa.record_batch({"block": [int(blocks[run.start]) for run in runs], "cells": packed})
+
+
+def _tally(cells: np.ndarray, counts: np.ndarray) -> _Pair:
+    """The total count of each cell, without sorting where the cells lie close together."""
+    if (lowest := cells.min()) + 16 * len(cells) < cells.max():
+        return _total([(cells, counts)])
+    sums = np.bincount(cells - lowest, counts)
+    return (used := np.flatnonzero(sums)) + lowest, sums[used].astype(np.int64)
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """The runs of rows that agree in their first column."""
+    return groupby((row for batch in batches for row in zip(*batch.columns)), lambda row: row[0].as_py())
+
+
+def _whole_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's first row has its classes, and the others have parts of its counts."""
+    for block, own in _grouped(batches):
+        classes = pa.array([next(own)[1]])
+        summed = next(_summed(_unpack(packed.as_py()) for *_, packed in own), None)
+        cells = pa.array([summed and _pack(*summed)], pa.binary())
+        yield pa.record_batch({"block": [block], "classes": classes, "cells": cells})
 
 
 def _gains(pairs: np.ndarray, own: np.ndarray, onward: np.ndarray, inward: np.ndarray, loops: np.ndarray) -> np.ndarray:
@@ -135,80 +232,143 @@ def _gains(pairs: np.ndarray, own: np.ndarray, onward: np.ndarray, inward: np.nd
     return gains
 
 
+def _count_pairs(classes: int, profiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros(classes * classes, np.int64)
+    for own, packed in (row for batch in profiles for row in zip(batch["classes"], batch["cells"]) if row[1].is_valid):
+        cells, counts = _unpack(packed.as_py())
+        halves, met = _split(cells, classes + 1)
+        owners = own.values.to_numpy().astype(np.int64)[halves >> 1]
+        np.add.at(sums, owners * classes + np.where(met < classes, met, owners), counts * (~halves & 1))
+    cells = np.flatnonzero(sums)
+    yield from pa.table({"cell": cells.astype(np.int32), "n": sums[cells]}).to_batches(1 << 16)
+
+
+def _class_pairs(profiles: DataFrame, classes: int) -> np.ndarray:
+    parts = profiles.mapInArrow(partial(_count_pairs, classes), "cell int, n long")
+    pairs = np.zeros((classes, classes))
+    for batch in parts.groupBy("cell").sum("n").toArrow().to_batches():
+        pairs.flat[batch[0].to_numpy()] = batch[1].to_numpy()
+    return pairs
+
+
+def _best_moves(pairs: np.ndarray, profiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``targets`` in which the symbols would be best off. Class 0 is neither left nor joined."""
+    classes, rounding = len(pairs), 1e-14 * entropy_terms(pairs.sum())
+
+    def targets(own: np.ndarray, packed: bytes | None) -> np.ndarray:
+        if packed is None:
+            return own
+        met = np.bincount(*_unpack(packed), 2 * len(own) * (classes + 1)).reshape(len(own), 2, -1)
+        gains = _gains(pairs, own, met[:, 0, :-1], met[:, 1, :-1], met[:, 0, -1])[:, 1:]
+        return np.where((gains.max(axis=1) > rounding) & (own > 0), 1 + gains.argmax(axis=1), own).astype(own.dtype)
+
+    for batch in profiles:
+        best = [targets(own.values.to_numpy(), packed.as_py()) for own, packed in zip(batch["classes"], batch["cells"])]
+        yield batch.select(["block", "classes"]).append_column("targets", pa.array(best, pa.list_(pa.int16())))
+
+
+def _trials(moves: DataFrame, sweep: int) -> Iterator[DataFrame]:
+    """The assignment after all ``moves``, after about half of them, and so on down to a single one."""
+    ticket = f"pmod(xxhash64(block, place, {sweep}), {_TICKETS})"
+    moving = moves.selectExpr("block", "posexplode(zip_with(classes, targets, (a, b) -> a != b)) AS (place, moves)")
+    count, first = moving.where("moves").selectExpr("count(*)", f"min({ticket})").first()
+    for span in [*(_TICKETS >> halvings for halvings in range((count - 1).bit_length())), 0] if count else []:
+        chosen = f"transform(classes, (own, place) -> IF({ticket} - {first} <= {span}, targets[place], own))"
+        yield moves.selectExpr("block", f"{chosen} AS classes")
+
+
 @dataclass(frozen=True)
 class BigramTable:
     """The counts of all bigrams of the symbols below ``width``."""
 
     rows: DataFrame
     width: int
-
-    def between(self, group_of: np.ndarray, groups: int) -> np.ndarray:
-        """The bigram counts between groups of symbols."""
-        width, shared = self.width, self.rows.sparkSession.sparkContext.broadcast(group_of)
-
-        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(groups * groups, np.int64)
-            for symbols, sides, neighbours, counts in _read(width, batches):
-                cells = shared.value[symbols].astype(np.int64) * groups + shared.value[neighbours]
-                np.add.at(sums, cells, counts * (1 - sides))
-            cells = np.flatnonzero(sums)
-            yield from pa.table({"cell": cells.astype(np.int32), "n": sums[cells]}).to_batches(1 << 16)
-
-        summed = self.rows.mapInArrow(on_partition, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-        pairs = np.zeros((groups, groups))
-        for batch in summed.toArrow().to_batches():
-            pairs.flat[batch["cell"].to_numpy()] = batch["n"].to_numpy()
-        shared.destroy()
-        return pairs
-
-    def exchange(self, class_of: np.ndarray, classes: int, sweeps: int, alone: int) -> _Pair:
-        """Improve ``class_of``, and give the bigram counts of its classes. ``alone`` keeps class 0 to itself.
+    layout: _Layout
+    tasks: int
+
+    def assignment(self, classes: DataFrame) -> DataFrame:
+        """The assignment that gives each ``symbol`` its ``class``."""
+        unused = self.rows.sparkSession.range(self.width, self.layout.places).selectExpr("id", "0S")
+        filled = classes.selectExpr("symbol", "smallint(class) AS class").union(unused)
+        in_order = F.sort_array(F.collect_list(F.struct("symbol", "class")))["class"].alias("classes")
+        return staged(filled.groupBy((F.col("symbol") % self.layout.blocks).alias("block")).agg(in_order), "classes")
+
+    def listed(self, assignment: DataFrame) -> DataFrame:
+        """Each ``symbol`` with its ``class``."""
+        places = assignment.selectExpr("block", "posexplode(classes) AS (place, class)")
+        symbols = places.selectExpr(f"bigint(place) * {self.layout.blocks} + block AS symbol", "class")
+        return symbols.where(F.col("symbol") < self.width)
+
+    def between(self, assignment: DataFrame, classes: int) -> np.ndarray:
+        """The bigram counts between the classes."""
+        with scratch(self.rows.sparkSession):
+            return _class_pairs(self._profiles(assignment, classes), classes)
+
+    def exchange(self, assignment: DataFrame, classes: int, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+        """Improve ``assignment``, and give the bigram counts of its classes. Class 0 keeps its members.
 
         In a sweep all symbols move at once. If together they lower the likelihood, half of them wait for the next.
         """
-        class_of = class_of.astype(np.min_scalar_type(classes - 1))
-        pairs = self.between(class_of, classes)
-        for sweep in range(sweeps):
-            symbols, targets = self._moves(class_of, pairs, alone)
-            chosen = np.random.default_rng(sweep).permutation(np.argsort(symbols))
-            while len(chosen):
-                trial = class_of.copy()
-                trial[symbols[chosen]] = targets[chosen]
-                if _likelihood(moved := self.between(trial, classes)) > _likelihood(pairs):
-                    class_of, pairs = trial, moved
-                    break
-                chosen = chosen[: len(chosen) // 2]
+        spark, schema = self.rows.sparkSession, "block long, classes array<short>, targets array<short>"
+        trials, pairs = [assignment], None
+        for sweep in range(sweeps + 1):
+            path = fresh_path(spark, "moves")
+            for trial in trials:
+                with scratch(spark):
+                    profiles = self._profiles(trial, classes)
+                    moved = _class_pairs(profiles, classes)
+                    if pairs is None or _likelihood(moved) > _likelihood(pairs):
+                        assignment, pairs = trial, moved
+                        moves = profiles.mapInArrow(partial(_best_moves, pairs), schema)
+                        trials = _trials(store(moves, path), sweep) if sweep < sweeps else []
+                        break
             else:
                 break
-        return class_of, pairs
-
-    def _moves(self, class_of: np.ndarray, pairs: np.ndarray, alone: int) -> _Pair:
-        """The symbols that would be better off in another class, and the best class for each."""
-        width, shared = self.width, self.rows.sparkSession.sparkContext.broadcast(class_of)
-        classes, rounding = len(pairs), 1e-14 * entropy_terms(pairs.sum())
-
-        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for owners, sides, neighbours, counts in _read(width, batches):
-                opens, looping = np.diff(owners, prepend=-1) > 0, owners == neighbours
-                symbols, places = owners[opens], np.cumsum(opens) - 1
-                loops = np.bincount(places[looping], counts[looping], len(symbols)) / 2
-                cells = (sides * len(symbols) + places) * classes + shared.value[neighbours]
-                by_class = np.bincount(cells, counts * ~looping, 2 * len(symbols) * classes).reshape(2, -1, classes)
-                gains = _gains(pairs, shared.value[symbols], *by_class, loops)[:, 1:]
-                moving = (gains.max(axis=1) > rounding) & (symbols != alone)
-                targets = 1 + gains[moving].argmax(axis=1).astype(np.int32)
-                yield pa.record_batch({"symbol": symbols[moving], "target": targets})
-
-        moves = self.rows.mapInArrow(on_partition, "symbol long, target int").toArrow()
-        shared.destroy()
-        return moves["symbol"].to_numpy(), moves["target"].to_numpy()
+        return assignment, pairs
+
+    def _profiles(self, assignment: DataFrame, classes: int) -> DataFrame:
+        """Every block with its ``classes``, and in ``cells`` its symbols' neighbours counted by side and class."""
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "classes")))["classes"]).alias("classes")
+        pages = assignment.groupBy(F.expr(f"block DIV {self.layout.page_blocks}").alias("page")).agg(in_order)
+        if self.layout.blocks <= BROADCAST_PAGES * self.layout.page_blocks:
+            joined = self.rows.join(F.broadcast(pages), "page")
+        else:
+            lanes = f"sequence(page * {self.layout.lanes_per_page}, (page + 1) * {self.layout.lanes_per_page} - 1)"
+            pages = pages.selectExpr(f"explode({lanes}) AS lane", "classes")
+            joined = self.rows.repartition(self.tasks, "lane").join(pages.hint("merge"), "lane")
+        parts = joined.select("page", "cells", "classes").mapInArrow(
+            partial(self.layout.by_class, classes), "block long, cells binary"
+        )
+        parts = assignment.unionByName(parts, allowMissingColumns=True)
+        parts = parts.repartitionById(min(self.tasks, self.layout.blocks), F.col("block").cast("int"))
+        parts = parts.sortWithinPartitions("block", F.isnull("classes"))
+        return staged(parts.mapInArrow(_whole_profiles, "block long, classes array<short>, cells binary"), "profiles")
 
 
 def count_bigrams(
-    texts: DataFrame, bigrams_of: Callable[[pa.RecordBatch], _Pair], width: int, tokens: int
+    texts: DataFrame, bigrams_of: Callable[[pa.RecordBatch], _Pair], width: int, uses: DataFrame
 ) -> BigramTable:
-    """Count the pairs of symbols that ``bigrams_of`` finds in ``texts``. ``tokens`` only sizes the tasks."""
-    blocks = max(4 * task_count(texts.sparkSession), 2 * tokens // CELLS_AT_ONCE)
-    parts = texts.mapInArrow(partial(_count, bigrams_of, width, blocks), "block long, cells binary")
-    parts = parts.repartition(blocks // 4, "block").sortWithinPartitions("block")
-    return BigramTable(staged(parts.mapInArrow(partial(_merge, width, blocks), "cells binary"), "bigrams"), width)
+    """Count the pairs of symbols that ``bigrams_of`` finds in ``texts``.
+
+    ``uses`` has about the count ``n`` of each ``symbol``, which only sizes and evens out the tasks.
+    """
+    blocks, tokens = math.ceil(width / BLOCK_SYMBOLS), uses.agg(F.sum("n")).first()[0] or 0
+    pages = math.ceil(blocks / PAGE_BLOCKS)
+    lanes_per_page = math.ceil(max(4 * task_count(texts.sparkSession), 2 * tokens // CELLS_AT_ONCE) / pages)
+    lanes = pages * lanes_per_page
+    busy = uses.where(F.col("n") > tokens / lanes / 4).orderBy(F.desc("n"), "symbol").limit(BUSY_SYMBOLS)
+    busy = busy.toArrow()["symbol"].to_numpy()
+    layout = _Layout(blocks, math.ceil(width / blocks), math.ceil(blocks / pages), lanes_per_page, busy)
+
+    def gathered(parts: DataFrame, group_lanes: int) -> DataFrame:
+        tasks = math.ceil(lanes / max(group_lanes, 4))
+        return parts.repartitionById(tasks, "lanes").sortWithinPartitions("lanes")
+
+    schema, group_lanes = "lanes int, cells binary", 1
+    while group_lanes * FAN_OUT < lanes:
+        group_lanes *= FAN_OUT
+    parts = gathered(texts.mapInArrow(partial(layout.count, bigrams_of, group_lanes), schema), group_lanes)
+    while group_lanes := group_lanes // FAN_OUT:
+        parts = gathered(parts.mapInArrow(partial(layout.deal_on, group_lanes), schema), group_lanes)
+    rows = staged(parts.mapInArrow(layout.merge, "page long, lane long, cells binary"), "bigrams")
+    return BigramTable(rows, width, layout, math.ceil(lanes / 4))

@@ -57,7 +57,8 @@ def test_classes_follow_a_grammar_and_probabilities_add_up(documents):
     local = model.local
     weights = np.concatenate([model.unseen, [1], local.common_counts])
     assert local.class_of[END] == 0
-    np.testing.assert_allclose(10 ** local.steps[:, local.class_of] @ weights, 1)
+    symbols = np.append(np.arange(END + 1), local.lexicon.symbols)
+    np.testing.assert_allclose(10 ** local.steps[:, local.class_of[symbols]] @ weights, 1)
 
 
 def test_odd_rows_score_alike_whether_counts_are_joined_or_sent_along(documents):
@@ -97,6 +98,32 @@ def test_passes_over_the_table_end_where_no_single_move_helps(documents):
     assert max(likelihood(found | {word: other}) for word in found for other in (1, 2, 3)) <= likelihood(found) + 1e-6
 
 
+def test_scores_follow_from_plain_counts_and_do_not_depend_on_the_layout(documents, monkeypatch):
+    draw, vocabulary = random.Random(4), [f"w{number}" for number in range(60)]
+    # One word is a third of all, and often follows itself.
+    texts = [draw.choices(vocabulary, [30] + [1] * 59, k=draw.randint(0, 40)) for _ in range(200)]
+    docs = documents(*enumerate(map(" ".join, texts)))
+    plain = fit_class_model(docs, classes=5, seed_words=3, sweeps=1)
+    for name, value in {"BLOCK_SYMBOLS": 16, "PAGE_BLOCKS": 5, "FAN_OUT": 3}.items():
+        monkeypatch.setattr(f"forecourt.llm.word_bigrams.{name}", value)
+    paged = fit_class_model(docs, classes=5, seed_words=3, common_words=0, sweeps=1)
+    class_of = dict(zip(vocabulary, paged.classes_of(vocabulary)))
+    assert list(class_of.values()) == plain.classes_of(vocabulary)
+
+    counts, pairs = Counter(word for words in texts for word in words), np.zeros((5, 5))
+    chains = [[0, *map(class_of.get, words), 0] for words in texts]
+    for chain in chains:
+        np.add.at(pairs, (chain[:-1], chain[1:]), 1)
+    emitted = pairs.sum(axis=1) + np.bincount(paged.local.class_of[: END + 1], minlength=5)
+    transitions = (pairs + 32 * emitted / emitted.sum()) / (pairs.sum(axis=1, keepdims=True) + 32)
+    expected = [
+        np.log10(transitions[chain[:-1], chain[1:]]).sum()
+        + sum(math.log10(counts[word] / emitted[class_of[word]]) for word in words)
+        for words, chain in zip(texts, chains)
+    ]
+    np.testing.assert_allclose(frame(paged.score(docs), "doc_id").score, expected)
+
+
 def test_empty_tables(documents):
     model = fit_class_model(documents())
     scores = frame(model.score(documents((1, "two words"), (2, None))), "doc_id")
