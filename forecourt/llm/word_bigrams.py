@@ -267,14 +267,17 @@ def _best_moves(pairs: np.ndarray, profiles: Iterator[pa.RecordBatch]) -> Iterat
         yield batch.select(["block", "classes"]).append_column("targets", pa.array(best, pa.list_(pa.int16())))
 
 
-def _trials(moves: DataFrame, sweep: int) -> Iterator[DataFrame]:
-    """The assignment after all ``moves``, after about half of them, and so on down to a single one."""
+def _trials(moves: DataFrame, sweep: int, share: float) -> Iterator[tuple[float, DataFrame]]:
+    """Each share and its assignment: about ``share`` of the ``moves``, half of that, and so on down to one move."""
     ticket = f"pmod(xxhash64(block, place, {sweep}), {_TICKETS})"
     moving = moves.selectExpr("block", "posexplode(zip_with(classes, targets, (a, b) -> a != b)) AS (place, moves)")
     count, first = moving.where("moves").selectExpr("count(*)", f"min({ticket})").first()
-    for span in [*(_TICKETS >> halvings for halvings in range((count - 1).bit_length())), 0] if count else []:
+    span = count
+    while span:
+        span = int(share * _TICKETS) if share * count > 1 else 0
         chosen = f"transform(classes, (own, place) -> IF({ticket} - {first} <= {span}, targets[place], own))"
-        yield moves.selectExpr("block", f"{chosen} AS classes")
+        yield share, moves.selectExpr("block", f"{chosen} AS classes")
+        share /= 2
 
 
 @dataclass(frozen=True)
@@ -307,20 +310,20 @@ class BigramTable:
     def exchange(self, assignment: DataFrame, classes: int, sweeps: int) -> tuple[DataFrame, np.ndarray]:
         """Improve ``assignment``, and give the bigram counts of its classes. Class 0 keeps its members.
 
-        In a sweep all symbols move at once. If together they lower the likelihood, half of them wait for the next.
+        In a sweep the symbols move at once. If together they lower the likelihood, half as many move from then on.
         """
         spark, schema = self.rows.sparkSession, "block long, classes array<short>, targets array<short>"
-        trials, pairs = [assignment], None
+        trials, pairs = [(1.0, assignment)], None
         for sweep in range(sweeps + 1):
             path = fresh_path(spark, "moves")
-            for trial in trials:
+            for share, trial in trials:
                 with scratch(spark):
                     profiles = self._profiles(trial, classes)
                     moved = _class_pairs(profiles, classes)
                     if pairs is None or _likelihood(moved) > _likelihood(pairs):
                         assignment, pairs = trial, moved
                         moves = profiles.mapInArrow(partial(_best_moves, pairs), schema)
-                        trials = _trials(store(moves, path), sweep) if sweep < sweeps else []
+                        trials = _trials(store(moves, path), sweep, share) if sweep < sweeps else []
                         break
             else:
                 break
