@@ -2,29 +2,42 @@
 
 Terms are runs of a few words, without case and punctuation; in scripts without spaces each character is a word. Items
 are indexed in segments, and passages are two segments long and overlap by half, so a copied segment always lies
-within one passage. The index travels to the documents, so with a benchmark of ordinary size nothing is shuffled.
+within one passage.
+
+The index travels to the documents, which are scanned once and never shuffled. That of a small benchmark is sent along
+with the tasks. A larger one is indexed in parts, by tasks, and stored in the shared folder; a scanning task hashes its
+words once and streams the stored parts past them, one in memory at a time.
 """
 
 import logging
 import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from forecourt.llm.bm25 import Bm25Index
-from forecourt.llm.tables import row_key, staged, whole_text
-from forecourt.llm.words import KeySet, Words, in_slices, offsets_of, run_hashes
+from forecourt.llm.tables import releasing_shuffles, whole_text
+from forecourt.llm.words import KeySet, Words, in_groups, in_slices, offsets_of, run_hashes
 from forecourt.operators.ranks import running_sums
-from forecourt.operators.reshape import union_all
+from forecourt.workspace import materialize_parts
 
 log = logging.getLogger(__name__)
 
+# A task reads the stored parts once for so many words of its documents, where a text counts as so many more.
+WAITING_WORDS = 1 << 24
+WORDS_PER_TEXT = 16
+STORED_ROW_BYTES = 1 << 18
+LOGGED_IDS = 10
+
+_STORED = "part long, start long, data binary, too_short array<long>"
 _MEASURES = ("bm25", "question_overlap", "answer_overlap")
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), *((name, pa.float64()) for name in _MEASURES)]))
 
@@ -39,7 +52,8 @@ class LeakRules:
     A part of an item is a leak too, however long the item: a segment that scores ``sure_bm25``, or any
     ``sure_words`` consecutive words.
 
-    One index covers ``index_bytes`` of items, plus one item at most. Larger benchmarks get several.
+    One index covers ``index_bytes`` of items, plus one item at most. Larger benchmarks get several, and need a shared
+    folder that Arrow can open: a mounted one, HDFS, S3, GCS or Azure.
     """
 
     term_words: int = 3
@@ -54,20 +68,30 @@ class LeakRules:
     min_item_words: int = 3
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.normalised(texts).with_unspaced_letters_apart()
+class _Hashed(NamedTuple):
+    """The ``hashes`` of the words of some texts. Text ``t`` begins at word ``firsts[t]``."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+
+    def load(self) -> int:
+        return len(self.hashes) + WORDS_PER_TEXT * len(self.firsts)
+
+
+def _hashed(texts: pa.Array) -> _Hashed:
+    words = Words.normalised(texts).with_unspaced_letters_apart()
+    return _Hashed(words.hashes(), words.firsts)
 
 
 class _ItemIndex:
     def __init__(self, rules: LeakRules, items: pa.Table) -> None:
         self.rules, self.ids = rules, items["item_id"].to_pylist()
-        fields = (_words(items[name].combine_chunks()) for name in ("question", "answer"))
-        self.fields = [(words.hashes(), words.firsts) for words in fields]
-        segments, self.item_of, self.term_lengths, too_short = [], [], {rules.term_words}, []
+        self.fields = [_hashed(items[name].combine_chunks()) for name in ("question", "answer")]
+        segments, self.item_of, self.term_lengths, self.too_short = [], [], {rules.term_words}, []
         for item in range(len(items)):
             fields = [words for words in self._words_of(item) if len(words)]
             if sum(map(len, fields)) < max(rules.min_item_words, 1):
-                too_short.append(self.ids[item])
+                self.too_short.append(self.ids[item])
                 continue
             if not len(terms := np.concatenate([run_hashes(words, rules.term_words) for words in fields])):
                 terms = np.concatenate([run_hashes(words, len(words)) for words in fields])
@@ -75,8 +99,6 @@ class _ItemIndex:
             count = math.ceil(len(terms) / rules.segment_terms)
             segments += np.array_split(terms, count)
             self.item_of += [item] * count
-        if too_short:
-            log.warning("%d items are too short to be looked for, such as %s", len(too_short), too_short[:10])
         self.bm25 = Bm25Index(segments) if segments else None
         if segments:
             runs = [run_hashes(np.concatenate(self._words_of(item)), rules.sure_words) for item in range(len(items))]
@@ -84,38 +106,34 @@ class _ItemIndex:
             self.runs, self.holders = KeySet(hashes), holders[np.argsort(hashes)].astype(np.int32)
             self.first_holder = offsets_of(np.unique(hashes, return_counts=True)[1]).astype(np.int32)
 
-    def column(self) -> Column:
-        def on_batch(texts: pa.Array) -> pa.Array:
-            return pa.array([found for rows in in_slices(texts) for found in self._leaks(texts[rows])], _LEAKS)
-
-        return F.arrow_udf(on_batch, from_arrow_type(_LEAKS))(whole_text())
-
     def _words_of(self, item: int) -> list[np.ndarray]:
         return [hashes[firsts[item] : firsts[item + 1]] for hashes, firsts in self.fields]
 
-    def _leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        words = _words(texts)
-        hashes, best = words.hashes(), [{} for _ in range(len(texts))]
+    def leaks(self, words: _Hashed) -> Iterator[tuple[int, tuple]]:
+        """The number of a text and the measures of its closest match, for each item that a text holds."""
+        if not self.bm25:
+            return
+        hashes, best = words.hashes, {}
 
         def judge(text: int, start: int, item: int, score: float, sure: bool) -> None:
             margin = sum(map(len, self._words_of(item)))
             end = min(start + 2 * self.rules.segment_terms + margin, words.firsts[text + 1])
             if overlaps := self._verify(item, hashes[max(start - margin, words.firsts[text]) : end], sure):
-                best[text][item] = max(best[text].get(item, ()), (sum(overlaps), score, *overlaps))
+                best[text, item] = max(best.get((text, item), ()), (sum(overlaps), score, *overlaps))
 
-        for text, start, terms in self._passages(words, hashes):
+        for text, start, terms in self._passages(words):
             for segment, score in self.bm25.search(terms, self.rules.min_bm25):
                 judge(text, start, self.item_of[segment], score, score >= self.rules.sure_bm25)
-        for text, start, item in self._long_runs(words, hashes):
-            if item not in best[text]:
+        for text, start, item in self._long_runs(words):
+            if (text, item) not in best:
                 passage = hashes[start : min(start + 2 * self.rules.segment_terms, words.firsts[text + 1])]
                 judge(text, start, item, self._best_score(item, passage), True)
-        return [[(self.ids[item], *measures[1:]) for item, measures in found.items()] for found in best]
+        yield from ((text, (self.ids[item], *measures[1:])) for (text, item), measures in best.items())
 
-    def _passages(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+    def _passages(self, words: _Hashed) -> Iterator[tuple[int, int, list[int]]]:
         """Text, first word and indexed terms of each passage that has a WAND pivot, tested for all at once."""
         stride, vocabulary = self.rules.segment_terms, len(self.bm25.term_max)
-        found = (self._indexed_terms(words, hashes, length) for length in self.term_lengths)
+        found = (self._indexed_terms(words, length) for length in self.term_lengths)
         terms, places, firsts = map(np.concatenate, zip(*found))
 
         later = places - (places - firsts) % stride
@@ -126,17 +144,17 @@ class _ItemIndex:
         for start, opener, size in zip(starts[promising], openers[promising], sizes[promising]):
             yield np.searchsorted(words.firsts, start, "right") - 1, start, terms[opener : opener + size].tolist()
 
-    def _indexed_terms(self, words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    def _indexed_terms(self, words: _Hashed, length: int) -> tuple[np.ndarray, ...]:
         """Each run of ``length`` words that the index has, with its first word and that of its text."""
-        terms = self.bm25.terms.find(run_hashes(hashes, length))
+        terms = self.bm25.terms.find(run_hashes(words.hashes, length))
         places = np.flatnonzero(terms >= 0)
         texts = np.searchsorted(words.firsts, places, "right") - 1
         whole = places + length <= words.firsts[texts + 1]
         return terms[places[whole]], places[whole], words.firsts[texts[whole]]
 
-    def _long_runs(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _long_runs(self, words: _Hashed) -> Iterator[tuple[int, int, int]]:
         """Text, first word and item of each shared run of ``sure_words``. BM25 may miss one that spans two segments."""
-        runs = self.runs.find(run_hashes(hashes, self.rules.sure_words))
+        runs = self.runs.find(run_hashes(words.hashes, self.rules.sure_words))
         starts = np.flatnonzero(runs >= 0)
         texts = np.searchsorted(words.firsts, starts, "right") - 1
         whole = starts + self.rules.sure_words <= words.firsts[texts + 1]
@@ -168,32 +186,80 @@ def flag_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     Each row is judged on its own, by its whole text. Null texts, questions and answers are empty; equal items count
     once. Without items no row has a leak, and an empty table gives no rows.
     """
-    indexes = (_ItemIndex(rules, part) for part in _in_parts(items, rules.index_bytes))
-    searches = (index.column() for index in indexes if index.bm25)
-    leaks = next(searches, F.array().cast(from_arrow_type(_LEAKS)))
-
-    # Each further index takes a pass of its own, and only its finds are joined back.
-    key, more = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "more"))
-    if finds := [staged(docs.select(row_key().alias(key), F.explode(own).alias(more)), "leaks") for own in searches]:
-        finds = union_all(finds).groupBy(key).agg(F.collect_set(more).alias(more))
-        docs = docs.withColumn(key, row_key()).join(finds, key, "left")
-        leaks = F.concat(leaks, F.coalesce(more, F.array()))
-    return docs.withColumn("leaks", F.sort_array(leaks)).drop(key, more)
+    items = items.select(F.col("item_id").cast("long"), whole_text("question"), whole_text("answer"))
+    items = items.selectExpr("*", "bigint(octet_length(question)) + octet_length(answer) + 64 AS size")
+    fits_one_index = (items.agg(F.sum("size")).first()[0] or 0) <= rules.index_bytes
+    leaks = _search_sent(items, rules) if fits_one_index else _search_stored(_store_parts(items, rules))
+    return docs.withColumn("leaks", F.sort_array(leaks))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows of ``docs`` that hold none of ``items``, unchanged."""
-    flagged = flag_leaks(docs.select(F.struct("*").alias("row"), "doc_id", "text"), items, rules)
+    flagged = flag_leaks(docs.select(F.struct("*").alias("row"), "text"), items, rules)
     return flagged.where(F.size("leaks") == 0).select("row.*")
 
 
-def _in_parts(items: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    items = items.select(F.col("item_id").cast("long"), whole_text("question"), whole_text("answer"))
-    items = items.selectExpr("*", "bigint(octet_length(question)) + octet_length(answer) + 64 AS size")
-    total = items.agg(F.sum("size")).first()[0] or 0
-    if total <= index_bytes:
-        yield items.toArrow().group_by(items.columns, use_threads=False).aggregate([])
-        return
-    items = staged(running_sums(items.distinct(), ["item_id", "question", "answer"], ["size"]), "items")
-    for part in range(math.ceil(total / index_bytes)):
-        yield items.where(f"size_before DIV {index_bytes} = {part}").toArrow()
+def _report_too_short(count: int, ids: list[int]) -> None:
+    if count:
+        log.warning("%d items are too short to be looked for, such as %s", count, ids[:LOGGED_IDS])
+
+
+def _search_sent(items: DataFrame, rules: LeakRules) -> Column:
+    index = _ItemIndex(rules, items.toArrow().group_by(items.columns, use_threads=False).aggregate([]))
+    _report_too_short(len(index.too_short), index.too_short)
+
+    def on_batch(texts: pa.Array) -> pa.Array:
+        found = [[] for _ in range(len(texts))]
+        for rows in in_slices(texts):
+            for text, leak in index.leaks(_hashed(texts[rows])):
+                found[rows.start + text].append(leak)
+        return pa.array(found, _LEAKS)
+
+    kind = from_arrow_type(_LEAKS)
+    return F.arrow_udf(on_batch, kind)(whole_text()) if index.bm25 else F.array().cast(kind)
+
+
+def _store_parts(items: DataFrame, rules: LeakRules) -> list[str]:
+    """Index each part of the items in a task, and return the folders in which the indexes are stored."""
+
+    def indexed(own: pa.Table) -> pa.Table:
+        index, part = _ItemIndex(rules, own.sort_by("size_before")), own["part"][0].as_py()
+        data = cloudpickle.dumps(index)
+        starts = range(0, len(data), STORED_ROW_BYTES)
+        too_short = pa.array([[] if start else index.too_short for start in starts], pa.list_(pa.int64()))
+        pieces = [data[start : start + STORED_ROW_BYTES] for start in starts]
+        return pa.table({"part": [part] * len(starts), "start": starts, "data": pieces, "too_short": too_short})
+
+    with releasing_shuffles(items.sparkSession):
+        items = running_sums(items.distinct(), ["item_id", "question", "answer"], ["size"])
+        parts = items.withColumn("part", F.expr(f"size_before DIV {rules.index_bytes}")).groupBy("part")
+        stored = materialize_parts(parts.applyInArrow(indexed, _STORED), "part", "item-indexes")
+    too_short = stored.select(F.explode("too_short").alias("item_id"))
+    _report_too_short(too_short.count(), [row.item_id for row in too_short.orderBy("item_id").head(LOGGED_IDS)])
+    return sorted({file.rpartition("/")[0] for file in stored.inputFiles()})
+
+
+def _stored_index(folder: str) -> _ItemIndex:
+    # Arrow and Hadoop have different names for the scheme of S3.
+    location = folder.replace("s3a://", "s3://", 1)
+    pieces = pq.read_table(location, columns=["start", "data"], partitioning=None, use_threads=False)
+    order = np.argsort(pieces["start"].to_numpy()).tolist()
+    return cloudpickle.loads(b"".join(pieces["data"][piece].as_buffer() for piece in order))
+
+
+def _search_stored(folders: list[str]) -> Column:
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashed = (_hashed(texts[rows]) for texts in batches for rows in in_slices(texts))
+        for waiting in in_groups(hashed, _Hashed.load, WAITING_WORDS):
+            found = [[[] for _ in words.firsts[1:]] for words in waiting]
+            for folder in folders:
+                _add_leaks(_stored_index(folder), waiting, found)
+            yield from (pa.array(own, _LEAKS) for own in found)
+
+    return F.arrow_udf(on_batches, from_arrow_type(_LEAKS))(whole_text())
+
+
+def _add_leaks(index: _ItemIndex, waiting: list[_Hashed], found: list[list[list[tuple]]]) -> None:
+    for words, own in zip(waiting, found):
+        for text, leak in index.leaks(words):
+            own[text].append(leak)

@@ -12,12 +12,11 @@ is a single path in each shard.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
 from string import ascii_lowercase, ascii_uppercase
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +25,9 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.tables import staged, whole_text
 from forecourt.llm.transducers import Paths, Transducer, number_symbols, union
-from forecourt.llm.words import Words, bytes_of, offsets_of, small_batches
+from forecourt.llm.words import Words, bytes_of, in_groups, offsets_of, small_batches
 from forecourt.operators.ranks import positions, running_sums
 
-T = TypeVar("T")
-
 # A phrase never spans one of the first, and its words lie between the second.
 PHRASE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORD_BREAKS = b" \t"
@@ -142,7 +139,7 @@ def _narrowed(pieces: DataFrame, fences: DataFrame, outer: int, inner: int, shar
         start, source = (part.as_py() for part in key)
         first = next(batches)
         own = [(fence["number"], fence["path"]) for fence in first["fences"][0].as_py() or []]
-        for parts in _in_groups(_paths_in(chain([first], batches)), len, shard_bytes * PATHS_PER_BYTE):
+        for parts in in_groups(_paths_in(chain([first], batches)), len, shard_bytes * PATHS_PER_BYTE):
             yield _cut(union(parts), start, own, source)
 
     bundled = pieces.withColumn("source", F.pmod(F.xxhash64("source", "range"), F.lit(outer)))
@@ -150,17 +147,6 @@ def _narrowed(pieces: DataFrame, fences: DataFrame, outer: int, inner: int, shar
     return staged(bundles.applyInArrow(unite_and_cut, _PIECES), "united")
 
 
-def _in_groups(items: Iterable[T], size: Callable[[T], int], limit: float) -> Iterator[list[T]]:
-    group, total = [], 0
-    for item in items:
-        group.append(item)
-        if (total := total + size(item)) >= limit:
-            yield group
-            group, total = [], 0
-    if group:
-        yield group
-
-
 def _paths_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Paths]:
     return (Transducer.from_bytes(data.as_py()).paths() for batch in batches for data in batch["transducer"])
 
@@ -168,7 +154,7 @@ def _paths_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Paths]:
 def _shard_pieces(
     max_words: int, shard_bytes: int, fences: list[tuple[int, list[str]]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for shard in _in_groups(small_batches(batches, max(shard_bytes // 8, 1)), lambda own: own.nbytes, shard_bytes):
+    for shard in in_groups(small_batches(batches, max(shard_bytes // 8, 1)), lambda own: own.nbytes, shard_bytes):
         roots, texts, partitions = pa.concat_batches(shard).columns
         yield _cut(_windows(roots, texts, max_words).summed().prefixes(), 0, fences, partitions[0].as_py())
 

@@ -1,13 +1,15 @@
 """Splitting and hashing the words of an Arrow batch of texts, without a Python object per word."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+T = TypeVar("T")
+
 BYTES_AT_ONCE = 1 << 20
 BYTES_PER_FLUSH = 16 << 20
 
@@ -31,6 +33,18 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BYTES_AT_ONCE)
     return (batch[rows] for batch in batches for rows in in_slices(batch["text"], limit))
 
 
+def in_groups(items: Iterable[T], size: Callable[[T], int], limit: float) -> Iterator[list[T]]:
+    """Consecutive ``items`` in groups, each of which ends as soon as its sizes reach ``limit``."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        if (total := total + size(item)) >= limit:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 

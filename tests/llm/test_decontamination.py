@@ -8,12 +8,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from forecourt.llm import jobs
+from forecourt.llm import decontamination, jobs
 from forecourt.llm.bm25 import Bm25Index
 from forecourt.llm.decontamination import LeakRules, drop_contaminated, flag_leaks
 from forecourt.llm.words import mix
+from forecourt.workspace import session_setting
 from tests.llm.corpus import ODD_DOCUMENTS, prose, text
-from tests.support import frame, load, tuples
+from tests.support import frame, load, plan_of, tuples
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -104,6 +105,22 @@ def test_every_index_of_a_large_benchmark_is_searched(documents, table):
     assert tuples(drop_contaminated(docs, items, one_item_each)) == tuples(documents(*ODD_DOCUMENTS))
 
 
+def test_a_large_benchmark_stays_off_the_driver_and_costs_one_scan(spark, table, tmp_path, monkeypatch, caplog):
+    items = table(ITEMS, *((number, text(number, 40), None) for number in range(12)), (12, "Why", "no"))
+    rows = [(number, f"{text(100 + number, 30)} {text(number % 20, 40)}") for number in range(60)]
+    table("doc_id long, text string", *rows).coalesce(1).write.parquet(folder := str(tmp_path / "docs"))
+    monkeypatch.setattr(decontamination, "WAITING_WORDS", 1500)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(items), "toArrow", None)
+        flagged = flag_leaks(spark.read.parquet(folder), items, LeakRules(index_bytes=300))
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(flagged)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        found = dict(flagged.select("doc_id", "leaks.item_id").collect())
+    assert found == {number: [number % 20] * (number % 20 < 12) for number in range(60)}
+    assert "1 items are too short to be looked for, such as [12]" in caplog.text
+
+
 def test_short_and_unspaced_items_are_found_and_shorter_ones_are_reported(documents, table, caplog):
     chinese, thai = "热力学第二定律的内容是什么", "เอนโทรปีคืออะไร"
     items = [(1, "Define entropy", "thermal disorder"), (2, f"{chinese}？", "熵增"), (3, thai, None), (4, "Why", "no")]
