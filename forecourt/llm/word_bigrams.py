@@ -177,7 +177,7 @@ class _Layout:
         for page, packed, class_of in (row for batch in batches for row in zip(*batch.columns)):
             cells, counts = _unpack(packed.as_py())
             halves, neighbours = _split(cells, self.page_size)
-            met = class_of.values.to_numpy()[neighbours]
+            met = np.frombuffer(class_of.as_buffer(), ">i2").astype(np.int16).take(neighbours)
             met[(halves >> 1) - neighbours == page.as_py() * self.page_size] = classes
             blocks, halves = _split(halves, 2 * self.block_size)
             cells, runs = halves * (classes + 1) + met, list(_runs(blocks))
@@ -331,8 +331,11 @@ class BigramTable:
 
     def _profiles(self, assignment: DataFrame, classes: int) -> DataFrame:
         """Every block with its ``classes``, and in ``cells`` its symbols' neighbours counted by side and class."""
-        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "classes")))["classes"]).alias("classes")
-        pages = assignment.groupBy(F.expr(f"block DIV {self.layout.page_blocks}").alias("page")).agg(in_order)
+        # A page goes along with every row. As bytes it is copied at once, where an array is converted class by class.
+        digits = "array_join(transform(classes, own -> lpad(hex(own), 4, '0')), '') AS digits"
+        in_order = F.expr("unhex(array_join(sort_array(collect_list(struct(block, digits))).digits, '')) AS classes")
+        pages = assignment.selectExpr(f"block DIV {self.layout.page_blocks} AS page", "block", digits)
+        pages = pages.groupBy("page").agg(in_order)
         if self.layout.blocks <= BROADCAST_PAGES * self.layout.page_blocks:
             joined = self.rows.join(F.broadcast(pages), "page")
         else:
