@@ -42,7 +42,8 @@ def fringed_ends(docs: DataFrame, cuts: DataFrame, words: int) -> DataFrame:
     """For each ``row`` of ``cuts``, both ``ends`` of all its spans, each with a ``fringe`` of so many ``words``.
 
     ``cuts`` lists the spans that are ``removed``, with the clusters that are their ``opener`` and ``closer``, and
-    the spans of the clusters that ``stay``. A cluster's fringes are read once, however many cuts end in it.
+    the spans of the clusters that ``stay``. A cluster's fringes are read once, however many cuts end in it. A row is
+    ``banded`` if any of its cuts is.
     """
     ends = cuts.selectExpr("row", "inline(removed)")
     ends = ends.selectExpr("row", "start", "end", "stack(2, opener, true, closer, false) AS (cluster, opens)")
@@ -60,8 +61,8 @@ def fringed_ends(docs: DataFrame, cuts: DataFrame, words: int) -> DataFrame:
 
     ends = join_salted(ends, staged(fringes, "fringes"), "cluster", "row")
     ends = ends.selectExpr("row", "struct(start, end, opens, IF(opens, before, after) AS fringe) AS one_end")
-    every_row = ends.unionByName(cuts.select("row"), allowMissingColumns=True)
-    return every_row.groupBy("row").agg(F.collect_list("one_end").alias("ends"))
+    every_row = ends.unionByName(cuts.select("row", "banded"), allowMissingColumns=True)
+    return every_row.groupBy("row").agg(F.collect_list("one_end").alias("ends"), F.bool_or("banded").alias("banded"))
 
 
 def _end_of_agreement(text: str, place: int, fringe: str) -> int:

@@ -129,6 +129,7 @@ def remove_repeated_passages(
         "size(removed) AS n_removed",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
         "array_join(transform(removed, span -> concat(span.start, ':', span.end)), ',') AS removed_spans",
+        "found_by",
         "text",
     )
 

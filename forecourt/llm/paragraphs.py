@@ -155,8 +155,11 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     """Every row of ``docs``, with the repeats cut out of ``text`` and listed in ``removed``.
 
     ``removed`` holds disjoint spans of the original text, and ``shares_passage`` is also true where a passage
-    stayed. Null and short texts are unchanged. Rows of one id count as one document, and repeats within a
-    document stay. Null ids come after all others. Texts of any length are read whole; an empty table gives no rows.
+    stayed. ``found_by`` is ``bands`` if a whole paragraph was cut, ``excerpts`` if all cuts come from the sliding
+    windows, and null without a cut.
+
+    Null and short texts are unchanged. Rows of one id count as one document, and repeats within a document stay.
+    Null ids come after all others. Texts of any length are read whole; an empty table gives no rows.
     """
     spark = docs.sparkSession
 
@@ -164,17 +167,18 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
         cuts = distil(spark, lambda: _cuts(shared_passages(docs, rules)), "cuts")
         return fringed_ends(docs, cuts, rules.sure_words - rules.min_words)
 
-    key, ends = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "ends"))
+    key, ends, banded = (f"_{name}_{uuid.uuid4().hex}" for name in ("key", "ends", "banded"))
     with releasing_shuffles(spark):
-        shared = distil(spark, ends_of_cuts, "ends").toDF(key, ends)
+        shared = distil(spark, ends_of_cuts, "ends").toDF(key, ends, banded)
     return (
         docs.drop("removed")
         .withColumn(key, row_key())
         .join(shared.hint("shuffle_hash"), key, "left")
         .withColumn("removed", grown_spans(F.col(ends)))
         .withColumn("shares_passage", F.col(ends).isNotNull())
+        .withColumn("found_by", F.when(F.col(banded), "bands").when(F.size(ends) > 0, "excerpts"))
         .withColumn("text", F.expr(replace_spans("make_valid_utf8(text)", "removed", "''")))
-        .drop(key, ends)
+        .drop(key, ends, banded)
     )
 
 
@@ -193,17 +197,18 @@ def _cuts(passages: DataFrame) -> DataFrame:
         reached=reach("cuts"),
         openers="filter(transform(cuts, (cut, n) -> n), n -> n = 0 OR cuts[n].start > reached[n])",
     )
-    return passages.groupBy("row", "source").agg(cuts, stay).selectExpr("row", f"{merged} AS removed", "stay")
+    grouped = passages.groupBy("row", "source").agg(cuts, stay, F.expr("bool_or(banded AND NOT kept) AS banded"))
+    return grouped.selectExpr("row", f"{merged} AS removed", "stay", "banded")
 
 
 def shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Each occurrence of a shared passage: ``doc_id``, ``row``, ``start``, ``end`` and ``cluster``.
 
-    ``source`` is the id of the document in which the cluster is ``kept``.
+    ``source`` is the id of the document in which the cluster is ``kept``. Paragraphs are ``banded``, excerpts are not.
     """
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
     passages = docs.select(ids, row_key().alias("row"), whole_text()).mapInArrow(rules.passages, _PASSAGES)
-    passages = staged(passages, "passages")
+    passages = staged(passages.withColumn("banded", F.isnotnull("bands")), "passages")
     linked = _similar_paragraphs(passages.where("bands IS NOT NULL"), rules)
 
     extent = [F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("demand")]
@@ -218,7 +223,7 @@ def shared_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Da
     found = join_salted(passages.drop("bands", "paragraph"), members, "node", "row")
     return found.selectExpr(
         *(f"nullif(doc_id, {_LAST_ID}) AS doc_id", "row", "start", "end"),
-        *("root AS cluster", "first AS source", "doc_id = first AS kept"),
+        *("root AS cluster", "first AS source", "doc_id = first AS kept", "banded"),
     )
 
 

@@ -136,3 +136,17 @@ def test_default_bands_catch_pairs_right_at_the_similarity(record_property):
     recall = sum(not set(one).isdisjoint(other) for one, other in zip(bands[::2], bands[1::2], strict=True)) / 4_000
     record_property("recall", recall)
     assert recall >= 0.99
+
+
+def test_each_cut_document_names_how_it_was_found(documents):
+    line, pasted = text(1, 30), text(2, 70)
+    rows = [
+        (1, f"{line}\n{text(3, 200)} {pasted} {text(4, 200)}"),
+        (2, f"{text(5, 40)}\n{line}"),
+        (3, f"{text(6, 200)} {pasted} {text(7, 200)}"),
+        (4, f"{line}\n{text(8, 200)} {pasted}"),
+        (5, text(9, 100)),
+        (6, None),
+    ]
+    found = dict(remove_repeats(documents(*rows)).select("doc_id", "found_by").collect())
+    assert found == {1: None, 2: "bands", 3: "excerpts", 4: "bands", 5: None, 6: None}
