@@ -23,6 +23,8 @@ from forecourt.workspace import fresh_path, scratch, store, task_count
 
 CELLS_AT_ONCE = 1 << 21
 CELLS_PER_ROW = 1 << 19
+# Long chains of arithmetic take so many cells at a time, which stay in the processor's cache.
+CELLS_IN_CACHE = 1 << 13
 BLOCK_SYMBOLS = 2048
 PAGE_BLOCKS = 512
 # A page of classes has at most 2 MB. So many are broadcast, and more are joined by a shuffle.
@@ -49,15 +51,23 @@ def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
 
 
 def _pack(cells: np.ndarray, counts: np.ndarray) -> bytes:
-    """Ascending cells as steps, laid out by byte place, which leaves mostly runs of zeros to compress."""
-    planes = np.concatenate([np.diff(cells, prepend=0), counts], dtype="<i8").view(np.uint8).reshape(-1, 8).T
-    return planes.size.to_bytes(8) + pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+    """Ascending cells as steps, and their counts, laid out by byte place. Places that are zero in all are left out."""
+    steps = cells.astype("<i8")
+    steps[1:] -= cells[:-1]
+    numbers = steps, np.ascontiguousarray(counts, "<i8")
+    widths = [(int(own.max()).bit_length() + 7) // 8 for own in numbers]
+    planes = [own.view(np.uint8)[place::8] for own, width in zip(numbers, widths) for place in range(width)]
+    return len(cells).to_bytes(6) + bytes(widths) + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> _Pair:
-    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True), np.uint8)
-    steps, counts = np.stack(planes.reshape(8, -1), axis=1).view("<i8").reshape(2, -1)
-    return np.cumsum(steps), counts
+    size, widths = int.from_bytes(packed[:6]), packed[6:8]
+    planes = iter(np.frombuffer(pa.decompress(packed[8:], size * sum(widths), "zstd"), np.uint8).reshape(-1, size))
+    steps, counts = np.zeros(size, "<i8"), np.zeros(size, "<i8")
+    for own, width in zip((steps, counts), widths):
+        for place in range(width):
+            own.view(np.uint8)[place::8] = next(planes)
+    return np.cumsum(steps, out=steps), counts
 
 
 def _runs(values: np.ndarray) -> Iterator[slice]:
@@ -125,11 +135,16 @@ class _Layout:
 
     def lanes(self, cells: np.ndarray) -> np.ndarray:
         """A block keeps to as few lanes per page as it can, except that a busy symbol goes to all."""
+        parts = (cells[start : start + CELLS_IN_CACHE] for start in range(0, len(cells), CELLS_IN_CACHE))
+        return np.concatenate([self._lanes_of(part) for part in parts])
+
+    def _lanes_of(self, cells: np.ndarray) -> np.ndarray:
         halves, neighbours = _split(cells, self.page_size)
         pages, owners = _split(halves >> 1, self.places)
         share = math.ceil(self.lanes_per_page / self.blocks)
         spread = np.where(np.isin(owners, self.place(self.busy)), neighbours, _split(neighbours, share)[1])
-        return pages * self.lanes_per_page + _split(owners // self.block_size * share + spread, self.lanes_per_page)[1]
+        within = _split(owners // self.block_size * share + spread, self.lanes_per_page)[1]
+        return (pages * self.lanes_per_page + within).astype(np.int32)
 
     def dealt(self, cells: np.ndarray, counts: np.ndarray, group_lanes: int) -> pa.RecordBatch:
         """A packed row for each group of so many lanes."""
@@ -174,15 +189,21 @@ class _Layout:
 
         Where a symbol is its own neighbour, the class is one past the last.
         """
+        span = 2 * self.block_size * self.page_size
         for page, packed, class_of in (row for batch in batches for row in zip(*batch.columns)):
-            cells, counts = _unpack(packed.as_py())
-            halves, neighbours = _split(cells, self.page_size)
-            met = np.frombuffer(class_of.as_buffer(), ">i2").astype(np.int16).take(neighbours)
-            met[(halves >> 1) - neighbours == page.as_py() * self.page_size] = classes
-            blocks, halves = _split(halves, 2 * self.block_size)
-            cells, runs = halves * (classes + 1) + met, list(_runs(blocks))
-            packed = [_pack(*_tally(cells[run], counts[run])) for run in runs]
-            yield pa.record_batch({"block": [int(blocks[run.start]) for run in runs], "cells": packed})
+            (cells, counts), tallies = _unpack(packed.as_py()), {}
+            class_of = np.frombuffer(class_of.as_buffer(), ">i2").astype(np.int16)
+            while len(cells):
+                block = int(cells[0]) // span
+                end = np.searchsorted(cells, (block + 1) * span)
+                halves, neighbours = _split(cells[:end] - block * span, self.page_size)
+                met = class_of.take(neighbours)
+                neighbours -= halves >> 1
+                met[neighbours == block * self.block_size - page.as_py() * self.page_size] = classes
+                halves *= classes + 1
+                halves += met
+                tallies[block], cells, counts = _pack(*_tally(halves, counts[:end])), cells[end:], counts[end:]
+            yield pa.record_batch({"block": list(tallies), "cells": list(tallies.values())})
 
 
 def _tally(cells: np.ndarray, counts: np.ndarray) -> _Pair:
@@ -190,7 +211,7 @@ def _tally(cells: np.ndarray, counts: np.ndarray) -> _Pair:
     if (lowest := cells.min()) + 16 * len(cells) < cells.max():
         return _total([(cells, counts)])
     sums = np.bincount(cells - lowest, counts)
-    return (used := np.flatnonzero(sums)) + lowest, sums[used].astype(np.int64)
+    return (used := np.flatnonzero(sums > 0)) + lowest, sums[used].astype(np.int64)
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
