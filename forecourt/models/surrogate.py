@@ -10,20 +10,22 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 from statistics import NormalDist
 
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.functions.sql import array_of, as_double, double_literal, named, quoted, text_literal
+from forecourt.functions.sql import array_of, double_literal, named, quoted, text_literal
 from forecourt.models.learner import PREDICTED
 from forecourt.operators.batches import double_array, map_matrix
-from forecourt.operators.reshape import melt, small_table, stack
+from forecourt.operators.reshape import small_table
 from forecourt.operators.splits import SEED
-from forecourt.operators.statistics import equal_count_bin, exact_quantiles
+from forecourt.operators.statistics import counted_quantiles
 from forecourt.steps import Fitter, Step
-from forecourt.workspace import spread
+from forecourt.workspace import materialize, spread
 
 # Width of the weighting kernel, per root of the number of features.
 KERNEL_WIDTH = 0.75
@@ -131,37 +133,36 @@ class SurrogateExplainer(Fitter):
     seed: int = SEED
 
     def _fit(self, train: DataFrame) -> Surrogates:
-        quartiles = exact_quantiles(melt(train, self.features), ["feature"], [0.25, 0.5, 0.75])
+        counts = materialize(self._value_counts(train), "feature-values")
+        quartiles = counted_quantiles(counts, ["feature"], [0.25, 0.5, 0.75])
         quartiles = dict(quartiles.select("feature", "quantiles").collect())
-        edges = [sorted(set(quartiles[name])) for name in self.features]
-        profiles = self._bin_profiles(train, edges)
+        edges = [sorted(set(quartiles[number])) for number in range(len(self.features))]
+        profiles = self._bin_profiles(counts, edges)
 
         random = np.random.default_rng(self.seed)
         drawn = np.column_stack([_draw(profiles[name], self.samples - 1, random) for name in self.features])
         drawn_bins, outputs = _bins(edges, drawn).tolist(), self._score(train.sparkSession, drawn)
         return Surrogates(self.model, self.features, self.key, self.keep, edges, drawn_bins, outputs)
 
-    def _bin_profiles(self, train: DataFrame, edges: Edges) -> dict[str, list[Row]]:
+    def _value_counts(self, train: DataFrame) -> DataFrame:
+        """How often each numbered ``feature`` has each ``value``. It is the only pass over the training rows."""
+        cells = train.select(F.posexplode(double_array(self.features)).alias("feature", "value"))
+        return cells.groupBy("feature", "value").count()
+
+    def _bin_profiles(self, counts: DataFrame, edges: Edges) -> dict[str, list[Row]]:
         """Per feature, the size, mean, deviation and extremes of each bin that has training rows."""
-        entries = {
-            name: [as_double(name), array_of(map(double_literal, own))]
-            for name, own in zip(self.features, edges)
-        }
-        summaries = named(
-            n="count(*)",
-            mean="avg(value)",
-            deviation="stddev_pop(value)",
-            low="min(value)",
-            high="max(value)",
-        )
+        bounds = (array_of(map(double_literal, own)) for own in zip_longest(*edges, fillvalue=np.inf))
+        binned = counts.selectExpr("*", " + ".join(f"int(value > {own}[feature])" for own in bounds) + " AS bin")
+        summaries = named(n="sum(count)", mean="sum(count * value) / sum(count)", low="min(value)", high="max(value)")
+        summaries = binned.groupBy("feature", "bin").agg(*summaries)
         bins = (
-            stack(train, [], entries, ["feature", "value", "edges"])
-            .groupBy("feature", equal_count_bin("value", "edges"))
-            .agg(*summaries)
+            binned.join(F.broadcast(summaries), ["feature", "bin"])
+            .groupBy(*summaries.columns)
+            .agg(*named(deviation="sqrt(sum(count * (value - mean) * (value - mean)) / sum(count))"))
         )
         profiles = defaultdict(list)
         for profile in sorted(bins.collect()):
-            profiles[profile.feature].append(profile)
+            profiles[self.features[profile.feature]].append(profile)
         return profiles
 
     def _score(self, spark: SparkSession, drawn: np.ndarray) -> list[float]:
