@@ -3,7 +3,8 @@
 A row is explained by drawing perturbations from the training distribution, noting for each which features
 fall in the same quartile bin as the row's, and fitting the model's outputs to those flags, nearer
 perturbations counting more. The draws do not depend on the row. So they are drawn and scored once, and
-explaining a row costs two small regressions instead of thousands of predictions.
+explaining a row costs two small regressions instead of thousands of predictions. Rows in the same bins also share
+the sums over the perturbations.
 """
 
 from collections import defaultdict
@@ -18,20 +19,22 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.sql import array_of, double_literal, named, quoted, text_literal
+from forecourt.functions.sql import array_of, as_double, double_literal, named, quoted, text_literal
 from forecourt.models.learner import PREDICTED
 from forecourt.operators.batches import double_array, map_matrix
 from forecourt.operators.reshape import small_table
 from forecourt.operators.splits import SEED
 from forecourt.operators.statistics import counted_quantiles
 from forecourt.steps import Fitter, Step
-from forecourt.workspace import materialize, spread
+from forecourt.workspace import materialize, task_count
 
 # Width of the weighting kernel, per root of the number of features.
 KERNEL_WIDTH = 0.75
 # Ridge penalties of the fit that chooses the features, and of the final fit on them.
 CHOOSING_PENALTY = 0.01
 FINAL_PENALTY = 1.0
+# The regressions of so many rows are solved together.
+ROWS_AT_ONCE = 256
 
 Edges = Sequence[Sequence[float]]
 
@@ -41,40 +44,48 @@ def _bins(edges: Edges, values: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(own, column) for own, column in zip(edges, values.T)], dtype=np.int8)
 
 
-def _sparse_ridge(gram: np.ndarray, keep: int) -> tuple[float, float, np.ndarray, np.ndarray]:
-    """Intercept, R-squared, and the ``keep`` strongest features and slopes, from (1, flags, output)."""
-    means = gram[0, 1:] / gram[0, 0]
-    scatter = gram[1:, 1:] - gram[0, 0] * np.outer(means, means)
-    among_flags, pull, variation = scatter[:-1, :-1], scatter[:-1, -1], scatter[-1, -1]
-    rough = np.linalg.solve(among_flags + CHOOSING_PENALTY * np.eye(len(pull)), pull)
-    kept = np.argsort(-np.abs(rough), kind="stable")[:keep]
+def _sparse_ridges(grams: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
+    """Per row: intercept, R-squared, and the ``keep`` strongest features and slopes, from (1, flags, output)."""
+    total, row = grams[:, :1, :1], np.arange(len(grams))[:, None]
+    means = grams[:, 0, 1:] / total[:, 0]
+    scatter = grams[:, 1:, 1:] - total * (means[:, :, None] * means[:, None])
+    among_flags, pull, variation = scatter[:, :-1, :-1], scatter[:, :-1, -1:], scatter[:, -1, -1]
+    rough = np.linalg.solve(among_flags + CHOOSING_PENALTY * np.eye(pull.shape[1]), pull)[:, :, 0]
+    kept = np.argsort(-np.abs(rough), kind="stable")[:, :keep]
 
-    among_kept = among_flags[np.ix_(kept, kept)]
-    slopes = np.linalg.solve(among_kept + FINAL_PENALTY * np.eye(keep), pull[kept])
-    r2 = slopes @ (2 * pull[kept] - among_kept @ slopes) / variation if variation > 0 else np.nan
+    among_kept = among_flags[row[:, None], kept[:, :, None], kept[:, None]]
+    slopes = np.linalg.solve(among_kept + FINAL_PENALTY * np.eye(keep), pull[row, kept])
+    explained, slopes = (slopes * (2 * pull[row, kept] - among_kept @ slopes)).sum(axis=(1, 2)), slopes[:, :, 0]
+    r2 = explained / np.where(variation > 0, variation, np.nan)
     order = np.argsort(-np.abs(slopes), kind="stable")
-    return means[-1] - slopes @ means[kept], r2, kept[order], slopes[order]
+    return means[:, -1] - (slopes * means[row, kept]).sum(axis=1), r2, kept[row, order], slopes[row, order]
 
 
 def _explain(
     edges: Edges, drawn: np.ndarray, outputs: np.ndarray, keep: int, batch: np.ndarray
 ) -> np.ndarray:
     """Per row of features and prediction: intercept, R-squared, kept features, their weights and bins."""
-    width = len(edges)
-    # The root of a perturbation's weight, by the number of bins that it shares with the row.
-    closeness = np.exp(-np.arange(width, -1, -1) / (4 * KERNEL_WIDTH**2 * width))
-    # One column (1, flags, output) per perturbation; the first is the row itself.
-    design = np.ones((width + 2, len(outputs) + 1))
-    flags = design[1:-1]
-    design[-1, 1:] = outputs
     result = []
-    for bins, prediction in zip(_bins(edges, batch[:, :-1]).T, batch[:, -1]):
-        flags[:, 1:] = drawn == bins[:, None]
-        design[-1, 0] = prediction
-        weighted = design * closeness[flags.sum(axis=0).astype(int)]
-        intercept, r2, kept, weights = _sparse_ridge(weighted @ weighted.T, keep)
-        result.append([intercept, r2, *kept, *weights, *bins[kept]])
-    return np.array(result, dtype=float)
+    for rows in np.split(batch, range(ROWS_AT_ONCE, len(batch), ROWS_AT_ONCE)):
+        bins = _bins(edges, rows[:, :-1]).T
+        patterns, pattern_of = np.unique(bins, axis=0, return_inverse=True)
+        grams = np.array([_perturbation_sums(drawn, outputs, pattern) for pattern in patterns])[pattern_of.ravel()]
+        # The row itself is one more perturbation, with every flag set and a weight of 1.
+        itself = np.column_stack([np.ones((len(rows), len(edges) + 1)), rows[:, -1]])
+        intercept, r2, kept, weights = _sparse_ridges(grams + itself[:, :, None] * itself[:, None], keep)
+        result.append(np.column_stack([intercept, r2, kept, weights, np.take_along_axis(bins, kept, axis=1)]))
+    return np.concatenate(result)
+
+
+def _perturbation_sums(drawn: np.ndarray, outputs: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The weighted products of (1, flags, output), summed over the perturbations, for any row in ``bins``."""
+    width, flags = len(bins), drawn == bins[:, None]
+    # The root of a perturbation's weight, by the number of bins that it shares with the row.
+    closeness = np.exp(-np.arange(width, -1, -1) / (4 * KERNEL_WIDTH**2 * width))[flags.sum(axis=0, dtype=np.uint16)]
+    weighted = np.empty((width + 2, len(outputs)))
+    weighted[0], weighted[-1] = closeness, closeness * outputs
+    np.multiply(flags, closeness, out=weighted[1:-1])
+    return weighted @ weighted.T
 
 
 @dataclass
@@ -100,8 +111,15 @@ class Surrogates(Step):
         names = array_of(map(text_literal, self.features))
         bounds = array_of(array_of(map(double_literal, [None, *own, None])) for own in self.edges)
         all_weights = " + ".join(f"fit[{1 + keep + place}]" for place in range(1, keep + 1))
+        alike = array_of(
+            " + ".join(f"int({as_double(name)} > {double_literal(edge)})" for edge in own)
+            for name, own in zip(self.features, self.edges)
+        )
+        # Ranges bring rows in the same bins together, and still spread a crowd of them over several tasks.
+        rows = rows.withColumn("_bins", F.expr(f"xxhash64({alike})"))
+        rows = rows.repartitionByRange(task_count(rows.sparkSession), "_bins", self.key).sortWithinPartitions("_bins")
         return (
-            self.model.transform(spread(rows))
+            self.model.transform(rows.drop("_bins"))
             .select(self.key, PREDICTED, double_array(self.features).alias("own"), fit.alias("fit"))
             .selectExpr("*", f"explode(sequence(1, {keep})) AS place")
             .selectExpr("*", "int(fit[1 + place]) AS number", f"int(fit[{1 + 2 * keep} + place]) AS bin")
