@@ -1,5 +1,7 @@
 """What one task of the neighbour search holds at a time."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 
@@ -30,3 +32,21 @@ def test_a_task_answers_queries_in_bounded_slices_as_they_arrive(monkeypatch):
     for point, finds in zip(points, found["finds"].to_pylist(), strict=True):
         expected = brute_force.nearest(brute_force.distances(point[:2], lent[:, :2]), numbers >= 0)
         assert [find["donor_id"] for find in finds] == expected.tolist()
+
+
+def test_a_task_lets_go_of_one_block_of_donors_before_it_unpacks_the_next(monkeypatch):
+    def unpacked(*arguments):
+        assert not any(earlier() is not None for earlier in held)
+        ids, points = unpack(*arguments)
+        held.append(weakref.ref(points))
+        return ids, points
+
+    held, unpack, work = [], neighbours._unpacked, []
+    monkeypatch.setattr(neighbours, "_unpacked", unpacked)
+    query = {"point": [[0.0, np.nan]], "asks": [[{"target": 1, "radius": np.inf}]]}
+    query |= dict.fromkeys(["_hash_0", "_hash_1", "_demand", "cell", "copy"], [0])
+    for block in range(2):
+        pack = neighbours._packed(np.arange(3), np.ones((3, 2)))
+        work += [pa.table({"block": [block], "pack": [pack]}), pa.table({**query, "block": [block]})]
+    batches = pa.concat_tables(work, promote_options="default").to_batches()
+    assert len(list(neighbours._TaskSearch(2, 1, 5, 1.0).search_blocks(iter(batches)))) == len(held) == 2
