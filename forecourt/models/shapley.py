@@ -27,6 +27,8 @@ from forecourt.workspace import materialize, spread
 
 # Interactions are sought within runs of so many rows that are adjacent in the feature's order.
 INTERACTION_RUN = 50
+# All patterns of up to so many conditions are worked out, whether or not they occur. They fit a byte.
+LISTED_CONDITIONS = 8
 
 
 class _Leaf(NamedTuple):
@@ -53,6 +55,16 @@ def _leaves(tree: Tree, node: int, path: Mapping[int, tuple[float, float, float]
         yield from _leaves(tree, child, {**path, feature: (*bounds, child_share)})
 
 
+def _patterns(met: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns of met conditions as bits, and each row's place among them. If few are possible, no row is sorted."""
+    if len(met) > LISTED_CONDITIONS:
+        return np.unique((1 << np.arange(len(met))) @ met, return_inverse=True)
+    bits = np.zeros(met.shape[1], np.uint8)
+    for place, own in enumerate(met):
+        bits += own.view(np.uint8) * (1 << place)
+    return np.arange(1 << len(met)), bits.astype(np.intp)
+
+
 def _attributions(leaves: Sequence[_Leaf], batch: np.ndarray) -> np.ndarray:
     columns = np.ascontiguousarray(batch.T)
     result = np.zeros(columns.shape)
@@ -62,11 +74,12 @@ def _attributions(leaves: Sequence[_Leaf], batch: np.ndarray) -> np.ndarray:
         values, places = columns[leaf.features], np.arange(len(leaf.features))
         met = (values > leaf.low[:, None]) & (values <= leaf.high[:, None])
         # Rows differ only in which conditions they meet, so each such pattern is worked out once.
-        patterns, pattern_of = np.unique((1 << places) @ met, return_inverse=True)
+        patterns, pattern_of = _patterns(met)
         change = (patterns[:, None] >> places & 1) - leaf.share
         factors = leaf.share[:, None] + change[:, :, None] * presence
         others = (factors.prod(axis=1, keepdims=True) / factors * weights).sum(axis=2) / 2
-        result[leaf.features] += (leaf.value * change * others).T[:, pattern_of]
+        for feature, shares in zip(leaf.features, (leaf.value * change * others).T):
+            result[feature] += shares.take(pattern_of)
     return result.T
 
 
