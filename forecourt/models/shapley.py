@@ -11,19 +11,19 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sql import as_double, named, quoted, text_literal
 from forecourt.models.learner import PREDICTED
-from forecourt.models.trees import Tree, TreeModel
-from forecourt.operators.batches import map_matrix
-from forecourt.operators.correlate import straight_lines
+from forecourt.models.trees import Tree, TreeModel, feature_array
+from forecourt.operators.batches import double_array, map_arrays, map_matrix, to_matrix
 from forecourt.operators.ranks import positions, top
-from forecourt.operators.reshape import melt, stack
+from forecourt.operators.reshape import stack
 from forecourt.operators.statistics import equal_count_bin, equal_count_edges
 from forecourt.validation import require_choice
-from forecourt.workspace import materialize, spread
+from forecourt.workspace import materialize, spread, task_count
 
 # Interactions are sought within runs of so many rows that are adjacent in the feature's order.
 INTERACTION_RUN = 50
@@ -133,6 +133,49 @@ def dependence(attributed: DataFrame, features: Sequence[str], bins: int = 10) -
     )
 
 
+def _attribution_to(column: int, leaves: Sequence[_Leaf], batch: np.ndarray) -> np.ndarray:
+    """The attributions of one feature, from the ``leaves`` that have it on their path."""
+    return _attributions(leaves, batch)[:, [column]] if leaves else np.zeros((len(batch), 1))
+
+
+def _run_correlations(runs: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per run and column: its finite pairs with the last column, and their absolute correlation, 0 if undefined."""
+    starts = np.flatnonzero(np.diff(runs, prepend=-1))
+    sizes, total = np.diff(starts, append=len(runs)), partial(np.add.reduceat, indices=starts)
+    usable = np.isfinite(points[:, :-1]) & np.isfinite(points[:, -1:])
+    pairs = total(usable, dtype=np.int64)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        """Measured from the least value first, so that a constant run gives exactly zero."""
+        least = np.minimum.reduceat(np.where(usable, values, np.inf), starts)
+        shifted = np.where(usable, values - least.repeat(sizes, axis=0), 0.0)
+        return (shifted - (total(shifted) / pairs.clip(1)).repeat(sizes, axis=0)) * usable
+
+    with np.errstate(all="ignore"):
+        x, y = centred(points[:, :-1]), centred(points[:, -1:])
+        ratios = np.abs(total(x * y)) / (np.sqrt(total(x * x)) * np.sqrt(total(y * y)))
+    return pairs, np.where(np.isfinite(ratios), ratios.clip(max=1), 0.0)
+
+
+def _run_sums(partners: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per partner, its pairs and their summed correlations. The last run of a batch may go on in the next."""
+
+    def summed(runs: np.ndarray, points: np.ndarray) -> pa.RecordBatch:
+        pairs, sizes = _run_correlations(runs, points)
+        names = pa.array(partners, pa.string())
+        return pa.record_batch({"partner": names, "n": pairs.sum(axis=0), "weighted": (pairs * sizes).sum(axis=0)})
+
+    runs, points = np.empty(0, int), np.empty((0, len(partners) + 1))
+    for batch in filter(len, batches):
+        runs = np.append(runs, batch["run"].to_numpy())
+        points = np.vstack([points, to_matrix(batch["point"], points.shape[1])])
+        if finished := np.searchsorted(runs, runs[-1]):
+            yield summed(runs[:finished], points[:finished])
+        runs, points = runs[finished:], points[finished:]
+    if len(runs):
+        yield summed(runs, points)
+
+
 def interaction_partners(model: TreeModel, rows: DataFrame, key: str, feature: str) -> DataFrame:
     """Rank the other features by how strongly they interact with ``feature``.
 
@@ -141,18 +184,18 @@ def interaction_partners(model: TreeModel, rows: DataFrame, key: str, feature: s
     """
     require_choice("feature", feature, model.features)
     partners = [name for name in model.features if name != feature]
-    attribution = f"attributions[{model.features.index(feature)}] AS y"
-    attributed = with_attributions(model, rows).selectExpr(*map(quoted, [key, *model.features]), attribution)
+    column = model.features.index(feature)
+    leaves = [leaf for tree in model.trees(rows.sparkSession) for leaf in _leaves(tree, 0, {})]
+    attribute = partial(_attribution_to, column, [leaf for leaf in leaves if column in leaf.features])
+    attribution = map_arrays(attribute, F.expr(feature_array(model.features)), len(model.features))[0]
+    attributed = spread(rows).select(*map(quoted, [key, *model.features]), attribution.alias("_attribution"))
     ordered = positions(materialize(attributed, "attributions"), [feature, key])
 
-    run_rows = f"greatest(least(group_rows DIV 10, {INTERACTION_RUN}), 1)"
-    cells = melt(ordered.selectExpr("*", f"position DIV {run_rows} AS run"), partners, ["run", "y"])
-    points = cells.selectExpr("feature AS partner", "run", "double(value) AS x", "y")
-    strengths = (
-        straight_lines(points, ["partner", "run"])
-        .groupBy("partner")
-        .agg(*named(n="sum(n)", strength="sum(n * abs(coalesce(r, 0))) / sum(n)"))
-    )
+    run = F.expr(f"position DIV greatest(least(group_rows DIV 10, {INTERACTION_RUN}), 1) AS run")
+    points = ordered.select(run, "position", double_array([*partners, "_attribution"]).alias("point"))
+    points = points.repartition(task_count(rows.sparkSession), "run").sortWithinPartitions("position")
+    sums = points.mapInArrow(partial(_run_sums, partners), "partner string, n long, weighted double")
+    strengths = sums.groupBy("partner").agg(*named(n="sum(n)", strength="sum(weighted) / sum(n)"))
     return top(strengths, len(partners), [F.desc("strength"), "partner"]).selectExpr(
         f"{text_literal(feature)} AS feature", "*", "place = 1 AND strength > 0 AS is_strongest"
     )
